@@ -70,7 +70,7 @@ def pregrow_plan(
 
 
 def growth_status() -> Column:
-    """Whether a ``database_files`` row is ``fixed``, ``unlimited``, ``at_limit``, on its ``last_step`` or ``limited``."""
+    """Whether a file is ``fixed``, ``unlimited``, ``at_limit``, on its ``last_step`` or ``limited``."""
     size, limit = F.col("size_pages"), F.col("max_size")
     return (
         F.when((limit == 0) | (growth_step(size) <= 0), "fixed")

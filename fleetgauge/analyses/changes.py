@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.catalog.databases import ONLINE
 from fleetgauge.catalog.definitions import create_statements
 from fleetgauge.functions.times import days, moment
-from fleetgauge.keys import CAPTURED_DATABASE, DATABASE, INDEX, INDEX_NAME, TABLE
+from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_TABLE, DATABASE, INDEX, INDEX_NAME, TABLE
 from fleetgauge.operators.components import connected_components, relabel
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.operators.ranking import first_per
@@ -27,7 +27,8 @@ def _first_scripted(statements: DataFrame, group: list[str], *order: Column | st
 
 def definition_history(statements: DataFrame) -> DataFrame:
     """The versions of each named index's CREATE statement. Captures without one do not end a version."""
-    series = _first_scripted(statements.repartition(*NAMED_INDEX), [*NAMED_INDEX, "captured_at"], "object_id", "index_id")
+    by_name = statements.repartition(*NAMED_INDEX)
+    series = _first_scripted(by_name, [*NAMED_INDEX, "captured_at"], "object_id", "index_id")
     previous = F.lag("create_statement").over(over_time(NAMED_INDEX, "version_number")).alias("previous_statement")
     return versions(series, NAMED_INDEX, "captured_at", ["create_statement"]).select(
         *NAMED_INDEX, "version_number", "valid_from", "valid_to", "last_seen", previous, "create_statement"
@@ -49,6 +50,7 @@ def rollback_plan(statements: DataFrame, point_in_time: datetime | str) -> DataF
     then, now = F.col("then"), F.col("now")
     return (
         join_crowded(newest, compared.dropna(subset="capture_then"), DATABASE)
+        .repartition(*NAMED_INDEX)
         .groupBy(*NAMED_INDEX, "capture_then", "capture_now")
         .agg(*sides)
         .where(~then.eqNullSafe(now))
@@ -165,7 +167,7 @@ def lineage(exports: Exports) -> DataFrame:
         .agg(F.min("first_time").alias("first_seen"), F.max("last_time").alias("last_seen"))
         .withColumn("lineage", _name_node("index_name"))
     )
-    members = materialize(relabel(nodes, "lineage", connected_components(_renames(spells, sightings))))
+    members = materialize(relabel(nodes, "lineage", connected_components(_renames(spells, exports))))
     lineages = members.groupBy("lineage").agg(
         F.min(F.struct("first_seen", "index_id", "index_name")).alias("root"), F.count("*").alias("lineage_size")
     )
@@ -179,10 +181,11 @@ def _name_node(name: str) -> Column:
     return F.struct(*TABLE, F.col(name).alias("name"))
 
 
-def _renames(spells: DataFrame, sightings: DataFrame) -> DataFrame:
+def _renames(spells: DataFrame, exports: Exports) -> DataFrame:
     """Link the successive names of an index id, unless the table was seen in between without that id."""
     handovers = spells.where(F.col("next_name").isNotNull()).alias("handover")
-    seen = sightings.select(*TABLE, "captured_at").distinct().alias("seen")
+    tables = exports.raw("db_indexes").dropna(subset="index_name").select(CAPTURED_TABLE).distinct()
+    seen = exports.in_captures(tables).alias("seen")
     same_table = [F.col(f"handover.{name}") == F.col(f"seen.{name}") for name in TABLE]
     in_between = (F.col("captured_at") > F.col("last_time")) & (F.col("captured_at") < F.col("next_time"))
     renames = handovers.join(seen.hint("merge"), [*same_table, in_between], "anti")

@@ -130,8 +130,9 @@ def consolidation_plan(exports: Exports) -> DataFrame:
 def _mergeable_indexes(exports: Exports) -> DataFrame:
     is_plain = (F.col("type_code") == NONCLUSTERED) & ~F.col("is_unique_constraint") & F.col("is_unique").isNotNull()
     has_known_filter = F.col("has_filter") == F.col("filter_definition").isNotNull()
-    indexes = scriptable_indexes(exports, online_user_databases(exports))
-    indexes = with_usage(with_column_lists(indexes.where(is_droppable() & is_plain & has_known_filter), exports), exports)
+    scriptable = scriptable_indexes(exports, online_user_databases(exports))
+    candidates = scriptable.where(is_droppable() & is_plain & has_known_filter)
+    indexes = with_usage(with_column_lists(candidates, exports), exports)
     include = F.when(F.col("is_included_column"), F.struct("column_id", bracketed("column_name").alias("text")))
     shaped = _with_shape(
         indexes,

@@ -96,6 +96,7 @@ def weekly(usage: DataFrame) -> DataFrame:
     """Each index's reads and writes by week of capture, and its read rate against the calendar week before."""
     by_week = over_time(INDEX, "week_start")
     follows_on = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    rate_before = F.when(follows_on, F.lag("reads_per_day").over(by_week))
     return (
         usage.where("interval_days > 0")
         .groupBy(*INDEX, week_of("captured_at").alias("week_start"))
@@ -105,7 +106,7 @@ def weekly(usage: DataFrame) -> DataFrame:
             F.sum("interval_days").alias("covered_days"),
         )
         .withColumn("reads_per_day", F.col("read_count") / F.col("covered_days"))
-        .withColumn("read_ratio", F.when(follows_on, F.try_divide("reads_per_day", F.lag("reads_per_day").over(by_week))))
+        .withColumn("read_ratio", F.try_divide("reads_per_day", rate_before))
     )
 
 

@@ -21,10 +21,11 @@ DIAGRAM_TABLE = "sysdiagrams"
 def user_tables(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
     """The user tables of the complete captures, or of some captured databases, whose columns they then carry."""
     if databases is None:
-        objects = exports.complete("db_objects")
+        objects = exports.clean("db_objects")
     else:
-        objects = join_crowded(exports.raw("db_objects"), databases, CAPTURED_DATABASE)
-    return without_copies(objects.where("is_user_table"), CAPTURED_TABLE).withColumnRenamed("object_name", "table_name")
+        described = join_crowded(exports.raw("db_objects"), databases, CAPTURED_DATABASE)
+        objects = without_copies(described.repartition(*CAPTURED_TABLE), CAPTURED_TABLE)
+    return objects.where("is_user_table").withColumnRenamed("object_name", "table_name")
 
 
 def table_indexes(exports: Exports, databases: DataFrame | None = None) -> DataFrame:

@@ -28,7 +28,8 @@ def measure_files(exports: Exports, databases: DataFrame) -> DataFrame:
     The path comes from the server-wide list, because a replica's own list shows the paths of its primary.
     """
     names = databases.select(*CAPTURED_DATABASE, "database_name")
-    files = without_copies(join_crowded(exports.raw("database_files"), names, CAPTURED_DATABASE), CAPTURED_FILE)
+    named = join_crowded(exports.raw("database_files"), names, CAPTURED_DATABASE)
+    files = without_copies(named.repartition(*CAPTURED_FILE), CAPTURED_FILE)
     return (
         join_large(files, exports.distinct("master_files"), CAPTURED_FILE)
         .withColumnsRenamed({"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"})

@@ -27,15 +27,20 @@ from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE, DATABASE
 from fleetgauge.operators.joins import join_large
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import Exports
+from fleetgauge.sources.schemas import CAPTURED_TABLES
 from fleetgauge.sources.store import Change, Snapshot, Store, StoredTable
 
 log = logging.getLogger(__name__)
 
+# The export tables that each history is loaded from.
+FILE_SOURCES = ["server_info", "server_databases", "database_files", "master_files"]
+INDEX_SOURCES = [table for table in CAPTURED_TABLES if table not in ("database_files", "master_files")]
+
 
 def load_all_indexes(store: Store, exports: Exports, exclude: Collection[str] = ()) -> None:
     """Upsert the default index types of every online user database whose name is not excluded."""
     with store.change() as change:
-        stage_indexes(change, exports, catalog.online_user_databases(exports, exclude), is_whole=True)
+        stage_all_indexes(change, exports, exclude)
 
 
 def load_database_indexes(
@@ -61,7 +66,7 @@ def load_requested_indexes(store: Store, exports: Exports, requests: DataFrame)
 def load_all_files(store: Store, exports: Exports) -> None:
     """Append the files of every online database."""
     with store.change() as change:
-        stage_files(change, exports, catalog.online_databases(exports), is_whole=True)
+        stage_all_files(change, exports)
 
 
 def load_database_files(store: Store, exports: Exports, database_name: str, server_id: int | None = None) -> None:
@@ -144,9 +149,10 @@ def stage_indexes(change: Change, exports: Exports, databases: DataFrame, is_who
     if not change.changed_weeks(INDEX_VISITS):
         return
     focused = exports.focus(visits.select(CAPTURED_DATABASE))
+    history = records.fold_observations(observe(focused, visits))
     run_together(
         exports.spark,
-        lambda: change.upsert(INDEX_HISTORY, records.fold_observations(observe(focused, visits)), records.merge_history),
+        lambda: change.upsert(INDEX_HISTORY, history, records.merge_history),
         lambda: change.append(QUARANTINE, records.rejected_indexes(focused, visits)),
     )
 
@@ -169,12 +175,20 @@ def stage_files(change: Change, exports: Exports, databases: DataFrame, is_whole
     )
 
 
+def stage_all_indexes(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
+    """The fleet's index load as part of a larger change."""
+    stage_indexes(change, exports, catalog.online_user_databases(exports, exclude), is_whole=True)
+
+
+def stage_all_files(change: Change, exports: Exports) -> None:
+    """The fleet's file load as part of a larger change."""
+    stage_files(change, exports, catalog.online_databases(exports), is_whole=True)
+
+
 def stage_fleet(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
-    """Load all online databases into both histories as part of a larger change. ``exclude`` spares only indexes."""
+    """Both of the fleet's loads as part of a larger change. ``exclude`` leaves out only indexes."""
     run_together(
-        exports.spark,
-        lambda: stage_indexes(change, exports, catalog.online_user_databases(exports, exclude), is_whole=True),
-        lambda: stage_files(change, exports, catalog.online_databases(exports), is_whole=True),
+        exports.spark, lambda: stage_all_indexes(change, exports, exclude), lambda: stage_all_files(change, exports)
     )
 
 

@@ -10,18 +10,21 @@ from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LOADED_CAPTUR
 from fleetgauge.session import run_together
 from fleetgauge.sources.store import Snapshot, Store
 
+# The SQL name of each report, with its function and the stored tables that this takes.
+REPORTS = {
+    "index_usage_with_totals": (reports.usage_with_totals, INDEX_HISTORY),
+    "active_index_metrics": (reports.active_metrics, INDEX_HISTORY, LOADED_CAPTURES),
+    "active_index_details": (reports.active_details, INDEX_HISTORY, LOADED_CAPTURES),
+    "rarely_used_indexes": (reports.rarely_used, INDEX_HISTORY, LOADED_CAPTURES),
+    "index_scripts": (reports.scripts, INDEX_HISTORY, LOADED_CAPTURES),
+    "current_file_sizes": (reports.file_sizes, FILE_HISTORY),
+}
 
-def standing_reports(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The six reports over one version of a store, by their SQL names."""
-    history, captures = snapshot.read(INDEX_HISTORY), snapshot.read(LOADED_CAPTURES)
-    return {
-        "index_usage_with_totals": reports.usage_with_totals(history),
-        "active_index_metrics": reports.active_metrics(history, captures),
-        "active_index_details": reports.active_details(history, captures),
-        "rarely_used_indexes": reports.rarely_used(history, captures),
-        "index_scripts": reports.scripts(history, captures),
-        "current_file_sizes": reports.file_sizes(snapshot.read(FILE_HISTORY)),
-    }
+
+def standing_report(snapshot: Snapshot, name: str) -> DataFrame:
+    """One of the reports over one version of a store."""
+    report, *tables = REPORTS[name]
+    return report(*map(snapshot.read, tables))
 
 
 def publish_in_session(store: Store) -> list[str]:
@@ -30,10 +33,10 @@ def publish_in_session(store: Store) -> list[str]:
     Returns their names. Publish again after a load to show its rows.
     """
     set_up(store)
-    named = standing_reports(store.snapshot())
-    for name, report in named.items():
-        report.createOrReplaceTempView(name)
-    return list(named)
+    snapshot = store.snapshot()
+    for name in REPORTS:
+        standing_report(snapshot, name).createOrReplaceTempView(name)
+    return list(REPORTS)
 
 
 def publish_in_catalog(store: Store, database: str, report_folder: str) -> list[str]:
@@ -43,7 +46,7 @@ def publish_in_catalog(store: Store, database: str, report_folder: str) -> list[
     """
     set_up(store)
     spark, snapshot = store.spark, store.snapshot()
-    named = standing_reports(snapshot)
+    named = {name: standing_report(snapshot, name) for name in REPORTS}
     edition = f"{report_folder}/{snapshot.version:08d}-{uuid4().hex[:12]}"
     run_together(spark, *(partial(report.write.parquet, f"{edition}/{name}") for name, report in named.items()))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")

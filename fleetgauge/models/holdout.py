@@ -25,7 +25,7 @@ class Holdout:
         return rows.withColumn("cutoff", cutoff).withColumn("day", days_between("cutoff", "captured_at"))
 
     def past(self, length_days: int | None = None) -> WindowSpec:
-        """A row and the rows of its series less than ``length_days`` before it, or all before it."""
+        """A row and the rows of its series up to ``length_days`` before it, or all before it."""
         start = Window.unboundedPreceding if length_days is None else -length_days
         return over_time(self.key, "day").rangeBetween(start, Window.currentRow)
 

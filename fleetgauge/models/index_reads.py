@@ -25,7 +25,7 @@ def forecast_reads(usage: DataFrame, captures: DataFrame, horizon_days: int = 7)
     if training.isEmpty():
         scored = latest.withColumn("prediction", F.col("level_ever"))
     else:
-        scored = LinearRegression(solver="normal", regParam=0.001).fit(training).transform(latest)
+        scored = LinearRegression(solver="normal", regParam=0.03).fit(training).transform(latest)
     outcomes = rates.where("day > 0").groupBy(INDEX).agg(_rate().alias("actual_rate"))
     predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LEVEL)))
     return join_large(scored, outcomes, INDEX).select(

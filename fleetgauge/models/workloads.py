@@ -1,5 +1,6 @@
 """Usage profiles of a fleet's indexes."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,14 +11,30 @@ from fleetgauge.keys import INDEX
 from fleetgauge.sources.schemas import OPERATIONS
 from fleetgauge.sources.scratch import materialize
 
+# MLlib fails if its parallel seeding draws fewer centres than clusters, as it may from so few points per cluster.
+FEW_POINTS_PER_CLUSTER = 10
+
 
 def cluster_workloads(readings: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Cluster one counter reading per index by k-means on the logarithms of its four daily rates since the restart."""
+    """Cluster one counter reading per index by k-means on the logarithms of its four daily rates since the restart.
+
+    Equal points, such as all idle indexes, are learned from as one with their number as its weight.
+    """
     uptime_days = days_between("server_start_time", "captured_at")
     levels = {f"{name}_level": F.log1p(F.greatest(f"user_{name}s", F.lit(0)) / uptime_days) for name in OPERATIONS}
-    points = materialize(readings.where("captured_at > server_start_time").withColumns(levels).select(*INDEX, *levels))
-    if clusters == 1 or points.isEmpty():
-        return points.withColumn("cluster_id", F.lit(0))
-    vectors = VectorAssembler(inputCols=list(levels), outputCol="features").transform(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+    indexes = materialize(readings.where("captured_at > server_start_time").withColumns(levels).select(*INDEX, *levels))
+    points = indexes.groupBy(*levels).count()
+    point_count = points.count()
+    if min(clusters, point_count) < 2:
+        return indexes.withColumn("cluster_id", F.lit(0))
+    k_means = KMeans(
+        k=min(clusters, point_count),
+        initMode="random" if point_count < FEW_POINTS_PER_CLUSTER * clusters else "k-means||",
+        maxIter=50,
+        tol=0.01,
+        seed=seed,
+        weightCol="count",
+        predictionCol="cluster_id",
+    )
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(levels), outputCol="features"), k_means]).fit(points)
+    return model.transform(indexes).drop("features")

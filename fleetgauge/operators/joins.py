@@ -19,5 +19,7 @@ def join_crowded(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     Adaptive execution splits the crowded key over many tasks, but only when both sides come straight from the
     join's own shuffle. A lookup that was just aggregated on the join key does not, so it is rebalanced first.
+    Nor is the key split if the next step can make do with the join's partitioning: before grouping by the join key
+    and more, repartition by that finer key.
     """
     return join_large(rows, lookup.hint("rebalance"), on, how)

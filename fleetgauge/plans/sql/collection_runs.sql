@@ -2,7 +2,7 @@
 WITH due AS (
     SELECT server_id, captured_at, run_time
     FROM complete_captures
-    ASOF JOIN (SELECT unnest(range(TIMESTAMP '2024-03-09 06:00:00', TIMESTAMP '2024-03-12', INTERVAL 1 DAY)) AS run_time)
+    ASOF JOIN range(TIMESTAMP '2024-03-09 06:00:00', TIMESTAMP '2024-03-12', INTERVAL 1 DAY) runs (run_time)
         ON exported_at <= run_time
 ),
 touched AS (

@@ -74,7 +74,11 @@ class Exports:
 
     def clean(self, table: str) -> DataFrame:
         """A table's rows in the complete captures, each once."""
-        return without_copies(self.complete(table), EXPORT_SCHEMAS[table].key)
+        return self.in_captures(self.distinct(table))
+
+    def in_captures(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of complete captures. Spark would move a semi join ahead of the step that spreads the rows."""
+        return rows.join(self.captures().select(CAPTURE), CAPTURE)
 
     def captures(self) -> DataFrame:
         """One ``server_info`` row per complete capture."""

@@ -35,16 +35,30 @@ def _has_required(table: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in EXPORT_SCHEMAS[table].required))
 
 
-def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, table: str, path: str, crlf: bool = False) -> DataFrame:
     """CSV files of an export table, in which an empty field is null and ``""`` is the empty string.
 
-    A header that does not fit the schema, a malformed row or a missing required value fails the job.
+    Lines end with LF, or with CR LF if ``crlf`` is set. A header that does not fit the schema, a malformed row or
+    a missing required value fails the job.
     """
-    # Spark reads its null marker as null even within quotes, so the marker must be a text that no export holds.
-    strict = {"enforceSchema": "false", "mode": "FAILFAST", "nullValue": uuid4().hex}
-    rows = spark.read.schema(EXPORT_SCHEMAS[table].ddl).options(**CSV_DIALECT, **strict).csv(path)
-    error = F.concat(F.lit(f"a {table} row lacks a required value in "), F.col("_metadata.file_path"))
-    return rows.where(F.assert_true(_has_required(table), error).isNull())
+    schema = EXPORT_SCHEMAS[table]
+    first, second, *_ = schema.columns
+    options = {
+        "enforceSchema": "false",
+        "columnNameOfCorruptRecord": "_damage",
+        # Spark reads its null marker as null even within quotes, so it must be a text that no export holds.
+        "nullValue": uuid4().hex,
+        # Told that lines end with CR LF, the parser would turn those within values into LF. So such lines are
+        # ended at the CR, and the LF is left in front of the next line's first field, which is a number.
+        "lineSep": "\r" if crlf else "\n",
+    }
+    ddl = schema.ddl.replace(f"{first} bigint", f"{first} string")
+    lines = spark.read.schema(f"{ddl}, _damage string").options(**CSV_DIALECT, **options).csv(path)
+    is_last_lf = F.col(first).eqNullSafe("\n") & F.col(second).isNull()
+    rows = lines.where(~is_last_lf).withColumn(first, F.col(first).try_cast("bigint"))
+    error = F.concat(F.lit(f"a {table} row is malformed or lacks a required value in "), F.col("_metadata.file_path"))
+    checked = F.when(F.col("_damage").isNull() & _has_required(table), F.col(first)).otherwise(F.raise_error(error))
+    return rows.withColumn(first, checked).select(schema.columns)
 
 
 def read_json(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -58,9 +72,9 @@ def read_json(spark: SparkSession, table: str, path: str) -> DataFrame:
     return rows.select(*schema.columns, F.when(~is_whole, unreadable).alias("unreadable"))
 
 
-def ingest_csv(landing: Exports, table: str, path: str) -> DataFrame:
+def ingest_csv(landing: Exports, table: str, path: str, crlf: bool = False) -> DataFrame:
     """Land CSV files of an export table and return the landed table. Nothing lands if any file is rejected."""
-    land(landing, table, materialize(read_csv(landing.spark, table, path)))
+    land(landing, table, materialize(read_csv(landing.spark, table, path, crlf)))
     return landing.raw(table)
 
 

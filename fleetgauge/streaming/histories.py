@@ -1,12 +1,12 @@
 """Keeping the two histories current from a stream of ``server_info`` rows, each announcing a complete capture."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetgauge.catalog.databases import online_databases, online_user_databases
-from fleetgauge.history.loads import stage_files, stage_indexes
+from fleetgauge.history.loads import stage_all_files, stage_all_indexes, stage_fleet
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.store import Change, Store
 from fleetgauge.streaming.feeds import into_store
@@ -16,19 +16,22 @@ def index_history_writer(
     announcements: DataFrame, store: Store, exports: Exports, exclude: Collection[str] = ()
 ) -> DataStreamWriter:
     """Merge the indexes of each announced capture into the index history, once."""
-
-    def stage(change: Change, batch: DataFrame) -> None:
-        arrived = exports.of_captures(batch)
-        stage_indexes(change, arrived, online_user_databases(arrived, exclude), is_whole=True)
-
-    return into_store(announcements, store, stage)
+    return _loading(announcements, store, exports, partial(stage_all_indexes, exclude=exclude))
 
 
 def file_history_writer(announcements: DataFrame, store: Store, exports: Exports) -> DataStreamWriter:
     """Append the files of each announced capture to the file history, once."""
+    return _loading(announcements, store, exports, stage_all_files)
 
-    def stage(change: Change, batch: DataFrame) -> None:
-        arrived = exports.of_captures(batch)
-        stage_files(change, arrived, online_databases(arrived), is_whole=True)
 
-    return into_store(announcements, store, stage)
+def both_histories_writer(
+    announcements: DataFrame, store: Store, exports: Exports, exclude: Collection[str] = ()
+) -> DataStreamWriter:
+    """Keep both histories in one store, which two separate jobs could not write to at the same time."""
+    return _loading(announcements, store, exports, partial(stage_fleet, exclude=exclude))
+
+
+def _loading(
+    announcements: DataFrame, store: Store, exports: Exports, load: Callable[[Change, Exports], None]
+) -> DataStreamWriter:
+    return into_store(announcements, store, lambda change, batch: load(change, exports.of_captures(batch)))

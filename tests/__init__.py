@@ -1,0 +1 @@
+"""Tests of the library. All fleets that they build are made up."""

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -16,7 +18,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection in which each export table of a folder is a view."""
     connection = duckdb.connect()
     for table in EXPORT_SCHEMAS:
-        connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
+        path = Path(folder, f"{table}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return connection
 
 
@@ -49,11 +52,20 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
         assert all(map(_is_same, row, expected_row)), f"{row} instead of {expected_row}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """A DataFrame has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
+    """A DataFrame has the columns, types and rows that the SQL gives. Returns how many rows were compared."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         types = [str(data_type).lower() for data_type in expected.types]
         columns = [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert frame.dtypes == columns, f"{frame.dtypes} instead of {columns}"
-        assert_same_rows(frame.collect(), expected.fetchall())
+        rows = frame.collect()
+        assert_same_rows(rows, expected.fetchall())
+    return len(rows)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan. Once the DataFrame has been collected, it is the one that adaptive execution ran."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode=mode)
+    return text.getvalue()
