@@ -35,11 +35,28 @@ def definition_history(statements: DataFrame) -> DataFrame:
     )
 
 
-def rollback_plan(statements: DataFrame, point_in_time: datetime | str) -> DataFrame:
+def _newest_statements(exports: Exports, is_then: Column) -> DataFrame:
+    """Statements that include those of each database's last scripted capture on either side of a point in time.
+
+    That is nearly always its last capture with a table, so the whole past is rendered only where it is not.
+    """
+    side = [*DATABASE, "is_then"]
+
+    def newest_within(keys: DataFrame) -> DataFrame:
+        statements = create_statements(exports.focus(keys)).withColumn("is_then", is_then)
+        return materialize(_first_scripted(statements, [*side, *INDEX_NAME], F.desc("captured_at"), *INDEX))
+
+    tables = exports.complete("db_objects").where("is_user_table AND NOT is_ms_shipped").withColumn("is_then", is_then)
+    last_captures = materialize(tables.groupBy(side).agg(F.max("captured_at").alias("captured_at")))
+    found = newest_within(last_captures.select(CAPTURED_DATABASE))
+    missed = materialize(join_large(last_captures, found.select(side).distinct(), side, "anti").select(DATABASE))
+    return found if missed.isEmpty() else found.union(newest_within(missed))
+
+
+def rollback_plan(exports: Exports, point_in_time: datetime | str) -> DataFrame:
     """What to ``create``, ``drop`` or ``replace`` to bring each database's indexes back to a point in time."""
     is_then = F.col("captured_at") <= moment(point_in_time)
-    by_side = statements.withColumn("is_then", is_then)
-    newest = materialize(_first_scripted(by_side, [*NAMED_INDEX, "is_then"], F.desc("captured_at"), *INDEX))
+    newest = _newest_statements(exports, is_then)
     compared = newest.groupBy(DATABASE).agg(
         F.max(F.when(is_then, F.col("captured_at"))).alias("capture_then"), F.max("captured_at").alias("capture_now")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.selectors import DEFAULT_TYPES, selected_types
 from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE
 from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.ranking import without_copies
 from fleetgauge.sources.exports import Exports
 
 ONLINE = 0
@@ -32,7 +31,7 @@ def _is_user_database(exclude: Collection[str]) -> Column:
 
 def all_databases(exports: Exports) -> DataFrame:
     """Every database of every complete capture, in any state, with its server's start time."""
-    return without_copies(exports.with_uptime(exports.raw("server_databases")), CAPTURED_DATABASE)
+    return exports.with_uptime(exports.raw("server_databases").distinct())
 
 
 def online_databases(exports: Exports) -> DataFrame:
@@ -60,13 +59,13 @@ def requested_databases(exports: Exports, requests: DataFrame) -> DataFrame:
         .groupBy(_BY_NAME)
         .agg(F.collect_set("index_type").alias("index_types"))
     )
-    return _with_folded_name(all_databases(exports)).join(wanted, _BY_NAME).drop("folded_name")
+    return join_large(_with_folded_name(all_databases(exports)), wanted, _BY_NAME).drop("folded_name")
 
 
 def unmatched_requests(exports: Exports, requests: DataFrame) -> DataFrame:
     """The requests whose name fits no database of their server in any complete capture."""
     known = _with_folded_name(exports.complete("server_databases")).select(_BY_NAME).distinct()
-    return _with_folded_name(requests).join(known, _BY_NAME, "anti").select(requests.columns)
+    return join_large(_with_folded_name(requests), known, _BY_NAME, "anti").select(requests.columns)
 
 
 def requested_types(requests: DataFrame) -> DataFrame:

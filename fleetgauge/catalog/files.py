@@ -22,16 +22,20 @@ def autogrowth_settings(exports: Exports) -> DataFrame:
     return latest.select(*FILE, "file_name", "captured_at", autogrowth_text().alias("auto_growth"))
 
 
-def measure_files(exports: Exports, databases: DataFrame) -> DataFrame:
-    """The files of some captured databases, with every column that the file history needs.
+def located_files(exports: Exports, databases: DataFrame) -> DataFrame:
+    """The files of some captured databases, with their ``database_name`` and ``file_location``.
 
     The path comes from the server-wide list, because a replica's own list shows the paths of its primary.
     """
     names = databases.select(*CAPTURED_DATABASE, "database_name")
     named = join_crowded(exports.raw("database_files"), names, CAPTURED_DATABASE)
     files = without_copies(named.repartition(*CAPTURED_FILE), CAPTURED_FILE)
-    return (
-        join_large(files, exports.distinct("master_files"), CAPTURED_FILE)
-        .withColumnsRenamed({"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"})
-        .withColumns({**space_columns(), "auto_growth": autogrowth_text(), "capture_date": F.col("captured_at")})
+    return join_large(files, exports.distinct("master_files"), CAPTURED_FILE).withColumnsRenamed(
+        {"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"}
     )
+
+
+def measured(files: DataFrame) -> DataFrame:
+    """Captured files as the history keeps them, with their space figures and their autogrowth in words."""
+    described = files.withColumns({**space_columns(), "auto_growth": autogrowth_text()})
+    return described.withColumnRenamed("captured_at", "capture_date")

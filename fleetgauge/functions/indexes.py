@@ -9,8 +9,18 @@ from fleetgauge.functions.times import to_microsecond_text
 
 RARE_READ_SHARE = Decimal("0.25")
 
-_FIELD_SEPARATOR = "\x1f"
-_NULL_FIELD = "\x1e"
+# The fields of an identity, in order, but for the last. U+001F stands between them and U+001E for a null.
+_IDENTITY_FIELDS = [
+    "server_id",
+    "database_id",
+    "database_name",
+    "schema_name",
+    "table_name",
+    "index_id",
+    "index_name",
+    "coalesce(create_statement, 'NA')",
+    "coalesce(partition_number, 0)",
+]
 
 
 def index_hash(generation: Column | None = None) -> Column:
@@ -18,15 +28,10 @@ def index_hash(generation: Column | None = None) -> Column:
 
     ``generation`` is the text that tells one life of the database from the next, by default ``last_restored``.
     """
-    location = ["server_id", "database_id", "database_name", "schema_name", "table_name", "index_id", "index_name"]
-    fields = [
-        *map(F.col, location),
-        F.coalesce("create_statement", F.lit("NA")),
-        F.coalesce("partition_number", F.lit(0)),
-        to_microsecond_text(F.col("last_restored")) if generation is None else generation,
-    ]
-    texts = [F.coalesce(field.cast("string"), F.lit(_NULL_FIELD)) for field in fields]
-    return F.sha1(F.concat_ws(_FIELD_SEPARATOR, *texts))
+    if generation is None:
+        generation = to_microsecond_text(F.col("last_restored"))
+    fields = [F.expr(f"coalesce(string({field}), chr(30))") for field in _IDENTITY_FIELDS]
+    return F.sha1(F.concat_ws("\x1f", *fields, generation))
 
 
 def is_enabled() -> Column:

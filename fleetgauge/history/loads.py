@@ -166,10 +166,10 @@ def stage_files(change: Change, exports: Exports, databases: DataFrame, is_whole
     set_aside = _in_span(change.before, QUARANTINE, exports).where("history_name = 'file'")
     done = stored.select(CAPTURED_DATABASE).union(set_aside.select(CAPTURED_DATABASE)).distinct()
     pending = join_large(databases, done, CAPTURED_DATABASE, "anti")
-    files = records.file_history(exports, pending).withColumn("load_run", F.lit(change.after.version))
+    load_run = F.lit(change.after.version)
     run_together(
         exports.spark,
-        lambda: change.append(FILE_HISTORY, files),
+        lambda: change.append(FILE_HISTORY, records.file_history(exports, pending).withColumn("load_run", load_run)),
         lambda: change.append(QUARANTINE, records.rejected_files(exports, pending)),
         lambda: _record_captures(change, exports, "file", is_whole),
     )

@@ -13,7 +13,6 @@ from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTO
 from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import CAPTURED_TABLES
-from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.store import Change, Store
 
 
@@ -30,10 +29,9 @@ def run_collection(
     with Store(spark, store_folder).change() as change:
         change.create(INDEX_HISTORY, FILE_HISTORY, COLLECTION_RUNS)
         for_indexes, for_files = (pending_captures(change.before, exports, name) for name in ("index", "file"))
-        due = materialize(for_indexes.union(for_files).where(F.col("exported_at") <= moment(run_time)))
-        if due.isEmpty():
+        arrived = exports.of_captures(for_indexes.union(for_files).where(F.col("exported_at") <= moment(run_time)))
+        if not arrived.chosen_count:
             return change.before.read(COLLECTION_RUNS).limit(0)
-        arrived = exports.of_captures(due)
         stage_fleet(change, arrived, exclude)
         return change.append(COLLECTION_RUNS, _summary(change, arrived).withColumn("run_time", moment(run_time)))
 

@@ -1,16 +1,17 @@
 """History rows as pure functions of exports: what the loads store, and what they reject."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import online_databases
-from fleetgauge.catalog.files import measure_files
+from fleetgauge.catalog.files import located_files, measured
 from fleetgauge.catalog.observations import SETTINGS, SIZE, STATEMENTS, USAGE, fleet_observations, selected_indexes
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, QUARANTINE
-from fleetgauge.keys import DATABASE, INDEX_NAME
+from fleetgauge.keys import CAPTURED_FILE, CAPTURED_TABLE, DATABASE, INDEX_NAME
 from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.exports import Exports
-from fleetgauge.sources.store import StoredTable
 
 HISTORY_KEY = INDEX_HISTORY.schema.key
 FILE_METRICS = [name for name in FILE_HISTORY.schema.columns if name != "load_run"]
@@ -18,6 +19,10 @@ FILE_METRICS = [name for name in FILE_HISTORY.schema.columns if name != "load_ru
 _FROM_FIRST_CHECK = [*DATABASE, "database_name", *INDEX_NAME, "index_id", "index_type", "partition_number", *STATEMENTS]
 _FROM_LAST_CHECK = [*SIZE, *USAGE, *SETTINGS]
 
+# The required columns of each history that an export may leave null.
+_INDEX_RULES = ["schema_name"]
+_FILE_RULES = ["file_name", "file_location"]
+
 
 def merge_history(rows: DataFrame) -> DataFrame:
     """Reduce index history rows to one per identity and uptime, whatever their order.
@@ -66,28 +71,29 @@ def index_history(exports: Exports) -> DataFrame:
 
 def file_history(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
     """The file history of some captured databases, by default the online ones, without storing it."""
-    files = measure_files(exports, online_databases(exports) if databases is None else databases)
-    return files.dropna(subset=FILE_HISTORY.schema.required).select(FILE_METRICS)
+    files = located_files(exports, online_databases(exports) if databases is None else databases)
+    return measured(files.dropna(subset=_FILE_RULES)).select(FILE_METRICS)
 
 
-def null_columns(rows: DataFrame, history: StoredTable) -> Column:
-    """The history's required columns that are null in a row, separated by commas; empty if the row is fine."""
-    required = [name for name in history.schema.required if name in rows.columns]
+def null_columns(required: Sequence[str]) -> Column:
+    """The required columns that are null in a row, separated by commas; empty if the row is fine."""
     return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in required))
 
 
-def rejected(rows: DataFrame, history: StoredTable, history_name: str) -> DataFrame:
-    """Quarantine entries for the rows that break a not-null rule of a history."""
-    entries = rows.withColumns({"history_name": F.lit(history_name), "null_columns": null_columns(rows, history)})
-    other_ids = {name: F.lit(None).cast("long") for name in QUARANTINE.schema.columns if name not in entries.columns}
-    return entries.where("null_columns != ''").withColumns(other_ids).select(QUARANTINE.schema.columns)
-
-
 def rejected_indexes(exports: Exports, databases: DataFrame) -> DataFrame:
-    """Quarantine entries for the selected indexes of some captured databases."""
-    return rejected(selected_indexes(exports, databases), INDEX_HISTORY, "index")
+    """Quarantine entries for the selected indexes of some captured databases. Only suspect rows are shuffled."""
+    suspects = exports.raw("db_objects").where("schema_name IS NULL").select(CAPTURED_TABLE)
+    return _rejected(selected_indexes(exports.focus(suspects), databases), "index", _INDEX_RULES)
 
 
 def rejected_files(exports: Exports, databases: DataFrame) -> DataFrame:
-    """Quarantine entries for the files of some captured databases."""
-    return rejected(measure_files(exports, databases), FILE_HISTORY, "file")
+    """Quarantine entries for the files of some captured databases. Only suspect rows are shuffled."""
+    nameless = exports.raw("database_files").where("file_name IS NULL").select(CAPTURED_FILE)
+    pathless = exports.raw("master_files").where("physical_name IS NULL").select(CAPTURED_FILE)
+    return _rejected(located_files(exports.focus(nameless.union(pathless)), databases), "file", _FILE_RULES)
+
+
+def _rejected(rows: DataFrame, history_name: str, required: Sequence[str]) -> DataFrame:
+    entries = rows.withColumns({"history_name": F.lit(history_name), "null_columns": null_columns(required)})
+    other_ids = {name: F.lit(None).cast("long") for name in QUARANTINE.schema.columns if name not in entries.columns}
+    return entries.where("null_columns != ''").withColumns(other_ids).select(QUARANTINE.schema.columns)

@@ -45,7 +45,7 @@ def take_over(store: Store, exports: Exports, server_tables: DataFrame) -> None:
     """
     with store.change() as change:
         offered = conform(server_tables).join(change.before.read(IMPORTED_SERVERS), "server_id", "anti").distinct()
-        checked = materialize(offered.withColumn("null_columns", null_columns(offered, INDEX_HISTORY)))
+        checked = materialize(offered.withColumn("null_columns", null_columns(INDEX_HISTORY.schema.required)))
         servers = checked.groupBy("server_id").agg(
             F.count("*").alias("rows_offered"), F.max("date_last_checked").alias("date_last_checked")
         )

@@ -1,8 +1,17 @@
-"""The two kinds of join that a fleet's tables need."""
+"""The kinds of join that a fleet's tables need."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# This many rows of a few numbers each take about 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(row_count: int) -> bool:
+    """Whether every executor can hold this many narrow rows."""
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,3 +32,12 @@ def join_crowded(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     and more, repartition by that finer key.
     """
     return join_large(rows, lookup.hint("rebalance"), on, how)
+
+
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, lookup_count: int, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a narrow lookup of at most ``lookup_count`` rows: by broadcast if it fits, else as a crowded join."""
+    if fits_broadcast(lookup_count):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_crowded(rows, lookup, on, how)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.scratch import materialize
 
 
@@ -38,4 +39,4 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
     rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("count")
     offsets = sliced.groupBy(part).count().select(*part, rows_before.alias("_offset"))
     number = F.col("_offset") + F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    return sliced.join(offsets, part).select(*rows.columns, number.alias(name))
+    return join_large(sliced, offsets, part).select(*rows.columns, number.alias(name))

@@ -40,4 +40,4 @@ def dropped_index_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_rollback_plan(spark: SparkSession, folder: str, point_in_time: datetime | str = ROLLBACK_POINT) -> DataFrame:
     """What to create, drop or replace to bring each database's indexes back to a point in time."""
-    return changes.rollback_plan(create_statements(Exports(spark, folder)), point_in_time)
+    return changes.rollback_plan(Exports(spark, folder), point_in_time)

@@ -6,22 +6,20 @@ are complete. Any row may have been sent more than once.
 
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import moment
-from fleetgauge.keys import CAPTURE, UPTIME
-from fleetgauge.operators.joins import join_crowded
+from fleetgauge.keys import CAPTURE
+from fleetgauge.operators.joins import fits_broadcast, join_counted
 from fleetgauge.operators.ranking import first_per, without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
-
-# Keys hold at most five numbers, so this many take about 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
+from fleetgauge.sources.scratch import materialize
 
 
 class ExportError(ValueError):
@@ -35,11 +33,15 @@ def newest_captures(captures: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Exports:
-    """A folder with one Parquet file or folder ``<table>.parquet`` per export table."""
+    """A folder with one Parquet file or folder ``<table>.parquet`` per export table.
+
+    Make one from a session and a folder. ``of_captures`` and ``focus`` set the other fields, in narrowed copies.
+    """
 
     spark: SparkSession
     folder: str
     chosen: DataFrame | None = None
+    chosen_count: int = 0
     prefilters: tuple[DataFrame, ...] = ()
     since: datetime | None = None
     until: datetime | None = None
@@ -69,40 +71,39 @@ class Exports:
 
     def complete(self, table: str) -> DataFrame:
         """A table's rows in the complete captures, copies included."""
-        announced = self.raw("server_info") if self.chosen is None else self.chosen
-        return self.raw(table).join(announced, CAPTURE, "semi")
+        return self._join_captures(self.raw(table), self._announcements().select(CAPTURE), "semi")
 
     def clean(self, table: str) -> DataFrame:
         """A table's rows in the complete captures, each once."""
         return self.in_captures(self.distinct(table))
 
-    def in_captures(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of complete captures. Spark would move a semi join ahead of the step that spreads the rows."""
-        return rows.join(self.captures().select(CAPTURE), CAPTURE)
-
     def captures(self) -> DataFrame:
         """One ``server_info`` row per complete capture."""
         return self.raw("server_info").distinct() if self.chosen is None else self.chosen
 
+    def in_captures(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of complete captures. Spark would move a semi join ahead of the step that spreads the rows."""
+        return self._join_captures(rows, self.captures().select(CAPTURE))
+
     def with_uptime(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of complete captures and add the ``server_start_time`` that names their uptime."""
-        return rows.join(self.captures().select(*CAPTURE, "server_start_time"), CAPTURE)
+        return self._join_captures(rows, self.captures().select(*CAPTURE, "server_start_time"))
 
     def of_captures(self, captures: DataFrame) -> Self:
         """The same exports, in which only these ``server_info`` rows announce complete captures."""
-        captures = captures.distinct()
-        focused = self.focus(captures.select(CAPTURE))
-        is_few = len(focused.prefilters) > len(self.prefilters)
-        return replace(focused, chosen=F.broadcast(captures) if is_few else captures)
+        chosen = materialize(captures.distinct())
+        focused, count = self._focus(chosen.select(CAPTURE))
+        return replace(focused, chosen=chosen, chosen_count=count)
 
     def newest(self) -> Self:
         """Only each server's newest capture."""
-        return self.of_captures(newest_captures(self.captures()))
+        return self.of_captures(newest_captures(self._announcements()))
 
     def current_uptimes(self) -> Self:
         """Only the captures since each server's last restart."""
-        captures = self.captures()
-        return self.of_captures(join_crowded(captures, newest_captures(captures).select(UPTIME), UPTIME, "semi"))
+        current = F.max_by("server_start_time", "captured_at").over(Window.partitionBy("server_id"))
+        marked = self._announcements().withColumn("is_current", F.col("server_start_time") == current)
+        return self.of_captures(marked.where("is_current").drop("is_current"))
 
     def focus(self, keys: DataFrame) -> Self:
         """Let scans skip rows that match none of the keys. This saves work; callers must not rely on it to filter.
@@ -110,10 +111,7 @@ class Exports:
         The keys' time span is pushed into the scans. If a count shows the keys to be few, they are also broadcast
         to drop other rows before any shuffle. Otherwise the caller's own joins drop them.
         """
-        time = F.col("captured_at") if "captured_at" in keys.columns else F.lit(None)
-        size, since, until = keys.agg(F.count("*"), F.min(time), F.max(time)).first()
-        prefilters = (*self.prefilters, F.broadcast(keys)) if size <= MAX_BROADCAST_KEYS else self.prefilters
-        return replace(self, prefilters=prefilters, since=since or self.since, until=until or self.until)
+        return self._focus(keys)[0]
 
     def check(self, *tables: str) -> None:
         """Raise ``ExportError`` naming every missing table, missing column and wrong type.
@@ -124,6 +122,22 @@ class Exports:
         if problems := [problem for of_table in found for problem in of_table]:
             raise ExportError(f"unusable exports in {self.folder}: {'; '.join(problems)}")
 
+    def _announcements(self) -> DataFrame:
+        return self.raw("server_info") if self.chosen is None else self.chosen
+
+    @cached_property
+    def _announcement_count(self) -> int:
+        return self.raw("server_info").count() if self.chosen is None else self.chosen_count
+
+    def _join_captures(self, rows: DataFrame, captures: DataFrame, how: str = "inner") -> DataFrame:
+        return join_counted(rows, captures, self._announcement_count, CAPTURE, how)
+
+    def _focus(self, keys: DataFrame) -> tuple[Self, int]:
+        time = F.col("captured_at") if "captured_at" in keys.columns else F.lit(None)
+        count, since, until = keys.agg(F.count("*"), F.min(time), F.max(time)).collect()[0]
+        prefilters = (*self.prefilters, F.broadcast(keys)) if fits_broadcast(count) else self.prefilters
+        return replace(self, prefilters=prefilters, since=since or self.since, until=until or self.until), count
+
     def _problems(self, table: str) -> list[str]:
         if not self.has(table):
             return [f"table {table} is missing"]

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -47,10 +49,17 @@ class Folder:
         """Rename a file unless the new name is taken, and say whether that happened."""
         return not self.exists(new_name) and self._files.rename(self._at(name), self._at(new_name))
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._files.mkdirs(self._at(name))
-        self._files.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder that is made under a fresh name and removed when the application ends, or sooner on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._made = self._new_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

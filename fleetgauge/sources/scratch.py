@@ -2,12 +2,16 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -26,8 +30,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under the shared root. It lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).make_temporary(f"fleetgauge-{purpose}-{uuid4().hex}")
+    """A new, empty folder under the shared root. It lasts until its ``scratch_scope`` or the application ends."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"fleetgauge-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, so that a job that runs for good collects none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
+from fleetgauge.sources.scratch import scratch_scope
 from fleetgauge.sources.store import Change, Store
 
 
@@ -19,7 +20,7 @@ def into_store(stream: DataFrame, store: Store, stage: Callable[[Change, DataFra
     """A writer that lets ``stage`` turn each batch into one change of the store."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with store.change() as change:
+        with scratch_scope(), store.change() as change:
             stage(change, batch)
 
     return stream.writeStream.foreachBatch(apply)

@@ -6,7 +6,6 @@ import pytest
 
 from fleetgauge.analyses import capacity, changes, redundancy, servers, storage, usage
 from fleetgauge.analyses.fleet import families
-from fleetgauge.catalog.definitions import create_statements
 from fleetgauge.history.records import file_history
 from tests.comparison import rows_of
 from tests.fleets import day
@@ -55,7 +54,7 @@ def test_a_rollback_ignores_changes_that_were_undone(fleet):
     fleet.capture(2).database().table().index("UNDONE", 2, "b").index("FLEETING", 6)
     fleet.capture(3).database().table().index("UNDONE", 2).index("ALTERED", 4, "b").index("ADDED", 5)
     fleet.capture(4).database().table().index("UNSCRIPTED", filegroup_name=None)
-    plan = changes.rollback_plan(create_statements(fleet.export()), day(1))
+    plan = changes.rollback_plan(fleet.export(), day(1))
     assert rows_of(plan, "index_name", "plan_action", "capture_now") == [
         ("ADDED", "drop", day(3)),
         ("ALTERED", "replace", day(3)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.history import loads, records, reports
 from fleetgauge.history.nightly import run_collection
 from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTORY, QUARANTINE
-from fleetgauge.sources import exports as exports_module
+from fleetgauge.operators import joins
 from fleetgauge.sources import store as store_module
 from fleetgauge.sources.exports import ExportError
 from tests.comparison import rows_of
@@ -32,7 +32,7 @@ def test_counters_are_overwritten_within_an_uptime_and_summed_across_uptimes(fle
 def test_a_late_capture_adds_a_check_and_a_resent_one_nothing(fleet, store, monkeypatch, is_large):
     if is_large:
         monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 0)
-        monkeypatch.setattr(exports_module, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     fleet.capture(20).database().table().index(user_seeks=25)
     loads.load_all_indexes(store, fleet.export())
     fleet.capture(1, exported=21).database().table().index(user_seeks=90, last_user_seek=day(1))

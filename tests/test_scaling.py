@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import all_databases
 from fleetgauge.catalog.definitions import user_tables
-from fleetgauge.operators.joins import join_crowded
+from fleetgauge.operators import joins
 from fleetgauge.plans import catalog, design, named_queries, reports, usage
 from fleetgauge.plans.specifications import specification
-from fleetgauge.sources import exports as exports_module
 from fleetgauge.sources.exports import Exports
 from tests.comparison import assert_matches_sql, plan_of
 
@@ -27,7 +26,7 @@ TINY_SKEW = {
 def test_a_crowded_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure):
     configure(TINY_SKEW)
     rows = spark.range(0, 20_000, numPartitions=8).withColumn("key", F.least("id", F.lit(20)))
-    joined = join_crowded(rows, rows.groupBy("key").count(), ["key"])
+    joined = joins.join_crowded(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan_of(joined)
 
@@ -73,7 +72,7 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, mixed_folder, c
 @pytest.mark.parametrize("name", ["rarely_used_indexes", "dropped_index_recovery", "table_read_write_profile"])
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, mixed_folder, configure, monkeypatch, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(exports_module, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     result = named_queries()[name](spark, mixed_folder)
     assert_matches_sql(result, specification(name), mixed_folder)
     assert "Broadcast" not in plan_of(result)
