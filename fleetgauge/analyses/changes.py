@@ -1,4 +1,8 @@
-"""How the indexes of each database change from capture to capture, and how to undo that."""
+"""How the indexes of each database change from capture to capture, and how to undo that.
+
+Changes are rare, so these analyses work on condensed catalogs: after the scans, their cost follows the number of
+changes rather than the number of captures.
+"""
 
 from datetime import datetime
 
@@ -6,120 +10,108 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import ONLINE
-from fleetgauge.catalog.definitions import create_statements
+from fleetgauge.catalog.definitions import scripted_indexes
 from fleetgauge.functions.times import days, moment
-from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_TABLE, DATABASE, INDEX, INDEX_NAME, TABLE
+from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_INDEX, DATABASE, INDEX, INDEX_NAME, TABLE
 from fleetgauge.operators.components import connected_components, relabel
 from fleetgauge.operators.joins import join_crowded, join_large
+from fleetgauge.operators.presence import condense, first_present, join_present, unbroken
 from fleetgauge.operators.ranking import first_per
-from fleetgauge.operators.series import as_series, over_time, runs, versions
+from fleetgauge.operators.series import over_time, runs, versions
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import materialize
 
 NAMED_INDEX = [*DATABASE, *INDEX_NAME]
 
 
-def _first_scripted(statements: DataFrame, group: list[str], *order: Column | str) -> DataFrame:
-    """The first row of each group that has a statement. Filtering beforehand would render each statement twice."""
-    first = first_per(statements, group, F.col("create_statement").isNull(), *order)
-    return first.where(F.col("create_statement").isNotNull())
+def _statements(exports: Exports) -> DataFrame:
+    """The condensed CREATE statements of all indexes, for the captures in which they have one."""
+    scripted = scripted_indexes(exports).select(*INDEX, *INDEX_NAME, "create_statement", "block", "seen")
+    return scripted.where("create_statement IS NOT NULL")
 
 
-def definition_history(statements: DataFrame) -> DataFrame:
+def definition_history(exports: Exports) -> DataFrame:
     """The versions of each named index's CREATE statement. Captures without one do not end a version."""
-    by_name = statements.repartition(*NAMED_INDEX)
-    series = _first_scripted(by_name, [*NAMED_INDEX, "captured_at"], "object_id", "index_id")
+    by_name = first_present(_statements(exports).repartition(*NAMED_INDEX), NAMED_INDEX, "object_id", "index_id")
+    stretches = exports.timeline.dated(unbroken(by_name))
     previous = F.lag("create_statement").over(over_time(NAMED_INDEX, "version_number")).alias("previous_statement")
-    return versions(series, NAMED_INDEX, "captured_at", ["create_statement"]).select(
+    return versions(stretches, NAMED_INDEX, "first_seen", ["create_statement"], until="last_seen").select(
         *NAMED_INDEX, "version_number", "valid_from", "valid_to", "last_seen", previous, "create_statement"
     )
 
 
-def _newest_statements(exports: Exports, is_then: Column) -> DataFrame:
-    """Statements that include those of each database's last scripted capture on either side of a point in time.
-
-    That is nearly always its last capture with a table, so the whole past is rendered only where it is not.
-    """
-    side = [*DATABASE, "is_then"]
-
-    def newest_within(keys: DataFrame) -> DataFrame:
-        statements = create_statements(exports.focus(keys)).withColumn("is_then", is_then)
-        return materialize(_first_scripted(statements, [*side, *INDEX_NAME], F.desc("captured_at"), *INDEX))
-
-    tables = exports.complete("db_objects").where("is_user_table AND NOT is_ms_shipped").withColumn("is_then", is_then)
-    last_captures = materialize(tables.groupBy(side).agg(F.max("captured_at").alias("captured_at")))
-    found = newest_within(last_captures.select(CAPTURED_DATABASE))
-    missed = materialize(join_large(last_captures, found.select(side).distinct(), side, "anti").select(DATABASE))
-    return found if missed.isEmpty() else found.union(newest_within(missed))
-
-
 def rollback_plan(exports: Exports, point_in_time: datetime | str) -> DataFrame:
     """What to ``create``, ``drop`` or ``replace`` to bring each database's indexes back to a point in time."""
-    is_then = F.col("captured_at") <= moment(point_in_time)
-    newest = _newest_statements(exports, is_then)
-    compared = newest.groupBy(DATABASE).agg(
-        F.max(F.when(is_then, F.col("captured_at"))).alias("capture_then"), F.max("captured_at").alias("capture_now")
+    statements = materialize(exports.timeline.dated(_statements(exports)))
+    seen_by_then = F.filter("seen_at", lambda time: time <= moment(point_in_time))
+    compared = statements.groupBy(DATABASE).agg(
+        F.max(F.array_max(seen_by_then)).alias("capture_then"), F.max("last_seen").alias("capture_now")
     )
-    sides = [
-        F.max(F.when(F.col("captured_at") == F.col(f"capture_{side}"), F.col("create_statement"))).alias(side)
-        for side in ("then", "now")
-    ]
-    then, now = F.col("then"), F.col("now")
+
+    def statement_at(capture: str) -> Column:
+        ids = F.when(F.array_contains("seen_at", F.col(capture)), F.struct("object_id", "index_id"))
+        return F.min_by("create_statement", ids)
+
+    then, now = F.col("statement_then"), F.col("statement_now")
+    action = F.when(now.isNull(), "create").when(then.isNull(), "drop").otherwise("replace")
     return (
-        join_crowded(newest, compared.dropna(subset="capture_then"), DATABASE)
+        join_crowded(statements, compared.dropna(subset="capture_then"), DATABASE)
         .repartition(*NAMED_INDEX)
         .groupBy(*NAMED_INDEX, "capture_then", "capture_now")
-        .agg(*sides)
+        .agg(statement_at("capture_then").alias("statement_then"), statement_at("capture_now").alias("statement_now"))
         .where(~then.eqNullSafe(now))
-        .select(
-            *NAMED_INDEX,
-            F.when(now.isNull(), "create").when(then.isNull(), "drop").otherwise("replace").alias("plan_action"),
-            "capture_then",
-            "capture_now",
-            then.alias("statement_then"),
-            now.alias("statement_now"),
-        )
+        .select(*NAMED_INDEX, action.alias("plan_action"), "capture_then", "capture_now", then, now)
     )
 
 
 def dropped_indexes(exports: Exports) -> DataFrame:
-    """The last CREATE statement of each index name that its database's last capture lacks, renamed ones too.
-
-    The vanished names are found first, so statements are rendered only for the tables that had one.
-    """
+    """The last CREATE statement of each index name that its database's last capture lacks, renamed ones too."""
     name = [*TABLE, "index_name"]
-    names = materialize(exports.complete("db_indexes").groupBy(name).agg(F.max("captured_at").alias("name_seen")))
+    names = exports.complete("db_indexes").groupBy(name).agg(F.max("captured_at").alias("name_seen"))
     tables = names.groupBy(TABLE).agg(F.max("name_seen").alias("table_seen"))
     databases = names.groupBy(DATABASE).agg(F.max("name_seen").alias("last_visit"))
-    vanished = materialize(
-        join_large(join_crowded(names, databases, DATABASE).where("name_seen < last_visit"), tables, TABLE)
-    )
-    statements = create_statements(exports.focus(vanished.select(TABLE)))
-    return join_large(_first_scripted(statements, name, F.desc("captured_at"), "index_id"), vanished, name).select(
+    vanished = join_large(join_crowded(names, databases, DATABASE).where("name_seen < last_visit"), tables, TABLE)
+    newest = first_per(exports.timeline.dated(_statements(exports)), name, F.desc("last_seen"), "index_id")
+    return join_large(newest, vanished, name).select(
         *name,
         "schema_name",
         "table_name",
-        F.col("captured_at").alias("last_scripted"),
+        F.col("last_seen").alias("last_scripted"),
         (F.col("table_seen") == F.col("last_visit")).alias("table_exists"),
         "create_statement",
     )
 
 
+def _online_stretches(exports: Exports) -> DataFrame:
+    """The runs of captures in which a database was online. ``visits`` holds them and the visit on either side."""
+    online = exports.raw("server_databases").where(F.col("state_code") == ONLINE).select(CAPTURED_DATABASE)
+    stretches = exports.timeline.dated(unbroken(exports.timeline.condense(online)))
+    by_database = over_time(DATABASE, "first_seen")
+    around = F.array(F.lag("last_seen").over(by_database), F.lead("first_seen").over(by_database))
+    return stretches.select(*DATABASE, "block", "seen", F.concat("seen_at", around).alias("visits"))
+
+
+def _index_stretches(exports: Exports) -> DataFrame:
+    """The runs of visits in which an index kept its name and state, with the database's visit before and after."""
+    indexes = exports.timeline.condense(exports.raw("db_indexes").select(*CAPTURED_INDEX, "index_name", "is_disabled"))
+    return exports.timeline.dated(unbroken(join_present(indexes, _online_stretches(exports), DATABASE))).withColumns(
+        {
+            "previous_visit": F.expr("array_max(filter(visits, visit -> visit < first_seen))"),
+            "next_visit": F.expr("array_min(filter(visits, visit -> visit > last_seen))"),
+        }
+    )
+
+
 def lifecycle_events(exports: Exports) -> DataFrame:
     """When indexes were ``created``, ``dropped``, ``renamed``, ``disabled`` or ``enabled``.
 
-    Only captures in which the database is online are compared, so going offline drops nothing.
+    Only visits, the captures in which the database is online, are compared, so going offline drops nothing.
     """
-    by_database, by_index = over_time(DATABASE), over_time(INDEX)
-    visits = as_series(exports.complete("server_databases").where(F.col("state_code") == ONLINE), DATABASE).select(
-        *CAPTURED_DATABASE,
-        F.lag("captured_at").over(by_database).alias("previous_visit"),
-        F.lead("captured_at").over(by_database).alias("next_visit"),
-    )
-    sightings = as_series(join_crowded(exports.raw("db_indexes"), visits, CAPTURED_DATABASE), INDEX).withColumns(
+    by_index = over_time(INDEX, "first_seen")
+    sightings = _index_stretches(exports).withColumns(
         {
-            "is_new": ~F.lag("captured_at").over(by_index).eqNullSafe(F.col("previous_visit")),
-            "is_last": ~F.lead("captured_at").over(by_index).eqNullSafe(F.col("next_visit")),
+            "is_new": ~F.lag("last_seen").over(by_index).eqNullSafe(F.col("previous_visit")),
+            "is_last": ~F.lead("first_seen").over(by_index).eqNullSafe(F.col("next_visit")),
             "former_name": F.lag("index_name").over(by_index),
             "was_disabled": F.lag("is_disabled").over(by_index),
         }
@@ -138,9 +130,9 @@ def lifecycle_events(exports: Exports) -> DataFrame:
     is_drop = F.col("event_type") == "dropped"
     return events.select(
         *INDEX,
-        F.when(is_drop, F.col("next_visit")).otherwise(F.col("captured_at")).alias("captured_at"),
+        F.when(is_drop, F.col("next_visit")).otherwise(F.col("first_seen")).alias("captured_at"),
         "event_type",
-        F.when(is_drop, F.col("captured_at")).otherwise(F.col("previous_visit")).alias("previous_capture"),
+        F.when(is_drop, F.col("last_seen")).otherwise(F.col("previous_visit")).alias("previous_capture"),
         F.when(~is_drop, F.col("index_name")).alias("index_name"),
         F.when(is_drop, F.col("index_name")).when(stayed, F.col("former_name")).alias("previous_name"),
     )
@@ -173,18 +165,15 @@ def lineage(exports: Exports) -> DataFrame:
 
     A re-creation keeps the name, so the graph has the table's names as nodes and only renames as links.
     """
-    sightings = exports.complete("db_indexes").where(F.col("index_name").isNotNull())
-    spells = materialize(
-        runs(as_series(sightings, INDEX), INDEX, "captured_at", ["index_name"]).withColumn(
-            "next_name", F.lead("index_name").over(over_time(INDEX, "run_number"))
-        )
-    )
+    named = exports.raw("db_indexes").select(*CAPTURED_INDEX, "index_name").dropna(subset="index_name")
+    sightings = materialize(exports.timeline.condense(named))
     nodes = (
-        spells.groupBy(*INDEX, "index_name")
-        .agg(F.min("first_time").alias("first_seen"), F.max("last_time").alias("last_seen"))
+        exports.timeline.dated(sightings)
+        .groupBy(*INDEX, "index_name")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         .withColumn("lineage", _name_node("index_name"))
     )
-    members = materialize(relabel(nodes, "lineage", connected_components(_renames(spells, exports))))
+    members = materialize(relabel(nodes, "lineage", connected_components(_renames(sightings, exports))))
     lineages = members.groupBy("lineage").agg(
         F.min(F.struct("first_seen", "index_id", "index_name")).alias("root"), F.count("*").alias("lineage_size")
     )
@@ -198,12 +187,17 @@ def _name_node(name: str) -> Column:
     return F.struct(*TABLE, F.col(name).alias("name"))
 
 
-def _renames(spells: DataFrame, exports: Exports) -> DataFrame:
+def _renames(sightings: DataFrame, exports: Exports) -> DataFrame:
     """Link the successive names of an index id, unless the table was seen in between without that id."""
-    handovers = spells.where(F.col("next_name").isNotNull()).alias("handover")
-    tables = exports.raw("db_indexes").dropna(subset="index_name").select(CAPTURED_TABLE).distinct()
-    seen = exports.in_captures(tables).alias("seen")
-    same_table = [F.col(f"handover.{name}") == F.col(f"seen.{name}") for name in TABLE]
-    in_between = (F.col("captured_at") > F.col("last_time")) & (F.col("captured_at") < F.col("next_time"))
-    renames = handovers.join(seen.hint("merge"), [*same_table, in_between], "anti")
+    stretches = exports.timeline.dated(unbroken(sightings))
+    handovers = (
+        runs(stretches, INDEX, "first_seen", ["index_name"], until="last_seen")
+        .withColumn("next_name", F.lead("index_name").over(over_time(INDEX, "run_number")))
+        .dropna(subset="next_name")
+        .alias("handover")
+    )
+    tables = exports.timeline.dated(condense(sightings, without=["index_id", "index_name"])).alias("table")
+    same_table = [F.col(f"handover.{name}") == F.col(f"table.{name}") for name in TABLE]
+    in_between = F.expr("exists(seen_at, time -> time > last_time AND time < next_time)")
+    renames = handovers.join(tables.hint("merge"), [*same_table, in_between], "anti")
     return renames.select(_name_node("index_name").alias("a"), _name_node("next_name").alias("b"))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.definitions import user_tables
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.catalog.partitions import by_index
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read
@@ -42,7 +41,8 @@ def table_profile(exports: Exports) -> DataFrame:
         F.count_if(is_secondary).alias("secondary_indexes"),
         *(F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()),
     )
-    return join_large(user_tables(exports), tables, CAPTURED_TABLE).select(
+    names = exports.clean("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name")
+    return join_large(names, tables, CAPTURED_TABLE).select(
         *TABLE, "schema_name", "table_name", "is_heap", "secondary_indexes", *sums
     )
 

@@ -8,11 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.databases import all_databases
-from fleetgauge.catalog.definitions import scriptable_indexes, table_indexes, with_column_lists
+from fleetgauge.catalog.databases import all_databases, database_names
+from fleetgauge.catalog.definitions import scripted_indexes, table_indexes
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read, user_reads
-from fleetgauge.functions.statements import create_statement
 from fleetgauge.functions.text import bracketed
 from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME
 from fleetgauge.operators.joins import join_crowded
@@ -25,9 +24,8 @@ def definition_drift(exports: Exports) -> DataFrame:
     """The copies of an index whose CREATE statement differs from the one that most of its copies have."""
     same_index = ["folded_name", *INDEX_NAME]
     described = [*INDEX, "database_name", *INDEX_NAME]
-    listed = with_column_lists(scriptable_indexes(exports, all_databases(exports)), exports)
-    rendered = {"folded_name": F.lower("database_name"), "create_statement": create_statement()}
-    copies = materialize(listed.withColumns(rendered).select(*described, *rendered)).dropna(subset="create_statement")
+    scripted = scripted_indexes(exports, database_names(all_databases(exports))).select(*described, "create_statement")
+    copies = materialize(scripted).dropna(subset="create_statement").withColumn("folded_name", F.lower("database_name"))
     commonest = F.min(F.struct(-F.col("count"), "create_statement"))["create_statement"]
     usual = (
         copies.groupBy(*same_index, "create_statement")
@@ -42,7 +40,8 @@ def definition_drift(exports: Exports) -> DataFrame:
 
 def index_verdicts(exports: Exports) -> DataFrame:
     """For each droppable index that several databases have: is it rarely used everywhere, somewhere or nowhere?"""
-    copies = with_usage(table_indexes(exports).where(is_droppable()).dropna(subset=INDEX_NAME), exports)
+    droppable = table_indexes(exports).where(is_droppable()).dropna(subset=INDEX_NAME)
+    copies = with_usage(exports.timeline.expand(droppable), exports)
     rare = F.col("rarely_used_copies")
     verdict = F.when(rare == F.col("copies"), "everywhere").when(rare > 0, "somewhere").otherwise("nowhere")
     totals = copies.groupBy(INDEX_NAME).agg(

@@ -3,19 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.databases import online_user_databases
-from fleetgauge.catalog.definitions import (
-    CLUSTERED,
-    NONCLUSTERED,
-    named_members,
-    scriptable_indexes,
-    with_column_lists,
-)
+from fleetgauge.catalog.databases import database_names, online_user_databases
+from fleetgauge.catalog.definitions import CLUSTERED, NONCLUSTERED, scripted_indexes
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.functions.indexes import is_droppable, is_enabled, user_reads
-from fleetgauge.functions.statements import bare_create_statement, create_statement, drop_statement
+from fleetgauge.functions.statements import bare_create_statement, drop_statement
 from fleetgauge.functions.text import bracketed, fill
-from fleetgauge.keys import CAPTURED_INDEX, INDEX, INDEX_NAME, TABLE
+from fleetgauge.keys import CAPTURED_INDEX, CAPTURED_TABLE, INDEX, INDEX_NAME, TABLE
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.sources.exports import Exports
@@ -130,17 +124,18 @@ def consolidation_plan(exports: Exports) -> DataFrame:
 def _mergeable_indexes(exports: Exports) -> DataFrame:
     is_plain = (F.col("type_code") == NONCLUSTERED) & ~F.col("is_unique_constraint") & F.col("is_unique").isNotNull()
     has_known_filter = F.col("has_filter") == F.col("filter_definition").isNotNull()
-    scriptable = scriptable_indexes(exports, online_user_databases(exports))
-    candidates = scriptable.where(is_droppable() & is_plain & has_known_filter)
-    indexes = with_usage(with_column_lists(candidates, exports), exports)
+    scripted = scripted_indexes(exports, database_names(online_user_databases(exports)))
+    indexes = with_usage(exports.timeline.expand(scripted.where(is_droppable() & is_plain & has_known_filter)), exports)
+    column = [*CAPTURED_TABLE, "column_id"]
+    members = join_large(exports.raw("index_columns"), exports.distinct("table_columns"), column, "left")
     include = F.when(F.col("is_included_column"), F.struct("column_id", bracketed("column_name").alias("text")))
     shaped = _with_shape(
         indexes,
-        named_members(exports),
+        members,
         F.collect_set(include).alias("named_includes"),
         F.bool_and(F.col("column_name").isNotNull() & F.col("is_included_column").isNotNull()).alias("is_known"),
     )
-    described = materialize(shaped.withColumns({"read_count": user_reads(), "create_statement": create_statement()}))
+    described = materialize(shaped.withColumn("read_count", user_reads()))
     return described.where("is_known AND create_statement IS NOT NULL")
 
 

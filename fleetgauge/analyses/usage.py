@@ -8,7 +8,7 @@ from fleetgauge.functions.times import MICROS_PER_DAY, micros_between, week_of
 from fleetgauge.keys import CAPTURED_INDEX, INDEX
 from fleetgauge.operators.joins import join_large
 from fleetgauge.operators.ranking import top_per
-from fleetgauge.operators.series import over_time, runs
+from fleetgauge.operators.series import latest_values, over_time, runs
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import USER_COUNTERS
 from fleetgauge.sources.scratch import materialize
@@ -188,7 +188,7 @@ def most_used(exports: Exports, limit: int = 10) -> DataFrame:
         .unpivot(INDEX, ["reads", "writes"], "usage_kind", "total_count")
         .where("total_count > 0")
     )
-    names = exports.complete("db_indexes").groupBy(INDEX).agg(F.max_by("index_name", "captured_at").alias("index_name"))
+    names = latest_values(exports.complete("db_indexes"), INDEX, ["index_name"])
     servers = totals.groupBy(ranking).agg(F.sum(F.col("total_count").cast("double")).alias("server_count"))
     top = join_large(top_per(totals, ranking, [F.desc("total_count"), *INDEX], limit, "place"), servers, ranking)
     share = (F.col("total_count") / F.col("server_count")).alias("server_share")

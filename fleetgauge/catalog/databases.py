@@ -1,4 +1,8 @@
-"""Which databases a load visits, and when each was last restored."""
+"""Which databases a load visits, and when each was last restored.
+
+The selections return ``server_databases`` rows as they came, with copies and with the rows of broken captures.
+Condensing them removes both at no extra cost; other callers use ``Exports.cleaned``.
+"""
 
 from collections.abc import Collection
 
@@ -30,8 +34,8 @@ def _is_user_database(exclude: Collection[str]) -> Column:
 
 
 def all_databases(exports: Exports) -> DataFrame:
-    """Every database of every complete capture, in any state, with its server's start time."""
-    return exports.with_uptime(exports.raw("server_databases").distinct())
+    """Every database, in any state."""
+    return exports.raw("server_databases")
 
 
 def online_databases(exports: Exports) -> DataFrame:
@@ -62,6 +66,11 @@ def requested_databases(exports: Exports, requests: DataFrame) -> DataFrame:
     return join_large(_with_folded_name(all_databases(exports)), wanted, _BY_NAME).drop("folded_name")
 
 
+def database_names(databases: DataFrame) -> DataFrame:
+    """Captured databases with nothing but their name, so that once condensed a restart makes no new version."""
+    return databases.select(*CAPTURED_DATABASE, "database_name")
+
+
 def unmatched_requests(exports: Exports, requests: DataFrame) -> DataFrame:
     """The requests whose name fits no database of their server in any complete capture."""
     known = _with_folded_name(exports.complete("server_databases")).select(_BY_NAME).distinct()
@@ -81,7 +90,7 @@ def worklist(exports: Exports, exclude: Collection[str] = ()) -> DataFrame:
     """
     by_name = Window.partitionBy(CAPTURE).orderBy(F.lower("database_name"), "database_id")
     has_indexes_loaded = _is_user_database(exclude)
-    return online_databases(exports).select(
+    return exports.cleaned(online_databases(exports), CAPTURED_DATABASE).select(
         *CAPTURED_DATABASE,
         "database_name",
         F.row_number().over(by_name).alias("file_position"),

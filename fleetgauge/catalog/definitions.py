@@ -1,15 +1,19 @@
-"""Index definitions: their tables, column lists, options and statements."""
+"""Index definitions: their tables, column lists, options and statements.
+
+A definition is spread over five catalogs and hardly changes from night to night. So each catalog is condensed as it
+is scanned (see ``operators.presence``), and joins and text rendering happen once per version of a definition.
+Functions return condensed rows unless they say "captured"; ``exports.timeline`` turns such rows back into captures.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.databases import all_databases
+from fleetgauge.catalog.databases import all_databases, database_names
 from fleetgauge.catalog.partitions import with_compression
 from fleetgauge.functions.statements import create_statement, drop_statement, storage_options
 from fleetgauge.functions.text import bracketed
-from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_INDEX, CAPTURED_TABLE, INDEX_NAME
-from fleetgauge.operators.joins import join_crowded, join_large
-from fleetgauge.operators.ranking import without_copies
+from fleetgauge.keys import CAPTURED_INDEX, DATABASE, INDEX, INDEX_NAME, TABLE
+from fleetgauge.operators.presence import join_present, with_parts
 from fleetgauge.sources.exports import Exports
 
 HEAP, CLUSTERED, NONCLUSTERED = 0, 1, 2
@@ -18,53 +22,42 @@ HEAP, CLUSTERED, NONCLUSTERED = 0, 1, 2
 DIAGRAM_TABLE = "sysdiagrams"
 
 
-def user_tables(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
-    """The user tables of the complete captures, or of some captured databases, whose columns they then carry."""
-    if databases is None:
-        objects = exports.clean("db_objects")
-    else:
-        described = join_crowded(exports.raw("db_objects"), databases, CAPTURED_DATABASE)
-        objects = without_copies(described.repartition(*CAPTURED_TABLE), CAPTURED_TABLE)
-    return objects.where("is_user_table").withColumnRenamed("object_name", "table_name")
-
-
 def table_indexes(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
-    """The indexes and heaps of ``user_tables``, with their table's columns.
+    """The indexes and heaps of user tables, with their table's columns.
 
-    Database columns travel by way of the narrow object catalog, so no wide row is ever shuffled by database.
+    Given some captured ``databases``, only their indexes, with their columns too. These travel by way of the narrow
+    object catalog, so no wide row is shuffled by database.
     """
-    indexes = without_copies(exports.raw("db_indexes").repartition(*CAPTURED_TABLE), CAPTURED_INDEX)
-    return join_large(indexes, user_tables(exports, databases), CAPTURED_TABLE)
-
-
-def named_members(exports: Exports) -> DataFrame:
-    """``index_columns`` rows, copies included, with the ``column_name`` of their column; null if it is unknown."""
-    column = [*CAPTURED_TABLE, "column_id"]
-    return join_large(exports.raw("index_columns"), exports.distinct("table_columns"), column, "left")
+    condense = exports.timeline.condense
+    tables = condense(exports.raw("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name"))
+    if databases is not None:
+        tables = join_present(tables, condense(databases), DATABASE)
+    return join_present(condense(exports.raw("db_indexes")), tables, TABLE)
 
 
 def has_column_lists() -> Column:
     """Whether an index's members are listed: it is no heap, and not both primary key and unique constraint."""
-    return (F.col("type_code") > HEAP) & ~(F.col("is_primary_key") & F.col("is_unique_constraint"))
+    return F.expr(f"type_code > {HEAP} AND NOT (is_primary_key AND is_unique_constraint)")
 
 
 def with_column_lists(indexes: DataFrame, exports: Exports) -> DataFrame:
     """Add ``key_columns`` like ``[a] ASC, [b] DESC`` and ``included_columns`` like ``[c], [d]``; null if empty."""
-    is_included = F.col("is_included_column")
-    direction = F.when(is_included, "").when(F.col("is_descending_key"), " DESC").otherwise(" ASC")
-    member = F.struct("key_ordinal", "index_column_id", F.concat(bracketed("column_name"), direction).alias("text"))
-    lists = {"key_columns": ~is_included, "included_columns": is_included}
+    condense = exports.timeline.condense
+    names = condense(exports.raw("table_columns").where("column_name IS NOT NULL"))
+    direction = F.expr("CASE WHEN is_included_column THEN '' WHEN is_descending_key THEN ' DESC' ELSE ' ASC' END")
     members = (
-        named_members(exports)
-        .where(F.col("column_name").isNotNull())
-        .select(*CAPTURED_INDEX, *(F.when(belongs, member).alias(name) for name, belongs in lists.items()))
-        .groupBy(CAPTURED_INDEX)
-        .agg(*(F.array_join(F.sort_array(F.collect_set(name))["text"], ", ").alias(name) for name in lists))
-    )
-    return join_large(indexes, members, CAPTURED_INDEX, "left").withColumns(
-        {name: F.when(has_column_lists() & (F.col(name) != ""), F.col(name)) for name in lists}
+        join_present(condense(exports.raw("index_columns")), names, [*TABLE, "column_id"])
+        .withColumn("text", F.concat(bracketed("column_name"), direction))
+        .select(*INDEX, "block", "key_ordinal", "index_column_id", "is_included_column", "text", "seen")
     )
 
+    def listed(is_included: bool) -> Column:
+        text = f"array_join(filter(members, member -> member.is_included_column = {is_included}).text, ', ')"
+        return F.when(has_column_lists(), F.expr(f"nullif({text}, '')"))
+
+    with_members = with_parts(indexes, members, INDEX, "members")
+    return with_members.withColumns({"key_columns": listed(False), "included_columns": listed(True)}).drop("members")
+
 
 def is_own_table() -> Column:
     """Whether a user table was made by the database's users rather than by the server or its tools."""
@@ -73,34 +66,47 @@ def is_own_table() -> Column:
 
 def is_scriptable() -> Column:
     """Whether an index gets a CREATE statement: no heap, on a filegroup, with a partition, on a user's own table."""
-    is_stored = F.col("filegroup_name").isNotNull() & F.col("data_compression").isNotNull()
-    return (F.col("type_code") > HEAP) & is_stored & is_own_table()
+    is_stored = F.expr(f"type_code > {HEAP} AND filegroup_name IS NOT NULL AND data_compression IS NOT NULL")
+    return is_stored & is_own_table()
+
+
+def with_options(indexes: DataFrame, exports: Exports) -> DataFrame:
+    """Add ``index_options`` to ``table_indexes``; null for an index that cannot be scripted."""
+    return with_compression(indexes, exports).withColumn("index_options", F.when(is_scriptable(), storage_options()))
+
+
+def with_create_statement(indexes: DataFrame, exports: Exports) -> DataFrame:
+    """Add options, column lists and the ``create_statement``, which is null if a part of it is.
+
+    Text is rendered a part after each join. All at once, it makes a generated method too big for the JIT compiler.
+    """
+    return with_column_lists(with_options(indexes, exports), exports).withColumn("create_statement", create_statement())
 
 
-def scriptable_indexes(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
-    """The ``table_indexes`` that can be scripted, with their ``index_options``."""
-    compressed = with_compression(table_indexes(exports, databases), exports)
-    return compressed.where(is_scriptable()).withColumn("index_options", storage_options())
+def scripted_indexes(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
+    """The ``table_indexes`` that can be scripted, with their ``create_statement``."""
+    return with_create_statement(table_indexes(exports, databases), exports).where(is_scriptable())
 
 
 def column_lists(exports: Exports) -> DataFrame:
     """The key and included columns of every captured index on a user table."""
     listed = with_column_lists(table_indexes(exports).where(has_column_lists()), exports)
-    return listed.select(*CAPTURED_INDEX, "key_columns", "included_columns")
+    return exports.timeline.expand(listed).select(*CAPTURED_INDEX, "key_columns", "included_columns")
 
 
 def options(exports: Exports) -> DataFrame:
-    """The storage options of every scriptable index in every capture."""
-    return scriptable_indexes(exports).select(*CAPTURED_INDEX, "index_options")
+    """The storage options of every captured index that can be scripted."""
+    scriptable = with_options(table_indexes(exports), exports).where(is_scriptable())
+    return exports.timeline.expand(scriptable).select(*CAPTURED_INDEX, "index_options")
 
 
 def create_statements(exports: Exports) -> DataFrame:
-    """The guarded CREATE statement of every scriptable index in every capture; null if a part of it is unknown."""
-    listed = with_column_lists(scriptable_indexes(exports), exports)
-    return listed.select(*CAPTURED_INDEX, *INDEX_NAME, create_statement().alias("create_statement"))
+    """The guarded CREATE statement of every captured index that can be scripted."""
+    return exports.timeline.expand(scripted_indexes(exports)).select(*CAPTURED_INDEX, *INDEX_NAME, "create_statement")
 
 
 def drop_statements(exports: Exports) -> DataFrame:
     """Every captured index on a user table, with a DROP statement if it is a secondary one."""
-    indexes = table_indexes(exports, all_databases(exports))
-    return indexes.select(*CAPTURED_INDEX, "database_name", *INDEX_NAME, drop_statement().alias("drop_statement"))
+    indexes = table_indexes(exports, database_names(all_databases(exports)))
+    captured = exports.timeline.expand(indexes.withColumn("drop_statement", drop_statement()))
+    return captured.select(*CAPTURED_INDEX, "database_name", *INDEX_NAME, "drop_statement")

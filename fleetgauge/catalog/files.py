@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.catalog.databases import database_names
 from fleetgauge.functions.space import autogrowth_text, space_columns
-from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_FILE, FILE
-from fleetgauge.operators.joins import join_crowded, join_large
-from fleetgauge.operators.ranking import first_per, without_copies
+from fleetgauge.keys import CAPTURED_FILE, DATABASE, FILE
+from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.presence import join_present
+from fleetgauge.operators.ranking import first_per
+from fleetgauge.operators.series import as_series
 from fleetgauge.sources.exports import Exports
 
 
@@ -25,13 +28,17 @@ def autogrowth_settings(exports: Exports) -> DataFrame:
 def located_files(exports: Exports, databases: DataFrame) -> DataFrame:
     """The files of some captured databases, with their ``database_name`` and ``file_location``.
 
-    The path comes from the server-wide list, because a replica's own list shows the paths of its primary.
+    The path comes from the server-wide list, because a replica's own list shows the paths of its primary. Names and
+    paths seldom change, so each reading looks up the version that held at its time. Readings are shuffled only once,
+    by file, which also serves any later window over a file's captures.
     """
-    names = databases.select(*CAPTURED_DATABASE, "database_name")
-    named = join_crowded(exports.raw("database_files"), names, CAPTURED_DATABASE)
-    files = without_copies(named.repartition(*CAPTURED_FILE), CAPTURED_FILE)
-    return join_large(files, exports.distinct("master_files"), CAPTURED_FILE).withColumnsRenamed(
-        {"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"}
+    timeline = exports.timeline
+    paths, names = timeline.condense(exports.raw("master_files")), timeline.condense(database_names(databases))
+    places = timeline.dated(join_present(paths, names, DATABASE))
+    return (
+        join_large(as_series(exports.raw("database_files"), FILE), places, FILE)
+        .where("captured_at BETWEEN first_seen AND last_seen AND array_contains(seen_at, captured_at)")
+        .withColumnsRenamed({"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"})
     )
 
 

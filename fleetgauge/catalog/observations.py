@@ -1,18 +1,23 @@
-"""Observations: everything that one capture says about one partition of one index."""
+"""Observations: everything that one capture says about one partition of one index.
+
+An observation has two halves. What the index *is* (names, settings, statements, identity) seldom changes, and
+``identify`` works it out once per version. Its *reading* (size and usage) differs in every capture, and ``measure``
+adds it for just the captures that a caller needs.
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import online_user_databases, with_last_restore
-from fleetgauge.catalog.definitions import is_scriptable, table_indexes, with_column_lists
-from fleetgauge.catalog.partitions import with_partitions
+from fleetgauge.catalog.definitions import table_indexes, with_create_statement
+from fleetgauge.catalog.partitions import by_partition, index_size_mb, partition_totals
 from fleetgauge.functions.indexes import index_hash
-from fleetgauge.functions.statements import create_statement, drop_statement, storage_options
-from fleetgauge.keys import CAPTURED_INDEX, DATABASE, INDEX_NAME
+from fleetgauge.functions.statements import drop_statement
+from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_INDEX, CAPTURED_PARTITION, DATABASE, INDEX, INDEX_NAME
 from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.ranking import first_per
+from fleetgauge.operators.presence import first_present
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import SYSTEM_COUNTERS, SYSTEM_TIMES, USER_COUNTERS, USER_TIMES
 
@@ -29,63 +34,87 @@ FLAGS = [
 SETTINGS = [*FLAGS, "fill_factor", "has_filter", "filter_definition"]
 SIZE = ["row_count", "index_size_mb"]
 STATEMENTS = ["drop_statement", "create_statement"]
-OBSERVATION_COLUMNS = [
-    *CAPTURED_INDEX,
-    "partition_number",
-    "database_name",
-    *INDEX_NAME,
-    "index_type",
-    *SIZE,
-    *USAGE,
-    *SETTINGS,
-    "server_start_time",
-    *STATEMENTS,
-    "index_hash",
-]
 
+_NAMES = ["database_name", *INDEX_NAME, "index_type"]
+_IDENTITY = [*STATEMENTS, "index_hash"]
+_VISIT = [*CAPTURED_DATABASE, "database_name", "last_restored", "index_types"]
 
-def with_usage(indexes: DataFrame, exports: Exports) -> DataFrame:
-    """Add usage counters and last-use times. An index untouched since the restart has zeros and nulls."""
-    used = join_large(indexes, exports.distinct("index_usage"), CAPTURED_INDEX, "left")
-    return used.fillna(0, [*USER_COUNTERS, *SYSTEM_COUNTERS])
 
+def fleet_visits(exports: Exports, exclude: Collection[str] = ()) -> DataFrame:
+    """The visits of the fleet's index load: captured databases with their ``index_types`` and ``last_restored``."""
+    return with_last_restore(online_user_databases(exports, exclude), exports)
 
-def selected_indexes(exports: Exports, databases: DataFrame) -> DataFrame:
-    """The indexes on user tables whose type is among their captured database's ``index_types``."""
-    return table_indexes(exports, databases).where(F.array_contains("index_types", F.col("type_desc")))
 
+def is_selected() -> Column:
+    """Whether an index's type is among its captured database's ``index_types``."""
+    return F.expr("array_contains(index_types, type_desc)")
 
-def observe(exports: Exports, visits: DataFrame) -> DataFrame:
-    """The observations of some visits: captured databases with their ``index_types`` and ``last_restored``.
 
-    The result is partitioned by ``index_hash`` and sorted by uptime, so folding it takes no further shuffle.
+def identify(exports: Exports, visits: DataFrame) -> DataFrame:
+    """The condensed index partitions of some visits, with their names, settings, statements and ``index_hash``.
+
+    The result is partitioned by ``index_hash``, so grouping by it takes no further shuffle.
     """
-    indexes = selected_indexes(exports, visits).where(F.col("schema_name").isNotNull())
-    # Text is rendered a part after each join. All at once, it makes a generated method too big for the JIT compiler.
-    sized = with_partitions(indexes, exports).withColumn("index_options", F.when(is_scriptable(), storage_options()))
-    scripted = with_column_lists(sized, exports).withColumn("create_statement", create_statement())
-    observed = (
-        with_usage(scripted, exports)
+    indexes = table_indexes(exports, visits.select(_VISIT)).where(is_selected()).where("schema_name IS NOT NULL")
+    identified = (
+        by_partition(with_create_statement(indexes, exports), exports)
         .withColumns({"index_type": F.col("type_desc"), "drop_statement": drop_statement(), "index_hash": index_hash()})
-        .select(*OBSERVATION_COLUMNS, "last_restored")
+        .selectExpr(*INDEX, "partition_number", *_NAMES, *SETTINGS, *_IDENTITY, "last_restored", "block", "seen")
     )
     # A catalog read without locks can show two tables under one name, whose indexes then share an identity.
-    once = ["index_hash", "server_start_time", "captured_at"]
-    return first_per(observed.repartition("index_hash"), once, "object_id")
+    return first_present(identified.repartition("index_hash"), ["index_hash"], "object_id")
+
+
+def reading_key() -> Column:
+    """The key of a captured partition as one column."""
+    return F.expr(f"struct({', '.join(CAPTURED_PARTITION)})")
+
+
+def measure(rows: DataFrame, exports: Exports) -> DataFrame:
+    """Add the size and usage of the captured partition that column ``reading``, a ``reading_key``, points to."""
+    readings = (
+        join_large(partition_totals(exports), exports.distinct("index_usage"), CAPTURED_INDEX, "full")
+        .withColumn("found", reading_key())
+        .drop(*CAPTURED_PARTITION)
+    )
+    # An index without partitions has one reading, whose partition number is null.
+    same_index = " AND ".join(f"reading.{name} = found.{name}" for name in CAPTURED_INDEX)
+    same_partition = F.expr(f"{same_index} AND reading.partition_number <=> found.partition_number")
+    measured = rows.join(readings.hint("merge"), same_partition, "left")
+    return _with_unused_at_zero(measured.withColumn("index_size_mb", index_size_mb()))
+
+
+def with_usage(indexes: DataFrame, exports: Exports) -> DataFrame:
+    """Add usage counters and last-use times to captured indexes."""
+    return _with_unused_at_zero(join_large(indexes, exports.distinct("index_usage"), CAPTURED_INDEX, "left"))
+
+
+def observe(exports: Exports, visits: DataFrame) -> DataFrame:
+    """The observations of some visits."""
+    captured = exports.timeline.expand(identify(exports, visits)).withColumn("reading", reading_key())
+    return measure(captured, exports).selectExpr(
+        *CAPTURED_PARTITION, *_NAMES, *SIZE, *USAGE, *SETTINGS, "server_start_time", *_IDENTITY
+    )
 
 
 def fleet_observations(exports: Exports, exclude: Collection[str] = ()) -> DataFrame:
     """The observations of all online user databases, for the default index types."""
-    return observe(exports, with_last_restore(online_user_databases(exports, exclude), exports))
+    return observe(exports, fleet_visits(exports, exclude))
 
 
-def identities(observations: DataFrame) -> DataFrame:
-    """One row per ``index_hash``, with the fields behind it and when it was first and last seen."""
-    partition = F.coalesce("partition_number", F.lit(0)).alias("partition_number")
+def identities(exports: Exports) -> DataFrame:
+    """One row per ``index_hash`` of the fleet, with the fields behind it and when it was first and last seen."""
+    partition = F.zeroifnull("partition_number").alias("partition_number")
     fields = F.struct(*DATABASE, "database_name", *INDEX_NAME, "index_id", partition, "last_restored")
-    seen = observations.groupBy("index_hash").agg(
-        F.min_by(fields, "captured_at").alias("fields"),
-        F.min("captured_at").alias("first_seen"),
-        F.max("captured_at").alias("last_seen"),
+    versions = exports.timeline.dated(identify(exports, fleet_visits(exports)))
+    seen = versions.groupBy("index_hash").agg(
+        F.min_by(fields, "first_seen").alias("fields"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     return seen.select("index_hash", "fields.*", "first_seen", "last_seen")
+
+
+def _with_unused_at_zero(indexes: DataFrame) -> DataFrame:
+    """An index untouched since the restart has no usage row: its counters are 0 and its last-use times stay null."""
+    return indexes.fillna(0, [*USER_COUNTERS, *SYSTEM_COUNTERS])

@@ -1,57 +1,65 @@
-"""Rows, pages and compression of index partitions."""
+"""The partitions of indexes: their layout, which seldom changes, and their rows and pages, which always do."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.space import megabytes
-from fleetgauge.keys import CAPTURED_INDEX
+from fleetgauge.keys import CAPTURED_INDEX, CAPTURED_PARTITION, INDEX
 from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.ranking import first_per, without_copies
+from fleetgauge.operators.presence import condense, first_present, join_present, with_parts
+from fleetgauge.operators.ranking import without_copies
 from fleetgauge.sources.exports import Exports
 
-_PARTITION = [*CAPTURED_INDEX, "partition_number"]
 _IN_ORDER = ["partition_number", "partition_id"]
 _COMPRESSION = ["data_compression", "data_compression_desc"]
 
 
-def by_index(partitions: DataFrame) -> DataFrame:
-    """Distinct partition rows, laid out so that sums per partition and per index need no further shuffle."""
-    return without_copies(partitions.repartition(*CAPTURED_INDEX), [*CAPTURED_INDEX, *_IN_ORDER])
+def _layout(exports: Exports) -> DataFrame:
+    """Condensed partition rows without their sizes, partitioned as joins on the index need them."""
+    partitions = exports.raw("index_partitions").select(*CAPTURED_INDEX, *_IN_ORDER, *_COMPRESSION)
+    return exports.timeline.condense(partitions).repartition(*INDEX, "block")
 
 
 def with_compression(indexes: DataFrame, exports: Exports) -> DataFrame:
-    """Add the compression of each index's first partition; null for an index without partitions."""
-    first = first_per(exports.raw("index_partitions"), CAPTURED_INDEX, *_IN_ORDER)
-    return join_large(indexes, first.select(*CAPTURED_INDEX, *_COMPRESSION), CAPTURED_INDEX, "left")
+    """Add to condensed indexes the compression of their first partition; null while they have no partition."""
+    first = condense(first_present(_layout(exports), INDEX, *_IN_ORDER), without=_IN_ORDER)
+    compressed = with_parts(indexes, first, INDEX, "compression")
+    return compressed.selectExpr("*", *(f"get(compression, 0).{name} AS {name}" for name in _COMPRESSION))
+
 
+def by_partition(indexes: DataFrame, exports: Exports) -> DataFrame:
+    """Repeat the rows of ``with_compression`` for each ``partition_number``, which is null where there is none."""
+    numbers = condense(_layout(exports), without=["partition_id", *_COMPRESSION])
+    return join_present(indexes, numbers, INDEX, "left")
 
-def with_partitions(indexes: DataFrame, exports: Exports) -> DataFrame:
-    """Repeat each index for each of its partitions, or keep it once if it has none.
 
-    Pages and ``index_size_mb`` are the partition's. ``row_count`` and the compression are the whole index's.
-    The size leaves out data pages, so a heap or a clustered index shows only its overhead.
-    """
-    in_row_pages = F.when(F.col("index_id") < 2, F.col("in_row_data_page_count")).otherwise(0)
-    data_pages = in_row_pages + F.col("lob_used_page_count") + F.col("row_overflow_used_page_count")
-    whole_index = Window.partitionBy(CAPTURED_INDEX)
-    partitions = (
+def by_index(partitions: DataFrame) -> DataFrame:
+    """Distinct captured partition rows, laid out so that sums per partition and per index need no further shuffle."""
+    return without_copies(partitions.repartition(*CAPTURED_INDEX), [*CAPTURED_INDEX, *_IN_ORDER])
+
+
+def partition_totals(exports: Exports) -> DataFrame:
+    """The ``used_pages`` and ``data_pages`` of each captured partition, and the ``row_count`` of its whole index."""
+    data_pages = "if(index_id < 2, in_row_data_page_count, 0) + lob_used_page_count + row_overflow_used_page_count"
+    return (
         by_index(exports.raw("index_partitions"))
-        .groupBy(_PARTITION)
+        .groupBy(CAPTURED_PARTITION)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("used_page_count").alias("used_pages"),
-            F.sum(data_pages).alias("data_pages"),
-            F.min(F.struct(*_IN_ORDER, *_COMPRESSION)).alias("first"),
+            F.sum(F.expr(data_pages)).alias("data_pages"),
         )
-        .withColumns({"row_count": F.sum("row_count").over(whole_index), "first": F.min("first").over(whole_index)})
-        .select(*_PARTITION, "row_count", "used_pages", "data_pages", *(f"first.{name}" for name in _COMPRESSION))
+        .withColumn("row_count", F.sum("row_count").over(Window.partitionBy(CAPTURED_INDEX)))
     )
-    index_pages = F.greatest(F.col("used_pages") - F.col("data_pages"), F.lit(0))
-    sized = join_large(indexes, partitions, CAPTURED_INDEX, "left")
-    return sized.withColumn("index_size_mb", megabytes(index_pages, precision=18))
+
+
+def index_size_mb() -> Column:
+    """A partition's size without its data pages, so only the overhead of a heap or clustered index; 0 if unknown."""
+    return megabytes(F.expr("greatest(used_pages - data_pages, 0)"), precision=18)
 
 
 def partition_sizes(exports: Exports) -> DataFrame:
     """The row total of every captured index, and the pages and size of each of its partitions."""
-    sized = with_partitions(exports.clean("db_indexes"), exports)
-    return sized.select(*_PARTITION, "row_count", "used_pages", "data_pages", "index_size_mb")
+    sized = join_large(exports.clean("db_indexes"), partition_totals(exports), CAPTURED_INDEX, "left")
+    size = index_size_mb().alias("index_size_mb")
+    return sized.select(*CAPTURED_PARTITION, "row_count", "used_pages", "data_pages", size)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
-from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.presence import without_partner
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
+from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.timeline import Timeline
 
-# Each check names a table and the table in which each of its rows should find a partner, by the latter's key.
+# Each check names a table and the table in which each of its rows should find a partner, by the latter's ids.
 PARTNER_CHECKS = {
     "incomplete_capture": ("server_databases", "server_info"),
     "object_without_database": ("db_objects", "server_databases"),
@@ -23,18 +25,33 @@ PARTNER_CHECKS = {
 }
 
 
-def _orphans(exports: Exports, check_name: str) -> DataFrame:
-    table, partner = PARTNER_CHECKS[check_name]
-    orphans = join_large(exports.raw(table), exports.raw(partner), EXPORT_SCHEMAS[partner].key, "anti")
-    ids = [name for name in EXPORT_SCHEMAS[table].key if name not in CAPTURE]
-    return orphans.select(*CAPTURE, F.lit(check_name).alias("check_name"), F.array(*ids).alias("ids"))
-
-
 def validate(exports: Exports) -> DataFrame:
     """Count, per capture and check, the distinct rows that lack a partner. A table with a wrong schema is an error.
 
-    Copies are removed from the few orphans rather than from the tables.
+    Keys repeat from capture to capture, so they are condensed and each is looked up once for all of its captures.
     """
-    exports.check(*sorted({table for pair in PARTNER_CHECKS.values() for table in pair}))
-    orphans = reduce(DataFrame.unionByName, (_orphans(exports, name) for name in PARTNER_CHECKS))
-    return orphans.groupBy(*CAPTURE, "check_name").agg(F.count_distinct("ids").alias("bad_rows"))
+    tables = sorted({table for pair in PARTNER_CHECKS.values() for table in pair})
+    exports.check(*tables)
+    keys = {table: exports.raw(table).selectExpr("captured_at", *_ids(table)) for table in tables}
+    timeline = _timeline_of([keys[table] for table in dict(PARTNER_CHECKS.values())])
+    condensed = {table: timeline.condense(rows) for table, rows in keys.items()}
+
+    def orphans(check_name: str) -> DataFrame:
+        table, partner = PARTNER_CHECKS[check_name]
+        found = without_partner(condensed[table], condensed[partner], _ids(partner))
+        return found.select("server_id", "block", "seen", F.lit(check_name).alias("check_name"))
+
+    all_orphans = timeline.expand(reduce(DataFrame.union, map(orphans, PARTNER_CHECKS)))
+    return all_orphans.groupBy(*CAPTURE, "check_name").agg(F.count("*").alias("bad_rows"))
+
+
+def _ids(table: str) -> list[str]:
+    """The table's columns that identify its own rows or those of another table, whatever the capture."""
+    identifying = {name for schema in EXPORT_SCHEMAS.values() for name in schema.key} - {"captured_at"}
+    return [name for name in EXPORT_SCHEMAS[table].columns if name in identifying]
+
+
+def _timeline_of(tables: list[DataFrame]) -> Timeline:
+    """Every capture that any of the tables has a row of, complete or not."""
+    captures = materialize(reduce(DataFrame.union, (rows.select(CAPTURE) for rows in tables)).distinct())
+    return Timeline(captures, captures.count())

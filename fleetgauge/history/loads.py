@@ -6,13 +6,13 @@ that died is simply run again. To load some captures only, pass ``exports.of_cap
 """
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog import databases as catalog
-from fleetgauge.catalog.observations import observe
 from fleetgauge.functions.times import moment
 from fleetgauge.history import records
 from fleetgauge.history.tables import (
@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 FILE_SOURCES = ["server_info", "server_databases", "database_files", "master_files"]
 INDEX_SOURCES = [table for table in CAPTURED_TABLES if table not in ("database_files", "master_files")]
 
+# Picks the captured databases that a load visits; see ``catalog.databases``.
+Selection = Callable[[Exports], DataFrame]
+
 
 def load_all_indexes(store: Store, exports: Exports, exclude: Collection[str] = ()) -> None:
     """Upsert the default index types of every online user database whose name is not excluded."""
@@ -48,19 +51,12 @@ def load_database_indexes(
 ) -> None:
     """Upsert the selected index types of the databases of one name, on one server or on all."""
     with store.change() as change:
-        stage_indexes(change, exports, _named(exports, database_name, index_types, server_id))
+        stage_indexes(change, exports, partial(_named, name=database_name, selector=index_types, server_id=server_id))
 
 
 def load_requested_indexes(store: Store, exports: Exports, requests: DataFrame) -> DataFrame:
     """Upsert the databases and index types that ``load_requests`` rows name. Returns the unmatched requests."""
-    with store.change() as change:
-        databases = catalog.requested_databases(exports, requests)
-        _, unmatched = run_together(
-            store.spark,
-            lambda: stage_indexes(change, exports, databases),
-            lambda: _report_unmatched(change, exports, requests),
-        )
-    return unmatched
+    return _load_requested(stage_indexes, store, exports, requests)
 
 
 def load_all_files(store: Store, exports: Exports) -> None:
@@ -72,19 +68,12 @@ def load_all_files(store: Store, exports: Exports) -> None:
 def load_database_files(store: Store, exports: Exports, database_name: str, server_id: int | None = None) -> None:
     """Append the files of the databases of one name, on one server or on all."""
     with store.change() as change:
-        stage_files(change, exports, _named(exports, database_name, "ALL", server_id))
+        stage_files(change, exports, partial(_named, name=database_name, selector="ALL", server_id=server_id))
 
 
 def load_requested_files(store: Store, exports: Exports, requests: DataFrame) -> DataFrame:
     """Append the files of the databases that ``load_requests`` rows name. Returns the unmatched requests."""
-    with store.change() as change:
-        databases = catalog.requested_databases(exports, requests)
-        _, unmatched = run_together(
-            store.spark,
-            lambda: stage_files(change, exports, databases),
-            lambda: _report_unmatched(change, exports, requests),
-        )
-    return unmatched
+    return _load_requested(stage_files, store, exports, requests)
 
 
 def backfill_indexes(store: Store, exports: Exports, steps: int = 1, exclude: Collection[str] = ()) -> Iterator[int]:
@@ -92,7 +81,9 @@ def backfill_indexes(store: Store, exports: Exports, steps: int = 1, exclude: Co
 
     Each step scans its own span and is committed alone, so stopping a long backfill loses one step at most.
     """
-    pending = pending_captures(store.snapshot(), exports, "index")
+    if steps < 1:
+        raise ValueError(f"a backfill takes at least one step, not {steps}")
+    pending = pending_captures(store.snapshot(), exports.refreshed(), "index")
     first, last = pending.agg(F.min("captured_at"), F.max("captured_at")).first()
     if first is None:
         return
@@ -131,41 +122,42 @@ def claim_visits(change: Change, exports: Exports, databases: DataFrame) -> Data
         .agg(F.flatten(F.collect_set("index_types")).alias("loaded_types"))
     )
     pending = (
-        join_large(databases, loaded, CAPTURED_DATABASE, "left")
+        join_large(exports.cleaned(databases, CAPTURED_DATABASE), loaded, CAPTURED_DATABASE, "left")
         .withColumn("index_types", F.coalesce(F.array_except("index_types", "loaded_types"), "index_types"))
         .where(F.size("index_types") > 0)
     )
     return change.append(INDEX_VISITS, catalog.with_last_restore(pending, exports))
 
 
-def stage_indexes(change: Change, exports: Exports, databases: DataFrame, is_whole: bool = False) -> None:
-    """Upsert the ``index_types`` of some captured databases as part of a larger change."""
+def stage_indexes(change: Change, exports: Exports, select: Selection, is_whole: bool = False) -> None:
+    """Upsert the ``index_types`` of the selected databases as part of a larger change."""
+    exports = exports.refreshed()
     change.create(INDEX_HISTORY)
     visits, _ = run_together(
         exports.spark,
-        lambda: claim_visits(change, exports, databases),
+        lambda: claim_visits(change, exports, select(exports)),
         lambda: _record_captures(change, exports, "index", is_whole),
     )
     if not change.changed_weeks(INDEX_VISITS):
         return
     focused = exports.focus(visits.select(CAPTURED_DATABASE))
-    history = records.fold_observations(observe(focused, visits))
     run_together(
         exports.spark,
-        lambda: change.upsert(INDEX_HISTORY, history, records.merge_history),
+        lambda: change.upsert(INDEX_HISTORY, records.index_history(focused, visits), records.merge_history),
         lambda: change.append(QUARANTINE, records.rejected_indexes(focused, visits)),
     )
 
 
-def stage_files(change: Change, exports: Exports, databases: DataFrame, is_whole: bool = False) -> None:
-    """Append the files of some captured databases as part of a larger change.
+def stage_files(change: Change, exports: Exports, select: Selection, is_whole: bool = False) -> None:
+    """Append the files of the selected databases as part of a larger change.
 
     A captured database is loaded all at once, so any stored or quarantined file of it shows that it is done.
     """
+    exports = exports.refreshed()
     stored = _in_span(change.before, FILE_HISTORY, exports).withColumnRenamed("capture_date", "captured_at")
     set_aside = _in_span(change.before, QUARANTINE, exports).where("history_name = 'file'")
     done = stored.select(CAPTURED_DATABASE).union(set_aside.select(CAPTURED_DATABASE)).distinct()
-    pending = join_large(databases, done, CAPTURED_DATABASE, "anti")
+    pending = join_large(select(exports), done, CAPTURED_DATABASE, "anti")
     load_run = F.lit(change.after.version)
     run_together(
         exports.spark,
@@ -177,12 +169,12 @@ def stage_files(change: Change, exports: Exports, databases: DataFrame, is_whole
 
 def stage_all_indexes(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
     """The fleet's index load as part of a larger change."""
-    stage_indexes(change, exports, catalog.online_user_databases(exports, exclude), is_whole=True)
+    stage_indexes(change, exports, partial(catalog.online_user_databases, exclude=exclude), is_whole=True)
 
 
 def stage_all_files(change: Change, exports: Exports) -> None:
     """The fleet's file load as part of a larger change."""
-    stage_files(change, exports, catalog.online_databases(exports), is_whole=True)
+    stage_files(change, exports, catalog.online_databases, is_whole=True)
 
 
 def stage_fleet(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
@@ -203,13 +195,20 @@ def _record_captures(change: Change, exports: Exports, history_name: str, is_who
 
 def _named(exports: Exports, name: str, selector: str, server_id: int | None) -> DataFrame:
     databases = catalog.named_databases(exports, name, selector, server_id)
-    if databases.isEmpty():
+    if exports.cleaned(databases, CAPTURED_DATABASE).isEmpty():
         log.warning("no complete capture has a database named %r", name)
     return databases
 
 
-def _report_unmatched(change: Change, exports: Exports, requests: DataFrame) -> DataFrame:
-    change.replace(UNMATCHED_REQUESTS, catalog.unmatched_requests(exports, requests))
+def _load_requested(
+    stage: Callable[[Change, Exports, Selection], None], store: Store, exports: Exports, requests: DataFrame
+) -> DataFrame:
+    with store.change() as change:
+        run_together(
+            store.spark,
+            lambda: stage(change, exports, partial(catalog.requested_databases, requests=requests)),
+            lambda: change.replace(UNMATCHED_REQUESTS, catalog.unmatched_requests(exports.refreshed(), requests)),
+        )
     if change.after.folders(UNMATCHED_REQUESTS):
         log.warning("some load requests match no database; see table %s", UNMATCHED_REQUESTS.name)
     return change.after.read(UNMATCHED_REQUESTS)

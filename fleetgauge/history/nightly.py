@@ -30,7 +30,7 @@ def run_collection(
         change.create(INDEX_HISTORY, FILE_HISTORY, COLLECTION_RUNS)
         for_indexes, for_files = (pending_captures(change.before, exports, name) for name in ("index", "file"))
         arrived = exports.of_captures(for_indexes.union(for_files).where(F.col("exported_at") <= moment(run_time)))
-        if not arrived.chosen_count:
+        if not arrived.has_captures():
             return change.before.read(COLLECTION_RUNS).limit(0)
         stage_fleet(change, arrived, exclude)
         return change.append(COLLECTION_RUNS, _summary(change, arrived).withColumn("run_time", moment(run_time)))

@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import online_databases
 from fleetgauge.catalog.files import located_files, measured
-from fleetgauge.catalog.observations import SETTINGS, SIZE, STATEMENTS, USAGE, fleet_observations, selected_indexes
+from fleetgauge.catalog.observations import (
+    SETTINGS,
+    SIZE,
+    STATEMENTS,
+    USAGE,
+    fleet_visits,
+    identify,
+    is_selected,
+    measure,
+    reading_key,
+)
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, QUARANTINE
-from fleetgauge.keys import CAPTURED_FILE, CAPTURED_TABLE, DATABASE, INDEX_NAME
+from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_FILE, CAPTURED_INDEX, CAPTURED_TABLE, DATABASE, INDEX_NAME
 from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.exports import Exports
+from fleetgauge.sources.scratch import materialize
 
 HISTORY_KEY = INDEX_HISTORY.schema.key
 FILE_METRICS = [name for name in FILE_HISTORY.schema.columns if name != "load_run"]
@@ -30,24 +41,18 @@ def merge_history(rows: DataFrame) -> DataFrame:
     Counters run on within an uptime, so the last check overwrites them, even with a null or a lower value.
     Checks add up, so no capture may be in two of the rows.
     """
-    merged = rows.groupBy(*HISTORY_KEY).agg(
-        F.min_by(F.struct(*_FROM_FIRST_CHECK), "date_initially_checked").alias("first"),
-        F.max_by(F.struct(*_FROM_LAST_CHECK), "date_last_checked").alias("last"),
-        F.sum("index_metrics_checks").cast("int").alias("index_metrics_checks"),
-        F.min("date_initially_checked").alias("date_initially_checked"),
-        F.max("date_last_checked").alias("date_last_checked"),
-    )
-    return merged.select("*", "first.*", "last.*").select(INDEX_HISTORY.schema.columns)
+    return _fold(rows, _FROM_LAST_CHECK).selectExpr(*INDEX_HISTORY.schema.columns)
 
 
-def fold_observations(observations: DataFrame) -> DataFrame:
-    """The index history of some observations, each of which is one check."""
-    checked = F.col("captured_at")
-    return merge_history(
-        observations.withColumns(
-            {"index_metrics_checks": F.lit(1), "date_initially_checked": checked, "date_last_checked": checked}
-        )
+def _fold(rows: DataFrame, overwritten: Sequence[str]) -> DataFrame:
+    folded = rows.groupBy(*HISTORY_KEY).agg(
+        F.expr(f"min_by(struct({', '.join(_FROM_FIRST_CHECK)}), date_initially_checked) AS first"),
+        F.expr(f"max_by(struct({', '.join(overwritten)}), date_last_checked) AS last"),
+        F.expr("int(sum(index_metrics_checks)) AS index_metrics_checks"),
+        F.expr("min(date_initially_checked) AS date_initially_checked"),
+        F.expr("max(date_last_checked) AS date_last_checked"),
     )
+    return folded.select("*", "first.*", "last.*").drop("first", "last")
 
 
 def with_merge_action(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -64,9 +69,27 @@ def with_merge_action(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def index_history(exports: Exports) -> DataFrame:
-    """The index history that a fleet load of these exports gives, without storing it."""
-    return fold_observations(fleet_observations(exports))
+def unmeasured_index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
+    """The ``index_history`` without sizes and usage, in whose place ``reading`` points to each row's last check."""
+    versions = identify(exports, fleet_visits(exports) if visits is None else visits)
+    checks = exports.timeline.dated(versions, by_uptime=True).selectExpr(
+        "*",
+        "size(seen_at) AS index_metrics_checks",
+        "first_seen AS date_initially_checked",
+        "last_seen AS date_last_checked",
+        "last_seen AS captured_at",
+    )
+    return _fold(checks.withColumn("reading", reading_key()), [*SETTINGS, "reading"])
+
+
+def index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
+    """The index history of some visits, by default those of a fleet load, without storing it.
+
+    Each check overwrites the one before, so sizes and usage are looked up for a row's last check only.
+    """
+    rows = materialize(unmeasured_index_history(exports, visits))
+    last_checks = rows.select("reading.*").select(CAPTURED_INDEX)
+    return measure(rows, exports.restrict(last_checks)).selectExpr(*INDEX_HISTORY.schema.columns)
 
 
 def file_history(exports: Exports, databases: DataFrame | None = None) -> DataFrame:
@@ -82,18 +105,23 @@ def null_columns(required: Sequence[str]) -> Column:
 
 def rejected_indexes(exports: Exports, databases: DataFrame) -> DataFrame:
     """Quarantine entries for the selected indexes of some captured databases. Only suspect rows are shuffled."""
-    suspects = exports.raw("db_objects").where("schema_name IS NULL").select(CAPTURED_TABLE)
-    return _rejected(selected_indexes(exports.focus(suspects), databases), "index", _INDEX_RULES)
+    suspects = exports.complete("db_objects").where("is_user_table AND schema_name IS NULL")
+    tables = join_large(suspects.distinct(), databases.distinct(), CAPTURED_DATABASE)
+    indexes = join_large(exports.focus(suspects.select(CAPTURED_TABLE)).raw("db_indexes"), tables, CAPTURED_TABLE)
+    return _rejected(indexes.where(is_selected()), "index", _INDEX_RULES)
 
 
 def rejected_files(exports: Exports, databases: DataFrame) -> DataFrame:
     """Quarantine entries for the files of some captured databases. Only suspect rows are shuffled."""
     nameless = exports.raw("database_files").where("file_name IS NULL").select(CAPTURED_FILE)
     pathless = exports.raw("master_files").where("physical_name IS NULL").select(CAPTURED_FILE)
-    return _rejected(located_files(exports.focus(nameless.union(pathless)), databases), "file", _FILE_RULES)
+    suspects = exports.focus(nameless.union(pathless))
+    paths = suspects.distinct("master_files").withColumnRenamed("physical_name", "file_location")
+    files = join_large(suspects.complete("database_files"), paths, CAPTURED_FILE)
+    return _rejected(join_large(files, databases, CAPTURED_DATABASE, "semi"), "file", _FILE_RULES)
 
 
 def _rejected(rows: DataFrame, history_name: str, required: Sequence[str]) -> DataFrame:
     entries = rows.withColumns({"history_name": F.lit(history_name), "null_columns": null_columns(required)})
     other_ids = {name: F.lit(None).cast("long") for name in QUARANTINE.schema.columns if name not in entries.columns}
-    return entries.where("null_columns != ''").withColumns(other_ids).select(QUARANTINE.schema.columns)
+    return entries.where("null_columns != ''").withColumns(other_ids).select(QUARANTINE.schema.columns).distinct()

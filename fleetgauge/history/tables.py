@@ -60,7 +60,7 @@ INDEX_VISITS = StoredTable(
     "index_visits",
     TableSchema(
         """server_id bigint, captured_at timestamp_ntz, database_id bigint, database_name string,
-        server_start_time timestamp_ntz, last_restored timestamp_ntz, index_types array<string>"""
+        last_restored timestamp_ntz, index_types array<string>"""
     ),
     "captured_at",
 )

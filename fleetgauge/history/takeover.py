@@ -7,8 +7,8 @@ the identity that a load would have given them, so that new captures continue th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.databases import all_databases, with_last_restore
-from fleetgauge.catalog.definitions import create_statements
+from fleetgauge.catalog.databases import with_last_restore
+from fleetgauge.catalog.definitions import scripted_indexes
 from fleetgauge.functions.indexes import index_hash
 from fleetgauge.functions.statements import drop_statement
 from fleetgauge.functions.times import to_microsecond_text
@@ -89,9 +89,10 @@ def _folded(name: str) -> str:
 def _with_last_restore(rows: DataFrame, exports: Exports) -> DataFrame:
     """Add the database's ``last_restored`` as of each row's last check, from the captures around that check."""
     check = [*_NAMED_DATABASE, "date_last_checked"]
-    captured = with_last_restore(all_databases(exports), exports).withColumnRenamed("captured_at", "date_last_checked")
+    captured = with_last_restore(exports.complete("server_databases"), exports)
     timeline = (
-        captured.select(*check, "last_restored")
+        captured.withColumnRenamed("captured_at", "date_last_checked")
+        .select(*check, "last_restored")
         .unionByName(rows.select(check), allowMissingColumns=True)
         .groupBy(check)
         .agg(F.max("last_restored").alias("last_restored"))
@@ -119,9 +120,9 @@ def _with_captured_spelling(rows: DataFrame, source: DataFrame, exports: Exports
     wording = _wording(F.col("create_statement"))
     own = source.groupBy(*_NAMED_INDEX, "create_statement").agg(F.max("date_last_checked").alias("last_checked"))
     captured = (
-        create_statements(exports)
+        exports.timeline.dated(scripted_indexes(exports))
         .groupBy(*_NAMED_INDEX, "create_statement")
-        .agg(F.min("captured_at").alias("first_captured"))
+        .agg(F.min("first_seen").alias("first_captured"))
         .select(*_NAMED_INDEX, wording.alias("wording"), F.col("create_statement").alias("spelling"), "first_captured")
     )
     pairs = join_large(own.withColumn("wording", wording), materialize(captured), [*_NAMED_INDEX, "wording"])

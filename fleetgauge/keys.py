@@ -16,6 +16,7 @@ CAPTURED_DATABASE = [*CAPTURE, "database_id"]
 CAPTURED_FILE = [*CAPTURED_DATABASE, "file_id"]
 CAPTURED_TABLE = [*CAPTURED_DATABASE, "object_id"]
 CAPTURED_INDEX = [*CAPTURED_TABLE, "index_id"]
+CAPTURED_PARTITION = [*CAPTURED_INDEX, "partition_number"]
 
 # What people call an index within its database.
 INDEX_NAME = ["schema_name", "table_name", "index_name"]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetgauge.analyses.capacity import can_grow
 from fleetgauge.keys import FILE
 from fleetgauge.models.holdout import Holdout
-from fleetgauge.operators.joins import join_large
 from fleetgauge.operators.series import as_series, over_time
 from fleetgauge.sources.exports import Exports
 
@@ -20,17 +19,17 @@ def predict_growth(exports: Exports, horizon_days: int = 7) -> DataFrame:
     has grown before. With too short a past to learn from, the share of those signs that point to growth stands in.
     """
     holdout = Holdout(FILE, horizon_days)
-    readings = holdout.with_day(exports.complete("database_files"), exports.captures())
-    features = _features(holdout)
+    readings = as_series(holdout.with_day(exports.complete("database_files"), exports.captures()), FILE)
+    readings = _with_steps(readings, holdout).withColumn("later_pages", holdout.held_out(F.max, "size_pages"))
     label = F.when(F.count("*").over(holdout.horizon()) > 1, _largest(holdout) > F.col("size_pages"))
-    training, latest = holdout.examples(_with_steps(readings, holdout), features, label, ["captured_at", "size_pages"])
+    kept = ["captured_at", "size_pages", "later_pages"]
+    training, latest = holdout.examples(readings, _features(holdout), label, kept)
     if training.isEmpty():
         scored = latest.withColumn("growth_probability", (F.col("fills_recent") + F.col("grew_recent")) / 2)
     else:
         model = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-3).fit(training)
         scored = model.transform(latest).withColumn("growth_probability", vector_to_array("probability")[1])
-    outcomes = readings.where("day > 0").groupBy(FILE).agg(F.max("size_pages").alias("later_pages"))
-    return join_large(scored, outcomes, FILE).select(
+    return scored.where("later_pages IS NOT NULL").select(
         *FILE,
         F.col("captured_at").alias("last_capture"),
         "size_pages",
@@ -45,7 +44,7 @@ def _largest(holdout: Holdout) -> Column:
 
 def _with_steps(readings: DataFrame, holdout: Holdout) -> DataFrame:
     """Add what a reading shows against those before it. An unreadable used space keeps its last known value."""
-    return as_series(readings, FILE).withColumns(
+    return readings.withColumns(
         {
             "used": F.last("space_used", ignorenulls=True).over(holdout.past()).cast("double"),
             "grew": F.col("size_pages") > F.lag("size_pages").over(over_time(FILE, "day")),

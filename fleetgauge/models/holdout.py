@@ -1,6 +1,6 @@
 """Learning from the past of time series while their latest days are held out for testing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -33,6 +33,10 @@ class Holdout:
         """A row and the rows of its series within the horizon after it."""
         return over_time(self.key, "day").rangeBetween(Window.currentRow, self.horizon_days)
 
+    def held_out(self, aggregate: Callable[[Column], Column], column: str) -> Column:
+        """An aggregate of a column over the held-out rows of a series, null if it has none. It is for testing only."""
+        return aggregate(F.when(F.col("day") > 0, F.col(column))).over(Window.partitionBy(*self.key))
+
     def examples(
         self, rows: DataFrame, features: Mapping[str, Column], label: Column, kept: Sequence[str]
     ) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import INDEX
 from fleetgauge.models.holdout import Holdout
-from fleetgauge.operators.joins import join_large
 
 # No counter can rise faster than this logarithm of reads a day, so it keeps a forecast finite.
 MAX_LEVEL = 70.0
@@ -21,20 +20,16 @@ def forecast_reads(usage: DataFrame, captures: DataFrame, horizon_days: int = 7)
     """
     holdout = Holdout(INDEX, horizon_days)
     rates = holdout.with_day(usage.where("interval_days > 0 AND read_count >= 0"), captures)
-    training, latest = holdout.examples(rates, _features(holdout), _level_ahead(holdout), ["reads_per_day"])
+    actual = holdout.held_out(F.sum, "read_count") / holdout.held_out(F.sum, "interval_days")
+    rates = rates.withColumns({"last_rate": F.col("reads_per_day"), "actual_rate": actual})
+    training, latest = holdout.examples(rates, _features(holdout), _level_ahead(holdout), ["last_rate", "actual_rate"])
     if training.isEmpty():
         scored = latest.withColumn("prediction", F.col("level_ever"))
     else:
         scored = LinearRegression(solver="normal", regParam=0.03).fit(training).transform(latest)
-    outcomes = rates.where("day > 0").groupBy(INDEX).agg(_rate().alias("actual_rate"))
     predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LEVEL)))
-    return join_large(scored, outcomes, INDEX).select(
-        *INDEX, F.col("reads_per_day").alias("last_rate"), "actual_rate", predicted.alias("predicted_rate")
-    )
-
-
-def _rate() -> Column:
-    return F.sum("read_count") / F.sum("interval_days")
+    tested = scored.where("actual_rate IS NOT NULL")
+    return tested.select(*INDEX, "last_rate", "actual_rate", predicted.alias("predicted_rate"))
 
 
 def _level(window: WindowSpec) -> Column:

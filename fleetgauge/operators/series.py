@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.ranking import without_copies
+from fleetgauge.operators.ranking import first_per, without_copies
 
 
 def over_time(key: Sequence[str], time: Column | str = "captured_at") -> WindowSpec:
@@ -18,11 +18,20 @@ def as_series(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return without_copies(rows.repartition(*key), [*key, "captured_at"])
 
 
-def runs(rows: DataFrame, key: Sequence[str], time: str, state: Sequence[str], *aggregates: Column) -> DataFrame:
+def latest_values(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What some seldom changing columns held in each key's last capture. Only their distinct values are sorted."""
+    values = rows.groupBy(*key, *columns).agg(F.max("captured_at").alias("captured_at"))
+    return first_per(values, key, F.desc("captured_at")).drop("captured_at")
+
+
+def runs(
+    rows: DataFrame, key: Sequence[str], time: str, state: Sequence[str], *aggregates: Column, until: str | None = None
+) -> DataFrame:
     """One row per longest run of a key's successive rows that are equal in the ``state`` columns.
 
     Gives the key, the state and the aggregates, with ``run_number`` from 1, the run's ``first_time`` and
-    ``last_time``, and ``next_time``, at which the following run starts.
+    ``last_time``, and ``next_time``, at which the following run starts. If rows stand for spans of time rather than
+    moments, ``until`` names the column of their ends.
     """
     current = F.struct(*state)
     starts_run = ~current.eqNullSafe(F.lag(current).over(over_time(key, time)))
@@ -30,13 +39,15 @@ def runs(rows: DataFrame, key: Sequence[str], time: str, state: Sequence[str], *
         rows.withColumn("starts_run", starts_run)
         .withColumn("run_number", F.count_if("starts_run").over(over_time(key, time)).cast("int"))
         .groupBy(*key, "run_number", *state)
-        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *aggregates)
+        .agg(F.min(time).alias("first_time"), F.max(until or time).alias("last_time"), *aggregates)
         .withColumn("next_time", F.lead("first_time").over(over_time(key, "run_number")))
     )
 
 
-def versions(rows: DataFrame, key: Sequence[str], time: str, state: Sequence[str]) -> DataFrame:
+def versions(
+    rows: DataFrame, key: Sequence[str], time: str, state: Sequence[str], until: str | None = None
+) -> DataFrame:
     """The dated versions of each key's state. Going back to an earlier state starts a new version."""
-    return runs(rows, key, time, state).withColumnsRenamed(
+    return runs(rows, key, time, state, until=until).withColumnsRenamed(
         {"run_number": "version_number", "first_time": "valid_from", "next_time": "valid_to", "last_time": "last_seen"}
     )

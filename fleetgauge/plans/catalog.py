@@ -75,12 +75,12 @@ def index_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One full record per index partition and capture: names, counters, size, settings, statements and identity."""
-    return observations.fleet_observations(Exports(spark, folder)).select(observations.OBSERVATION_COLUMNS)
+    return observations.fleet_observations(Exports(spark, folder))
 
 
 def index_identities(spark: SparkSession, folder: str) -> DataFrame:
     """The digests that identify index partitions across restarts, with the fields behind them."""
-    return observations.identities(observations.fleet_observations(Exports(spark, folder)))
+    return observations.identities(Exports(spark, folder))
 
 
 def file_space(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.analyses import changes
 from fleetgauge.analyses.usage import usage_intervals
-from fleetgauge.catalog.definitions import create_statements
 from fleetgauge.sources.exports import Exports
 
 ROLLBACK_POINT = "2024-02-19 12:00:00"
@@ -14,7 +13,7 @@ ROLLBACK_POINT = "2024-02-19 12:00:00"
 
 def index_definition_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each named index's definition, with the old and new statement and when it was valid."""
-    return changes.definition_history(create_statements(Exports(spark, folder)))
+    return changes.definition_history(Exports(spark, folder))
 
 
 def index_lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:

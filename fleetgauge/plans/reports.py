@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.history import loads, reports
 from fleetgauge.history.publishing import publish_in_session
-from fleetgauge.history.records import file_history, index_history
+from fleetgauge.history.records import file_history, index_history, unmeasured_index_history
 from fleetgauge.history.script_export import export_scripts
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import scratch_folder
@@ -37,7 +37,8 @@ def rarely_used_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_scripts(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
     """The newest CREATE and DROP statement of every active index seen in the last five days."""
-    return reports.scripts(*_current_history(spark, folder), as_of)
+    exports = Exports(spark, folder)
+    return reports.scripts(unmeasured_index_history(exports.current_uptimes()), exports.raw("server_info"), as_of)
 
 
 def current_file_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One index load generates more classes than the default cache holds, so each batch would compile them anew.
+    # Condensed rows are few, but each takes much work, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let each batch reuse the classes that the one before compiled. An index load generates more of them than the
+    # default cache holds, and adaptive execution numbers them differently each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the whole plan anew after every stage, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,10 +4,12 @@ A capture is one export of one server. Its ``server_info`` row is written last,
 are complete. Any row may have been sent more than once.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +22,30 @@ from fleetgauge.session import run_together
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.timeline import Timeline
+
+log = logging.getLogger(__name__)
 
 
 class ExportError(ValueError):
     """An export is missing or does not fit its declared schema."""
 
 
+class CountedRows(NamedTuple):
+    """Narrow rows with their number, which decides on a broadcast, and the span of their ``captured_at``, if any."""
+
+    rows: DataFrame
+    row_count: int
+    since: datetime | None
+    until: datetime | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Count rows, which takes one Spark job."""
+        time = "captured_at" if "captured_at" in rows.columns else "NULL"
+        return cls(rows, *rows.selectExpr("count(*)", f"min({time})", f"max({time})").collect()[0])
+
+
 def newest_captures(captures: DataFrame) -> DataFrame:
     """Each server's capture with the greatest ``captured_at``."""
     return first_per(captures, ["server_id"], F.desc("captured_at"))
@@ -35,14 +55,18 @@ def newest_captures(captures: DataFrame) -> DataFrame:
 class Exports:
     """A folder with one Parquet file or folder ``<table>.parquet`` per export table.
 
-    Make one from a session and a folder. ``of_captures`` and ``focus`` set the other fields, in narrowed copies.
+    Make one from a session and a folder. It keeps to the captures that were complete when it first needed them, so
+    that all parts of a job agree while more arrive; ``refreshed`` looks again.
+
+    ``of_captures``, ``focus`` and ``restrict`` return narrowed copies. In these, ``chosen`` stands in for
+    ``server_info``, and scans read only the span ``since`` to ``until`` and the rows that match the last of the
+    ``key_filters`` whose columns the table has.
     """
 
     spark: SparkSession
     folder: str
-    chosen: DataFrame | None = None
-    chosen_count: int = 0
-    prefilters: tuple[DataFrame, ...] = ()
+    chosen: CountedRows | None = None
+    key_filters: tuple[CountedRows, ...] = ()
     since: datetime | None = None
     until: datetime | None = None
 
@@ -54,15 +78,24 @@ class Exports:
         """Whether the folder holds a table."""
         return Folder(self.spark, self.folder).exists(f"{table}.parquet")
 
+    def check(self, *tables: str) -> None:
+        """Raise ``ExportError`` naming every missing table, missing column and wrong type.
+
+        A reader with a declared schema would fill a missing column with nulls and say nothing.
+        """
+        found = run_together(self.spark, *(partial(self._problems, table) for table in tables))
+        if problems := [problem for of_table in found for problem in of_table]:
+            raise ExportError(f"unusable exports in {self.folder}: {'; '.join(problems)}")
+
     def raw(self, table: str) -> DataFrame:
         """A table's rows as they came, with copies and with the rows of broken captures."""
         schema = EXPORT_SCHEMAS[table]
         rows = self.spark.read.schema(schema.ddl).parquet(self.path(table))
         if self.since and "captured_at" in schema.columns:
             rows = rows.where(F.col("captured_at").between(moment(self.since), moment(self.until)))
-        for keys in self.prefilters:
-            if set(keys.columns) <= set(schema.columns):
-                rows = rows.join(keys, keys.columns, "semi")
+        for keys in reversed(self.key_filters):
+            if set(keys.rows.columns) <= set(schema.columns):
+                return join_counted(rows, keys.rows, keys.row_count, keys.rows.columns, "semi")
         return rows
 
     def distinct(self, table: str) -> DataFrame:
@@ -71,38 +104,58 @@ class Exports:
 
     def complete(self, table: str) -> DataFrame:
         """A table's rows in the complete captures, copies included."""
-        return self._join_captures(self.raw(table), self._announcements().select(CAPTURE), "semi")
+        return self._join_captures(self.raw(table), self._server_info.select(CAPTURE), "semi")
 
     def clean(self, table: str) -> DataFrame:
         """A table's rows in the complete captures, each once."""
-        return self.in_captures(self.distinct(table))
+        return self.cleaned(self.raw(table), EXPORT_SCHEMAS[table].key)
+
+    def cleaned(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of some rows that belong to complete captures, one per key.
+
+        This is an inner join because Spark would move a semi join ahead of the step that spreads the rows.
+        """
+        return self._join_captures(without_copies(rows, key), self.captures().select(CAPTURE))
 
     def captures(self) -> DataFrame:
         """One ``server_info`` row per complete capture."""
-        return self.raw("server_info").distinct() if self.chosen is None else self.chosen
+        return self.chosen.rows if self.chosen else self._server_info.distinct()
+
+    def has_captures(self) -> bool:
+        """Whether any capture is complete."""
+        return self._capture_count > 0
+
+    def with_uptime(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Keep the rows of complete captures and add the ``server_start_time`` that names their uptime.
 
-    def in_captures(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of complete captures. Spark would move a semi join ahead of the step that spreads the rows."""
-        return self._join_captures(rows, self.captures().select(CAPTURE))
+        With ``how="left"`` the other rows stay, without one.
+        """
+        return self._join_captures(rows, self.captures().select(*CAPTURE, "server_start_time"), how)
+
+    @cached_property
+    def timeline(self) -> Timeline:
+        """The complete captures in order, for working on catalogs once per version rather than once per capture."""
+        return Timeline(self._server_info.select(*CAPTURE, "server_start_time"), self._capture_count)
 
-    def with_uptime(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of complete captures and add the ``server_start_time`` that names their uptime."""
-        return self._join_captures(rows, self.captures().select(*CAPTURE, "server_start_time"))
+    def refreshed(self) -> Self:
+        """The same exports with the captures that are complete now. Tables read afterwards hold all of their rows."""
+        fresh = replace(self)
+        log.info("%s announces up to %d captures", self.folder, fresh._capture_count)
+        return fresh
 
     def of_captures(self, captures: DataFrame) -> Self:
         """The same exports, in which only these ``server_info`` rows announce complete captures."""
-        chosen = materialize(captures.distinct())
-        focused, count = self._focus(chosen.select(CAPTURE))
-        return replace(focused, chosen=chosen, chosen_count=count)
+        chosen = CountedRows.of(materialize(captures.distinct()))
+        return replace(self._narrowed(chosen._replace(rows=chosen.rows.select(CAPTURE))), chosen=chosen)
 
     def newest(self) -> Self:
         """Only each server's newest capture."""
-        return self.of_captures(newest_captures(self._announcements()))
+        return self.of_captures(newest_captures(self._server_info))
 
     def current_uptimes(self) -> Self:
         """Only the captures since each server's last restart."""
         current = F.max_by("server_start_time", "captured_at").over(Window.partitionBy("server_id"))
-        marked = self._announcements().withColumn("is_current", F.col("server_start_time") == current)
+        marked = self._server_info.withColumn("is_current", F.col("server_start_time") == current)
         return self.of_captures(marked.where("is_current").drop("is_current"))
 
     def focus(self, keys: DataFrame) -> Self:
@@ -111,32 +164,27 @@ class Exports:
         The keys' time span is pushed into the scans. If a count shows the keys to be few, they are also broadcast
         to drop other rows before any shuffle. Otherwise the caller's own joins drop them.
         """
-        return self._focus(keys)[0]
-
-    def check(self, *tables: str) -> None:
-        """Raise ``ExportError`` naming every missing table, missing column and wrong type.
+        return self._narrowed(CountedRows.of(keys))
 
-        A reader with a declared schema would fill a missing column with nulls and say nothing.
-        """
-        found = run_together(self.spark, *(partial(self._problems, table) for table in tables))
-        if problems := [problem for of_table in found for problem in of_table]:
-            raise ExportError(f"unusable exports in {self.folder}: {'; '.join(problems)}")
+    def restrict(self, keys: DataFrame) -> Self:
+        """Like ``focus``, but many keys apply too, by a shuffle. That pays if the next step shuffles by these keys."""
+        return self._narrowed(CountedRows.of(keys), must_filter=True)
 
-    def _announcements(self) -> DataFrame:
-        return self.raw("server_info") if self.chosen is None else self.chosen
+    @cached_property
+    def _server_info(self) -> DataFrame:
+        return self.chosen.rows if self.chosen else self.raw("server_info")
 
     @cached_property
-    def _announcement_count(self) -> int:
-        return self.raw("server_info").count() if self.chosen is None else self.chosen_count
+    def _capture_count(self) -> int:
+        """An upper bound, since copies count too."""
+        return self.chosen.row_count if self.chosen else self._server_info.count()
 
     def _join_captures(self, rows: DataFrame, captures: DataFrame, how: str = "inner") -> DataFrame:
-        return join_counted(rows, captures, self._announcement_count, CAPTURE, how)
+        return join_counted(rows, captures, self._capture_count, CAPTURE, how)
 
-    def _focus(self, keys: DataFrame) -> tuple[Self, int]:
-        time = F.col("captured_at") if "captured_at" in keys.columns else F.lit(None)
-        count, since, until = keys.agg(F.count("*"), F.min(time), F.max(time)).collect()[0]
-        prefilters = (*self.prefilters, F.broadcast(keys)) if fits_broadcast(count) else self.prefilters
-        return replace(self, prefilters=prefilters, since=since or self.since, until=until or self.until), count
+    def _narrowed(self, keys: CountedRows, must_filter: bool = False) -> Self:
+        filters = (*self.key_filters, keys) if must_filter or fits_broadcast(keys.row_count) else self.key_filters
+        return replace(self, key_filters=filters, since=keys.since or self.since, until=keys.until or self.until)
 
     def _problems(self, table: str) -> list[str]:
         if not self.has(table):

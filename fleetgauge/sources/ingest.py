@@ -74,7 +74,9 @@ def read_json(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 def ingest_csv(landing: Exports, table: str, path: str, crlf: bool = False) -> DataFrame:
     """Land CSV files of an export table and return the landed table. Nothing lands if any file is rejected."""
-    land(landing, table, materialize(read_csv(landing.spark, table, path, crlf)))
+    rows = read_csv(landing.spark, table, path, crlf)
+    # Adding to a landed table takes two passes over the rows, and parsing is the costly part.
+    land(landing, table, materialize(rows) if landing.has(table) else rows)
     return landing.raw(table)
 
 
@@ -109,10 +111,10 @@ def _append_new(landing: Exports, table: str, rows: DataFrame, key: Sequence[str
     new.write.mode("append").parquet(landing.path(table))
 
 
-def with_completeness(landed: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``is_complete``: whether a landed row's capture is among the distinct, announced ones.
+def with_completeness(landed: DataFrame, exports: Exports) -> DataFrame:
+    """Add ``is_complete``: whether ``exports`` announce a landed row's capture.
 
     It is not stored, because the announcement may come later than the row.
     """
-    announced = captures.select(*CAPTURE, F.lit(True).alias("is_complete"))
-    return landed.join(announced, CAPTURE, "left").fillna(False, "is_complete")
+    announced = exports.with_uptime(landed, "left")
+    return announced.selectExpr(*landed.columns, "server_start_time IS NOT NULL AS is_complete")

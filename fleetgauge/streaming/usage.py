@@ -38,13 +38,15 @@ def lifetime_usage_writer(usage: DataFrame, store: Store, exports: Exports) -> D
     """
 
     def stage(change: Change, batch: DataFrame) -> None:
-        captures = exports.captures().select(*CAPTURE, "server_start_time")
-        ready_weeks = change.before.weeks_matching(WAITING_USAGE, captures, CAPTURE)
-        readings = change.before.read(WAITING_USAGE, ready_weeks).union(batch.select(WAITING_USAGE.schema.columns))
+        current = exports.refreshed()
+        ready_weeks = change.before.weeks_matching(WAITING_USAGE, current.captures(), CAPTURE)
+        arrived = change.before.read(WAITING_USAGE, ready_weeks).union(batch.select(WAITING_USAGE.schema.columns))
+        readings = current.with_uptime(arrived, "left")
+        waiting, ready = readings.where("server_start_time IS NULL"), readings.where("server_start_time IS NOT NULL")
         run_together(
             store.spark,
-            lambda: change.replace(WAITING_USAGE, readings.join(captures, CAPTURE, "anti"), ready_weeks),
-            lambda: change.upsert(UPTIME_USAGE, _last_per_uptime(readings.join(captures, CAPTURE)), _last_per_uptime),
+            lambda: change.replace(WAITING_USAGE, waiting, ready_weeks),
+            lambda: change.upsert(UPTIME_USAGE, _last_per_uptime(ready), _last_per_uptime),
         )
         change.upsert(LIFETIME_USAGE, _differences(*change.compare(UPTIME_USAGE)), _add_up)
 

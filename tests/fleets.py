@@ -101,7 +101,7 @@ class Fleet:
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid4().hex}.parquet")
             rows.clear()
-        return self.exports
+        return Exports(self.exports.spark, self.exports.folder)
 
 
 @dataclass

@@ -116,5 +116,5 @@ def test_completeness_follows_the_announcements(fleet):
     fleet.capture(1).database().file(file_id=1)
     fleet.capture(2, is_complete=False).database().file(file_id=2)
     exports = fleet.export()
-    flagged = with_completeness(exports.raw("master_files"), exports.captures())
+    flagged = with_completeness(exports.raw("master_files"), exports)
     assert rows_of(flagged, "file_id", "is_complete") == [(1, True), (2, False)]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import all_databases
-from fleetgauge.catalog.definitions import user_tables
+from fleetgauge.catalog.definitions import table_indexes
+from fleetgauge.history.records import unmeasured_index_history
 from fleetgauge.operators import joins
-from fleetgauge.plans import catalog, design, named_queries, reports, usage
+from fleetgauge.plans import catalog, design, named_queries, reports, storage, usage
 from fleetgauge.plans.specifications import specification
 from fleetgauge.sources.exports import Exports
 from tests.comparison import assert_matches_sql, plan_of
@@ -33,14 +34,14 @@ def test_a_crowded_key_is_split_even_when_joined_to_its_own_aggregate(spark, con
 
 def test_a_giant_database_is_split_over_tasks(fleet, configure):
     configure(TINY_SKEW)
-    giant = fleet.capture(1).database()
-    for part in range(4):
-        for object_id in range(part * 1000, part * 1000 + 1000):
-            giant.table(f"Table{object_id}", object_id, columns="")
-        fleet.export()
-    tables = user_tables(fleet.exports, all_databases(fleet.exports))
-    assert len(tables.collect()) == 4000
-    assert "skew=true" in plan_of(tables)
+    fleet.capture(1).database().table(object_id=0).index()
+    exports = fleet.export()
+    for table in ("db_objects", "db_indexes"):
+        more = exports.raw(table).withColumn("object_id", F.expr("explode(sequence(1L, 99999L))"))
+        more.write.mode("append").parquet(exports.path(table))
+    indexes = table_indexes(exports, all_databases(exports)).select("database_name")
+    assert len(indexes.collect()) == 100_000
+    assert "skew=true" in plan_of(indexes)
 
 
 def test_scans_read_only_the_chosen_time_span_and_the_needed_columns(spark, mixed_folder, configure):
@@ -56,10 +57,31 @@ def test_the_usage_trend_shuffles_indexes_once(spark, mixed_folder):
     assert len([shuffle for shuffle in shuffles if "index_id" in shuffle]) == 1
 
 
-def test_observations_are_folded_and_totalled_with_one_shuffle(spark, mixed_folder):
-    plan = plan_of(reports.index_usage_with_totals(spark, mixed_folder))
+def test_versions_are_identified_and_folded_with_one_shuffle(spark, mixed_folder):
+    plan = plan_of(unmeasured_index_history(Exports(spark, mixed_folder)))
     assert plan.count("Exchange hashpartitioning(index_hash") == 1
-    assert plan.count("BroadcastExchange") <= 1
+
+
+def test_history_rows_are_measured_and_totalled_with_one_broadcast_and_one_shuffle(spark, mixed_folder):
+    totals = reports.index_usage_with_totals(spark, mixed_folder)
+    totals.collect()
+    final_plan, _ = plan_of(totals).split("== Initial Plan ==")
+    assert final_plan.count("Exchange hashpartitioning(index_hash") == 1
+    assert final_plan.count("- BroadcastExchange") <= 1
+
+
+def test_catalogs_are_condensed_before_their_first_shuffle(spark, mixed_folder):
+    stages = plan_of(catalog.index_create_statements(spark, mixed_folder)).split("Exchange")
+    scanning = [stage for stage in stages if re.search(r"FileScan parquet \[[^]]*object_id", stage)]
+    assert len(scanning) == 5
+    assert all("partial_bit_or" in stage for stage in scanning)
+
+
+def test_file_readings_are_shuffled_once(spark, mixed_folder):
+    plan = plan_of(storage.file_growth_history(spark, mixed_folder))
+    down_to_the_readings, scan = plan.split("FileScan parquet")[:2]
+    assert "size_pages" in scan
+    assert down_to_the_readings.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("query", [catalog.index_observations, reports.index_scripts, design.reclaimable_space])
