@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.space import divide_up, free_pages, growth_step
 from fleetgauge.functions.times import days_between
 from fleetgauge.keys import FILE
-from fleetgauge.sources.exports import newest_captures
+from fleetgauge.sources.exports import in_newest_capture
 
 # A fitted slope below this many megabytes a day is rounding noise.
 FLAT_SLOPE = 1e-6
@@ -22,15 +22,16 @@ def _at_least_zero(value: Column) -> Column:
 
 
 def _fitted(files: DataFrame) -> DataFrame:
-    """Each file's newest history row, with the least-squares slope of its used space over all its rows."""
+    """Each file's newest history row, with the peak and the least-squares slope of its used space over all rows."""
     day = days_between("TIMESTAMP_NTZ '2020-01-01'", "capture_date")
     fits = files.groupBy(FILE).agg(
         F.max(F.struct("capture_date", *_SIZES, "percent_free", "auto_growth")).alias("newest"),
         F.count("space_used_mb").alias("samples"),
+        F.max("space_used_mb").alias("peak_used_mb"),
         F.regr_slope("space_used_mb", day).alias("slope"),
     )
     slope = F.when(F.abs("slope") < FLAT_SLOPE, 0.0).otherwise(F.col("slope"))
-    return fits.select(*FILE, "newest.*", "samples", slope.alias("used_mb_per_day"))
+    return fits.select(*FILE, "newest.*", "samples", "peak_used_mb", slope.alias("used_mb_per_day"))
 
 
 def _days_to_use(room_mb: Column) -> Column:
@@ -55,9 +56,8 @@ def pregrow_plan(
 ) -> DataFrame:
     """The existing files that must grow to keep ``min_percent_free`` over the horizon: how soon, and to what size."""
     usable_share = (100 - min_percent_free) / 100
-    newest = newest_captures(captures).select("server_id", F.col("captured_at").alias("capture_date"))
     projected = F.col("space_used_mb") + F.col("used_mb_per_day") * horizon_days
-    growing = _fitted(files).join(newest, newest.columns, "semi").where("used_mb_per_day > 0")
+    growing = in_newest_capture(_fitted(files), "capture_date", captures).where("used_mb_per_day > 0")
     plan = growing.select(
         *FILE,
         "current_size_mb",
@@ -69,6 +69,22 @@ def pregrow_plan(
     return plan.where("target_size_mb > current_size_mb")
 
 
+def oversized_files(
+    files: DataFrame, captures: DataFrame, horizon_days: float = 90, max_percent_used: float = 50
+) -> DataFrame:
+    """The existing files that never were, and over the horizon will not be, ``max_percent_used`` full.
+
+    Judging by the peak spares logs and scratch files that are empty most of the time but do fill up.
+    """
+    projected = F.col("space_used_mb") + F.col("used_mb_per_day") * horizon_days
+    return (
+        in_newest_capture(_fitted(files), "capture_date", captures)
+        .select(*FILE, "current_size_mb", "peak_used_mb", F.greatest("peak_used_mb", projected).alias("needed_mb"))
+        .where(F.col("needed_mb") < F.col("current_size_mb") * (max_percent_used / 100))
+        .withColumn("spare_mb", F.col("current_size_mb") - F.col("needed_mb"))
+    )
+
+
 def growth_status() -> Column:
     """Whether a file is ``fixed``, ``unlimited``, ``at_limit``, on its ``last_step`` or ``limited``."""
     size, limit = F.col("size_pages"), F.col("max_size")

@@ -1,4 +1,4 @@
-"""How the indexes of each database change from capture to capture, and how to undo that.
+"""How the definitions of indexes change from capture to capture, and how to undo that.
 
 Changes are rare, so these analyses work on condensed catalogs: after the scans, their cost follows the number of
 changes rather than the number of captures.
@@ -9,15 +9,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.databases import ONLINE
 from fleetgauge.catalog.definitions import scripted_indexes
-from fleetgauge.functions.times import days, moment
-from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_INDEX, DATABASE, INDEX, INDEX_NAME, TABLE
-from fleetgauge.operators.components import connected_components, relabel
+from fleetgauge.functions.times import moment
+from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME, TABLE
 from fleetgauge.operators.joins import join_crowded, join_large
-from fleetgauge.operators.presence import condense, first_present, join_present, unbroken
+from fleetgauge.operators.presence import first_present, unbroken
 from fleetgauge.operators.ranking import first_per
-from fleetgauge.operators.series import over_time, runs, versions
+from fleetgauge.operators.series import over_time, versions
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import materialize
 
@@ -80,124 +78,3 @@ def dropped_indexes(exports: Exports) -> DataFrame:
         (F.col("table_seen") == F.col("last_visit")).alias("table_exists"),
         "create_statement",
     )
-
-
-def _online_stretches(exports: Exports) -> DataFrame:
-    """The runs of captures in which a database was online. ``visits`` holds them and the visit on either side."""
-    online = exports.raw("server_databases").where(F.col("state_code") == ONLINE).select(CAPTURED_DATABASE)
-    stretches = exports.timeline.dated(unbroken(exports.timeline.condense(online)))
-    by_database = over_time(DATABASE, "first_seen")
-    around = F.array(F.lag("last_seen").over(by_database), F.lead("first_seen").over(by_database))
-    return stretches.select(*DATABASE, "block", "seen", F.concat("seen_at", around).alias("visits"))
-
-
-def _index_stretches(exports: Exports) -> DataFrame:
-    """The runs of visits in which an index kept its name and state, with the database's visit before and after."""
-    indexes = exports.timeline.condense(exports.raw("db_indexes").select(*CAPTURED_INDEX, "index_name", "is_disabled"))
-    return exports.timeline.dated(unbroken(join_present(indexes, _online_stretches(exports), DATABASE))).withColumns(
-        {
-            "previous_visit": F.expr("array_max(filter(visits, visit -> visit < first_seen))"),
-            "next_visit": F.expr("array_min(filter(visits, visit -> visit > last_seen))"),
-        }
-    )
-
-
-def lifecycle_events(exports: Exports) -> DataFrame:
-    """When indexes were ``created``, ``dropped``, ``renamed``, ``disabled`` or ``enabled``.
-
-    Only visits, the captures in which the database is online, are compared, so going offline drops nothing.
-    """
-    by_index = over_time(INDEX, "first_seen")
-    sightings = _index_stretches(exports).withColumns(
-        {
-            "is_new": ~F.lag("last_seen").over(by_index).eqNullSafe(F.col("previous_visit")),
-            "is_last": ~F.lead("first_seen").over(by_index).eqNullSafe(F.col("next_visit")),
-            "former_name": F.lag("index_name").over(by_index),
-            "was_disabled": F.lag("is_disabled").over(by_index),
-        }
-    )
-    stayed = ~F.col("is_new") & F.col("previous_visit").isNotNull()
-    happened = {
-        "created": F.col("is_new"),
-        "renamed": stayed & ~F.col("index_name").eqNullSafe(F.col("former_name")),
-        "disabled": stayed & F.col("is_disabled") & ~F.col("was_disabled"),
-        "enabled": stayed & F.col("was_disabled") & ~F.col("is_disabled"),
-        "dropped": F.col("is_last"),
-    }
-    event_types = F.array(*(F.when(condition, event_type) for event_type, condition in happened.items()))
-    events = sightings.withColumn("event_type", F.explode(event_types)).dropna(subset="event_type")
-    # A drop is noticed one visit after the index's last sighting.
-    is_drop = F.col("event_type") == "dropped"
-    return events.select(
-        *INDEX,
-        F.when(is_drop, F.col("next_visit")).otherwise(F.col("first_seen")).alias("captured_at"),
-        "event_type",
-        F.when(is_drop, F.col("last_seen")).otherwise(F.col("previous_visit")).alias("previous_capture"),
-        F.when(~is_drop, F.col("index_name")).alias("index_name"),
-        F.when(is_drop, F.col("index_name")).when(stayed, F.col("former_name")).alias("previous_name"),
-    )
-
-
-def change_impact(events: DataFrame, usage: DataFrame, window_days: float = 7) -> DataFrame:
-    """The daily reads of a table's heap or clustered index before and after a secondary index came or went."""
-    changes = events.where("index_id > 1 AND event_type != 'renamed'").alias("change")
-    base = usage.where("index_id < 2 AND interval_days > 0").alias("base")
-    changed_at, measured_at = F.col("change.captured_at"), F.col("base.captured_at")
-    same_table = [F.col(f"change.{name}") == F.col(f"base.{name}") for name in TABLE]
-    is_near = measured_at.between(changed_at - days(window_days), changed_at + days(window_days))
-    sides = {"before": measured_at < changed_at, "after": measured_at > changed_at}
-
-    def rate(within: Column) -> Column:
-        return F.sum(F.when(within, F.col("read_count"))) / F.sum(F.when(within, F.col("interval_days")))
-
-    return (
-        changes.join(base.hint("merge"), [*same_table, is_near], "left")
-        .groupBy(*(f"change.{name}" for name in [*INDEX, "captured_at", "event_type"]))
-        .agg(
-            *(F.count_if(within).alias(f"captures_{side}") for side, within in sides.items()),
-            *(rate(within).alias(f"base_reads_{side}") for side, within in sides.items()),
-        )
-    )
-
-
-def lineage(exports: Exports) -> DataFrame:
-    """Tie each (index id, name) of a table to the first one that it descends from by renames and re-creations.
-
-    A re-creation keeps the name, so the graph has the table's names as nodes and only renames as links.
-    """
-    named = exports.raw("db_indexes").select(*CAPTURED_INDEX, "index_name").dropna(subset="index_name")
-    sightings = materialize(exports.timeline.condense(named))
-    nodes = (
-        exports.timeline.dated(sightings)
-        .groupBy(*INDEX, "index_name")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .withColumn("lineage", _name_node("index_name"))
-    )
-    members = materialize(relabel(nodes, "lineage", connected_components(_renames(sightings, exports))))
-    lineages = members.groupBy("lineage").agg(
-        F.min(F.struct("first_seen", "index_id", "index_name")).alias("root"), F.count("*").alias("lineage_size")
-    )
-    root = [F.col(f"root.{name}").alias(f"root_{name}") for name in ("index_id", "index_name")]
-    return join_crowded(members, lineages, ["lineage"]).select(
-        *INDEX, "index_name", "first_seen", "last_seen", *root, "lineage_size"
-    )
-
-
-def _name_node(name: str) -> Column:
-    return F.struct(*TABLE, F.col(name).alias("name"))
-
-
-def _renames(sightings: DataFrame, exports: Exports) -> DataFrame:
-    """Link the successive names of an index id, unless the table was seen in between without that id."""
-    stretches = exports.timeline.dated(unbroken(sightings))
-    handovers = (
-        runs(stretches, INDEX, "first_seen", ["index_name"], until="last_seen")
-        .withColumn("next_name", F.lead("index_name").over(over_time(INDEX, "run_number")))
-        .dropna(subset="next_name")
-        .alias("handover")
-    )
-    tables = exports.timeline.dated(condense(sightings, without=["index_id", "index_name"])).alias("table")
-    same_table = [F.col(f"handover.{name}") == F.col(f"table.{name}") for name in TABLE]
-    in_between = F.expr("exists(seen_at, time -> time > last_time AND time < next_time)")
-    renames = handovers.join(tables.hint("merge"), [*same_table, in_between], "anti")
-    return renames.select(_name_node("index_name").alias("a"), _name_node("next_name").alias("b"))

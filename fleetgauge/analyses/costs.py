@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.catalog.partitions import by_index
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read
-from fleetgauge.functions.space import total_mb
+from fleetgauge.functions.space import PAGES_PER_MB, megabytes, total_mb
+from fleetgauge.functions.times import days_between
 from fleetgauge.keys import CAPTURED_INDEX, CAPTURED_TABLE, DATABASE, INDEX, TABLE
 from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.series import latest_values
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import USER_COUNTERS
 
@@ -47,6 +49,33 @@ def table_profile(exports: Exports) -> DataFrame:
     )
 
 
+def table_growth(exports: Exports) -> DataFrame:
+    """Each user table's rows and size, indexes included, at its last capture, and their daily gain since its first.
+
+    Dropped tables stay, under their last name.
+    """
+    sizes = (
+        by_index(exports.complete("index_partitions"))
+        .groupBy(CAPTURED_TABLE)
+        .agg(F.expr("sum(if(index_id < 2, row_count, NULL)) AS rows"), F.sum("used_page_count").alias("pages"))
+    )
+
+    def gain(column: str) -> Column:
+        return F.max_by(column, "captured_at") - F.min_by(column, "captured_at")
+
+    elapsed_days = days_between("min(captured_at)", "max(captured_at)")
+    growth = sizes.groupBy(TABLE).agg(
+        F.min("captured_at").alias("first_capture"),
+        F.max("captured_at").alias("last_capture"),
+        F.max_by("rows", "captured_at").alias("row_count"),
+        megabytes(F.max_by("pages", "captured_at"), precision=18).alias("size_mb"),
+        F.try_divide(gain("rows"), elapsed_days).alias("rows_per_day"),
+        F.try_divide(gain("pages") / PAGES_PER_MB, elapsed_days).alias("mb_per_day"),
+    )
+    tables = exports.complete("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name")
+    return join_large(latest_values(tables, TABLE, ["schema_name", "table_name"]), growth, TABLE)
+
+
 def partition_skew(exports: Exports) -> DataFrame:
     """How unevenly rows are spread over each index with several partitions. Pass one capture per server."""
     partitions = (

@@ -9,33 +9,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import all_databases, database_names
-from fleetgauge.catalog.definitions import scripted_indexes, table_indexes
+from fleetgauge.catalog.definitions import table_indexes, with_create_statement
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read, user_reads
 from fleetgauge.functions.text import bracketed
-from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME
-from fleetgauge.operators.joins import join_crowded
+from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME, TABLE
+from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.operators.similarity import cluster_sets
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import materialize
 
+# Copies of a table or an index have equal names, in databases whose names differ at most in case.
+_SAME_TABLE = ["folded_name", "schema_name", "table_name"]
+_SAME_INDEX = [*_SAME_TABLE, "index_name"]
 
-def definition_drift(exports: Exports) -> DataFrame:
-    """The copies of an index whose CREATE statement differs from the one that most of its copies have."""
-    same_index = ["folded_name", *INDEX_NAME]
-    described = [*INDEX, "database_name", *INDEX_NAME]
-    scripted = scripted_indexes(exports, database_names(all_databases(exports))).select(*described, "create_statement")
-    copies = materialize(scripted).dropna(subset="create_statement").withColumn("folded_name", F.lower("database_name"))
+
+def _copies(exports: Exports) -> DataFrame:
+    """All indexes and heaps of user tables, with their ``create_statement`` if they have one."""
+    indexes = with_create_statement(table_indexes(exports, database_names(all_databases(exports))), exports)
+    copies = materialize(indexes.select(*INDEX, "database_name", *INDEX_NAME, "create_statement"))
+    return copies.withColumn("folded_name", F.lower("database_name"))
+
+
+def _usual_definitions(copies: DataFrame) -> DataFrame:
+    """Per index: how many ``copies`` have a statement, the ``usual_statement`` and its ``usual_copies``."""
     commonest = F.min(F.struct(-F.col("count"), "create_statement"))["create_statement"]
-    usual = (
-        copies.groupBy(*same_index, "create_statement")
+    return (
+        copies.dropna(subset="create_statement")
+        .groupBy(*_SAME_INDEX, "create_statement")
         .count()
-        .groupBy(same_index)
+        .groupBy(_SAME_INDEX)
         .agg(F.sum("count").alias("copies"), F.max("count").alias("usual_copies"), commonest.alias("usual_statement"))
-        .where("usual_copies < copies")
     )
-    drifted = join_crowded(copies, usual, same_index).where("create_statement != usual_statement")
-    return drifted.select(*described, "copies", "usual_copies", "create_statement", "usual_statement")
+
+
+def definition_drift(exports: Exports) -> DataFrame:
+    """The copies of an index whose CREATE statement differs from the one that most of its copies have."""
+    copies = _copies(exports)
+    disputed = _usual_definitions(copies).where("usual_copies < copies")
+    drifted = join_crowded(copies, disputed, _SAME_INDEX).where("create_statement != usual_statement")
+    return drifted.select(
+        *INDEX, "database_name", *INDEX_NAME, "copies", "usual_copies", "create_statement", "usual_statement"
+    )
+
+
+def missing_indexes(exports: Exports) -> DataFrame:
+    """The copies of a table that lack an index which most of its copies have, with the statement that adds it.
+
+    Only a majority is expected everywhere, so fewer indexes can be missing than exist.
+    """
+    copies = _copies(exports)
+    tables = copies.select(*TABLE, "database_name", *_SAME_TABLE).distinct()
+    table_counts = tables.groupBy(_SAME_TABLE).agg(F.count("*").alias("table_copies"))
+    once_per_table = copies.groupBy(*TABLE, *_SAME_INDEX).agg(F.min("create_statement").alias("create_statement"))
+    counted = join_crowded(_usual_definitions(once_per_table), table_counts, _SAME_TABLE)
+    expected = join_crowded(tables, counted.where("copies < table_copies AND copies * 2 > table_copies"), _SAME_TABLE)
+    missing = join_large(expected, copies, [*TABLE, "index_name"], "anti")
+    return missing.select(*TABLE, "database_name", *INDEX_NAME, "table_copies", "copies", "usual_statement")
 
 
 def index_verdicts(exports: Exports) -> DataFrame:

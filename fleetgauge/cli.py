@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.history import loads, publishing, script_export
 from fleetgauge.history.nightly import run_collection
+from fleetgauge.history.tables import compact
 from fleetgauge.history.takeover import take_over
 from fleetgauge.plans import named_queries
+from fleetgauge.plans.stored import STORE_QUERIES, query_store
 from fleetgauge.session import build_session
 from fleetgauge.sources.exports import ExportError, Exports
 from fleetgauge.sources.ingest import ingest_csv, ingest_json
@@ -113,8 +115,8 @@ def _stream(job: Job) -> None:
 
 
 def _report(job: Job) -> None:
-    """Read one of the standing reports from a store."""
-    job.deliver(publishing.standing_report(job.store.snapshot(), job.name))
+    """Read a standing report, an analysis of the file history or any stored table from a store."""
+    job.deliver(query_store(job.store.snapshot(job.version), job.name, **job.parameters))
 
 
 def _publish(job: Job) -> None:
@@ -134,6 +136,11 @@ def _print_script(job: Job) -> None:
         print(row.statement_text)
 
 
+def _compact(job: Job) -> None:
+    """Merge the small files that frequent loads leave in a store."""
+    compact(job.store)
+
+
 def _unused_folders(job: Job) -> None:
     """List the folders of a store that its newest versions no longer need."""
     for folder in job.store.unused_folders(job.keep_versions):
@@ -182,17 +189,19 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "name", *folders, "checkpoint", name={"choices": STREAM_JOBS})
     stream.add_argument("--every", help="an interval such as '5 minutes'")
 
-    report = command(_report, "name", "store_folder", name={"choices": publishing.REPORTS})
+    report = command(_report, "name", "store_folder", name={"help": f"a table, or one of {', '.join(STORE_QUERIES)}"})
+    report.add_argument("--version", type=int, help="read the store as it was at this version")
     command(_publish, "store_folder", "catalog_database", "report_folder")
     command(_export_scripts, "store_folder", "script_folder")
     kinds = {"choices": script_export.SCRIPT_KINDS}
     command(_print_script, "script_folder", "server", "database", "kind", server={"type": int}, kind=kinds)
+    command(_compact, "store_folder")
     command(_unused_folders, "store_folder").add_argument("--keep-versions", type=int, default=7)
 
     command(_queries)
     query = command(_query, "name", "export_folder", name={"choices": named_queries(), "metavar": "name"})
-    query.add_argument("--parameters", type=json.loads, default={}, help="""as JSON, such as '{"limit": 20}'""")
     for reader in (report, query):
+        reader.add_argument("--parameters", type=json.loads, default={}, help='as JSON, such as {"horizon_days": 60}')
         reader.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 

@@ -1,7 +1,10 @@
 """The tables of a history store."""
 
+from functools import partial
+
 from fleetgauge.catalog.observations import FLAGS
 from fleetgauge.keys import FILE
+from fleetgauge.session import run_together
 from fleetgauge.sources.schemas import (
     EXPORT_SCHEMAS,
     SYSTEM_COUNTERS,
@@ -101,3 +104,10 @@ def set_up(store: Store) -> None:
     """Create both histories if they are absent. Running this again keeps all data."""
     with store.change() as change:
         change.create(INDEX_HISTORY, FILE_HISTORY)
+
+
+def compact(store: Store) -> None:
+    """Merge the small files that frequent loads leave behind. No row changes, and tidy weeks are not rewritten."""
+    growing = [INDEX_HISTORY, FILE_HISTORY, LOADED_CAPTURES, INDEX_VISITS, QUARANTINE, COLLECTION_RUNS]
+    with store.change() as change:
+        run_together(store.spark, *(partial(change.compact, table) for table in growing))

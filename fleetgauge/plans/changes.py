@@ -1,10 +1,10 @@
-"""How indexes came, changed and went."""
+"""How databases and indexes came, changed and went."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.analyses import changes
+from fleetgauge.analyses import changes, lifecycle
 from fleetgauge.analyses.usage import usage_intervals
 from fleetgauge.sources.exports import Exports
 
@@ -18,18 +18,28 @@ def index_definition_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
     """When indexes were created, dropped, renamed, disabled or enabled."""
-    return changes.lifecycle_events(Exports(spark, folder))
+    return lifecycle.index_events(Exports(spark, folder))
+
+
+def database_lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
+    """When databases were created, dropped, renamed, restored or taken offline, which breaks their index history."""
+    return lifecycle.database_events(Exports(spark, folder))
+
+
+def dormant_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    """Disabled and hypothetical indexes, which the reports hide, with since when and their DROP statements."""
+    return lifecycle.dormant_indexes(Exports(spark, folder))
 
 
 def index_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each index followed through renames and re-creations, so that its history can be read as one."""
-    return changes.lineage(Exports(spark, folder))
+    return lifecycle.lineage(Exports(spark, folder))
 
 
 def index_change_impact(spark: SparkSession, folder: str, window_days: float = 7) -> DataFrame:
     """Reads on a table's heap or clustered index in the week before and after a secondary index came or went."""
     exports = Exports(spark, folder)
-    return changes.change_impact(changes.lifecycle_events(exports), usage_intervals(exports), window_days)
+    return lifecycle.change_impact(lifecycle.index_events(exports), usage_intervals(exports), window_days)
 
 
 def dropped_index_recovery(spark: SparkSession, folder: str) -> DataFrame:

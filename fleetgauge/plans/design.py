@@ -44,6 +44,11 @@ def index_definition_drift(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.definition_drift(Exports(spark, folder).newest())
 
 
+def missing_index_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables that lack an index which most copies of their database have, with the statement that adds it."""
+    return fleet.missing_indexes(Exports(spark, folder).newest())
+
+
 def fleet_index_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each index that ships in several databases, judged by its use in all of them."""
     return fleet.index_verdicts(Exports(spark, folder).newest())

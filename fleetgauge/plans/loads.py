@@ -10,7 +10,7 @@ from fleetgauge.catalog.databases import online_databases, online_user_databases
 from fleetgauge.functions.times import days, moment
 from fleetgauge.history import loads, records
 from fleetgauge.history.nightly import run_collection
-from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTORY, QUARANTINE
+from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTORY, QUARANTINE, compact
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.store import Store, scratch_store
 
@@ -61,6 +61,15 @@ def append_file_metrics(
     return _load_in_two_runs(loads.load_all_files, Exports(spark, folder), cutoff, overlap_days).read(FILE_HISTORY)
 
 
+def compact_file_history(
+    spark: SparkSession, folder: str, cutoff: datetime | str = SECOND_RUN_FROM, overlap_days: float = 3
+) -> DataFrame:
+    """The file history after two overlapping loads and a compaction of the weeks that both wrote to."""
+    store = _load_in_two_runs(loads.load_all_files, Exports(spark, folder), cutoff, overlap_days)
+    compact(store)
+    return store.read(FILE_HISTORY)
+
+
 def nightly_collection_run(
     spark: SparkSession, folder: str, run_times: Sequence[datetime | str] = RUN_TIMES
 ) -> DataFrame:

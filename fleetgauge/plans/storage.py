@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.analyses import capacity, storage
+from fleetgauge.analyses import capacity, costs, storage
 from fleetgauge.history.records import file_history
 from fleetgauge.models.file_growth import predict_growth
 from fleetgauge.sources.exports import Exports
@@ -56,6 +56,19 @@ def file_pregrow_plan(
     return capacity.pregrow_plan(file_history(exports), exports.raw("server_info"), horizon_days, min_percent_free)
 
 
+def oversized_files(
+    spark: SparkSession, folder: str, horizon_days: float = 90, max_percent_used: float = 50
+) -> DataFrame:
+    """Files that were never half full and will not be in the next three months, and the space they hold back."""
+    exports = Exports(spark, folder)
+    return capacity.oversized_files(file_history(exports), exports.raw("server_info"), horizon_days, max_percent_used)
+
+
+def table_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each user table gains rows and space, which shows what makes a database's files grow."""
+    return costs.table_growth(Exports(spark, folder))
+
+
 def file_growth_headroom(spark: SparkSession, folder: str) -> DataFrame:
     """How large each file's next autogrowth will be, and which files cannot grow any more."""
     return capacity.headroom(Exports(spark, folder).newest().clean("database_files"))

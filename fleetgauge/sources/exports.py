@@ -51,6 +51,12 @@ def newest_captures(captures: DataFrame) -> DataFrame:
     return first_per(captures, ["server_id"], F.desc("captured_at"))
 
 
+def in_newest_capture(rows: DataFrame, time: str, captures: DataFrame) -> DataFrame:
+    """The rows whose column ``time`` names their server's newest capture, which is to say what still exists."""
+    newest = newest_captures(captures).selectExpr("server_id", f"captured_at AS {time}")
+    return rows.join(newest, newest.columns, "semi")
+
+
 @dataclass(frozen=True, eq=False)
 class Exports:
     """A folder with one Parquet file or folder ``<table>.parquet`` per export table.

@@ -6,11 +6,14 @@ trace, and nothing is ever overwritten or deleted. A store takes one writer at a
 """
 
 import json
+import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from typing import TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +24,8 @@ from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import TableSchema
 from fleetgauge.sources.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Below this size, rewriting a whole table is cheaper than finding out which weeks an upsert touches.
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
@@ -56,18 +61,35 @@ def _week_of_folder(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _in_weeks(folders: Collection[str], weeks: Collection[str] | None) -> list[str]:
+    return [folder for folder in folders if weeks is None or _week_of_folder(folder) in weeks]
+
+
 def _week_of_time(time: datetime) -> str:
     return str(time.date() - timedelta(days=time.weekday()))
 
 
+class TableEntry(TypedDict):
+    """What a version says about a table: its columns, and its folders with their bytes."""
+
+    schema: str
+    folders: dict[str, int]
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a store: for each table, its schema and the size of each of its folders."""
+    """One version of a store."""
 
     spark: SparkSession
     path: str
     version: int
-    tables: dict[str, dict]
+    tables: dict[str, TableEntry]
+
+    def table(self, name: str) -> StoredTable:
+        """A table as this version describes it, for readers that know only its name."""
+        if name not in self.tables:
+            raise StoreError(f"{self.path} has no table {name}; it has {', '.join(sorted(self.tables)) or 'none'}")
+        return StoredTable(name, TableSchema(self.tables[name]["schema"]))
 
     def folders(self, table: StoredTable) -> dict[str, int]:
         """The table's folders and their bytes."""
@@ -86,7 +108,10 @@ class Snapshot:
 
     def read(self, table: StoredTable, weeks: Collection[str] | None = None) -> DataFrame:
         """The table, or some weeks of it. An absent table is empty."""
-        folders = [folder for folder in self.folders(table) if weeks is None or _week_of_folder(folder) in weeks]
+        return self.read_folders(table, _in_weeks(self.folders(table), weeks))
+
+    def read_folders(self, table: StoredTable, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders. Without any, Spark knows the result to be empty and skips joins."""
         if not folders:
             columns = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.schema.types.items())
             return self.spark.range(1).selectExpr(*columns).limit(0)
@@ -104,7 +129,7 @@ class Change:
     def create(self, *tables: StoredTable) -> None:
         """Create tables that are absent. Existing ones keep their rows and must have the same schema."""
         for table in tables:
-            entry = self.after.tables.setdefault(table.name, {"schema": table.schema.ddl, "folders": {}})
+            entry = self.after.tables.setdefault(table.name, TableEntry(schema=table.schema.ddl, folders={}))
             if entry["schema"] != table.schema.ddl:
                 raise StoreError(f"{table.name} in {self._root.path} has another schema: {entry['schema']}")
 
@@ -115,14 +140,13 @@ class Change:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.schema.types.items()))
         typed.select("*", table.week()).write.partitionBy("week").parquet(f"{self._root.path}/{target}")
         folders = [f"{target}/{name}" for name in self._root.children(target) if name.startswith("week=")]
-        written = {folder: self._root.size(folder) for folder in folders}
-        self.after.folders(table).update(written)
-        return replace(self.after, tables={table.name: {"folders": written}}).read(table)
+        self.after.folders(table).update({folder: self._root.size(folder) for folder in folders})
+        return self.after.read_folders(table, folders)
 
     def replace(self, table: StoredTable, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
         """Put rows in the place of the whole table, or of some weeks of it."""
         held = self.after.folders(table)
-        for folder in [folder for folder in held if weeks is None or _week_of_folder(folder) in weeks]:
+        for folder in _in_weeks(held, weeks):
             del held[folder]
         self.append(table, rows)
 
@@ -140,6 +164,12 @@ class Change:
                 weeks = self.after.weeks_matching(table, rows, table.schema.key)
         self.replace(table, merge(self.after.read(table, weeks).unionByName(rows)) if weeks else rows, weeks)
 
+    def compact(self, table: StoredTable) -> None:
+        """Rewrite the weeks that several writes have added to, sorted by key so that readers can skip files."""
+        writes = Counter(map(_week_of_folder, self.after.folders(table)))
+        if weeks := {week for week, count in writes.items() if count > 1}:
+            self.replace(table, self.after.read(table, weeks).sort(table.week(), *table.schema.key), weeks)
+
     def changed_weeks(self, table: StoredTable) -> set[str]:
         """The weeks of a table that this change has added to or rewritten."""
         return set(map(_week_of_folder, self.before.folders(table).keys() ^ self.after.folders(table).keys()))
@@ -162,6 +192,7 @@ class Change:
         self._root.write_text(draft, json.dumps(self.after.tables, indent=1))
         if not self._root.rename_if_free(draft, f"{_VERSIONS}/{self.after.version:08d}.json"):
             raise StoreError(f"another job changed {self._root.path} meanwhile; run this one again")
+        log.info("committed version %d of %s", self.after.version, self._root.path)
 
 
 class Store:
@@ -178,7 +209,10 @@ class Store:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or an earlier one. Version 0 is the empty store."""
-        version = max(self.versions(), default=0) if version is None else version
+        committed = self.versions()
+        version = max(committed, default=0) if version is None else version
+        if version and version not in committed:
+            raise StoreError(f"{self.path} has no version {version}")
         tables = json.loads(self._root.read_text(f"{_VERSIONS}/{version:08d}.json")) if version else {}
         return Snapshot(self.spark, self.path, version, tables)
 

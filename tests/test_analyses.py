@@ -4,8 +4,8 @@ from itertools import product
 
 import pytest
 
-from fleetgauge.analyses import capacity, changes, redundancy, servers, storage, usage
-from fleetgauge.analyses.fleet import families
+from fleetgauge.analyses import capacity, changes, costs, lifecycle, redundancy, servers, storage, usage
+from fleetgauge.analyses.fleet import families, missing_indexes
 from fleetgauge.history.records import file_history
 from tests.comparison import rows_of
 from tests.fleets import day
@@ -40,7 +40,7 @@ def test_a_database_that_goes_offline_drops_no_index(fleet):
     fleet.capture(1).database().table().index("KEPT", 2).index("GONE", 3)
     fleet.capture(2).database(state_code=6)
     fleet.capture(3).database().table().index("RENAMED", 2, is_disabled=True).index("NEW", 4)
-    events = changes.lifecycle_events(fleet.export())
+    events = lifecycle.index_events(fleet.export())
     assert rows_of(events, "event_type", "previous_name", "index_name", "previous_capture", "captured_at") == [
         ("created", None, "NEW", day(1), day(3)),
         ("disabled", "KEPT", "RENAMED", day(1), day(3)),
@@ -49,6 +49,38 @@ def test_a_database_that_goes_offline_drops_no_index(fleet):
     ]
 
 
+def test_the_life_of_a_database(fleet):
+    fleet.capture(1)
+    fleet.capture(2).database("Shop")
+    fleet.capture(3).restore("Store", day(-5)).database("Store")
+    fleet.capture(4).restore("Store", day(3.5)).database("Store", state_code=1)
+    fleet.capture(5).database("Store", create_date=day(4.5))
+    fleet.capture(6, is_complete=False)
+    fleet.capture(7)
+    assert rows_of(lifecycle.database_events(fleet.export()), "captured_at", "event_type", "previous_name") == [
+        (day(2), "created", None),
+        (day(3), "renamed", "Shop"),
+        (day(4), "restored", "Store"),
+        (day(4), "went_offline", "Store"),
+        (day(5), "came_online", "Store"),
+        (day(5), "replaced", "Store"),
+        (day(7), "dropped", "Store"),
+    ]
+
+
+def test_an_index_is_dormant_since_it_was_last_switched_off(fleet):
+    for at, is_off in enumerate([True, False, True, True], start=1):
+        table = fleet.capture(at).database().table()
+        table.index("OFF_AGAIN", 2, is_disabled=is_off).index("BACK_ON", 3, is_disabled=not is_off)
+        table.index("IMAGINED", 4, is_hypothetical=True)
+        if at < 4:
+            table.index("DROPPED", 5, is_disabled=True)
+    assert rows_of(lifecycle.dormant_indexes(fleet.export()), "index_name", "last_enabled", "dormant_since") == [
+        ("IMAGINED", None, day(1)),
+        ("OFF_AGAIN", day(2), day(3)),
+    ]
+
+
 def test_a_rollback_ignores_changes_that_were_undone(fleet):
     fleet.capture(1).database().table().index("UNDONE", 2).index("LOST", 3).index("ALTERED", 4)
     fleet.capture(2).database().table().index("UNDONE", 2, "b").index("FLEETING", 6)
@@ -65,7 +97,7 @@ def test_a_rollback_ignores_changes_that_were_undone(fleet):
 def test_a_lineage_follows_renames_and_re_creations_but_not_a_reused_id(fleet):
     for at, (name, index_id) in enumerate([("A", 2), ("B", 2), ("B", 3), ("C", 3), ("STRANGER", 2)], start=1):
         fleet.capture(at).database().table().index(name, index_id)
-    assert rows_of(changes.lineage(fleet.export()), "index_name", "index_id", "root_index_name", "lineage_size") == [
+    assert rows_of(lifecycle.lineage(fleet.export()), "index_name", "index_id", "root_index_name", "lineage_size") == [
         ("A", 2, "A", 4),
         ("B", 2, "A", 4),
         ("B", 3, "A", 4),
@@ -108,6 +140,34 @@ def test_families_chain_releases_that_share_half_their_tables(fleet):
     assert found == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
 
 
+def test_only_an_index_that_most_copies_have_can_be_missing(fleet):
+    for server, names in enumerate(["AB", "AB", "A", "C"], start=1):
+        table = fleet.capture(1, server=server).database("shop" if server > 1 else "SHOP").table()
+        for index_id, name in enumerate(names, start=2):
+            table.index(name, index_id, keys="b" if server == 3 else "a")
+    (missing,) = missing_indexes(fleet.export()).collect()
+    assert (missing.server_id, missing.index_name, missing.copies, missing.table_copies) == (4, "A", 3, 4)
+    assert "INDEX [A] ON [dbo].[Orders] ([a] ASC)" in missing.usual_statement
+
+
+def test_a_table_grows_by_all_its_pages_but_counts_its_rows_once(fleet):
+    for at, rows in [(1, 100), (2, 9000), (5, 500)]:
+        partitions = [{"row_count": rows, "used_page_count": 128 * at}]
+        fleet.capture(at).database().table().index("PK", 1, partitions=partitions).index(partitions=partitions)
+    growth = costs.table_growth(fleet.export())
+    assert rows_of(growth, "row_count", "size_mb", "rows_per_day", "mb_per_day") == [(500, 10, 100.0, 2.0)]
+
+
+def test_a_file_that_once_was_full_or_soon_will_be_is_not_oversized(fleet):
+    for at in (1, 2, 3):
+        database = fleet.capture(at).database()
+        for file_id, used_mb in enumerate([10, 90 if at == 2 else 10, 10 + at]):
+            database.file(100 * 128, used_mb * 128, file_id)
+    exports = fleet.export()
+    oversized = capacity.oversized_files(file_history(exports), exports.captures())
+    assert rows_of(oversized, "file_id", "spare_mb") == [(0, 90.0)]
+
+
 def test_gaps_of_a_patchy_server_and_of_a_silent_one(fleet):
     for server, at in [(1, 1), (1, 1.5), (1, 4), (1, 5), (2, 2)]:
         fleet.capture(at, server=server)

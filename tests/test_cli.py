@@ -54,3 +54,20 @@ def test_a_named_query_takes_parameters(spark, fleet, tmp_path, capsys):
 def test_missing_exports_end_with_a_message(store, tmp_path):
     with pytest.raises(SystemExit, match="table server_info is missing"):
         main(["load-files", str(tmp_path), store.path])
+
+
+def test_a_compacted_store_answers_for_itself_and_for_its_past(spark, fleet, store, tmp_path):
+    for at in (1, 2):
+        fleet.capture(at).database().file(1280, 512 * at)
+        main(["load-files", fleet.export().folder, store.path])
+    main(["compact", store.path])
+    forecast, first_load = str(tmp_path / "forecast"), str(tmp_path / "first")
+    parameters = ["--parameters", '{"min_percent_free": 30}']
+    main(["report", "file_capacity_forecast", store.path, *parameters, "--output", forecast])
+    main(["report", "file_history", store.path, "--version", "1", "--output", first_load])
+    assert rows_of(spark.read.parquet(forecast), "used_mb_per_day", "low_space") == [(4.0, True)]
+    assert spark.read.parquet(first_load).count() == len(store.snapshot().folders(FILE_HISTORY)) == 1
+    with pytest.raises(SystemExit, match="no table files; it has file_history"):
+        main(["report", "files", store.path])
+    with pytest.raises(SystemExit, match="no version 9"):
+        main(["report", "file_history", store.path, "--version", "9"])

@@ -2,8 +2,12 @@
 
 import pytest
 
+from fleetgauge.history.loads import stage_fleet
 from fleetgauge.plans import named_queries
 from fleetgauge.plans.specifications import specification
+from fleetgauge.plans.stored import STORE_QUERIES, query_store
+from fleetgauge.sources.exports import Exports
+from fleetgauge.sources.store import Snapshot, Store
 from tests.comparison import assert_matches_sql, plan_of
 
 # The SQL of a query that stores something is named for what it stores.
@@ -14,6 +18,7 @@ STORED_RESULTS = {
     "load_file_metrics": "requested_file_history",
     "merge_index_metrics": "merged_index_history",
     "append_file_metrics": "appended_file_history",
+    "compact_file_history": "appended_file_history",
     "nightly_collection_run": "collection_runs",
     "quarantine_history_rows": "quarantined_rows",
     "export_index_scripts": "numbered_statements",
@@ -35,3 +40,16 @@ def test_query_matches_its_sql(spark, mixed_folder, name):
     result = named_queries()[name](spark, mixed_folder)
     assert assert_matches_sql(result, specification(STORED_RESULTS.get(name, name)), mixed_folder) > 0
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, mixed_folder, tmp_path_factory) -> Snapshot:
+    """A store that holds both histories of all captures."""
+    with Store(spark, str(tmp_path_factory.mktemp("loaded"))).change() as change:
+        stage_fleet(change, Exports(spark, mixed_folder))
+    return change.after
+
+
+@pytest.mark.parametrize("name", STORE_QUERIES)
+def test_a_store_gives_the_same_answer_as_the_exports(loaded, mixed_folder, name):
+    assert assert_matches_sql(query_store(loaded, name), specification(name), mixed_folder) > 0

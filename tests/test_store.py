@@ -84,6 +84,20 @@ def test_an_upsert_of_a_large_table_leaves_other_weeks_alone(store, seen, monkey
     assert change.after.weeks(SEEN) - change.changed_weeks(SEEN) == untouched
 
 
+def test_compaction_sorts_scattered_weeks_into_one_folder_and_leaves_the_others(store, seen):
+    for days in ({"a": JANUARY, "d": MARCH}, {"c": MARCH, "b": MARCH}):
+        with store.change() as change:
+            change.append(SEEN, seen(**days))
+    with store.change() as compaction:
+        compaction.compact(SEEN)
+    with store.change() as change:
+        change.compact(SEEN)
+    assert store.versions() == [1, 2, 3]
+    assert compaction.changed_weeks(SEEN) == {str(MARCH)}
+    assert len(store.read(SEEN).inputFiles()) == 2
+    assert [row.name for row in store.snapshot().read(SEEN, [str(MARCH)]).collect()] == ["b", "c", "d"]
+
+
 def test_weeks_of_a_span(store, seen):
     with store.change() as change:
         change.append(SEEN, seen(a=JANUARY, b=FEBRUARY, c=MARCH, d=None))

@@ -39,7 +39,7 @@ class _Dice:
 
 
 def unruly_fleet(spark: SparkSession, folder: Path, seed: int) -> Fleet:
-    """Four servers whose rows also go missing, come several times and hold stray nulls."""
+    """Four servers whose rows also go missing, come several times and hold stray nulls, and five tenants."""
     fleet, random = Fleet(spark, folder), Random(seed)
     dice = _Dice(random)
     for server in range(501, 505):
@@ -52,9 +52,20 @@ def unruly_fleet(spark: SparkSession, folder: Path, seed: int) -> Fleet:
             fleet.request(random.choice([*DATABASE_NAMES, "shop", "absent", None]), random.choice(SELECTORS), server)
     for table in CAPTURED_TABLES:
         fleet.rows[table] = _damaged(fleet.rows[table], EXPORT_SCHEMAS[table].required, random)
+    for server in range(505, 510):
+        _add_tenant(fleet.capture(CAPTURE_DAYS[-1], server=server), random)
     return fleet
 
 
+def _add_tenant(capture: Capture, random: Random) -> None:
+    """A copy of one application's database, whose overlapping indexes differ a little from the other copies'."""
+    table = capture.database(random.choice(["Tenant", "TENANT"])).table()
+    for index_id, keys in enumerate(["a", "ab", "abc", "b", "ba", "c"], start=2):
+        if random.random() < 0.8:
+            includes = random.choice(["", "", "", "d", "fe"])
+            table.index(f"IX_{keys}", index_id, keys, includes, user_updates=random.randrange(50))
+
+
 def _damaged(rows: list[dict], required: list[str], random: Random) -> list[dict]:
     nulled = [
         {name: value if name in required or random.random() > 0.02 else None for name, value in row.items()}
