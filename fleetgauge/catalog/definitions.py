@@ -13,7 +13,7 @@ from fleetgauge.catalog.partitions import with_compression
 from fleetgauge.functions.statements import create_statement, drop_statement, storage_options
 from fleetgauge.functions.text import bracketed
 from fleetgauge.keys import CAPTURED_INDEX, DATABASE, INDEX, INDEX_NAME, TABLE
-from fleetgauge.operators.presence import join_present, with_parts
+from fleetgauge.operators.presence import gather, join_present
 from fleetgauge.sources.exports import Exports
 
 HEAP, CLUSTERED, NONCLUSTERED = 0, 1, 2
@@ -29,10 +29,12 @@ def table_indexes(exports: Exports, databases: DataFrame | None = None) -> DataF
     object catalog, so no wide row is shuffled by database.
     """
     condense = exports.timeline.condense
-    tables = condense(exports.raw("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name"))
-    if databases is not None:
-        tables = join_present(tables, condense(databases), DATABASE)
-    return join_present(condense(exports.raw("db_indexes")), tables, TABLE)
+    objects = exports.raw("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name")
+    if databases is None:
+        tables = condense(objects, next_key=TABLE)
+    else:
+        tables = join_present(condense(objects), condense(databases), DATABASE)
+    return join_present(condense(exports.raw("db_indexes"), next_key=TABLE), tables, TABLE)
 
 
 def has_column_lists() -> Column:
@@ -42,21 +44,22 @@ def has_column_lists() -> Column:
 
 def with_column_lists(indexes: DataFrame, exports: Exports) -> DataFrame:
     """Add ``key_columns`` like ``[a] ASC, [b] DESC`` and ``included_columns`` like ``[c], [d]``; null if empty."""
-    condense = exports.timeline.condense
-    names = condense(exports.raw("table_columns").where("column_name IS NOT NULL"))
+    condense, column = exports.timeline.condense, [*TABLE, "column_id"]
+    names = condense(exports.raw("table_columns").where("column_name IS NOT NULL"), next_key=column)
     direction = F.expr("CASE WHEN is_included_column THEN '' WHEN is_descending_key THEN ' DESC' ELSE ' ASC' END")
-    members = (
-        join_present(condense(exports.raw("index_columns")), names, [*TABLE, "column_id"])
-        .withColumn("text", F.concat(bracketed("column_name"), direction))
-        .select(*INDEX, "block", "key_ordinal", "index_column_id", "is_included_column", "text", "seen")
+    text = F.concat(bracketed("column_name"), direction).alias("text")
+    members = join_present(condense(exports.raw("index_columns"), next_key=column), names, column).select(
+        *INDEX, "block", "key_ordinal", "index_column_id", "is_included_column", text, "seen"
+    )
+    lists = gather(members, INDEX, "members").selectExpr(
+        "* EXCEPT (members)",
+        "array_join(filter(members, member -> NOT member.is_included_column).text, ', ') AS key_columns",
+        "array_join(filter(members, member -> member.is_included_column).text, ', ') AS included_columns",
+    )
+    is_listed = has_column_lists()
+    return join_present(indexes, lists, INDEX, "left").withColumns(
+        {name: F.when(is_listed, F.expr(f"nullif({name}, '')")) for name in ("key_columns", "included_columns")}
     )
-
-    def listed(is_included: bool) -> Column:
-        text = f"array_join(filter(members, member -> member.is_included_column = {is_included}).text, ', ')"
-        return F.when(has_column_lists(), F.expr(f"nullif({text}, '')"))
-
-    with_members = with_parts(indexes, members, INDEX, "members")
-    return with_members.withColumns({"key_columns": listed(False), "included_columns": listed(True)}).drop("members")
 
 
 def is_own_table() -> Column:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from fleetgauge.catalog.databases import database_names
 from fleetgauge.functions.space import autogrowth_text, space_columns
 from fleetgauge.keys import CAPTURED_FILE, DATABASE, FILE
-from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.presence import join_present
+from fleetgauge.operators.presence import join_present, unbroken
 from fleetgauge.operators.ranking import first_per
-from fleetgauge.operators.series import as_series
+from fleetgauge.operators.series import as_of
 from fleetgauge.sources.exports import Exports
 
 
@@ -34,10 +33,10 @@ def located_files(exports: Exports, databases: DataFrame) -> DataFrame:
     """
     timeline = exports.timeline
     paths, names = timeline.condense(exports.raw("master_files")), timeline.condense(database_names(databases))
-    places = timeline.dated(join_present(paths, names, DATABASE))
+    places = timeline.dated(unbroken(join_present(paths, names, DATABASE))).drop("block", "seen", "seen_at")
     return (
-        join_large(as_series(exports.raw("database_files"), FILE), places, FILE)
-        .where("captured_at BETWEEN first_seen AND last_seen AND array_contains(seen_at, captured_at)")
+        as_of(exports.complete("database_files"), places, FILE, since="first_seen")
+        .where("captured_at <= last_seen")
         .withColumnsRenamed({"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"})
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.space import megabytes
 from fleetgauge.keys import CAPTURED_INDEX, CAPTURED_PARTITION, INDEX
 from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.presence import condense, first_present, join_present, with_parts
+from fleetgauge.operators.presence import condense, first_or_null, join_present
 from fleetgauge.operators.ranking import without_copies
 from fleetgauge.sources.exports import Exports
 
@@ -17,14 +17,12 @@ _COMPRESSION = ["data_compression", "data_compression_desc"]
 def _layout(exports: Exports) -> DataFrame:
     """Condensed partition rows without their sizes, partitioned as joins on the index need them."""
     partitions = exports.raw("index_partitions").select(*CAPTURED_INDEX, *_IN_ORDER, *_COMPRESSION)
-    return exports.timeline.condense(partitions).repartition(*INDEX, "block")
+    return exports.timeline.condense(partitions, next_key=INDEX).repartition(*INDEX, "block")
 
 
 def with_compression(indexes: DataFrame, exports: Exports) -> DataFrame:
     """Add to condensed indexes the compression of their first partition; null while they have no partition."""
-    first = condense(first_present(_layout(exports), INDEX, *_IN_ORDER), without=_IN_ORDER)
-    compressed = with_parts(indexes, first, INDEX, "compression")
-    return compressed.selectExpr("*", *(f"get(compression, 0).{name} AS {name}" for name in _COMPRESSION))
+    return join_present(indexes, first_or_null(_layout(exports), INDEX, _IN_ORDER, _COMPRESSION), INDEX, "left")
 
 
 def by_partition(indexes: DataFrame, exports: Exports) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.presence import without_partner
+from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
@@ -54,4 +55,4 @@ def _ids(table: str) -> list[str]:
 def _timeline_of(tables: list[DataFrame]) -> Timeline:
     """Every capture that any of the tables has a row of, complete or not."""
     captures = materialize(reduce(DataFrame.union, (rows.select(CAPTURE) for rows in tables)).distinct())
-    return Timeline(captures, captures.count())
+    return Timeline(captures, Counts.of(captures))

@@ -85,11 +85,14 @@ def unmeasured_index_history(exports: Exports, visits: DataFrame | None = None)
 def index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
     """The index history of some visits, by default those of a fleet load, without storing it.
 
-    Each check overwrites the one before, so sizes and usage are looked up for a row's last check only.
+    Each check overwrites the one before, so sizes and usage are looked up for a row's last check only. If that leaves
+    out most readings, the rows are written down first, so that the other readings can be dropped early.
     """
-    rows = materialize(unmeasured_index_history(exports, visits))
-    last_checks = rows.select("reading.*").select(CAPTURED_INDEX)
-    return measure(rows, exports.restrict(last_checks)).selectExpr(*INDEX_HISTORY.schema.columns)
+    rows = unmeasured_index_history(exports, visits)
+    if exports.timeline.repeats:
+        rows = materialize(rows)
+        exports = exports.restrict(rows.select("reading.*").select(CAPTURED_INDEX))
+    return measure(rows, exports).selectExpr(*INDEX_HISTORY.schema.columns)
 
 
 def file_history(exports: Exports, databases: DataFrame | None = None) -> DataFrame:

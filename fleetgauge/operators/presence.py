@@ -14,7 +14,7 @@ a key has at most ``BLOCK_SIZE`` versions to deal with, however long the history
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import join_large
@@ -22,6 +22,8 @@ from fleetgauge.operators.joins import join_large
 # Snapshots per block. The top bits of a bigint stay clear, so arithmetic on ``seen`` cannot overflow.
 BLOCK_SIZE = 60
 
+_ALL_SNAPSHOTS = 2**BLOCK_SIZE - 1
+
 
 def condense(rows: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """Drop the columns ``without`` and merge the rows that then differ only in ``seen``.
@@ -36,7 +38,8 @@ def condense(rows: DataFrame, without: Sequence[str] = ()) -> DataFrame:
 def join_present(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that were present together, for the snapshots in which they were.
 
-    A ``left`` join also keeps the left rows that have a partner in none of their snapshots.
+    A ``left`` join also keeps the left rows that have a partner in none of their snapshots. So it loses no snapshot
+    if each key on the right has rows for all of them, as after ``gather`` and ``first_or_null``.
     """
     key = [*on, "block"]
     renamed = {name: f"_right_{name}" for name in [*key, "seen"]}
@@ -52,29 +55,45 @@ def without_partner(rows: DataFrame, partners: DataFrame, on: Sequence[str]) ->
     return alone.where("seen != 0").drop("_partner_seen")
 
 
-def with_parts(rows: DataFrame, parts: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``: the sorted array of the ``parts`` that were present with each row, null or empty if none.
+def gather(parts: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """One row per key and set of parts that it had at once, the empty set too, as the sorted array ``name``.
 
-    A row whose parts differ between its snapshots is split into one row for each set of parts. The parts of one key
-    must fit in a row.
+    The parts of one key must fit in a row.
     """
-    key = [*on, "block"]
-    fields = ", ".join(column for column in parts.columns if column not in [*key, "seen"])
-    gathered = parts.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct({fields}, seen))) AS {name}"))
-    pieces = f"""aggregate(array_distinct({name}.seen), array(seen), (pieces, cut) ->
+    group = [*key, "block"]
+    fields = ", ".join(column for column in parts.columns if column not in [*group, "seen"])
+    # Each part cuts the snapshots into those with it and those without.
+    pieces = f"""aggregate(array_distinct({name}.seen), array({_ALL_SNAPSHOTS}L), (pieces, cut) ->
         array_remove(flatten(transform(pieces, piece -> array(piece & cut, piece & ~cut))), 0L))"""
     return (
-        join_large(rows, gathered, key, "left")
-        .withColumn("seen", F.expr(f"explode(coalesce({pieces}, array(seen)))"))
-        .withColumn(name, F.expr(f"filter({name}, part -> (part.seen & seen) != 0)"))
+        parts.groupBy(group)
+        .agg(F.expr(f"sort_array(collect_list(struct({fields}, seen))) AS {name}"))
+        .selectExpr("*", f"explode({pieces}) AS seen")
+        .selectExpr(*group, "seen", f"filter({name}, part -> (part.seen & seen) != 0) AS {name}")
+    )
+
+
+def first_present(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """The first row of each key in each snapshot: a row keeps only the snapshots that no row before it has."""
+    return rows.withColumn("seen", _unclaimed(Window.partitionBy(*key, "block").orderBy(*order))).where("seen != 0")
+
+
+def first_or_null(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ``values`` of each key's first row in each snapshot, and nulls for the snapshots in which it has none."""
+    in_order = Window.partitionBy(*key, "block").orderBy(*order)
+    left_over = F.when(F.lead("seen").over(in_order).isNull(), F.bitwise_not(F.bit_or("seen").over(in_order)))
+    pieces = (
+        rows.withColumn("pieces", F.array(_unclaimed(in_order), left_over.bitwiseAND(_ALL_SNAPSHOTS)))
+        .selectExpr(*key, "block", *values, "posexplode(pieces) AS (place, seen)")
+        .where("seen != 0")
     )
+    known = [f"if(place = 0, {name}, NULL) AS {name}" for name in values]
+    return condense(pieces.selectExpr(*key, "block", *known, "seen"))
 
 
-def first_present(rows: DataFrame, group: Sequence[str], *order: str) -> DataFrame:
-    """The first row of each group in each snapshot: a row keeps only the snapshots that no row before it has."""
-    before = Window.partitionBy(*group, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    free = F.bitwise_not(F.zeroifnull(F.bit_or("seen").over(before)))
-    return rows.withColumn("seen", F.col("seen").bitwiseAND(free)).where("seen != 0")
+def _unclaimed(in_order: WindowSpec) -> Column:
+    claimed = F.bit_or("seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.col("seen").bitwiseAND(F.bitwise_not(F.zeroifnull(claimed)))
 
 
 def unbroken(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,25 @@ def as_series(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return without_copies(rows.repartition(*key), [*key, "captured_at"])
 
 
+def as_of(rows: DataFrame, states: DataFrame, key: Sequence[str], since: str) -> DataFrame:
+    """Add to captured rows the columns of the key's state that began last, by column ``since``, at or before each.
+
+    Copies, and rows before a key's first state, are dropped. Both tables are stacked and walked in time order rather
+    than paired up, with the same shuffle and sort that windows from ``over_time(key)`` then use.
+    """
+    state = F.struct(*(name for name in states.columns if name not in key)).alias("state")
+    stacked = rows.unionByName(states.select(*key, F.col(since).alias("captured_at"), state), allowMissingColumns=True)
+    states_first = Window.partitionBy(*key).orderBy("captured_at", "is_row")
+    current = F.last("state", ignorenulls=True).over(states_first.rowsBetween(Window.unboundedPreceding, 0))
+    previous_row = F.lag(F.expr("if(is_row, captured_at, NULL)")).over(states_first)
+    return (
+        stacked.withColumn("is_row", F.col("state").isNull())
+        .withColumns({"state": current, "previous_row": previous_row})
+        .where("is_row AND state IS NOT NULL AND captured_at IS DISTINCT FROM previous_row")
+        .selectExpr(*rows.columns, "state.*")
+    )
+
+
 def latest_values(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """What some seldom changing columns held in each key's last capture. Only their distinct values are sorted."""
     values = rows.groupBy(*key, *columns).agg(F.max("captured_at").alias("captured_at"))

@@ -19,6 +19,7 @@ from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import fits_broadcast, join_counted
 from fleetgauge.operators.ranking import first_per, without_copies
 from fleetgauge.session import run_together
+from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
@@ -32,18 +33,10 @@ class ExportError(ValueError):
 
 
 class CountedRows(NamedTuple):
-    """Narrow rows with their number, which decides on a broadcast, and the span of their ``captured_at``, if any."""
+    """Narrow rows, with the counts that decide whether they may be broadcast."""
 
     rows: DataFrame
-    row_count: int
-    since: datetime | None
-    until: datetime | None
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """Count rows, which takes one Spark job."""
-        time = "captured_at" if "captured_at" in rows.columns else "NULL"
-        return cls(rows, *rows.selectExpr("count(*)", f"min({time})", f"max({time})").collect()[0])
+    counts: Counts
 
 
 def newest_captures(captures: DataFrame) -> DataFrame:
@@ -101,7 +94,7 @@ class Exports:
             rows = rows.where(F.col("captured_at").between(moment(self.since), moment(self.until)))
         for keys in reversed(self.key_filters):
             if set(keys.rows.columns) <= set(schema.columns):
-                return join_counted(rows, keys.rows, keys.row_count, keys.rows.columns, "semi")
+                return join_counted(rows, keys.rows, keys.counts.rows, keys.rows.columns, "semi")
         return rows
 
     def distinct(self, table: str) -> DataFrame:
@@ -129,7 +122,7 @@ class Exports:
 
     def has_captures(self) -> bool:
         """Whether any capture is complete."""
-        return self._capture_count > 0
+        return self._counts.rows > 0
 
     def with_uptime(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Keep the rows of complete captures and add the ``server_start_time`` that names their uptime.
@@ -141,18 +134,19 @@ class Exports:
     @cached_property
     def timeline(self) -> Timeline:
         """The complete captures in order, for working on catalogs once per version rather than once per capture."""
-        return Timeline(self._server_info.select(*CAPTURE, "server_start_time"), self._capture_count)
+        return Timeline(self._server_info.select(*CAPTURE, "server_start_time"), self._counts)
 
     def refreshed(self) -> Self:
         """The same exports with the captures that are complete now. Tables read afterwards hold all of their rows."""
         fresh = replace(self)
-        log.info("%s announces up to %d captures", self.folder, fresh._capture_count)
+        log.info("captures announced in %s: %s", self.folder, fresh._counts)
         return fresh
 
     def of_captures(self, captures: DataFrame) -> Self:
         """The same exports, in which only these ``server_info`` rows announce complete captures."""
-        chosen = CountedRows.of(materialize(captures.distinct()))
-        return replace(self._narrowed(chosen._replace(rows=chosen.rows.select(CAPTURE))), chosen=chosen)
+        chosen = materialize(captures.distinct())
+        counts = Counts.of(chosen)
+        return replace(self._narrowed(chosen.select(CAPTURE), counts), chosen=CountedRows(chosen, counts))
 
     def newest(self) -> Self:
         """Only each server's newest capture."""
@@ -170,27 +164,27 @@ class Exports:
         The keys' time span is pushed into the scans. If a count shows the keys to be few, they are also broadcast
         to drop other rows before any shuffle. Otherwise the caller's own joins drop them.
         """
-        return self._narrowed(CountedRows.of(keys))
+        return self._narrowed(keys, Counts.of(keys))
 
     def restrict(self, keys: DataFrame) -> Self:
         """Like ``focus``, but many keys apply too, by a shuffle. That pays if the next step shuffles by these keys."""
-        return self._narrowed(CountedRows.of(keys), must_filter=True)
+        return self._narrowed(keys, Counts.of(keys), must_filter=True)
 
     @cached_property
     def _server_info(self) -> DataFrame:
         return self.chosen.rows if self.chosen else self.raw("server_info")
 
     @cached_property
-    def _capture_count(self) -> int:
-        """An upper bound, since copies count too."""
-        return self.chosen.row_count if self.chosen else self._server_info.count()
+    def _counts(self) -> Counts:
+        return self.chosen.counts if self.chosen else Counts.of(self._server_info)
 
     def _join_captures(self, rows: DataFrame, captures: DataFrame, how: str = "inner") -> DataFrame:
-        return join_counted(rows, captures, self._capture_count, CAPTURE, how)
+        return join_counted(rows, captures, self._counts.rows, CAPTURE, how)
 
-    def _narrowed(self, keys: CountedRows, must_filter: bool = False) -> Self:
-        filters = (*self.key_filters, keys) if must_filter or fits_broadcast(keys.row_count) else self.key_filters
-        return replace(self, key_filters=filters, since=keys.since or self.since, until=keys.until or self.until)
+    def _narrowed(self, keys: DataFrame, counts: Counts, must_filter: bool = False) -> Self:
+        added = (CountedRows(keys, counts),) if must_filter or fits_broadcast(counts.rows) else ()
+        since, until = counts.since or self.since, counts.until or self.until
+        return replace(self, key_filters=self.key_filters + added, since=since, until=until)
 
     def _problems(self, table: str) -> list[str]:
         if not self.has(table):

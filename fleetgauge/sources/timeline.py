@@ -1,11 +1,17 @@
 """Going between rows per capture and the condensed form that ``operators.presence`` works on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import join_counted
 from fleetgauge.operators.presence import BLOCK_SIZE, condense
+from fleetgauge.sources.counts import Counts
+
+# With fewer captures per server than this, as in a nightly load, too little repeats to pay for extra passes.
+MIN_REPEATS = 3
 
 _BLOCK = ["server_id", "block"]
 
@@ -17,9 +23,10 @@ class Timeline:
     or meet rows of another timeline.
     """
 
-    def __init__(self, captures: DataFrame, capture_count: int):
-        """``captures`` may hold copies. ``capture_count`` is at least their number and decides on a broadcast."""
-        self._count = capture_count
+    def __init__(self, captures: DataFrame, counts: Counts):
+        """``captures`` may hold copies. Their ``counts`` only choose between plans that give the same rows."""
+        self.repeats = counts.rows >= MIN_REPEATS * counts.servers
+        self._count = counts.rows
         self._captures = (
             captures.selectExpr("*", "dense_rank() OVER (PARTITION BY server_id ORDER BY captured_at) - 1 AS n")
             .selectExpr("* EXCEPT (n)", f"n div {BLOCK_SIZE} AS block", f"shiftleft(1L, n % {BLOCK_SIZE}) AS seen")
@@ -27,9 +34,15 @@ class Timeline:
         )
         self._bits = self._captures.select(*CAPTURE, "block", "seen")
 
-    def condense(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of the timeline's captures, once per distinct content. Select the needed columns first."""
-        return condense(join_counted(rows, self._bits, self._count, CAPTURE), without=["captured_at"])
+    def condense(self, rows: DataFrame, next_key: Sequence[str] = ()) -> DataFrame:
+        """Keep the rows of the timeline's captures, once per distinct content. Select the needed columns first.
+
+        Where little repeats, rows are shuffled straight by ``next_key``, so that a join on it needs no other shuffle.
+        """
+        marked = join_counted(rows, self._bits, self._count, CAPTURE)
+        if next_key and not self.repeats:
+            marked = marked.repartition(*next_key, "block")
+        return condense(marked, without=["captured_at"])
 
     def dated(self, rows: DataFrame, by_uptime: bool = False) -> DataFrame:
         """Add the capture times ``seen_at`` of each condensed row, and of these ``first_seen`` and ``last_seen``.

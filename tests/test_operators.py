@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import similarity
 from fleetgauge.operators.components import connected_components
 from fleetgauge.operators.ranking import numbered
-from fleetgauge.operators.series import versions
+from fleetgauge.operators.series import as_of, versions
 from tests.comparison import rows_of
 
 
@@ -67,6 +67,20 @@ def test_a_state_that_returns_or_is_null_is_a_version_of_its_own(spark):
     ]
 
 
+def test_each_row_gets_the_state_that_held_at_its_time_once(spark):
+    random = Random(3)
+    rows = [(random.randrange(4), random.randrange(30)) for _ in range(200)]
+    states = [(key, since, random.choice(["a", None])) for key in range(3) for since in random.sample(range(30), 5)]
+    expected = [
+        (key, time, *max(earlier)[1:])
+        for key, time in sorted(set(rows))
+        if (earlier := [state for state in states if state[0] == key and state[1] <= time])
+    ]
+    captured = spark.createDataFrame(rows, "id int, captured_at int")
+    found = as_of(captured, spark.createDataFrame(states, "id int, since int, name string"), ["id"], "since")
+    assert rows_of(found) == expected
+
+
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     random = Random(1)
     chain = [(n, n + 1) for n in range(300)]

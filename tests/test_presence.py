@@ -10,12 +10,14 @@ from fleetgauge.operators import joins
 from fleetgauge.operators.presence import (
     BLOCK_SIZE,
     condense,
+    first_or_null,
     first_present,
+    gather,
     join_present,
     unbroken,
-    with_parts,
     without_partner,
 )
+from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.timeline import Timeline
 from tests.comparison import rows_of
 from tests.fleets import day
@@ -36,7 +38,7 @@ def timeline(spark, request) -> Timeline:
     """The complete captures, each announced twice."""
     rows = [(1, time, start_of(time)) for time in COMPLETE * 2]
     schema = "server_id bigint, captured_at timestamp_ntz, server_start_time timestamp_ntz"
-    return Timeline(spark.createDataFrame(rows, schema), request.param)
+    return Timeline(spark.createDataFrame(rows, schema), Counts(rows=request.param, servers=1))
 
 
 def snapshots(seed: int) -> set[tuple]:
@@ -91,7 +93,8 @@ def test_a_row_lacks_its_partner_only_in_some_captures(timeline, condensed):
 
 def test_each_capture_gets_its_own_parts(timeline, condensed):
     rows, parts = snapshots(4), {part for part in snapshots(5) if part[1] > 0}
-    gathered = with_parts(condensed(rows), condensed(parts, "part_"), ["server_id", "key"], "parts")
+    key = ["server_id", "key"]
+    gathered = join_present(condensed(rows), gather(condensed(parts, "part_"), key, "parts"), key, "left")
     slots = gathered.selectExpr("*", "coalesce(parts.part_slot, array()) AS slots")
     expected = [(*row, sorted(part[2] for part in parts if part[:2] == row[:2])) for row in rows]
     assert_expands_to(timeline, slots, ["key", "slot", "value", "slots"], expected)
@@ -104,6 +107,15 @@ def test_each_capture_has_its_own_first_row(timeline, condensed):
     assert_expands_to(timeline, first, ["key", "slot", "value"], expected)
 
 
+def test_a_key_without_a_first_row_gets_nulls(timeline, condensed):
+    rows = snapshots(9)
+    first = first_or_null(condensed(rows), ["server_id", "key"], ["slot"], ["slot"])
+    keys = [(time, key) for time in TIMES for key in range(3)]
+    expected = [(*key, min((row[2] for row in rows if row[:2] == key), default=None)) for key in keys]
+    assert None in {slot for _, _, slot in expected}
+    assert_expands_to(timeline, first, ["key", "slot"], expected)
+
+
 def test_runs_end_at_gaps_blocks_and_restarts(timeline, condensed):
     numbers = [0, 1, 3, *range(BLOCK_SIZE - 2, len(TIMES))]
     runs = timeline.dated(unbroken(condensed({(TIMES[number], 0, 0, "a") for number in numbers})), by_uptime=True)
