@@ -54,8 +54,14 @@ def _by_own_access(shaped: DataFrame) -> DataFrame:
 
 
 def _by_served_access(shaped: DataFrame) -> DataFrame:
-    """Repeat each shape for every prefix of its keys, which turns "is a prefix of" into an equi-join."""
-    lengths = shaped.withColumn("prefix_length", F.explode(F.sequence(F.lit(1), F.size("shape.keys"))))
+    """Repeat each shape for the prefixes of its keys, which turns "is a prefix of" into an equi-join.
+
+    Only lengths that some index's keys have can match, so one very long key is not repeated for each of its columns.
+    """
+    key_counts = shaped.agg(F.collect_set(F.size("shape.keys"))).scalar()
+    lengths = shaped.withColumn("key_counts", key_counts).selectExpr(
+        *shaped.columns, "explode(filter(key_counts, length -> length <= size(shape.keys))) AS prefix_length"
+    )
     return lengths.withColumn("access", _access(F.slice("shape.keys", 1, F.col("prefix_length"))))
 
 

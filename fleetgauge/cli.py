@@ -18,12 +18,17 @@ from fleetgauge.plans import named_queries
 from fleetgauge.plans.stored import STORE_QUERIES, query_store
 from fleetgauge.session import build_session
 from fleetgauge.sources.exports import ExportError, Exports
-from fleetgauge.sources.ingest import ingest_csv, ingest_json
+from fleetgauge.sources.ingest import ingest_csv, ingest_json, ingest_parquet
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.store import Store, StoreError
 from fleetgauge.streaming import feeds, files, histories, servers, usage
 
-INGESTERS = {"csv": ingest_csv, "csv-crlf": partial(ingest_csv, crlf=True), "json": ingest_json}
+INGESTERS = {
+    "csv": ingest_csv,
+    "csv-crlf": partial(ingest_csv, crlf=True),
+    "json": ingest_json,
+    "parquet": ingest_parquet,
+}
 
 STREAM_JOBS = {
     "histories": lambda job: histories.both_histories_writer(job.feed("server_info"), job.store, job.exports),
@@ -71,7 +76,7 @@ class Job(argparse.Namespace):
 
 
 def _ingest(job: Job) -> None:
-    """Land CSV or JSON lines files as an export table."""
+    """Land CSV, JSON lines or Parquet files as an export table."""
     INGESTERS[job.format](job.exports, job.table, job.source)
 
 

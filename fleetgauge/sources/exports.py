@@ -11,7 +11,8 @@ from datetime import datetime
 from functools import cached_property, partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import moment
@@ -27,6 +28,10 @@ from fleetgauge.sources.timeline import Timeline
 
 log = logging.getLogger(__name__)
 
+# The column by which a table's folder may be partitioned. Spark cannot skip Parquet row groups by a timestamp without
+# a zone, so only this layout keeps a nightly load from reading the whole past.
+CAPTURE_DAY = "capture_day"
+
 
 class ExportError(ValueError):
     """An export is missing or does not fit its declared schema."""
@@ -50,6 +55,12 @@ def in_newest_capture(rows: DataFrame, time: str, captures: DataFrame) -> DataFr
     return rows.join(newest, newest.columns, "semi")
 
 
+def _within(rows: DataFrame, since: Column, until: Column) -> DataFrame:
+    if CAPTURE_DAY in rows.columns:
+        rows = rows.where(F.col(CAPTURE_DAY).between(F.to_date(since), F.to_date(until)))
+    return rows.where(F.col("captured_at").between(since, until))
+
+
 @dataclass(frozen=True, eq=False)
 class Exports:
     """A folder with one Parquet file or folder ``<table>.parquet`` per export table.
@@ -77,6 +88,19 @@ class Exports:
         """Whether the folder holds a table."""
         return Folder(self.spark, self.folder).exists(f"{table}.parquet")
 
+    def stored_types(self, table: str) -> dict[str, str]:
+        """The columns and types that a table has on disk, on its newest day if it is partitioned; none if no files."""
+        if not self.has(table):
+            return {}
+        newest_day = Folder(self.spark, self.path(table)).last_match(f"{CAPTURE_DAY}=*")
+        reader = self.spark.read.option("basePath", self.path(table)) if newest_day else self.spark.read
+        try:
+            return dict(reader.parquet(f"{self.path(table)}/{newest_day or ''}").dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return {}
+
     def check(self, *tables: str) -> None:
         """Raise ``ExportError`` naming every missing table, missing column and wrong type.
 
@@ -91,7 +115,8 @@ class Exports:
         schema = EXPORT_SCHEMAS[table]
         rows = self.spark.read.schema(schema.ddl).parquet(self.path(table))
         if self.since and "captured_at" in schema.columns:
-            rows = rows.where(F.col("captured_at").between(moment(self.since), moment(self.until)))
+            rows = _within(rows, moment(self.since), moment(self.until))
+        rows = rows.drop(CAPTURE_DAY)
         for keys in reversed(self.key_filters):
             if set(keys.rows.columns) <= set(schema.columns):
                 return join_counted(rows, keys.rows, keys.counts.rows, keys.rows.columns, "semi")
@@ -189,9 +214,5 @@ class Exports:
     def _problems(self, table: str) -> list[str]:
         if not self.has(table):
             return [f"table {table} is missing"]
-        actual = dict(self.spark.read.parquet(self.path(table)).dtypes)
-        return [
-            f"{table}.{column} should be {declared} but is {actual.get(column, 'missing')}"
-            for column, declared in EXPORT_SCHEMAS[table].types.items()
-            if actual.get(column) != declared
-        ]
+        stored = self.stored_types(table)
+        return [f"{table}.{problem}" for problem in EXPORT_SCHEMAS[table].problems(stored)] if stored else []

@@ -25,6 +25,11 @@ class Folder:
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file or folder, in sort order, that fits a glob pattern."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self, name: str) -> int:
         """The bytes of all files within a subfolder."""
         return self._files.getContentSummary(self._at(name)).getLength()

@@ -1,6 +1,6 @@
-"""Landing exports that arrive as CSV or JSON lines as the typed Parquet tables that ``Exports`` reads.
+"""Landing exports that arrive as CSV, JSON lines or Parquet as the typed tables that ``Exports`` reads.
 
-Land ``server_info`` last, because its rows declare captures complete.
+Landed tables are partitioned by capture day. Land ``server_info`` last, because its rows declare captures complete.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.ranking import without_copies
 from fleetgauge.session import run_together
-from fleetgauge.sources.exports import Exports
+from fleetgauge.sources.exports import CAPTURE_DAY, ExportError, Exports
 from fleetgauge.sources.schemas import CAPTURED_TABLES, EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
 
@@ -90,25 +90,47 @@ def ingest_json(landing: Exports, table: str, path: str) -> DataFrame:
     run_together(
         landing.spark,
         lambda: land(landing, table, parsed.where("unreadable IS NULL").drop("unreadable")),
-        lambda: _append_new(landing, UNREADABLE_LINES, unreadable, unreadable.columns),
+        lambda: _set_aside(landing, unreadable),
     )
     return landing.raw(table)
 
 
-def land(landing: Exports, table: str, rows: DataFrame) -> None:
-    """Append the rows that a landed table does not hold yet, each once, so that resent files change nothing."""
-    if table in CAPTURED_TABLES and landing.has(table):
-        landing = landing.focus(rows.select(CAPTURE).distinct())
-    _append_new(landing, table, rows, EXPORT_SCHEMAS[table].key)
+def ingest_parquet(landing: Exports, table: str, path: str) -> DataFrame:
+    """Land Parquet files of an export table and return the landed table. Further columns are ignored."""
+    rows, schema = landing.spark.read.parquet(path), EXPORT_SCHEMAS[table]
+    if problems := schema.problems(dict(rows.dtypes)):
+        raise ExportError(f"{path} does not hold {table}: {'; '.join(problems)}")
+    land(landing, table, rows.select(schema.columns))
+    return landing.raw(table)
 
 
-def _append_new(landing: Exports, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+def land(landing: Exports, table: str, rows: DataFrame) -> None:
+    """Append the rows that a landed table does not hold yet, each once, so that resent files change nothing.
+
+    A table that was begun without partitions stays so, since Spark cannot read a mix of both layouts.
+    """
+    key, stored, is_captured = EXPORT_SCHEMAS[table].key, landing.stored_types(table), table in CAPTURED_TABLES
     new = without_copies(rows, key)
-    if landing.has(table):
-        landed = landing.raw(table) if table in EXPORT_SCHEMAS else landing.spark.read.parquet(landing.path(table))
-        held = landed.select(F.struct(*key).alias("held_key")).hint("merge")
-        new = new.join(held, F.struct(*key) == F.col("held_key"), "anti")
-    new.write.mode("append").parquet(landing.path(table))
+    if stored:
+        overlap = landing.focus(rows.select(CAPTURE).distinct()) if is_captured else landing
+        new = _not_among(new, overlap.raw(table), key)
+    by_day = [CAPTURE_DAY] if is_captured and (CAPTURE_DAY in stored or not stored) else []
+    if by_day:
+        new = new.withColumn(CAPTURE_DAY, F.to_date("captured_at")).hint("rebalance", CAPTURE_DAY)
+    new.sortWithinPartitions(*by_day, *key).write.mode("append").partitionBy(by_day).parquet(landing.path(table))
+
+
+def _set_aside(landing: Exports, lines: DataFrame) -> None:
+    path, new = landing.path(UNREADABLE_LINES), lines.distinct()
+    if landing.has(UNREADABLE_LINES):
+        new = _not_among(new, landing.spark.read.schema(lines.schema).parquet(path), lines.columns)
+    new.write.mode("append").parquet(path)
+
+
+def _not_among(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys are compared as structs, in which null equals null."""
+    held_keys = held.select(F.struct(*key).alias("held_key")).hint("merge")
+    return rows.join(held_keys, F.struct(*key) == F.col("held_key"), "anti")
 
 
 def with_completeness(landed: DataFrame, exports: Exports) -> DataFrame:

@@ -1,6 +1,6 @@
 """Declared schemas of the tables that servers export. Nothing is ever inferred."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE, CAPTURED_FILE, CAPTURED_INDEX, CAPTURED_TABLE
@@ -37,6 +37,14 @@ class TableSchema:
         """The schema for a reader, which cannot enforce ``not null``."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
+    def problems(self, actual_types: Mapping[str, str]) -> list[str]:
+        """In words, each column that a table lacks or has with another type."""
+        return [
+            f"{name} should be {declared} but is {actual_types.get(name, 'missing')}"
+            for name, declared in self.types.items()
+            if actual_types.get(name) != declared
+        ]
+
 
 OPERATIONS = ["seek", "scan", "lookup", "update"]
 USER_COUNTERS = [f"user_{operation}s" for operation in OPERATIONS]

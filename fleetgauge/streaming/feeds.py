@@ -11,9 +11,9 @@ from fleetgauge.sources.store import Change, Store
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of an export table as they appear in a folder."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(EXPORT_SCHEMAS[table].ddl).options(**limits).parquet(folder)
+    """The Parquet files of an export table as they appear in a folder or in its partitions."""
+    reader = spark.readStream.schema(EXPORT_SCHEMAS[table].ddl).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def into_store(stream: DataFrame, store: Store, stage: Callable[[Change, DataFrame], None]) -> DataStreamWriter:

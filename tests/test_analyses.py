@@ -106,6 +106,14 @@ def test_a_lineage_follows_renames_and_re_creations_but_not_a_reused_id(fleet):
     ]
 
 
+def test_an_index_with_thousands_of_keys_covers_its_prefixes(fleet):
+    columns = [f"c{number}" for number in range(3000)]
+    table = fleet.capture(1).database().table(columns=columns)
+    table.index("LONG", 2, columns).index("PREFIX", 3, columns[:2], columns[-1:]).index("ELSEWHERE", 4, columns[1:3])
+    covered = redundancy.covered(fleet.export())
+    assert rows_of(covered, "index_name", "covering_index_name", "extra_keys") == [("PREFIX", "LONG", 2998)]
+
+
 def test_consolidation_widens_the_longest_index_and_drops_its_prefixes(fleet):
     shop = fleet.capture(1).database()
     orders = shop.table()

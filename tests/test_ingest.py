@@ -8,9 +8,20 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.sources.exports import Exports
-from fleetgauge.sources.ingest import UNREADABLE_LINES, ingest_csv, ingest_json, read_csv, with_completeness
+from fleetgauge.history.nightly import run_collection
+from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY
+from fleetgauge.sources.exports import ExportError, Exports
+from fleetgauge.sources.ingest import (
+    UNREADABLE_LINES,
+    ingest_csv,
+    ingest_json,
+    ingest_parquet,
+    read_csv,
+    with_completeness,
+)
+from fleetgauge.sources.schemas import CAPTURED_TABLES
 from tests.comparison import rows_of
+from tests.fleets import day
 
 HEADER = "server_id,captured_at,database_id,file_id,physical_name"
 
@@ -112,6 +123,42 @@ def test_unreadable_json_lines_are_set_aside_as_they_came(landing, tmp_path):
         assert rows_of(set_aside, "table_name", "line") == [("master_files", line) for line in sorted(broken)]
 
 
+def test_a_nightly_run_on_landed_tables_opens_only_the_new_days(spark, fleet, landing, store):
+    for at in (1, 2):
+        fleet.capture(at).database().file().table().index(user_seeks=at)
+    delivered = fleet.export()
+    for table in CAPTURED_TABLES:
+        ingest_parquet(landing, table, delivered.path(table))
+    run_collection(spark, landing.folder, store.path, day(1))
+    # The first day's files are deliberately overwritten with made-up bytes, so that opening one would fail.
+    older = [path for path in Path(landing.folder).glob("*/*=2024-02-01/*.parquet") if "server_info" not in str(path)]
+    for path in older:
+        path.write_bytes(b"not Parquet")
+    run_collection(spark, landing.folder, store.path, day(2))
+    assert len(older) == 9
+    assert rows_of(store.read(INDEX_HISTORY), "user_seeks", "index_metrics_checks") == [(2, 2)]
+    assert store.read(FILE_HISTORY).count() == 2
+
+
+def test_a_column_that_only_the_newest_day_lacks_is_noticed(landing, tmp_path):
+    landed = ingest_csv(landing, "master_files", write_lines(tmp_path / "a.csv", HEADER, csv_line(1, "a")))
+    landing.check("master_files")
+    landed.drop("physical_name").write.parquet(f"{landing.path('master_files')}/capture_day=2024-03-11")
+    with pytest.raises(ExportError, match="master_files.physical_name should be string but is missing"):
+        landing.check("master_files")
+
+
+def test_a_table_without_partitions_keeps_its_layout(fleet, tmp_path):
+    fleet.capture(1).database().file(file_id=1)
+    landed = ingest_csv(fleet.export(), "master_files", write_lines(tmp_path / "a.csv", HEADER, csv_line(2, "a")))
+    assert rows_of(landed, "file_id") == [(1,), (2,)]
+
+
+def test_parquet_of_another_table_is_refused(fleet, landing):
+    with pytest.raises(ExportError, match="physical_name should be string but is missing"):
+        ingest_parquet(landing, "master_files", fleet.export().path("database_files"))
+
+
 def test_completeness_follows_the_announcements(fleet):
     fleet.capture(1).database().file(file_id=1)
     fleet.capture(2, is_complete=False).database().file(file_id=2)
