@@ -91,8 +91,8 @@ def with_usage(indexes: DataFrame, exports: Exports) -> DataFrame:
 
 def observe(exports: Exports, visits: DataFrame) -> DataFrame:
     """The observations of some visits."""
-    captured = exports.timeline.expand(identify(exports, visits)).withColumn("reading", reading_key())
-    return measure(captured, exports).selectExpr(
+    captured = exports.timeline.expand(identify(exports, visits), by_uptime=True)
+    return measure(captured.withColumn("reading", reading_key()), exports).selectExpr(
         *CAPTURED_PARTITION, *_NAMES, *SIZE, *USAGE, *SETTINGS, "server_start_time", *_IDENTITY
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.history import loads, publishing, script_export
 from fleetgauge.history.nightly import run_collection
 from fleetgauge.history.tables import compact
-from fleetgauge.history.takeover import take_over
+from fleetgauge.history.takeover import take_over_files, take_over_indexes
 from fleetgauge.plans import named_queries
 from fleetgauge.plans.stored import STORE_QUERIES, query_store
 from fleetgauge.session import build_session
@@ -109,9 +109,14 @@ def _load_files(job: Job) -> None:
         loads.load_all_files(job.store, job.exports)
 
 
-def _import_history(job: Job) -> None:
+def _import_indexes(job: Job) -> None:
     """Take over servers' own index history tables, given as Parquet with a server_id column."""
-    take_over(job.store, job.exports, job.spark.read.parquet(job.source))
+    take_over_indexes(job.store, job.exports, job.spark.read.parquet(job.source))
+
+
+def _import_files(job: Job) -> None:
+    """Take over servers' own file history tables, given as Parquet with a server_id column."""
+    take_over_files(job.store, job.spark.read.parquet(job.source))
 
 
 def _stream(job: Job) -> None:
@@ -189,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
         choice.add_argument("--database", help="load only the databases of this name")
         choice.add_argument("--requests", action="store_true", help="load what the table load_requests names")
         load.add_argument("--server", type=int, help="with --database: load only on this server")
-    command(_import_history, "source", *folders)
+    command(_import_indexes, "source", *folders)
+    command(_import_files, "source", "store_folder")
 
     stream = command(_stream, "name", *folders, "checkpoint", name={"choices": STREAM_JOBS})
     stream.add_argument("--every", help="an interval such as '5 minutes'")

@@ -68,13 +68,16 @@ INDEX_VISITS = StoredTable(
     "captured_at",
 )
 
-# The servers whose own history table has been taken over, and the rows of such tables that had to be left out.
+# The servers whose own index history has been taken over, and the rows of servers' tables that had to be left out.
 IMPORTED_SERVERS = StoredTable(
     "imported_servers", TableSchema("server_id bigint, rows_offered bigint, date_last_checked timestamp_ntz")
 )
 REJECTED_IMPORTS = StoredTable(
     "rejected_imports", TableSchema(f"{INDEX_HISTORY.schema.ddl}, null_columns string"), "date_last_checked"
 )
+REJECTED_FILE_IMPORTS = StoredTable(
+    "rejected_file_imports", TableSchema(f"{FILE_HISTORY.schema.ddl}, null_columns string"), "capture_date"
+)
 
 # Source rows that break a not-null rule of a history.
 QUARANTINE = StoredTable(

@@ -1,7 +1,8 @@
-"""Taking over the index history tables that servers have kept on their own.
+"""Taking over the history tables that servers have kept on their own.
 
-Such a table has the history's columns under other names, but digests that mean nothing here. Its rows are given
-the identity that a load would have given them, so that new captures continue them and totals reach back.
+Such tables have the histories' columns under other names. File rows can be stored as they are. Index rows come with
+digests that mean nothing here, so they are given the identity that a load would have given them: then new captures
+continue them and totals reach back.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +13,20 @@ from fleetgauge.catalog.definitions import scripted_indexes
 from fleetgauge.functions.indexes import index_hash
 from fleetgauge.functions.statements import drop_statement
 from fleetgauge.functions.times import to_microsecond_text
-from fleetgauge.history.records import merge_history, null_columns
-from fleetgauge.history.tables import IMPORTED_SERVERS, INDEX_HISTORY, REJECTED_IMPORTS
+from fleetgauge.history.records import FILE_METRICS, merge_history, null_columns
+from fleetgauge.history.tables import (
+    FILE_HISTORY,
+    IMPORTED_SERVERS,
+    INDEX_HISTORY,
+    REJECTED_FILE_IMPORTS,
+    REJECTED_IMPORTS,
+)
 from fleetgauge.keys import DATABASE, INDEX_NAME
-from fleetgauge.operators.joins import join_crowded, join_large
-from fleetgauge.operators.ranking import first_per
+from fleetgauge.operators.joins import join_crowded, join_large, not_among
+from fleetgauge.operators.ranking import first_per, without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import ExportError, Exports
+from fleetgauge.sources.schemas import TableSchema
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.store import Store
 
@@ -37,22 +45,23 @@ _NAMED_DATABASE = [*DATABASE, "database_name"]
 _NAMED_INDEX = [*DATABASE, *INDEX_NAME, "index_id"]
 
 
-def take_over(store: Store, exports: Exports, server_tables: DataFrame) -> None:
+def take_over_indexes(store: Store, exports: Exports, server_tables: DataFrame) -> None:
     """Merge servers' own history rows, each with a ``server_id`` added, into the index history.
 
     A server is taken over once; its rows are ignored when offered again. Rows that break a not-null rule go to
     ``rejected_imports``. A server's own checks add to those of captures, so the order of import and loads is free.
     """
     with store.change() as change:
-        offered = conform(server_tables).join(change.before.read(IMPORTED_SERVERS), "server_id", "anti").distinct()
-        checked = materialize(offered.withColumn("null_columns", null_columns(INDEX_HISTORY.schema.required)))
+        offered = conform(server_tables, INDEX_HISTORY.schema).distinct()
+        new = offered.join(change.before.read(IMPORTED_SERVERS), "server_id", "anti")
+        checked = materialize(new.withColumn("null_columns", null_columns(INDEX_HISTORY.schema.required)))
         servers = checked.groupBy("server_id").agg(
             F.count("*").alias("rows_offered"), F.max("date_last_checked").alias("date_last_checked")
         )
         servers = change.append(IMPORTED_SERVERS, servers)
         if not change.changed_weeks(IMPORTED_SERVERS):
             return
-        accepted = rekey(checked.where("null_columns = ''"), exports.focus(servers.select("server_id")))
+        accepted = rekey(checked.where("null_columns = ''"), exports.refreshed().focus(servers.select("server_id")))
         run_together(
             store.spark,
             lambda: change.upsert(INDEX_HISTORY, accepted, merge_history),
@@ -60,15 +69,36 @@ def take_over(store: Store, exports: Exports, server_tables: DataFrame) -> None:
         )
 
 
-def conform(server_tables: DataFrame) -> DataFrame:
-    """Servers' rows in the history's column names, order and types, still with the servers' own digests."""
+def take_over_files(store: Store, server_tables: DataFrame) -> None:
+    """Append servers' own file history rows, each with a ``server_id`` added, unless they are stored already.
+
+    Rows that break a not-null rule go to ``rejected_file_imports``.
+    """
+    schema = FILE_HISTORY.schema
+    with store.change() as change:
+        offered = conform(server_tables.withColumn("load_run", F.lit(change.after.version)), schema)
+        checked = materialize(offered.withColumn("null_columns", null_columns(schema.required)))
+        whole, broken = checked.where("null_columns = ''"), checked.where("null_columns != ''")
+        stored = change.before.read(FILE_HISTORY, FILE_HISTORY.weeks_of(whole))
+        accepted = join_large(without_copies(whole, schema.key), stored, schema.key, "anti")
+        rejected = not_among(broken.distinct(), change.before.read(REJECTED_FILE_IMPORTS), FILE_METRICS)
+        run_together(
+            store.spark,
+            lambda: change.append(FILE_HISTORY, accepted),
+            lambda: change.append(REJECTED_FILE_IMPORTS, rejected),
+        )
+
+
+def conform(server_tables: DataFrame, schema: TableSchema) -> DataFrame:
+    """Servers' rows in a history's column names, order and types. Their own digests become hexadecimal text."""
     given = {_folded(name): name for name in server_tables.columns}
-    sources = {name: given.get(_folded(SERVER_COLUMN_NAMES.get(name, name))) for name in INDEX_HISTORY.schema.columns}
+    sources = {name: given.get(_folded(SERVER_COLUMN_NAMES.get(name, name))) for name in schema.columns}
     if missing := [name for name, source in sources.items() if source is None]:
         raise ExportError(f"the history tables have no column for {', '.join(missing)}")
-    renamed = server_tables.select(*sources.values()).toDF(*sources).withColumn("index_hash", F.hex("index_hash"))
-    typed = renamed.select(*(F.col(name).cast(data_type) for name, data_type in INDEX_HISTORY.schema.types.items()))
-    return typed.fillna(0, "index_metrics_checks")
+    conversions = {"index_hash": F.hex, "index_metrics_checks": F.zeroifnull}
+    return server_tables.select(
+        *(conversions.get(name, F.col)(sources[name]).cast(kind).alias(name) for name, kind in schema.types.items())
+    )
 
 
 def rekey(rows: DataFrame, exports: Exports) -> DataFrame:

@@ -34,6 +34,12 @@ def join_crowded(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return join_large(rows, lookup.hint("rebalance"), on, how)
 
 
+def not_among(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key another large table does not hold. Keys compare as structs, in which null equals null."""
+    held_keys = held.select(F.struct(*key).alias("_held_key")).hint("merge")
+    return rows.join(held_keys, F.struct(*key) == F.col("_held_key"), "anti")
+
+
 def join_counted(
     rows: DataFrame, lookup: DataFrame, lookup_count: int, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,10 +12,9 @@ from functools import cached_property, partial
 from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import moment
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import fits_broadcast, join_counted
 from fleetgauge.operators.ranking import first_per, without_copies
@@ -55,10 +54,10 @@ def in_newest_capture(rows: DataFrame, time: str, captures: DataFrame) -> DataFr
     return rows.join(newest, newest.columns, "semi")
 
 
-def _within(rows: DataFrame, since: Column, until: Column) -> DataFrame:
+def _within(rows: DataFrame, since: datetime, until: datetime) -> DataFrame:
     if CAPTURE_DAY in rows.columns:
-        rows = rows.where(F.col(CAPTURE_DAY).between(F.to_date(since), F.to_date(until)))
-    return rows.where(F.col("captured_at").between(since, until))
+        rows = rows.where(f"{CAPTURE_DAY} BETWEEN DATE '{since.date()}' AND DATE '{until.date()}'")
+    return rows.where(f"captured_at BETWEEN TIMESTAMP_NTZ '{since}' AND TIMESTAMP_NTZ '{until}'")
 
 
 @dataclass(frozen=True, eq=False)
@@ -115,7 +114,7 @@ class Exports:
         schema = EXPORT_SCHEMAS[table]
         rows = self.spark.read.schema(schema.ddl).parquet(self.path(table))
         if self.since and "captured_at" in schema.columns:
-            rows = _within(rows, moment(self.since), moment(self.until))
+            rows = _within(rows, self.since, self.until)
         rows = rows.drop(CAPTURE_DAY)
         for keys in reversed(self.key_filters):
             if set(keys.rows.columns) <= set(schema.columns):

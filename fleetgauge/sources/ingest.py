@@ -3,7 +3,6 @@
 Landed tables are partitioned by capture day. Land ``server_info`` last, because its rows declare captures complete.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 from uuid import uuid4
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
+from fleetgauge.operators.joins import not_among
 from fleetgauge.operators.ranking import without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import CAPTURE_DAY, ExportError, Exports
@@ -113,7 +113,7 @@ def land(landing: Exports, table: str, rows: DataFrame) -> None:
     new = without_copies(rows, key)
     if stored:
         overlap = landing.focus(rows.select(CAPTURE).distinct()) if is_captured else landing
-        new = _not_among(new, overlap.raw(table), key)
+        new = not_among(new, overlap.raw(table), key)
     by_day = [CAPTURE_DAY] if is_captured and (CAPTURE_DAY in stored or not stored) else []
     if by_day:
         new = new.withColumn(CAPTURE_DAY, F.to_date("captured_at")).hint("rebalance", CAPTURE_DAY)
@@ -123,16 +123,10 @@ def land(landing: Exports, table: str, rows: DataFrame) -> None:
 def _set_aside(landing: Exports, lines: DataFrame) -> None:
     path, new = landing.path(UNREADABLE_LINES), lines.distinct()
     if landing.has(UNREADABLE_LINES):
-        new = _not_among(new, landing.spark.read.schema(lines.schema).parquet(path), lines.columns)
+        new = not_among(new, landing.spark.read.schema(lines.schema).parquet(path), lines.columns)
     new.write.mode("append").parquet(path)
 
 
-def _not_among(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys are compared as structs, in which null equals null."""
-    held_keys = held.select(F.struct(*key).alias("held_key")).hint("merge")
-    return rows.join(held_keys, F.struct(*key) == F.col("held_key"), "anti")
-
-
 def with_completeness(landed: DataFrame, exports: Exports) -> DataFrame:
     """Add ``is_complete``: whether ``exports`` announce a landed row's capture.
 

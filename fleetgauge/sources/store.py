@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import week_of
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import TableSchema
-from fleetgauge.sources.scratch import materialize, scratch_folder
+from fleetgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -222,9 +222,13 @@ class Store:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Make a change that is committed when the block ends without an error."""
+        """Make a change that is committed when the block ends without an error.
+
+        Scratch tables made within the block end with it, so a job that runs for good collects none.
+        """
         change = Change(self.snapshot())
-        yield change
+        with scratch_scope():
+            yield change
         change.commit()
 
     def unused_folders(self, keep_versions: int = 7) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
-from fleetgauge.operators.joins import join_counted
+from fleetgauge.operators.joins import fits_broadcast, join_counted, join_crowded
 from fleetgauge.operators.presence import BLOCK_SIZE, condense
 from fleetgauge.sources.counts import Counts
 
@@ -39,7 +39,7 @@ class Timeline:
 
         Where little repeats, rows are shuffled straight by ``next_key``, so that a join on it needs no other shuffle.
         """
-        marked = join_counted(rows, self._bits, self._count, CAPTURE)
+        marked = self._with_bits(rows)
         if next_key and not self.repeats:
             marked = marked.repartition(*next_key, "block")
         return condense(marked, without=["captured_at"])
@@ -63,7 +63,25 @@ class Timeline:
             .selectExpr("*", "array_min(seen_at) AS first_seen", "array_max(seen_at) AS last_seen")
         )
 
-    def expand(self, rows: DataFrame) -> DataFrame:
-        """Repeat each condensed row for each of its captures, with that capture's columns."""
-        captures = self._captures.withColumnRenamed("seen", "bit")
-        return join_counted(rows, captures, self._count, _BLOCK).where("(seen & bit) != 0").drop("block", "seen", "bit")
+    def expand(self, rows: DataFrame, by_uptime: bool = False) -> DataFrame:
+        """Repeat each condensed row for each of its captures, with that capture's ``captured_at``."""
+        return self.dated(rows, by_uptime).selectExpr(
+            "* EXCEPT (block, seen, seen_at, first_seen, last_seen)", "explode(seen_at) AS captured_at"
+        )
+
+    def _with_bits(self, rows: DataFrame) -> DataFrame:
+        """Add the ``block`` and ``seen`` of each row's capture.
+
+        With too many captures to broadcast, rows are shuffled by server rather than by capture. That brings a row's
+        repeats into one task, where they collapse before the next shuffle. The join is on a copy of the server's id:
+        if that next step could reuse the join's partitioning, adaptive execution would not split a giant server.
+        """
+        if fits_broadcast(self._count):
+            return rows.join(F.broadcast(self._bits), CAPTURE)
+        times = F.expr("sort_array(collect_list(captured_at)) AS times")
+        blocks = self._bits.groupBy(_BLOCK).agg(times).withColumnRenamed("server_id", "owner")
+        return (
+            join_crowded(rows.withColumn("owner", F.col("server_id")), blocks, ["owner"])
+            .where("captured_at BETWEEN times[0] AND element_at(times, -1) AND array_contains(times, captured_at)")
+            .selectExpr("* EXCEPT (owner, times)", "shiftleft(1L, int(array_position(times, captured_at)) - 1) AS seen")
+        )

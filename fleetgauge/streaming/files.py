@@ -1,7 +1,5 @@
 """Watching file space from streams of ``database_files`` and ``master_files``, without waiting for whole captures."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -44,7 +42,7 @@ FILE_GROWTH_EVENTS = StoredTable(
     "captured_at",
 )
 
-# What has arrived of each captured file: its sizes, its path or both.
+# What has arrived of each captured file: its sizes if they are low, its path, or both.
 FILE_PAIRS = StoredTable(
     "file_pairs",
     TableSchema(
@@ -119,9 +117,8 @@ def _pair_up(halves: DataFrame) -> DataFrame:
     return halves.groupBy(CAPTURED_FILE).agg(*known)
 
 
-def _alerts(pairs: DataFrame, min_percent_free: float) -> DataFrame:
-    is_low = (F.col("size_pages") > 0) & (F.col("free_pages") * 100 < F.col("size_pages") * min_percent_free)
-    low = pairs.where(is_low & F.col("has_path")).withColumn("alert_day", F.to_date("captured_at"))
+def _alerts(pairs: DataFrame) -> DataFrame:
+    low = pairs.where("has_path AND size_pages IS NOT NULL").withColumn("alert_day", F.to_date("captured_at"))
     return first_per(low, [*FILE, "alert_day"], "captured_at").withColumnRenamed("captured_at", "first_low_at")
 
 
@@ -129,12 +126,12 @@ def low_space_alerts_writer(
     files: DataFrame, paths: DataFrame, store: Store, min_percent_free: float = 10
 ) -> DataStreamWriter:
     """Keep one alert per file and day with too little free space, raised once both its sizes and its path are in."""
-    halves = files.select(*CAPTURED_FILE, "size_pages", free_pages().alias("free_pages")).unionByName(
-        paths.selectExpr(*CAPTURED_FILE, "true AS has_path", "physical_name AS file_location"), allowMissingColumns=True
-    )
+    is_low = (F.col("size_pages") > 0) & (free_pages() * 100 < F.col("size_pages") * min_percent_free)
+    sizes = files.where(is_low).select(*CAPTURED_FILE, "size_pages", free_pages().alias("free_pages"))
+    locations = paths.selectExpr(*CAPTURED_FILE, "true AS has_path", "physical_name AS file_location")
 
     def stage(change: Change, batch: DataFrame) -> None:
         change.upsert(FILE_PAIRS, _pair_up(batch), _pair_up)
-        change.derive(LOW_SPACE_ALERTS, FILE_PAIRS, partial(_alerts, min_percent_free=min_percent_free))
+        change.derive(LOW_SPACE_ALERTS, FILE_PAIRS, _alerts)
 
-    return into_store(halves, store, stage)
+    return into_store(sizes.unionByName(locations, allowMissingColumns=True), store, stage)

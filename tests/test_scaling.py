@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import all_databases
 from fleetgauge.catalog.definitions import table_indexes
-from fleetgauge.history.records import unmeasured_index_history
+from fleetgauge.history.records import index_history, unmeasured_index_history
 from fleetgauge.operators import joins
 from fleetgauge.plans import catalog, design, named_queries, reports, storage, usage
 from fleetgauge.plans.specifications import specification
+from fleetgauge.sources import timeline
 from fleetgauge.sources.exports import Exports
 from tests.comparison import assert_matches_sql, plan_of
 
@@ -32,18 +33,31 @@ def test_a_crowded_key_is_split_even_when_joined_to_its_own_aggregate(spark, con
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_giant_database_is_split_over_tasks(fleet, configure):
-    configure(TINY_SKEW)
+@pytest.fixture
+def giant(fleet, configure) -> Exports:
+    """One server with one database of 100,000 tables."""
+    configure({**TINY_SKEW, "spark.sql.files.maxPartitionBytes": "1m"})
     fleet.capture(1).database().table(object_id=0).index()
     exports = fleet.export()
     for table in ("db_objects", "db_indexes"):
         more = exports.raw(table).withColumn("object_id", F.expr("explode(sequence(1L, 99999L))"))
-        more.write.mode("append").parquet(exports.path(table))
-    indexes = table_indexes(exports, all_databases(exports)).select("database_name")
+        more.repartition(4).write.mode("append").parquet(exports.path(table))
+    return exports
+
+
+def test_a_giant_database_is_split_over_tasks(giant):
+    indexes = table_indexes(giant, all_databases(giant)).select("database_name")
     assert len(indexes.collect()) == 100_000
     assert "skew=true" in plan_of(indexes)
 
 
+def test_a_giant_server_is_split_over_tasks_when_captures_are_too_many_to_broadcast(giant, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    tables = giant.timeline.condense(giant.raw("db_objects")).select("seen")
+    assert len(tables.collect()) == 100_000
+    assert "skew=true" in plan_of(tables)
+
+
 def test_scans_read_only_the_chosen_time_span_and_the_needed_columns(spark, mixed_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     plan = plan_of(design.fleet_index_verdicts(spark, mixed_folder))
@@ -100,6 +114,30 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, mixed_folder,
     assert "Broadcast" not in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "database_lifecycle_events",
+        "file_setting_history",
+        "index_definition_history",
+        "index_lifecycle_events",
+        "index_lineage",
+        "index_rollback_plan",
+        "index_usage_with_totals",
+    ],
+)
+def test_results_are_the_same_when_a_history_spans_many_blocks(spark, mixed_folder, monkeypatch, name):
+    monkeypatch.setattr(timeline, "BLOCK_SIZE", 3)
+    assert assert_matches_sql(named_queries()[name](spark, mixed_folder), specification(name), mixed_folder) > 0
+
+
+def test_the_plan_for_a_single_night_gives_the_same_history(spark, mixed_folder, monkeypatch):
+    monkeypatch.setattr(timeline, "MIN_REPEATS", 1000)
+    history = index_history(Exports(spark, mixed_folder))
+    assert "table_columns" in str(history.inputFiles())
+    assert assert_matches_sql(history, specification("index_history"), mixed_folder) > 0
+
+
 def test_no_captures_give_no_rows(spark, mixed_folder):
     exports = Exports(spark, mixed_folder)
     assert exports.of_captures(exports.captures().limit(0)).clean("db_indexes").isEmpty()

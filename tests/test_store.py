@@ -120,6 +120,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, seen):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_a_change_removes_its_own_scratch_tables_and_no_others(store, seen):
+    earlier = materialize(seen(a=JANUARY))
+    with store.change() as change:
+        own = materialize(earlier)
+        (own_file,) = own.inputFiles()
+        change.append(SEEN, own)
+    assert not Path(own_file.removeprefix("file:")).exists()
+    assert rows_of(store.read(SEEN)) == rows_of(earlier) == [("a", JANUARY)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"

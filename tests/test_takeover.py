@@ -3,8 +3,8 @@
 import pytest
 
 from fleetgauge.history import loads, reports
-from fleetgauge.history.tables import INDEX_HISTORY, REJECTED_IMPORTS
-from fleetgauge.history.takeover import SERVER_COLUMN_NAMES, conform, take_over
+from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, REJECTED_FILE_IMPORTS, REJECTED_IMPORTS
+from fleetgauge.history.takeover import SERVER_COLUMN_NAMES, conform, take_over_files, take_over_indexes
 from fleetgauge.sources.exports import ExportError
 from fleetgauge.sources.store import Store
 from tests.comparison import rows_of
@@ -56,9 +56,9 @@ def taken_over(spark, tmp_path_factory) -> Store:
         own_row(-40, -35, seeks=1, schema_name=None),
     )
     exports = fleet.export()
-    take_over(store, exports, own)
+    take_over_indexes(store, exports, own)
     loads.load_all_indexes(store, exports)
-    take_over(store, exports, own)
+    take_over_indexes(store, exports, own)
     return store
 
 
@@ -82,4 +82,18 @@ def test_a_server_is_taken_over_once(taken_over):
 
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ExportError, match="row_count, user_seeks"):
-        conform(own_table(spark).drop("Rows", "UserSeeks"))
+        conform(own_table(spark).drop("Rows", "UserSeeks"), INDEX_HISTORY.schema)
+
+
+def test_file_rows_join_the_loaded_ones_once(spark, fleet, store):
+    file = {"server_id": 1, "database_id": 5, "file_id": 1, "file_location": "D:", "is_read_only": 0}
+    names = [(-9, "own"), (-9, "own"), (-8, None), (1, "also captured")]
+    schema = FILE_HISTORY.schema.ddl.replace("boolean", "int").replace("load_run", "id")
+    own = spark.createDataFrame([{**file, "capture_date": day(at), "file_name": name} for at, name in names], schema)
+    fleet.capture(1).database().file()
+    loads.load_all_files(store, fleet.export())
+    for _ in range(2):
+        take_over_files(store, own.toDF(*(name.title().replace("_", "") for name in own.columns)))
+    assert rows_of(store.read(FILE_HISTORY), "capture_date", "file_name") == [(day(-9), "own"), (day(1), "data")]
+    assert rows_of(store.read(REJECTED_FILE_IMPORTS), "capture_date", "null_columns") == [(day(-8), "file_name")]
+    assert store.versions() == [1, 2]
