@@ -51,7 +51,7 @@ class Job(argparse.Namespace):
     @cached_property
     def spark(self) -> SparkSession:
         """The session, started on first use."""
-        return build_session()
+        return build_session(settings=dict(self.settings))
 
     @cached_property
     def exports(self) -> Exports:
@@ -168,8 +168,14 @@ def _query(job: Job) -> None:
     job.deliver(named_queries()[job.name](job.spark, job.export_folder, **job.parameters))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetgauge", description=__doc__)
+    parser.add_argument("--set", dest="settings", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Job], None], *arguments: str, **details: dict) -> argparse.ArgumentParser:

@@ -154,14 +154,19 @@ def stage_files(change: Change, exports: Exports, select: Selection, is_whole: b
     A captured database is loaded all at once, so any stored or quarantined file of it shows that it is done.
     """
     exports = exports.refreshed()
+    change.create(FILE_HISTORY)
+    if not exports.has_captures():
+        return
     stored = _in_span(change.before, FILE_HISTORY, exports).withColumnRenamed("capture_date", "captured_at")
     set_aside = _in_span(change.before, QUARANTINE, exports).where("history_name = 'file'")
     done = stored.select(CAPTURED_DATABASE).union(set_aside.select(CAPTURED_DATABASE)).distinct()
-    pending = join_large(select(exports), done, CAPTURED_DATABASE, "anti")
+    databases = select(exports)
+    pending = join_large(databases, done, CAPTURED_DATABASE, "anti")
+    focused = exports if is_whole else exports.focus(databases.select(DATABASE).distinct())
     load_run = F.lit(change.after.version)
     run_together(
         exports.spark,
-        lambda: change.append(FILE_HISTORY, records.file_history(exports, pending).withColumn("load_run", load_run)),
+        lambda: change.append(FILE_HISTORY, records.file_history(focused, pending).withColumn("load_run", load_run)),
         lambda: change.append(QUARANTINE, records.rejected_files(exports, pending)),
         lambda: _record_captures(change, exports, "file", is_whole),
     )
@@ -173,7 +178,9 @@ def stage_all_indexes(change: Change, exports: Exports, exclude: Collection[str]
 
 
 def stage_all_files(change: Change, exports: Exports) -> None:
-    """The fleet's file load as part of a larger change."""
+    """The fleet's file load as part of a larger change. Offered all captures, it reads only the days of new ones."""
+    if not exports.chosen and change.before.folders(LOADED_CAPTURES):
+        exports = exports.of_captures(pending_captures(change.before, exports.refreshed(), "file"))
     stage_files(change, exports, catalog.online_databases, is_whole=True)
 
 

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     # default cache holds, and adaptive execution numbers them differently each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Streams keep state for every file of the fleet, which the default provider would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Adaptive execution describes the whole plan anew after every stage, even with the web page off.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows the building of wide plans.

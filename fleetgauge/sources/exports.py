@@ -67,6 +67,10 @@ class Exports:
     Make one from a session and a folder. It keeps to the captures that were complete when it first needed them, so
     that all parts of a job agree while more arrive; ``refreshed`` looks again.
 
+    Cleaning costs a shuffle or a join, so a job asks for no more than it needs: ``raw`` does none, ``distinct``
+    drops copies, ``complete`` drops broken captures and ``clean`` does both. So does ``timeline.condense``, which is
+    the cheapest for columns that seldom change.
+
     ``of_captures``, ``focus`` and ``restrict`` return narrowed copies. In these, ``chosen`` stands in for
     ``server_info``, and scans read only the span ``since`` to ``until`` and the rows that match the last of the
     ``key_filters`` whose columns the table has.

@@ -29,7 +29,10 @@ COLLECTION_HEALTH = StoredTable(
 
 
 def restart_events_writer(announcements: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep one event per observed restart. A late capture that reveals an uptime corrects the next one's event."""
+    """Keep one event per observed restart. A late capture that reveals an uptime corrects the next one's event.
+
+    There is one row per restart rather than per capture, so each batch can afford to write them all anew.
+    """
     uptimes = announcements.groupBy(UPTIME).agg(
         F.min("captured_at").alias("first_capture"), F.min("exported_at").alias("noticed_at")
     )

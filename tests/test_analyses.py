@@ -1,6 +1,7 @@
 """Analyses on small fleets whose answers can be worked out by hand."""
 
 from itertools import product
+from random import Random
 
 import pytest
 
@@ -139,6 +140,37 @@ def test_consolidation_widens_the_longest_index_and_drops_its_prefixes(fleet):
     assert steps["READ"].statement is None
 
 
+def test_consolidation_serves_every_read_and_leaves_nothing_to_merge(fleet):
+    random, database, indexes = Random(4), fleet.capture(1).database(), {}
+    for object_id in range(25):
+        table = database.table(f"it's] {object_id}", object_id)
+        for index_id in range(2, 10):
+            indexes[object_id, index_id] = {
+                "keys": "".join(random.sample("abc", random.randint(1, 3))),
+                "includes": random.sample("def", random.randint(0, 2)),
+                "filter_definition": random.choice([None, None, None, "([a]>(0))"]),
+                "is_unique": random.random() < 0.2,
+            }
+            table.index(f"IX{index_id}", index_id, user_seeks=random.randrange(3), **indexes[object_id, index_id])
+    for rows in fleet.rows.values():
+        rows += random.sample(rows, len(rows) // 3)
+    steps = {(step.object_id, step.index_id): step for step in redundancy.consolidation_plan(fleet.export()).collect()}
+    dropped = {key for key, step in steps.items() if step.plan_action == "drop"}
+
+    def can_replace(kept: tuple, other: tuple) -> bool:
+        wide, narrow = indexes[kept], indexes[other]
+        same_rows = kept[0] == other[0] and wide["filter_definition"] == narrow["filter_definition"]
+        return kept != other and same_rows and wide["keys"].startswith(narrow["keys"]) and not narrow["is_unique"]
+
+    for key in dropped:
+        kept = (key[0], steps[key].kept_index_id)
+        lacking = set(indexes[key]["includes"]) - set(indexes[kept]["includes"])
+        assert kept not in dropped and can_replace(kept, key)
+        assert all(f"[{column}]" in steps[kept].statement for column in lacking)
+    assert dropped
+    assert not [pair for pair in product(indexes.keys() - dropped, repeat=2) if can_replace(*pair)]
+
+
 def test_families_chain_releases_that_share_half_their_tables(fleet):
     for server, tables in enumerate(["abc", "BCD", "cde", "axy"], start=1):
         database = fleet.capture(1, server=server).database(f"Customer{server}")

@@ -51,6 +51,12 @@ def test_a_named_query_takes_parameters(spark, fleet, tmp_path, capsys):
     assert "autogrowth_projection: The autogrowths" in capsys.readouterr().out
 
 
+def test_spark_settings_can_be_overridden(spark, store, configure):
+    configure({"spark.sql.ui.explainMode": "simple"})
+    main(["--set", "spark.sql.ui.explainMode=formatted", "unused-folders", store.path])
+    assert spark.conf.get("spark.sql.ui.explainMode") == "formatted"
+
+
 def test_missing_exports_end_with_a_message(store, tmp_path):
     with pytest.raises(SystemExit, match="table server_info is missing"):
         main(["load-files", str(tmp_path), store.path])

@@ -14,8 +14,13 @@ PREDICTIONS = {
 }
 
 
-def test_fullness_quantiles_are_within_half_a_percent_in_rank(spark, samples):
-    folder = str(samples / "sf0.1")
+@pytest.fixture(params=["large", "awkward"])
+def folder(request, samples, mixed_folder) -> str:
+    """A fleet that is large enough to make sketches estimate, and a small one full of odd rows."""
+    return str(samples / "sf0.1") if request.param == "large" else mixed_folder
+
+
+def test_fullness_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     exact = duckdb_over(folder).sql(
         """SELECT captured_at::DATE, type_desc, list(space_used / size_pages)
         FROM (SELECT DISTINCT * FROM database_files) SEMI JOIN server_info USING (server_id, captured_at)
@@ -33,8 +38,7 @@ def test_fullness_quantiles_are_within_half_a_percent_in_rank(spark, samples):
             assert (values <= estimate).sum() >= (share - 0.005) * len(values) - 1
 
 
-def test_indexes_read_are_within_five_percent(spark, samples):
-    folder = str(samples / "sf0.1")
+def test_indexes_read_are_within_five_percent(spark, folder):
     exact = duckdb_over(folder).sql(
         """SELECT date_trunc('week', read_at)::DATE AS week_start, server_id,
                   count(DISTINCT (server_id, database_id, object_id, index_id))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from fleetgauge.history import loads
 from fleetgauge.history.nightly import run_collection
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY
 from fleetgauge.sources.exports import ExportError, Exports
@@ -123,23 +124,34 @@ def test_unreadable_json_lines_are_set_aside_as_they_came(landing, tmp_path):
         assert rows_of(set_aside, "table_name", "line") == [("master_files", line) for line in sorted(broken)]
 
 
-def test_a_nightly_run_on_landed_tables_opens_only_the_new_days(spark, fleet, landing, store):
+@pytest.mark.parametrize("is_scheduled", [True, False], ids=["nightly", "by hand"])
+def test_a_second_load_of_landed_tables_opens_only_the_new_days(spark, fleet, landing, store, is_scheduled):
     for at in (1, 2):
-        fleet.capture(at).database().file().table().index(user_seeks=at)
+        fleet.capture(at).restore("Shop", day(0)).database().file().table().index(user_seeks=at)
     delivered = fleet.export()
     for table in CAPTURED_TABLES:
         ingest_parquet(landing, table, delivered.path(table))
     run_collection(spark, landing.folder, store.path, day(1))
+    # A load by hand also looks for databases that an earlier one excluded, so it reads their two small tables whole.
+    read_whole = {"server_info"} if is_scheduled else {"server_info", "server_databases", "restore_history"}
     # The first day's files are deliberately overwritten with made-up bytes, so that opening one would fail.
-    older = [path for path in Path(landing.folder).glob("*/*=2024-02-01/*.parquet") if "server_info" not in str(path)]
-    for path in older:
-        path.write_bytes(b"not Parquet")
-    run_collection(spark, landing.folder, store.path, day(2))
-    assert len(older) == 9
+    for table in set(CAPTURED_TABLES) - read_whole:
+        (older,) = Path(landing.path(table)).glob("*=2024-02-01/*.parquet")
+        older.write_bytes(b"not Parquet")
+    if is_scheduled:
+        run_collection(spark, landing.folder, store.path, day(2))
+    else:
+        loads.load_all_indexes(store, landing)
+        loads.load_all_files(store, landing)
     assert rows_of(store.read(INDEX_HISTORY), "user_seeks", "index_metrics_checks") == [(2, 2)]
     assert store.read(FILE_HISTORY).count() == 2
 
 
+def test_a_table_that_landed_without_rows_is_usable(landing, tmp_path):
+    assert ingest_csv(landing, "master_files", write_lines(tmp_path / "a.csv", HEADER)).isEmpty()
+    landing.check("master_files")
+
+
 def test_a_column_that_only_the_newest_day_lacks_is_noticed(landing, tmp_path):
     landed = ingest_csv(landing, "master_files", write_lines(tmp_path / "a.csv", HEADER, csv_line(1, "a")))
     landing.check("master_files")

@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives the columns, types and rows of that SQL, with a plan that scales."""
 
+from pathlib import Path
+
 import pytest
 
 from fleetgauge.history.loads import stage_fleet
@@ -53,3 +55,8 @@ def loaded(spark, mixed_folder, tmp_path_factory) -> Snapshot:
 @pytest.mark.parametrize("name", STORE_QUERIES)
 def test_a_store_gives_the_same_answer_as_the_exports(loaded, mixed_folder, name):
     assert assert_matches_sql(query_store(loaded, name), specification(name), mixed_folder) > 0
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in documented] == []
