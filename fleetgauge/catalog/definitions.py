@@ -46,20 +46,21 @@ def with_column_lists(indexes: DataFrame, exports: Exports) -> DataFrame:
     """Add ``key_columns`` like ``[a] ASC, [b] DESC`` and ``included_columns`` like ``[c], [d]``; null if empty."""
     condense, column = exports.timeline.condense, [*TABLE, "column_id"]
     names = condense(exports.raw("table_columns").where("column_name IS NOT NULL"), next_key=column)
-    direction = F.expr("CASE WHEN is_included_column THEN '' WHEN is_descending_key THEN ' DESC' ELSE ' ASC' END")
-    text = F.concat(bracketed("column_name"), direction).alias("text")
-    members = join_present(condense(exports.raw("index_columns"), next_key=column), names, column).select(
-        *INDEX, "block", "key_ordinal", "index_column_id", "is_included_column", text, "seen"
+    name, is_included = bracketed("column_name"), F.col("is_included_column")
+    entries = {
+        "key_columns": F.when(~is_included, F.concat(name, F.expr("if(is_descending_key, ' DESC', ' ASC')"))),
+        "included_columns": F.when(is_included, name),
+    }
+    members = (
+        join_present(condense(exports.raw("index_columns"), next_key=column), names, column)
+        .withColumns(entries)
+        .selectExpr(*INDEX, "block", "key_ordinal", "index_column_id", *entries, "seen")
     )
     lists = gather(members, INDEX, "members").selectExpr(
-        "* EXCEPT (members)",
-        "array_join(filter(members, member -> NOT member.is_included_column).text, ', ') AS key_columns",
-        "array_join(filter(members, member -> member.is_included_column).text, ', ') AS included_columns",
-    )
-    is_listed = has_column_lists()
-    return join_present(indexes, lists, INDEX, "left").withColumns(
-        {name: F.when(is_listed, F.expr(f"nullif({name}, '')")) for name in ("key_columns", "included_columns")}
+        "* EXCEPT (members)", *(f"nullif(array_join(members.{kind}, ', '), '') AS {kind}" for kind in entries)
     )
+    listed = join_present(indexes, lists, INDEX, "left")
+    return listed.withColumns({kind: F.when(has_column_lists(), F.col(kind)) for kind in entries})
 
 
 def is_own_table() -> Column:
