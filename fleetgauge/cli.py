@@ -67,6 +67,12 @@ class Job(argparse.Namespace):
         """An export table as a stream."""
         return feeds.read_feed(self.spark, table, self.exports.path(table))
 
+    def check_parameters(self, query: Callable[..., DataFrame]) -> None:
+        """End the command if ``parameters`` holds a name that is not among the query's optional arguments."""
+        known = [name for name, one in inspect.signature(query).parameters.items() if one.default is not one.empty]
+        if unknown := ", ".join(sorted(self.parameters.keys() - set(known))):
+            raise SystemExit(f"fleetgauge: {self.name} has no parameter {unknown}; it has {', '.join(known) or 'none'}")
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the new folder ``output``, or else print its first rows."""
         if self.output:
@@ -126,6 +132,8 @@ def _stream(job: Job) -> None:
 
 def _report(job: Job) -> None:
     """Read a standing report, an analysis of the file history or any stored table from a store."""
+    if job.name in STORE_QUERIES:
+        job.check_parameters(STORE_QUERIES[job.name][0])
     job.deliver(query_store(job.store.snapshot(job.version), job.name, **job.parameters))
 
 
@@ -165,7 +173,9 @@ def _queries(_job: Job) -> None:
 
 def _query(job: Job) -> None:
     """Run a named query over a folder of exports."""
-    job.deliver(named_queries()[job.name](job.spark, job.export_folder, **job.parameters))
+    query = named_queries()[job.name]
+    job.check_parameters(query)
+    job.deliver(query(job.spark, job.export_folder, **job.parameters))
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -51,6 +51,12 @@ def test_a_named_query_takes_parameters(spark, fleet, tmp_path, capsys):
     assert "autogrowth_projection: The autogrowths" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["query", "report"])
+def test_an_unknown_parameter_ends_with_the_known_ones(tmp_path, command):
+    with pytest.raises(SystemExit, match="no parameter percent; it has min_percent_free"):
+        main([command, "low_space_episodes", str(tmp_path), "--parameters", '{"percent": 5}'])
+
+
 def test_spark_settings_can_be_overridden(spark, store, configure):
     configure({"spark.sql.ui.explainMode": "simple"})
     main(["--set", "spark.sql.ui.explainMode=formatted", "unused-folders", store.path])
