@@ -68,7 +68,7 @@ def dropped_indexes(exports: Exports) -> DataFrame:
     names = exports.complete("db_indexes").groupBy(name).agg(F.max("captured_at").alias("name_seen"))
     tables = names.groupBy(TABLE).agg(F.max("name_seen").alias("table_seen"))
     databases = names.groupBy(DATABASE).agg(F.max("name_seen").alias("last_visit"))
-    vanished = join_large(join_crowded(names, databases, DATABASE).where("name_seen < last_visit"), tables, TABLE)
+    vanished = join_crowded(join_crowded(names, databases, DATABASE).where("name_seen < last_visit"), tables, TABLE)
     newest = first_per(exports.timeline.dated(_statements(exports)), name, F.desc("last_seen"), "index_id")
     return join_large(newest, vanished, name).select(
         *name,

@@ -112,9 +112,12 @@ def change_impact(events: DataFrame, usage: DataFrame, window_days: float = 7) -
     def rate(within: Column) -> Column:
         return F.sum(F.when(within, F.col("read_count"))) / F.sum(F.when(within, F.col("interval_days")))
 
+    event = [f"change.{name}" for name in [*INDEX, "captured_at", "event_type"]]
+    # Repartitioning by event lets adaptive execution split a table with very many changes in the join.
     return (
         changes.join(base.hint("merge"), [*same_table, is_near], "left")
-        .groupBy(*(f"change.{name}" for name in [*INDEX, "captured_at", "event_type"]))
+        .repartition(*event)
+        .groupBy(event)
         .agg(
             *(F.count_if(within).alias(f"captures_{side}") for side, within in sides.items()),
             *(rate(within).alias(f"base_reads_{side}") for side, within in sides.items()),
