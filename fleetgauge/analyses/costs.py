@@ -25,7 +25,7 @@ def table_profile(exports: Exports) -> DataFrame:
     Pass one capture per server.
     """
     sizes = (
-        by_index(exports.raw("index_partitions"))
+        by_index(exports.raw("index_partitions", allow_floods=False))
         .groupBy(CAPTURED_INDEX)
         .agg(F.sum("row_count").alias("rows"), F.sum("used_page_count").alias("pages"))
     )
@@ -55,7 +55,7 @@ def table_growth(exports: Exports) -> DataFrame:
     Dropped tables stay, under their last name.
     """
     sizes = (
-        by_index(exports.complete("index_partitions"))
+        by_index(exports.complete("index_partitions", allow_floods=False))
         .groupBy(CAPTURED_TABLE)
         .agg(F.expr("sum(if(index_id < 2, row_count, NULL)) AS rows"), F.sum("used_page_count").alias("pages"))
     )
@@ -79,7 +79,7 @@ def table_growth(exports: Exports) -> DataFrame:
 def partition_skew(exports: Exports) -> DataFrame:
     """How unevenly rows are spread over each index with several partitions. Pass one capture per server."""
     partitions = (
-        by_index(exports.complete("index_partitions"))
+        by_index(exports.complete("index_partitions", allow_floods=False))
         .groupBy(*CAPTURED_INDEX, "partition_number")
         .agg(
             F.zeroifnull(F.sum("row_count")).alias("rows"),

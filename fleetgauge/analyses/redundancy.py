@@ -17,6 +17,7 @@ from fleetgauge.sources.scratch import materialize
 
 _SHAPE = [*TABLE, "shape"]
 _ACCESS = [*TABLE, "access"]
+_FEATURE = [*TABLE, "feature"]
 _MERGED = [*TABLE, "kept_index_id"]
 
 
@@ -82,21 +83,46 @@ def covered(exports: Exports) -> DataFrame:
     Shapes are compared, not indexes, so the copies of one index are never paired with each other.
     """
     indexes = _rowstore_shapes(exports)
-    narrow = indexes.where((F.col("type_code") == NONCLUSTERED) & ~F.col("is_unique"))
-    wide = _by_served_access(indexes.select(_SHAPE).distinct()).withColumnRenamed("shape", "wide")
-    uncovered = F.array_except("shape.includes", F.concat("wide.keys.column_id", "wide.includes"))
-    shape_pairs = join_large(_by_own_access(narrow.select(_SHAPE).distinct()), wide, _ACCESS).where(
-        (F.col("shape") != F.col("wide")) & (F.size(uncovered) == 0)
-    )
+    is_plain = (F.col("type_code") == NONCLUSTERED) & ~F.col("is_unique")
+    shapes = indexes.groupBy(_SHAPE).agg(F.min("index_id").alias("shape_id"), F.bool_or(is_plain).alias("is_plain"))
+    narrow = join_crowded(indexes.where(is_plain), _covering_shapes(materialize(shapes)), _SHAPE)
     covering = indexes.selectExpr(
         *TABLE, "shape AS wide", "index_id AS covering_index_id", "index_name AS covering_index_name"
     )
-    extra_keys = (F.size("wide.keys") - F.col("prefix_length")).alias("extra_keys")
-    return join_large(join_large(narrow, shape_pairs, _SHAPE), covering, [*TABLE, "wide"]).select(
+    extra_keys = (F.size("wide.keys") - F.size("shape.keys")).alias("extra_keys")
+    return join_large(narrow, covering, [*TABLE, "wide"]).select(
         *INDEX, "covering_index_id", "index_name", "covering_index_name", extra_keys
     )
 
 
+def _covering_shapes(shapes: DataFrame) -> DataFrame:
+    """Each plain ``shape`` with every other one, ``wide``, that covers it.
+
+    A covering shape offers all the features that a narrow one needs, so it is enough to look among those that offer
+    the rarest. Shapes that merely start with the same keys are thus not paired up.
+    """
+    held = F.array_union("shape.keys.column_id", F.array_append("shape.includes", F.lit(None).cast("long")))
+    offers = _features(_by_served_access(shapes), held).withColumnRenamed("shape_id", "wide_id")
+    needs = _features(_by_own_access(shapes.where("is_plain")), F.col("shape.includes"))
+    counted = join_crowded(needs, offers.groupBy(_FEATURE).count(), _FEATURE)
+    rarest = first_per(counted, [*TABLE, "shape_id"], "count", "feature")
+    candidates = join_large(rarest, offers, _FEATURE).where("shape_id != wide_id")
+    wide = shapes.selectExpr(*TABLE, "shape_id AS wide_id", "shape AS wide")
+    pairs = join_large(join_large(candidates, shapes, [*TABLE, "shape_id"]), wide, [*TABLE, "wide_id"])
+    return pairs.where(
+        """shape.keys = slice(wide.keys, 1, size(shape.keys))
+        AND shape.filter_definition <=> wide.filter_definition
+        AND size(array_except(shape.includes, concat(wide.keys.column_id, wide.includes))) = 0"""
+    ).select(*_SHAPE, "wide")
+
+
+def _features(shapes: DataFrame, columns: Column) -> DataFrame:
+    """One narrow row per shape and ``feature``: its ``access`` with one of the columns, or with null for none."""
+    accesses = shapes.withColumn("access", F.struct(F.size("access.keys"), F.xxhash64("access")))
+    with_column = accesses.withColumn("column_id", F.explode_outer(columns))
+    return with_column.select(*TABLE, "shape_id", F.struct("access", "column_id").alias("feature"))
+
+
 def consolidation_plan(exports: Exports) -> DataFrame:
     """Steps that merge each table's secondary indexes into fewer, which serve the same reads with fewer writes.
 

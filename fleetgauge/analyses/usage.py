@@ -26,8 +26,9 @@ def counter_readings(exports: Exports) -> DataFrame:
     ``is_listed`` is false for a usage row that the catalog has no index for. Stacking the two tables lets one
     shuffle pair them, remove their copies and serve all later windows over an index's captures.
     """
-    listed = exports.raw("db_indexes").select(*CAPTURED_INDEX, F.lit(True).alias("is_listed"))
-    counted = exports.raw("index_usage").select(*CAPTURED_INDEX, F.lit(False).alias("is_listed"), *USER_COUNTERS)
+    indexes, counters = (exports.raw(table, allow_floods=False) for table in ("db_indexes", "index_usage"))
+    listed = indexes.select(*CAPTURED_INDEX, F.lit(True).alias("is_listed"))
+    counted = counters.select(*CAPTURED_INDEX, F.lit(False).alias("is_listed"), *USER_COUNTERS)
     return (
         exports.with_uptime(listed.unionByName(counted, allowMissingColumns=True))
         .repartition(*INDEX)

@@ -29,12 +29,12 @@ def table_indexes(exports: Exports, databases: DataFrame | None = None) -> DataF
     object catalog, so no wide row is shuffled by database.
     """
     condense = exports.timeline.condense
-    objects = exports.raw("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name")
+    objects = exports.catalog("db_objects").where("is_user_table").withColumnRenamed("object_name", "table_name")
     if databases is None:
         tables = condense(objects, next_key=TABLE)
     else:
         tables = join_present(condense(objects), condense(databases), DATABASE)
-    return join_present(condense(exports.raw("db_indexes"), next_key=TABLE), tables, TABLE)
+    return join_present(condense(exports.catalog("db_indexes"), next_key=TABLE), tables, TABLE)
 
 
 def has_column_lists() -> Column:
@@ -45,14 +45,14 @@ def has_column_lists() -> Column:
 def with_column_lists(indexes: DataFrame, exports: Exports) -> DataFrame:
     """Add ``key_columns`` like ``[a] ASC, [b] DESC`` and ``included_columns`` like ``[c], [d]``; null if empty."""
     condense, column = exports.timeline.condense, [*TABLE, "column_id"]
-    names = condense(exports.raw("table_columns").where("column_name IS NOT NULL"), next_key=column)
+    names = condense(exports.catalog("table_columns").where("column_name IS NOT NULL"), next_key=column)
     name, is_included = bracketed("column_name"), F.col("is_included_column")
     entries = {
         "key_columns": F.when(~is_included, F.concat(name, F.expr("if(is_descending_key, ' DESC', ' ASC')"))),
         "included_columns": F.when(is_included, name),
     }
     members = (
-        join_present(condense(exports.raw("index_columns"), next_key=column), names, column)
+        join_present(condense(exports.catalog("index_columns"), next_key=column), names, column)
         .withColumns(entries)
         .selectExpr(*INDEX, "block", "key_ordinal", "index_column_id", *entries, "seen")
     )

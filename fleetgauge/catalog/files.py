@@ -35,7 +35,7 @@ def located_files(exports: Exports, databases: DataFrame) -> DataFrame:
     paths, names = timeline.condense(exports.raw("master_files")), timeline.condense(database_names(databases))
     places = timeline.dated(unbroken(join_present(paths, names, DATABASE))).drop("block", "seen", "seen_at")
     return (
-        as_of(exports.complete("database_files"), places, FILE, since="first_seen")
+        as_of(exports.complete("database_files", allow_floods=False), places, FILE, since="first_seen")
         .where("captured_at <= last_seen")
         .withColumnsRenamed({"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"})
     )

@@ -16,7 +16,7 @@ _COMPRESSION = ["data_compression", "data_compression_desc"]
 
 def _layout(exports: Exports) -> DataFrame:
     """Condensed partition rows without their sizes, partitioned as joins on the index need them."""
-    partitions = exports.raw("index_partitions").select(*CAPTURED_INDEX, *_IN_ORDER, *_COMPRESSION)
+    partitions = exports.catalog("index_partitions").select(*CAPTURED_INDEX, *_IN_ORDER, *_COMPRESSION)
     return exports.timeline.condense(partitions, next_key=INDEX).repartition(*INDEX, "block")
 
 
@@ -40,7 +40,7 @@ def partition_totals(exports: Exports) -> DataFrame:
     """The ``used_pages`` and ``data_pages`` of each captured partition, and the ``row_count`` of its whole index."""
     data_pages = "if(index_id < 2, in_row_data_page_count, 0) + lob_used_page_count + row_overflow_used_page_count"
     return (
-        by_index(exports.raw("index_partitions"))
+        by_index(exports.raw("index_partitions", allow_floods=False))
         .groupBy(CAPTURED_PARTITION)
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -19,7 +19,8 @@ def predict_growth(exports: Exports, horizon_days: int = 7) -> DataFrame:
     has grown before. With too short a past to learn from, the share of those signs that point to growth stands in.
     """
     holdout = Holdout(FILE, horizon_days)
-    readings = as_series(holdout.with_day(exports.complete("database_files"), exports.captures()), FILE)
+    files = exports.complete("database_files", allow_floods=False)
+    readings = as_series(holdout.with_day(files, exports.captures()), FILE)
     readings = _with_steps(readings, holdout).withColumn("later_pages", holdout.held_out(F.max, "size_pages"))
     label = F.when(F.count("*").over(holdout.horizon()) > 1, _largest(holdout) > F.col("size_pages"))
     kept = ["captured_at", "size_pages", "later_pages"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import fits_broadcast, join_counted
-from fleetgauge.operators.ranking import first_per, without_copies
+from fleetgauge.operators.ranking import first_per, without_copies, without_floods
 from fleetgauge.session import run_together
 from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.filesystem import Folder
@@ -113,25 +113,34 @@ class Exports:
         if problems := [problem for of_table in found for problem in of_table]:
             raise ExportError(f"unusable exports in {self.folder}: {'; '.join(problems)}")
 
-    def raw(self, table: str) -> DataFrame:
-        """A table's rows as they came, with copies and with the rows of broken captures."""
+    def raw(self, table: str, allow_floods: bool = True) -> DataFrame:
+        """A table's rows as they came, with copies and with the rows of broken captures.
+
+        A caller that shuffles rows before it drops their copies must not ``allow_floods`` of one row.
+        """
         schema = EXPORT_SCHEMAS[table]
         rows = self.spark.read.schema(schema.ddl).parquet(self.path(table))
         if self.since and "captured_at" in schema.columns:
             rows = _within(rows, self.since, self.until)
         rows = rows.drop(CAPTURE_DAY)
+        if not allow_floods:
+            rows = without_floods(rows, schema.key)
         for keys in reversed(self.key_filters):
             if set(keys.rows.columns) <= set(schema.columns):
                 return join_counted(rows, keys.rows, keys.counts.rows, keys.rows.columns, "semi")
         return rows
 
+    def catalog(self, table: str) -> DataFrame:
+        """A table's rows for ``timeline.condense`` with a ``next_key``, which shuffles first where little repeats."""
+        return self.raw(table, allow_floods=self.timeline.repeats)
+
     def distinct(self, table: str) -> DataFrame:
         """A table's rows without copies, for joining to rows that are known to be complete."""
         return without_copies(self.raw(table), EXPORT_SCHEMAS[table].key)
 
-    def complete(self, table: str) -> DataFrame:
+    def complete(self, table: str, allow_floods: bool = True) -> DataFrame:
         """A table's rows in the complete captures, copies included."""
-        return self._join_captures(self.raw(table), self._server_info.select(CAPTURE), "semi")
+        return self._join_captures(self.raw(table, allow_floods), self._server_info.select(CAPTURE), "semi")
 
     def clean(self, table: str) -> DataFrame:
         """A table's rows in the complete captures, each once."""

@@ -100,7 +100,7 @@ def growth_events_writer(files: DataFrame, store: Store) -> DataStreamWriter:
             return
         weeks = change.before.weeks(FILE_SIZE_STEPS, since=earliest)
         reading = [*CAPTURED_FILE, "size_pages"]
-        readings = change.before.read(FILE_SIZE_STEPS, weeks).select(reading).union(batch.select(reading))
+        readings = change.before.read(FILE_SIZE_STEPS, weeks).select(reading).union(batch.select(reading).distinct())
         steps = as_series(readings, FILE).select(
             *reading,
             F.lead("captured_at").over(over_time(FILE)).alias("next_capture"),

@@ -8,18 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.analyses.servers import collection_health
 from fleetgauge.keys import UPTIME
+from fleetgauge.operators.joins import join_large, not_among
 from fleetgauge.operators.series import over_time
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS, TableSchema
+from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.store import Change, Store, StoredTable
 from fleetgauge.streaming.feeds import into_store
 
-RESTART_EVENTS = StoredTable(
-    "restart_events",
-    TableSchema(
-        """server_id bigint, server_start_time timestamp_ntz, previous_start_time timestamp_ntz,
-        first_capture timestamp_ntz, noticed_at timestamp_ntz"""
-    ),
+_UPTIME_SCHEMA = TableSchema(
+    """server_id bigint, server_start_time timestamp_ntz, previous_start_time timestamp_ntz,
+    first_capture timestamp_ntz, noticed_at timestamp_ntz""",
+    UPTIME,
 )
+
+# All uptimes, and those of them that follow another. A server's first one is no observed restart.
+KNOWN_UPTIMES = StoredTable("known_uptimes", _UPTIME_SCHEMA, "server_start_time")
+RESTART_EVENTS = StoredTable("restart_events", _UPTIME_SCHEMA, "server_start_time")
+
 ANNOUNCED_CAPTURES = StoredTable("announced_captures", EXPORT_SCHEMAS["server_info"], "captured_at")
 COLLECTION_HEALTH = StoredTable(
     "collection_health",
@@ -31,18 +36,28 @@ COLLECTION_HEALTH = StoredTable(
 def restart_events_writer(announcements: DataFrame, store: Store) -> DataStreamWriter:
     """Keep one event per observed restart. A late capture that reveals an uptime corrects the next one's event.
 
-    There is one row per restart rather than per capture, so each batch can afford to write them all anew.
+    A batch orders the uptimes of its own servers only, and upserts those that came out new or different.
     """
     uptimes = announcements.groupBy(UPTIME).agg(
         F.min("captured_at").alias("first_capture"), F.min("exported_at").alias("noticed_at")
     )
 
-    def stage(change: Change, known: DataFrame) -> None:
+    def stage(change: Change, batch: DataFrame) -> None:
+        reported = materialize(batch)
+        known = join_large(change.before.read(KNOWN_UPTIMES), reported, ["server_id"], "semi")
         previous = F.lag("server_start_time").over(over_time(["server_id"], "server_start_time"))
-        events = known.withColumn("previous_start_time", previous).dropna(subset="previous_start_time")
-        change.replace(RESTART_EVENTS, events)
+        merged = _merge_uptimes(known.unionByName(reported, allowMissingColumns=True))
+        changed = not_among(merged.withColumn("previous_start_time", previous), known, known.columns)
+        change.upsert(KNOWN_UPTIMES, changed, _merge_uptimes)
+        change.derive(RESTART_EVENTS, KNOWN_UPTIMES, lambda rows: rows.dropna(subset="previous_start_time"))
+
+    return into_store(uptimes, store, stage).outputMode("update")
+
 
-    return into_store(uptimes, store, stage).outputMode("complete")
+def _merge_uptimes(rows: DataFrame) -> DataFrame:
+    """More captures can only bring an uptime's first sighting forward and its predecessor closer."""
+    earliest = [F.min(name).alias(name) for name in ("first_capture", "noticed_at")]
+    return rows.groupBy(UPTIME).agg(F.max("previous_start_time").alias("previous_start_time"), *earliest)
 
 
 def collection_health_writer(announcements: DataFrame, store: Store, late_hours: float = 24) -> DataStreamWriter:

@@ -69,3 +69,15 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain(mode=mode)
     return text.getvalue()
+
+
+def most_rows(frame: DataFrame, metric: str) -> int:
+    """The greatest value of a row metric, such as ``numOutputRows``, in the plan of a collected DataFrame."""
+    most, pending = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.metrics().contains(metric):
+            most = max(most, node.longMetric(metric).value())
+        children = node.children()
+        pending += [node.plan()] if node.nodeName().endswith("Stage") else map(children.apply, range(children.size()))
+    return most

@@ -115,6 +115,22 @@ def test_an_index_with_thousands_of_keys_covers_its_prefixes(fleet):
     assert rows_of(covered, "index_name", "covering_index_name", "extra_keys") == [("PREFIX", "LONG", 2998)]
 
 
+def test_covered_indexes_are_those_that_comparing_all_pairs_finds(fleet):
+    random, table, shapes = Random(3), fleet.capture(1).database().table(), {}
+    for index_id in range(2, 150):
+        keys = random.choice(["a", "ab", "abc", "ac", "b"])
+        includes, condition = set(random.sample("bcdef", random.randrange(4))), random.choice([None, None, "", "x"])
+        table.index("IX", index_id, keys, sorted(includes), filter_definition=condition, is_unique=index_id % 9 == 0)
+        shapes[index_id] = keys, includes, condition
+    expected = [
+        (narrow_id, wide_id)
+        for (narrow_id, (keys, includes, condition)), (wide_id, wide) in product(shapes.items(), repeat=2)
+        if narrow_id % 9 and wide != shapes[narrow_id]
+        if wide[0].startswith(keys) and includes <= {*wide[0], *wide[1]} and wide[2] == condition
+    ]
+    assert rows_of(redundancy.covered(fleet.export()), "index_id", "covering_index_id") == expected
+
+
 def test_consolidation_widens_the_longest_index_and_drops_its_prefixes(fleet):
     shop = fleet.capture(1).database()
     orders = shop.table()

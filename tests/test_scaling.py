@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.analyses import redundancy
 from fleetgauge.catalog.databases import all_databases
 from fleetgauge.catalog.definitions import table_indexes
 from fleetgauge.history.records import index_history, unmeasured_index_history
-from fleetgauge.operators import joins
+from fleetgauge.operators import joins, ranking
 from fleetgauge.plans import catalog, design, named_queries, reports, storage, usage
 from fleetgauge.plans.specifications import specification
 from fleetgauge.sources import timeline
 from fleetgauge.sources.exports import Exports
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, most_rows, plan_of, rows_of
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -58,6 +59,48 @@ def test_a_giant_server_is_split_over_tasks_when_captures_are_too_many_to_broadc
     assert "skew=true" in plan_of(tables)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("index_usage_trend", "index_usage"),
+        ("file_growth_history", "database_files"),
+        ("index_partition_sizes", "index_partitions"),
+        ("index_create_statements", "index_columns"),
+    ],
+)
+def test_a_flood_of_copies_is_dropped_before_any_shuffle(spark, fleet, name, table):
+    fleet.capture(1).database().file().table(columns="a").index(user_seeks=3)
+    exports = fleet.export()
+    flood = exports.raw(table).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2 * ranking.FLOOD_ROWS))))
+    flood.drop("copy").write.mode("append").parquet(exports.path(table))
+    fleet.capture(2).database().file(2560).table(columns="a").index(user_seeks=5)
+    exports = fleet.export()
+    assert exports.raw(table, allow_floods=False).count() == 2
+    result = named_queries()[name](spark, exports.folder)
+    assert assert_matches_sql(result, specification(name), exports.folder) == 2
+    assert 0 < most_rows(result, "shuffleRecordsWritten") < 10
+
+
+def test_a_few_copies_cost_no_further_shuffle(fleet):
+    for _ in range(3):
+        fleet.capture(1).database().file()
+        exports = fleet.export()
+    files = exports.raw("database_files", allow_floods=False)
+    assert files.count() == 3
+    assert "Exchange" not in plan_of(files)
+
+
+def test_indexes_that_only_share_their_keys_are_not_paired_up(fleet):
+    own = [f"c{number}" for number in range(2000)]
+    table = fleet.capture(1).database().table(columns=["key", "shared", *own])
+    for index_id, column in enumerate(own, start=3):
+        table.index(column, index_id, ["key"], ["shared", column])
+    table.index("WIDE", 2, ["key", "c7"], ["shared", "c9"])
+    covered = redundancy.covered(fleet.export()).select("index_name", "covering_index_name")
+    assert rows_of(covered) == [("c7", "WIDE"), ("c9", "WIDE")]
+    assert most_rows(covered, "numOutputRows") < 5 * len(own)
+
+
 def test_scans_read_only_the_chosen_time_span_and_the_needed_columns(spark, mixed_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     plan = plan_of(design.fleet_index_verdicts(spark, mixed_folder))
