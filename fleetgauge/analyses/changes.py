@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.catalog.definitions import scripted_indexes
 from fleetgauge.functions.times import moment
-from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME, TABLE
+from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME, NAMED_INDEX, TABLE
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.operators.presence import first_present, unbroken
 from fleetgauge.operators.ranking import first_per
@@ -19,8 +19,6 @@ from fleetgauge.operators.series import over_time, versions
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import materialize
 
-NAMED_INDEX = [*DATABASE, *INDEX_NAME]
-
 
 def _statements(exports: Exports) -> DataFrame:
     """The condensed CREATE statements of all indexes, for the captures in which they have one."""

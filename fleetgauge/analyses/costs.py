@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.analyses.usage import READ_COUNTERS
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.catalog.partitions import by_index
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read
@@ -49,6 +50,19 @@ def table_profile(exports: Exports) -> DataFrame:
     )
 
 
+def unread_tables(exports: Exports) -> DataFrame:
+    """The user tables of each server's newest capture that no capture saw read through any index, dropped ones too."""
+    use = exports.complete("index_usage").groupBy(TABLE).agg(
+        F.bool_or(F.greatest(*READ_COUNTERS) > 0).alias("was_read"), F.max("last_user_update").alias("last_written")
+    )
+    sightings = exports.complete("db_objects").groupBy(TABLE).agg(F.min("captured_at").alias("first_seen"))
+    unread = join_large(table_profile(exports.newest()), use, TABLE, "left").where("was_read IS NOT TRUE")
+    size = megabytes(F.col("base_pages") + F.col("secondary_pages"), precision=18).alias("size_mb")
+    return join_large(unread, sightings, TABLE).select(
+        *TABLE, "schema_name", "table_name", "first_seen", "last_written", "secondary_indexes", "row_count", size
+    )
+
+
 def table_growth(exports: Exports) -> DataFrame:
     """Each user table's rows and size, indexes included, at its last capture, and their daily gain since its first.
 

@@ -20,18 +20,22 @@ from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.timeline import Timeline
 
 
+def online_visits(exports: Exports) -> DataFrame:
+    """The captures in which each database was online, with copies and with broken captures."""
+    return all_databases(exports).where(F.col("state_code") == ONLINE).select(CAPTURED_DATABASE)
+
+
 def index_events(exports: Exports) -> DataFrame:
     """When indexes were ``created``, ``dropped``, ``renamed``, ``disabled`` or ``enabled``.
 
     Only captures in which the database is online are compared, so going offline drops nothing.
     """
     indexes = exports.raw("db_indexes").select(*CAPTURED_INDEX, "index_name", "is_disabled")
-    online = all_databases(exports).where(F.col("state_code") == ONLINE).select(CAPTURED_DATABASE)
     changes = {
         "disabled": F.expr("is_disabled AND NOT before.is_disabled"),
         "enabled": F.expr("before.is_disabled AND NOT is_disabled"),
     }
-    return _events(_stretches(exports.timeline, indexes, INDEX, online), INDEX, "index_name", changes)
+    return _events(_stretches(exports.timeline, indexes, INDEX, online_visits(exports)), INDEX, "index_name", changes)
 
 
 def database_events(exports: Exports) -> DataFrame:

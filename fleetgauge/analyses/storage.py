@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.space import total_mb, volume_of
-from fleetgauge.functions.times import days_between, month_of
+from fleetgauge.functions.times import days_between, month_of, week_of
 from fleetgauge.keys import DATABASE, FILE
 from fleetgauge.operators.series import over_time, runs, versions
 from fleetgauge.sources.scratch import materialize
@@ -67,6 +67,24 @@ def growth_by_month(files: DataFrame) -> DataFrame:
     )
 
 
+def weekly_space(files: DataFrame) -> DataFrame:
+    """One row per file and week: where it ended, and the peak, low point and growths that its last row would hide."""
+    change = F.col("change_mb")
+    return (
+        files.withColumn("change_mb", _change_mb("current_size_mb"))
+        .groupBy(*FILE, week_of("capture_date").alias("week_start"))
+        .agg(
+            F.count("*").alias("captures"),
+            F.max_by("current_size_mb", "capture_date").alias("size_mb"),
+            F.max_by("space_used_mb", "capture_date").alias("used_mb"),
+            F.max("space_used_mb").alias("peak_used_mb"),
+            F.min("percent_free").alias("min_percent_free"),
+            F.count_if(change > 0).alias("growths"),
+            total_mb(F.greatest(change, F.lit(0))).alias("grown_mb"),
+        )
+    )
+
+
 def low_space_episodes(files: DataFrame, min_percent_free: float = 10) -> DataFrame:
     """The periods in which a file stayed low on space, and whether it was ``grown``, ``freed`` or is still ``open``."""
     known = files.dropna(subset="percent_free").withColumn("is_low", F.col("percent_free") < min_percent_free)

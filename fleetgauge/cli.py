@@ -21,7 +21,7 @@ from fleetgauge.sources.exports import ExportError, Exports
 from fleetgauge.sources.ingest import ingest_csv, ingest_json, ingest_parquet
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.store import Store, StoreError
-from fleetgauge.streaming import feeds, files, histories, servers, usage
+from fleetgauge.streaming import feeds, files, histories, indexes, servers, usage
 
 INGESTERS = {
     "csv": ingest_csv,
@@ -34,6 +34,7 @@ STREAM_JOBS = {
     "histories": lambda job: histories.both_histories_writer(job.feed("server_info"), job.store, job.exports),
     "index-history": lambda job: histories.index_history_writer(job.feed("server_info"), job.store, job.exports),
     "file-history": lambda job: histories.file_history_writer(job.feed("server_info"), job.store, job.exports),
+    "index-events": lambda job: indexes.index_events_writer(job.feed("server_info"), job.store, job.exports),
     "lifetime-usage": lambda job: usage.lifetime_usage_writer(job.feed("index_usage"), job.store, job.exports),
     "file-space": lambda job: files.current_space_writer(job.feed("database_files"), job.store),
     "file-growth": lambda job: files.growth_events_writer(job.feed("database_files"), job.store),

@@ -18,5 +18,6 @@ CAPTURED_TABLE = [*CAPTURED_DATABASE, "object_id"]
 CAPTURED_INDEX = [*CAPTURED_TABLE, "index_id"]
 CAPTURED_PARTITION = [*CAPTURED_INDEX, "partition_number"]
 
-# What people call an index within its database.
+# What people call an index within its database, and within the fleet.
 INDEX_NAME = ["schema_name", "table_name", "index_name"]
+NAMED_INDEX = [*DATABASE, *INDEX_NAME]

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.analyses import changes, lifecycle
+from fleetgauge.analyses import changes, lifecycle, lifetimes
 from fleetgauge.analyses.usage import usage_intervals
+from fleetgauge.history.records import unmeasured_index_history
 from fleetgauge.sources.exports import Exports
 
 ROLLBACK_POINT = "2024-02-19 12:00:00"
@@ -16,6 +17,12 @@ def index_definition_history(spark: SparkSession, folder: str) -> DataFrame:
     return changes.definition_history(Exports(spark, folder))
 
 
+def stored_index_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CREATE statement that the index history holds for each index, current, replaced or dropped."""
+    exports = Exports(spark, folder)
+    return lifetimes.definitions(unmeasured_index_history(exports), exports.captures())
+
+
 def index_lifecycle_events(spark: SparkSession, folder: str) -> DataFrame:
     """When indexes were created, dropped, renamed, disabled or enabled."""
     return lifecycle.index_events(Exports(spark, folder))

@@ -1,0 +1,6 @@
+-- The last checked history row of each index in each uptime.
+SELECT *, user_seeks + user_scans + user_lookups AS reads FROM index_history
+WHERE table_name IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY server_id, database_id, schema_name, table_name, index_name, index_id, server_start_time
+    ORDER BY date_last_checked DESC, index_hash) = 1

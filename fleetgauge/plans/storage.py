@@ -18,6 +18,11 @@ def file_growth_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return storage.growth_by_month(file_history(Exports(spark, folder)))
 
 
+def weekly_file_space(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's closing size, peak use and growths by week: the file history thinned out for long-range planning."""
+    return storage.weekly_space(file_history(Exports(spark, folder)))
+
+
 def low_space_episodes(spark: SparkSession, folder: str, min_percent_free: float = 10) -> DataFrame:
     """The periods in which a file stayed low on free space, and how each ended."""
     return storage.low_space_episodes(file_history(Exports(spark, folder)), min_percent_free)

@@ -1,10 +1,14 @@
 """The queries that need only a store, and so still answer after the raw exports have been cleared away."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.analyses import capacity, storage
+from fleetgauge.analyses import capacity, lifetimes, storage
 from fleetgauge.history.publishing import REPORTS
-from fleetgauge.history.tables import FILE_HISTORY, LOADED_CAPTURES
+from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LOADED_CAPTURES
 from fleetgauge.sources.exports import in_newest_capture
 from fleetgauge.sources.store import Snapshot
 
@@ -13,19 +17,33 @@ def _current_rollup(files: DataFrame, captures: DataFrame) -> DataFrame:
     return storage.rollup(in_newest_capture(files, "capture_date", captures))
 
 
+def _as_loaded(history_name: str, query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a query see only the captures of its own history, since the other one may be loaded further."""
+
+    @wraps(query)
+    def run(history: DataFrame, captures: DataFrame, **parameters: object) -> DataFrame:
+        return query(history, captures.where(F.col("history_name") == history_name), **parameters)
+
+    return run
+
+
 # Each query's function, and the stored tables that this takes.
 STORE_QUERIES = {
     **REPORTS,
+    "index_usage_by_uptime": (lifetimes.usage_by_uptime, INDEX_HISTORY),
+    "lifetime_rarely_used_indexes": (_as_loaded("index", lifetimes.rarely_used), INDEX_HISTORY, LOADED_CAPTURES),
+    "stored_index_definitions": (_as_loaded("index", lifetimes.definitions), INDEX_HISTORY, LOADED_CAPTURES),
     "file_growth_history": (storage.growth_history, FILE_HISTORY),
     "file_growth_by_month": (storage.growth_by_month, FILE_HISTORY),
     "file_setting_history": (storage.setting_history, FILE_HISTORY),
+    "weekly_file_space": (storage.weekly_space, FILE_HISTORY),
     "low_space_episodes": (storage.low_space_episodes, FILE_HISTORY),
     "daily_storage_series": (storage.daily_series, FILE_HISTORY),
     "volume_growth": (storage.volume_growth, FILE_HISTORY),
-    "storage_rollup": (_current_rollup, FILE_HISTORY, LOADED_CAPTURES),
+    "storage_rollup": (_as_loaded("file", _current_rollup), FILE_HISTORY, LOADED_CAPTURES),
     "file_capacity_forecast": (capacity.forecast, FILE_HISTORY),
-    "file_pregrow_plan": (capacity.pregrow_plan, FILE_HISTORY, LOADED_CAPTURES),
-    "oversized_files": (capacity.oversized_files, FILE_HISTORY, LOADED_CAPTURES),
+    "file_pregrow_plan": (_as_loaded("file", capacity.pregrow_plan), FILE_HISTORY, LOADED_CAPTURES),
+    "oversized_files": (_as_loaded("file", capacity.oversized_files), FILE_HISTORY, LOADED_CAPTURES),
 }
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.analyses import usage
+from fleetgauge.analyses import costs, lifetimes, usage
 from fleetgauge.catalog.observations import with_usage
+from fleetgauge.history.records import index_history
 from fleetgauge.models.index_reads import forecast_reads
 from fleetgauge.models.workloads import cluster_workloads
 from fleetgauge.sources.exports import Exports
@@ -19,6 +20,11 @@ def weekly_index_usage(spark: SparkSession, folder: str) -> DataFrame:
     return usage.weekly(usage.usage_intervals(Exports(spark, folder)))
 
 
+def index_usage_by_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each index's daily reads and writes from one uptime to the next, which the index history alone can tell."""
+    return lifetimes.usage_by_uptime(index_history(Exports(spark, folder)))
+
+
 def index_idle_streaks(spark: SparkSession, folder: str, min_captures: int = 3) -> DataFrame:
     """Stretches in which an index went unread, which tell abandoned indexes from those of periodic jobs."""
     return usage.idle_streaks(usage.usage_intervals(Exports(spark, folder)), min_captures)
@@ -41,6 +47,17 @@ def never_read_indexes(spark: SparkSession, folder: str) -> DataFrame:
     return usage.never_read(Exports(spark, folder))
 
 
+def lifetime_rarely_used_indexes(spark: SparkSession, folder: str, min_days: float = 14) -> DataFrame:
+    """Existing secondary indexes that were far more written than read across all restarts, with DROP statements."""
+    exports = Exports(spark, folder)
+    return lifetimes.rarely_used(index_history(exports), exports.captures(), min_days)
+
+
+def never_read_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing user tables that no capture ever saw read, with their size and last write: candidates for archiving."""
+    return costs.unread_tables(Exports(spark, folder))
+
+
 def top_indexes_by_usage(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Each server's most read and most written indexes across all restarts."""
     return usage.most_used(Exports(spark, folder), limit)

@@ -272,3 +272,14 @@ def test_autogrowth_projection_equals_growing_step_by_step(fleet):
     projected = capacity.autogrowth_projection(fleet.export().clean("database_files"))
     expected = [(file_id, *grow_step_by_step(*case)) for file_id, case in enumerate(cases)]
     assert rows_of(projected, "file_id", "growth_events", "final_pages") == expected
+
+
+def test_a_table_once_read_through_a_dropped_index_is_not_unread(fleet):
+    before, after = fleet.capture(1).database(), fleet.capture(3, started=2).database()
+    before.table("Orders").index("PK", 1).index("DROPPED", 2, user_lookups=1)
+    before.table("Audit", 101).index("PK", 1, user_updates=5, last_user_update=day(0.5))
+    after.table("Orders").index("PK", 1)
+    after.table("Audit", 101).index("PK", 1).index("IX", 2)
+    fleet.capture(4, is_complete=False).database().table("Audit", 101).index("PK", 1, user_scans=1)
+    unread = costs.unread_tables(fleet.export())
+    assert rows_of(unread, "table_name", "first_seen", "last_written", "row_count") == [("Audit", day(1), day(0.5), 100)]

@@ -6,7 +6,7 @@ import pytest
 
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, QUARANTINE
 from fleetgauge.sources import store as store_module
-from fleetgauge.streaming import files, histories, servers, usage
+from fleetgauge.streaming import files, histories, indexes, servers, usage
 from fleetgauge.streaming.feeds import catch_up, read_feed
 from tests.comparison import rows_of
 from tests.fleets import day
@@ -48,6 +48,30 @@ def test_histories_count_each_announced_capture_once(fleet, store, run):
     assert store.versions() == [1, 2]
 
 
+def test_a_late_capture_redates_index_events_and_reveals_short_lived_indexes(fleet, store, run):
+    def events(names_by_day: dict[int, str], **how) -> list[tuple]:
+        for at, names in names_by_day.items():
+            table = fleet.capture(at).database().table()
+            for name in names:
+                table.index(name, ord(name))
+        run(indexes.index_events_writer, "server_info", exports=fleet.exports, **how)
+        return rows_of(store.read(indexes.INDEX_EVENTS), "previous_capture", "captured_at", "event_type", "index_id")
+
+    first = (day(1), day(2), "created", ord("B"))
+    fleet.capture(20).database(state_code=6)
+    assert events({1: "A", 2: "AB", 28: "B"}) == [first, (day(2), day(28), "dropped", ord("A"))]
+    first_week = min(store.snapshot().folders(indexes.INDEX_EVENTS))
+    corrected = [
+        first,
+        (day(2), day(14), "created", ord("C")),
+        (day(2), day(14), "dropped", ord("A")),
+        (day(14), day(28), "dropped", ord("C")),
+    ]
+    assert events({14: "BC"}) == corrected
+    assert first_week in store.snapshot().folders(indexes.INDEX_EVENTS)
+    assert events({}, checkpoint="again") == corrected
+
+
 def test_lifetime_usage_takes_the_last_reading_of_each_uptime(fleet, store, run):
     def totals(**how) -> list[tuple]:
         run(usage.lifetime_usage_writer, "index_usage", exports=fleet.exports, **how)
@@ -119,6 +143,16 @@ def test_a_late_capture_reveals_a_restart_in_between(fleet, store, run):
     ]
 
 
+def test_captures_of_known_uptimes_rewrite_no_restart_event(fleet, store, run):
+    fleet.capture(1, started=0)
+    fleet.capture(9, started=7)
+    run(servers.restart_events_writer, "server_info")
+    fleet.capture(10, started=7)
+    for checkpoint in ("checkpoint", "again"):
+        run(servers.restart_events_writer, "server_info", checkpoint=checkpoint)
+    assert store.versions() == [1]
+
+
 def test_collection_health_counts_late_and_resent_captures_rightly(fleet, store, run):
     fleet.capture(1, exported=2)
     fleet.capture(20)
