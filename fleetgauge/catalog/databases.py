@@ -6,12 +6,13 @@ Condensing them removes both at no extra cost; other callers use ``Exports.clean
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.selectors import DEFAULT_TYPES, selected_types
 from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE
 from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.ranking import has_flood, numbered, numbered_by_window
 from fleetgauge.sources.exports import Exports
 
 ONLINE = 0
@@ -86,15 +87,17 @@ def requested_types(requests: DataFrame) -> DataFrame:
 def worklist(exports: Exports, exclude: Collection[str] = ()) -> DataFrame:
     """The place of each online database, by name, among those that the file load and the index load visit.
 
-    A window holds the databases of one server at one moment, of which a server allows 32,767.
+    If a capture has too many databases for one task, they are numbered in slices.
     """
-    by_name = Window.partitionBy(CAPTURE).orderBy(F.lower("database_name"), "database_id")
-    has_indexes_loaded = _is_user_database(exclude)
-    return exports.cleaned(online_databases(exports), CAPTURED_DATABASE).select(
+    number = numbered if has_flood(online_databases(exports), CAPTURE) else numbered_by_window
+    visited = _with_folded_name(exports.cleaned(database_names(online_databases(exports)), CAPTURED_DATABASE))
+    by_name = ["folded_name", "database_id"]
+    placed = number(visited, CAPTURE, by_name, "place").withColumn("has_indexes_loaded", _is_user_database(exclude))
+    return number(placed, [*CAPTURE, "has_indexes_loaded"], by_name, "place_in_kind").selectExpr(
         *CAPTURED_DATABASE,
         "database_name",
-        F.row_number().over(by_name).alias("file_position"),
-        F.when(has_indexes_loaded, F.count_if(has_indexes_loaded).over(by_name)).cast("int").alias("index_position"),
+        "int(place) AS file_position",
+        "int(if(has_indexes_loaded, place_in_kind, NULL)) AS index_position",
     )
 
 

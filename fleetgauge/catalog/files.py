@@ -28,15 +28,16 @@ def located_files(exports: Exports, databases: DataFrame) -> DataFrame:
     """The files of some captured databases, with their ``database_name`` and ``file_location``.
 
     The path comes from the server-wide list, because a replica's own list shows the paths of its primary. Names and
-    paths seldom change, so each reading looks up the version that held at its time. Readings are shuffled only once,
+    paths seldom change, so each reading looks up the version that held at its time. A version lists its complete
+    captures, so readings need no join with those and are shuffled only once, however large the fleet. That shuffle is
     by file, which also serves any later window over a file's captures.
     """
     timeline = exports.timeline
     paths, names = timeline.condense(exports.raw("master_files")), timeline.condense(database_names(databases))
-    places = timeline.dated(unbroken(join_present(paths, names, DATABASE))).drop("block", "seen", "seen_at")
+    places = timeline.dated(unbroken(join_present(paths, names, DATABASE))).drop("block", "seen", "last_seen")
     return (
-        as_of(exports.complete("database_files", allow_floods=False), places, FILE, since="first_seen")
-        .where("captured_at <= last_seen")
+        as_of(exports.raw("database_files", allow_floods=False), places, FILE, since="first_seen")
+        .where("array_contains(seen_at, captured_at)")
         .withColumnsRenamed({"type_desc": "file_type", "state_desc": "current_state", "physical_name": "file_location"})
     )
 

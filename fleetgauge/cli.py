@@ -132,7 +132,7 @@ def _stream(job: Job) -> None:
 
 
 def _report(job: Job) -> None:
-    """Read a standing report, an analysis of the file history or any stored table from a store."""
+    """Read a standing report, an analysis of a history or any stored table from a store."""
     if job.name in STORE_QUERIES:
         job.check_parameters(STORE_QUERIES[job.name][0])
     job.deliver(query_store(job.store.snapshot(job.version), job.name, **job.parameters))

@@ -118,7 +118,7 @@ def rejected_files(exports: Exports, databases: DataFrame) -> DataFrame:
     """Quarantine entries for the files of some captured databases. Only suspect rows are shuffled."""
     nameless = exports.raw("database_files").where("file_name IS NULL").select(CAPTURED_FILE)
     pathless = exports.raw("master_files").where("physical_name IS NULL").select(CAPTURED_FILE)
-    suspects = exports.focus(nameless.union(pathless))
+    suspects = exports.restrict(nameless.union(pathless))
     paths = suspects.distinct("master_files").withColumnRenamed("physical_name", "file_location")
     files = join_large(suspects.complete("database_files"), paths, CAPTURED_FILE)
     return _rejected(join_large(files, databases, CAPTURED_DATABASE, "semi"), "file", _FILE_RULES)

@@ -14,6 +14,11 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
+def broadcast_share(parts: int) -> int:
+    """How many narrow rows each of several equal parts may have, so that together they fit a broadcast."""
+    return MAX_BROADCAST_ROWS // parts
+
+
 def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the fleet, on a key that is fine enough to spread evenly.
 

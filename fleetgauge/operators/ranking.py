@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.scratch import materialize
 
-# A key with this many copies holds up the task that gets them. A sample of this share shows about a hundred of them.
+# A key with this many rows holds up the task that gets them. A sample of this share shows about a hundred of them.
 FLOOD_ROWS = 100_000
 SAMPLED_SHARE = 0.001
 
@@ -32,18 +32,20 @@ def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per(rows, key, F.lit(0))
 
 
-def without_floods(scan: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A scan ``without_copies`` if some key has a flood of them, and else as it is.
+def has_flood(scan: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a sample shows a key with too many rows for one task. Use it to choose between equivalent plans.
 
-    Rows that are shuffled by a coarser key lose their copies for free afterwards, but a flood would all go to one
-    task. A sample of the keys tells whether dropping them first is worth another shuffle; it changes no result.
     A table that one task reads is not sampled, since no later task can get more rows than that one.
     """
     if scan.rdd.getNumPartitions() <= 1:
-        return scan
+        return False
     sampled = scan.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).count()
-    floods = sampled.where(F.col("count") >= FLOOD_ROWS * SAMPLED_SHARE)
-    return scan if floods.isEmpty() else without_copies(scan, key)
+    return not sampled.where(F.col("count") >= FLOOD_ROWS * SAMPLED_SHARE).isEmpty()
+
+
+def numbered_by_window(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """The result of ``numbered`` with one shuffle, for groups that one task can handle."""
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

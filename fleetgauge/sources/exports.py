@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import fits_broadcast, join_counted
-from fleetgauge.operators.ranking import first_per, without_copies, without_floods
+from fleetgauge.operators.ranking import first_per, has_flood, without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.sieve import Sieve
 from fleetgauge.sources.timeline import Timeline
 
 log = logging.getLogger(__name__)
@@ -73,13 +74,14 @@ class Exports:
 
     ``of_captures``, ``focus`` and ``restrict`` return narrowed copies. In these, ``chosen`` stands in for
     ``server_info``, and scans read only the span ``since`` to ``until`` and the rows that match the last of the
-    ``key_filters`` whose columns the table has.
+    ``key_filters`` whose columns the table has. Chosen captures that are too many for such a filter get a ``sieve``.
     """
 
     spark: SparkSession
     folder: str
     chosen: CountedRows | None = None
     key_filters: tuple[CountedRows, ...] = ()
+    sieve: Sieve | None = None
     since: datetime | None = None
     until: datetime | None = None
 
@@ -116,15 +118,18 @@ class Exports:
     def raw(self, table: str, allow_floods: bool = True) -> DataFrame:
         """A table's rows as they came, with copies and with the rows of broken captures.
 
-        A caller that shuffles rows before it drops their copies must not ``allow_floods`` of one row.
+        Rows that are shuffled by a coarser key lose their copies for free afterwards, but a flood of one row would all
+        go to one task. Such a caller must not ``allow_floods``: a table that has one then loses its copies first.
         """
         schema = EXPORT_SCHEMAS[table]
         rows = self.spark.read.schema(schema.ddl).parquet(self.path(table))
         if self.since and "captured_at" in schema.columns:
             rows = _within(rows, self.since, self.until)
         rows = rows.drop(CAPTURE_DAY)
-        if not allow_floods:
-            rows = without_floods(rows, schema.key)
+        if not allow_floods and has_flood(rows, schema.key):
+            rows = without_copies(rows, schema.key)
+        if self.sieve and "captured_at" in schema.columns:
+            rows = self.sieve.apply(rows)
         for keys in reversed(self.key_filters):
             if set(keys.rows.columns) <= set(schema.columns):
                 return join_counted(rows, keys.rows, keys.counts.rows, keys.rows.columns, "semi")
@@ -183,7 +188,8 @@ class Exports:
         """The same exports, in which only these ``server_info`` rows announce complete captures."""
         chosen = materialize(captures.distinct())
         counts = Counts.of(chosen)
-        return replace(self._narrowed(chosen.select(CAPTURE), counts), chosen=CountedRows(chosen, counts))
+        sieve = None if fits_broadcast(counts.rows) else Sieve.of(chosen, counts)
+        return replace(self._narrowed(chosen.select(CAPTURE), counts), chosen=CountedRows(chosen, counts), sieve=sieve)
 
     def newest(self) -> Self:
         """Only each server's newest capture."""

@@ -282,4 +282,5 @@ def test_a_table_once_read_through_a_dropped_index_is_not_unread(fleet):
     after.table("Audit", 101).index("PK", 1).index("IX", 2)
     fleet.capture(4, is_complete=False).database().table("Audit", 101).index("PK", 1, user_scans=1)
     unread = costs.unread_tables(fleet.export())
-    assert rows_of(unread, "table_name", "first_seen", "last_written", "row_count") == [("Audit", day(1), day(0.5), 100)]
+    assert rows_of(unread, "table_name", "first_seen", "last_written") == [("Audit", day(1), day(0.5))]
+    assert rows_of(unread, "secondary_indexes", "row_count") == [(1, 100)]

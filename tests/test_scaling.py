@@ -81,6 +81,18 @@ def test_a_flood_of_copies_is_dropped_before_any_shuffle(spark, fleet, name, tab
     assert 0 < most_rows(result, "shuffleRecordsWritten") < 10
 
 
+def test_the_databases_of_a_crowded_capture_are_numbered_in_slices(spark, fleet):
+    fleet.capture(1).database("Tenant", 0)
+    exports = fleet.export()
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(3 * ranking.FLOOD_ROWS // 2)))
+    more = exports.raw("server_databases").withColumn("database_id", ids)
+    named = more.withColumn("database_name", F.expr("concat(if(database_id % 2 = 0, 'T', 't'), database_id % 1001)"))
+    named.write.mode("append").parquet(exports.path("server_databases"))
+    worklist = catalog.database_worklist(spark, exports.folder)
+    assert assert_matches_sql(worklist, specification("database_worklist"), exports.folder) > ranking.FLOOD_ROWS
+    assert "_slice" in plan_of(worklist)
+
+
 def test_a_few_copies_cost_no_further_shuffle(fleet):
     for _ in range(3):
         fleet.capture(1).database().file()
@@ -157,6 +169,19 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, mixed_folder,
     assert "Broadcast" not in plan_of(result)
 
 
+def test_earlier_nights_are_sieved_out_when_the_newest_captures_are_too_many_to_broadcast(spark, fleet, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 40)
+    servers = 300
+    for server in range(1, servers + 1):
+        for at in range(1, min(server, 20) + 1):
+            fleet.capture(at, server=server).database().file(128 * at)
+    exports = fleet.export()
+    assert exports.newest().sieve.words.count() <= joins.MAX_BROADCAST_ROWS
+    result = storage.file_growth_headroom(spark, exports.folder)
+    assert assert_matches_sql(result, specification("file_growth_headroom"), exports.folder) == servers
+    assert most_rows(result, "shuffleRecordsWritten") < 1.5 * servers
+
+
 @pytest.mark.parametrize(
     "name",
     [
