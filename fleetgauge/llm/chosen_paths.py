@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import binary_column, binary_matrix, offsets_of, scramble
-from fleetgauge.llm.frames import group_offsets, map_groups, uniform
-from fleetgauge.operators.joins import join_crowded, join_large
+from fleetgauge.llm.frames import Counted, group_offsets, map_groups, uniform
+from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.scratch import materialize
 
 TOKENS = 128
+# A row with a signature weighs as much in a broadcast as this many narrow ones.
+SIGNATURE_WIDTH = 8
 # Three 16-bit tokens tell billions of unrelated sets apart, so buckets are counted after every third split.
 SPLITS_PER_PASS = 3
 # The first runs are as many as paths of this depth need. More follow if a path goes deeper.
@@ -55,14 +57,14 @@ class ChosenPaths:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_sets > 1):
             raise ValueError(f"need 0 < threshold <= 1, 0 < recall < 1 and buckets of two sets or more, not {self}")
 
-    def candidates(self, sets: DataFrame) -> DataFrame:
+    def candidates(self, sets: Counted) -> DataFrame:
         """Links (``node``, ``root``) that connect the similar ones among sets with a ``node`` and a ``signature``."""
         leaves, links, runs, depth = [], [], 0, EXPECTED_DEPTH
         while (needed := self.runs_for(depth)) > runs:
             new_leaves, new_links = self._descend(sets, range(runs, needed))
             leaves, links = leaves + new_leaves, links + new_links
             runs, depth = needed, max(depth, SPLITS_PER_PASS * len(new_leaves))
-        return reduce(DataFrame.union, links, self._brute_force(reduce(DataFrame.union, leaves), sets))
+        return reduce(DataFrame.union, links, self._brute_force(reduce(DataFrame.union, leaves), sets.rows))
 
     def runs_for(self, depth: int) -> int:
         """How many runs reach the recall for a pair at the threshold that must stay together to this depth."""
@@ -84,23 +86,23 @@ class ChosenPaths:
         """The shared tokens that make a pair a candidate. This spends a hundredth of the misses allowed."""
         return int(np.searchsorted(np.cumsum(self._chances_of_sharing()), (1 - self.recall) / 100))
 
-    def _descend(self, sets: DataFrame, runs: range) -> tuple[list[DataFrame], list[DataFrame]]:
+    def _descend(self, sets: Counted, runs: range) -> tuple[list[DataFrame], list[DataFrame]]:
         """Follow some runs to their ends. Returns each pass's small buckets and the links of its dense ones."""
-        paths = sets.withColumn("bucket", F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))))
-        leaves, links = [], []
+        paths = sets.rows.withColumn("bucket", F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))))
+        leaves, links, path_count = [], [], sets.count * len(runs)
+        is_crowded = F.col("count") > self.bucket_sets
         while True:
             for _ in range(SPLITS_PER_PASS):
                 paths = self._split(paths)
-            sizes = paths.groupBy("bucket").count().where("count > 1")
-            shared = materialize(join_crowded(paths.select("bucket", "node"), sizes, ["bucket"]))
-            leaves.append(shared.where(F.col("count") <= self.bucket_sets))
-            crowded = shared.where(F.col("count") > self.bucket_sets)
-            if crowded.isEmpty():
+            sizes = Counted.of(paths.groupBy("bucket").count().where("count > 1"), path_count)
+            shared = materialize(sizes.joined_to(paths.select("bucket", "node"), "bucket"))
+            leaves.append(shared.where(~is_crowded))
+            crowded = shared.where(is_crowded).drop("count")
+            if not (path_count := crowded.count()):
                 return leaves, links
-            judged = materialize(self._near_pivots(join_large(crowded, sets, ["node"])))
+            judged = self._near_pivots(Counted.of(Counted(crowded, path_count).joined_to(sets.rows, "node")))
             links.append(judged.where("in_reach").select("node", "root"))
             paths = judged.where("NOT in_core").select("bucket", "node", "signature")
-            sets = paths.select("node", "signature").distinct()
 
     def _split(self, paths: DataFrame) -> DataFrame:
         children = F.floor(1 / self.threshold + uniform("bucket"))
@@ -108,7 +110,7 @@ class ChosenPaths:
         branched = paths.withColumn("child", F.explode(F.sequence(F.lit(1), children)))
         return branched.select(F.xxhash64("bucket", "child", token).alias("bucket"), "node", "signature")
 
-    def _near_pivots(self, crowded: DataFrame) -> DataFrame:
+    def _near_pivots(self, crowded: Counted) -> DataFrame:
         """Mark the core of each dense bucket, and every set that is near enough to be a candidate for one in it.
 
         All of these join the pivot's group, in which they are compared exactly, so the core needs no more splitting.
@@ -117,16 +119,16 @@ class ChosenPaths:
         member = F.struct("node", "signature")
         pivot, *probes = (F.min_by(member, F.xxhash64("bucket", "node", F.lit(n))) for n in range(DENSITY_PROBES + 1))
         density = F.least(*(_shared_tokens(pivot["signature"], probe["signature"]) for probe in probes))
-        pivots = crowded.groupBy("bucket").agg(pivot.alias("pivot"), density.alias("density"))
+        probed = crowded.rows.groupBy("bucket").agg(pivot.alias("pivot"), density.alias("density"))
+        pivots = Counted.of(probed.where(F.col("density") >= dense), crowded.count)
         shared = F.when(F.col("pivot").isNotNull(), _shared_tokens(F.col("signature"), F.col("pivot.signature")))
-        beside = join_crowded(crowded, pivots.where(F.col("density") >= dense), ["bucket"], "left")
-        return beside.withColumn("shared", shared).select(
-            "bucket",
-            "node",
-            "signature",
-            F.col("pivot.node").alias("root"),
-            (F.col("shared") >= dense).eqNullSafe(True).alias("in_core"),
-            (F.col("shared") >= dense - (TOKENS - self._least_shared())).alias("in_reach"),
+        beside = pivots.joined_to(crowded.rows, "bucket", "left", SIGNATURE_WIDTH)
+        measured = materialize(beside.withColumns({"root": F.col("pivot.node"), "shared": shared}).drop("pivot"))
+        return measured.withColumns(
+            {
+                "in_core": (F.col("shared") >= dense).eqNullSafe(True),
+                "in_reach": F.col("shared") >= dense - (TOKENS - self._least_shared()),
+            }
         )
 
     def _brute_force(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:

@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import one_per_id
+from fleetgauge.llm.frames import Counted, one_per_id
 from fleetgauge.llm.linking import block_among, compare_in_tiles, with_classes
 from fleetgauge.llm.vectors import has_direction, rescaled, unit_rows, vector_matrix
 from fleetgauge.operators.joins import join_crowded, join_large
-from fleetgauge.sources.scratch import materialize
 
 # The dimensions are summed in this many steps, with a test of the bound after each.
 STEPS = 4
@@ -40,17 +39,17 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.93, block_rows:
     rows = one_per_id(embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS item", "label"), "id", "item")
     comparable = has_direction("item") & F.col("label").isNotNull()
     vectors = rows.where(comparable)
-    nodes = vectors.groupBy("label", "item").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    nodes = materialize(nodes.withColumn("length", F.size("item")))
+    different = vectors.groupBy("label", "item").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    nodes = Counted.of(different.withColumn("length", F.size("item")))
 
-    group = ["label", "length"]
-    blocks = nodes.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("partners"))
-    placed = join_crowded(nodes, blocks, group).withColumn("block", block_among("partners"))
-    found = compare_in_tiles(placed, group, partial(close_pairs, axes=principal_axes(nodes), threshold=threshold))
+    group, axes = ["label", "length"], principal_axes(nodes.rows)
+    blocks = nodes.rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("partners"))
+    placed = join_crowded(nodes.rows, blocks, group).withColumn("block", block_among("partners"))
+    found = compare_in_tiles(placed, group, partial(close_pairs, axes=axes, threshold=threshold))
 
-    members = join_large(vectors, nodes, ["label", "item"]).select("id", "node", "copies")
+    members = join_large(vectors, nodes.rows, ["label", "item"]).select("id", "node", "copies")
     alone = rows.where(~comparable).selectExpr("id", "id AS node", "1 AS copies")
-    return with_classes(members.union(alone), found).selectExpr(
+    return with_classes(members.union(alone), found, nodes.count).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"
     )
 

@@ -1,7 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import TypeVar
+from dataclasses import dataclass
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,39 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import starts_run
 from fleetgauge.llm.words import chunks
-from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.joins import join_counted, join_large
 from fleetgauge.operators.ranking import first_per
+from fleetgauge.sources.scratch import materialize
 
 Model = TypeVar("Model")
 
+# Fewer narrow rows than this are not worth a task and a file of their own.
+ROWS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class Counted:
+    """Rows in shared scratch space, with a bound on their number that decides how later steps treat them."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, made_from: int | None = None) -> Self:
+        """Store and count rows. If they are ``made_from`` few narrow rows, one task per core writes them."""
+        if made_from is not None:
+            rows = rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, made_from // ROWS_PER_TASK))
+        stored = materialize(rows)
+        return cls(stored, stored.count())
+
+    def select(self, *expressions: str) -> Self:
+        """Other columns of the same rows."""
+        return type(self)(self.rows.selectExpr(*expressions), self.count)
+
+    def joined_to(self, others: DataFrame, key: str, how: str = "inner", width: int = 1) -> DataFrame:
+        """Join other rows to these, which are broadcast if they fit. Each weighs as much as ``width`` narrow rows."""
+        return join_counted(others, self.rows, self.count * width, [key], how)
+
 
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the columns, so retried tasks agree."""

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import binary_column, distinct, list_column, offsets_of, scramble
 from fleetgauge.llm.chosen_paths import ChosenPaths, signatures
-from fleetgauge.llm.frames import one_per_id, with_text_results
+from fleetgauge.llm.frames import Counted, one_per_id, with_text_results
 from fleetgauge.llm.linking import block_among, compare_in_tiles, smallest_reachable, with_classes
 from fleetgauge.llm.words import Words, chunks, gram_hashes
-from fleetgauge.operators.joins import join_counted, join_crowded, join_large
 from fleetgauge.operators.ranking import top_per
 from fleetgauge.sources.scratch import materialize
 
@@ -42,21 +41,21 @@ def jaccard_join(
     """
     search = ChosenPaths(threshold, recall, bucket_sets)
     texts = one_per_id(documents.selectExpr("bigint(doc_id) AS id", "string(text) AS text"), "id", "text")
-    sketches = materialize(texts.mapInArrow(partial(_sketch, width=width), "id long, digest binary, signature binary"))
-    shingled = sketches.where("digest IS NOT NULL")
-    sets = materialize(
-        shingled.groupBy("digest", "signature").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    sketches = Counted.of(texts.mapInArrow(partial(_sketch, width=width), "id long, digest binary, signature binary"))
+    equal = sketches.rows.where("digest IS NOT NULL").groupBy("digest", "signature")
+    sets = Counted.of(equal.agg(F.min("id").alias("node"), F.count("*").alias("copies")), sketches.count)
+    copied = Counted.of(sets.rows.where("copies > 1").drop("signature"))
+
+    groups = smallest_reachable(search.candidates(sets.select("node", "signature")), sets.count)
+    fetched = groups.joined_to(texts.withColumnRenamed("id", "node"), "node")
+    shingled = with_text_results(fetched, partial(_shingle_lists, width=width), item="array<long>", size="long")
+    candidates = Counted(materialize(shingled.drop("text")), groups.count)
+    found = _exact_links(candidates, copied.select("node", "copies"), threshold, bucket_sets)
+
+    members = copied.joined_to(sketches.rows, "digest", "left").selectExpr(
+        "id", "coalesce(node, id) AS node", "coalesce(copies, 1) AS copies"
     )
-
-    groups = smallest_reachable(search.candidates(sets.select("node", "signature")))
-    grouped = join_large(groups, sets.select("node", "copies"), ["node"])
-    fetched = join_counted(texts.withColumnRenamed("id", "node"), grouped, groups.count(), ["node"])
-    candidates = with_text_results(fetched, partial(_shingle_lists, width=width), item="array<long>").drop("text")
-    found = _exact_links(materialize(candidates), threshold, bucket_sets)
-
-    members = join_large(shingled, sets.drop("signature"), ["digest"]).select("id", "node", "copies")
-    wordless = sketches.where("digest IS NULL").selectExpr("id", "id AS node", "1 AS copies")
-    return with_classes(members.union(wordless), found).selectExpr(
+    return with_classes(members, found, groups.count).selectExpr(
         "id AS doc_id", "component AS class_id", "n_links", "id = component AS kept"
     )
 
@@ -64,8 +63,8 @@ def jaccard_join(
 def drop_near_copies(documents: DataFrame, **parameters) -> DataFrame:
     """The whole rows of the documents that ``jaccard_join`` keeps with these parameters: one of each class."""
     documents = one_per_id(documents, "doc_id", "text")
-    copies = materialize(jaccard_join(documents, **parameters).where("NOT kept").select("doc_id"))
-    return join_counted(documents, copies, copies.count(), ["doc_id"], "anti").select(documents["*"])
+    copies = Counted.of(jaccard_join(documents, **parameters).where("NOT kept").select("doc_id"))
+    return copies.joined_to(documents, "doc_id", "anti").select(documents["*"])
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +82,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.array([len(items) for items in sets])
 
 
-def _shingle_lists(texts: pa.Array, width: int) -> list[pa.Array]:
+def _shingle_lists(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
     items, sizes = _shingle_sets(texts, width)
-    return [list_column(items.view(np.int64), sizes)]
+    return list_column(items.view(np.int64), sizes), sizes
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -101,14 +100,14 @@ def _sketch(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
             yield pa.record_batch(columns, ["id", "digest", "signature"])
 
 
-def _exact_links(candidates: DataFrame, threshold: float, block_sets: int) -> DataFrame:
+def _exact_links(candidates: Counted, copied: Counted, threshold: float, block_sets: int) -> DataFrame:
     """All links within each ``component`` of candidates, in the form that ``compare_in_tiles`` gives them.
 
     Jaccard distance is a metric, so sets within half the allowed distance of a centre all link with each other.
     These inner sets are counted instead of compared, which keeps a flood of close copies linear.
     """
-    marked = materialize(_with_inner(candidates, threshold, block_sets))
-    inner = F.col("inner")
+    marked = copied.joined_to(_with_inner(candidates, threshold, block_sets), "node", "left").fillna(1, ["copies"])
+    marked, inner = materialize(marked), F.col("inner")
     share = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_sets), F.col("size") / BLOCK_SHINGLES))
     groups = marked.groupBy("component").agg(
         F.ceil(F.sum(F.when(inner, 0.0).otherwise(share))).alias("outer_blocks"),
@@ -117,31 +116,34 @@ def _exact_links(candidates: DataFrame, threshold: float, block_sets: int) -> Da
         F.min(F.when(inner, F.col("node"))).alias("root"),
     )
     outer_blocks = F.col("outer_blocks")
-    placed = join_large(marked, materialize(groups), ["component"]).withColumns(
+    placed = Counted.of(groups, candidates.count).joined_to(marked, "component").withColumns(
         {
             "block": F.when(inner, outer_blocks + block_among("inner_blocks")).otherwise(block_among(outer_blocks)),
             "partners": F.when(inner, outer_blocks).otherwise(outer_blocks + F.col("inner_blocks")),
         }
     )
     counted = placed.where(inner).selectExpr("node", "inner_copies - copies AS links", "root")
-    return compare_in_tiles(placed, ["component"], partial(_similar, threshold=threshold)).union(counted)
-
-
-def _with_inner(candidates: DataFrame, threshold: float, block_sets: int) -> DataFrame:
-    """Add each set's ``size``, and ``inner``: it lies close to the centre of a group of more than one block."""
-    large = candidates.groupBy("component").count().where(F.col("count") > block_sets)
-    members = join_crowded(candidates.select("component", "node"), large, ["component"], "semi")
-    voters = materialize(top_per(members, ["component"], [F.xxhash64("node")], CENTRE_VOTERS, "place").select("node"))
-    sized = candidates.withColumn("size", F.size("item"))
-    if not (voter_count := voters.count()):
-        return sized.withColumn("inner", F.lit(False))
-    ballots = join_counted(candidates, voters, voter_count, ["node"]).select("component", F.explode("item"))
-    elected = ballots.groupBy("component", "col").count().where(F.col("count") > CENTRE_VOTERS / 2)
-    centres = elected.groupBy("component").agg(F.collect_list("col").alias("centre"))
+    dealt = Counted(placed, candidates.count).select("node", "copies", "block", "partners")
+    similar = partial(_similar, threshold=threshold)
+    return compare_in_tiles(dealt.joined_to(candidates.rows, "node"), ["component"], similar).union(counted)
+
+
+def _with_inner(candidates: Counted, threshold: float, block_sets: int) -> DataFrame:
+    """The sets without their shingles, but with ``inner``: it is close to the centre of a group of several blocks."""
+    sets = candidates.rows.drop("item")
+    large = Counted.of(sets.groupBy("component").count().where(F.col("count") > block_sets), candidates.count)
+    if not large.count:
+        return sets.withColumn("inner", F.lit(False))
+    drawn = top_per(large.joined_to(sets, "component"), ["component"], [F.xxhash64("node")], CENTRE_VOTERS, "place")
+    voters = Counted(drawn.select("node"), large.count * CENTRE_VOTERS).joined_to(candidates.rows, "node")
+    votes = voters.select("component", F.explode("item").alias("shingle")).groupBy("component", "shingle").count()
+    elected = Counted.of(votes.where(F.col("count") > CENTRE_VOTERS / 2), candidates.count)
+    # A centre weighs less in a broadcast than its shingles would as rows.
+    centres = Counted(elected.rows.groupBy("component").agg(F.collect_list("shingle").alias("centre")), elected.count)
     shared = F.when(F.col("centre").isNotNull(), F.size(F.array_intersect("item", "centre")))
     inner = shared / (F.col("size") + F.size("centre") - shared) > (1 + threshold) / 2
-    beside = join_crowded(sized, centres, ["component"], "left")
-    return beside.select(*sized.columns, inner.eqNullSafe(True).alias("inner"))
+    beside = centres.joined_to(candidates.rows, "component", "left")
+    return beside.select(*sets.columns, inner.eqNullSafe(True).alias("inner"))
 
 
 def _similar(left: pa.Array, right: pa.Array, threshold: float) -> np.ndarray:

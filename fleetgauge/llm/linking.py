@@ -13,9 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import group_offsets, map_groups
-from fleetgauge.operators.joins import join_crowded, join_large
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.llm.frames import Counted, group_offsets, map_groups
 
 
 def block_among(blocks: Column | str) -> Column:
@@ -67,30 +65,33 @@ def _smallest_linked(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     return roots
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, node_count: int) -> Counted:
     """For each end of the links (``node``, ``root``), as ``node``: the smallest node it can reach, as ``component``.
 
     Each pass points both ends of a link at the smallest node that either points at, until only stars are left.
     Chains halve in a pass, and links that come as stars, as those of tiles do, need few passes or none.
     """
     child, parent = F.greatest("node", "root").alias("child"), F.least("node", "root").alias("parent")
+    size = node_count
     while True:
-        edges = materialize(links.where("node != root").select(child, parent).distinct())
-        ends = edges.select(F.explode(F.array("child", "parent")).alias("node"), "parent")
-        nodes = materialize(ends.groupBy("node").agg(F.min("parent").alias("component"), F.count("*").alias("degree")))
-        if nodes.where("component < node AND degree > 1").isEmpty():
-            return nodes.drop("degree")
+        edges = Counted.of(links.where("node != root").select(child, parent).distinct(), size)
+        ends, size = edges.rows.selectExpr("explode(array(child, parent)) AS node", "parent"), 2 * edges.count
+        targets = ends.groupBy("node").agg(F.min("parent").alias("target"), F.count("*").alias("degree"))
+        nodes = Counted.of(targets, size)
+        if not nodes.rows.where("target < node AND degree > 1").count():
+            return nodes.select("node", "target AS component")
+        aimed = edges.rows
         for end in ("child", "parent"):
-            edges = join_large(edges, nodes.selectExpr(f"node AS {end}", f"component AS {end}_target"), [end])
-        links = edges.selectExpr("explode(array(child, parent)) AS node", "least(child_target, parent_target) AS root")
+            aimed = nodes.select(f"node AS {end}", f"target AS {end}_target").joined_to(aimed, end)
+        links = aimed.selectExpr("explode(array(child, parent)) AS node", "least(child_target, parent_target) AS root")
 
 
-def with_classes(members: DataFrame, found: DataFrame) -> DataFrame:
+def with_classes(members: DataFrame, found: DataFrame, node_count: int) -> DataFrame:
     """Give each ``id`` its ``n_links`` and ``component``, from its ``node`` and ``copies`` and what the tiles found."""
-    found = materialize(found)
-    facts = found.drop("root").unionByName(smallest_reachable(found), allowMissingColumns=True)
-    linked = facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("component").alias("component"))
-    return join_crowded(members, linked, ["node"], "left").select(
+    summed = Counted.of(found.groupBy("node", "root").agg(F.sum("links").alias("links")), node_count)
+    totals = summed.rows.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = Counted(smallest_reachable(summed.rows, summed.count).joined_to(totals, "node", "left"), summed.count)
+    return linked.joined_to(members, "node", "left").select(
         "id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
