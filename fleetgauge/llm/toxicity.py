@@ -51,23 +51,29 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner. A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``."""
+    """The learner. A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``.
+
+    Each update hides a share of the features. Insults tend to come together, and this teaches each to suffice alone.
+    """
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 16.0
     l2: float = 0.1
+    dropout: float = 0.5
 
     def fit(self, examples: list[tuple[np.ndarray, float, float]], values: np.ndarray, epochs: int) -> np.ndarray:
-        """Weights for examples of (coordinates, label, weight). The last coordinate, the intercept, has no L1 term."""
+        """Weights for examples of (coordinates, label, weight). The last coordinate is an unpenalised intercept."""
         pulls, squares = np.zeros(len(values)), np.zeros(len(values))
-        l1 = np.append(np.full(len(values) - 1, self.l1), 0)
+        l1, dropout = (np.append(np.full(len(values) - 1, amount), 0) for amount in (self.l1, self.dropout))
+        random = np.random.default_rng(0)
 
         def weights_at(active: np.ndarray | slice) -> np.ndarray:
             excess = pulls[active] - np.clip(pulls[active], -l1[active], l1[active])
             return -excess / ((self.beta + np.sqrt(squares[active])) / self.alpha + self.l2)
 
-        for active, label, importance in examples * epochs:
+        for present, label, importance in examples * epochs:
+            active = present[random.random(len(present)) >= dropout[present]]
             weights, before = weights_at(active), squares[active]
             gradient = importance * (sigmoid(weights @ values[active]) - label) * values[active]
             squares[active] = after = before + gradient**2
@@ -79,7 +85,7 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
-    epochs: int = 5,
+    epochs: int = 3,
     max_features: int = 4096,
     max_rows: int = 10_000,
     max_bytes: int = 32 << 20,
