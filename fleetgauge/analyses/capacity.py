@@ -28,10 +28,12 @@ def _fitted(files: DataFrame) -> DataFrame:
         F.max(F.struct("capture_date", *_SIZES, "percent_free", "auto_growth")).alias("newest"),
         F.count("space_used_mb").alias("samples"),
         F.max("space_used_mb").alias("peak_used_mb"),
+        F.max("percent_used").alias("peak_percent_used"),
         F.regr_slope("space_used_mb", day).alias("slope"),
     )
     slope = F.when(F.abs("slope") < FLAT_SLOPE, 0.0).otherwise(F.col("slope"))
-    return fits.select(*FILE, "newest.*", "samples", "peak_used_mb", slope.alias("used_mb_per_day"))
+    peaks = ["peak_used_mb", "peak_percent_used"]
+    return fits.select(*FILE, "newest.*", "samples", *peaks, slope.alias("used_mb_per_day"))
 
 
 def _days_to_use(room_mb: Column) -> Column:
@@ -74,11 +76,13 @@ def oversized_files(
 ) -> DataFrame:
     """The existing files that never were, and over the horizon will not be, ``max_percent_used`` full.
 
-    Judging by the peak spares logs and scratch files that are empty most of the time but do fill up.
+    Judging by the peak spares logs and scratch files that are empty most of the time but do fill up. Each capture is
+    judged by the size of its own time, which spares files that are roomy only because they filled up and grew.
     """
     projected = F.col("space_used_mb") + F.col("used_mb_per_day") * horizon_days
     return (
         in_newest_capture(_fitted(files), "capture_date", captures)
+        .where(F.col("peak_percent_used") < max_percent_used)
         .select(*FILE, "current_size_mb", "peak_used_mb", F.greatest("peak_used_mb", projected).alias("needed_mb"))
         .where(F.col("needed_mb") < F.col("current_size_mb") * (max_percent_used / 100))
         .withColumn("spare_mb", F.col("current_size_mb") - F.col("needed_mb"))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.analyses.usage import READ_COUNTERS
 from fleetgauge.catalog.observations import with_usage
-from fleetgauge.catalog.partitions import by_index
+from fleetgauge.catalog.partitions import by_index, partition_totals
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read
-from fleetgauge.functions.space import PAGES_PER_MB, megabytes, total_mb
+from fleetgauge.functions.space import PAGES_PER_MB, free_pages, megabytes, total_mb
 from fleetgauge.functions.times import days_between
-from fleetgauge.keys import CAPTURED_INDEX, CAPTURED_TABLE, DATABASE, INDEX, TABLE
+from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_INDEX, CAPTURED_TABLE, DATABASE, INDEX, TABLE
 from fleetgauge.operators.joins import join_large
 from fleetgauge.operators.series import latest_values
 from fleetgauge.sources.exports import Exports
@@ -137,3 +137,35 @@ def reclaimable_space(observations: DataFrame, files: DataFrame) -> DataFrame:
     )
     compared = join_large(savings, data_files, DATABASE, "left")
     return compared.withColumn("share_of_used", _share("reclaimable_mb", "data_used_mb"))
+
+
+def space_breakdown(exports: Exports) -> DataFrame:
+    """The pages of each captured database's data files by what fills them, and the pages of its logs.
+
+    Pages that are neither free nor part of an index are unaccounted for. Catalogs are read one after another, so that
+    figure can be negative. It is unknown, as the free pages are, if any data file's used space is.
+    """
+    is_data = F.col("type_desc") == "ROWS"
+    all_measured = F.count_if(is_data & F.col("space_used").isNull()) == 0
+    files = exports.clean("database_files").groupBy(CAPTURED_DATABASE).agg(
+        F.sum(F.when(is_data, F.col("size_pages"))).alias("allocated_pages"),
+        F.when(all_measured, F.sum(F.when(is_data, free_pages()))).alias("free_pages"),
+        F.sum(F.when(F.col("type_desc") == "LOG", F.col("size_pages"))).alias("log_pages"),
+    )
+    listed = join_large(partition_totals(exports), exports.distinct("db_indexes"), CAPTURED_INDEX)
+    indexes = listed.groupBy(CAPTURED_DATABASE).agg(
+        F.sum("data_pages").alias("data_pages"), F.expr("sum(greatest(used_pages - data_pages, 0)) AS index_pages")
+    )
+    return (
+        join_large(files.dropna(subset="allocated_pages"), indexes, CAPTURED_DATABASE, "left")
+        .fillna(0, ["data_pages", "index_pages", "log_pages"])
+        .selectExpr(
+            *CAPTURED_DATABASE,
+            "allocated_pages",
+            "data_pages",
+            "index_pages",
+            "allocated_pages - free_pages - data_pages - index_pages AS unaccounted_pages",
+            "free_pages",
+            "log_pages",
+        )
+    )

@@ -5,11 +5,11 @@ An application may run in most of the fleet, so copies are only ever counted, ne
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import all_databases, database_names
-from fleetgauge.catalog.definitions import table_indexes, with_create_statement
+from fleetgauge.catalog.definitions import CLUSTERED, CLUSTERED_COLUMNSTORE, table_indexes, with_create_statement
 from fleetgauge.catalog.observations import with_usage
 from fleetgauge.functions.indexes import is_droppable, is_rarely_read, user_reads
 from fleetgauge.functions.text import bracketed
@@ -24,10 +24,10 @@ _SAME_TABLE = ["folded_name", "schema_name", "table_name"]
 _SAME_INDEX = [*_SAME_TABLE, "index_name"]
 
 
-def _copies(exports: Exports) -> DataFrame:
+def _copies(exports: Exports, *more: Column) -> DataFrame:
     """All indexes and heaps of user tables, with their ``create_statement`` if they have one."""
     indexes = with_create_statement(table_indexes(exports, database_names(all_databases(exports))), exports)
-    copies = materialize(indexes.select(*INDEX, "database_name", *INDEX_NAME, "create_statement"))
+    copies = materialize(indexes.select(*INDEX, "database_name", *INDEX_NAME, "create_statement", *more))
     return copies.withColumn("folded_name", F.lower("database_name"))
 
 
@@ -53,18 +53,28 @@ def definition_drift(exports: Exports) -> DataFrame:
     )
 
 
+def _role() -> Column:
+    """What an index does for its table, whatever its name. A table has room for only one clustered index."""
+    shape = F.to_json(F.struct("type_code", "key_columns", "included_columns", "filter_definition"))
+    return F.when(F.col("type_code").isin(CLUSTERED, CLUSTERED_COLUMNSTORE), "clustered").otherwise(shape)
+
+
 def missing_indexes(exports: Exports) -> DataFrame:
     """The copies of a table that lack an index which most of its copies have, with the statement that adds it.
 
+    An index is not missing if the table has one of its name or of its columns and filter, or if both are clustered.
     Only a majority is expected everywhere, so fewer indexes can be missing than exist.
     """
-    copies = _copies(exports)
+    copies = _copies(exports, _role().alias("role"))
     tables = copies.select(*TABLE, "database_name", *_SAME_TABLE).distinct()
     table_counts = tables.groupBy(_SAME_TABLE).agg(F.count("*").alias("table_copies"))
     once_per_table = copies.groupBy(*TABLE, *_SAME_INDEX).agg(F.min("create_statement").alias("create_statement"))
     counted = join_crowded(_usual_definitions(once_per_table), table_counts, _SAME_TABLE)
-    expected = join_crowded(tables, counted.where("copies < table_copies AND copies * 2 > table_copies"), _SAME_TABLE)
-    missing = join_large(expected, copies, [*TABLE, "index_name"], "anti")
+    roles = copies.groupBy(F.col("create_statement").alias("usual_statement")).agg(F.min("role").alias("role"))
+    common = counted.where("copies < table_copies AND copies * 2 > table_copies")
+    missing = join_crowded(tables, join_large(common, roles, ["usual_statement"]), _SAME_TABLE)
+    for alike in ("index_name", "role"):
+        missing = join_large(missing, copies, [*TABLE, alike], "anti")
     return missing.select(*TABLE, "database_name", *INDEX_NAME, "table_copies", "copies", "usual_statement")
 
 

@@ -1,33 +1,59 @@
 """What the index history alone says about each index across restarts, once the raw exports are gone.
 
-The history has no table ids, so an index goes by its names. Rows whose table name is unknown cannot be told apart
-and are left out.
+The history has no table ids, so an index goes by its names. Where the table's name is unknown, the row's
+``index_hash`` stands in for it, in the column ``nameless_hash``.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.indexes import RARE_READ_SHARE, is_droppable, is_rarely_read, user_reads
+from fleetgauge.functions.indexes import RARE_READ_SHARE, counter_increase, is_droppable, is_rarely_read, user_reads
 from fleetgauge.functions.times import MICROS_PER_DAY, micros_between
 from fleetgauge.keys import NAMED_INDEX
 from fleetgauge.operators.joins import join_crowded
-from fleetgauge.operators.ranking import first_per
 from fleetgauge.operators.series import over_time
-from fleetgauge.sources.exports import in_newest_capture, newest_captures
+from fleetgauge.sources.exports import in_newest_capture, newest_captures, scope_of
 from fleetgauge.sources.schemas import USER_COUNTERS
 
 # Counters belong to an index id, so an index that is made anew under another id starts afresh.
-_COUNTED_INDEX = [*NAMED_INDEX, "index_id"]
+_COUNTED_INDEX = [*NAMED_INDEX, "index_id", "nameless_hash"]
+_FLAGS = ["is_unique", "is_primary_key", "is_disabled", "is_hypothetical"]
+_DESCRIPTION = ["database_name", "index_type", *_FLAGS, "drop_statement"]
 
 
-def _last_checks(history: DataFrame) -> DataFrame:
-    """One row per index and uptime. Its partitions and definitions share their counters, which must count once."""
-    named = history.dropna(subset="table_name")
-    last = first_per(named, [*_COUNTED_INDEX, "server_start_time"], F.desc("date_last_checked"), "index_hash")
-    observed = F.greatest(micros_between("server_start_time", "date_last_checked"), F.lit(0))
-    return last.withColumn("observed_micros", observed)
+def _per_uptime(history: DataFrame) -> DataFrame:
+    """One row per index and uptime, with the usage of all its identities there and its ``latest`` description.
+
+    Partitions share their counters, which must count once. A new identity counts on from the one before it, as after
+    a redefinition, unless a counter fell, as after a restore: then its whole value is new usage.
+    """
+    uptime = [*_COUNTED_INDEX, "server_start_time"]
+    checks = (
+        history.withColumn("nameless_hash", F.when(F.col("table_name").isNull(), F.col("index_hash")))
+        .repartition(*_COUNTED_INDEX)
+        .groupBy(*uptime, "date_last_checked")
+        .agg(
+            F.max(F.struct("date_last_checked", "index_hash", *_DESCRIPTION)).alias("latest"),
+            F.min("date_initially_checked").alias("date_initially_checked"),
+            *(F.max(name).alias(name) for name in USER_COUNTERS),
+        )
+    )
+    earlier = over_time(uptime, "date_last_checked").rowsBetween(Window.unboundedPreceding, -1)
+
+    def increase(counter: str) -> Column:
+        return counter_increase(F.col(counter), F.last(counter, ignorenulls=True).over(earlier))
+
+    return (
+        checks.withColumns({name: increase(name) for name in USER_COUNTERS})
+        .groupBy(uptime)
+        .agg(
+            F.max("latest").alias("latest"),
+            F.min("date_initially_checked").alias("date_initially_checked"),
+            *(F.sum(name).alias(name) for name in USER_COUNTERS),
+        )
+    )
 
 
 def usage_by_uptime(history: DataFrame) -> DataFrame:
@@ -35,13 +61,14 @@ def usage_by_uptime(history: DataFrame) -> DataFrame:
 
     Rates run from the server's start to the last check, so they understate an index that was created in between.
     """
-    usage = _last_checks(history).select(
+    observed = F.greatest(micros_between("server_start_time", "latest.date_last_checked"), F.lit(0))
+    usage = _per_uptime(history).select(
         *_COUNTED_INDEX,
         "server_start_time",
-        "date_last_checked",
+        "latest.date_last_checked",
         user_reads().alias("read_count"),
         F.col("user_updates").alias("write_count"),
-        (F.col("observed_micros") / MICROS_PER_DAY).alias("observed_days"),
+        (observed / MICROS_PER_DAY).alias("observed_days"),
     )
     rates = {f"{kind}s_per_day": F.try_divide(f"{kind}_count", "observed_days") for kind in ("read", "write")}
     rate_before = F.lag("reads_per_day").over(over_time(_COUNTED_INDEX, "server_start_time"))
@@ -55,9 +82,8 @@ def rarely_used(
 
     The standing report judges the current uptime only, so just after a restart it also lists indexes that are needed.
     """
-    flags = ["is_unique", "is_primary_key", "is_disabled", "is_hypothetical"]
-    lives = _last_checks(history).groupBy(_COUNTED_INDEX).agg(
-        F.max(F.struct("date_last_checked", "database_name", *flags, "drop_statement")).alias("latest"),
+    lives = _per_uptime(history.where("index_id > 1")).groupBy(_COUNTED_INDEX).agg(
+        F.max("latest").alias("latest"),
         F.count("*").alias("uptimes"),
         F.min("date_initially_checked").alias("watched_since"),
         *(F.sum(name).alias(name) for name in USER_COUNTERS),
@@ -79,16 +105,16 @@ def rarely_used(
 def definitions(history: DataFrame, captures: DataFrame) -> DataFrame:
     """Every CREATE statement that each named index has had, dropped indexes too, numbered by its first check.
 
-    A definition that came back keeps its row, so spans may overlap. ``is_current`` says whether the server's newest
-    capture showed it.
+    A definition that came back keeps its row, so spans may overlap. ``is_current`` says whether the newest capture
+    showed it.
     """
     spans = (
         history.dropna(subset="create_statement")
-        .groupBy(*NAMED_INDEX, "create_statement")
+        .groupBy(*NAMED_INDEX, "create_statement", "index_type")
         .agg(F.min("date_initially_checked").alias("first_seen"), F.max("date_last_checked").alias("last_seen"))
     )
     in_order = over_time(NAMED_INDEX, F.struct("first_seen", "create_statement"))
-    return join_crowded(spans, newest_captures(captures), ["server_id"], "left").select(
+    return join_crowded(spans, newest_captures(captures), scope_of(captures), "left").select(
         *NAMED_INDEX,
         F.row_number().over(in_order).alias("definition_number"),
         "first_seen",

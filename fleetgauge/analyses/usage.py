@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.indexes import is_droppable
+from fleetgauge.catalog.observations import fleet_visits, identify, with_usage
+from fleetgauge.functions.indexes import counter_increase, is_droppable
 from fleetgauge.functions.times import MICROS_PER_DAY, micros_between, week_of
 from fleetgauge.keys import CAPTURED_INDEX, INDEX
 from fleetgauge.operators.joins import join_large
@@ -49,8 +50,7 @@ def _with_previous_reading(readings: DataFrame) -> DataFrame:
 
 
 def _increase(counter: str) -> Column:
-    now, before = F.col(counter), F.col(f"previous_{counter}")
-    return F.when(now >= before, now - before).otherwise(now)
+    return counter_increase(F.col(counter), F.col(f"previous_{counter}"))
 
 
 def intervals(readings: DataFrame) -> DataFrame:
@@ -142,22 +142,28 @@ def spikes(usage: DataFrame, lookback: int = 14, min_lookback: int = 7, factor:
     )
 
 
-def counter_resets(readings: DataFrame) -> DataFrame:
-    """Captures in which an index's counters fell without a restart, as after a rebuild or time offline.
+def counter_resets(exports: Exports) -> DataFrame:
+    """Checks of a fleet load that overwrite a history row with lower counters, as after a rebuild or time offline.
 
-    The history overwrites counters within an uptime, so its totals miss ``lost_reads`` and ``lost_writes``.
+    The row's totals then miss ``lost_reads`` and ``lost_writes``. A restart, a restore or a redefinition loses
+    nothing, because the earlier counters stay in a row of their own.
     """
-    lost = {name: F.when(F.col(name) < F.col(f"previous_{name}"), F.col(f"previous_{name}")) for name in USER_COUNTERS}
-    return (
-        _with_previous_reading(readings)
-        .where(F.coalesce(*lost.values()).isNotNull())
-        .select(
-            *INDEX,
-            "captured_at",
-            F.col("previous_captured_at").alias("previous_capture"),
-            sum(F.zeroifnull(lost[name]) for name in READ_COUNTERS).alias("lost_reads"),
-            F.zeroifnull(lost["user_updates"]).alias("lost_writes"),
-        )
+    versions = identify(exports, fleet_visits(exports)).select(*INDEX, "index_hash", "block", "seen")
+    row_checks = over_time(["index_hash", "server_start_time"])
+    before = {name: F.lag(name).over(row_checks) for name in USER_COUNTERS}
+    lost = {f"lost_{name}": F.when(F.col(name) < previous, previous) for name, previous in before.items()}
+    resets = (
+        with_usage(exports.timeline.expand(versions, by_uptime=True), exports)
+        .withColumns({**lost, "previous_capture": F.lag("captured_at").over(row_checks)})
+        .dropna(how="all", subset=list(lost))
+    )
+    # The partitions of an index share their counters, so one of them speaks for all.
+    return first_per(resets, CAPTURED_INDEX, F.desc("previous_capture"), "index_hash").select(
+        *INDEX,
+        "captured_at",
+        "previous_capture",
+        sum(F.zeroifnull(f"lost_{name}") for name in READ_COUNTERS).alias("lost_reads"),
+        F.zeroifnull("lost_user_updates").alias("lost_writes"),
     )
 
 

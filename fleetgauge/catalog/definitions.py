@@ -16,7 +16,7 @@ from fleetgauge.keys import CAPTURED_INDEX, DATABASE, INDEX, INDEX_NAME, TABLE
 from fleetgauge.operators.presence import gather, join_present
 from fleetgauge.sources.exports import Exports
 
-HEAP, CLUSTERED, NONCLUSTERED = 0, 1, 2
+HEAP, CLUSTERED, NONCLUSTERED, CLUSTERED_COLUMNSTORE = 0, 1, 2, 5
 
 # A table that the server's own tools create as if it were a user's.
 DIAGRAM_TABLE = "sysdiagrams"

@@ -49,6 +49,11 @@ def user_reads() -> Column:
     return F.col("user_seeks") + F.col("user_scans") + F.col("user_lookups")
 
 
+def counter_increase(now: Column, before: Column) -> Column:
+    """What a counter gained. One that fell was cleared in between, so its whole value counts, as without a past."""
+    return F.when(now >= before, now - before).otherwise(now)
+
+
 def is_rarely_read(share: Decimal = RARE_READ_SHARE) -> Column:
     """Never read, or read strictly less than ``share`` times as often as written."""
     return (user_reads() == 0) | (user_reads() < F.col("user_updates") * F.lit(share))

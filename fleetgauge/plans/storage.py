@@ -74,6 +74,11 @@ def table_growth(spark: SparkSession, folder: str) -> DataFrame:
     return costs.table_growth(Exports(spark, folder))
 
 
+def database_space_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """What fills each database's files in each capture: data, indexes, unaccounted and free space, and the log."""
+    return costs.space_breakdown(Exports(spark, folder))
+
+
 def file_growth_headroom(spark: SparkSession, folder: str) -> DataFrame:
     """How large each file's next autogrowth will be, and which files cannot grow any more."""
     return capacity.headroom(Exports(spark, folder).newest().clean("database_files"))

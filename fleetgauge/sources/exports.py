@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 # a zone, so only this layout keeps a nightly load from reading the whole past.
 CAPTURE_DAY = "capture_day"
 
+# Up to this many ids are written into the scans as literals.
+MAX_PUSHED_IDS = 100
+
 
 class ExportError(ValueError):
     """An export is missing or does not fit its declared schema."""
@@ -45,16 +48,46 @@ class CountedRows(NamedTuple):
 
 
 def newest_captures(captures: DataFrame) -> DataFrame:
-    """Each server's capture with the greatest ``captured_at``."""
-    return first_per(captures, ["server_id"], F.desc("captured_at"))
+    """Each server's capture with the greatest ``captured_at``, or that of each finer ``scope_of`` the captures."""
+    return first_per(captures, scope_of(captures), F.desc("captured_at"))
+
+
+def scope_of(captures: DataFrame) -> list[str]:
+    """What captures speak for: a whole server, or only the database and the index type that they name."""
+    return [name for name in ("server_id", "database_id", "index_type") if name in captures.columns]
 
 
 def in_newest_capture(rows: DataFrame, time: str, captures: DataFrame) -> DataFrame:
-    """The rows whose column ``time`` names their server's newest capture, which is to say what still exists."""
-    newest = newest_captures(captures).selectExpr("server_id", f"captured_at AS {time}")
+    """The rows whose column ``time`` names their newest capture, which is to say what still exists."""
+    newest = newest_captures(captures).selectExpr(*scope_of(captures), f"captured_at AS {time}")
     return rows.join(newest, newest.columns, "semi")
 
 
+def check_table(spark: SparkSession, table: str, path: str) -> None:
+    """Raise ``ExportError`` if the files at a path, should there be any, do not fit an export table's schema."""
+    if problems := _problems(spark, table, path):
+        raise ExportError(f"unusable exports in {path}: {'; '.join(problems)}")
+
+
+def _problems(spark: SparkSession, table: str, path: str) -> list[str]:
+    stored = _stored_types(spark, path)
+    return [f"{table}.{problem}" for problem in EXPORT_SCHEMAS[table].problems(stored)] if stored else []
+
+
+def _stored_types(spark: SparkSession, path: str) -> dict[str, str]:
+    folder = Folder(spark, path)
+    if not folder.exists(""):
+        return {}
+    newest_day = folder.last_match(f"{CAPTURE_DAY}=*")
+    reader = spark.read.option("basePath", path) if newest_day else spark.read
+    try:
+        return dict(reader.parquet(f"{path}/{newest_day or ''}").dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+
+
 def _within(rows: DataFrame, since: datetime, until: datetime) -> DataFrame:
     if CAPTURE_DAY in rows.columns:
         rows = rows.where(f"{CAPTURE_DAY} BETWEEN DATE '{since.date()}' AND DATE '{until.date()}'")
@@ -72,18 +105,21 @@ class Exports:
     drops copies, ``complete`` drops broken captures and ``clean`` does both. So does ``timeline.condense``, which is
     the cheapest for columns that seldom change.
 
-    ``of_captures``, ``focus`` and ``restrict`` return narrowed copies. In these, ``chosen`` stands in for
-    ``server_info``, and scans read only the span ``since`` to ``until`` and the rows that match the last of the
-    ``key_filters`` whose columns the table has. Chosen captures that are too many for such a filter get a ``sieve``.
+    ``of_captures``, ``where``, ``focus`` and ``restrict`` return narrowed copies. In these, ``chosen`` stands in for
+    ``server_info``, and scans read only the span ``since`` to ``until`` and the rows that meet the ``conditions`` and
+    match the last of the ``key_filters``, as far as the table has their columns. Chosen captures that are too many for
+    such a filter get a ``sieve``.
     """
 
     spark: SparkSession
     folder: str
     chosen: CountedRows | None = None
     key_filters: tuple[CountedRows, ...] = ()
+    conditions: tuple[tuple[str, str], ...] = ()
     sieve: Sieve | None = None
     since: datetime | None = None
     until: datetime | None = None
+    checked: frozenset[str] = frozenset()
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -95,25 +131,19 @@ class Exports:
 
     def stored_types(self, table: str) -> dict[str, str]:
         """The columns and types that a table has on disk, on its newest day if it is partitioned; none if no files."""
-        if not self.has(table):
-            return {}
-        newest_day = Folder(self.spark, self.path(table)).last_match(f"{CAPTURE_DAY}=*")
-        reader = self.spark.read.option("basePath", self.path(table)) if newest_day else self.spark.read
-        try:
-            return dict(reader.parquet(f"{self.path(table)}/{newest_day or ''}").dtypes)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return {}
-
-    def check(self, *tables: str) -> None:
+        return _stored_types(self.spark, self.path(table))
+
+    def check(self, *tables: str) -> Self:
         """Raise ``ExportError`` naming every missing table, missing column and wrong type.
 
-        A reader with a declared schema would fill a missing column with nulls and say nothing.
+        A reader with a declared schema would fill a missing column with nulls and say nothing. The result is a copy
+        that does not check these tables again.
         """
-        found = run_together(self.spark, *(partial(self._problems, table) for table in tables))
+        unchecked = [table for table in tables if table not in self.checked]
+        found = run_together(self.spark, *(partial(self._problems, table) for table in unchecked))
         if problems := [problem for of_table in found for problem in of_table]:
             raise ExportError(f"unusable exports in {self.folder}: {'; '.join(problems)}")
+        return replace(self, checked=self.checked.union(tables))
 
     def raw(self, table: str, allow_floods: bool = True) -> DataFrame:
         """A table's rows as they came, with copies and with the rows of broken captures.
@@ -126,8 +156,14 @@ class Exports:
         if self.since and "captured_at" in schema.columns:
             rows = _within(rows, self.since, self.until)
         rows = rows.drop(CAPTURE_DAY)
-        if not allow_floods and has_flood(rows, schema.key):
-            rows = without_copies(rows, schema.key)
+        for column, condition in self.conditions:
+            if column in schema.columns:
+                rows = rows.where(f"{column} {condition}")
+        if not allow_floods:
+            if table not in self._floods:
+                self._floods[table] = has_flood(rows, schema.key)
+            if self._floods[table]:
+                rows = without_copies(rows, schema.key)
         if self.sieve and "captured_at" in schema.columns:
             rows = self.sieve.apply(rows)
         for keys in reversed(self.key_filters):
@@ -201,6 +237,21 @@ class Exports:
         marked = self._server_info.withColumn("is_current", F.col("server_start_time") == current)
         return self.of_captures(marked.where("is_current").drop("is_current"))
 
+    def where(self, column: str, condition: str) -> Self:
+        """Push a condition in SQL, such as ``> 1``, into the scan of every table that has the column."""
+        return replace(self, conditions=(*self.conditions, (column, condition)))
+
+    def pin(self, ids: DataFrame) -> Self:
+        """Push the values of some id columns into the scans if they are few, so that whole files can be skipped.
+
+        Like ``focus``, this only saves work.
+        """
+        pinned, few = self, ids.distinct().limit(MAX_PUSHED_IDS + 1).collect()
+        if len(few) <= MAX_PUSHED_IDS:
+            for column, values in zip(ids.columns, zip(*few)):
+                pinned = pinned.where(column, f"IN ({', '.join(map(str, sorted(set(values))))})")
+        return pinned
+
     def focus(self, keys: DataFrame) -> Self:
         """Let scans skip rows that match none of the keys. This saves work; callers must not rely on it to filter.
 
@@ -213,6 +264,10 @@ class Exports:
         """Like ``focus``, but many keys apply too, by a shuffle. That pays if the next step shuffles by these keys."""
         return self._narrowed(keys, Counts.of(keys), must_filter=True)
 
+    @cached_property
+    def _floods(self) -> dict[str, bool]:
+        return {}
+
     @cached_property
     def _server_info(self) -> DataFrame:
         return self.chosen.rows if self.chosen else self.raw("server_info")
@@ -230,7 +285,4 @@ class Exports:
         return replace(self, key_filters=self.key_filters + added, since=since, until=until)
 
     def _problems(self, table: str) -> list[str]:
-        if not self.has(table):
-            return [f"table {table} is missing"]
-        stored = self.stored_types(table)
-        return [f"{table}.{problem}" for problem in EXPORT_SCHEMAS[table].problems(stored)] if stored else []
+        return _problems(self.spark, table, self.path(table)) if self.has(table) else [f"table {table} is missing"]

@@ -25,7 +25,17 @@ def test_usage_counts_from_zero_after_a_restart_or_a_fall(fleet):
         (day(6), 0, None, None),
         (day(7), 0, 0.0, None),
     ]
-    assert rows_of(usage.counter_resets(readings), "captured_at", "lost_reads", "lost_writes") == [(day(4), 30, 0)]
+    assert rows_of(usage.counter_resets(fleet.exports), "captured_at", "lost_reads", "lost_writes") == [(day(4), 30, 0)]
+
+
+def test_only_a_reset_under_one_identity_loses_usage(fleet):
+    for at, seeks, updates in [(1, 1_000_000, 40), (3, 2, 1)]:
+        capture = fleet.capture(at)
+        for database_id, name in [(4, "System"), (5, "Restored"), (6, "Rebuilt")]:
+            table = capture.database(name, database_id).table()
+            table.index(partitions=[{}, {}], user_seeks=seeks, user_updates=updates)
+    capture.restore("Restored", day(2))
+    assert rows_of(usage.counter_resets(fleet.export())) == [(1, 6, 100, 2, day(3), day(1), 1_000_000, 40)]
 
 
 def test_equal_rates_are_flat_even_where_floats_differ(fleet):
@@ -200,12 +210,20 @@ def test_only_an_index_that_most_copies_have_can_be_missing(fleet):
     for server, names in enumerate(["AB", "AB", "A", "C"], start=1):
         table = fleet.capture(1, server=server).database("shop" if server > 1 else "SHOP").table()
         for index_id, name in enumerate(names, start=2):
-            table.index(name, index_id, keys="b" if server == 3 else "a")
+            table.index(name, index_id, keys={3: "b", 4: "c"}.get(server, "a"))
     (missing,) = missing_indexes(fleet.export()).collect()
     assert (missing.server_id, missing.index_name, missing.copies, missing.table_copies) == (4, "A", 3, 4)
     assert "INDEX [A] ON [dbo].[Orders] ([a] ASC)" in missing.usual_statement
 
 
+def test_an_index_is_not_missing_where_another_does_its_work_or_takes_its_place(fleet):
+    for server in (1, 2, 3):
+        fleet.capture(1, server=server).database().table().index("PK", 1, "a").index("IX", 2, "b", "c")
+    fleet.capture(1, server=4).database().table().index("OTHER_PK", 1, "d").index("RENAMED", 2, "b", "c")
+    fleet.capture(1, server=5).database().table().index(None, 0, "").index("NARROWER", 2, "b")
+    assert rows_of(missing_indexes(fleet.export()), "server_id", "index_name") == [(5, "IX"), (5, "PK")]
+
+
 def test_a_table_grows_by_all_its_pages_but_counts_its_rows_once(fleet):
     for at, rows in [(1, 100), (2, 9000), (5, 500)]:
         partitions = [{"row_count": rows, "used_page_count": 128 * at}]
@@ -224,6 +242,13 @@ def test_a_file_that_once_was_full_or_soon_will_be_is_not_oversized(fleet):
     assert rows_of(oversized, "file_id", "spare_mb") == [(0, 90.0)]
 
 
+def test_a_file_that_filled_up_and_then_grew_is_not_oversized(fleet):
+    for at, size_mb in [(1, 10), (2, 100), (3, 100)]:
+        fleet.capture(at).database().file(size_mb * 128, 9 * 128, 1).file(100 * 128, 9 * 128, 2)
+    exports = fleet.export()
+    assert rows_of(capacity.oversized_files(file_history(exports), exports.captures()), "file_id") == [(2,)]
+
+
 def test_gaps_of_a_patchy_server_and_of_a_silent_one(fleet):
     for server, at in [(1, 1), (1, 1.5), (1, 4), (1, 5), (2, 2)]:
         fleet.capture(at, server=server)
