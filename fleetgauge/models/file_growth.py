@@ -1,5 +1,7 @@
 """Which files will grow within a week."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from fleetgauge.models.holdout import Holdout
 from fleetgauge.operators.series import as_series, over_time
 from fleetgauge.sources.exports import Exports
 
+log = logging.getLogger(__name__)
+
 
 def predict_growth(exports: Exports, horizon_days: int = 7) -> DataFrame:
     """Each file's probability of growing in the last ``horizon_days``, learned without them, beside what it did.
@@ -26,6 +30,7 @@ def predict_growth(exports: Exports, horizon_days: int = 7) -> DataFrame:
     kept = ["captured_at", "size_pages", "later_pages"]
     training, latest = holdout.examples(readings, _features(holdout), label, kept)
     if training.isEmpty():
+        log.warning("the captures span too short a time to learn file growth from; a rule of thumb stands in")
         scored = latest.withColumn("growth_probability", (F.col("fills_recent") + F.col("grew_recent")) / 2)
     else:
         model = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-3).fit(training)

@@ -1,5 +1,7 @@
 """How much each index will be read in the coming week."""
 
+import logging
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from fleetgauge.keys import INDEX
 from fleetgauge.models.holdout import Holdout
 
+log = logging.getLogger(__name__)
+
 # No counter can rise faster than this logarithm of reads a day, so it keeps a forecast finite.
 MAX_LEVEL = 70.0
 
@@ -24,6 +28,7 @@ def forecast_reads(usage: DataFrame, captures: DataFrame, horizon_days: int = 7)
     rates = rates.withColumns({"last_rate": F.col("reads_per_day"), "actual_rate": actual})
     training, latest = holdout.examples(rates, _features(holdout), _level_ahead(holdout), ["last_rate", "actual_rate"])
     if training.isEmpty():
+        log.warning("the captures span too short a time to learn index reads from; past rates stand in")
         scored = latest.withColumn("prediction", F.col("level_ever"))
     else:
         scored = LinearRegression(solver="normal", regParam=0.03).fit(training).transform(latest)

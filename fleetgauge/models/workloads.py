@@ -11,8 +11,8 @@ from fleetgauge.keys import INDEX
 from fleetgauge.sources.schemas import OPERATIONS
 from fleetgauge.sources.scratch import materialize
 
-# MLlib fails if its parallel seeding draws fewer centres than clusters, as it may from so few points per cluster.
-FEW_POINTS_PER_CLUSTER = 10
+# MLlib fails if its seeding draws fewer centres than clusters. With a step for each and some to spare, it never does.
+SPARE_SEEDING_STEPS = 2
 
 
 def cluster_workloads(readings: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
@@ -29,7 +29,8 @@ def cluster_workloads(readings: DataFrame, clusters: int = 6, seed: int = 1) ->
         return indexes.withColumn("cluster_id", F.lit(0))
     k_means = KMeans(
         k=min(clusters, point_count),
-        initMode="random" if point_count < FEW_POINTS_PER_CLUSTER * clusters else "k-means||",
+        initMode="k-means||",
+        initSteps=clusters + SPARE_SEEDING_STEPS,
         maxIter=50,
         tol=0.01,
         seed=seed,

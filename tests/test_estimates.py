@@ -110,3 +110,19 @@ def test_workload_levels_are_daily_rates_since_the_restart(spark, fleet):
     assert busy[1:3] == pytest.approx((np.log(10), 0))
     assert idle[1:] == also_idle[1:]
     assert idle[3] != busy[3]
+
+
+def test_few_and_very_unequal_workloads_still_fill_every_cluster(spark, fleet):
+    table = fleet.capture(1).database().table()
+    for index_id, seeks in enumerate([0, 10**12, 10**12 + 10**9, 10**6, 10**6 + 10**4, 10**6 + 10**5], start=2):
+        table.index(f"IX_{index_id}", index_id, user_seeks=seeks)
+    indexes = usage.index_workload_clusters(spark, fleet.export().folder)
+    assert rows_of(indexes, "cluster_id") == [(number,) for number in range(6)]
+
+
+@pytest.mark.parametrize("query", [storage.predict_file_growth, usage.forecast_index_reads])
+def test_a_forecast_says_when_it_had_nothing_to_learn_from(spark, fleet, caplog, query):
+    for at in (1, 9):
+        fleet.capture(at).database().file().table().index(user_seeks=at)
+    assert query(spark, fleet.export().folder).count() == 1
+    assert "too short a time to learn" in caplog.text
