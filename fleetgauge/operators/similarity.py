@@ -6,7 +6,9 @@ No link that matters is missed, and no group of like sets is paired up:
 2. With items ordered from rare to common, similar sets must share an item early in both. These are the prefix
    and position filters of Xiao, Wang, Lin and Yu (WWW 2008).
 3. Where many sets share such an item, each is compared with one pivot only, which joins most of them.
-4. What is left is compared exactly, but only between sets that are not yet in one cluster.
+4. Where an item stays crowded with unlike sets, they must share a second early item too.
+5. Bitmaps of the sets bound each remaining pair's overlap (Sandes, Teodoro and Melo, 2020).
+6. What is left is compared exactly, but only between sets that are not yet in one cluster.
 
 A set is never gathered into one row or one task, so it may be of any size.
 """
@@ -28,6 +30,9 @@ OPEN_PAIRS_PER_ROW = 16
 # All that the filters know about a set at one item: its size and how many of its items are left from there on.
 _SHAPE = ["item", "size", "left"]
 
+# A set's bitmap has this many words of 64 bits.
+BITMAP_WORDS = 4
+
 
 def cluster_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Cluster the sets given as distinct (``set_id``, ``item``) rows. Returns ``set_id``, ``size`` and ``cluster``.
@@ -43,14 +48,17 @@ def cluster_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     clusters = sets.select("set_id", "content.size", F.col("content").alias("cluster"))
     for seed in count():
         prefixes = materialize(prefixes)
-        if not _is_crowded(prefixes):
+        firsts = prefixes.where(_could_suffice(F.col("left"), threshold))
+        if not _is_crowded(firsts):
+            signatures = firsts
             break
-        links = materialize(_similar(_pivot_pairs(prefixes, seed), items, threshold))
+        links = materialize(_similar(_pivot_pairs(firsts, seed, threshold), items, threshold))
         if links.isEmpty():
+            signatures = materialize(_with_second_items(firsts, prefixes, threshold))
             break
         merged = materialize(connected_components(links))
         prefixes, clusters = relabel(prefixes, "cluster", merged), relabel(clusters, "cluster", merged)
-    links = _similar(_open_pairs(prefixes, threshold), items, threshold)
+    links = _similar(_open_pairs(signatures, threshold), items, threshold)
     return relabel(clusters, "cluster", connected_components(links))
 
 
@@ -68,32 +76,69 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name != "item"})
 
 
+def _could_suffice(shared: Column, threshold: Fraction) -> Column:
+    """Whether a set of some ``size`` can be similar to any set with which it shares this many items."""
+    return _is_enough(shared, F.col("size"), shared, threshold)
+
+
+def _bitmaps_allow(threshold: Fraction) -> Column:
+    """Each item flips one bit of a bitmap, so two sets differ in at least as many items as their bitmaps in bits."""
+    differing = F.expr(" + ".join(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(BITMAP_WORDS)))
+    size, other_size = F.col("size"), F.col("other_size")
+    most_shared = F.least(size, other_size, F.floor((size + other_size - differing) / 2))
+    return _is_enough(most_shared, size, other_size, threshold)
+
+
 def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest items of each set: enough of them that any similar set shares one."""
+    """The rarest items of each set: enough of them to hold the first two that it shares with any similar set."""
+    bit = F.pmod(F.hash("item"), F.lit(64 * BITMAP_WORDS)).alias("bit")
+    words = (F.expr(f"bit_xor(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L))") for n in range(BITMAP_WORDS))
+    bitmaps = items.select("content", bit).groupBy("content").agg(F.array(*words).alias("bitmap"))
     counted = join_crowded(items, items.groupBy("item").count(), ["item"])
     ordered = numbered(counted, ["content"], ["count", "item"], "position").withColumn("size", F.col("content.size"))
-    return (
-        ordered.withColumn("left", F.col("size") - F.col("position") + 1)
-        .where((F.col("count") > 1) & _is_enough(F.col("left"), F.col("size"), F.col("left"), threshold))
-        .select("content", *_SHAPE)
+    early = ordered.withColumn("left", F.col("size") - F.col("position") + 1).where(
+        (F.col("count") > 1) & _could_suffice(F.col("left") + 1, threshold)
     )
+    return join_crowded(early.select("content", *_SHAPE), bitmaps, ["content"])
 
 
-def _is_crowded(prefixes: DataFrame) -> bool:
+def _crowding(firsts: DataFrame) -> DataFrame:
+    """Per item: its ``sets``, their ``open_pairs`` across clusters, and their summed ``left``."""
     in_cluster = F.col("count").cast("double")
-    per_item = (
-        prefixes.groupBy("item", "cluster")
-        .count()
+    open_pairs = (F.sum(in_cluster) ** 2 - F.sum(in_cluster**2)) / 2
+    return (
+        firsts.groupBy("item", "cluster")
+        .agg(F.count("*").alias("count"), F.sum("left").alias("left"))
         .groupBy("item")
-        .agg(F.sum(in_cluster).alias("sets"), F.sum(in_cluster**2).alias("settled"))
+        .agg(F.sum(in_cluster).alias("sets"), open_pairs.alias("open_pairs"), F.sum("left").alias("left"))
     )
-    open_pairs = F.sum(F.col("sets") ** 2 - F.col("settled")) / 2
-    return bool(per_item.agg(open_pairs > F.sum("sets") * OPEN_PAIRS_PER_ROW).first()[0])
 
 
-def _pivot_pairs(prefixes: DataFrame, seed: int) -> DataFrame:
-    pivots = first_per(prefixes, ["item"], F.xxhash64(F.lit(seed), "item", "content"), "content")
-    return join_crowded(prefixes, _as_other(pivots), ["item"]).where("cluster != other_cluster")
+def _is_crowded(firsts: DataFrame) -> bool:
+    return bool(_crowding(firsts).agg(F.sum("open_pairs") > F.sum("sets") * OPEN_PAIRS_PER_ROW).first()[0])
+
+
+def _pivot_pairs(firsts: DataFrame, seed: int, threshold: Fraction) -> DataFrame:
+    pivots = first_per(firsts, ["item"], F.xxhash64(F.lit(seed), "item", "content"), "content")
+    pairs = join_crowded(firsts, _as_other(pivots), ["item"])
+    return pairs.where("cluster != other_cluster").where(_bitmaps_allow(threshold))
+
+
+def _with_second_items(firsts: DataFrame, prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace each item by its pairs with the later items of the prefix, where these are fewer than its open pairs.
+
+    A set so small that one shared item may be enough keeps the single item too.
+    """
+    crowded = _crowding(firsts).where("open_pairs > left").select("item", F.lit(True).alias("is_crowded"))
+    marked = join_crowded(firsts, crowded, ["item"], "left")
+    singles = marked.where(F.col("is_crowded").isNull() | _could_suffice(F.lit(1), threshold))
+    seconds = prefixes.selectExpr("content", "item AS second", "left AS second_left")
+    doubles = (
+        join_crowded(marked.where("is_crowded"), seconds, ["content"])
+        .where("second_left < left")
+        .withColumns({"item": F.xxhash64("item", "second"), "left": F.col("second_left") + 1})
+    )
+    return singles.withColumn("item", F.xxhash64("item")).select(firsts.columns).union(doubles.select(firsts.columns))
 
 
 def _open_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -104,14 +149,14 @@ def _open_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     )
     cells = _as_other(prefixes.select(*_SHAPE, "cluster").distinct())
     open_cells = join_crowded(join_crowded(prefixes, fitting, _SHAPE), cells, ["item", "other_size", "other_left"])
-    return open_cells.where("cluster < other_cluster").join(_as_other(prefixes), cells.columns)
+    pairs = open_cells.where("cluster < other_cluster").join(_as_other(prefixes), cells.columns)
+    return pairs.where(_bitmaps_allow(threshold))
 
 
 def _similar(pairs: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the items that each pair shares, and link the clusters of the pairs that share enough."""
     pair = ["content", "other_content", "cluster", "other_cluster"]
     size, other_size = F.col("content.size"), F.col("other_content.size")
-    candidates = pairs.where(_is_enough(F.least(size, other_size), size, other_size, threshold)).select(pair).distinct()
-    shared = candidates.join(items, "content").join(_as_other(items), ["other_content", "item"])
+    shared = pairs.select(pair).distinct().join(items, "content").join(_as_other(items), ["other_content", "item"])
     similar = shared.groupBy(pair).count().where(_is_enough(F.col("count"), size, other_size, threshold))
     return similar.select(F.col("cluster").alias("a"), F.col("other_cluster").alias("b"))

@@ -41,8 +41,9 @@ def clustered(spark, sets: list[set], threshold: Fraction) -> set[frozenset]:
 
 def clustered_by_brute_force(sets: list[set], threshold: Fraction) -> set[frozenset]:
     """The clusters that comparing all pairs finds."""
-    pairs = combinations(enumerate(sets), 2)
-    return linked_groups(range(len(sets)), ((m, n) for (m, a), (n, b) in pairs if len(a & b) >= threshold * len(a | b)))
+    pairs, (part, whole) = combinations(enumerate(sets), 2), threshold.as_integer_ratio()
+    links = ((m, n) for (m, a), (n, b) in pairs if len(a & b) * (whole + part) >= part * (len(a) + len(b)))
+    return linked_groups(range(len(sets)), links)
 
 
 def test_numbering_runs_on_across_the_slices_of_a_crowded_group(spark, configure):
@@ -104,22 +105,36 @@ def test_set_clusters_miss_no_link(spark, threshold):
     assert clustered(spark, sets, threshold) == clustered_by_brute_force(sets, threshold)
 
 
-def test_crowds_of_sets_are_clustered_without_pairing_them_up(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs whose items the operator goes on to join."""
+    counts, verify = [], similarity._similar
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_similar", counting)
+    return counts
+
+
+def test_crowds_of_sets_are_clustered_without_pairing_them_up(spark, compared):
     """Tenants with a table of their own each, identical tenants, and unrelated sets with a few common items."""
     tenants = [{*range(10), 1000 + n} for n in range(400)]
     identical = [set(range(20, 30))] * 200
     unrelated = [{*range(40, 46), *range(2000 + 4 * n, 2004 + 4 * n)} for n in range(400)]
     sets = [*tenants, *identical, *unrelated, {*range(5), 1000, 9999}]
-    compared = []
-    verify = similarity._similar
+    assert clustered(spark, sets, Fraction(1, 2)) == clustered_by_brute_force(sets, Fraction(1, 2))
+    assert sum(compared) < 10 * len(sets)
 
-    def counting(pairs, *arguments):
-        compared.append(pairs.count())
-        return verify(pairs, *arguments)
 
-    monkeypatch.setattr(similarity, "_similar", counting)
+def test_unlike_sets_of_few_common_items_are_not_paired_up(spark, compared):
+    random = Random(4)
+    sets = [set(random.sample(range(300), 20)) for _ in range(2000)]
+    sets += [{*random.sample(sorted(items), 14), *random.sample(range(300), 8)} for items in sets[:40]]
+    sets += [{7}, {7, 8}, {8, 9}]
     assert clustered(spark, sets, Fraction(1, 2)) == clustered_by_brute_force(sets, Fraction(1, 2))
-    assert sum(compared) < 10 * len(sets)
+    assert sum(compared) < len(sets)
 
 
 def test_a_threshold_that_links_everything_is_refused(spark):
