@@ -38,16 +38,26 @@ def by_index(partitions: DataFrame) -> DataFrame:
 
 def partition_totals(exports: Exports) -> DataFrame:
     """The ``used_pages`` and ``data_pages`` of each captured partition, and the ``row_count`` of its whole index."""
+    return _totals(by_index(exports.raw("index_partitions", allow_floods=False)), CAPTURED_INDEX)
+
+
+def marked_partition_totals(exports: Exports) -> DataFrame:
+    """The same with captures as bits, partitioned as joins with condensed indexes need them."""
+    marked_index = [*INDEX, "block", "seen"]
+    partitions = exports.timeline.mark(exports.raw("index_partitions", allow_floods=False), INDEX)
+    return _totals(without_copies(partitions, [*marked_index, *_IN_ORDER]), marked_index)
+
+
+def _totals(partitions: DataFrame, index: list[str]) -> DataFrame:
     data_pages = "if(index_id < 2, in_row_data_page_count, 0) + lob_used_page_count + row_overflow_used_page_count"
     return (
-        by_index(exports.raw("index_partitions", allow_floods=False))
-        .groupBy(CAPTURED_PARTITION)
+        partitions.groupBy(*index, "partition_number")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("used_page_count").alias("used_pages"),
             F.sum(F.expr(data_pages)).alias("data_pages"),
         )
-        .withColumn("row_count", F.sum("row_count").over(Window.partitionBy(CAPTURED_INDEX)))
+        .withColumn("row_count", F.sum("row_count").over(Window.partitionBy(index)))
     )
 
 

@@ -14,9 +14,11 @@ from fleetgauge.catalog.observations import (
     USAGE,
     fleet_visits,
     identify,
+    identify_with_readings,
     is_selected,
     measure,
     reading_key,
+    with_usage,
 )
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, QUARANTINE
 from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_FILE, CAPTURED_INDEX, CAPTURED_TABLE, DATABASE, INDEX_NAME
@@ -69,30 +71,41 @@ def with_merge_action(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def unmeasured_index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
-    """The ``index_history`` without sizes and usage, in whose place ``reading`` points to each row's last check."""
-    versions = identify(exports, fleet_visits(exports) if visits is None else visits)
-    checks = exports.timeline.dated(versions, by_uptime=True).selectExpr(
+def _checks(versions: DataFrame, exports: Exports) -> DataFrame:
+    return exports.timeline.dated(versions, by_uptime=True).selectExpr(
         "*",
         "size(seen_at) AS index_metrics_checks",
         "first_seen AS date_initially_checked",
         "last_seen AS date_last_checked",
         "last_seen AS captured_at",
     )
-    return _fold(checks.withColumn("reading", reading_key()), [*SETTINGS, "reading"])
+
+
+def unmeasured_index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
+    """The ``index_history`` without sizes and usage, in whose place ``reading`` points to each row's last check."""
+    versions = identify(exports, fleet_visits(exports) if visits is None else visits)
+    return _fold(_checks(versions, exports).withColumn("reading", reading_key()), [*SETTINGS, "reading"])
+
+
+def unsized_index_history(exports: Exports) -> DataFrame:
+    """The fleet's ``index_history`` with usage but without sizes, for which no page count need be read."""
+    rows = unmeasured_index_history(exports)
+    return with_usage(rows.select("*", "reading.captured_at", "reading.object_id"), exports)
 
 
 def index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
     """The index history of some visits, by default those of a fleet load, without storing it.
 
-    Each check overwrites the one before, so sizes and usage are looked up for a row's last check only. If that leaves
+    Each check overwrites the one before, so sizes and usage matter for a row's last check only. If that leaves
     out most readings, the rows are written down first, so that the other readings can be dropped early.
     """
-    rows = unmeasured_index_history(exports, visits)
+    visits = fleet_visits(exports) if visits is None else visits
     if exports.timeline.repeats:
-        rows = materialize(rows)
-        exports = exports.restrict(rows.select("reading.*").select(CAPTURED_INDEX))
-    return measure(rows, exports).selectExpr(*INDEX_HISTORY.schema.columns)
+        rows = materialize(unmeasured_index_history(exports, visits))
+        rows = measure(rows, exports.restrict(rows.select("reading.*").select(CAPTURED_INDEX)))
+    else:
+        rows = _fold(_checks(identify_with_readings(exports, visits), exports), _FROM_LAST_CHECK)
+    return rows.selectExpr(*INDEX_HISTORY.schema.columns)
 
 
 def file_history(exports: Exports, databases: DataFrame | None = None) -> DataFrame:

@@ -102,3 +102,9 @@ def unbroken(rows: DataFrame) -> DataFrame:
     # Adding the lowest bit of a run carries through the run and clears exactly its bits.
     runs = f"transform({starts}, n -> seen & ~(seen + shiftleft(1L, n)))"
     return rows.withColumn("seen", F.expr(f"explode({runs})"))
+
+
+def one_by_one(rows: DataFrame) -> DataFrame:
+    """Split each row into one per snapshot, after which a ``left`` join loses none, whatever the right side holds."""
+    bits = f"array_remove(transform(sequence(0, {BLOCK_SIZE - 1}), n -> seen & shiftleft(1L, n)), 0L)"
+    return rows.withColumn("seen", F.expr(f"explode(if(bit_count(seen) = 1, array(seen), {bits}))"))

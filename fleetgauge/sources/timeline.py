@@ -44,6 +44,10 @@ class Timeline:
             marked = marked.repartition(*next_key, "block")
         return condense(marked, without=["captured_at"])
 
+    def mark(self, rows: DataFrame, next_key: Sequence[str]) -> DataFrame:
+        """Like ``condense``, but without merging any rows, for readings that differ in every capture."""
+        return self._with_bits(rows).drop("captured_at").repartition(*next_key, "block")
+
     def dated(self, rows: DataFrame, by_uptime: bool = False) -> DataFrame:
         """Add the capture times ``seen_at`` of each condensed row, and of these ``first_seen`` and ``last_seen``.
 
