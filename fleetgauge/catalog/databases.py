@@ -49,11 +49,9 @@ def online_user_databases(exports: Exports, exclude: Collection[str] = ()) -> Da
     return online_databases(exports).where(_is_user_database(exclude)).withColumn("index_types", F.lit(DEFAULT_TYPES))
 
 
-def named_databases(exports: Exports, name: str, selector: str = "ALL", server_id: int | None = None) -> DataFrame:
-    """The databases of one name, in any state, on one server or on all, with the selected ``index_types``."""
-    on_server = F.lit(True) if server_id is None else F.col("server_id") == server_id
-    named = all_databases(exports).where(_is_named(name) & on_server)
-    return named.withColumn("index_types", selected_types(F.lit(selector)))
+def named_databases(exports: Exports, name: str, selector: str = "ALL") -> DataFrame:
+    """The databases of one name, in any state, with the selected ``index_types``."""
+    return all_databases(exports).where(_is_named(name)).withColumn("index_types", selected_types(F.lit(selector)))
 
 
 def requested_databases(exports: Exports, requests: DataFrame) -> DataFrame:

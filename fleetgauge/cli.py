@@ -31,8 +31,12 @@ INGESTERS = {
 }
 
 STREAM_JOBS = {
-    "histories": lambda job: histories.both_histories_writer(job.feed("server_info"), job.store, job.exports),
-    "index-history": lambda job: histories.index_history_writer(job.feed("server_info"), job.store, job.exports),
+    "histories": lambda job: histories.both_histories_writer(
+        job.feed("server_info"), job.store, job.exports, job.exclude
+    ),
+    "index-history": lambda job: histories.index_history_writer(
+        job.feed("server_info"), job.store, job.exports, job.exclude
+    ),
     "file-history": lambda job: histories.file_history_writer(job.feed("server_info"), job.store, job.exports),
     "index-events": lambda job: indexes.index_events_writer(job.feed("server_info"), job.store, job.exports),
     "lifetime-usage": lambda job: usage.lifetime_usage_writer(job.feed("index_usage"), job.store, job.exports),
@@ -45,6 +49,9 @@ STREAM_JOBS = {
     "collection-health": lambda job: servers.collection_health_writer(job.feed("server_info"), job.store),
 }
 
+# A date that suits one fleet misleads on any other, so the command line takes no default for these parameters.
+DATED_PARAMETERS = {"point_in_time", "cutoff", "run_times"}
+
 
 class Job(argparse.Namespace):
     """A command's arguments, and the session, exports and store that they name."""
@@ -69,10 +76,12 @@ class Job(argparse.Namespace):
         return feeds.read_feed(self.spark, table, self.exports.path(table))
 
     def check_parameters(self, query: Callable[..., DataFrame]) -> None:
-        """End the command if ``parameters`` holds a name that is not among the query's optional arguments."""
+        """End the command if ``parameters`` holds a name that the query does not take, or lacks one of its dates."""
         known = [name for name, one in inspect.signature(query).parameters.items() if one.default is not one.empty]
         if unknown := ", ".join(sorted(self.parameters.keys() - set(known))):
             raise SystemExit(f"fleetgauge: {self.name} has no parameter {unknown}; it has {', '.join(known) or 'none'}")
+        if missing := ", ".join(sorted(DATED_PARAMETERS.intersection(known) - self.parameters.keys())):
+            raise SystemExit(f"fleetgauge: {self.name} needs the parameter {missing}")
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the new folder ``output``, or else print its first rows."""
@@ -95,7 +104,6 @@ def _nightly(job: Job) -> None:
 
 def _load_indexes(job: Job) -> None:
     """Load the index history: of the fleet, of one database name or of the load requests."""
-    job.exports.check(*loads.INDEX_SOURCES)
     if job.database:
         loads.load_database_indexes(job.store, job.exports, job.database, job.types, job.server)
     elif job.requests:
@@ -107,7 +115,6 @@ def _load_indexes(job: Job) -> None:
 
 def _load_files(job: Job) -> None:
     """Load the file history: of the fleet, of one database name or of the load requests."""
-    job.exports.check(*loads.FILE_SOURCES)
     if job.database:
         loads.load_database_files(job.store, job.exports, job.database, job.server)
     elif job.requests:
@@ -139,7 +146,7 @@ def _report(job: Job) -> None:
 
 
 def _publish(job: Job) -> None:
-    """Write the standing reports to a folder and publish them as views of a catalog database."""
+    """Publish the standing reports as views of a catalog database, which every later load keeps current."""
     print(*publishing.publish_in_catalog(job.store, job.catalog_database, job.report_folder), sep="\n")
 
 
@@ -204,8 +211,6 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="on the servers' clock; by default now")
     load_indexes.add_argument("--types", default="ALL", help="with --database: a selector such as ALL,-HEAP")
     load_indexes.add_argument("--steps", type=int, default=1, help="commit a fleet load in this many steps")
-    for load in (nightly, load_indexes):
-        load.add_argument("--exclude", action="append", default=[], help="a database whose indexes are left out")
     for load in (load_indexes, load_files):
         choice = load.add_mutually_exclusive_group()
         choice.add_argument("--database", help="load only the databases of this name")
@@ -216,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream, "name", *folders, "checkpoint", name={"choices": STREAM_JOBS})
     stream.add_argument("--every", help="an interval such as '5 minutes'")
+    for load in (nightly, load_indexes, stream):
+        load.add_argument("--exclude", action="append", default=[], help="a database to leave out of the index history")
 
     report = command(_report, "name", "store_folder", name={"help": f"a table, or one of {', '.join(STORE_QUERIES)}"})
     report.add_argument("--version", type=int, help="read the store as it was at this version")

@@ -2,21 +2,24 @@
 
 Every load is one change of the store, in which the rows, their quarantine entries and the record of what is done
 appear together. A load skips what is recorded, so it can be repeated or offered the same capture again, and one
-that died is simply run again. To load some captures only, pass ``exports.of_captures(...)``.
+that died is simply run again. Exports that lack a table or a column fail it before it writes. To load some captures
+only, pass ``exports.of_captures(...)``.
 """
 
 import logging
 from collections.abc import Callable, Collection, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog import databases as catalog
 from fleetgauge.functions.times import moment
 from fleetgauge.history import records
+from fleetgauge.history.publishing import loading
 from fleetgauge.history.tables import (
     FILE_HISTORY,
+    FILE_VISITS,
     INDEX_HISTORY,
     INDEX_VISITS,
     LOADED_CAPTURES,
@@ -42,7 +45,7 @@ Selection = Callable[[Exports], DataFrame]
 
 def load_all_indexes(store: Store, exports: Exports, exclude: Collection[str] = ()) -> None:
     """Upsert the default index types of every online user database whose name is not excluded."""
-    with store.change() as change:
+    with loading(store) as change:
         stage_all_indexes(change, exports, exclude)
 
 
@@ -50,8 +53,8 @@ def load_database_indexes(
     store: Store, exports: Exports, database_name: str, index_types: str = "ALL", server_id: int | None = None
 ) -> None:
     """Upsert the selected index types of the databases of one name, on one server or on all."""
-    with store.change() as change:
-        stage_indexes(change, exports, partial(_named, name=database_name, selector=index_types, server_id=server_id))
+    with loading(store) as change:
+        stage_indexes(change, _on_server(exports, server_id), partial(_named, name=database_name, selector=index_types))
 
 
 def load_requested_indexes(store: Store, exports: Exports, requests: DataFrame) -> DataFrame:
@@ -61,14 +64,14 @@ def load_requested_indexes(store: Store, exports: Exports, requests: DataFrame)
 
 def load_all_files(store: Store, exports: Exports) -> None:
     """Append the files of every online database."""
-    with store.change() as change:
+    with loading(store) as change:
         stage_all_files(change, exports)
 
 
 def load_database_files(store: Store, exports: Exports, database_name: str, server_id: int | None = None) -> None:
     """Append the files of the databases of one name, on one server or on all."""
-    with store.change() as change:
-        stage_files(change, exports, partial(_named, name=database_name, selector="ALL", server_id=server_id))
+    with loading(store) as change:
+        stage_files(change, _on_server(exports, server_id), partial(_named, name=database_name, selector="ALL"))
 
 
 def load_requested_files(store: Store, exports: Exports, requests: DataFrame) -> DataFrame:
@@ -80,10 +83,12 @@ def backfill_indexes(store: Store, exports: Exports, steps: int = 1, exclude: Co
     """Load the pending captures in equal spans of time, yielding the store's version after each.
 
     Each step scans its own span and is committed alone, so stopping a long backfill loses one step at most.
+    Captures count as pending if earlier loads excluded a database that this one does not.
     """
     if steps < 1:
         raise ValueError(f"a backfill takes at least one step, not {steps}")
-    pending = pending_captures(store.snapshot(), exports.refreshed(), "index")
+    exports = exports.check(*INDEX_SOURCES)
+    pending = pending_captures(store.snapshot(), exports, "index", exclude)
     first, last = pending.agg(F.min("captured_at"), F.max("captured_at")).first()
     if first is None:
         return
@@ -108,10 +113,18 @@ def index_load_progress(snapshot: Snapshot) -> DataFrame:
     return join_large(completed, stored, DATABASE, "left").fillna(0, ["history_rows", "total_checks"])
 
 
-def pending_captures(snapshot: Snapshot, exports: Exports, history_name: str, is_whole: bool = True) -> DataFrame:
-    """The complete captures that the ``index`` or ``file`` history does not hold whole, or else not at all."""
+def pending_captures(
+    snapshot: Snapshot, exports: Exports, history_name: str, exclude: Collection[str] = (), is_whole: bool = True
+) -> DataFrame:
+    """The complete captures that the ``index`` or ``file`` history does not hold whole, or else not at all.
+
+    A capture is held whole if a fleet load took it that excluded no more than ``exclude``.
+    """
     held = _in_span(snapshot, LOADED_CAPTURES, exports).where(F.col("history_name") == history_name)
-    return exports.captures().join(held.where("is_whole") if is_whole else held, CAPTURE, "anti")
+    if is_whole:
+        left_out = F.array_except(F.coalesce("excluded", _folded([])), _folded(exclude))
+        held = held.where(F.col("is_whole") & (F.size(left_out) == 0))
+    return exports.captures().join(held, CAPTURE, "anti")
 
 
 def claim_visits(change: Change, exports: Exports, databases: DataFrame) -> DataFrame:
@@ -129,88 +142,125 @@ def claim_visits(change: Change, exports: Exports, databases: DataFrame) -> Data
     return change.append(INDEX_VISITS, catalog.with_last_restore(pending, exports))
 
 
-def stage_indexes(change: Change, exports: Exports, select: Selection, is_whole: bool = False) -> None:
-    """Upsert the ``index_types`` of the selected databases as part of a larger change."""
-    exports = exports.refreshed()
-    change.create(INDEX_HISTORY)
-    visits, _ = run_together(
-        exports.spark,
-        lambda: claim_visits(change, exports, select(exports)),
-        lambda: _record_captures(change, exports, "index", is_whole),
-    )
-    if not change.changed_weeks(INDEX_VISITS):
-        return
-    focused = exports.focus(visits.select(CAPTURED_DATABASE))
+def stage_indexes(change: Change, exports: Exports, select: Selection) -> None:
+    """Upsert the ``index_types`` of some selected databases as part of a larger change."""
+    exports = exports.check(*INDEX_SOURCES).refreshed()
+    databases = select(exports)
     run_together(
         exports.spark,
-        lambda: change.upsert(INDEX_HISTORY, records.index_history(focused, visits), records.merge_history),
-        lambda: change.append(QUARANTINE, records.rejected_indexes(focused, visits)),
+        lambda: _merge_indexes(change, exports.pin(databases.select(DATABASE)), databases),
+        lambda: _record_captures(change, exports, "index", is_whole=False),
     )
 
 
-def stage_files(change: Change, exports: Exports, select: Selection, is_whole: bool = False) -> None:
-    """Append the files of the selected databases as part of a larger change.
-
-    A captured database is loaded all at once, so any stored or quarantined file of it shows that it is done.
-    """
-    exports = exports.refreshed()
+def stage_files(change: Change, exports: Exports, select: Selection) -> None:
+    """Append the files of some selected databases as part of a larger change."""
+    exports = _with_pending_files(change, exports.check(*FILE_SOURCES))
     change.create(FILE_HISTORY)
-    if not exports.has_captures():
-        return
-    stored = _in_span(change.before, FILE_HISTORY, exports).withColumnRenamed("capture_date", "captured_at")
-    set_aside = _in_span(change.before, QUARANTINE, exports).where("history_name = 'file'")
-    done = stored.select(CAPTURED_DATABASE).union(set_aside.select(CAPTURED_DATABASE)).distinct()
-    databases = select(exports)
-    pending = join_large(databases, done, CAPTURED_DATABASE, "anti")
-    focused = exports if is_whole else exports.focus(databases.select(DATABASE).distinct())
-    load_run = F.lit(change.after.version)
-    run_together(
+    visits, _ = run_together(
         exports.spark,
-        lambda: change.append(FILE_HISTORY, records.file_history(focused, pending).withColumn("load_run", load_run)),
-        lambda: change.append(QUARANTINE, records.rejected_files(exports, pending)),
-        lambda: _record_captures(change, exports, "file", is_whole),
+        lambda: change.append(FILE_VISITS, exports.cleaned(_unvisited(change, exports, select), CAPTURED_DATABASE)),
+        lambda: _record_captures(change, exports, "file", is_whole=False),
     )
+    if change.changed_cells(FILE_VISITS):
+        focused = exports.pin(visits.select(DATABASE)).focus(visits)
+        _append_files(change, focused, join_large(catalog.all_databases(focused), visits, CAPTURED_DATABASE, "semi"))
 
 
 def stage_all_indexes(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
     """The fleet's index load as part of a larger change."""
-    stage_indexes(change, exports, partial(catalog.online_user_databases, exclude=exclude), is_whole=True)
+    exports = exports.check(*INDEX_SOURCES).refreshed()
+    run_together(
+        exports.spark,
+        lambda: _merge_indexes(change, exports, catalog.online_user_databases(exports, exclude)),
+        lambda: _record_captures(change, exports, "index", exclude),
+    )
 
 
 def stage_all_files(change: Change, exports: Exports) -> None:
     """The fleet's file load as part of a larger change. Offered all captures, it reads only the days of new ones."""
-    if not exports.chosen and change.before.folders(LOADED_CAPTURES):
-        exports = exports.of_captures(pending_captures(change.before, exports.refreshed(), "file"))
-    stage_files(change, exports, catalog.online_databases, is_whole=True)
+    exports = _with_pending_files(change, exports.check(*FILE_SOURCES))
+    change.create(FILE_HISTORY)
+    if exports.has_captures():
+        run_together(
+            exports.spark,
+            lambda: _append_files(change, exports, _unvisited(change, exports, catalog.online_databases)),
+            lambda: _record_captures(change, exports, "file"),
+        )
 
 
 def stage_fleet(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
     """Both of the fleet's loads as part of a larger change. ``exclude`` leaves out only indexes."""
+    exports = exports.check(*CAPTURED_TABLES)
     run_together(
         exports.spark, lambda: stage_all_indexes(change, exports, exclude), lambda: stage_all_files(change, exports)
     )
 
 
+def _merge_indexes(change: Change, exports: Exports, databases: DataFrame) -> None:
+    change.create(INDEX_HISTORY)
+    visits = claim_visits(change, exports, databases)
+    if change.changed_cells(INDEX_VISITS):
+        focused = exports.focus(visits.select(CAPTURED_DATABASE))
+        run_together(
+            exports.spark,
+            lambda: change.upsert(INDEX_HISTORY, records.index_history(focused, visits), records.merge_history),
+            lambda: change.append(QUARANTINE, records.rejected_indexes(focused, visits)),
+        )
+
+
+def _append_files(change: Change, exports: Exports, databases: DataFrame) -> None:
+    accepted = records.file_history(exports, databases).withColumn("load_run", F.lit(change.after.version))
+    run_together(
+        exports.spark,
+        lambda: change.append(FILE_HISTORY, accepted),
+        lambda: change.append(QUARANTINE, records.rejected_files(exports, databases)),
+    )
+
+
+def _with_pending_files(change: Change, exports: Exports) -> Exports:
+    """Only the captures that no fleet load has taken into the file history."""
+    if not change.before.cells(LOADED_CAPTURES, exports.since, exports.until):
+        return exports.refreshed()
+    return exports.of_captures(pending_captures(change.before, exports, "file"))
+
+
+def _unvisited(change: Change, exports: Exports, select: Selection) -> DataFrame:
+    """The selected databases whose files no named load or import has brought."""
+    return join_large(select(exports), _in_span(change.before, FILE_VISITS, exports), CAPTURED_DATABASE, "anti")
+
+
 def _in_span(snapshot: Snapshot, table: StoredTable, exports: Exports) -> DataFrame:
-    return snapshot.read(table, snapshot.weeks(table, exports.since, exports.until))
+    return snapshot.read(table, snapshot.cells(table, exports.since, exports.until))
+
+
+def _folded(names: Collection[str]) -> Column:
+    return F.array(*(F.lower(F.lit(name)) for name in names)).cast("array<string>")
+
+
+def _record_captures(
+    change: Change, exports: Exports, history_name: str, exclude: Collection[str] = (), is_whole: bool = True
+) -> None:
+    new = pending_captures(change.before, exports, history_name, exclude, is_whole)
+    extent = {"history_name": F.lit(history_name), "is_whole": F.lit(is_whole), "excluded": _folded(exclude)}
+    change.append(LOADED_CAPTURES, new.withColumns(extent))
 
 
-def _record_captures(change: Change, exports: Exports, history_name: str, is_whole: bool) -> None:
-    new = pending_captures(change.before, exports, history_name, is_whole)
-    change.append(LOADED_CAPTURES, new.withColumns({"history_name": F.lit(history_name), "is_whole": F.lit(is_whole)}))
+def _on_server(exports: Exports, server_id: int | None) -> Exports:
+    return exports if server_id is None else exports.where("server_id", f"= {server_id:d}")
 
 
-def _named(exports: Exports, name: str, selector: str, server_id: int | None) -> DataFrame:
-    databases = catalog.named_databases(exports, name, selector, server_id)
+def _named(exports: Exports, name: str, selector: str) -> DataFrame:
+    databases = catalog.named_databases(exports, name, selector)
     if exports.cleaned(databases, CAPTURED_DATABASE).isEmpty():
-        log.warning("no complete capture has a database named %r", name)
+        log.warning("none of the captures to load has a database named %r", name)
     return databases
 
 
 def _load_requested(
     stage: Callable[[Change, Exports, Selection], None], store: Store, exports: Exports, requests: DataFrame
 ) -> DataFrame:
-    with store.change() as change:
+    with loading(store) as change:
         run_together(
             store.spark,
             lambda: stage(change, exports, partial(catalog.requested_databases, requests=requests)),

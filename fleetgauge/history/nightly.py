@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import moment
 from fleetgauge.history.loads import pending_captures, stage_fleet
+from fleetgauge.history.publishing import loading
 from fleetgauge.history.records import with_merge_action
 from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTORY
 from fleetgauge.operators.joins import join_large
@@ -22,13 +23,13 @@ def run_collection(
     """Load every capture exported by ``run_time`` that is not loaded yet into both histories, in one change.
 
     Returns what the run did for each server, which is also kept in the store's ``collection_runs``. A run that
-    finds nothing new changes nothing. ``exclude`` names databases whose indexes are left out.
+    finds nothing new changes nothing. ``exclude`` names databases whose indexes are left out; the first run
+    without one of them fills in its history.
     """
-    exports = Exports(spark, export_folder)
-    exports.check(*CAPTURED_TABLES)
-    with Store(spark, store_folder).change() as change:
+    exports = Exports(spark, export_folder).check(*CAPTURED_TABLES)
+    with loading(Store(spark, store_folder)) as change:
         change.create(INDEX_HISTORY, FILE_HISTORY, COLLECTION_RUNS)
-        for_indexes, for_files = (pending_captures(change.before, exports, name) for name in ("index", "file"))
+        for_indexes, for_files = (pending_captures(change.before, exports, name, exclude) for name in ("index", "file"))
         arrived = exports.of_captures(for_indexes.union(for_files).where(F.col("exported_at") <= moment(run_time)))
         if not arrived.has_captures():
             return change.before.read(COLLECTION_RUNS).limit(0)
@@ -48,10 +49,6 @@ def _summary(change: Change, arrived: Exports) -> DataFrame:
         .groupBy(server)
         .agg(*(F.count_if(action == outcome).alias(f"index_rows_{outcome}") for outcome in ("inserted", "updated")))
     )
-    files = (
-        change.after.read(FILE_HISTORY, change.changed_weeks(FILE_HISTORY))
-        .where(F.col("load_run") == change.after.version)
-        .groupBy(server)
-        .agg(F.count("*").alias("file_rows_appended"))
-    )
+    _, appended = change.compare(FILE_HISTORY)
+    files = appended.groupBy(server).agg(F.count("*").alias("file_rows_appended"))
     return join_large(join_large(captures, indexes, server, "left"), files, server, "left").fillna(0)

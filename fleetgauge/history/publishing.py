@@ -1,6 +1,14 @@
-"""Publishing the standing reports under stable SQL names, for readers without access to raw exports."""
+"""Publishing the standing reports under stable SQL names, for readers without access to raw exports.
 
+Reports are published once. Every load then goes through ``loading``, which brings them up to date after its commit.
+A report's view names the files of one version of the store, so it shows the old or the new history and never a mix.
+"""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from hashlib import sha1
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -8,7 +16,8 @@ from pyspark.sql import DataFrame
 from fleetgauge.history import reports
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LOADED_CAPTURES, set_up
 from fleetgauge.session import run_together
-from fleetgauge.sources.store import Snapshot, Store
+from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.store import Change, Snapshot, Store
 
 # The SQL name of each report, with its function and the stored tables that this takes.
 REPORTS = {
@@ -20,6 +29,12 @@ REPORTS = {
     "current_file_sizes": (reports.file_sizes, FILE_HISTORY),
 }
 
+# The session setting that names the store which the session's temporary views show.
+_SESSION_STORE = "spark.fleetgauge.publishedStore"
+
+# The folder of a store with one small file for each catalog database that shows it.
+_PUBLICATIONS = "_publications"
+
 
 def standing_report(snapshot: Snapshot, name: str) -> DataFrame:
     """One of the reports over one version of a store."""
@@ -28,32 +43,69 @@ def standing_report(snapshot: Snapshot, name: str) -> DataFrame:
 
 
 def publish_in_session(store: Store) -> list[str]:
-    """Set the store up if need be and define the reports as temporary views of its current version.
+    """Set the store up if need be and define the reports as temporary views, which follow this session's loads.
 
-    Returns their names. Publish again after a load to show its rows.
+    Returns their names.
     """
     set_up(store)
-    snapshot = store.snapshot()
-    for name in REPORTS:
-        standing_report(snapshot, name).createOrReplaceTempView(name)
+    store.spark.conf.set(_SESSION_STORE, store.path)
+    _show_in_session(store.snapshot())
     return list(REPORTS)
 
 
 def publish_in_catalog(store: Store, database: str, report_folder: str) -> list[str]:
     """Write the reports under ``report_folder`` and point lasting views in a catalog database at them.
 
-    Readers then need rights on that folder only. Views switch once all six reports are written.
+    Readers then need rights on that folder only. The store remembers this, so the views follow the loads of any job.
     """
     set_up(store)
-    spark, snapshot = store.spark, store.snapshot()
-    named = {name: standing_report(snapshot, name) for name in REPORTS}
-    edition = f"{report_folder}/{snapshot.version:08d}-{uuid4().hex[:12]}"
-    run_together(spark, *(partial(report.write.parquet, f"{edition}/{name}") for name, report in named.items()))
+    _show_in_catalog(store.snapshot(), database, report_folder)
+    root = Folder(store.spark, store.path)
+    if _publications(root).get(database) != report_folder:
+        number = len(root.children(_PUBLICATIONS))
+        root.write_text(f"{_PUBLICATIONS}/{number:04d}.json", json.dumps({database: report_folder}))
+    return [f"{database}.{name}" for name in REPORTS]
+
+
+@contextmanager
+def loading(store: Store) -> Iterator[Change]:
+    """A change of the histories that shows in the published reports once it is committed.
+
+    If a job dies in between, the next load makes up for it, even one that finds nothing new.
+    """
+    with store.change() as change:
+        yield change
+    if store.spark.conf.get(_SESSION_STORE, None) == store.path:
+        _show_in_session(change.after)
+    for database, report_folder in _publications(Folder(store.spark, store.path)).items():
+        _show_in_catalog(change.after, database, report_folder)
+
+
+def _publications(root: Folder) -> dict[str, str]:
+    """The newest report folder of each catalog database."""
+    entries = (json.loads(root.read_text(f"{_PUBLICATIONS}/{name}")) for name in root.children(_PUBLICATIONS))
+    return {database: report_folder for entry in entries for database, report_folder in entry.items()}
+
+
+def _show_in_session(snapshot: Snapshot) -> None:
+    for name in REPORTS:
+        standing_report(snapshot, name).createOrReplaceTempView(name)
+
+
+def _show_in_catalog(snapshot: Snapshot, database: str, report_folder: str) -> None:
+    """Write the reports whose tables have changed, and then switch their views. A view's comment says what it shows."""
+    spark, outdated = snapshot.spark, {}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in named:
-        files = _quoted(f"{edition}/{name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM parquet.{files}")
-    return [f"{database}.{name}" for name in named]
+    for name, (_, *tables) in REPORTS.items():
+        sources = [snapshot.path, report_folder, *(sorted(snapshot.folders(table)) for table in tables)]
+        view, edition = f"{_quoted(database)}.{name}", f"edition {sha1(json.dumps(sources).encode()).hexdigest()}"
+        if not (spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == edition):
+            outdated[name] = f"CREATE OR REPLACE VIEW {view} COMMENT '{edition}'"
+    folder = f"{report_folder}/{snapshot.version:08d}-{uuid4().hex[:12]}"
+    writes = [partial(standing_report(snapshot, name).write.parquet, f"{folder}/{name}") for name in outdated]
+    run_together(spark, *writes)
+    for name, create_view in outdated.items():
+        spark.sql(f"{create_view} AS SELECT * FROM parquet.{_quoted(f'{folder}/{name}')}")
 
 
 def _quoted(identifier: str) -> str:

@@ -32,6 +32,7 @@ INDEX_HISTORY = StoredTable(
         ["index_hash", "server_start_time"],
     ),
     "date_last_checked",
+    by_server=True,
 )
 
 # One row per file and capture, never changed. ``load_run`` is the version of the store that added it.
@@ -48,12 +49,13 @@ FILE_HISTORY = StoredTable(
     "capture_date",
 )
 
-# The captures that each history holds: for all of their databases (``is_whole``) or only for named ones.
+# The captures that each history holds: for all of their databases but the ``excluded`` names (``is_whole``), or only
+# for named ones.
 LOADED_CAPTURES = StoredTable(
     "loaded_captures",
     TableSchema(
         """history_name string, is_whole boolean, server_id bigint, captured_at timestamp_ntz,
-        server_start_time timestamp_ntz"""
+        server_start_time timestamp_ntz, excluded array<string>"""
     ),
     "captured_at",
 )
@@ -68,10 +70,19 @@ INDEX_VISITS = StoredTable(
     "captured_at",
 )
 
-# The servers whose own index history has been taken over, and the rows of servers' tables that had to be left out.
-IMPORTED_SERVERS = StoredTable(
-    "imported_servers", TableSchema("server_id bigint, rows_offered bigint, date_last_checked timestamp_ntz")
+# The captured databases whose files came from a named load or an import, and so are held without their whole capture.
+FILE_VISITS = StoredTable(
+    "file_visits", TableSchema("server_id bigint, captured_at timestamp_ntz, database_id bigint"), "captured_at"
 )
+
+# Each row of a server's own index history that was taken over, with the identity it was given and its checks so far.
+IMPORTED_ROWS = StoredTable(
+    "imported_rows",
+    TableSchema("server_id bigint, own_row string, index_hash string, checks_imported int", ["own_row"]),
+    by_server=True,
+)
+
+# The rows of servers' own tables that had to be left out.
 REJECTED_IMPORTS = StoredTable(
     "rejected_imports", TableSchema(f"{INDEX_HISTORY.schema.ddl}, null_columns string"), "date_last_checked"
 )
@@ -111,6 +122,6 @@ def set_up(store: Store) -> None:
 
 def compact(store: Store) -> None:
     """Merge the small files that frequent loads leave behind. No row changes, and tidy weeks are not rewritten."""
-    growing = [INDEX_HISTORY, FILE_HISTORY, LOADED_CAPTURES, INDEX_VISITS, QUARANTINE, COLLECTION_RUNS]
+    growing = [INDEX_HISTORY, FILE_HISTORY, LOADED_CAPTURES, INDEX_VISITS, FILE_VISITS, QUARANTINE, COLLECTION_RUNS]
     with store.change() as change:
         run_together(store.spark, *(partial(change.compact, table) for table in growing))

@@ -5,6 +5,8 @@ digests that mean nothing here, so they are given the identity that a load would
 continue them and totals reach back.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from fleetgauge.catalog.definitions import scripted_indexes
 from fleetgauge.functions.indexes import index_hash
 from fleetgauge.functions.statements import drop_statement
 from fleetgauge.functions.times import to_microsecond_text
+from fleetgauge.history.loads import INDEX_SOURCES
+from fleetgauge.history.publishing import loading
 from fleetgauge.history.records import FILE_METRICS, merge_history, null_columns
 from fleetgauge.history.tables import (
     FILE_HISTORY,
-    IMPORTED_SERVERS,
+    FILE_VISITS,
+    IMPORTED_ROWS,
     INDEX_HISTORY,
     REJECTED_FILE_IMPORTS,
     REJECTED_IMPORTS,
@@ -28,7 +33,9 @@ from fleetgauge.session import run_together
 from fleetgauge.sources.exports import ExportError, Exports
 from fleetgauge.sources.schemas import TableSchema
 from fleetgauge.sources.scratch import materialize
-from fleetgauge.sources.store import Store
+from fleetgauge.sources.store import Change, Store, StoredTable
+
+log = logging.getLogger(__name__)
 
 # A server's table spells the history's column names in any case and without underscores, except for these.
 SERVER_COLUMN_NAMES = {
@@ -38,6 +45,10 @@ SERVER_COLUMN_NAMES = {
     "index_hash": "Hash",
 }
 
+# Further names under which a table that was exported from a server may hold its digest and its row number.
+EXPORTED_DIGEST = "legacy_hash"
+ROW_NUMBER_NAMES = ["ID", "row_id"]
+
 # How a server's own statements write these characters of column names.
 XML_ESCAPES = {"&lt;": "<", "&gt;": ">", "&#x0D;": "", "&amp;": "&"}
 
@@ -48,24 +59,18 @@ _NAMED_INDEX = [*DATABASE, *INDEX_NAME, "index_id"]
 def take_over_indexes(store: Store, exports: Exports, server_tables: DataFrame) -> None:
     """Merge servers' own history rows, each with a ``server_id`` added, into the index history.
 
-    A server is taken over once; its rows are ignored when offered again. Rows that break a not-null rule go to
-    ``rejected_imports``. A server's own checks add to those of captures, so the order of import and loads is free.
+    Tables may come in parts, again, corrected or in a later state: each row's newest copy counts, and each of its
+    checks once. Rows that break a not-null rule go to ``rejected_imports``, with a warning. A server's own checks add
+    to those of captures, so the order of import and loads is free.
     """
-    with store.change() as change:
-        offered = conform(server_tables, INDEX_HISTORY.schema).distinct()
-        new = offered.join(change.before.read(IMPORTED_SERVERS), "server_id", "anti")
-        checked = materialize(new.withColumn("null_columns", null_columns(INDEX_HISTORY.schema.required)))
-        servers = checked.groupBy("server_id").agg(
-            F.count("*").alias("rows_offered"), F.max("date_last_checked").alias("date_last_checked")
-        )
-        servers = change.append(IMPORTED_SERVERS, servers)
-        if not change.changed_weeks(IMPORTED_SERVERS):
-            return
-        accepted = rekey(checked.where("null_columns = ''"), exports.refreshed().focus(servers.select("server_id")))
+    exports, schema = exports.check(*INDEX_SOURCES), INDEX_HISTORY.schema
+    with loading(store) as change:
+        offered = conform(server_tables, schema, _row_number(server_tables).alias("own_number"))
+        checked = materialize(offered.withColumn("null_columns", null_columns(schema.required)))
         run_together(
             store.spark,
-            lambda: change.upsert(INDEX_HISTORY, accepted, merge_history),
-            lambda: change.append(REJECTED_IMPORTS, checked.where("null_columns != ''")),
+            lambda: _merge_own_rows(change, exports, checked.where("null_columns = ''")),
+            lambda: _reject(change, REJECTED_IMPORTS, checked, schema.columns),
         )
 
 
@@ -75,41 +80,91 @@ def take_over_files(store: Store, server_tables: DataFrame) -> None:
     Rows that break a not-null rule go to ``rejected_file_imports``.
     """
     schema = FILE_HISTORY.schema
-    with store.change() as change:
+    with loading(store) as change:
         offered = conform(server_tables.withColumn("load_run", F.lit(change.after.version)), schema)
         checked = materialize(offered.withColumn("null_columns", null_columns(schema.required)))
-        whole, broken = checked.where("null_columns = ''"), checked.where("null_columns != ''")
-        stored = change.before.read(FILE_HISTORY, FILE_HISTORY.weeks_of(whole))
-        accepted = join_large(without_copies(whole, schema.key), stored, schema.key, "anti")
-        rejected = not_among(broken.distinct(), change.before.read(REJECTED_FILE_IMPORTS), FILE_METRICS)
+        whole = checked.where("null_columns = ''")
+        stored = change.before.read(FILE_HISTORY, change.before.cells_of(FILE_HISTORY, whole))
+        new = join_large(without_copies(whole, schema.key), stored, schema.key, "anti")
+        visits = change.append(FILE_HISTORY, new).selectExpr(*DATABASE, "capture_date AS captured_at").distinct()
         run_together(
             store.spark,
-            lambda: change.append(FILE_HISTORY, accepted),
-            lambda: change.append(REJECTED_FILE_IMPORTS, rejected),
+            lambda: change.append(FILE_VISITS, visits),
+            lambda: _reject(change, REJECTED_FILE_IMPORTS, checked, FILE_METRICS),
         )
 
 
-def conform(server_tables: DataFrame, schema: TableSchema) -> DataFrame:
+def conform(server_tables: DataFrame, schema: TableSchema, *more: Column) -> DataFrame:
     """Servers' rows in a history's column names, order and types. Their own digests become hexadecimal text."""
-    given = {_folded(name): name for name in server_tables.columns}
-    sources = {name: given.get(_folded(SERVER_COLUMN_NAMES.get(name, name))) for name in schema.columns}
+    renamed = server_tables.withColumnRenamed(EXPORTED_DIGEST, "index_hash")
+    sources = {name: _find(renamed, name, SERVER_COLUMN_NAMES.get(name, name)) for name in schema.columns}
     if missing := [name for name, source in sources.items() if source is None]:
         raise ExportError(f"the history tables have no column for {', '.join(missing)}")
     conversions = {"index_hash": F.hex, "index_metrics_checks": F.zeroifnull}
-    return server_tables.select(
-        *(conversions.get(name, F.col)(sources[name]).cast(kind).alias(name) for name, kind in schema.types.items())
-    )
+    typed = (conversions.get(name, F.col)(sources[name]).cast(kind).alias(name) for name, kind in schema.types.items())
+    return renamed.select(*typed, *more)
 
 
 def rekey(rows: DataFrame, exports: Exports) -> DataFrame:
-    """Give conformed rows their ``index_hash``, merging those that turn out to be the same identity and uptime.
+    """Give conformed rows their ``index_hash``, which several of them may turn out to share.
 
     Rows from before a restore that predates all captures keep the server's digest as their generation.
     """
     respelled = _with_captured_spelling(_with_last_restore(rows, exports), rows, exports)
     generation = F.coalesce(to_microsecond_text(F.col("last_restored")), "index_hash")
-    rekeyed = respelled.withColumns({"index_hash": index_hash(generation), "drop_statement": drop_statement()})
-    return merge_history(rekeyed)
+    return respelled.withColumns({"index_hash": index_hash(generation), "drop_statement": drop_statement()})
+
+
+def _merge_own_rows(change: Change, exports: Exports, rows: DataFrame) -> None:
+    """Upsert what the rows add to earlier imports. A row that was imported before keeps the identity it got then."""
+    newest = first_per(rows.withColumn("own_row", _own_row()), ["own_row"], F.desc("date_last_checked"))
+    imported = change.before.read(IMPORTED_ROWS, change.before.cells_of_servers(IMPORTED_ROWS, rows))
+    imported = imported.selectExpr("own_row", "index_hash AS given", "checks_imported")
+    known = join_large(newest, imported, ["own_row"], "left")
+    fresh = materialize(known.where("checks_imported IS NULL OR checks_imported < index_metrics_checks"))
+    if fresh.isEmpty():
+        return
+    rekeyed = rekey(fresh, exports.refreshed().focus(fresh.select("server_id").distinct()))
+    rekeyed = materialize(rekeyed.withColumn("index_hash", F.coalesce("given", "index_hash")))
+    checks = F.col("index_metrics_checks")
+    added = merge_history(rekeyed.withColumn("index_metrics_checks", checks - F.zeroifnull("checks_imported")))
+    entries = rekeyed.withColumn("checks_imported", checks).select(IMPORTED_ROWS.schema.columns)
+    run_together(
+        exports.spark,
+        lambda: change.upsert(INDEX_HISTORY, added, merge_history),
+        lambda: change.upsert(IMPORTED_ROWS, entries, _latest_import),
+    )
+
+
+def _latest_import(entries: DataFrame) -> DataFrame:
+    return first_per(entries, ["own_row"], F.desc("checks_imported"))
+
+
+def _own_row() -> Column:
+    """What tells a server's row from its others in all states of its table.
+
+    The server merges on its digest and its start time. Without a digest, it adds a new row at every check.
+    """
+    unmerged = F.struct("own_number", *_NAMED_INDEX, "partition_number", "date_initially_checked")
+    key = ["server_id", "index_hash", "server_start_time", "create_statement"]
+    return F.sha1(F.to_json(F.struct(*key, F.when(F.col("index_hash").isNull(), unmerged))))
+
+
+def _reject(change: Change, table: StoredTable, checked: DataFrame, content: list[str]) -> None:
+    broken = checked.where("null_columns != ''").select(table.schema.columns).distinct()
+    change.append(table, not_among(broken, change.before.read(table), content))
+    if change.changed_cells(table):
+        log.warning("some rows break a not-null rule and were not imported; see table %s", table.name)
+
+
+def _row_number(server_tables: DataFrame) -> Column:
+    name = _find(server_tables, *ROW_NUMBER_NAMES)
+    return (F.col(name) if name else F.lit(None)).cast("long")
+
+
+def _find(server_tables: DataFrame, *names: str) -> str | None:
+    """The column that has one of the names, in any case and with or without underscores."""
+    return next((column for column in server_tables.columns if _folded(column) in map(_folded, names)), None)
 
 
 def _folded(name: str) -> str:

@@ -1,5 +1,6 @@
 """How databases and indexes came, changed and went."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from fleetgauge.analyses.usage import usage_intervals
 from fleetgauge.history.records import unmeasured_index_history
 from fleetgauge.sources.exports import Exports
 
+log = logging.getLogger(__name__)
+
 ROLLBACK_POINT = "2024-02-19 12:00:00"
 
 
@@ -54,6 +57,8 @@ def dropped_index_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return changes.dropped_indexes(Exports(spark, folder))
 
 
-def index_rollback_plan(spark: SparkSession, folder: str, point_in_time: datetime | str = ROLLBACK_POINT) -> DataFrame:
+def index_rollback_plan(spark: SparkSession, folder: str, point_in_time: datetime | str | None = None) -> DataFrame:
     """What to create, drop or replace to bring each database's indexes back to a point in time."""
-    return changes.rollback_plan(Exports(spark, folder), point_in_time)
+    if point_in_time is None:
+        log.warning("no point_in_time was given; this plan goes back to the example date %s", ROLLBACK_POINT)
+    return changes.rollback_plan(Exports(spark, folder), point_in_time or ROLLBACK_POINT)

@@ -11,11 +11,19 @@ from fleetgauge.functions.times import days, moment
 from fleetgauge.history import loads, records
 from fleetgauge.history.nightly import run_collection
 from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTORY, QUARANTINE, compact
+from fleetgauge.history.takeover import take_over_indexes
+from fleetgauge.keys import DATABASE
+from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.exports import Exports
+from fleetgauge.sources.scratch import scratch_folder
 from fleetgauge.sources.store import Store, scratch_store
+from fleetgauge.streaming.feeds import catch_up, read_feed
+from fleetgauge.streaming.histories import index_history_writer
 
+# Example values for the trial runs, which suit the sample fleets.
 SECOND_RUN_FROM = "2024-03-04 00:00:00"
 RUN_TIMES = ("2024-03-09 06:00:00", "2024-03-10 06:00:00", "2024-03-11 06:00:00")
+EXCLUDED_AT_FIRST = ("quorvekworks", "ULMDEXOSKMARKET")
 
 
 def load_all_index_metrics(spark: SparkSession, folder: str, exclude: Collection[str] = ()) -> DataFrame:
@@ -80,6 +88,33 @@ def nightly_collection_run(
     return store.read(COLLECTION_RUNS)
 
 
+def catch_up_excluded_databases(
+    spark: SparkSession, folder: str, exclude: Collection[str] = EXCLUDED_AT_FIRST
+) -> DataFrame:
+    """Each database's history after a streamed load that leaves some out, and after a fleet load fills them in."""
+    store, exports = scratch_store(spark), Exports(spark, folder)
+    announcements = read_feed(spark, "server_info", exports.path("server_info"))
+    catch_up(index_history_writer(announcements, store, exports, exclude), scratch_folder(spark, "checkpoint"))
+    database = [*DATABASE, "database_name"]
+
+    def stored(rows: str, checks: str) -> DataFrame:
+        sums = F.count("*").alias(rows), F.sum("index_metrics_checks").alias(checks)
+        return store.read(INDEX_HISTORY).groupBy(database).agg(*sums)
+
+    streamed = stored("streamed_rows", "streamed_checks")
+    loads.load_all_indexes(store, exports)
+    return join_large(streamed, stored("history_rows", "total_checks"), database, "right").fillna(0)
+
+
+def import_existing_history(spark: SparkSession, folder: str, table: str = "legacy_index_history") -> DataFrame:
+    """The index history after servers' own tables are taken over and all captures loaded, with the imported checks."""
+    store, exports = scratch_store(spark), Exports(spark, folder)
+    take_over_indexes(store, exports, spark.read.parquet(exports.path(table)))
+    imported = store.read(INDEX_HISTORY)
+    loads.load_all_indexes(store, exports)
+    return records.with_merge_action(imported, store.read(INDEX_HISTORY))
+
+
 def quarantine_history_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The source rows that the fleet loads reject for a null in a required column."""
     store, exports = scratch_store(spark), Exports(spark, folder)

@@ -1,5 +1,6 @@
 """The standing reports. Those on the current uptime read only the captures since each server's last restart."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -7,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.history import loads, reports
-from fleetgauge.history.publishing import publish_in_session
-from fleetgauge.history.records import file_history, index_history, unmeasured_index_history
+from fleetgauge.history.nightly import run_collection
+from fleetgauge.history.publishing import loading, publish_in_session
+from fleetgauge.history.records import file_history, index_history, unmeasured_index_history, unsized_index_history
 from fleetgauge.history.script_export import export_scripts
+from fleetgauge.plans.loads import RUN_TIMES
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import scratch_folder
 from fleetgauge.sources.store import scratch_store
+from fleetgauge.streaming.feeds import catch_up, read_feed
+from fleetgauge.streaming.histories import both_histories_writer
 
 
 def index_usage_with_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,17 +27,18 @@ def index_usage_with_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_index_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """User and system usage of the enabled indexes since each server's last restart."""
-    return reports.active_metrics(*_current_history(spark, folder))
+    exports = Exports(spark, folder)
+    return reports.active_metrics(unsized_index_history(exports.current_uptimes()), exports.raw("server_info"))
 
 
 def active_index_details(spark: SparkSession, folder: str) -> DataFrame:
     """Structure, size and settings of the enabled indexes seen since each server's last restart."""
-    return reports.active_details(*_current_history(spark, folder))
+    return reports.active_details(*_current_history(Exports(spark, folder)))
 
 
 def rarely_used_indexes(spark: SparkSession, folder: str) -> DataFrame:
     """Secondary indexes that were unread or far more written than read since the restart, with DROP statements."""
-    return reports.rarely_used(*_current_history(spark, folder))
+    return reports.rarely_used(*_current_history(Exports(spark, folder).where("index_id", "> 1")))
 
 
 def index_scripts(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
@@ -55,7 +61,7 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Load a scratch store, publish its reports as SQL views and count their rows and databases per server."""
     store, exports = scratch_store(spark), Exports(spark, folder)
     publish_in_session(store)
-    with store.change() as change:
+    with loading(store) as change:
         loads.stage_fleet(change, exports)
     published = [
         spark.table(name).select(F.lit(name).alias("report_name"), "server_id", "database_name")
@@ -65,6 +71,29 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     return by_server.agg(F.count("*").alias("report_rows"), F.count_distinct("database_name").alias("database_count"))
 
 
-def _current_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    exports = Exports(spark, folder)
+def reports_follow_loads(
+    spark: SparkSession, folder: str, run_times: Sequence[datetime | str] = RUN_TIMES[:2]
+) -> DataFrame:
+    """What reports that were published once show after each of some scheduled runs, and after a stream of the rest."""
+    store, exports = scratch_store(spark), Exports(spark, folder)
+    names, readings = publish_in_session(store), []
+    for load_number, run_time in enumerate(run_times, start=1):
+        run_collection(spark, folder, store.path, run_time)
+        readings += [_reading(spark, name, load_number) for name in names]
+    announcements = read_feed(spark, "server_info", exports.path("server_info"))
+    catch_up(both_histories_writer(announcements, store, exports), scratch_folder(spark, "checkpoint"))
+    return reduce(DataFrame.union, readings + [_reading(spark, name, len(run_times) + 1) for name in names])
+
+
+def _reading(spark: SparkSession, report: str, load_number: int) -> DataFrame:
+    """A report's rows per server as its view shows them now. Stored files never change, so this can be read later."""
+    times = {"date_last_checked", "capture_date"}.intersection(spark.table(report).columns)
+    newest = f"max({times.pop()})" if times else "NULL"
+    return spark.sql(
+        f"""SELECT {load_number} AS load_number, '{report}' AS report_name, server_id, count(*) AS report_rows,
+        CAST({newest} AS timestamp_ntz) AS newest_capture FROM {report} GROUP BY server_id"""
+    )
+
+
+def _current_history(exports: Exports) -> tuple[DataFrame, DataFrame]:
     return index_history(exports.current_uptimes()), exports.raw("server_info")

@@ -6,12 +6,15 @@ from importlib.resources import files
 _FOLDER = files("fleetgauge.plans") / "sql"
 
 
-def specification(name: str) -> str:
-    """One statement for the result in ``sql/<name>.sql``. The other files that it selects from come first."""
+def specification(name: str, **stand_ins: str) -> str:
+    """One statement for the result in ``sql/<name>.sql``. The other files that it selects from come first.
+
+    ``stand_ins`` are statements to use in the place of some of these files.
+    """
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
-        text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
+        text = stand_ins.get(step) or (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if source not in steps and (_FOLDER / f"{source}.sql").is_file():
                 include(source)
@@ -19,3 +22,14 @@ def specification(name: str) -> str:
 
     include(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+
+
+def _report_reach(load_number: int, exported_by: str) -> str:
+    loaded = f"SELECT DISTINCT * FROM server_info WHERE exported_at <= TIMESTAMP '{exported_by}'"
+    return f"SELECT {load_number} AS load_number, * FROM ({specification('report_reach', complete_captures=loaded)})"
+
+
+# What the reports show once the captures that were exported by two mornings, and then all, are loaded.
+REPORT_READINGS_SQL = "\nUNION ALL\n".join(
+    [_report_reach(1, "2024-03-09 06:00:00"), _report_reach(2, "2024-03-10 06:00:00"), _report_reach(3, "infinity")]
+)

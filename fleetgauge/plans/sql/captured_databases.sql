@@ -1,2 +1,2 @@
 -- The distinct databases of complete captures.
-SELECT DISTINCT * FROM server_databases SEMI JOIN server_info USING (server_id, captured_at)
+SELECT DISTINCT * FROM server_databases SEMI JOIN complete_captures USING (server_id, captured_at)

@@ -1,2 +1,2 @@
 -- The distinct indexes of complete captures.
-SELECT DISTINCT * FROM db_indexes SEMI JOIN server_info USING (server_id, captured_at)
+SELECT DISTINCT * FROM db_indexes SEMI JOIN complete_captures USING (server_id, captured_at)

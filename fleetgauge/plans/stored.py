@@ -1,38 +1,55 @@
 """The queries that need only a store, and so still answer after the raw exports have been cleared away."""
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.analyses import capacity, lifetimes, storage
+from fleetgauge.functions.selectors import DEFAULT_TYPES
 from fleetgauge.history.publishing import REPORTS
-from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LOADED_CAPTURES
+from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, INDEX_VISITS, LOADED_CAPTURES
+from fleetgauge.keys import DATABASE
+from fleetgauge.operators.joins import join_crowded
 from fleetgauge.sources.exports import in_newest_capture
-from fleetgauge.sources.store import Snapshot
+from fleetgauge.sources.store import Snapshot, StoredTable
 
 
 def _current_rollup(files: DataFrame, captures: DataFrame) -> DataFrame:
     return storage.rollup(in_newest_capture(files, "capture_date", captures))
 
 
-def _as_loaded(history_name: str, query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a query see only the captures of its own history, since the other one may be loaded further."""
+def _fleet_loads(snapshot: Snapshot, history_name: str) -> DataFrame:
+    """Per server and set of ``excluded`` names, the newest capture that a fleet load of one history took."""
+    whole = snapshot.read(LOADED_CAPTURES).where(F.col("is_whole") & (F.col("history_name") == history_name))
+    return whole.groupBy("server_id", "excluded").agg(F.max("captured_at").alias("fleet_capture"))
+
+
+def _file_looks(snapshot: Snapshot) -> DataFrame:
+    """The captures in which loads last looked for each database's files, whether or not they found any."""
+    found = snapshot.read(FILE_HISTORY).groupBy(DATABASE).agg(F.max("capture_date").alias("captured_at"))
+    looks = join_crowded(found, _fleet_loads(snapshot, "file"), ["server_id"], "left")
+    return looks.select(*DATABASE, F.greatest("captured_at", "fleet_capture").alias("captured_at"))
 
-    @wraps(query)
-    def run(history: DataFrame, captures: DataFrame, **parameters: object) -> DataFrame:
-        return query(history, captures.where(F.col("history_name") == history_name), **parameters)
 
-    return run
+def _index_looks(snapshot: Snapshot) -> DataFrame:
+    """The same for each database's indexes of each type. A fleet load does not look for what it leaves out."""
+    found = (
+        snapshot.read(INDEX_VISITS)
+        .withColumn("index_type", F.explode("index_types"))
+        .groupBy(*DATABASE, "index_type")
+        .agg(F.max("captured_at").alias("captured_at"), F.lower(F.max_by("database_name", "captured_at")).alias("name"))
+    )
+    is_covered = F.col("index_type").isin(DEFAULT_TYPES) & F.expr("array_contains(excluded, name) IS NOT TRUE")
+    newest = F.greatest("captured_at", F.when(is_covered, F.col("fleet_capture"))).alias("captured_at")
+    looks = join_crowded(found, _fleet_loads(snapshot, "index"), ["server_id"], "left")
+    return looks.select(*DATABASE, "index_type", newest)
 
 
-# Each query's function, and the stored tables that this takes.
+# Each query's function, and the stored tables or views of the store that this takes.
 STORE_QUERIES = {
     **REPORTS,
     "index_usage_by_uptime": (lifetimes.usage_by_uptime, INDEX_HISTORY),
-    "lifetime_rarely_used_indexes": (_as_loaded("index", lifetimes.rarely_used), INDEX_HISTORY, LOADED_CAPTURES),
-    "stored_index_definitions": (_as_loaded("index", lifetimes.definitions), INDEX_HISTORY, LOADED_CAPTURES),
+    "lifetime_rarely_used_indexes": (lifetimes.rarely_used, INDEX_HISTORY, _index_looks),
+    "stored_index_definitions": (lifetimes.definitions, INDEX_HISTORY, _index_looks),
     "file_growth_history": (storage.growth_history, FILE_HISTORY),
     "file_growth_by_month": (storage.growth_by_month, FILE_HISTORY),
     "file_setting_history": (storage.setting_history, FILE_HISTORY),
@@ -40,10 +57,10 @@ STORE_QUERIES = {
     "low_space_episodes": (storage.low_space_episodes, FILE_HISTORY),
     "daily_storage_series": (storage.daily_series, FILE_HISTORY),
     "volume_growth": (storage.volume_growth, FILE_HISTORY),
-    "storage_rollup": (_as_loaded("file", _current_rollup), FILE_HISTORY, LOADED_CAPTURES),
+    "storage_rollup": (_current_rollup, FILE_HISTORY, _file_looks),
     "file_capacity_forecast": (capacity.forecast, FILE_HISTORY),
-    "file_pregrow_plan": (_as_loaded("file", capacity.pregrow_plan), FILE_HISTORY, LOADED_CAPTURES),
-    "oversized_files": (_as_loaded("file", capacity.oversized_files), FILE_HISTORY, LOADED_CAPTURES),
+    "file_pregrow_plan": (capacity.pregrow_plan, FILE_HISTORY, _file_looks),
+    "oversized_files": (capacity.oversized_files, FILE_HISTORY, _file_looks),
 }
 
 
@@ -51,5 +68,6 @@ def query_store(snapshot: Snapshot, name: str, **parameters: object) -> DataFram
     """Answer one of the ``STORE_QUERIES`` from a version of a store. Any other name reads the stored table."""
     if name not in STORE_QUERIES:
         return snapshot.read(snapshot.table(name))
-    query, *tables = STORE_QUERIES[name]
-    return query(*map(snapshot.read, tables), **parameters)
+    query, *sources = STORE_QUERIES[name]
+    inputs = (snapshot.read(source) if isinstance(source, StoredTable) else source(snapshot) for source in sources)
+    return query(*inputs, **parameters)

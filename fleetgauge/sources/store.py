@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes every change into new folders, one per table and week. A small JSON file, renamed into place last,
-lists the folders that make up the new version. Readers see only listed folders, so a job that dies leaves no
-trace, and nothing is ever overwritten or deleted. A store takes one writer at a time.
+Spark writes every change into new folders, one per table and *cell*: a week of one bucket of servers. A small JSON
+file, renamed into place last, lists the folders that make up the new version. Readers see only listed folders, so a
+job that dies leaves no trace, and nothing is ever overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
@@ -13,22 +13,28 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from typing import TypedDict
+from typing import NamedTuple, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import week_of
+from fleetgauge.operators.joins import set_aside
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import TableSchema
 from fleetgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Below this size, rewriting a whole table is cheaper than finding out which weeks an upsert touches.
+# Below this size, rewriting a whole table is cheaper than finding out which cells an upsert touches.
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
+# The session setting that gives a new store its buckets. Without it they follow the session's shuffle partitions.
+BUCKETS_SETTING = "spark.fleetgauge.serverBuckets"
+PARTITIONS_PER_BUCKET = 32
+MOST_DEFAULT_BUCKETS = 128
+
 # The week of rows without a time. It sorts after every date.
 UNDATED = "undated"
 
@@ -39,30 +45,30 @@ class StoreError(RuntimeError):
     """A change does not fit what the store holds."""
 
 
+class Cell(NamedTuple):
+    """The unit in which a table is read and rewritten."""
+
+    week: str
+    bucket: int
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of the store, split into weeks by ``time_column``."""
+    """A table of the store, split into weeks by ``time_column``. One that is updated is also split ``by_server``."""
 
     name: str
     schema: TableSchema
     time_column: str | None = None
+    by_server: bool = False
 
-    def week(self) -> Column:
-        """The week that a row is filed under."""
-        monday = week_of(self.time_column) if self.time_column else F.lit(None)
-        return F.coalesce(monday.cast("string"), F.lit(UNDATED)).alias("week")
 
-    def weeks_of(self, rows: DataFrame) -> set[str]:
-        """The weeks that some rows are filed under."""
-        return {row.week for row in rows.select(self.week()).distinct().collect()}
+def _cell_of(folder: str) -> Cell:
+    week, _, bucket = folder.rpartition("=")[2].partition("_")
+    return Cell(week, int(bucket or 0))
 
 
-def _week_of_folder(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _in_weeks(folders: Collection[str], weeks: Collection[str] | None) -> list[str]:
-    return [folder for folder in folders if weeks is None or _week_of_folder(folder) in weeks]
+def _in_cells(folders: Collection[str], cells: Collection[Cell] | None) -> list[str]:
+    return [folder for folder in folders if cells is None or _cell_of(folder) in cells]
 
 
 def _week_of_time(time: datetime) -> str:
@@ -70,9 +76,10 @@ def _week_of_time(time: datetime) -> str:
 
 
 class TableEntry(TypedDict):
-    """What a version says about a table: its columns, and its folders with their bytes."""
+    """What a version says about a table: its columns, the store's buckets, and its folders with their bytes."""
 
     schema: str
+    buckets: int
     folders: dict[str, int]
 
 
@@ -95,20 +102,50 @@ class Snapshot:
         """The table's folders and their bytes."""
         return self.tables.get(table.name, {}).get("folders", {})
 
-    def weeks(self, table: StoredTable, since: datetime | None = None, until: datetime | None = None) -> set[str]:
-        """The table's weeks, or those that overlap a span of time."""
+    @property
+    def buckets(self) -> int:
+        """The number of server buckets, which the store's first change settles."""
+        if self.tables:
+            return max(entry.get("buckets", 1) for entry in list(self.tables.values()))
+        by_session = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET
+        return max(int(self.spark.conf.get(BUCKETS_SETTING, None) or min(by_session, MOST_DEFAULT_BUCKETS)), 1)
+
+    def cell(self, table: StoredTable) -> Column:
+        """The name of the cell that a row is filed under."""
+        monday = week_of(table.time_column) if table.time_column else F.lit(None)
+        return F.concat_ws("_", F.coalesce(monday.cast("string"), F.lit(UNDATED)), self._bucket(table)).alias("cell")
+
+    def cells(self, table: StoredTable, since: datetime | None = None, until: datetime | None = None) -> set[Cell]:
+        """The table's cells, or those that overlap a span of time."""
         first, last = _week_of_time(since) if since else "", _week_of_time(until) if until else UNDATED
-        return {week for week in map(_week_of_folder, self.folders(table)) if first <= week <= last}
+        return {cell for cell in map(_cell_of, self.folders(table)) if first <= cell.week <= last}
+
+    def cells_of(self, table: StoredTable, rows: DataFrame) -> set[Cell]:
+        """The cells that some rows are filed under."""
+        return {_cell_of(row.cell) for row in rows.select(self.cell(table)).distinct().collect()}
+
+    def cells_of_servers(self, table: StoredTable, rows: DataFrame, since: datetime | None = None) -> set[Cell]:
+        """The table's cells in the buckets of some rows' servers. The table is not read."""
+        cells = self.cells(table, since)
+        if len({cell.bucket for cell in cells}) < 2:
+            return cells
+        buckets = {bucket for (bucket,) in rows.select(self._bucket(table)).distinct().collect()}
+        return {cell for cell in cells if cell.bucket in buckets}
 
-    def weeks_matching(self, table: StoredTable, rows: DataFrame, on: Sequence[str]) -> set[str]:
-        """The weeks in which the table has a partner for any of the rows. Only the join columns are scanned."""
-        if not self.folders(table):
+    def cells_matching(self, table: StoredTable, rows: DataFrame, on: Sequence[str]) -> set[Cell]:
+        """The cells in which the table has a partner for any of the rows.
+
+        Only the join columns are scanned, and only in the rows' buckets or, if they name its time, in their cells.
+        """
+        possible = self.cells_of(table, rows) if table.time_column in on else self.cells_of_servers(table, rows)
+        if not possible & self.cells(table):
             return set()
-        return table.weeks_of(self.read(table).join(rows, list(on), "semi"))
+        likely, _ = set_aside(self.read(table, possible), rows, on)
+        return self.cells_of(table, likely.join(rows, list(on), "semi"))
 
-    def read(self, table: StoredTable, weeks: Collection[str] | None = None) -> DataFrame:
-        """The table, or some weeks of it. An absent table is empty."""
-        return self.read_folders(table, _in_weeks(self.folders(table), weeks))
+    def read(self, table: StoredTable, cells: Collection[Cell] | None = None) -> DataFrame:
+        """The table, or some cells of it. An absent table is empty."""
+        return self.read_folders(table, _in_cells(self.folders(table), cells))
 
     def read_folders(self, table: StoredTable, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's folders. Without any, Spark knows the result to be empty and skips joins."""
@@ -117,6 +154,9 @@ class Snapshot:
             return self.spark.range(1).selectExpr(*columns).limit(0)
         return self.spark.read.schema(table.schema.ddl).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _bucket(self, table: StoredTable) -> Column:
+        return F.pmod(F.xxhash64(F.col("server_id").cast("long")), F.lit(self.buckets)) if table.by_server else F.lit(0)
+
 
 class Change:
     """The next version of a store while it is being written. Threads may share it for independent writes."""
@@ -127,62 +167,92 @@ class Change:
         self._root = Folder(before.spark, before.path)
 
     def create(self, *tables: StoredTable) -> None:
-        """Create tables that are absent. Existing ones keep their rows and must have the same schema."""
+        """Create tables that are absent. Existing ones keep their rows, and may differ only by lacking last columns."""
         for table in tables:
-            entry = self.after.tables.setdefault(table.name, TableEntry(schema=table.schema.ddl, folders={}))
-            if entry["schema"] != table.schema.ddl:
+            new = TableEntry(schema=table.schema.ddl, buckets=self.before.buckets, folders={})
+            entry = self.after.tables.setdefault(table.name, new)
+            if not f"{table.schema.ddl},".startswith(f"{entry['schema']},"):
                 raise StoreError(f"{table.name} in {self._root.path} has another schema: {entry['schema']}")
+            entry["schema"] = table.schema.ddl
+
+    def append(self, table: StoredTable, rows: DataFrame, unchanged: DataFrame | None = None) -> DataFrame:
+        """Add rows in the table's column order and types, and return them as written.
 
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Add rows in the table's column order and types, and return them as written."""
+        Rows are first gathered by cell if there are several buckets. ``unchanged`` rows come straight from the table,
+        so they are written along without any shuffle.
+        """
         self.create(table)
-        target = f"{table.name}/{self.after.version:08d}-{uuid4().hex[:12]}"
+        target, cell = f"{table.name}/{self.after.version:08d}-{uuid4().hex[:12]}", self.before.cell(table)
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.schema.types.items()))
-        typed.select("*", table.week()).write.partitionBy("week").parquet(f"{self._root.path}/{target}")
-        folders = [f"{target}/{name}" for name in self._root.children(target) if name.startswith("week=")]
+        filed = typed.select("*", cell)
+        if table.by_server and self.before.buckets > 1:
+            filed = filed.hint("rebalance", "cell")
+        if unchanged is not None:
+            filed = filed.unionByName(unchanged.select("*", cell))
+        filed.write.partitionBy("cell").parquet(f"{self._root.path}/{target}")
+        folders = [f"{target}/{name}" for name in self._root.children(target) if name.startswith("cell=")]
         self.after.folders(table).update({folder: self._root.size(folder) for folder in folders})
         return self.after.read_folders(table, folders)
 
-    def replace(self, table: StoredTable, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
-        """Put rows in the place of the whole table, or of some weeks of it."""
+    def replace(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        cells: Collection[Cell] | None = None,
+        unchanged: DataFrame | None = None,
+    ) -> None:
+        """Put rows in the place of the whole table, or of some cells of it."""
         held = self.after.folders(table)
-        for folder in _in_weeks(held, weeks):
+        for folder in _in_cells(held, cells):
             del held[folder]
-        self.append(table, rows)
+        self.append(table, rows, unchanged)
 
     def upsert(self, table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Insert or update rows that have distinct keys. ``merge`` reduces stored and new rows to one per key.
 
-        Only weeks that hold one of the keys are rewritten.
+        Only cells that hold one of the keys are rewritten, and their other rows pass through unmerged.
         """
-        weeks = self.after.weeks(table)
-        if sum(self.after.folders(table).values()) > SMALL_TABLE_BYTES:
+        if self._is_small(table):
+            cells, stored, unchanged = self.after.cells(table), self.after.read(table), None
+        else:
             rows = materialize(rows)
-            if table.time_column in table.schema.key:
-                weeks &= table.weeks_of(rows)
-            else:
-                weeks = self.after.weeks_matching(table, rows, table.schema.key)
-        self.replace(table, merge(self.after.read(table, weeks).unionByName(rows)) if weeks else rows, weeks)
+            cells = self.after.cells_matching(table, rows, table.schema.key)
+            stored, unchanged = set_aside(self.after.read(table, cells), rows, table.schema.key)
+        self.replace(table, merge(stored.unionByName(rows)) if cells else rows, cells, unchanged)
 
     def compact(self, table: StoredTable) -> None:
-        """Rewrite the weeks that several writes have added to, sorted by key so that readers can skip files."""
-        writes = Counter(map(_week_of_folder, self.after.folders(table)))
-        if weeks := {week for week, count in writes.items() if count > 1}:
-            self.replace(table, self.after.read(table, weeks).sort(table.week(), *table.schema.key), weeks)
+        """Rewrite the cells that several writes have added to, sorted by key so that readers can skip files."""
+        writes = Counter(map(_cell_of, self.after.folders(table)))
+        if cells := {cell for cell, count in writes.items() if count > 1}:
+            tidy = self.after.read(table, cells).sort(self.before.cell(table), *table.schema.key)
+            self.replace(table, tidy.limit(0), cells, unchanged=tidy)
 
-    def changed_weeks(self, table: StoredTable) -> set[str]:
-        """The weeks of a table that this change has added to or rewritten."""
-        return set(map(_week_of_folder, self.before.folders(table).keys() ^ self.after.folders(table).keys()))
+    def changed_cells(self, table: StoredTable) -> set[Cell]:
+        """The cells of a table that this change has added to or rewritten."""
+        return set(map(_cell_of, self.before.folders(table).keys() ^ self.after.folders(table).keys()))
 
     def compare(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
-        """The changed weeks of a table as they were and as they are now."""
-        weeks = self.changed_weeks(table)
-        return self.before.read(table, weeks), self.after.read(table, weeks)
-
-    def derive(self, table: StoredTable, source: StoredTable, build: Callable[[DataFrame], DataFrame]) -> None:
-        """Bring up to date a table each week of which is built from the same week of ``source``."""
-        weeks = self.changed_weeks(source)
-        self.replace(table, build(self.after.read(source, weeks)), weeks)
+        """The rows of the folders that this change has taken out of a table, and of those that it has put in."""
+        old, new = self.before.folders(table).keys(), self.after.folders(table).keys()
+        return self.before.read_folders(table, old - new), self.after.read_folders(table, new - old)
+
+    def derive(
+        self,
+        table: StoredTable,
+        source: StoredTable,
+        build: Callable[[DataFrame], DataFrame],
+        concerned: DataFrame | None = None,
+    ) -> None:
+        """Bring up to date a table each cell of which is built from the same cell of ``source``.
+
+        Given the keys that the change ``concerned``, the rows of other keys need not be built again.
+        """
+        cells = self.changed_cells(source)
+        rows, unchanged = self.after.read(source, cells), None
+        if concerned is not None and not self._is_small(source):
+            rows, _ = set_aside(rows, concerned, concerned.columns)
+            _, unchanged = set_aside(self.after.read(table, cells), concerned, concerned.columns)
+        self.replace(table, build(rows), cells, unchanged)
 
     def commit(self) -> None:
         """Show the new version to readers, unless nothing changed."""
@@ -194,6 +264,9 @@ class Change:
             raise StoreError(f"another job changed {self._root.path} meanwhile; run this one again")
         log.info("committed version %d of %s", self.after.version, self._root.path)
 
+    def _is_small(self, table: StoredTable) -> bool:
+        return sum(self.after.folders(table).values()) <= SMALL_TABLE_BYTES
+
 
 class Store:
     """The store in a folder, which need not exist yet."""

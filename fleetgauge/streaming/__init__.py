@@ -5,5 +5,5 @@ is one change of the store, and applying a batch twice changes nothing, so a job
 
 No export is too late to count, which rules out watermarks. State that has one row per file or uptime is left to
 Spark's state store. State that would grow with every capture lives in the store instead, of which a batch reads
-only the weeks it concerns.
+only the weeks and servers it concerns.
 """

@@ -5,12 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetgauge.history.publishing import loading
+from fleetgauge.sources.exports import check_table
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.store import Change, Store
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of an export table as they appear in a folder or in its partitions."""
+    """The Parquet files of an export table as they appear in a folder or in its partitions.
+
+    Files that are there already must fit the table's schema.
+    """
+    check_table(spark, table, folder)
     reader = spark.readStream.schema(EXPORT_SCHEMAS[table].ddl).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
@@ -19,7 +25,7 @@ def into_store(stream: DataFrame, store: Store, stage: Callable[[Change, DataFra
     """A writer that lets ``stage`` turn each batch into one change of the store."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with store.change() as change:
+        with loading(store) as change:
             stage(change, batch)
 
     return stream.writeStream.foreachBatch(apply)

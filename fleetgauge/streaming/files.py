@@ -6,9 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.functions.space import free_pages
 from fleetgauge.keys import CAPTURED_FILE, FILE
+from fleetgauge.operators.joins import not_among, set_aside
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.operators.series import as_series, over_time
 from fleetgauge.sources.schemas import TableSchema, each
+from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.store import Change, Store, StoredTable
 from fleetgauge.streaming.feeds import into_store
 
@@ -22,6 +24,7 @@ CURRENT_FILE_SPACE = StoredTable(
         FILE,
     ),
     "captured_at",
+    by_server=True,
 )
 
 # Each reading of a file with the one after it, filed under the latter's week, or undated while there is none.
@@ -29,9 +32,11 @@ CURRENT_FILE_SPACE = StoredTable(
 FILE_SIZE_STEPS = StoredTable(
     "file_size_steps",
     TableSchema(
-        f"{_FILE_IDS}, captured_at timestamp_ntz, size_pages bigint, next_capture timestamp_ntz, next_pages bigint"
+        f"{_FILE_IDS}, captured_at timestamp_ntz, size_pages bigint, next_capture timestamp_ntz, next_pages bigint",
+        CAPTURED_FILE,
     ),
     "next_capture",
+    by_server=True,
 )
 FILE_GROWTH_EVENTS = StoredTable(
     "file_growth_events",
@@ -40,17 +45,19 @@ FILE_GROWTH_EVENTS = StoredTable(
         size_pages bigint, grown_pages bigint"""
     ),
     "captured_at",
+    by_server=True,
 )
 
-# What has arrived of each captured file: its sizes if they are low, its path, or both.
+# What has arrived of each captured file: its sizes, its path, or both. Only low files are kept once both are in.
 FILE_PAIRS = StoredTable(
     "file_pairs",
     TableSchema(
         f"""{_FILE_IDS}, captured_at timestamp_ntz, size_pages bigint, free_pages bigint, has_path boolean,
-        file_location string""",
+        file_location string, has_room boolean""",
         CAPTURED_FILE,
     ),
     "captured_at",
+    by_server=True,
 )
 LOW_SPACE_ALERTS = StoredTable(
     "low_space_alerts",
@@ -59,6 +66,7 @@ LOW_SPACE_ALERTS = StoredTable(
         file_location string"""
     ),
     "alert_day",
+    by_server=True,
 )
 
 
@@ -91,30 +99,38 @@ def _growth_events(steps: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_next(steps: DataFrame) -> DataFrame:
+    """More readings can only bring the one after a reading closer."""
+    return first_per(steps, CAPTURED_FILE, F.asc_nulls_last("next_capture"))
+
+
 def growth_events_writer(files: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep one event per growth of a file. A late reading between two known ones corrects or removes their event."""
+    """Keep one event per growth of a file. A late reading between two known ones corrects or removes their event.
+
+    A batch orders the readings of its own files only, and upserts the steps that came out new or different.
+    """
 
     def stage(change: Change, batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("captured_at")).first()[0]
+        arrived = materialize(batch.select(*CAPTURED_FILE, "size_pages").distinct())
+        earliest = arrived.agg(F.min("captured_at")).first()[0]
         if earliest is None:
             return
-        weeks = change.before.weeks(FILE_SIZE_STEPS, since=earliest)
-        reading = [*CAPTURED_FILE, "size_pages"]
-        readings = change.before.read(FILE_SIZE_STEPS, weeks).select(reading).union(batch.select(reading).distinct())
-        steps = as_series(readings, FILE).select(
-            *reading,
+        cells = change.before.cells_of_servers(FILE_SIZE_STEPS, arrived, since=earliest)
+        known, _ = set_aside(change.before.read(FILE_SIZE_STEPS, cells), arrived, FILE)
+        steps = as_series(known.select(arrived.columns).union(arrived), FILE).select(
+            *arrived.columns,
             F.lead("captured_at").over(over_time(FILE)).alias("next_capture"),
             F.lead("size_pages").over(over_time(FILE)).alias("next_pages"),
         )
-        change.replace(FILE_SIZE_STEPS, steps, weeks)
-        change.derive(FILE_GROWTH_EVENTS, FILE_SIZE_STEPS, _growth_events)
+        change.upsert(FILE_SIZE_STEPS, not_among(steps, known, known.columns), _nearest_next)
+        change.derive(FILE_GROWTH_EVENTS, FILE_SIZE_STEPS, _growth_events, arrived.select(FILE))
 
     return into_store(files, store, stage)
 
 
 def _pair_up(halves: DataFrame) -> DataFrame:
     known = [F.max(name).alias(name) for name in FILE_PAIRS.schema.columns if name not in CAPTURED_FILE]
-    return halves.groupBy(CAPTURED_FILE).agg(*known)
+    return halves.groupBy(CAPTURED_FILE).agg(*known).where("(has_path AND has_room) IS NOT TRUE")
 
 
 def _alerts(pairs: DataFrame) -> DataFrame:
@@ -127,11 +143,16 @@ def low_space_alerts_writer(
 ) -> DataStreamWriter:
     """Keep one alert per file and day with too little free space, raised once both its sizes and its path are in."""
     is_low = (F.col("size_pages") > 0) & (free_pages() * 100 < F.col("size_pages") * min_percent_free)
-    sizes = files.where(is_low).select(*CAPTURED_FILE, "size_pages", free_pages().alias("free_pages"))
+    sizes = files.select(
+        *CAPTURED_FILE,
+        F.when(is_low, F.col("size_pages")).alias("size_pages"),
+        F.when(is_low, free_pages()).alias("free_pages"),
+        (~is_low.eqNullSafe(True)).alias("has_room"),
+    )
     locations = paths.selectExpr(*CAPTURED_FILE, "true AS has_path", "physical_name AS file_location")
 
     def stage(change: Change, batch: DataFrame) -> None:
         change.upsert(FILE_PAIRS, _pair_up(batch), _pair_up)
-        change.derive(LOW_SPACE_ALERTS, FILE_PAIRS, _alerts)
+        change.derive(LOW_SPACE_ALERTS, FILE_PAIRS, _alerts, batch.select(FILE))
 
     return into_store(sizes.unionByName(locations, allowMissingColumns=True), store, stage)

@@ -19,6 +19,7 @@ VISIT_STEPS = StoredTable(
     "visit_steps",
     TableSchema(f"{each(DATABASE, 'bigint')}, captured_at timestamp_ntz, next_capture timestamp_ntz"),
     "next_capture",
+    by_server=True,
 )
 INDEX_EVENTS = StoredTable(
     "index_events",
@@ -27,6 +28,7 @@ INDEX_EVENTS = StoredTable(
         index_name string, previous_name string"""
     ),
     "captured_at",
+    by_server=True,
 )
 
 # Two successive visits, as an event names them.
@@ -47,20 +49,20 @@ def index_events_writer(announcements: DataFrame, store: Store, exports: Exports
             return
         _record_visits(change, arrived)
         before, after = map(_comparisons, change.compare(VISIT_STEPS))
-        weeks = change.changed_weeks(VISIT_STEPS)
-        standing = join_crowded(change.before.read(INDEX_EVENTS, weeks), after, _COMPARISON, "semi")
+        cells = change.changed_cells(VISIT_STEPS)
+        standing = join_crowded(change.before.read(INDEX_EVENTS, cells), after, _COMPARISON, "semi")
         found = _events_of(materialize(join_large(after, before, _COMPARISON, "anti")), exports)
-        change.replace(INDEX_EVENTS, standing.unionByName(found), weeks)
+        change.replace(INDEX_EVENTS, standing.unionByName(found), cells)
 
     return into_store(announcements, store, stage)
 
 
 def _record_visits(change: Change, arrived: Exports) -> None:
-    weeks = change.before.weeks(VISIT_STEPS, since=arrived.since)
-    known = change.before.read(VISIT_STEPS, weeks).select(CAPTURED_DATABASE)
+    cells = change.before.cells_of_servers(VISIT_STEPS, arrived.captures(), since=arrived.since)
+    known = change.before.read(VISIT_STEPS, cells).select(CAPTURED_DATABASE)
     visits = as_series(known.unionByName(arrived.cleaned(online_visits(arrived), CAPTURED_DATABASE)), DATABASE)
     steps = visits.withColumn("next_capture", F.lead("captured_at").over(over_time(DATABASE)))
-    change.replace(VISIT_STEPS, steps, weeks)
+    change.replace(VISIT_STEPS, steps, cells)
 
 
 def _comparisons(steps: DataFrame) -> DataFrame:

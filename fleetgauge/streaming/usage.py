@@ -5,29 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.keys import CAPTURE, INDEX
+from fleetgauge.operators.joins import set_aside
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import USER_COUNTERS, TableSchema, each
-from fleetgauge.sources.store import Change, Store, StoredTable
+from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.store import Cell, Change, Store, StoredTable
 from fleetgauge.streaming.feeds import into_store
 
 _TOTALS = [*(f"total_{name}" for name in USER_COUNTERS), "uptimes"]
 _READING = f"{each(INDEX, 'bigint')}, captured_at timestamp_ntz, {each(USER_COUNTERS, 'bigint')}"
 
-# Readings whose capture has no server_info row yet. Each batch looks at them again.
-WAITING_USAGE = StoredTable("waiting_usage", TableSchema(_READING), "captured_at")
+# Readings whose capture has no server_info row yet, and these captures. Each batch looks only at the latter again.
+WAITING_USAGE = StoredTable("waiting_usage", TableSchema(_READING), "captured_at", by_server=True)
+WAITING_CAPTURES = StoredTable(
+    "waiting_captures", TableSchema("server_id bigint, captured_at timestamp_ntz"), "captured_at", by_server=True
+)
 
 # The last reading of each index in each uptime.
 UPTIME_USAGE = StoredTable(
     "uptime_usage",
     TableSchema(f"{_READING}, server_start_time timestamp_ntz", [*INDEX, "server_start_time"]),
     "captured_at",
+    by_server=True,
 )
 LIFETIME_USAGE = StoredTable(
     "lifetime_usage",
     TableSchema(f"{each(INDEX + _TOTALS, 'bigint')}, last_capture timestamp_ntz", INDEX),
     "last_capture",
+    by_server=True,
 )
 
 
@@ -38,21 +45,32 @@ def lifetime_usage_writer(usage: DataFrame, store: Store, exports: Exports) -> D
     """
 
     def stage(change: Change, batch: DataFrame) -> None:
-        current = exports.refreshed()
-        ready_weeks = change.before.weeks_matching(WAITING_USAGE, current.captures(), CAPTURE)
-        arrived = change.before.read(WAITING_USAGE, ready_weeks).union(batch.select(WAITING_USAGE.schema.columns))
+        current, before = exports.check("server_info").refreshed(), change.before
+        completed = before.read(WAITING_CAPTURES).join(current.captures(), CAPTURE, "semi")
+        ready_cells = before.cells_of(WAITING_USAGE, completed)
+        arrived = before.read(WAITING_USAGE, ready_cells).union(batch.select(WAITING_USAGE.schema.columns))
         readings = current.with_uptime(arrived, "left")
         waiting, ready = readings.where("server_start_time IS NULL"), readings.where("server_start_time IS NOT NULL")
-        run_together(
-            store.spark,
-            lambda: change.replace(WAITING_USAGE, waiting, ready_weeks),
-            lambda: change.upsert(UPTIME_USAGE, _last_per_uptime(ready), _last_per_uptime),
-        )
-        change.upsert(LIFETIME_USAGE, _differences(*change.compare(UPTIME_USAGE)), _add_up)
+        run_together(store.spark, lambda: _hold_back(change, waiting, ready_cells), lambda: _count_in(change, ready))
 
     return into_store(usage, store, stage)
 
 
+def _hold_back(change: Change, readings: DataFrame, cells: set[Cell]) -> None:
+    change.replace(WAITING_USAGE, readings, cells)
+    _, written = change.compare(WAITING_USAGE)
+    change.replace(WAITING_CAPTURES, written.select(CAPTURE).distinct(), cells)
+
+
+def _count_in(change: Change, readings: DataFrame) -> None:
+    latest = materialize(_last_per_uptime(readings))
+    change.upsert(UPTIME_USAGE, latest, _last_per_uptime)
+    before, after = change.compare(UPTIME_USAGE)
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    concerned, _ = set_aside(signed, latest, INDEX)
+    change.upsert(LIFETIME_USAGE, _differences(concerned), _add_up)
+
+
 def _last_per_uptime(readings: DataFrame) -> DataFrame:
     return first_per(readings, UPTIME_USAGE.schema.key, F.desc("captured_at"))
 
@@ -62,9 +80,9 @@ def _add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy(INDEX).agg(*sums, F.max("last_capture").alias("last_capture"))
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What each index's totals gain: the readings that came, less those they replaced."""
-    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1))).repartition(*INDEX)
-    changed = signed.groupBy(before.columns).agg(F.sum("sign").alias("uptimes")).where("uptimes != 0")
+def _differences(signed: DataFrame) -> DataFrame:
+    """What each index's totals gain: the readings that came, with the ``sign`` 1, less those they replaced."""
+    net = signed.repartition(*INDEX).groupBy(UPTIME_USAGE.schema.columns).agg(F.sum("sign").alias("uptimes"))
+    changed = net.where("uptimes != 0")
     gains = {f"total_{name}": F.col(name) * F.col("uptimes") for name in USER_COUNTERS}
     return _add_up(changed.withColumns({**gains, "last_capture": F.col("captured_at")}))

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -66,9 +64,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan. Once the DataFrame has been collected, it is the one that adaptive execution ran."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode=mode)
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def most_rows(frame: DataFrame, metric: str) -> int:

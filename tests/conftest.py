@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from fleetgauge.session import build_session
 from fleetgauge.sources.store import Store
+from tests.comparison import plan_of
 from tests.fleets import Fleet
 from tests.unruly_fleet import unruly_fleet
 
@@ -33,17 +34,22 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name))
+            original.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in original.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,3 +71,17 @@ def fleet(spark, tmp_path) -> Fleet:
 def store(spark, tmp_path) -> Store:
     """An empty store."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """The plan of everything that the test writes as Parquet, to a store or to scratch space."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

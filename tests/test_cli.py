@@ -23,6 +23,32 @@ def test_from_a_nightly_run_to_a_report_and_a_script(spark, fleet, store, tmp_pa
     ]
 
 
+def test_published_reports_follow_nightly_streamed_and_named_loads(spark, fleet, store, tmp_path):
+    def shown() -> list[tuple]:
+        return rows_of(spark.newSession().sql("SELECT database_name, user_seeks FROM followed.active_index_metrics"))
+
+    def export(at: int) -> str:
+        capture = fleet.capture(at)
+        for database_id, name in enumerate(["Crm", "Shop"], start=5):
+            capture.database(name, database_id).table().index(user_seeks=at)
+        return fleet.export().folder
+
+    main(["publish", store.path, "followed", str(tmp_path / "reports")])
+    assert shown() == []
+    main(["nightly", export(1), store.path])
+    assert shown() == [("Crm", 1), ("Shop", 1)]
+    main(["stream", "index-history", export(2), store.path, str(tmp_path / "checkpoint"), "--exclude", "CRM"])
+    assert shown() == [("Crm", 1), ("Shop", 2)]
+    main(["load-indexes", export(3), store.path, "--database", "crm"])
+    assert shown() == [("Crm", 3), ("Shop", 2)]
+    assert len(list(tmp_path.glob("reports/*/current_file_sizes"))) == 1
+
+
+def test_a_rollback_needs_its_date(tmp_path):
+    with pytest.raises(SystemExit, match="needs the parameter point_in_time"):
+        main(["query", "index_rollback_plan", str(tmp_path)])
+
+
 def test_loading_one_database(fleet, store):
     capture = fleet.capture(1)
     capture.database().file().table().index("PK", 1).index("IX", 2)

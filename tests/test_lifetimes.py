@@ -57,3 +57,50 @@ def test_a_week_keeps_the_peak_and_the_growth_that_its_last_capture_hides(fleet,
         (1, 5, 1, date(2024, 1, 29), 1, 10, 1, 1, 90, 0, 0),
         (1, 5, 1, date(2024, 2, 5), 2, 10, None, 19, 5, 1, 10),
     ]
+
+
+def test_reads_from_before_a_restore_still_count(fleet, store):
+    fleet.capture(1).database().table().index("NEEDED", 2, user_seeks=1_000_000).index("IDLE", 3, user_updates=7)
+    for at in (3, 20):
+        table = fleet.capture(at).restore("Shop", day(2)).database().table()
+        table.index("NEEDED", 2, user_updates=at).index("IDLE", 3, user_updates=4)
+    loads.load_all_indexes(store, fleet.export())
+    usage = query_store(store.snapshot(), "index_usage_by_uptime")
+    assert rows_of(usage, "index_name", "read_count", "write_count") == [("IDLE", 0, 11), ("NEEDED", 1_000_000, 20)]
+    rare = query_store(store.snapshot(), "lifetime_rarely_used_indexes")
+    assert rows_of(rare, "index_name", "watched_since") == [("IDLE", day(1))]
+
+
+def test_indexes_of_a_table_without_a_name_go_by_their_identity(fleet, store):
+    fleet.capture(1).database().table(None).index(user_seeks=8)
+    loads.load_all_indexes(store, fleet.export())
+    identity = query_store(store.snapshot(), "index_history").first().index_hash
+    usage = query_store(store.snapshot(), "index_usage_by_uptime")
+    assert rows_of(usage, "table_name", "nameless_hash", "read_count") == [(None, identity, 8)]
+
+
+def test_a_named_load_leaves_other_databases_in_the_file_reports(fleet, store):
+    for at in (1, 2, 3):
+        capture = fleet.capture(at)
+        for database_id, name in enumerate(["Shop", "Crm", "Dropped"][: 3 if at == 1 else 2], start=5):
+            capture.database(name, database_id).file(1280 * at, 128)
+        if at == 2:
+            loads.load_all_files(store, fleet.export())
+    loads.load_database_files(store, fleet.export(), "Shop")
+    oversized = query_store(store.snapshot(), "oversized_files")
+    assert rows_of(oversized, "database_id", "current_size_mb") == [(5, 30), (6, 20)]
+    assert rows_of(query_store(store.snapshot(), "storage_rollup"), "file_count", "size_mb")[-1] == (2, 50)
+
+
+def test_an_index_is_gone_only_if_a_load_looked_for_it(fleet, store):
+    first = fleet.capture(1)
+    first.database("Shop").table().index("PK", 1).index("UNASKED", 2)
+    first.database("Crm", 6).table().index("EXCLUDED")
+    first.database("Dropped", 7).table().index("DROPPED")
+    loads.load_all_indexes(store, fleet.export())
+    fleet.capture(2).database("Shop").table().index("PK", 1).index("UNASKED", 2)
+    loads.load_all_indexes(store, fleet.export(), exclude=["crm"])
+    fleet.capture(3).database("Shop").table().index("NEW_PK", 1).index("UNASKED", 2)
+    loads.load_database_indexes(store, fleet.export(), "Shop", "CLUSTERED")
+    current = query_store(store.snapshot(), "stored_index_definitions").where("is_current")
+    assert rows_of(current, "index_name") == [("EXCLUDED",), ("NEW_PK",), ("UNASKED",)]

@@ -1,5 +1,8 @@
 """Loads count each capture once, whatever the order, the repeats and the failures."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTO
 from fleetgauge.operators import joins
 from fleetgauge.sources import store as store_module
 from fleetgauge.sources.exports import ExportError
+from fleetgauge.streaming.feeds import read_feed
 from tests.comparison import rows_of
 from tests.fleets import day
 
@@ -160,3 +164,55 @@ def test_a_nightly_run_without_its_exports_fails_before_it_writes(spark, tmp_pat
     with pytest.raises(ExportError, match="table index_usage is missing"):
         run_collection(spark, str(tmp_path), store.path, day(1))
     assert store.versions() == []
+
+
+def test_a_missing_column_fails_every_load_and_feed_before_it_writes(spark, fleet, store):
+    fleet.capture(1).database().file().table().index(user_seeks=1000)
+    fleet.request("Shop")
+    exports = fleet.export()
+    for table, column in [("index_usage", "user_seeks"), ("database_files", "space_used")]:
+        (file,) = Path(exports.path(table)).iterdir()
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+        with pytest.raises(ExportError, match=f"{table}.{column} should be bigint but is missing"):
+            read_feed(spark, table, exports.path(table))
+    for load, *arguments in [
+        (loads.load_all_indexes,),
+        (loads.load_all_files,),
+        (loads.load_database_indexes, "Shop"),
+        (loads.load_database_files, "Shop"),
+        (loads.load_requested_indexes, exports.raw("load_requests")),
+        (loads.load_requested_files, exports.raw("load_requests")),
+    ]:
+        with pytest.raises(ExportError, match="but is missing"):
+            load(store, exports, *arguments)
+    assert store.versions() == []
+
+
+def test_a_database_is_caught_up_once_it_is_no_longer_excluded(spark, fleet, store):
+    capture = fleet.capture(1)
+    for database_id, name in enumerate(["Shop", "Crm", "Hr"], start=5):
+        capture.database(name, database_id).table().index()
+    exports = fleet.export()
+    assert list(loads.backfill_indexes(store, exports, exclude=["CRM", "hr"])) == [1]
+    assert list(loads.backfill_indexes(store, exports, exclude=["crm", "HR", "other"])) == []
+    assert list(loads.backfill_indexes(store, exports, exclude=["hr"])) == [2]
+    assert rows_of(store.read(INDEX_HISTORY), "database_name") == [("Crm",), ("Shop",)]
+    run = run_collection(spark, exports.folder, store.path, day(2))
+    assert rows_of(run, "index_rows_inserted", "index_rows_updated") == [(1, 0)]
+    assert list(loads.backfill_indexes(store, exports)) == []
+    assert rows_of(store.read(INDEX_HISTORY), "index_metrics_checks") == [(1,)] * 3
+
+
+def test_a_load_of_one_database_pushes_its_ids_into_every_scan(fleet, store, written_plans):
+    for server in (7, 8):
+        fleet.capture(1, server=server).database().file().table().index(user_seeks=1)
+    exports = fleet.export()
+    loads.load_database_indexes(store, exports, "Shop", server_id=7)
+    loads.load_database_files(store, exports, "Shop", server_id=7)
+    scans = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line]
+    for table in [*loads.INDEX_SOURCES, *loads.FILE_SOURCES]:
+        of_table = [scan for scan in scans if exports.path(table) in scan]
+        assert of_table and all("EqualTo(server_id,7)" in scan for scan in of_table)
+        if table not in ("server_info", "server_databases", "restore_history"):
+            assert all("EqualTo(database_id,5)" in scan for scan in of_table)
+    assert rows_of(store.read(INDEX_HISTORY), "server_id") == rows_of(store.read(FILE_HISTORY), "server_id") == [(7,)]

@@ -6,7 +6,7 @@ import pytest
 
 from fleetgauge.history.loads import stage_fleet
 from fleetgauge.plans import named_queries
-from fleetgauge.plans.specifications import specification
+from fleetgauge.plans.specifications import REPORT_READINGS_SQL, specification
 from fleetgauge.plans.stored import STORE_QUERIES, query_store
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.store import Snapshot, Store
@@ -25,11 +25,13 @@ STORED_RESULTS = {
     "quarantine_history_rows": "quarantined_rows",
     "export_index_scripts": "numbered_statements",
     "publish_reports": "report_sizes",
+    "catch_up_excluded_databases": "history_with_exclusions",
 }
 TESTED_BY_THEIR_LAWS = {
     "approx_file_fullness_quantiles",
     "approx_weekly_indexes_read",
     "forecast_index_reads",
+    "import_existing_history",
     "index_consolidation_plan",
     "index_workload_clusters",
     "predict_file_growth",
@@ -38,10 +40,12 @@ UNSCALABLE_OPERATORS = ["CartesianProduct", "NestedLoopJoin", "EvalPython"]
 
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name not in TESTED_BY_THEIR_LAWS])
-def test_query_matches_its_sql(spark, mixed_folder, name):
+def test_query_matches_its_sql(spark, mixed_folder, written_plans, name):
     result = named_queries()[name](spark, mixed_folder)
-    assert assert_matches_sql(result, specification(STORED_RESULTS.get(name, name)), mixed_folder) > 0
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+    sql = REPORT_READINGS_SQL if name == "reports_follow_loads" else specification(STORED_RESULTS.get(name, name))
+    assert assert_matches_sql(result, sql, mixed_folder) > 0
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
 
 
 @pytest.fixture(scope="module")

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from fleetgauge.sources import store as store_module
 from fleetgauge.sources.schemas import TableSchema
 from fleetgauge.sources.scratch import materialize, shared_root
-from fleetgauge.sources.store import UNDATED, Change, StoredTable, StoreError
+from fleetgauge.sources.store import BUCKETS_SETTING, UNDATED, Cell, Change, StoredTable, StoreError
 from tests.comparison import rows_of
 
 SEEN = StoredTable("seen", TableSchema("name string, last_day date", ["name"]), "last_day")
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 1), date(2024, 2, 5), date(2024, 3, 4)
 
+VISITED = StoredTable(
+    "visited", TableSchema("server_id bigint, last_day date", ["server_id"]), "last_day", by_server=True
+)
+
+
+def weeks(cells) -> set[str]:
+    """The weeks of some cells."""
+    return {cell.week for cell in cells}
+
 
 @pytest.fixture
 def seen(spark):
@@ -81,7 +90,34 @@ def test_an_upsert_of_a_large_table_leaves_other_weeks_alone(store, seen, monkey
     with store.change() as change:
         change.upsert(SEEN, seen(moved=MARCH, new=MARCH), latest)
     assert rows_of(store.read(SEEN)) == [("gone", JANUARY), ("moved", MARCH), ("new", MARCH), ("stayed", FEBRUARY)]
-    assert change.after.weeks(SEEN) - change.changed_weeks(SEEN) == untouched
+    assert weeks(change.after.cells(SEEN) - change.changed_cells(SEEN)) == untouched
+
+
+def test_an_upsert_merges_only_its_own_keys_in_the_buckets_that_the_store_was_made_with(
+    spark, store, configure, monkeypatch
+):
+    monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 0)
+    merged = []
+
+    def merge(rows):
+        merged.extend(rows_of(rows))
+        return rows.groupBy("server_id").agg(F.max("last_day").alias("last_day"))
+
+    for buckets, servers, last_day in [("4", spark.range(40), JANUARY), ("9", spark.range(7, 8), MARCH)]:
+        configure({BUCKETS_SETTING: buckets})
+        with store.change() as change:
+            change.upsert(VISITED, servers.select("id", F.lit(last_day)).toDF(*VISITED.schema.columns), merge)
+    assert merged == [(7, JANUARY), (7, MARCH)]
+    assert rows_of(store.read(VISITED)) == [(server, MARCH if server == 7 else JANUARY) for server in range(40)]
+    assert (len(change.before.cells(VISITED)), len(change.changed_cells(VISITED))) == (4, 2)
+
+
+def test_a_table_can_gain_last_columns(spark, store, seen):
+    wider = StoredTable(SEEN.name, TableSchema(f"{SEEN.schema.ddl}, note string"), "last_day")
+    for table, rows in [(SEEN, seen(a=JANUARY)), (wider, seen(b=MARCH).withColumn("note", F.lit("new")))]:
+        with store.change() as change:
+            change.append(table, rows)
+    assert rows_of(store.read(wider)) == [("a", JANUARY, None), ("b", MARCH, "new")]
 
 
 def test_compaction_sorts_scattered_weeks_into_one_folder_and_leaves_the_others(store, seen):
@@ -93,17 +129,17 @@ def test_compaction_sorts_scattered_weeks_into_one_folder_and_leaves_the_others(
     with store.change() as change:
         change.compact(SEEN)
     assert store.versions() == [1, 2, 3]
-    assert compaction.changed_weeks(SEEN) == {str(MARCH)}
+    assert weeks(compaction.changed_cells(SEEN)) == {str(MARCH)}
     assert len(store.read(SEEN).inputFiles()) == 2
-    assert [row.name for row in store.snapshot().read(SEEN, [str(MARCH)]).collect()] == ["b", "c", "d"]
+    assert [row.name for row in store.snapshot().read(SEEN, [Cell(str(MARCH), 0)]).collect()] == ["b", "c", "d"]
 
 
 def test_weeks_of_a_span(store, seen):
     with store.change() as change:
         change.append(SEEN, seen(a=JANUARY, b=FEBRUARY, c=MARCH, d=None))
     sunday = datetime(2024, 2, 11, 23)
-    assert store.snapshot().weeks(SEEN, since=sunday) == {str(FEBRUARY), str(MARCH), UNDATED}
-    assert store.snapshot().weeks(SEEN, until=sunday) == {str(JANUARY), str(FEBRUARY)}
+    assert weeks(store.snapshot().cells(SEEN, since=sunday)) == {str(FEBRUARY), str(MARCH), UNDATED}
+    assert weeks(store.snapshot().cells(SEEN, until=sunday)) == {str(JANUARY), str(FEBRUARY)}
 
 
 def test_superseded_folders_are_listed_but_not_removed(store, seen):
@@ -111,7 +147,7 @@ def test_superseded_folders_are_listed_but_not_removed(store, seen):
         with store.change() as change:
             change.replace(SEEN, seen(a=day))
     (unused,) = map(Path, store.unused_folders(keep_versions=2))
-    assert unused.name == f"week={JANUARY}"
+    assert unused.name == f"cell={JANUARY}_0"
     assert unused.is_dir()
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, QUARANTINE
 from fleetgauge.sources import store as store_module
+from fleetgauge.sources.store import BUCKETS_SETTING, Snapshot
 from fleetgauge.streaming import files, histories, indexes, servers, usage
 from fleetgauge.streaming.feeds import catch_up, read_feed
 from tests.comparison import rows_of
@@ -13,12 +14,13 @@ from tests.fleets import day
 
 
 @pytest.fixture
-def run(spark, fleet, store, tmp_path, monkeypatch):
+def run(spark, fleet, store, tmp_path, monkeypatch, configure):
     """A function that exports the fleet's new rows and lets a job catch up, treating its tables as large ones.
 
     With another ``checkpoint`` the job is given everything once more.
     """
     monkeypatch.setattr(store_module, "SMALL_TABLE_BYTES", 0)
+    configure({BUCKETS_SETTING: "4"})
 
     def run_job(writer, *tables: str, checkpoint: str = "checkpoint", **arguments) -> None:
         exports = fleet.export()
@@ -127,6 +129,7 @@ def test_an_alert_waits_for_both_halves_and_moves_to_the_days_first_low(fleet, s
     fleet.rows["master_files"].append(held_path)
     fleet.rows["database_files"].append(held_sizes)
     assert alerts() == alerts(checkpoint="again") == [(day(1.25), 99, None), (day(20), -1, "later")]
+    assert store.read(files.FILE_PAIRS).where("has_room").isEmpty()
 
 
 def test_a_late_capture_reveals_a_restart_in_between(fleet, store, run):
@@ -166,3 +169,41 @@ def test_collection_health_counts_late_and_resent_captures_rightly(fleet, store,
             (date(2024, 2, 1), 3, 2, 1, 480.0),
             (date(2024, 2, 20), 1, 1, 0, 0.0),
         ]
+
+
+@pytest.mark.parametrize(
+    ("writer", "feeds", "result", "rows_after"),
+    [
+        (histories.index_history_writer, ["server_info"], INDEX_HISTORY, 12),
+        (usage.lifetime_usage_writer, ["index_usage"], usage.LIFETIME_USAGE, 12),
+        (files.current_space_writer, ["database_files"], files.CURRENT_FILE_SPACE, 12),
+        (files.growth_events_writer, ["database_files"], files.FILE_GROWTH_EVENTS, 13),
+        (files.low_space_alerts_writer, ["database_files", "master_files"], files.LOW_SPACE_ALERTS, 25),
+    ],
+    ids=["index history", "lifetime usage", "file space", "file growth", "low space"],
+)
+def test_a_batch_of_one_server_neither_reads_nor_rewrites_other_buckets(
+    fleet, store, run, monkeypatch, writer, feeds, result, rows_after
+):
+    def capture(at: int, server: int, **how) -> None:
+        fleet.capture(at, server=server, **how).database().file(1000 * at, 990 * at).table().index(user_seeks=at)
+
+    arguments = {"exports": fleet.exports} if result in (INDEX_HISTORY, usage.LIFETIME_USAGE) else {}
+    for server in range(12):
+        capture(1, server)
+        capture(2, server, is_complete=False)
+    run(writer, *feeds, **arguments)
+    before, read, read_folders = store.snapshot().folders(result).keys(), set(), Snapshot.read_folders
+
+    def recording(snapshot, table, folders):
+        read.update(folders if table.by_server and table != usage.WAITING_CAPTURES else [])
+        return read_folders(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "read_folders", recording)
+    capture(3, server=7)
+    run(writer, *feeds, **arguments)
+    rewritten = before ^ store.snapshot().folders(result).keys()
+    assert len({folder[-1] for folder in before}) == 4
+    assert rewritten and len({folder[-1] for folder in read | rewritten}) == 1
+    assert not [folder for folder in read if folder.startswith(usage.WAITING_USAGE.name)]
+    assert store.read(result).count() == rows_after

@@ -5,9 +5,11 @@ import pytest
 from fleetgauge.history import loads, reports
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, REJECTED_FILE_IMPORTS, REJECTED_IMPORTS
 from fleetgauge.history.takeover import SERVER_COLUMN_NAMES, conform, take_over_files, take_over_indexes
+from fleetgauge.plans.loads import import_existing_history
+from fleetgauge.plans.specifications import specification
 from fleetgauge.sources.exports import ExportError
 from fleetgauge.sources.store import Store
-from tests.comparison import rows_of
+from tests.comparison import duckdb_over, rows_of
 from tests.fleets import Fleet, day
 
 # How a server spells the captured index: a single apostrophe, an XML escape and the keys in catalog order.
@@ -76,10 +78,39 @@ def test_a_row_that_breaks_a_rule_is_kept_with_its_reason(taken_over):
     assert rows_of(taken_over.read(REJECTED_IMPORTS), "user_seeks", "null_columns") == [(1, "schema_name")]
 
 
-def test_a_server_is_taken_over_once(taken_over):
+def test_a_table_that_is_offered_again_changes_nothing(taken_over):
     assert taken_over.versions() == [1, 2]
 
 
+def test_a_table_may_come_corrected_in_parts_and_in_older_and_newer_states(spark, fleet, store, caplog):
+    def take_over(*rows: dict) -> list[tuple]:
+        take_over_indexes(store, exports, own_table(spark, *rows))
+        return rows_of(store.read(INDEX_HISTORY), "user_seeks", "index_metrics_checks")
+
+    exports = fleet.export()
+    assert take_over(own_row(0, 4, seeks=40, schema_name=None)) == []
+    assert REJECTED_IMPORTS.name in caplog.text
+    assert take_over(own_row(0, 4, seeks=40), own_row(0, 2, seeks=20, index_metrics_checks=1)) == [(40, 3)]
+    assert take_over(own_row(-10, -1, seeks=7), own_row(0, 6, seeks=60, index_metrics_checks=5)) == [(7, 3), (60, 5)]
+
+
+def test_the_sample_fleets_own_checks_and_its_captures_each_count_once(spark, samples):
+    folder = str(samples / "sf0.01")
+    history = import_existing_history(spark, folder).collect()
+    with duckdb_over(folder) as connection:
+        connection.read_parquet(f"{folder}/legacy_index_history.parquet").create_view("own")
+        own = connection.sql("SELECT max(index_metrics_checks) FROM own GROUP BY server_id, row_id").fetchall()
+        loaded = connection.sql(
+            f"SELECT index_hash, server_start_time, index_metrics_checks FROM ({specification('index_history')})"
+        ).fetchall()
+    assert sum(row.checks_before for row in history) == sum(checks for (checks,) in own)
+    added = [(row.index_hash, row.server_start_time, row.index_metrics_checks - row.checks_before) for row in history]
+    assert sorted(row for row in added if row[2]) == sorted(loaded)
+    running = {(row.server_id, row.server_start_time) for row in history if row.merge_action == "updated"}
+    imported = [row for row in history if row.checks_before and (row.server_id, row.server_start_time) in running]
+    assert sum(row.merge_action == "updated" for row in imported) > 0.8 * len(imported)
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ExportError, match="row_count, user_seeks"):
         conform(own_table(spark).drop("Rows", "UserSeeks"), INDEX_HISTORY.schema)
