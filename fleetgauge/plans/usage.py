@@ -39,7 +39,7 @@ def index_usage_spikes(
 
 def index_counter_resets(spark: SparkSession, folder: str) -> DataFrame:
     """Counters that were cleared without a restart, and the usage that the history's totals lose by it."""
-    return usage.counter_resets(usage.counter_readings(Exports(spark, folder)))
+    return usage.counter_resets(Exports(spark, folder))
 
 
 def never_read_indexes(spark: SparkSession, folder: str) -> DataFrame:
