@@ -31,6 +31,8 @@ PAIR_DISTANCES = (1, 2)
 LEAST_EVIDENCE = 8.0
 # Small samples are passed over more often, until there were this many updates.
 LEAST_UPDATES = 20_000
+# The share of a text's greatest feature value that dropout must leave.
+NEARLY = 0.75
 _FILTER_BITS = 20
 
 
@@ -54,6 +56,7 @@ class Ftrl:
     """The learner. A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``.
 
     Each update hides a share of the features. Insults tend to come together, and this teaches each to suffice alone.
+    Nothing is hidden unless a feature of nearly the top value stays, or else chance words would take the blame.
     """
 
     alpha: float = 0.5
@@ -66,7 +69,7 @@ class Ftrl:
         """Weights for examples of (coordinates, label, weight). The last coordinate is an unpenalised intercept."""
         pulls, squares = np.zeros(len(values)), np.zeros(len(values))
         l1, dropout = (np.append(np.full(len(values) - 1, amount), 0) for amount in (self.l1, self.dropout))
-        random = np.random.default_rng(0)
+        random, strengths = np.random.default_rng(0), np.append(np.abs(values[:-1]), 0)
 
         def weights_at(active: np.ndarray | slice) -> np.ndarray:
             excess = pulls[active] - np.clip(pulls[active], -l1[active], l1[active])
@@ -74,6 +77,8 @@ class Ftrl:
 
         for present, label, importance in examples * epochs:
             active = present[random.random(len(present)) >= dropout[present]]
+            if strengths[active].max() < NEARLY * strengths[present].max():
+                active = present
             weights, before = weights_at(active), squares[active]
             gradient = importance * (sigmoid(weights @ values[active]) - label) * values[active]
             squares[active] = after = before + gradient**2
