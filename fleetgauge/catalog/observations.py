@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.catalog.databases import online_user_databases, with_last_restore
-from fleetgauge.catalog.definitions import table_indexes, with_create_statement
+from fleetgauge.catalog.definitions import table_indexes, with_column_lists, with_create_statement, with_options
 from fleetgauge.catalog.partitions import by_partition, index_size_mb, marked_partition_totals, partition_totals
 from fleetgauge.functions.indexes import index_hash
-from fleetgauge.functions.statements import drop_statement
+from fleetgauge.functions.statements import create_statement, drop_statement
 from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_INDEX, CAPTURED_PARTITION, DATABASE, INDEX, INDEX_NAME
 from fleetgauge.operators.joins import join_large
 from fleetgauge.operators.presence import first_present, join_present, one_by_one
@@ -56,33 +56,38 @@ def identify(exports: Exports, visits: DataFrame) -> DataFrame:
 
     The result is partitioned by ``index_hash``, so grouping by it takes no further shuffle.
     """
-    return _identified(by_partition(_scripted(exports, visits), exports))
+    scripted = with_create_statement(_selected(exports, visits), exports)
+    return _once_per_identity(_identified(by_partition(scripted, exports)).repartition("index_hash"))
 
 
 def identify_with_readings(exports: Exports, visits: DataFrame) -> DataFrame:
-    """The same capture by capture, with size and usage.
+    """The same capture by capture, with size and usage, and partitioned by ``lane``, a hash of the index's names.
 
-    Readings join while the indexes are still partitioned by id, so statements are shuffled once instead of twice.
-    That pays where most readings are needed, as in a single night's load.
+    Readings join while the indexes are still partitioned by id, and statements and identities are rendered after the
+    last shuffle. That pays where most readings are needed, as in a single night's load.
     """
     usage = exports.timeline.mark(exports.raw("index_usage", allow_floods=False), INDEX)
-    indexes = one_by_one(_scripted(exports, visits))
+    indexes = one_by_one(with_column_lists(with_options(_selected(exports, visits), exports), exports))
     for readings in (without_copies(usage, [*INDEX, "block", "seen"]), marked_partition_totals(exports)):
         indexes = join_present(indexes, readings, INDEX, "left")
-    return _identified(_with_unused_at_zero(indexes.withColumn("index_size_mb", index_size_mb())), *SIZE, *USAGE)
+    measured = indexes.withColumns({"index_size_mb": index_size_mb(), "lane": F.hash(*DATABASE, *INDEX_NAME)})
+    scripted = _with_unused_at_zero(measured).repartition("lane").withColumn("create_statement", create_statement())
+    return _once_per_identity(_identified(scripted, "lane", *SIZE, *USAGE), "lane")
 
 
-def _scripted(exports: Exports, visits: DataFrame) -> DataFrame:
-    indexes = table_indexes(exports, visits.select(_VISIT)).where(is_selected()).where("schema_name IS NOT NULL")
-    return with_create_statement(indexes, exports)
+def _selected(exports: Exports, visits: DataFrame) -> DataFrame:
+    return table_indexes(exports, visits.select(_VISIT)).where(is_selected()).where("schema_name IS NOT NULL")
 
 
 def _identified(partitions: DataFrame, *more: str) -> DataFrame:
-    identified = partitions.withColumns(
+    return partitions.withColumns(
         {"index_type": F.col("type_desc"), "drop_statement": drop_statement(), "index_hash": index_hash()}
     ).selectExpr(*INDEX, "partition_number", *_NAMES, *SETTINGS, *_IDENTITY, "last_restored", *more, "block", "seen")
-    # A catalog read without locks can show two tables under one name, whose indexes then share an identity.
-    return first_present(identified.repartition("index_hash"), ["index_hash"], "object_id")
+
+
+def _once_per_identity(identified: DataFrame, *partitioning: str) -> DataFrame:
+    """A catalog read without locks can show two tables under one name, whose indexes then share an identity."""
+    return first_present(identified, [*partitioning, "index_hash"], "object_id")
 
 
 def reading_key() -> Column:

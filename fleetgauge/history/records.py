@@ -46,8 +46,8 @@ def merge_history(rows: DataFrame) -> DataFrame:
     return _fold(rows, _FROM_LAST_CHECK).selectExpr(*INDEX_HISTORY.schema.columns)
 
 
-def _fold(rows: DataFrame, overwritten: Sequence[str]) -> DataFrame:
-    folded = rows.groupBy(*HISTORY_KEY).agg(
+def _fold(rows: DataFrame, overwritten: Sequence[str], *partitioning: str) -> DataFrame:
+    folded = rows.groupBy(*partitioning, *HISTORY_KEY).agg(
         F.expr(f"min_by(struct({', '.join(_FROM_FIRST_CHECK)}), date_initially_checked) AS first"),
         F.expr(f"max_by(struct({', '.join(overwritten)}), date_last_checked) AS last"),
         F.expr("int(sum(index_metrics_checks)) AS index_metrics_checks"),
@@ -104,7 +104,7 @@ def index_history(exports: Exports, visits: DataFrame | None = None) -> DataFram
         rows = materialize(unmeasured_index_history(exports, visits))
         rows = measure(rows, exports.restrict(rows.select("reading.*").select(CAPTURED_INDEX)))
     else:
-        rows = _fold(_checks(identify_with_readings(exports, visits), exports), _FROM_LAST_CHECK)
+        rows = _fold(_checks(identify_with_readings(exports, visits), exports), _FROM_LAST_CHECK, "lane")
     return rows.selectExpr(*INDEX_HISTORY.schema.columns)
 
 

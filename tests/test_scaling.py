@@ -206,6 +206,18 @@ def test_the_plan_for_a_single_night_gives_the_same_history(spark, mixed_folder,
     assert assert_matches_sql(history, specification("index_history"), mixed_folder) > 0
 
 
+def test_the_plan_for_a_single_night_shuffles_no_statement_and_can_be_compiled(
+    spark, mixed_folder, monkeypatch, configure
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(timeline, "MIN_REPEATS", 1000)
+    history = index_history(Exports(spark, mixed_folder))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(history, "formatted"))
+    assert shuffled and not re.search("statement|index_hash", "".join(shuffled))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(history, "codegen"))
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_no_captures_give_no_rows(spark, mixed_folder):
     exports = Exports(spark, mixed_folder)
     assert exports.of_captures(exports.captures().limit(0)).clean("db_indexes").isEmpty()
