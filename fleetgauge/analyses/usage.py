@@ -8,7 +8,7 @@ from fleetgauge.functions.indexes import counter_increase, is_droppable
 from fleetgauge.functions.times import MICROS_PER_DAY, micros_between, week_of
 from fleetgauge.keys import CAPTURED_INDEX, INDEX
 from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.ranking import top_per
+from fleetgauge.operators.ranking import first_per, top_per
 from fleetgauge.operators.series import latest_values, over_time, runs
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import USER_COUNTERS
