@@ -22,6 +22,11 @@ Model = TypeVar("Model")
 # Fewer narrow rows than this are not worth a task and a file of their own.
 ROWS_PER_TASK = 100_000
 
+# Both the JVM and the Python worker hold several copies of an Arrow batch outside the heap. With long texts, Spark's
+# default size would exhaust the memory overhead of a small executor.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -82,6 +87,13 @@ def unpack(rows: DataFrame, columns: Sequence[str], **added: Column) -> DataFram
     return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after giving their session a small Arrow batch size unless it has chosen one."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def broadcast_model(rows: DataFrame, model: Model) -> Callable[[], Model]:
     """Send a dataclass of arrays to each executor once. Tasks call the result to get it."""
     kind, fields = type(model), rows.sparkSession.sparkContext.broadcast(vars(model))
@@ -96,7 +108,8 @@ def with_text_results(rows: DataFrame, compute: Callable[[pa.Array], Sequence],
     def results(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.StructArray.from_arrays(compute(texts[part]), names) for part in chunks(texts)])
 
-    computed = rows.select(F.struct("*").alias("row"), results(F.col("text").cast("string")).alias("results"))
+    text = F.col("text").cast("string")
+    computed = in_small_batches(rows).select(F.struct("*").alias("row"), results(text).alias("results"))
     return unpack(computed, rows.columns, **{name: F.col("results")[name] for name in names})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import binary_column, distinct, list_column, offsets_of, scramble
 from fleetgauge.llm.chosen_paths import ChosenPaths, signatures
-from fleetgauge.llm.frames import Counted, one_per_id, with_text_results
+from fleetgauge.llm.frames import Counted, in_small_batches, one_per_id, with_text_results
 from fleetgauge.llm.linking import block_among, compare_in_tiles, smallest_reachable, with_classes
 from fleetgauge.llm.words import Words, chunks, gram_hashes
 from fleetgauge.operators.ranking import top_per
@@ -40,7 +40,8 @@ def jaccard_join(
     an id count once, with their greatest text, and other columns are ignored. No rows give no rows.
     """
     search = ChosenPaths(threshold, recall, bucket_sets)
-    texts = one_per_id(documents.selectExpr("bigint(doc_id) AS id", "string(text) AS text"), "id", "text")
+    texts = in_small_batches(documents).selectExpr("bigint(doc_id) AS id", "string(text) AS text")
+    texts = one_per_id(texts, "id", "text")
     sketches = Counted.of(texts.mapInArrow(partial(_sketch, width=width), "id long, digest binary, signature binary"))
     equal = sketches.rows.where("digest IS NOT NULL").groupBy("digest", "signature")
     sets = Counted.of(equal.agg(F.min("id").alias("node"), F.count("*").alias("copies")), sketches.count)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import GOLDEN, binary_column, binary_matrix, list_column, scramble, starts_run
-from fleetgauge.llm.frames import group_offsets, map_groups, one_per_id, unpack
+from fleetgauge.llm.frames import group_offsets, in_small_batches, map_groups, one_per_id, unpack
 from fleetgauge.llm.words import Words, chunks, gram_hashes
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.sources.scratch import materialize
@@ -40,7 +40,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, bucket_suffixes: i
     if min_words < 2:
         raise ValueError(f"a passage needs at least two words, not {min_words}")
     suffixes = _Suffixes(min_words)
-    documents = one_per_id(documents, "doc_id", "text")
+    documents = one_per_id(in_small_batches(documents), "doc_id", "text")
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
 
     # Most seeds occur once. Only the others are worth shuffling with the words around them.

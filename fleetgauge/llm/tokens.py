@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fleetgauge.llm.arrays import binary_column, list_column, offsets_of, ragged
+from fleetgauge.llm.frames import in_small_batches
 from fleetgauge.llm.words import CHUNK_BYTES, chunks
 
 # A task looks up the words of this many bytes of text at once, and remembers the ids of this many words.
-LOOKUP_BYTES = 4 << 20
+LOOKUP_BYTES = 5 << 19
 REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 4096
 
@@ -46,9 +47,10 @@ def token_pieces(
                 owners = batch["doc_id"][part].take(owner)
                 columns = [owners, piece.astype(np.int32), piece * max_length, lengths, ended]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+                pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return in_small_batches(texts).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class _TextEncoder:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetgauge.llm.frames import one_per_id, uniform
+from fleetgauge.llm.frames import in_small_batches, one_per_id, uniform
 from fleetgauge.llm.warc_records import info_record, page_record, read_pages
 from fleetgauge.llm.words import CHUNK_BYTES, chunks
 from fleetgauge.operators.joins import join_crowded
@@ -84,7 +84,7 @@ def write_archive(
     if archive.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds an archive")
     columns = ["bigint(page_id) AS page_id", "coalesce(url, '') AS url", "binary(coalesce(html, '')) AS payload"]
-    pages = one_per_id(pages.selectExpr(*columns), "page_id", "payload")
+    pages = one_per_id(in_small_batches(pages).selectExpr(*columns), "page_id", "payload")
     keys = materialize(pages.selectExpr("url", "page_id", "sha2(payload, 256) AS content", "length(payload) AS bytes"))
 
     # Notes on revisits join their pages within the sort, so that payloads are shuffled only once.
