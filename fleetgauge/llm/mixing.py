@@ -99,12 +99,16 @@ def plan_mix(
 
 
 def mix(documents: DataFrame, targets: Mapping[Source, float], seed: int = 0, **sizes: int) -> DataFrame:
-    """The whole rows of the draws of ``plan_mix``, grouped by shard and shuffled within each.
+    """Plan a mix and carry it out."""
+    documents = one_per_id(documents, "doc_id", "size")
+    return carry_out(plan_mix(documents, targets, seed=seed, **sizes), documents, seed)
+
+
+def carry_out(plan: DataFrame, documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The whole rows of a plan's draws from documents with distinct ids, grouped by shard and shuffled within each.
 
     ``repeat``, ``shard`` and ``position`` (in the shard, from 0) are added, in place of any columns of those names.
     """
-    documents = one_per_id(documents, "doc_id", "size")
-    plan = plan_mix(documents, targets, seed=seed, **sizes)
     drawn = join_large(documents.select("doc_id", F.struct("*").alias("row")), plan, ["doc_id"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("repeat", "doc_id", F.lit(seed)), "doc_id", "repeat")
     position = F.row_number().over(shuffled) - 1
