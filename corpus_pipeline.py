@@ -45,9 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without an id go, and rows that share one count once.
     """
-    sized = one_per_id(queries.with_size(_carrying(docs, "doc_id", "text", "source")), "doc_id", "size")
-    mixed = mixing.mix(sized, queries.mix_targets(mixing.source_sizes(sized)))
-    return _restored(mixed, docs, "doc_id", "text", "source")
+    docs = one_per_id(docs, "doc_id", "text")
+    sized = materialize(queries.with_size(docs).select("doc_id", "source", "size"))
+    plan = mixing.plan_mix(sized, queries.mix_targets(mixing.source_sizes(sized)))
+    return _restored(mixing.carry_out(plan, _carrying(docs, "doc_id", "text")), docs, "doc_id", "text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
