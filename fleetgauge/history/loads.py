@@ -27,8 +27,9 @@ from fleetgauge.history.tables import (
     UNMATCHED_REQUESTS,
 )
 from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE, DATABASE
-from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.joins import broadcasts_for, join_large
 from fleetgauge.session import run_together
+from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import CAPTURED_TABLES
 from fleetgauge.sources.store import Change, Snapshot, Store, StoredTable
@@ -83,15 +84,17 @@ def backfill_indexes(store: Store, exports: Exports, steps: int = 1, exclude: Co
     """Load the pending captures in equal spans of time, yielding the store's version after each.
 
     Each step scans its own span and is committed alone, so stopping a long backfill loses one step at most.
-    Captures count as pending if earlier loads excluded a database that this one does not.
+    There are more than ``steps`` if a step would have too many captures to broadcast, which would cost it a shuffle of
+    every catalog. Captures count as pending if earlier loads excluded a database that this one does not.
     """
     if steps < 1:
         raise ValueError(f"a backfill takes at least one step, not {steps}")
     exports = exports.check(*INDEX_SOURCES)
     pending = pending_captures(store.snapshot(), exports, "index", exclude)
-    first, last = pending.agg(F.min("captured_at"), F.max("captured_at")).first()
-    if first is None:
+    count, _, first, last = Counts.of(pending)
+    if not count:
         return
+    steps = max(steps, broadcasts_for(count))
     for step in range(steps):
         start, end = (moment(first + (last - first) * edge / steps) for edge in (step, step + 1))
         load_all_indexes(store, exports.of_captures(pending.where(F.col("captured_at").between(start, end))), exclude)

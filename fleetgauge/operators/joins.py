@@ -19,6 +19,11 @@ def broadcast_share(parts: int) -> int:
     return MAX_BROADCAST_ROWS // parts
 
 
+def broadcasts_for(row_count: int) -> int:
+    """Into how many parts narrow rows must be cut for each to fit a broadcast, even at twice the mean size."""
+    return 1 if fits_broadcast(row_count) else -(-row_count // max(broadcast_share(2), 1))
+
+
 def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the fleet, on a key that is fine enough to spread evenly.
 

@@ -15,8 +15,8 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="fleetgauge-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="fleetgauge-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root()
+    return _local_root().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -216,3 +216,13 @@ def test_a_load_of_one_database_pushes_its_ids_into_every_scan(fleet, store, wri
         if table not in ("server_info", "server_databases", "restore_history"):
             assert all("EqualTo(database_id,5)" in scan for scan in of_table)
     assert rows_of(store.read(INDEX_HISTORY), "server_id") == rows_of(store.read(FILE_HISTORY), "server_id") == [(7,)]
+
+
+def test_a_backfill_takes_steps_whose_captures_fit_a_broadcast(fleet, store, monkeypatch):
+    offered = []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 4)
+    monkeypatch.setattr(loads, "load_all_indexes", lambda _, exports, __: offered.append(exports.captures().count()))
+    for at in range(1, 7):
+        fleet.capture(at)
+    list(loads.backfill_indexes(store, fleet.export()))
+    assert offered == [2, 2, 2]
