@@ -17,7 +17,7 @@ from fleetgauge.llm.words import CHUNK_BYTES, chunks
 # A task looks up the words of this many bytes of text at once, and remembers the ids of this many words.
 LOOKUP_BYTES = 5 << 19
 REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 512
 
 
 def token_pieces(
@@ -26,8 +26,9 @@ def token_pieces(
     """Tokenize each ``text``, add ``end_id``, and cut only what is longer than ``max_length`` into pieces that long.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
-    little-endian unsigned 32-bit numbers. The tokenizer file is read once and sent to the executors. If it drops white
-    space and no token spans any, ``word_by_word`` gives the same ids faster, by encoding each different word once.
+    little-endian unsigned 32-bit numbers. The tokenizer file is read once and sent to the executors. For a tokenizer
+    that lower-cases, splits at white space and punctuation and marks the ends of words, ``word_by_word`` gives the
+    same ids several times faster, by encoding each different word once.
 
     A null or empty text is one piece that holds the end id. Every row counts, also if it repeats another or its id is
     null. Other columns are ignored, and no rows give no rows.
@@ -75,26 +76,41 @@ class _WordEncoder:
         self.tokenizer = tokenizer
         self.words = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        # Without their stops, commas and capitals, far fewer words differ.
+        spaced = pc.replace_substring_regex(texts.cast(pa.large_string()), "([a-z])([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(spaced)
         coded = split.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        words = coded.dictionary
+        folded = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words).dictionary_encode()
+        ids = self._look_up(folded.dictionary).take(folded.indices.take(coded.indices))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         asked = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        calls = (self._encode(new[first : first + WORDS_PER_CALL]) for first in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.ids, *calls])
-        self.words, self.ids = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        new = np.flatnonzero(places < 0)
+        new = new[np.argsort(pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False), kind="stable")]
+        places[new] = len(self.words) + np.arange(len(new))
+        met = pa.concat_arrays([self.words, words.take(new)])
+        firsts = range(len(self.words), len(met), WORDS_PER_CALL)
+        ids = pa.concat_arrays([self.ids, *(self._encode(met[first : first + WORDS_PER_CALL]) for first in firsts)])
+        self.words, self.ids = met[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
         return ids.take(places)
 
     def _encode(self, words: pa.Array) -> pa.Array:
+        """Words of letters have at least one word end each. If they have no more, these tell their ids apart."""
         listed = words.to_numpy(zero_copy_only=False).tolist()
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            (encoding,) = self.tokenizer.encode_batch_fast([" ".join(listed)], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            if len(ends := np.flatnonzero(self.ends_word[ids])) == len(words):
+                return list_column(ids, np.diff(ends, prepend=-1))
         encoding = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
         return list_column(np.array(encoding.ids, np.uint32), counts)
