@@ -5,9 +5,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import small_table
-from fleetgauge.operators.joins import join_large
-from fleetgauge.operators.ranking import top_per
+from fleetgauge.llm.frames import small_table, uniform
+from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.sources.scratch import materialize
 
 
@@ -24,7 +23,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     known = labels.select("doc_id", "label").dropna().distinct()
     labelled = join_large(measured, known, ["doc_id"])
     different = materialize(labelled.groupBy("label", "lot", "bytes").agg(F.min("doc_id").alias("doc_id")))
-    in_turns = top_per(different, ["label"], ["lot"], max_rows, "turn").orderBy("turn", "label").limit(max_rows)
+    # A text's turn is its expected place among those of its label, so no label has to be sorted.
+    counted = join_crowded(different, different.groupBy("label").agg(F.count("*").alias("texts")), ["label"])
+    in_turns = counted.orderBy(uniform("lot") * F.col("texts"), "label", "lot").limit(max_rows)
 
     drawn, room = [], max_bytes
     for row in in_turns.collect():
@@ -32,7 +33,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
             drawn.append(row)
             room -= row.bytes
     sampled = Counter(row.label for row in drawn)
-    totals = dict(map(tuple, different.groupBy("label").count().orderBy("label").limit(max_rows).collect()))
+    totals = {row.label: row.texts for row in drawn}
     scale = len(drawn) / max(sum(totals[label] for label in sampled), 1)
     chosen = small_table(
         documents.sparkSession,
