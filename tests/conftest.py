@@ -15,14 +15,14 @@ from tests.unruly_fleet import unruly_fleet
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving time, so that any dependence on the zone shows."""
+    """A session that retries failed tasks, in a zone with daylight saving time so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
