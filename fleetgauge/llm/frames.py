@@ -72,13 +72,18 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows with a null key. Of rows that share a key, keep the one with the greatest ``content``.
 
-    Only the keys are shuffled unless one does repeat.
+    The rows of repeated keys are settled once, however often the result is read. The other rows pass by without a
+    shuffle, unless too many keys repeat to broadcast them.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
-        return rows
     whole = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
-    return first_per(whole, ["key"], F.col("row")[content].desc(), F.to_json("row")).select("row.*")
+    keys = whole.groupBy("key").count().where("count > 1").select("key")
+    if keys.isEmpty():
+        return rows
+    repeated = Counted.of(keys)
+    rivals, others = (repeated.joined_to(whole, "key", how) for how in ("semi", "anti"))
+    settled = materialize(first_per(rivals, ["key"], F.col("row")[content].desc(), F.to_json("row")).select("row"))
+    return others.select("row").union(settled).select("row.*")
 
 
 def unpack(rows: DataFrame, columns: Sequence[str], **added: Column) -> DataFrame:
