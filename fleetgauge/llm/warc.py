@@ -11,7 +11,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from io import BufferedReader
+from io import BufferedReader, RawIOBase
 from itertools import groupby
 from operator import itemgetter
 from os.path import abspath
@@ -110,7 +110,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(_RECORDS.names)) -> DataFrame:
-    """One row per page of an archive. Files are streamed, and a damaged or incomplete one fails the job.
+    """One row per page of an archive. Files are streamed, and a damaged, cut or altered one fails the job.
 
     The columns to choose from are ``page_id``, ``url``, ``record_type``, ``refers_to`` (a revisit's response),
     ``payload_bytes``, ``payload_digest`` (both of the full payload), ``payload`` (null for a revisit) and ``file``.
@@ -137,14 +137,32 @@ def _located(folder: str) -> str:
     return folder if urlparse(folder).scheme else abspath(folder)
 
 
+class _Checksummed(RawIOBase):
+    """A stream that hashes what is read from it, so that checking a file takes no second pass."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self.stream, self.checksum = stream, hashlib.sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        size = self.stream.readinto(buffer)
+        self.checksum.update(memoryview(buffer)[:size])
+        return size
+
+
 def _read_file(folder: str, entry: dict) -> Iterator[dict]:
     files, root = fs.FileSystem.from_uri(folder)
     found = 0
-    with files.open_input_stream(f"{root}/{entry['name']}", compression="gzip") as stream:
-        for found, page in enumerate(read_pages(BufferedReader(stream, CHUNK_BYTES)), start=1):
-            yield page | {"file": entry["name"]}
+    with files.open_input_stream(f"{root}/{entry['name']}", compression=None) as stored:
+        with pa.CompressedInputStream(checked := _Checksummed(stored), "gzip") as stream:
+            for found, page in enumerate(read_pages(BufferedReader(stream, CHUNK_BYTES)), start=1):
+                yield page | {"file": entry["name"]}
     if found != entry["records"]:
         raise ValueError(f"{entry['name']} has {found} records instead of {entry['records']}")
+    if checked.checksum.hexdigest() != entry["sha256"]:
+        raise ValueError(f"{entry['name']} is not the file that the manifest lists")
 
 
 def _revisits(keys: DataFrame) -> DataFrame:

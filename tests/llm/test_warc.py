@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 
 from fleetgauge.llm import warc
@@ -85,6 +86,31 @@ def test_a_job_that_dies_before_its_commit_leaves_no_archive_and_can_run_again(s
         warc.read_archive(spark, folder).collect()
 
 
+def test_a_file_that_differs_from_the_manifest_is_refused(spark, pages, tmp_path):
+    warc.write_archive(table(spark, pages[:9], SCHEMA), str(tmp_path))
+    # A header is altered on purpose. No digest within the file covers it.
+    ((name, data),) = archive_files(tmp_path).items()
+    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"Page-ID: 1", b"Page-ID: 9")))
+    with pytest.raises(PythonException, match="not the file that the manifest lists"):
+        warc.read_archive(spark, str(tmp_path)).collect()
+
+
+def test_tasks_that_die_within_a_file_leave_the_same_archive(spark, pages, tmp_path, monkeypatch):
+    page_record = warc.page_record
+
+    def dying_once(page: dict, date: str) -> bytes:
+        if page["page_id"] % 40 == 1 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return page_record(page, date)
+
+    steady = warc.write_archive(table(spark, pages, SCHEMA), str(tmp_path / "steady"), **SMALL)
+    monkeypatch.setattr(warc, "page_record", dying_once)
+    retried = warc.write_archive(table(spark, pages, SCHEMA), str(tmp_path / "retried"), **SMALL)
+    assert list((tmp_path / "retried").glob("_*.open"))
+    assert archive_files(tmp_path / "retried") == archive_files(tmp_path / "steady")
+    assert sorted(retried.collect()) == sorted(steady.collect())
+
+
 def test_no_pages_give_an_archive_without_files(spark, tmp_path):
     assert warc.write_archive(table(spark, [], SCHEMA), str(tmp_path)).collect() == []
     assert warc.read_archive(spark, str(tmp_path)).collect() == []
