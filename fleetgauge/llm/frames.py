@@ -105,6 +105,14 @@ def broadcast_model(rows: DataFrame, model: Model) -> Callable[[], Model]:
     return lambda: kind(**fields.value)
 
 
+def evaluated_once(result: Column) -> Column:
+    """The result of a UDF, for a ``select``, behind a generator that keeps Catalyst from copying the UDF into filters.
+
+    A copy would do the work again, in a second Python worker per task. Filters on other columns still reach the scan.
+    """
+    return F.explode(F.array(result))
+
+
 def with_text_results(rows: DataFrame, compute: Callable[[pa.Array], Sequence], **types: str) -> DataFrame:
     """Add the columns named in ``types``, which ``compute`` returns in that order for a chunk of ``text``."""
     names = list(types)
@@ -113,8 +121,8 @@ def with_text_results(rows: DataFrame, compute: Callable[[pa.Array], Sequence],
     def results(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.StructArray.from_arrays(compute(texts[part]), names) for part in chunks(texts)])
 
-    text = F.col("text").cast("string")
-    computed = in_small_batches(rows).select(F.struct("*").alias("row"), results(text).alias("results"))
+    of_text = evaluated_once(results(F.col("text").cast("string")))
+    computed = in_small_batches(rows).select(F.struct("*").alias("row"), of_text.alias("results"))
     return unpack(computed, rows.columns, **{name: F.col("results")[name] for name in names})
 
 

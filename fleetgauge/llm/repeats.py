@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import GOLDEN, binary_column, binary_matrix, list_column, scramble, starts_run
-from fleetgauge.llm.frames import group_offsets, in_small_batches, map_groups, one_per_id, unpack
+from fleetgauge.llm.frames import evaluated_once, group_offsets, in_small_batches, map_groups, one_per_id, unpack
 from fleetgauge.llm.words import Words, chunks, gram_hashes
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.sources.scratch import materialize
@@ -59,7 +59,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, bucket_suffixes: i
     gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     text = F.col("row.text")
-    cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("spans").isNotNull(), text), "spans")
+    cut = evaluated_once(F.arrow_udf(_cut, _CUT)(F.when(F.col("spans").isNotNull(), text), "spans"))
     return unpack(
         join_large(rows, gathered, ["doc_id"], "left").select("row", cut.alias("cut")),
         documents.columns,
