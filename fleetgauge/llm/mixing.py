@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import ragged
 from fleetgauge.llm.frames import one_per_id, small_table, unpack, with_total_before
+from fleetgauge.llm.words import WORD_END_PATTERN
 from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.scratch import materialize
 
@@ -61,18 +62,23 @@ def plan_mix(
     shard_size: int = 1_000_000,
     block_size: int = 4096,
     seed: int = 0,
+    exact: bool = False,
 ) -> DataFrame:
     """Draw documents (``doc_id``, ``source``, ``size``) until each source's sizes add up to its target.
 
-    Returns one row per draw: ``doc_id``, ``size``, ``repeat`` (0 for a document's first draw) and ``shard``. Documents
-    are never cut, so a source misses its target by up to half its largest document. Within a source, the numbers of
-    draws of two documents differ by at most one. The result depends on the seed but not on partitioning.
+    Returns one row per draw: ``doc_id``, ``size``, ``taken`` (how much of that the draw takes), ``repeat`` (0 for a
+    document's first draw) and ``shard``. With whole documents a source misses its target by up to half its largest
+    one, which is much for a small source. An ``exact`` mix meets the rounded target, by taking only part of the
+    source's last draw. Within a source, the numbers of draws of two documents differ by at most one. The result
+    depends on the seed but not on partitioning.
 
     Null is a source like any other. Sources without a target or without any size give nothing, and a null or negative
     size is 0. Rows with a null id are left out, rows that share an id count once, with their greatest size, and other
     columns are ignored. No rows give no rows.
     """
     spark = documents.sparkSession
+    if exact:
+        targets = {source: round(target) for source, target in targets.items()}
     sized = documents.select("doc_id", "source", F.greatest("size", F.lit(0)).cast("long").alias("size"))
     sized = one_per_id(materialize(sized), "doc_id", "size")
     sizes = {source: size for source, size in source_sizes(sized).items() if size and targets.get(source, 0) > 0}
@@ -88,31 +94,44 @@ def plan_mix(
     lined_up = sized.join(streams, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     lined_up = lined_up.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     placed = with_total_before(lined_up, "stream", F.col("size"), "doc_id")
-    # A document is drawn in each pass in which its middle comes before the target.
-    middle = F.col("before") + F.col("size") / 2
-    place = F.col("repeat") * F.col("source_size") + middle
+    # A document is drawn in each pass in which its place comes before the target: its start if it may be cut short.
+    start = F.col("repeat") * F.col("source_size") + F.col("before")
+    if exact:
+        place, taken = start, F.least("size", F.col("target").cast("long") - start)
+    else:
+        place, taken = start + F.col("size") / 2, F.col("size")
     passes = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")).cast("int"))
     draws = placed.withColumn("repeat", F.explode(passes)).where(place < F.col("target"))
     blocks = _deal_blocks(spark, quotas, range(max(math.ceil(total / shard_size), 1)), seed)
     dealt = join_large(draws.withColumn("block", F.floor(place / block_size)), blocks, ["stream", "block"])
-    return dealt.select("doc_id", "size", "repeat", "shard")
+    return dealt.select("doc_id", "size", taken.alias("taken"), "repeat", "shard")
 
 
-def mix(documents: DataFrame, targets: Mapping[Source, float], seed: int = 0, **sizes: int) -> DataFrame:
-    """Plan a mix and carry it out."""
+def mix(documents: DataFrame, targets: Mapping[Source, float], seed: int = 0, **options) -> DataFrame:
+    """Plan a mix with the options of ``plan_mix``, and carry it out."""
     documents = one_per_id(documents, "doc_id", "size")
-    return carry_out(plan_mix(documents, targets, seed=seed, **sizes), documents, seed)
+    return carry_out(plan_mix(documents, targets, seed=seed, **options), documents, seed)
 
 
 def carry_out(plan: DataFrame, documents: DataFrame, seed: int = 0) -> DataFrame:
     """The whole rows of a plan's draws from documents with distinct ids, grouped by shard and shuffled within each.
 
-    ``repeat``, ``shard`` and ``position`` (in the shard, from 0) are added, in place of any columns of those names.
+    ``taken``, ``repeat``, ``shard`` and ``position`` (in the shard, from 0) are added, in place of any columns of those
+    names.
     """
     drawn = join_large(documents.select("doc_id", F.struct("*").alias("row")), plan, ["doc_id"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("repeat", "doc_id", F.lit(seed)), "doc_id", "repeat")
-    position = F.row_number().over(shuffled) - 1
-    return unpack(drawn, documents.columns, repeat=F.col("repeat"), shard=F.col("shard"), position=position)
+    planned = {name: F.col(name) for name in ("taken", "repeat", "shard")}
+    return unpack(drawn, documents.columns, **planned, position=F.row_number().over(shuffled) - 1)
+
+
+def cut_to_taken(mixed: DataFrame) -> DataFrame:
+    """End each ``text`` of a mix after the words that its draw takes, where ``size`` counts words.
+
+    Whole draws, null and empty texts among them, and all other columns stay as they are.
+    """
+    leading = F.array_join(F.slice(F.split("text", WORD_END_PATTERN), 1, F.col("taken").cast("int")), "")
+    return mixed.withColumn("text", F.when(F.col("taken") < F.col("size"), leading).otherwise(F.col("text")))
 
 
 def split_quotas(

@@ -56,8 +56,8 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     sized = one_per_id(materialize(sized), "doc_id", "size")
     sizes = mixing.source_sizes(sized)
     targets = mix_targets(sizes)
-    taken = mixing.plan_mix(sized, targets).groupBy("doc_id")
-    taken = taken.agg(F.sum("size").alias("taken"), F.count("*").alias("draws"), F.min("shard").alias("first_shard"))
+    taken = mixing.plan_mix(sized, targets, exact=True).groupBy("doc_id")
+    taken = taken.agg(F.sum("taken").alias("taken"), F.count("*").alias("draws"), F.min("shard").alias("first_shard"))
     planned = [(source, size, targets[source]) for source, size in sizes.items()]
     sources = small_table(spark, planned, "name string, source_size long, target double")
     return (

@@ -13,6 +13,7 @@ from fleetgauge.llm.arrays import GOLDEN, offsets_of, ragged, scramble, starts_r
 
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WORD_END_PATTERN = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 # Texts are worked on in chunks of about this many bytes, which bounds a task's memory and suits the processor's cache.
 CHUNK_BYTES = 1 << 19

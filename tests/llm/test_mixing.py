@@ -50,16 +50,44 @@ def test_a_mix_meets_its_targets_in_even_shuffled_shards_however_it_is_partition
     assert set(again.collect()) == set(mixed)
 
 
-def test_odd_rows(spark):
+def test_an_exact_mix_cuts_one_draw_of_a_source_to_meet_its_target(spark):
+    random = Random(2)
+    rows = [(n, random.choice(["hot", "hot", None]), random.choice([0, 3, 40, 5000])) for n in range(60)]
+    targets = {"hot": 7094.4, None: 50_000.6, "single": 250, "slight": 0.2}
+    documents = table(spark, [*rows, (60, "single", 100), (61, "slight", 9)], SCHEMA)
+    mixed = mixing.mix(documents, targets, shard_size=10_000, block_size=100, exact=True).collect()
+    for source, target in targets.items():
+        own = [row for row in mixed if row.source == source]
+        assert sum(row.taken for row in own) == round(target)
+        assert sum(row.taken != row.size for row in own) <= 1
+    assert sorted((row.repeat, row.taken) for row in mixed if row.doc_id == 60) == [(0, 100), (1, 100), (2, 50)]
+
+
+def test_a_part_of_a_text_ends_with_a_whole_word(spark):
+    text, long_text = " \u00e9t\u00e9\t\U0001f600  c\u00a0d\ne ", "word " * 100_000
+    rows = [(1, "a", 4, text), (2, "b", 100_000, long_text), (3, "c", 2, None), (4, "d", 0, "")]
+    documents = with_clashing_columns(table(spark, rows, f"{SCHEMA}, text string"))
+    mixed = mixing.cut_to_taken(mixing.mix(documents, {"a": 7, "b": 70_000, "c": 1, "d": 1}, exact=True))
+    assert rows_of(mixed, "doc_id", "repeat", "text") == [
+        (1, 0, text),
+        (1, 1, text.removesuffix("\ne ")),
+        (2, 0, " ".join(["word"] * 70_000)),
+        (3, 0, None),
+    ]
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_odd_rows(spark, exact):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 9), (2, "empty", None), (3, "empty", -4), (4, "unasked", 5)]
     documents = with_clashing_columns(table(spark, [*rows, (5, "huge", 10**7)], SCHEMA))
-    mixed = mixing.mix(documents, {"a": 30, "empty": 5, "absent": 5, "huge": 10**7})
+    mixed = mixing.mix(documents, {"a": 30, "empty": 5, "absent": 5, "huge": 10**7}, exact=exact)
     assert rows_of(mixed, "doc_id", "repeat", "lot") == [(1, 0, "lot"), (1, 1, "lot"), (1, 2, "lot"), (5, 0, "lot")]
     assert dict(mixed.dtypes)["shard"] == "bigint"
 
 
-def test_no_documents_give_no_rows(spark):
-    assert mixing.mix(table(spark, [], SCHEMA), {"a": 5}).collect() == []
+@pytest.mark.parametrize("exact", [False, True])
+def test_no_documents_give_no_rows(spark, exact):
+    assert mixing.mix(table(spark, [], SCHEMA), {"a": 5}, exact=exact).collect() == []
 
 
 def test_too_many_sources_are_refused(spark, monkeypatch):

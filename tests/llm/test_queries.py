@@ -78,15 +78,17 @@ def test_repeated_passages_are_those_that_brute_force_finds(spark, folder, docum
 def test_a_mix_takes_each_sources_share_of_all_words(spark, folder, documents):
     found = per_document(queries.source_mixing(spark, folder), documents)
     assert found["size"].tolist() == [len(words_of(text)) for text in documents.text]
-    assert (found.taken == found.draws * found["size"]).all() and found.draws.max() <= 3
+    left_out = found.draws * found["size"] - found.taken
+    assert left_out.between(0, (found["size"] - 1).clip(lower=0)).all() and found.draws.max() <= 3
+    assert found.source[left_out > 0].is_unique
     sources = found.groupby("source", dropna=False).agg(
-        words=("size", "sum"), longest=("size", "max"), taken=("taken", "sum"), target=("target", "max")
+        words=("size", "sum"), taken=("taken", "sum"), target=("target", "max")
     )
     per_weight = sources.target / [weight for weight, _ in zip(cycle([5, 2, 1]), sources.index)]
     is_capped = sources.target == 3 * sources.words
     assert sources.target.sum() == pytest.approx(sources.words.sum())
     assert np.allclose(per_weight[~is_capped], per_weight.max())
-    assert ((sources.taken - sources.target).abs() <= sources.longest / 2).all()
+    assert ((sources.taken - sources.target).abs() <= 0.5).all()
 
 
 def test_nine_in_ten_nearest_neighbours_are_found(spark, folder):
