@@ -21,6 +21,7 @@ Model = TypeVar("Model")
 
 # Fewer narrow rows than this are not worth a task and a file of their own.
 ROWS_PER_TASK = 100_000
+NARROW_ROW_BYTES = 32
 
 # Both the JVM and the Python worker hold several copies of an Arrow batch outside the heap. With long texts, Spark's
 # default size would exhaust the memory overhead of a small executor.
@@ -38,11 +39,14 @@ class Counted:
     @classmethod
     def of(cls, rows: DataFrame, made_from: int | None = None) -> Self:
         """Store and count rows. If they are ``made_from`` few narrow rows, one task per core writes them."""
-        if made_from is not None:
-            rows = rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, made_from // ROWS_PER_TASK))
-        stored = materialize(rows)
+        stored = materialize(rows if made_from is None else spread_for(rows, made_from))
         return cls(stored, stored.count())
 
+    def weighed(self, text_bytes: str) -> Self:
+        """The same rows with a bound that also covers their texts, whose bytes an expression in SQL gives."""
+        (total,) = self.rows.selectExpr(f"zeroifnull(sum({text_bytes}))").first()
+        return type(self)(self.rows, max(self.count, total // NARROW_ROW_BYTES))
+
     def select(self, *expressions: str) -> Self:
         """Other columns of the same rows."""
         return type(self)(self.rows.selectExpr(*expressions), self.count)
@@ -52,6 +56,11 @@ class Counted:
         return join_counted(others, self.rows, self.count * width, [key], how)
 
 
+def spread_for(rows: DataFrame, made_from: int) -> DataFrame:
+    """Rows in no more tasks than the narrow rows that they are made from deserve, but in one per core at least."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, made_from // ROWS_PER_TASK))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the columns, so retried tasks agree."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -1,8 +1,8 @@
 """The corpus operators applied, with their production parameters, to a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
-embedding, label) and ``pages`` (page_id, url, html). The classifiers learn from part of the labels and mark the other
-documents ``held_out``, so that each result also measures its own accuracy.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html). The classifiers learn from part of the
+labels and mark the other documents ``held_out``, so that each result also measures its own accuracy.
 """
 
 import os
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import embedding_dedup, jaccard, language, mixing, neighbours, quality, repeats, toxicity, warc
 from fleetgauge.llm.frames import one_per_id, small_table
+from fleetgauge.llm.lines import remove_repeated_lines
+from fleetgauge.llm.merkle import build_manifest, row_digest
 from fleetgauge.llm.packing import pack
+from fleetgauge.llm.spelling import group_variants, vocabulary, word_occurrences
 from fleetgauge.llm.tokens import token_pieces
 from fleetgauge.llm.words import WORD_PATTERN
 from fleetgauge.operators.joins import join_large
@@ -27,6 +30,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 4096
 
+# A line that this many documents have is boilerplate.
+BOILERPLATE_DOCUMENTS = 10
+
+# Shorter words are too often one edit from an unrelated word, and rarer ones are noise.
+SHORTEST_VARIANT = 6
+RAREST_VARIANT = 5
+
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -107,6 +119,34 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.read_archive(spark, folder, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
 
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines every document has and loses as boilerplate, with a digest of what is left."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_lines(documents, BOILERPLATE_DOCUMENTS, keep_first=False)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The form and root of every word of the documents."""
+    return variants_of(word_occurrences(read_table(spark, sf_dir, "documents"), SHORTEST_VARIANT))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's digest with its proof, the subroot of its language and the root of the corpus."""
+    return manifest_of(read_table(spark, sf_dir, "documents"))
+
+
+def variants_of(occurrences: DataFrame) -> DataFrame:
+    """Group the words of some occurrences. A form is at least five times as common as its variants."""
+    return group_variants(vocabulary(occurrences, SHORTEST_VARIANT, RAREST_VARIANT), min_ratio=5)
+
+
+def manifest_of(documents: DataFrame, *carried: Column) -> DataFrame:
+    """The manifest of some documents, by language and with eight children to a node, and any ``carried`` columns."""
+    leaves = documents.select("doc_id", "lang", row_digest(*MANIFEST_FIELDS).alias("leaf"), *carried)
+    return build_manifest(leaves, group="lang", order="doc_id", fan_out=8)
+
+
 def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """One column of the labels, as ``label``, without the held-out fifth of the documents."""
     labels = read_table(spark, folder, "labels")

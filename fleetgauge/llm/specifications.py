@@ -1,5 +1,10 @@
 """Results of the corpus queries stated in DuckDB's SQL, by brute force, as a check that is independent of Spark."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+# The last two arguments of a ``translate`` that puts only A to Z in lower case.
+ASCII_CASES = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
 # The links and class of each of the ``items`` (id), from ``links`` (a, b) in both directions.
 _CLASSES = """
 reached(id, other) AS (SELECT id, id FROM items UNION SELECT id, b FROM reached JOIN links ON a = other),
@@ -53,3 +58,54 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM payloads
 """
+
+BOILERPLATE_LINES_SQL = rf"""
+WITH
+texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {ASCII_CASES}) AS key
+    FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM texts)
+),
+judged AS (SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_dropped FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT is_dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+WORD_OCCURRENCES_SQL = rf"""
+SELECT doc_id, translate(unnest(regexp_extract_all(text, '[A-Za-z\x{{C0}}-\x{{FF}}]+')), {ASCII_CASES}) AS word
+FROM documents
+"""
+
+# The groups of the table ``occurrences`` (word). Two words are near if leaving out one letter turns one into the other,
+# or both, at the same place, into the same.
+VARIANT_GROUPS_SQL = """
+WITH RECURSIVE
+words AS MATERIALIZED (SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING n >= 5),
+shortened AS MATERIALIZED (
+    SELECT word, place, word[: place - 1] || word[place + 1 :] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
+),
+deletions AS (SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)),
+near(word, other) AS (
+    SELECT a.word, b.word FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM deletions UNION SELECT rest, word FROM deletions
+),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near JOIN words ON words.word = other GROUP BY near.word
+),
+formed AS MATERIALIZED (
+    SELECT word, if(other_n >= 5 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(other_n >= 5 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+),
+reached(word, other, steps) AS (
+    SELECT word, word, 0 FROM words UNION ALL
+    SELECT reached.word, form, steps + 1 FROM reached JOIN formed ON formed.word = other WHERE form IS NOT NULL
+)
+SELECT word, form, root, n, n_near, form_n
+FROM formed JOIN (SELECT word, arg_max(other, steps) AS root FROM reached GROUP BY word) USING (word)
+"""
+
+SPELLING_VARIANTS_SQL = f"WITH occurrences AS ({WORD_OCCURRENCES_SQL}) SELECT * FROM ({VARIANT_GROUPS_SQL})"

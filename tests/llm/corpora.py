@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Callable, Iterable, Mapping
-from itertools import combinations
+from hashlib import sha256
+from itertools import combinations, groupby
 from random import Random
 
 import pyarrow as pa
@@ -77,3 +78,28 @@ def repeated_words(texts: Mapping[int, str | None], width: int) -> dict[int, set
                 repeated[key].update(range(start, start + width))
             seen.add(window)
     return repeated
+
+
+def sha256_of(*texts: str) -> str:
+    """The digest of some texts in a row."""
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def manifest_in_memory(leaves: list[tuple], fan_out: int) -> list[tuple]:
+    """For leaves (group, id, digest) in their order: id, digest, subroot, root and the digest of all siblings."""
+
+    def climb(level: list[str]) -> tuple[str, list[list[str]]]:
+        if len(level) == 1:
+            return level[0], [[]]
+        runs = [level[start : start + fan_out] for start in range(0, len(level), fan_out)]
+        top, proofs = climb([sha256_of(*run) for run in runs])
+        return top, [run[:n] + run[n + 1 :] + above for run, above in zip(runs, proofs) for n in range(len(run))]
+
+    groups = [list(members) for _, members in groupby(leaves, lambda leaf: leaf[0])]
+    trees = [climb([digest for _, _, digest in members]) for members in groups]
+    root, top_proofs = climb([subroot for subroot, _ in trees])
+    return [
+        (key, digest, subroot, root, sha256_of(*proof, *top_proof))
+        for members, (subroot, proofs), top_proof in zip(groups, trees, top_proofs)
+        for (_, key, digest), proof in zip(members, proofs)
+    ]

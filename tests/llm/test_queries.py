@@ -11,8 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetgauge.llm import queries, specifications
-from tests.comparison import assert_same_rows
-from tests.llm.corpora import repeated_words, words_of
+from fleetgauge.llm.merkle import proof_digest
+from tests.comparison import assert_same_rows, rows_of
+from tests.llm.corpora import manifest_in_memory, repeated_words, words_of
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +42,10 @@ def per_document(result, documents: pd.DataFrame) -> pd.DataFrame:
         (queries.jaccard_join, specifications.SHINGLE_CLASSES_SQL),
         (queries.embedding_near_dedup, specifications.COSINE_COMPONENTS_SQL),
         (queries.warc_round_trip, specifications.ARCHIVED_PAGES_SQL),
+        (queries.line_dedup, specifications.BOILERPLATE_LINES_SQL),
+        (queries.spelling_variants, specifications.SPELLING_VARIANTS_SQL),
     ],
-    ids=["shingle classes", "cosine components", "archived pages"],
+    ids=["shingle classes", "cosine components", "archived pages", "boilerplate lines", "spelling variants"],
 )
 def test_query_matches_its_sql(spark, folder, query, sql):
     with duckdb.connect() as connection:
@@ -112,3 +115,10 @@ def test_packing_wastes_at_most_one_sequence(spark, folder, documents, tokenizer
     ends = found.groupby("sequence_id").length.cumsum()
     assert (found.offset + found.length == ends).all() and ends.max() <= 4096
     assert found.sequence_id.nunique() <= math.ceil(found.length.sum() / 4096) + 1
+
+
+def test_the_manifest_is_that_of_a_tree_in_memory(spark, folder, documents):
+    manifest = queries.dataset_manifest(spark, folder)
+    expected = manifest_in_memory(rows_of(manifest, "lang", "doc_id", "leaf"), fan_out=8)
+    assert len(expected) == len(documents)
+    assert_same_rows(manifest.select("doc_id", "leaf", "subroot", "root", proof_digest()).collect(), expected)
