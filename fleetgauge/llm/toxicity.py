@@ -2,7 +2,7 @@
 
 A text's features are the 64-bit hashes of its words, word pairs and pairs one word apart. Each counts once and is not
 divided by the text's length, so harmless text around an insult does not dilute it. Spark counts the features of the
-training sample and admits those that bear on the label; the L1 term then leaves few of them with any weight.
+training sample to scale them, and the L1 term alone chooses the few that get a weight.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import GOLDEN, distinct, list_column, scramble, sigmoid
@@ -27,11 +27,8 @@ _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum()
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 # How far apart the words of a pair are: bigrams and skip-grams.
 PAIR_DISTANCES = (1, 2)
-# A feature is admitted if its likelihood-ratio statistic has a chance of about 0.5% without any bearing on the label.
-LEAST_EVIDENCE = 8.0
-# Small samples are passed over more often, until there were this many updates.
-LEAST_UPDATES = 20_000
-# The share of a text's greatest feature value that dropout must leave.
+# Dropout must leave a feature that so many texts have, with this share of the text's greatest feature value.
+WELL_KNOWN = 12
 NEARLY = 0.75
 _FILTER_BITS = 20
 
@@ -56,62 +53,80 @@ class Ftrl:
     """The learner. A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``.
 
     Each update hides a share of the features. Insults tend to come together, and this teaches each to suffice alone.
-    Nothing is hidden unless a feature of nearly the top value stays, or else chance words would take the blame.
+    Nothing is hidden unless a well-known feature of nearly the top value stays, or chance words would take the blame.
+
+    Samples of every size are passed over until a pass lowers the mean loss by less than ``tolerance``. A rare feature
+    needs some passes to overcome ``l1`` before the loss can fall, hence ``min_epochs``.
     """
 
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 16.0
     l2: float = 0.1
     dropout: float = 0.5
+    tolerance: float = 0.004
+    min_epochs: int = 6
+    max_epochs: int = 50
+
+    def fit(self, examples: list[tuple[np.ndarray, float, float]], values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Weights for examples of (coordinates, label, weight). The last coordinate is an unpenalised intercept.
 
-    def fit(self, examples: list[tuple[np.ndarray, float, float]], values: np.ndarray, epochs: int) -> np.ndarray:
-        """Weights for examples of (coordinates, label, weight). The last coordinate is an unpenalised intercept."""
+        Each coordinate has one of the ``values`` wherever it is present, and ``texts`` says in how many it is.
+        """
         pulls, squares = np.zeros(len(values)), np.zeros(len(values))
-        l1, dropout = (np.append(np.full(len(values) - 1, amount), 0) for amount in (self.l1, self.dropout))
         random, strengths = np.random.default_rng(0), np.append(np.abs(values[:-1]), 0)
-
-        def weights_at(active: np.ndarray | slice) -> np.ndarray:
-            excess = pulls[active] - np.clip(pulls[active], -l1[active], l1[active])
-            return -excess / ((self.beta + np.sqrt(squares[active])) / self.alpha + self.l2)
-
-        for present, label, importance in examples * epochs:
-            active = present[random.random(len(present)) >= dropout[present]]
-            if strengths[active].max() < NEARLY * strengths[present].max():
-                active = present
-            weights, before = weights_at(active), squares[active]
-            gradient = importance * (sigmoid(weights @ values[active]) - label) * values[active]
-            squares[active] = after = before + gradient**2
-            pulls[active] += gradient - weights * (np.sqrt(after) - np.sqrt(before)) / self.alpha
-        return weights_at(slice(None))
+        known_strengths = np.where(texts >= WELL_KNOWN, strengths, -1)
+        stand_ins = [np.flatnonzero(known_strengths[own] >= NEARLY * strengths[own].max()) for own, _, _ in examples]
+
+        def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
+            excess = pull - pull.clip(-self.l1, self.l1)
+            excess[-1] = pull[-1]
+            return -excess / ((self.beta + root) / self.alpha + self.l2)
+
+        def update(active: np.ndarray, label: float, importance: float, stand_in: np.ndarray) -> float:
+            stays = random.random(len(active)) >= self.dropout
+            if stays[stand_in].any():
+                stays[-1] = True
+                active = active[stays]
+            pull, square, value = pulls[active], squares[active], values[active]
+            weights = weights_of(pull, root := np.sqrt(square))
+            margin = weights @ value
+            gradient = importance * (sigmoid(margin) - label) * value
+            squares[active] = square = square + gradient**2
+            pulls[active] = pull + gradient - weights * (np.sqrt(square) - root) / self.alpha
+            return importance * np.logaddexp(0, -margin if label else margin)
+
+        loss = np.inf
+        for epoch in range(1, self.max_epochs + 1):
+            before, loss = loss, np.mean([update(*example, stand_in) for example, stand_in in zip(examples, stand_ins)])
+            if epoch >= self.min_epochs and before - loss < self.tolerance:
+                break
+        return weights_of(pulls, np.sqrt(squares))
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
-    epochs: int = 3,
-    max_features: int = 4096,
     max_rows: int = 10_000,
     max_bytes: int = 32 << 20,
 ) -> ToxicityModel:
     """Train on documents (``doc_id``, ``text``) and their labels (``doc_id``, ``label``), of which 0 is harmless.
 
-    The sample is bounded by ``max_rows`` and ``max_bytes``, and the model by ``max_features``. A feature's value is
-    its naive Bayes log-count ratio (Wang and Manning, 2012). Rows with nulls teach nothing, and without any toxic
-    example every score is 0.
+    The sample is bounded by ``max_rows`` and ``max_bytes``, and that alone bounds the model. Rows with nulls teach
+    nothing, and without any toxic example every score is 0.
     """
     is_toxic = (F.col("label").cast("int") != 0).cast("int").alias("label")
     sample = materialize(labelled_sample(documents, labels.select("doc_id", is_toxic), max_rows, max_bytes))
     toxic, harmless = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not toxic:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    features, values = _admitted_features(sample, toxic, harmless, max_features)
+    features, values, texts = _scaled_features(sample, toxic, harmless)
     coded = with_text_results(sample, partial(_coordinates, features=features), active="array<int>")
     table = coded.drop("text").toArrow().sort_by("place")
     with_intercept = (np.append(active, len(features)) for active in table["active"].to_numpy())
     examples = list(zip(with_intercept, table["label"].to_pylist(), table["weight"].to_pylist()))
-    *weights, intercept = learner.fit(examples, np.append(values, 1), max(epochs, LEAST_UPDATES // len(examples)))
+    *weights, intercept = learner.fit(examples, np.append(values, 1), np.append(texts, 0))
     weights = values * weights
     return ToxicityModel(features[weights != 0], weights[weights != 0], float(intercept))
 
@@ -120,7 +135,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from 0.5 on) for each whole ``text``, in place of columns of those names.
 
     Null and empty texts get the score of the intercept. Every row is scored, repeated or not, other columns pass
-    through, and no rows give no rows.
+    through, and no rows give no rows. A task needs about twenty times its longest text in memory.
     """
     shared = broadcast_model(documents, model)
     return with_text_results(documents, lambda texts: shared().predict(texts), score="double", predicted="int")
@@ -163,25 +178,27 @@ def _coordinates(texts: pa.Array, features: np.ndarray) -> list[pa.Array]:
     return [list_column(places.astype(np.int32), np.bincount(owners, minlength=len(texts)))]
 
 
-def _admitted_features(sample: DataFrame, toxic: int, harmless: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that say most about the label, and their values."""
+def _scaled_features(sample: DataFrame, toxic: int, harmless: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of the sample's features, their values, and how many texts have each.
+
+    A value is the naive Bayes log-count ratio (Wang and Manning, 2012) after the count that speaks for it has lost one
+    standard error. A feature of value 0 never has a gradient, so it needs no coordinate.
+    """
     sets = with_text_results(sample, _feature_sets, features="array<long>")
     counts = (
         sets.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
     )
-    share = (F.col("toxic") + F.col("harmless")) / (toxic + harmless)
-    cells = [
-        cell
-        for name, total in (("toxic", toxic), ("harmless", harmless))
-        for cell in ((F.col(name), total * share), (total - F.col(name), total * (1 - share)))
-    ]
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    judged = counts.where("toxic + harmless > 1").withColumn("evidence", evidence)
-    best = judged.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(limit)
-    table = best.toArrow()
-    hashes, smoothing = table["feature"].to_numpy().view(np.uint64), 1 / (toxic + harmless)
-    ratios = (table["toxic"].to_numpy() / toxic + smoothing) / (table["harmless"].to_numpy() / harmless + smoothing)
-    order = np.argsort(hashes)
-    return hashes[order], np.log(ratios)[order]
+
+    def lead(count: Column, total: int, other_count: Column, other_total: int) -> Column:
+        smoothing = 1 / (total + other_total)
+        ratio = ((count - F.sqrt(count)) / max(total, 1) + smoothing) / (other_count / max(other_total, 1) + smoothing)
+        return F.greatest(F.log(ratio), F.lit(0.0))
+
+    in_toxic, in_harmless = (F.col("toxic"), toxic), (F.col("harmless"), harmless)
+    value = lead(*in_toxic, *in_harmless) - lead(*in_harmless, *in_toxic)
+    scaled = counts.select("feature", value.alias("value"), F.expr("int(toxic + harmless)")).where("value != 0")
+    hashes, values, texts = (column.to_numpy() for column in scaled.toArrow().columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return hashes[order].view(np.uint64), values[order], texts[order]

@@ -25,7 +25,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     different = materialize(labelled.groupBy("label", "lot", "bytes").agg(F.min("doc_id").alias("doc_id")))
     # A text's turn is its expected place among those of its label, so no label has to be sorted.
     counted = join_crowded(different, different.groupBy("label").agg(F.count("*").alias("texts")), ["label"])
-    in_turns = counted.orderBy(uniform("lot") * F.col("texts"), "label", "lot").limit(max_rows)
+    turn = uniform("lot") * F.col("texts")
+    # Far later turns are never reached. Without them, the tasks together send few more rows than are wanted.
+    in_turns = counted.where(turn < 2 * max_rows + 100).orderBy(turn, "label", "lot").limit(max_rows)
 
     drawn, room = [], max_bytes
     for row in in_turns.collect():

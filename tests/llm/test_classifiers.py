@@ -1,5 +1,6 @@
 """The classifiers on texts that they have not seen. Their languages, insults and junk are made up for the tests."""
 
+import math
 from dataclasses import replace
 from random import Random
 
@@ -92,12 +93,50 @@ def test_insults_are_found_anywhere_by_a_small_model(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
+def test_a_long_tail_of_rare_insults_is_learned(spark):
+    random = Random(5)
+
+    def text(number: int) -> str:
+        words = prose(random, 40)
+        words.insert(random.randrange(40), f"grumbox{number // 2 % 300}" if number % 2 else "")
+        return " ".join(words)
+
+    labelled = table(spark, ((n, text(n), n % 2) for n in range(3000)), LABELLED)
+    _, predicted = toxicity.fit_toxicity(labelled, labelled).predict(pa.array(map(text, range(3000))))
+    assert predicted[1::2].mean() >= 0.95 and predicted[::2].mean() <= 0.02
+
+
 def test_ftrl_follows_its_update_rule_and_keeps_weak_weights_at_zero():
-    learner = toxicity.Ftrl(alpha=1, beta=1, l1=0.3, l2=0.5, dropout=0)
-    weights = learner.fit([(np.arange(3), 1, 1.0)], np.array([2, 0.5, 1]), 1)
+    learner = toxicity.Ftrl(alpha=1, beta=1, l1=0.3, l2=0.5, dropout=0, max_epochs=1)
+    weights = learner.fit([(np.arange(3), 1, 1.0)], np.array([2, 0.5, 1]), np.ones(3))
     assert weights == pytest.approx([(1 - 0.3) / (1 + 1 + 0.5), 0, 0.5 / (1 + 0.5 + 0.5)])
 
 
+def test_ftrl_gives_the_weights_of_a_plain_loop_over_many_steps():
+    random, values = Random(6), [2.0, -1.0, 0.5, 3.0, 0.1, 1.0]
+    examples = [([*sorted(random.sample(range(5), 2)), 5], random.randrange(2), random.random()) for _ in range(60)]
+    pulls, squares = [0.0] * 6, [0.0] * 6
+
+    def weight(at: int) -> float:
+        excess = max(abs(pulls[at]) - (0 if at == 5 else 1.5), 0)
+        return -math.copysign(excess, pulls[at]) / ((1 + math.sqrt(squares[at])) / 0.5 + 0.1)
+
+    for present, label, importance in examples * 3:
+        error = 1 / (1 + math.exp(-sum(weight(at) * values[at] for at in present))) - label
+        for at in present:
+            gradient = importance * error * values[at]
+            pulls[at] += gradient - weight(at) * (math.sqrt(squares[at] + gradient**2) - math.sqrt(squares[at])) / 0.5
+            squares[at] += gradient**2
+    learner = toxicity.Ftrl(alpha=0.5, l1=1.5, dropout=0, max_epochs=3)
+    found = learner.fit([(np.array(own), *rest) for own, *rest in examples], np.array(values), np.full(6, 99))
+    assert found == pytest.approx([weight(at) for at in range(6)]) and 0 < np.count_nonzero(found) < 6
+
+
+def test_a_score_of_exactly_one_half_counts_as_toxic():
+    scores, predicted = toxicity.ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0).predict(pa.array(["a", None]))
+    assert (scores.tolist(), predicted.tolist()) == ([0.5, 0.5], [1, 1])
+
+
 def rated(random: Random, grade: int) -> str:
     """Words of which fewer are junk the higher the grade, from 1 to 5."""
     return " ".join(f"{word}###" if random.random() < (5 - grade) / 5 else word for word in prose(random, 150))

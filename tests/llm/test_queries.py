@@ -73,6 +73,12 @@ def test_held_out_documents_are_classified_rightly(
     assert (found[prediction] == documents[truth])[tested].mean() >= least_accuracy
 
 
+def test_most_held_out_toxic_documents_are_found_with_few_false_alarms(spark, samples):
+    found = queries.toxicity_scores(spark, str(samples / "sf0.1")).where("held_out").toPandas()
+    tested = found.merge(pd.read_parquet(samples / "sf0.1" / "labels.parquet")).dropna(subset="toxic")
+    assert tested.predicted[tested.toxic == 1].mean() >= 0.85 and tested.toxic[tested.predicted == 1].mean() >= 0.95
+
+
 def test_repeated_passages_are_those_that_brute_force_finds(spark, folder, documents):
     found = per_document(queries.suffix_array_dedup(spark, folder), documents)
     assert found.removed_words.tolist() == list(map(len, repeated_words(documents.text.to_dict(), 50).values()))
