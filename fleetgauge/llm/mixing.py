@@ -1,23 +1,25 @@
 """Mixing the sources of a corpus to target weights, into shuffled shards that each resemble the whole.
 
-1. Each source's documents are laid end to end in a random order, pass after pass, up to the source's target. That
-   stream is cut into blocks of equal size; their number is the source's quota.
-2. A binary tree over the shards splits the quotas: each node draws its left half's blocks from its own without
+1. Each source's documents form a pool of blocks of about equal size. Every pass over a pool has a permutation of its
+   own, and the source's quota is the number of blocks, in that order, that reach its target.
+2. A binary tree over the shards splits the quotas: each node draws its left half's share from its own without
    replacement, a multivariate hypergeometric draw. So quotas add up exactly, and tasks can expand subtrees apart.
-3. Each shard thus owns a range of each source's block numbers, which a permutation turns into scattered blocks.
-4. Documents go to the shards of their blocks and are shuffled there.
+3. Each shard thus owns a range of each source's draws, and looks up their blocks in the permuted pools. No two shards
+   draw the same block in the same pass.
+4. The documents of a shard's blocks are shuffled there.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import count
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import ragged
+from fleetgauge.llm.arrays import GOLDEN, ragged, scramble
 from fleetgauge.llm.frames import one_per_id, small_table, unpack, with_total_before
 from fleetgauge.llm.words import WORD_END_PATTERN
 from fleetgauge.operators.joins import join_large
@@ -25,7 +27,7 @@ from fleetgauge.sources.scratch import materialize
 
 # Sources are named in a mapping of weights and their quotas go to every task, so their number is checked.
 MAX_SOURCES = 100_000
-# Blocks grow beyond their given size where there would be more than a hypergeometric draw can take.
+# A hypergeometric draw takes no more blocks than this, so a larger mix has to ask for larger ones.
 MAX_BLOCKS = 500_000_000
 
 Source = str | None
@@ -67,10 +69,11 @@ def plan_mix(
     """Draw documents (``doc_id``, ``source``, ``size``) until each source's sizes add up to its target.
 
     Returns one row per draw: ``doc_id``, ``size``, ``taken`` (how much of that the draw takes), ``repeat`` (0 for a
-    document's first draw) and ``shard``. With whole documents a source misses its target by up to half its largest
-    one, which is much for a small source. An ``exact`` mix meets the rounded target, by taking only part of the
-    source's last draw. Within a source, the numbers of draws of two documents differ by at most one. The result
-    depends on the seed but not on partitioning.
+    document's first draw), ``shard`` and ``position`` (in the shard, from 0). With whole documents a source misses its
+    target by up to half its largest one, which is much for a small source. An ``exact`` mix meets the rounded target,
+    by taking only part of the source's last draw. Within a source, the numbers of draws of two documents differ by at
+    most one. The result depends on the seed but not on partitioning, since ties go by id. A mix of more than
+    ``MAX_BLOCKS`` blocks is refused.
 
     Null is a source like any other. Sources without a target or without any size give nothing, and a null or negative
     size is 0. Rows with a null id are left out, rows that share an id count once, with their greatest size, and other
@@ -83,46 +86,38 @@ def plan_mix(
     sized = one_per_id(materialize(sized), "doc_id", "size")
     sizes = {source: size for source, size in source_sizes(sized).items() if size and targets.get(source, 0) > 0}
     total = sum(targets[source] for source in sizes)
-    block_size = max(block_size, math.ceil(total / MAX_BLOCKS))
-    quotas = np.array([math.ceil(targets[source] / block_size) for source in sizes], np.int64)
-
-    streams = small_table(
-        spark,
-        [(source, stream, size, float(targets[source])) for stream, (source, size) in enumerate(sizes.items())],
-        "name string, stream long, source_size long, target double",
-    )
-    lined_up = sized.join(streams, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    lined_up = lined_up.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    placed = with_total_before(lined_up, "stream", F.col("size"), "doc_id")
-    # A document is drawn in each pass in which its place comes before the target: its start if it may be cut short.
-    start = F.col("repeat") * F.col("source_size") + F.col("before")
-    if exact:
-        place, taken = start, F.least("size", F.col("target").cast("long") - start)
-    else:
-        place, taken = start + F.col("size") / 2, F.col("size")
-    passes = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")).cast("int"))
-    draws = placed.withColumn("repeat", F.explode(passes)).where(place < F.col("target"))
-    blocks = _deal_blocks(spark, quotas, range(max(math.ceil(total / shard_size), 1)), seed)
-    dealt = join_large(draws.withColumn("block", F.floor(place / block_size)), blocks, ["stream", "block"])
-    return dealt.select("doc_id", "size", taken.alias("taken"), "repeat", "shard")
+    if (needed := math.ceil(max(total, sum(sizes.values())) / MAX_BLOCKS)) > block_size:
+        raise ValueError(f"this mix needs a block_size of at least {needed}, not {block_size}")
+    pools = Pools.of(list(sizes.values()), [targets[source] for source in sizes], block_size, seed)
+    pooled = materialize(_in_blocks(sized, list(sizes), pools, block_size))
+    quotas, ends = _quotas(pooled, pools)
+    drawn = _draw_blocks(spark, pools, quotas, ends, range(max(math.ceil(total / shard_size), 1)))
+
+    # Only a source's last block has an end. A document must start before it if it may be cut short, else half fit.
+    place = F.col("before") if exact else F.col("before") + F.col("size") / 2
+    taken = F.least("size", (F.col("end") - F.col("before")).cast("long")) if exact else F.col("size")
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("repeat", "doc_id", F.lit(seed)), "doc_id", "repeat")
+    draws = join_large(pooled, drawn, ["pool", "block"]).where(F.col("end").isNull() | (place < F.col("end")))
+    position = (F.row_number().over(shuffled) - 1).alias("position")
+    return draws.select("doc_id", "size", taken.alias("taken"), "repeat", "shard", position)
 
 
 def mix(documents: DataFrame, targets: Mapping[Source, float], seed: int = 0, **options) -> DataFrame:
     """Plan a mix with the options of ``plan_mix``, and carry it out."""
     documents = one_per_id(documents, "doc_id", "size")
-    return carry_out(plan_mix(documents, targets, seed=seed, **options), documents, seed)
+    return carry_out(plan_mix(documents, targets, seed=seed, **options), documents)
 
 
-def carry_out(plan: DataFrame, documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The whole rows of a plan's draws from documents with distinct ids, grouped by shard and shuffled within each.
+def carry_out(plan: DataFrame, documents: DataFrame) -> DataFrame:
+    """The whole rows of a plan's draws from documents with distinct ids, shard by shard and in their shuffled order.
 
-    ``taken``, ``repeat``, ``shard`` and ``position`` (in the shard, from 0) are added, in place of any columns of those
-    names.
+    ``taken``, ``repeat``, ``shard`` and ``position`` are added, in place of any columns of those names. Files that are
+    written from the result keep the order, also without these columns.
     """
     drawn = join_large(documents.select("doc_id", F.struct("*").alias("row")), plan, ["doc_id"])
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("repeat", "doc_id", F.lit(seed)), "doc_id", "repeat")
-    planned = {name: F.col(name) for name in ("taken", "repeat", "shard")}
-    return unpack(drawn, documents.columns, **planned, position=F.row_number().over(shuffled) - 1)
+    in_order = drawn.repartition("shard").sortWithinPartitions("shard", "position")
+    planned = {name: F.col(name) for name in ("taken", "repeat", "shard", "position")}
+    return unpack(in_order, documents.columns, **planned)
 
 
 def cut_to_taken(mixed: DataFrame) -> DataFrame:
@@ -150,19 +145,82 @@ def split_quotas(
     yield from split_quotas(quotas - left, shards[half:], wanted, seed, firsts + left)
 
 
-def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: range, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``stream``."""
-    random = np.random.default_rng(seed)
-    # Block numbers are permuted by a shift and a stride that has no factor in common with their count.
-    shifts = random.integers(quotas)
-    strides = np.array([next(n for n in count(random.integers(q)) if math.gcd(n, q) == 1) for q in quotas], np.int64)
+@dataclass(frozen=True)
+class Pools:
+    """Per source: the ``blocks`` of its pool, its whole ``passes``, and the ``rest`` of its target for one more."""
+
+    blocks: np.ndarray
+    passes: np.ndarray
+    rest: np.ndarray
+    seed: int
+
+    @classmethod
+    def of(cls, sizes: list[int], targets: list[float], block_size: int, seed: int) -> Self:
+        """The pools of sources with these sizes and targets."""
+        passes, rest = np.divmod(np.array(targets, float), sizes)
+        return cls(-(-np.array(sizes, np.int64) // block_size), passes.astype(np.int64), rest, seed)
+
+    def permutation(self, pool: np.ndarray, repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stride and shift of some passes, whose draw ``n`` is block ``n * stride + shift`` modulo the blocks.
+
+        A stride has no factor in common with the number of blocks, so a pass meets every block once.
+        """
+        blocks, lot = self.blocks[pool], scramble(np.full(len(pool), self.seed).astype(np.uint64) + GOLDEN)
+        lot = scramble(scramble(lot + pool.astype(np.uint64)) + repeat.astype(np.uint64))
+        stride, shift = ((half >> 1).astype(np.int64) % blocks for half in (lot, scramble(lot)))
+        while (shares_factor := np.gcd(stride, blocks) > 1).any():
+            stride += shares_factor
+        return stride, shift
+
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_blocks(sized: DataFrame, sources: list[Source], pools: Pools, block_size: int) -> DataFrame:
+    """Lay each ``pool``'s documents end to end. Each has words ``before`` it, and is in the ``block`` of its middle."""
+    listed = zip(sources, range(len(sources)), pools.blocks.tolist())
+    numbers = small_table(sized.sparkSession, list(listed), "name string, pool long, blocks long")
+    lined_up = sized.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    lot = F.xxhash64("doc_id", F.lit(pools.seed))
+    placed = with_total_before(lined_up.withColumn("lot", lot), "pool", F.col("size"), "doc_id")
+    block = f"least((before + size div 2) div {block_size}, blocks - 1) AS block"
+    return placed.selectExpr("doc_id", "size", "pool", "before", block)
+
+
+def _quotas(pooled: DataFrame, pools: Pools) -> tuple[np.ndarray, np.ndarray]:
+    """Per pool: how many blocks it gives, and where in the pool the last of them must end; NaN if that is whole.
+
+    Blocks hold whole documents and so differ in size. Their real sizes are summed in the order of the last pass.
+    """
+    strides, shifts = pools.permutation(np.arange(len(pools.blocks)), pools.passes)
+    columns = (column.tolist() for column in (pools.blocks, strides, shifts, pools.rest))
+    last_passes = small_table(
+        pooled.sparkSession,
+        [(pool, size, pow(stride, -1, size), *more) for pool, (size, stride, *more) in enumerate(zip(*columns))],
+        "pool long, blocks long, inverse long, shift long, rest double",
+    )
+    blocks = pooled.groupBy("pool", "block").agg(F.sum("size").alias("size"), F.min("before").alias("start"))
+    numbered = blocks.join(last_passes, "pool").withColumn("draw", F.expr("pmod((block - shift) * inverse, blocks)"))
+    spread = numbered.withColumn("lot", ((F.col("draw") / F.col("blocks") - 0.5) * 2.0**64).cast("long"))
+    reaching = with_total_before(spread, "pool", F.col("size")).where("before < rest AND rest <= before + size")
+    quotas, ends = pools.passes * pools.blocks, np.full(len(pools.blocks), np.nan)
+    for pool, draw, end in reaching.selectExpr("pool", "draw", "start + rest - before").collect():
+        quotas[pool] += draw + 1
+        ends[pool] = end
+    return quotas, ends
+
+
+def _draw_blocks(spark: SparkSession, pools: Pools, quotas: np.ndarray, ends: np.ndarray, shards: range) -> DataFrame:
+    """What every ``shard`` draws: a ``block`` of a ``pool`` in its pass ``repeat``, up to any ``end``."""
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
-            for shard, firsts, counts in split_quotas(quotas, shards, wanted, seed):
-                stream, step = ragged(counts)
-                block = ((firsts[stream] + step) * strides[stream] + shifts[stream]) % quotas[stream]
-                yield pa.record_batch({"stream": stream, "block": block, "shard": np.full(len(block), shard)})
-
-    return spark.range(len(shards)).mapInArrow(deal, "stream long, block long, shard long")
+            for shard, firsts, counts in split_quotas(quotas, shards, wanted, pools.seed):
+                pool, step = ragged(counts)
+                number = firsts[pool] + step
+                repeat, in_pass = np.divmod(number, pools.blocks[pool])
+                stride, shift = pools.permutation(pool, repeat)
+                block = (in_pass * stride + shift) % pools.blocks[pool]
+                end = pa.array(np.where(number == quotas[pool] - 1, ends[pool], np.nan), from_pandas=True)
+                columns = [np.full(len(pool), shard), pool, repeat.astype(np.int32), block, end]
+                yield pa.record_batch(columns, ["shard", "pool", "repeat", "block", "end"])
+
+    return spark.range(len(shards)).mapInArrow(draw, "shard long, pool long, repeat int, block long, end double")

@@ -7,42 +7,64 @@ the lengths, numbers the pieces of each length, and joins each to its place in t
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.frames import small_table, unpack, with_total_before
+from fleetgauge.llm.frames import small_table, uniform, unpack, with_total_before
+from fleetgauge.operators.joins import join_large
 from fleetgauge.sources.scratch import materialize
 
 _SLOTS = "slot_length long, first long, end long, per_bin long, first_sequence long, first_offset long"
 
+# Copies are spaced evenly only on average, so a bin stays this many times short of the distance between them.
+_CLEARANCE = 3
+
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each row with a ``length`` its ``sequence_id``, from 0, and its ``offset`` there, gapless from 0.
 
     No sequence holds more than ``capacity``. Other columns pass through, unless they have one of those two names.
-    Repeated rows are all packed, the result does not depend on partitioning, and no rows give no rows. A row whose
-    length is null, below 1 or above the capacity fits no sequence and gets nulls.
+    Repeated rows are all packed. Pieces of equal length take their places in the order of a hash of the row, so the
+    result does not depend on partitioning. A row whose length is null, below 1 or above the capacity fits no sequence
+    and gets nulls, and no rows give no rows.
     """
     pieces = materialize(pieces)
-    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("length")
-    counts = dict(map(tuple, pieces.groupBy(length).count().where("length > 0").collect()))
-    slots = small_table(pieces.sparkSession, list(_slots(counts, capacity)), _SLOTS)
+    rows = pieces.select(_fitting_length(capacity), F.struct("*").alias("row"))
+    counts = dict(map(tuple, rows.groupBy("length").count().where("length > 0").collect()))
+    placed = _placed(rows.withColumn("lot", F.xxhash64(F.to_json("row"))), plan_bins(counts, capacity))
+    return unpack(placed, pieces.columns, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
-    rows = pieces.select(length, F.struct("*").alias("row")).withColumn("lot", F.xxhash64(F.to_json("row")))
-    numbered = with_total_before(rows, "length", F.lit(1))
-    in_slot = F.expr("length = slot_length AND first <= before AND before < end")
-    return unpack(
-        numbered.join(slots, in_slot, "left"),
-        pieces.columns,
-        sequence_id=F.expr("first_sequence + (before - first) div per_bin"),
-        offset=F.expr("first_offset + (before - first) % per_bin * length"),
-    )
+
+def pack_apart(pieces: DataFrame, capacity: int, key: Sequence[str]) -> DataFrame:
+    """Like ``pack``, for a mix in which a few rows may share a key: these copies seldom end up in one sequence.
+
+    A model that sees a text twice in one sequence learns to copy it. So the copies of a piece are spaced evenly among
+    all pieces of its length, and no bin takes enough of a length to reach from one copy to the next. That leaves the
+    last few bins less full, whatever the size of the corpus.
+    """
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(pieces.select(_fitting_length(capacity), serial, F.struct("*").alias("row")))
+    narrow = rows.select("length", "serial", uniform(*(F.col("row")[name] for name in key)).alias("start"))
+    same = Window.partitionBy("start", "length")
+    copies, copy = F.count("*").over(same), F.row_number().over(same.orderBy("serial"))
+    lot = (((F.col("start") + copy / copies) % 1 - 0.5) * 2.0**64).cast("long")
+    spaced = materialize(narrow.select("length", "serial", copies.alias("copies"), lot.alias("lot")))
+
+    lengths = spaced.where("length > 0").groupBy("length").agg(F.count("*"), F.max("copies")).collect()
+    limits = {length: max(count // (_CLEARANCE * copies), 1) for length, count, copies in lengths if copies > 1}
+    placed = _placed(spaced, plan_bins({length: count for length, count, _ in lengths}, capacity, limits))
+    whole = join_large(rows.drop("length"), placed, ["serial"])
+    return unpack(whole, pieces.columns, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed token pieces into one row per ``sequence_id``: its ``ids``, and its ``doc_ids`` and ``offsets``."""
+    """Join packed token pieces into one row per ``sequence_id``: its ``ids``, and its ``doc_ids`` and ``offsets``.
+
+    Pieces without a place are left out. Repeated pieces and null ids count, other columns are ignored, and no rows give
+    no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.where("sequence_id IS NOT NULL")
@@ -57,19 +79,22 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_bins(
+    counts: Mapping[int, int], capacity: int, limits: Mapping[int, int] | None = None
+) -> Iterator[tuple[Counter, int]]:
     """Fillings (pieces by length) with the number of bins of each, which together use up the counts.
 
     A bin takes the longest piece left, which is the hardest to place, and the combination that fills it best. That
-    filling stays the best while its pieces last, so it is removed as often as they allow.
+    filling stays the best while its pieces last, so it is removed as often as they allow. ``limits`` gives, for some
+    lengths, the most pieces that one bin may take.
     """
-    left = dict(counts)
+    left, allowed = dict(counts), {**counts, **(limits or {})}
     lengths = sorted(left)
     while lengths:
         longest = lengths[-1]
-        left[longest] -= 1
-        filling = Counter([longest, *_fullest(lengths, left, capacity - longest)])
-        left[longest] += 1
+        fitting = reversed(lengths[: bisect_right(lengths, capacity - longest)])
+        offered = ((length, min(left[length], allowed[length]) - (length == longest)) for length in fitting)
+        filling = Counter([longest, *_fullest(offered, capacity - longest)])
         bins = min(left[length] // per_bin for length, per_bin in filling.items())
         for length, per_bin in filling.items():
             left[length] -= bins * per_bin
@@ -78,14 +103,14 @@ def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counte
         yield filling, bins
 
 
-def _fullest(lengths: list[int], left: Mapping[int, int], room: int) -> Iterator[int]:
-    """The available lengths with the greatest sum within the room. Short ones are saved for later bins if possible.
+def _fullest(offered: Iterable[tuple[int, int]], room: int) -> Iterator[int]:
+    """Of lengths with counts, those with the greatest sum within the room. The last offered are saved if possible.
 
     Bit ``s`` of ``sums`` says that some of the pieces offered so far add up to ``s``.
     """
     sums, within_room, offers = 1, (2 << room) - 1, []
-    for length in reversed(lengths[: bisect_right(lengths, room)]):
-        for _ in range(min(left[length], room // length)):
+    for length, count in offered:
+        for _ in range(min(count, room // length)):
             offers.append((length, sums))
             sums |= (sums << length) & within_room
         if sums >> room:
@@ -97,10 +122,26 @@ def _fullest(lengths: list[int], left: Mapping[int, int], room: int) -> Iterator
             yield length
 
 
-def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+def _fitting_length(capacity: int) -> Column:
+    return F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("length")
+
+
+def _placed(rows: DataFrame, fillings: Iterable[tuple[Counter, int]]) -> DataFrame:
+    """Deal the rows of each ``length``, in the order of their ``lot``, to the places that the fillings have for it."""
+    slots = small_table(rows.sparkSession, list(_slots(fillings)), _SLOTS)
+    in_slot = F.expr("length = slot_length AND first <= before AND before < end")
+    return (
+        with_total_before(rows, "length", F.lit(1))
+        .join(slots, in_slot, "left")
+        .withColumn("sequence_id", F.expr("first_sequence + (before - first) div per_bin"))
+        .withColumn("offset", F.expr("first_offset + (before - first) % per_bin * length"))
+    )
+
+
+def _slots(fillings: Iterable[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
     """For each length of each filling: which of the pieces of that length go there, and where they start."""
     used, sequence = Counter(), 0
-    for filling, bins in plan_bins(counts, capacity):
+    for filling, bins in fillings:
         offset = 0
         for length, per_bin in filling.items():
             yield length, used[length], used[length] + bins * per_bin, per_bin, sequence, offset

@@ -68,15 +68,17 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     sized = one_per_id(materialize(sized), "doc_id", "size")
     sizes = mixing.source_sizes(sized)
     targets = mix_targets(sizes)
-    taken = mixing.plan_mix(sized, targets, exact=True).groupBy("doc_id")
-    taken = taken.agg(F.sum("taken").alias("taken"), F.count("*").alias("draws"), F.min("shard").alias("first_shard"))
+    draws = mixing.plan_mix(sized, targets, exact=True).groupBy("doc_id")
+    first_place = F.min(F.struct("shard", "position")).alias("first")
+    taken = draws.agg(F.sum("taken").alias("taken"), F.count("*").alias("draws"), first_place)
     planned = [(source, size, targets[source]) for source, size in sizes.items()]
     sources = small_table(spark, planned, "name string, source_size long, target double")
     return (
         join_large(sized, taken, ["doc_id"], "left")
         .join(sources, F.col("source").eqNullSafe(F.col("name")))
         .fillna(0, ["taken", "draws"])
-        .select("doc_id", "size", "source_size", "target", "taken", "source", "draws", "first_shard")
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "draws", "first.*")
+        .withColumnsRenamed({"shard": "first_shard", "position": "first_position"})
     )
 
 
@@ -89,7 +91,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, sf_dir, "documents"))
+    return pack(pieces_of(read_table(spark, sf_dir, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,11 +165,11 @@ def mix_targets(sizes: dict[mixing.Source, int]) -> dict[mixing.Source, float]:
     return mixing.share_out(sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), sum(sizes.values()), MAX_PASSES)
 
 
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, with a checksum of each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
+def pieces_of(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of documents, each with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, path, END_ID, SEQUENCE_LENGTH, word_by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.llm import mixing
 from tests.comparison import rows_of
@@ -50,6 +51,25 @@ def test_a_mix_meets_its_targets_in_even_shuffled_shards_however_it_is_partition
     assert set(again.collect()) == set(mixed)
 
 
+def test_each_shard_draws_its_own_quota_from_the_permuted_pools(spark):
+    documents = table(spark, [(n, "a" if n < 200 else "b", 10) for n in range(270)], SCHEMA)
+    plan = mixing.plan_mix(documents, {"a": 900, "b": 1600}, shard_size=500, block_size=50, seed=3)
+    lined_up = documents.orderBy(F.xxhash64("doc_id", F.lit(3))).collect()
+    pools, expected = mixing.Pools.of([2000, 700], [900, 1600], 50, seed=3), []
+    for shard, firsts, counts in mixing.split_quotas(np.array([18, 32]), range(5), range(5), seed=3):
+        for pool, source in enumerate("ab"):
+            ids = [row.doc_id for row in lined_up if row.source == source]
+            for draw in range(firsts[pool], firsts[pool] + counts[pool]):
+                repeat, number = divmod(draw, len(ids) // 5)
+                (stride,), (shift,) = pools.permutation(np.array([pool]), np.array([repeat]))
+                block = (number * stride + shift) % (len(ids) // 5)
+                expected += [(shard, doc_id, repeat) for doc_id in ids[5 * block : 5 * block + 5]]
+    assert rows_of(plan, "shard", "doc_id", "repeat") == sorted(expected)
+    assert Counter(shard for shard, _, _ in expected) == dict.fromkeys(range(5), 50)
+    unpermuted = {row.doc_id for row in [row for row in lined_up if row.source == "a"][:90]}
+    assert {doc_id for _, doc_id, _ in expected if doc_id < 200} != unpermuted
+
+
 def test_an_exact_mix_cuts_one_draw_of_a_source_to_meet_its_target(spark):
     random = Random(2)
     rows = [(n, random.choice(["hot", "hot", None]), random.choice([0, 3, 40, 5000])) for n in range(60)]
@@ -94,3 +114,8 @@ def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
     with pytest.raises(ValueError, match="more than 1 sources"):
         mixing.source_sizes(table(spark, [(1, "a", 1), (2, "b", 1)], SCHEMA))
+
+
+def test_a_block_size_that_gives_too_many_blocks_is_refused(spark):
+    with pytest.raises(ValueError, match="block_size of at least 20000"):
+        mixing.plan_mix(table(spark, [(1, "a", 10**13)], SCHEMA), {"a": 5})

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetgauge.llm import tokens
-from fleetgauge.llm.packing import pack, plan_bins, sequences
+from fleetgauge.llm.packing import pack, pack_apart, plan_bins, sequences
 from tests.comparison import rows_of
 from tests.llm.corpora import prose, table, with_clashing_columns
 
@@ -65,6 +65,22 @@ def test_repeated_rows_are_all_packed_and_unfit_ones_get_no_place(spark):
     assert filled == [10, 10, 9, 6]
 
 
+def test_the_draws_of_a_piece_are_packed_apart_at_little_cost(spark):
+    random = Random(2)
+    lengths = [min(int(random.lognormvariate(4, 1.2)) + 1, 1024) for _ in range(3000)]
+    rows = [(doc_id, length) for doc_id, length in enumerate(lengths) for _ in range(doc_id % 3 + 1)]
+    packed = pack_apart(with_clashing_columns(table(spark, rows, "doc_id long, length long")), 1024, ["doc_id"])
+    found = rows_of(packed, "sequence_id", "offset", "doc_id", "length")
+    assert sorted(row[2:] for row in found) == rows
+    for _, pieces in groupby(found, lambda row: row[0]):
+        _, offsets, _, sizes = zip(*pieces)
+        assert list(offsets) == [0, *accumulate(sizes[:-1])] and sum(sizes) <= 1024
+    together = sum(draws for draws in Counter((row[0], row[2]) for row in found).values() if draws > 1)
+    assert together < 0.01 * 5000
+    # A bin takes a ninth of a length that has three copies, so the last such lengths can leave nine bins unfilled.
+    assert found[-1][0] + 1 <= math.ceil(sum(length for _, length in rows) / 1024) + 9
+
+
 def test_no_documents_give_no_rows(spark, tokenizers_folder):
     pieces = tokens.token_pieces(table(spark, []), f"{tokenizers_folder}/word_bpe_49k.json", 1, 64)
     assert sequences(pack(pieces, 64)).collect() == []

@@ -3,9 +3,13 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fleetgauge.llm.queries import END_ID, TOKENIZER_FILE
+from fleetgauge.sources import scratch
 from fleetgauge.sources.scratch import materialize
 from tests.comparison import rows_of
 from tests.llm.corpora import CLASHING, prose, table, with_clashing_columns
@@ -53,3 +57,27 @@ def test_an_empty_corpus_gives_no_sequences(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_written_sequences_hold_the_shuffled_draws_tokens(spark, folder, tokenizers_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "scratch"))
+    pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "sequences")).collect()
+    (results,) = (tmp_path / "scratch").iterdir()
+
+    mixed = spark.read.parquet(str(results / "source_mixing")).collect()
+    assert sum(a.doc_id == b.doc_id for a, b in zip(mixed, mixed[1:])) < len(mixed) / 10
+    assert 0.3 < np.mean([a.doc_id < b.doc_id for a, b in zip(mixed, mixed[1:])]) < 0.7
+    tokenizer = Tokenizer.from_file(f"{tokenizers_folder}/{TOKENIZER_FILE}")
+    tokens = {row.doc_id: [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, END_ID] for row in mixed}
+    written = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in written}
+    for row in pieces:
+        assert ids[row.sequence_id][row.offset :][: row.length] == tokens[row.doc_id][row.start :][: row.length]
+    assert sum(map(len, ids.values())) == sum(len(tokens[row.doc_id]) for row in mixed)
+
+
+def test_rows_without_an_id_go_where_stages_need_one(spark, folder):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = table(spark, [(None, "no id", None, "a", 5), (1, "with an id", None, "a", 10)], schema)
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        assert rows_of(stage(spark, docs, folder), "doc_id") == [(1,)]
