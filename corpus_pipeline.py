@@ -8,9 +8,9 @@ rows, and other columns travel along whatever their names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import jaccard, mixing, queries, repeats, toxicity
+from fleetgauge.llm import jaccard, mixing, packing, queries, repeats, toxicity
 from fleetgauge.llm.frames import one_per_id
-from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sources to their target weights. A document comes once per draw, up to three times, under its own id.
 
-    Rows without an id go, and rows that share one count once.
+    The draws come shard by shard, shuffled within each. Rows without an id go, and rows that share one count once.
     """
     docs = one_per_id(docs, "doc_id", "text")
     sized = materialize(queries.with_size(docs).select("doc_id", "source", "size"))
@@ -52,8 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. Each draw of a document is packed."""
-    return queries.pack_documents(docs)
+    """Give every piece of every row its token ``ids`` and its place in a sequence, away from its other draws."""
+    packed = packing.pack_apart(queries.pieces_of(docs), queries.SEQUENCE_LENGTH, ["doc_id", "piece", "ids_crc32"])
+    return packed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
@@ -65,11 +66,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing each result to shared scratch space for the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, sequence_folder: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, and return the packed pieces.
+
+    Each result goes to shared scratch space for the next stage, and a stage's working tables end with it. Given a new
+    ``sequence_folder``, the pieces are also joined into whole sequences and written there.
+    """
+    docs, results = queries.read_table(spark, sf_dir, "documents"), scratch_folder(spark, "stages")
+    for name, stage in STAGES:
+        with scratch_scope():
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{results}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
+    if sequence_folder:
+        packing.sequences(docs).write.parquet(sequence_folder)
     return docs
 
 
