@@ -8,17 +8,18 @@ manifest comes last, also by a rename. Readers see only the files that it lists,
 import gzip
 import hashlib
 import math
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from io import BufferedReader, RawIOBase
 from itertools import groupby
 from operator import itemgetter
 from os.path import abspath
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.scratch import materialize
 
 MANIFEST = "manifest"
-# Shards are cut at sampled keys, about this many for each. Beyond so many shards they grow instead.
+# Shards are cut at sampled keys, about this many for each. The cuts go to every task, which bounds the shards.
 KEYS_PER_SHARD = 16
-MAX_SHARDS = 20_000
+MAX_SHARDS = 80_000
 
 _FILES = pa.schema(
     {
@@ -71,9 +72,10 @@ def write_archive(
     """Write one record per page (``page_id``, ``url``, ``html``), in order of URL and id, and return the manifest.
 
     ``folder`` must be reachable by Spark and by pyarrow on the executors, and must not hold an archive yet. A shard
-    has about ``shard_bytes`` of pages. Each record is a gzip member, and a file takes members while it stays within
-    ``file_bytes``; a larger record gets a file of its own. Of pages with equal payloads of ``min_revisit_bytes`` or
-    more, the one with the largest id is the response, and the others revisit it. All records bear ``date``.
+    has about ``shard_bytes`` of pages; a value that would give more than ``MAX_SHARDS`` is refused. Each record is a
+    gzip member, and a file takes members while it stays within ``file_bytes``; a larger record gets a file of its own.
+    Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest id is the response, and the
+    others revisit it. All records bear ``date``.
 
     Null html is an empty payload. A null or empty URL becomes ``urn:page:<id>``, and spaces and control characters in
     URLs are percent-encoded. Rows with a null id are left out, rows that share an id count once, with their greatest
@@ -134,7 +136,8 @@ def read_archive(spark: SparkSession, folder: str, columns: Sequence[str] = tupl
 
 
 def _located(folder: str) -> str:
-    return folder if urlparse(folder).scheme else abspath(folder)
+    """A folder as pyarrow takes it, which unlike Spark wants the characters of a URI quoted."""
+    return quote(folder, safe=":/@") if urlparse(folder).scheme else abspath(folder)
 
 
 class _Checksummed(RawIOBase):
@@ -178,7 +181,9 @@ def _range_shards(keys: DataFrame, shard_bytes: int) -> tuple[Column, int]:
     # Headers take about this much, also for an empty page.
     size = F.col("bytes") + 512
     total = keys.agg(F.sum(size)).first()[0] or 1
-    rate = KEYS_PER_SHARD / max(shard_bytes, total / MAX_SHARDS)
+    if (needed := math.ceil(total / MAX_SHARDS)) > shard_bytes:
+        raise ValueError(f"these pages need shard_bytes of at least {needed}, not {shard_bytes}")
+    rate = KEYS_PER_SHARD / shard_bytes
     sampled = keys.where(uniform("page_id") < size * rate).select("url", "page_id", F.greatest(size * rate, F.lit(1.0)))
     cuts, passed = [], 0.0
     for url, page_id, weight in sorted(sampled.collect()):
@@ -186,15 +191,27 @@ def _range_shards(keys: DataFrame, shard_bytes: int) -> tuple[Column, int]:
             cuts.append((url, page_id))
             passed = 0.0
         passed += weight
-    shared = keys.sparkSession.sparkContext.broadcast(cuts)
+    columns = pa.array([url for url, _ in cuts], pa.string()), pa.array([page_id for _, page_id in cuts], pa.int64())
+    shared = keys.sparkSession.sparkContext.broadcast(columns)
 
     @F.arrow_udf("int")
     def shard(urls: pa.Array, ids: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(shared.value, key) for key in zip(urls.to_pylist(), ids.to_pylist())], pa.int32())
+        return pa.array(_cuts_up_to(*shared.value, urls, ids), pa.int32())
 
     return shard("url", "page_id"), len(cuts) + 1
 
 
+def _cuts_up_to(cut_urls: pa.Array, cut_ids: pa.Array, urls: pa.Array, ids: pa.Array) -> np.ndarray:
+    """How many of the sorted cuts come no later than each page: a binary search for a whole batch at once."""
+    passed = np.zeros(len(urls), np.int64)
+    for bit in reversed(range(len(cut_urls).bit_length())):
+        further = np.minimum(passed + (1 << bit), len(cut_urls))
+        url, page_id = cut_urls.take(further - 1), cut_ids.take(further - 1)
+        is_passed = pc.if_else(pc.equal(url, urls), pc.less_equal(page_id, ids), pc.less(url, urls))
+        passed = np.where(is_passed.to_numpy(zero_copy_only=False), further, passed)
+    return passed
+
+
 @dataclass(frozen=True)
 class _ShardWriter:
     """What a task does with its sorted records."""

@@ -114,3 +114,17 @@ def test_tasks_that_die_within_a_file_leave_the_same_archive(spark, pages, tmp_p
 def test_no_pages_give_an_archive_without_files(spark, tmp_path):
     assert warc.write_archive(table(spark, [], SCHEMA), str(tmp_path)).collect() == []
     assert warc.read_archive(spark, str(tmp_path)).collect() == []
+
+
+def test_empty_payloads_revisit_each_other_in_a_folder_with_a_space(spark, tmp_path):
+    folder = f"file:{tmp_path}/my archive"
+    warc.write_archive(table(spark, [(1, "a", None), (2, "b", ""), (3, "c", "x")], SCHEMA), folder)
+    found = rows_of(warc.read_archive(spark, folder), "page_id", "record_type", "refers_to")
+    assert found == [(1, "revisit", 2), (2, "response", None), (3, "response", None)]
+    assert archive_files(tmp_path / "my archive")
+
+
+def test_a_shard_size_that_gives_too_many_shards_is_refused(spark, pages, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "MAX_SHARDS", 2)
+    with pytest.raises(ValueError, match="need shard_bytes of at least"):
+        warc.write_archive(table(spark, pages, SCHEMA), str(tmp_path), **SMALL)
