@@ -92,6 +92,12 @@ def scripted_indexes(exports: Exports, databases: DataFrame | None = None) -> Da
     return with_create_statement(table_indexes(exports, databases), exports).where(is_scriptable())
 
 
+def named_statements(exports: Exports) -> DataFrame:
+    """The names and the CREATE statements of all indexes, for the captures in which they have a statement."""
+    scripted = scripted_indexes(exports).select(*INDEX, *INDEX_NAME, "create_statement", "block", "seen")
+    return scripted.where("create_statement IS NOT NULL")
+
+
 def column_lists(exports: Exports) -> DataFrame:
     """The key and included columns of every captured index on a user table."""
     listed = with_column_lists(table_indexes(exports).where(has_column_lists()), exports)

@@ -17,7 +17,7 @@ _COMPRESSION = ["data_compression", "data_compression_desc"]
 def _layout(exports: Exports) -> DataFrame:
     """Condensed partition rows without their sizes, partitioned as joins on the index need them."""
     partitions = exports.catalog("index_partitions").select(*CAPTURED_INDEX, *_IN_ORDER, *_COMPRESSION)
-    return exports.timeline.condense(partitions, next_key=INDEX).repartition(*INDEX, "block")
+    return exports.timeline.keyed(exports.timeline.condense(partitions, next_key=INDEX), INDEX)
 
 
 def with_compression(indexes: DataFrame, exports: Exports) -> DataFrame:

@@ -1,21 +1,23 @@
 """Measuring a table before deciding how to join it."""
 
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
 
 class Counts(NamedTuple):
-    """How many rows a table has, of about how many servers, and the span of their ``captured_at`` if they have one."""
+    """How many rows a table has, of about how many servers, and the span and the days of any ``captured_at``."""
 
     rows: int
     servers: int
     since: datetime | None = None
     until: datetime | None = None
+    days: list[date] | None = None
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
         """Count a table, which runs a Spark job."""
-        span = ["min(captured_at)", "max(captured_at)"] if "captured_at" in table.columns else []
-        return cls(*table.selectExpr("count(*)", "approx_count_distinct(server_id, 0.15)", *span).collect()[0])
+        times = ["min(captured_at)", "max(captured_at)", "sort_array(collect_set(date(captured_at)))"]
+        sizes = ["count(*)", "approx_count_distinct(server_id, 0.15)"]
+        return cls(*table.selectExpr(*sizes, *(times if "captured_at" in table.columns else [])).collect()[0])

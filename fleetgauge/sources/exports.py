@@ -5,9 +5,9 @@ are complete. Any row may have been sent more than once.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, partial
 from typing import NamedTuple, Self
 
@@ -19,8 +19,10 @@ from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import fits_broadcast, join_counted
 from fleetgauge.operators.ranking import first_per, has_flood, without_copies
 from fleetgauge.session import run_together
+from fleetgauge.sources import layout
 from fleetgauge.sources.counts import Counts
 from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.layout import CAPTURE_DAY
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.sieve import Sieve
@@ -28,16 +30,42 @@ from fleetgauge.sources.timeline import Timeline
 
 log = logging.getLogger(__name__)
 
-# The column by which a table's folder may be partitioned. Spark cannot skip Parquet row groups by a timestamp without
-# a zone, so only this layout keeps a nightly load from reading the whole past.
-CAPTURE_DAY = "capture_day"
-
 # Up to this many ids are written into the scans as literals.
 MAX_PUSHED_IDS = 100
 
 
+class Fault(NamedTuple):
+    """What is wrong with a column of an export table, or with the whole table."""
+
+    table: str
+    column: str | None
+    problem: str
+
+    @property
+    def subject(self) -> str:
+        """What it concerns, such as ``index_usage.user_seeks``."""
+        return f"{self.table}.{self.column}" if self.column else f"table {self.table}"
+
+
 class ExportError(ValueError):
-    """An export is missing or does not fit its declared schema."""
+    """An export is missing or does not fit its declared schema. ``faults`` has the details for programs."""
+
+    def __init__(self, message: str, faults: Sequence[Fault] = ()):
+        super().__init__(message)
+        self.faults = list(faults)
+
+
+def refuse(faults: Iterable[Fault], place: str) -> None:
+    """Raise an ``ExportError`` that names each of the faults, if there are any."""
+    if faults := list(faults):
+        described = "; ".join(f"{fault.subject} {fault.problem}" for fault in faults)
+        raise ExportError(f"unusable exports in {place}: {described}", faults)
+
+
+def schema_faults(table: str, stored_types: Mapping[str, str]) -> list[Fault]:
+    """The columns that some files lack or have with another type. Without any files nothing is wrong."""
+    problems = EXPORT_SCHEMAS[table].problems(stored_types) if stored_types else {}
+    return [Fault(table, column, problem) for column, problem in problems.items()]
 
 
 class CountedRows(NamedTuple):
@@ -65,35 +93,23 @@ def in_newest_capture(rows: DataFrame, time: str, captures: DataFrame) -> DataFr
 
 def check_table(spark: SparkSession, table: str, path: str) -> None:
     """Raise ``ExportError`` if the files at a path, should there be any, do not fit an export table's schema."""
-    if problems := _problems(spark, table, path):
-        raise ExportError(f"unusable exports in {path}: {'; '.join(problems)}")
-
-
-def _problems(spark: SparkSession, table: str, path: str) -> list[str]:
-    stored = _stored_types(spark, path)
-    return [f"{table}.{problem}" for problem in EXPORT_SCHEMAS[table].problems(stored)] if stored else []
+    refuse(schema_faults(table, _stored_types(spark, path)), path)
 
 
-def _stored_types(spark: SparkSession, path: str) -> dict[str, str]:
+def _stored_types(spark: SparkSession, path: str, day: date | None = None) -> dict[str, str]:
     folder = Folder(spark, path)
-    if not folder.exists(""):
+    partition = f"{CAPTURE_DAY}={day}" if day else layout.newest_partition(folder)
+    if not folder.exists(partition or ""):
         return {}
-    newest_day = folder.last_match(f"{CAPTURE_DAY}=*")
-    reader = spark.read.option("basePath", path) if newest_day else spark.read
+    reader = spark.read.option("basePath", path) if partition else spark.read
     try:
-        return dict(reader.parquet(f"{path}/{newest_day or ''}").dtypes)
+        return dict(reader.parquet(f"{path}/{partition or ''}").dtypes)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return {}
 
 
-def _within(rows: DataFrame, since: datetime, until: datetime) -> DataFrame:
-    if CAPTURE_DAY in rows.columns:
-        rows = rows.where(f"{CAPTURE_DAY} BETWEEN DATE '{since.date()}' AND DATE '{until.date()}'")
-    return rows.where(f"captured_at BETWEEN TIMESTAMP_NTZ '{since}' AND TIMESTAMP_NTZ '{until}'")
-
-
 @dataclass(frozen=True, eq=False)
 class Exports:
     """A folder with one Parquet file or folder ``<table>.parquet`` per export table.
@@ -106,9 +122,9 @@ class Exports:
     the cheapest for columns that seldom change.
 
     ``of_captures``, ``where``, ``focus`` and ``restrict`` return narrowed copies. In these, ``chosen`` stands in for
-    ``server_info``, and scans read only the span ``since`` to ``until`` and the rows that meet the ``conditions`` and
-    match the last of the ``key_filters``, as far as the table has their columns. Chosen captures that are too many for
-    such a filter get a ``sieve``.
+    ``server_info``, and scans read only the partitions of the ``days``, the span ``since`` to ``until`` and the rows
+    that meet the ``conditions`` and match the last of the ``key_filters``, as far as the table has their columns.
+    Chosen captures that are too many for such a filter get a ``sieve``.
     """
 
     spark: SparkSession
@@ -119,7 +135,9 @@ class Exports:
     sieve: Sieve | None = None
     since: datetime | None = None
     until: datetime | None = None
+    days: Sequence[date] | None = None
     checked: frozenset[str] = frozenset()
+    buckets: int | None = None
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -129,22 +147,40 @@ class Exports:
         """Whether the folder holds a table."""
         return Folder(self.spark, self.folder).exists(f"{table}.parquet")
 
-    def stored_types(self, table: str) -> dict[str, str]:
-        """The columns and types that a table has on disk, on its newest day if it is partitioned; none if no files."""
-        return _stored_types(self.spark, self.path(table))
+    def is_partitioned(self, table: str) -> bool:
+        """Whether a table has a folder for each capture day."""
+        return layout.newest_partition(Folder(self.spark, self.path(table))) is not None
 
-    def check(self, *tables: str) -> Self:
+    def stored_types(self, table: str, day: date | None = None) -> dict[str, str]:
+        """The columns and types on disk, of a partitioned table on its newest or a given day; none if no files."""
+        return _stored_types(self.spark, self.path(table), day)
+
+    def check(self, *tables: str, newest_day: bool = True) -> Self:
         """Raise ``ExportError`` naming every missing table, missing column and wrong type.
 
-        A reader with a declared schema would fill a missing column with nulls and say nothing. The result is a copy
-        that does not check these tables again.
+        A reader with a declared schema would fill a missing column with nulls and say nothing. This looks at one file
+        of each table, of a partitioned one only if asked for its ``newest_day``; ``drift`` looks at all that a load
+        reads. The result is a copy that does not check these tables again.
         """
         unchecked = [table for table in tables if table not in self.checked]
-        found = run_together(self.spark, *(partial(self._problems, table) for table in unchecked))
-        if problems := [problem for of_table in found for problem in of_table]:
-            raise ExportError(f"unusable exports in {self.folder}: {'; '.join(problems)}")
+        found = run_together(self.spark, *(partial(self._faults, table, newest_day) for table in unchecked))
+        refuse((fault for of_table in found for fault in of_table), self.folder)
         return replace(self, checked=self.checked.union(tables))
 
+    def for_load(self, tables: Sequence[str]) -> Self:
+        """Check what can be checked before it is known which days a load needs, which ``drift.guarded`` then checks."""
+        return self.check(*tables, newest_day=False)
+
+    def scan(self, table: str) -> DataFrame:
+        """The rows that meet the ``conditions`` in the files that may hold wanted captures, whoever they belong to."""
+        schema = EXPORT_SCHEMAS[table]
+        days = self.days if "captured_at" in schema.columns else None
+        rows = layout.read_days(self.spark, table, self.path(table), days, self.buckets)
+        for column, condition in self.conditions:
+            if column in schema.columns:
+                rows = rows.where(f"{column} {condition}")
+        return rows
+
     def raw(self, table: str, allow_floods: bool = True) -> DataFrame:
         """A table's rows as they came, with copies and with the rows of broken captures.
 
@@ -152,14 +188,10 @@ class Exports:
         go to one task. Such a caller must not ``allow_floods``: a table that has one then loses its copies first.
         """
         schema = EXPORT_SCHEMAS[table]
-        rows = self.spark.read.schema(schema.ddl).parquet(self.path(table))
+        rows = self.scan(table)
         if self.since and "captured_at" in schema.columns:
-            rows = _within(rows, self.since, self.until)
-        rows = rows.drop(CAPTURE_DAY)
-        for column, condition in self.conditions:
-            if column in schema.columns:
-                rows = rows.where(f"{column} {condition}")
-        if not allow_floods:
+            rows = rows.where(f"captured_at BETWEEN TIMESTAMP_NTZ '{self.since}' AND TIMESTAMP_NTZ '{self.until}'")
+        if not allow_floods and not self.buckets:
             if table not in self._floods:
                 self._floods[table] = has_flood(rows, schema.key)
             if self._floods[table]:
@@ -212,14 +244,26 @@ class Exports:
     @cached_property
     def timeline(self) -> Timeline:
         """The complete captures in order, for working on catalogs once per version rather than once per capture."""
-        return Timeline(self._server_info.select(*CAPTURE, "server_start_time"), self._counts)
+        return Timeline(self._server_info.select(*CAPTURE, "server_start_time"), self._counts, bool(self.buckets))
+
+    def by_bucket(self) -> Self:
+        """The same exports, whose catalogs are joined bucket by bucket if they were landed in buckets.
+
+        Work on one index then takes no shuffle, and runs in as many tasks as there are buckets.
+        """
+        buckets = layout.buckets_of(Folder(self.spark, self.folder))
+        return replace(self, spark=layout.bucket_session(self.spark), buckets=buckets) if buckets else self
 
     def refreshed(self) -> Self:
         """The same exports with the captures that are complete now. Tables read afterwards hold all of their rows."""
         fresh = replace(self)
-        log.info("captures announced in %s: %s", self.folder, fresh._counts)
+        log.info("%d captures are announced in %s", fresh._counts.rows, self.folder)
         return fresh
 
+    def capture_days(self) -> list[date]:
+        """The days of the complete captures, in order."""
+        return self._counts.days
+
     def of_captures(self, captures: DataFrame) -> Self:
         """The same exports, in which only these ``server_info`` rows announce complete captures."""
         chosen = materialize(captures.distinct())
@@ -242,20 +286,24 @@ class Exports:
         return replace(self, conditions=(*self.conditions, (column, condition)))
 
     def pin(self, ids: DataFrame) -> Self:
-        """Push the values of some id columns into the scans if they are few, so that whole files can be skipped.
+        """Push the values of each id column that has few into the scans, so that whole files can be skipped.
 
         Like ``focus``, this only saves work.
         """
-        pinned, few = self, ids.distinct().limit(MAX_PUSHED_IDS + 1).collect()
-        if len(few) <= MAX_PUSHED_IDS:
-            for column, values in zip(ids.columns, zip(*few)):
-                pinned = pinned.where(column, f"IN ({', '.join(map(str, sorted(set(values))))})")
+
+        def values_of(column: str) -> list[int]:
+            return sorted(value for (value,) in ids.select(column).dropna().distinct().take(MAX_PUSHED_IDS + 1))
+
+        pinned, found = self, run_together(self.spark, *(partial(values_of, column) for column in ids.columns))
+        for column, values in zip(ids.columns, found):
+            if 0 < len(values) <= MAX_PUSHED_IDS:
+                pinned = pinned.where(column, f"IN ({', '.join(map(str, values))})")
         return pinned
 
     def focus(self, keys: DataFrame) -> Self:
         """Let scans skip rows that match none of the keys. This saves work; callers must not rely on it to filter.
 
-        The keys' time span is pushed into the scans. If a count shows the keys to be few, they are also broadcast
+        The keys' days are pushed into the scans. If a count shows the keys to be few, they are also broadcast
         to drop other rows before any shuffle. Otherwise the caller's own joins drop them.
         """
         return self._narrowed(keys, Counts.of(keys))
@@ -281,8 +329,10 @@ class Exports:
 
     def _narrowed(self, keys: DataFrame, counts: Counts, must_filter: bool = False) -> Self:
         added = (CountedRows(keys, counts),) if must_filter or fits_broadcast(counts.rows) else ()
-        since, until = counts.since or self.since, counts.until or self.until
-        return replace(self, key_filters=self.key_filters + added, since=since, until=until)
+        times = {name: getattr(counts, name) or getattr(self, name) for name in ("since", "until", "days")}
+        return replace(self, key_filters=self.key_filters + added, **times)
 
-    def _problems(self, table: str) -> list[str]:
-        return _problems(self.spark, table, self.path(table)) if self.has(table) else [f"table {table} is missing"]
+    def _faults(self, table: str, newest_day: bool) -> list[Fault]:
+        if not self.has(table):
+            return [Fault(table, None, "is missing")]
+        return schema_faults(table, self.stored_types(table)) if newest_day or not self.is_partitioned(table) else []

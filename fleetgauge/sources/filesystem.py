@@ -16,6 +16,11 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full name, which means the same whatever the working folder."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._at(name))
@@ -54,6 +59,12 @@ class Folder:
         """Rename a file unless the new name is taken, and say whether that happened."""
         return not self.exists(new_name) and self._files.rename(self._at(name), self._at(new_name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Move a subfolder to a free name, whose parent need not exist."""
+        self._files.mkdirs(self._at(new_name).getParent())
+        if not self.rename_if_free(name, new_name):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
 
 class TemporaryFolder(Folder):
     """A folder that is made under a fresh name and removed when the application ends, or sooner on request."""

@@ -1,6 +1,7 @@
 """Landing exports that arrive as CSV, JSON lines or Parquet as the typed tables that ``Exports`` reads.
 
-Landed tables are partitioned by capture day. Land ``server_info`` last, because its rows declare captures complete.
+Landed tables are partitioned by capture day and, on request, bucketed; see ``layout``. Land ``server_info`` last,
+because its rows declare captures complete.
 """
 
 from functools import reduce
@@ -14,7 +15,10 @@ from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import not_among
 from fleetgauge.operators.ranking import without_copies
 from fleetgauge.session import run_together
-from fleetgauge.sources.exports import CAPTURE_DAY, ExportError, Exports
+from fleetgauge.sources import layout
+from fleetgauge.sources.exports import ExportError, Exports, refuse, schema_faults
+from fleetgauge.sources.filesystem import Folder
+from fleetgauge.sources.layout import BUCKETED_TABLES, CAPTURE_DAY
 from fleetgauge.sources.schemas import CAPTURED_TABLES, EXPORT_SCHEMAS
 from fleetgauge.sources.scratch import materialize
 
@@ -98,12 +102,21 @@ def ingest_json(landing: Exports, table: str, path: str) -> DataFrame:
 def ingest_parquet(landing: Exports, table: str, path: str) -> DataFrame:
     """Land Parquet files of an export table and return the landed table. Further columns are ignored."""
     rows, schema = landing.spark.read.parquet(path), EXPORT_SCHEMAS[table]
-    if problems := schema.problems(dict(rows.dtypes)):
-        raise ExportError(f"{path} does not hold {table}: {'; '.join(problems)}")
+    refuse(schema_faults(table, dict(rows.dtypes)), path)
     land(landing, table, rows.select(schema.columns))
     return landing.raw(table)
 
 
+def land_in_buckets(landing: Exports, buckets: int) -> None:
+    """Settle, before its first catalog lands, that a folder keeps its catalogs in so many buckets."""
+    folder = Folder(landing.spark, landing.folder)
+    if (settled := layout.buckets_of(folder)) == buckets:
+        return
+    if settled or buckets < 1 or any(map(landing.has, BUCKETED_TABLES)):
+        raise ExportError(f"the catalogs in {landing.folder} have {settled or 'no'} buckets and cannot get {buckets}")
+    layout.set_buckets(folder, buckets)
+
+
 def land(landing: Exports, table: str, rows: DataFrame) -> None:
     """Append the rows that a landed table does not hold yet, each once, so that resent files change nothing.
 
@@ -114,6 +127,9 @@ def land(landing: Exports, table: str, rows: DataFrame) -> None:
     if stored:
         overlap = landing.focus(rows.select(CAPTURE).distinct()) if is_captured else landing
         new = not_among(new, overlap.raw(table), key)
+    if table in BUCKETED_TABLES and (buckets := layout.buckets_of(Folder(landing.spark, landing.folder))):
+        layout.append_to_buckets(new, table, landing.path(table), buckets)
+        return
     by_day = [CAPTURE_DAY] if is_captured and (CAPTURE_DAY in stored or not stored) else []
     if by_day:
         new = new.withColumn(CAPTURE_DAY, F.to_date("captured_at")).hint("rebalance", CAPTURE_DAY)

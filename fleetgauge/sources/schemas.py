@@ -37,13 +37,13 @@ class TableSchema:
         """The schema for a reader, which cannot enforce ``not null``."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
-    def problems(self, actual_types: Mapping[str, str]) -> list[str]:
-        """In words, each column that a table lacks or has with another type."""
-        return [
-            f"{name} should be {declared} but is {actual_types.get(name, 'missing')}"
+    def problems(self, actual_types: Mapping[str, str]) -> dict[str, str]:
+        """In words, what is wrong with each column that a table lacks or has with another type."""
+        return {
+            name: f"should be {declared} but is {actual_types.get(name, 'missing')}"
             for name, declared in self.types.items()
             if actual_types.get(name) != declared
-        ]
+        }
 
 
 OPERATIONS = ["seek", "scan", "lookup", "update"]

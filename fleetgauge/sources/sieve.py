@@ -28,7 +28,7 @@ class Sieve:
     @classmethod
     def of(cls, captures: DataFrame, counts: Counts) -> Self | None:
         """The sieve of some captures. Its days share the rows that a broadcast may have; None if those are too few."""
-        words_per_day = broadcast_share((counts.until.date() - counts.since.date()).days + 1)
+        words_per_day = broadcast_share(max(len(counts.days), 1))
         if not words_per_day:
             return None
         word, bit = _position(words_per_day)

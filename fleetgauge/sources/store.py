@@ -8,12 +8,12 @@ job that dies leaves no trace, and nothing is ever overwritten or deleted. A sto
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
-from typing import NamedTuple, TypedDict
+from datetime import date, datetime, timedelta
+from typing import Any, NamedTuple, NotRequired, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from fleetgauge.sources.scratch import materialize, scratch_folder, scratch_scop
 
 log = logging.getLogger(__name__)
 
-# Below this size, rewriting a whole table is cheaper than finding out which cells an upsert touches.
+# Below this size, rewriting all cells that an upsert may touch is cheaper than finding out which ones it does.
 SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
 # The session setting that gives a new store its buckets. Without it they follow the session's shuffle partitions.
@@ -39,6 +39,7 @@ MOST_DEFAULT_BUCKETS = 128
 UNDATED = "undated"
 
 _VERSIONS = "_versions"
+_ASIDE = "aside-"
 
 
 class StoreError(RuntimeError):
@@ -54,12 +55,17 @@ class Cell(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of the store, split into weeks by ``time_column``. One that is updated is also split ``by_server``."""
+    """A table of the store, split into weeks by ``time_column``. One that is updated is also split ``by_server``.
+
+    ``not_before`` names a time in the key that a row is never filed before, so a key need not be looked for in earlier
+    weeks. That holds even where clocks disagree: such a row is filed under the later of its two times.
+    """
 
     name: str
     schema: TableSchema
     time_column: str | None = None
     by_server: bool = False
+    not_before: str | None = None
 
 
 def _cell_of(folder: str) -> Cell:
@@ -71,16 +77,17 @@ def _in_cells(folders: Collection[str], cells: Collection[Cell] | None) -> list[
     return [folder for folder in folders if cells is None or _cell_of(folder) in cells]
 
 
-def _week_of_time(time: datetime) -> str:
-    return str(time.date() - timedelta(days=time.weekday()))
+def _week_of_time(time: date | datetime) -> str:
+    return (time - timedelta(days=time.weekday())).isoformat()[:10]
 
 
 class TableEntry(TypedDict):
-    """What a version says about a table: its columns, the store's buckets, and its folders with their bytes."""
+    """What a version says about a table: its columns, the store's buckets, its folders with their bytes, a note."""
 
     schema: str
     buckets: int
     folders: dict[str, int]
+    note: NotRequired[dict[str, Any]]
 
 
 @dataclass(frozen=True)
@@ -91,6 +98,15 @@ class Snapshot:
     path: str
     version: int
     tables: dict[str, TableEntry]
+    first_buckets: int | None = None
+
+    def has(self, table: StoredTable) -> bool:
+        """Whether a table has been created, with or without rows."""
+        return table.name in self.tables
+
+    def note(self, table: StoredTable) -> dict[str, Any]:
+        """What the last writer of a table noted about it."""
+        return self.tables.get(table.name, {}).get("note", {})
 
     def table(self, name: str) -> StoredTable:
         """A table as this version describes it, for readers that know only its name."""
@@ -102,17 +118,27 @@ class Snapshot:
         """The table's folders and their bytes."""
         return self.tables.get(table.name, {}).get("folders", {})
 
+    def folders_by_bucket(self, table: StoredTable) -> dict[int, list[str]]:
+        """The sorted folders of each bucket that has any. Rows in the same folders are the same rows."""
+        by_bucket = {}
+        for folder in sorted(self.folders(table)):
+            by_bucket.setdefault(_cell_of(folder).bucket, []).append(folder)
+        return by_bucket
+
     @property
     def buckets(self) -> int:
         """The number of server buckets, which the store's first change settles."""
         if self.tables:
             return max(entry.get("buckets", 1) for entry in list(self.tables.values()))
         by_session = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET
-        return max(int(self.spark.conf.get(BUCKETS_SETTING, None) or min(by_session, MOST_DEFAULT_BUCKETS)), 1)
+        chosen = self.first_buckets or self.spark.conf.get(BUCKETS_SETTING, None)
+        return max(int(chosen or min(by_session, MOST_DEFAULT_BUCKETS)), 1)
 
     def cell(self, table: StoredTable) -> Column:
         """The name of the cell that a row is filed under."""
         monday = week_of(table.time_column) if table.time_column else F.lit(None)
+        if table.not_before:
+            monday = F.when(monday.isNotNull(), F.greatest(monday, week_of(table.not_before)))
         return F.concat_ws("_", F.coalesce(monday.cast("string"), F.lit(UNDATED)), self._bucket(table)).alias("cell")
 
     def cells(self, table: StoredTable, since: datetime | None = None, until: datetime | None = None) -> set[Cell]:
@@ -120,28 +146,36 @@ class Snapshot:
         first, last = _week_of_time(since) if since else "", _week_of_time(until) if until else UNDATED
         return {cell for cell in map(_cell_of, self.folders(table)) if first <= cell.week <= last}
 
+    def cells_on(self, table: StoredTable, days: Collection[date] | None) -> set[Cell]:
+        """The table's cells in the weeks of some days, or all of them if the days are not known."""
+        weeks = set(map(_week_of_time, days or ()))
+        return {cell for cell in self.cells(table) if days is None or cell.week in weeks}
+
+    def cells_in(self, table: StoredTable, buckets: Collection[int]) -> set[Cell]:
+        """The table's cells in some buckets."""
+        return {cell for cell in self.cells(table) if cell.bucket in buckets}
+
     def cells_of(self, table: StoredTable, rows: DataFrame) -> set[Cell]:
         """The cells that some rows are filed under."""
         return {_cell_of(row.cell) for row in rows.select(self.cell(table)).distinct().collect()}
 
-    def cells_of_servers(self, table: StoredTable, rows: DataFrame, since: datetime | None = None) -> set[Cell]:
-        """The table's cells in the buckets of some rows' servers. The table is not read."""
-        cells = self.cells(table, since)
-        if len({cell.bucket for cell in cells}) < 2:
-            return cells
-        buckets = {bucket for (bucket,) in rows.select(self._bucket(table)).distinct().collect()}
-        return {cell for cell in cells if cell.bucket in buckets}
-
-    def cells_matching(self, table: StoredTable, rows: DataFrame, on: Sequence[str]) -> set[Cell]:
-        """The cells in which the table has a partner for any of the rows.
+    def cells_of_servers(self, table: StoredTable, rows: DataFrame, since: str | None = None) -> set[Cell]:
+        """The table's cells in the buckets of some rows' servers. The table is not read.
 
-        Only the join columns are scanned, and only in the rows' buckets or, if they name its time, in their cells.
+        Given a column ``since``, each bucket's cells start at the week of the earliest such time among its own rows.
         """
-        possible = self.cells_of(table, rows) if table.time_column in on else self.cells_of_servers(table, rows)
-        if not possible & self.cells(table):
-            return set()
-        likely, _ = set_aside(self.read(table, possible), rows, on)
-        return self.cells_of(table, likely.join(rows, list(on), "semi"))
+        cells = self.cells(table)
+        if len(cells) < 2 and self.buckets == 1:
+            return cells
+        earliest = F.min(week_of(since)).cast("string") if since else F.lit("")
+        first_weeks = dict(map(tuple, rows.groupBy(self._bucket(table).alias("bucket")).agg(earliest).collect()))
+        return {cell for cell in cells if cell.bucket in first_weeks and cell.week >= (first_weeks[cell.bucket] or "")}
+
+    def cells_for_keys(self, table: StoredTable, rows: DataFrame) -> set[Cell]:
+        """The table's cells that could hold the keys of some rows. The table is not read."""
+        if table.time_column in table.schema.key:
+            return self.cells_of(table, rows) & self.cells(table)
+        return self.cells_of_servers(table, rows, table.not_before)
 
     def read(self, table: StoredTable, cells: Collection[Cell] | None = None) -> DataFrame:
         """The table, or some cells of it. An absent table is empty."""
@@ -175,14 +209,18 @@ class Change:
                 raise StoreError(f"{table.name} in {self._root.path} has another schema: {entry['schema']}")
             entry["schema"] = table.schema.ddl
 
+    def note(self, table: StoredTable, **facts: Any) -> None:
+        """Keep a few plain values with a table, such as what it was built from. They are committed with its rows."""
+        self.create(table)
+        self.after.tables[table.name]["note"] = facts
+
     def append(self, table: StoredTable, rows: DataFrame, unchanged: DataFrame | None = None) -> DataFrame:
         """Add rows in the table's column order and types, and return them as written.
 
         Rows are first gathered by cell if there are several buckets. ``unchanged`` rows come straight from the table,
         so they are written along without any shuffle.
         """
-        self.create(table)
-        target, cell = f"{table.name}/{self.after.version:08d}-{uuid4().hex[:12]}", self.before.cell(table)
+        cell, target = self.before.cell(table), self._new_write(table)
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.schema.types.items()))
         filed = typed.select("*", cell)
         if table.by_server and self.before.buckets > 1:
@@ -190,9 +228,25 @@ class Change:
         if unchanged is not None:
             filed = filed.unionByName(unchanged.select("*", cell))
         filed.write.partitionBy("cell").parquet(f"{self._root.path}/{target}")
-        folders = [f"{target}/{name}" for name in self._root.children(target) if name.startswith("cell=")]
-        self.after.folders(table).update({folder: self._root.size(folder) for folder in folders})
-        return self.after.read_folders(table, folders)
+        return self._list_written(table, target)
+
+    def route(self, rows: DataFrame, table: StoredTable, side_table: StoredTable, to_side: Column) -> DataFrame:
+        """Append each row to one of two tables in a single pass, and return those of the first as written.
+
+        The rows have the columns of both, and readers of each table see only its own. The folders of ``side_table``
+        are moved into place afterwards, so it should be the one that gets few rows.
+        """
+        target, side_target = self._new_write(table), self._new_write(side_table)
+        types = {**table.schema.types, **side_table.schema.types}
+        side_cell = F.concat(F.lit(_ASIDE), self.before.cell(side_table))
+        filed = rows.withColumn("cell", F.when(to_side, side_cell).otherwise(self.before.cell(table)))
+        typed = filed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()), "cell")
+        typed.write.partitionBy("cell").parquet(f"{self._root.path}/{target}")
+        for name in self._root.children(target):
+            if name.startswith(f"cell={_ASIDE}"):
+                self._root.move(f"{target}/{name}", f"{side_target}/{name.replace(_ASIDE, '')}")
+        self._list_written(side_table, side_target)
+        return self._list_written(table, target)
 
     def replace(
         self,
@@ -207,18 +261,34 @@ class Change:
             del held[folder]
         self.append(table, rows, unchanged)
 
-    def upsert(self, table: StoredTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def upsert(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        outline: DataFrame | None = None,
+    ) -> None:
         """Insert or update rows that have distinct keys. ``merge`` reduces stored and new rows to one per key.
 
-        Only cells that hold one of the keys are rewritten, and their other rows pass through unmerged.
+        Keys are looked for only in the rows' buckets, and there only from the week of their earliest ``not_before``.
+        An ``outline`` has the rows' servers and such times, or more, and is cheaper to read. Only cells that hold one
+        of the keys are rewritten, and their other rows pass through unmerged. Further columns of the new rows reach
+        ``merge``, where stored rows have them as null.
         """
-        if self._is_small(table):
-            cells, stored, unchanged = self.after.cells(table), self.after.read(table), None
-        else:
-            rows = materialize(rows)
-            cells = self.after.cells_matching(table, rows, table.schema.key)
-            stored, unchanged = set_aside(self.after.read(table, cells), rows, table.schema.key)
-        self.replace(table, merge(stored.unionByName(rows)) if cells else rows, cells, unchanged)
+        is_stored, key = outline is None and not self._is_small(table), list(table.schema.key)
+        if is_stored:
+            outline = rows = materialize(rows)
+        cells = self.after.cells(table)
+        if cells and outline is not None:
+            cells = self.after.cells_for_keys(table, outline)
+        stored, unchanged = self.after.read(table, cells), None
+        if not self._is_small(table, cells):
+            rows = rows if is_stored else materialize(rows)
+            likely, _ = set_aside(stored, rows, key)
+            cells = self.after.cells_of(table, likely.join(rows, key, "semi"))
+            stored, unchanged = set_aside(self.after.read(table, cells), rows, key)
+        merged = merge(rows.unionByName(stored, allowMissingColumns=True)) if cells else rows
+        self.replace(table, merged, cells, unchanged)
 
     def compact(self, table: StoredTable) -> None:
         """Rewrite the cells that several writes have added to, sorted by key so that readers can skip files."""
@@ -264,15 +334,26 @@ class Change:
             raise StoreError(f"another job changed {self._root.path} meanwhile; run this one again")
         log.info("committed version %d of %s", self.after.version, self._root.path)
 
-    def _is_small(self, table: StoredTable) -> bool:
-        return sum(self.after.folders(table).values()) <= SMALL_TABLE_BYTES
+    def _is_small(self, table: StoredTable, cells: Collection[Cell] | None = None) -> bool:
+        sizes = self.after.folders(table)
+        return sum(sizes[folder] for folder in _in_cells(sizes, cells)) <= SMALL_TABLE_BYTES
+
+    def _new_write(self, table: StoredTable) -> str:
+        self.create(table)
+        return f"{table.name}/{self.after.version:08d}-{uuid4().hex[:12]}"
+
+    def _list_written(self, table: StoredTable, target: str) -> DataFrame:
+        folders = [f"{target}/{name}" for name in self._root.children(target) if name.startswith("cell=")]
+        self.after.folders(table).update({folder: self._root.size(folder) for folder in folders})
+        return self.after.read_folders(table, folders)
 
 
 class Store:
-    """The store in a folder, which need not exist yet."""
+    """The store in a folder. If it does not exist yet, its first change makes it, with ``buckets`` if given."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
+        self._buckets = buckets
         self._root = Folder(spark, path)
         self.path = self._root.path
 
@@ -287,7 +368,7 @@ class Store:
         if version and version not in committed:
             raise StoreError(f"{self.path} has no version {version}")
         tables = json.loads(self._root.read_text(f"{_VERSIONS}/{version:08d}.json")) if version else {}
-        return Snapshot(self.spark, self.path, version, tables)
+        return Snapshot(self.spark, self.path, version, tables, self._buckets)
 
     def read(self, table: StoredTable) -> DataFrame:
         """A table as it is now. Later changes do not show in the result."""
@@ -313,6 +394,6 @@ class Store:
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
 
-def scratch_store(spark: SparkSession) -> Store:
+def scratch_store(spark: SparkSession, buckets: int | None = None) -> Store:
     """An empty store that lasts until the application ends."""
-    return Store(spark, scratch_folder(spark, "store"))
+    return Store(spark, scratch_folder(spark, "store"), buckets)

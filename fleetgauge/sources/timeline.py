@@ -23,17 +23,22 @@ class Timeline:
     or meet rows of another timeline.
     """
 
-    def __init__(self, captures: DataFrame, counts: Counts):
-        """``captures`` may hold copies. Their ``counts`` only choose between plans that give the same rows."""
+    def __init__(self, captures: DataFrame, counts: Counts, is_bucketed: bool = False):
+        """``captures`` may hold copies. The other arguments only choose between plans that give the same rows."""
         self.repeats = counts.rows >= MIN_REPEATS * counts.servers
-        self._count = counts.rows
-        self._captures = (
-            captures.selectExpr("*", "dense_rank() OVER (PARTITION BY server_id ORDER BY captured_at) - 1 AS n")
-            .selectExpr("* EXCEPT (n)", f"n div {BLOCK_SIZE} AS block", f"shiftleft(1L, n % {BLOCK_SIZE}) AS seen")
-            .distinct()
-        )
+        self.count = counts.rows
+        self._is_bucketed = is_bucketed
+        rank = F.expr("dense_rank() OVER (PARTITION BY server_id ORDER BY captured_at)")
+        self._ranked = captures.withColumn("n", rank - 1)
+        self._captures = self._ranked.selectExpr(
+            "* EXCEPT (n)", f"n div {BLOCK_SIZE} AS block", f"shiftleft(1L, n % {BLOCK_SIZE}) AS seen"
+        ).distinct()
         self._bits = self._captures.select(*CAPTURE, "block", "seen")
 
+    def numbered(self) -> DataFrame:
+        """Each capture once, with its number ``n`` among its server's, from 0."""
+        return self._ranked.distinct()
+
     def condense(self, rows: DataFrame, next_key: Sequence[str] = ()) -> DataFrame:
         """Keep the rows of the timeline's captures, once per distinct content. Select the needed columns first.
 
@@ -41,12 +46,25 @@ class Timeline:
         """
         marked = self._with_bits(rows)
         if next_key and not self.repeats:
-            marked = marked.repartition(*next_key, "block")
+            marked = self.keyed(marked, next_key)
         return condense(marked, without=["captured_at"])
 
+    def condense_spans(self, rows: DataFrame) -> DataFrame:
+        """The condensed form of rows that held in all of their server's captures ``first_n`` to ``last_n``."""
+        start = f"block * {BLOCK_SIZE}"
+        lowest, highest = f"greatest(first_n - {start}, 0)", f"least(last_n - {start}, {BLOCK_SIZE - 1})"
+        blocks = rows.selectExpr("*", f"explode(sequence(first_n div {BLOCK_SIZE}, last_n div {BLOCK_SIZE})) AS block")
+        return blocks.selectExpr(
+            "* EXCEPT (first_n, last_n)", f"shiftleft(2L, int({highest})) - shiftleft(1L, int({lowest})) AS seen"
+        )
+
     def mark(self, rows: DataFrame, next_key: Sequence[str]) -> DataFrame:
         """Like ``condense``, but without merging any rows, for readings that differ in every capture."""
-        return self._with_bits(rows).drop("captured_at").repartition(*next_key, "block")
+        return self.keyed(self._with_bits(rows).drop("captured_at"), next_key)
+
+    def keyed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A catalog's rows, partitioned for joins on a key within their table. Those read by bucket already are."""
+        return rows if self._is_bucketed else rows.repartition(*key, "block")
 
     def dated(self, rows: DataFrame, by_uptime: bool = False) -> DataFrame:
         """Add the capture times ``seen_at`` of each condensed row, and of these ``first_seen`` and ``last_seen``.
@@ -57,7 +75,7 @@ class Timeline:
             F.expr("bit_or(seen) AS period"), F.expr("collect_list(struct(seen AS bit, captured_at)) AS captures")
         )
         return (
-            join_counted(rows, periods, self._count, _BLOCK)
+            join_counted(rows, periods, self.count, _BLOCK)
             .where("(seen & period) != 0")
             .selectExpr(
                 "* EXCEPT (seen, period, captures)",
@@ -80,7 +98,7 @@ class Timeline:
         repeats into one task, where they collapse before the next shuffle. The join is on a copy of the server's id:
         if that next step could reuse the join's partitioning, adaptive execution would not split a giant server.
         """
-        if fits_broadcast(self._count):
+        if fits_broadcast(self.count):
             return rows.join(F.broadcast(self._bits), CAPTURE)
         times = F.expr("sort_array(collect_list(captured_at)) AS times")
         blocks = self._bits.groupBy(_BLOCK).agg(times).withColumnRenamed("server_id", "owner")

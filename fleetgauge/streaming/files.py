@@ -37,6 +37,7 @@ FILE_SIZE_STEPS = StoredTable(
     ),
     "next_capture",
     by_server=True,
+    not_before="captured_at",
 )
 FILE_GROWTH_EVENTS = StoredTable(
     "file_growth_events",
@@ -112,10 +113,9 @@ def growth_events_writer(files: DataFrame, store: Store) -> DataStreamWriter:
 
     def stage(change: Change, batch: DataFrame) -> None:
         arrived = materialize(batch.select(*CAPTURED_FILE, "size_pages").distinct())
-        earliest = arrived.agg(F.min("captured_at")).first()[0]
-        if earliest is None:
+        if arrived.isEmpty():
             return
-        cells = change.before.cells_of_servers(FILE_SIZE_STEPS, arrived, since=earliest)
+        cells = change.before.cells_for_keys(FILE_SIZE_STEPS, arrived)
         known, _ = set_aside(change.before.read(FILE_SIZE_STEPS, cells), arrived, FILE)
         steps = as_series(known.select(arrived.columns).union(arrived), FILE).select(
             *arrived.columns,

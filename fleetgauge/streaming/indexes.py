@@ -58,7 +58,7 @@ def index_events_writer(announcements: DataFrame, store: Store, exports: Exports
 
 
 def _record_visits(change: Change, arrived: Exports) -> None:
-    cells = change.before.cells_of_servers(VISIT_STEPS, arrived.captures(), since=arrived.since)
+    cells = change.before.cells_of_servers(VISIT_STEPS, arrived.captures(), since="captured_at")
     known = change.before.read(VISIT_STEPS, cells).select(CAPTURED_DATABASE)
     visits = as_series(known.unionByName(arrived.cleaned(online_visits(arrived), CAPTURED_DATABASE)), DATABASE)
     steps = visits.withColumn("next_capture", F.lead("captured_at").over(over_time(DATABASE)))

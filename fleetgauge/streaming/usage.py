@@ -29,6 +29,7 @@ UPTIME_USAGE = StoredTable(
     TableSchema(f"{_READING}, server_start_time timestamp_ntz", [*INDEX, "server_start_time"]),
     "captured_at",
     by_server=True,
+    not_before="server_start_time",
 )
 LIFETIME_USAGE = StoredTable(
     "lifetime_usage",
