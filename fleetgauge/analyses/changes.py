@@ -9,27 +9,27 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.definitions import scripted_indexes
+from fleetgauge.catalog.definitions import named_statements
 from fleetgauge.functions.times import moment
-from fleetgauge.keys import DATABASE, INDEX, INDEX_NAME, NAMED_INDEX, TABLE
+from fleetgauge.keys import DATABASE, NAMED_INDEX, TABLE
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.operators.presence import first_present, unbroken
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.operators.series import over_time, versions
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import materialize
+from fleetgauge.sources.timeline import Timeline
 
 
-def _statements(exports: Exports) -> DataFrame:
-    """The condensed CREATE statements of all indexes, for the captures in which they have one."""
-    scripted = scripted_indexes(exports).select(*INDEX, *INDEX_NAME, "create_statement", "block", "seen")
-    return scripted.where("create_statement IS NOT NULL")
+def definition_history(exports: Exports) -> DataFrame:
+    """The ``statement_versions`` of all indexes in the exports."""
+    return statement_versions(named_statements(exports), exports.timeline)
 
 
-def definition_history(exports: Exports) -> DataFrame:
-    """The versions of each named index's CREATE statement. Captures without one do not end a version."""
-    by_name = first_present(_statements(exports).repartition(*NAMED_INDEX), NAMED_INDEX, "object_id", "index_id")
-    stretches = exports.timeline.dated(unbroken(by_name))
+def statement_versions(statements: DataFrame, timeline: Timeline) -> DataFrame:
+    """The versions of each named index's condensed CREATE statement. Captures without one do not end a version."""
+    by_name = first_present(statements.repartition(*NAMED_INDEX), NAMED_INDEX, "object_id", "index_id")
+    stretches = timeline.dated(unbroken(by_name))
     previous = F.lag("create_statement").over(over_time(NAMED_INDEX, "version_number")).alias("previous_statement")
     return versions(stretches, NAMED_INDEX, "first_seen", ["create_statement"], until="last_seen").select(
         *NAMED_INDEX, "version_number", "valid_from", "valid_to", "last_seen", previous, "create_statement"
@@ -38,7 +38,7 @@ def definition_history(exports: Exports) -> DataFrame:
 
 def rollback_plan(exports: Exports, point_in_time: datetime | str) -> DataFrame:
     """What to ``create``, ``drop`` or ``replace`` to bring each database's indexes back to a point in time."""
-    statements = materialize(exports.timeline.dated(_statements(exports)))
+    statements = materialize(exports.timeline.dated(named_statements(exports)))
     seen_by_then = F.filter("seen_at", lambda time: time <= moment(point_in_time))
     compared = statements.groupBy(DATABASE).agg(
         F.max(F.array_max(seen_by_then)).alias("capture_then"), F.max("last_seen").alias("capture_now")
@@ -67,7 +67,7 @@ def dropped_indexes(exports: Exports) -> DataFrame:
     tables = names.groupBy(TABLE).agg(F.max("name_seen").alias("table_seen"))
     databases = names.groupBy(DATABASE).agg(F.max("name_seen").alias("last_visit"))
     vanished = join_crowded(join_crowded(names, databases, DATABASE).where("name_seen < last_visit"), tables, TABLE)
-    newest = first_per(exports.timeline.dated(_statements(exports)), name, F.desc("last_seen"), "index_id")
+    newest = first_per(exports.timeline.dated(named_statements(exports)), name, F.desc("last_seen"), "index_id")
     return join_large(newest, vanished, name).select(
         *name,
         "schema_name",

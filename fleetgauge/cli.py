@@ -10,16 +10,17 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.history import loads, publishing, script_export
+from fleetgauge.history import change_log, loads, publishing, script_export
 from fleetgauge.history.nightly import run_collection
 from fleetgauge.history.tables import compact
 from fleetgauge.history.takeover import take_over_files, take_over_indexes
 from fleetgauge.plans import named_queries
 from fleetgauge.plans.stored import STORE_QUERIES, query_store
 from fleetgauge.session import build_session
-from fleetgauge.sources.exports import ExportError, Exports
-from fleetgauge.sources.ingest import ingest_csv, ingest_json, ingest_parquet
-from fleetgauge.sources.schemas import EXPORT_SCHEMAS
+from fleetgauge.sources import drift
+from fleetgauge.sources.exports import ExportError, Exports, refuse
+from fleetgauge.sources.ingest import ingest_csv, ingest_json, ingest_parquet, land_in_buckets
+from fleetgauge.sources.schemas import CAPTURED_TABLES, EXPORT_SCHEMAS
 from fleetgauge.sources.store import Store, StoreError
 from fleetgauge.streaming import feeds, files, histories, indexes, servers, usage
 
@@ -93,9 +94,17 @@ class Job(argparse.Namespace):
 
 def _ingest(job: Job) -> None:
     """Land CSV, JSON lines or Parquet files as an export table."""
+    if job.buckets is not None:
+        land_in_buckets(job.exports, job.buckets)
     INGESTERS[job.format](job.exports, job.table, job.source)
 
 
+def _check_exports(job: Job) -> None:
+    """Look for lost columns and required values on every day of the exports, without loading anything."""
+    refuse(drift.faults(job.exports.for_load(CAPTURED_TABLES), CAPTURED_TABLES), job.export_folder)
+    print("the exports are sound")
+
+
 def _nightly(job: Job) -> None:
     """Load all new captures into both histories."""
     run_time = job.run_time or datetime.now()
@@ -123,6 +132,11 @@ def _load_files(job: Job) -> None:
         loads.load_all_files(job.store, job.exports)
 
 
+def _log_changes(job: Job) -> None:
+    """Bring the log of index changes up to date. From the first call on, nightly and streamed loads keep it too."""
+    change_log.log_changes(job.store, job.exports)
+
+
 def _import_indexes(job: Job) -> None:
     """Take over servers' own index history tables, given as Parquet with a server_id column."""
     take_over_indexes(job.store, job.exports, job.spark.read.parquet(job.source))
@@ -168,9 +182,11 @@ def _compact(job: Job) -> None:
 
 
 def _unused_folders(job: Job) -> None:
-    """List the folders of a store that its newest versions no longer need."""
+    """List the folders of a store and of its published reports that their newest versions no longer need."""
     for folder in job.store.unused_folders(job.keep_versions):
         print(folder)
+    for folder in publishing.unused_editions(job.store, job.keep_versions):
+        print(folder)
 
 
 def _queries(_job: Job) -> None:
@@ -205,7 +221,9 @@ def _parser() -> argparse.ArgumentParser:
 
     folders = ["export_folder", "store_folder"]
     formats, tables = {"choices": INGESTERS}, {"choices": EXPORT_SCHEMAS}
-    command(_ingest, "format", "table", "source", "export_folder", format=formats, table=tables)
+    ingest = command(_ingest, "format", "table", "source", "export_folder", format=formats, table=tables)
+    ingest.add_argument("--buckets", type=int, help="for a new export folder: keep its catalogs in this many buckets")
+    command(_check_exports, "export_folder")
 
     nightly, load_indexes, load_files = (command(run, *folders) for run in (_nightly, _load_indexes, _load_files))
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="on the servers' clock; by default now")
@@ -216,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         choice.add_argument("--database", help="load only the databases of this name")
         choice.add_argument("--requests", action="store_true", help="load what the table load_requests names")
         load.add_argument("--server", type=int, help="with --database: load only on this server")
+    command(_log_changes, *folders)
     command(_import_indexes, "source", *folders)
     command(_import_files, "source", "store_folder")
 

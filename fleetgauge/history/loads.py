@@ -2,8 +2,8 @@
 
 Every load is one change of the store, in which the rows, their quarantine entries and the record of what is done
 appear together. A load skips what is recorded, so it can be repeated or offered the same capture again, and one
-that died is simply run again. Exports that lack a table or a column fail it before it writes. To load some captures
-only, pass ``exports.of_captures(...)``.
+that died is simply run again. If its captures lack a table, a column or a required value, it fails with an
+``ExportError`` and stores nothing. To load some captures only, pass ``exports.of_captures(...)``.
 """
 
 import logging
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.catalog import databases as catalog
 from fleetgauge.functions.times import moment
-from fleetgauge.history import records
+from fleetgauge.history import change_log, records
+from fleetgauge.history.latest import keep_latest_files
 from fleetgauge.history.publishing import loading
 from fleetgauge.history.tables import (
     FILE_HISTORY,
@@ -30,6 +31,7 @@ from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE, DATABASE
 from fleetgauge.operators.joins import broadcasts_for, join_large
 from fleetgauge.session import run_together
 from fleetgauge.sources.counts import Counts
+from fleetgauge.sources.drift import guarded
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import CAPTURED_TABLES
 from fleetgauge.sources.store import Change, Snapshot, Store, StoredTable
@@ -89,9 +91,9 @@ def backfill_indexes(store: Store, exports: Exports, steps: int = 1, exclude: Co
     """
     if steps < 1:
         raise ValueError(f"a backfill takes at least one step, not {steps}")
-    exports = exports.check(*INDEX_SOURCES)
+    exports = exports.for_load(INDEX_SOURCES)
     pending = pending_captures(store.snapshot(), exports, "index", exclude)
-    count, _, first, last = Counts.of(pending)
+    count, _, first, last, _ = Counts.of(pending)
     if not count:
         return
     steps = max(steps, broadcasts_for(count))
@@ -123,7 +125,7 @@ def pending_captures(
 
     A capture is held whole if a fleet load took it that excluded no more than ``exclude``.
     """
-    held = _in_span(snapshot, LOADED_CAPTURES, exports).where(F.col("history_name") == history_name)
+    held = _on_days(snapshot, LOADED_CAPTURES, exports).where(F.col("history_name") == history_name)
     if is_whole:
         left_out = F.array_except(F.coalesce("excluded", _folded([])), _folded(exclude))
         held = held.where(F.col("is_whole") & (F.size(left_out) == 0))
@@ -133,7 +135,7 @@ def pending_captures(
 def claim_visits(change: Change, exports: Exports, databases: DataFrame) -> DataFrame:
     """Record the index types of captured databases that are not loaded yet as done by this change, and return them."""
     loaded = (
-        _in_span(change.before, INDEX_VISITS, exports)
+        _on_days(change.before, INDEX_VISITS, exports)
         .groupBy(CAPTURED_DATABASE)
         .agg(F.flatten(F.collect_set("index_types")).alias("loaded_types"))
     )
@@ -147,94 +149,111 @@ def claim_visits(change: Change, exports: Exports, databases: DataFrame) -> Data
 
 def stage_indexes(change: Change, exports: Exports, select: Selection) -> None:
     """Upsert the ``index_types`` of some selected databases as part of a larger change."""
-    exports = exports.check(*INDEX_SOURCES).refreshed()
-    databases = select(exports)
-    run_together(
-        exports.spark,
-        lambda: _merge_indexes(change, exports.pin(databases.select(DATABASE)), databases),
+    exports = exports.for_load(INDEX_SOURCES).refreshed()
+    guarded(
+        exports,
+        INDEX_SOURCES,
+        lambda: _merge_indexes(change, exports, select(exports), may_be_few=True),
         lambda: _record_captures(change, exports, "index", is_whole=False),
     )
 
 
 def stage_files(change: Change, exports: Exports, select: Selection) -> None:
     """Append the files of some selected databases as part of a larger change."""
-    exports = _with_pending_files(change, exports.check(*FILE_SOURCES))
+    exports = _only_pending(change, exports.for_load(FILE_SOURCES), "file")
     change.create(FILE_HISTORY)
-    visits, _ = run_together(
-        exports.spark,
-        lambda: change.append(FILE_VISITS, exports.cleaned(_unvisited(change, exports, select), CAPTURED_DATABASE)),
-        lambda: _record_captures(change, exports, "file", is_whole=False),
-    )
-    if change.changed_cells(FILE_VISITS):
-        focused = exports.pin(visits.select(DATABASE)).focus(visits)
-        _append_files(change, focused, join_large(catalog.all_databases(focused), visits, CAPTURED_DATABASE, "semi"))
+
+    def append() -> None:
+        visits = change.append(FILE_VISITS, exports.cleaned(_unvisited(change, exports, select), CAPTURED_DATABASE))
+        if change.changed_cells(FILE_VISITS):
+            focused = _focused(exports, visits, may_be_few=True)
+            named = join_large(catalog.all_databases(focused), visits, CAPTURED_DATABASE, "semi")
+            _append_files(change, focused, named)
+
+    guarded(exports, FILE_SOURCES, append, lambda: _record_captures(change, exports, "file", is_whole=False))
 
 
 def stage_all_indexes(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
-    """The fleet's index load as part of a larger change."""
-    exports = exports.check(*INDEX_SOURCES).refreshed()
-    run_together(
-        exports.spark,
-        lambda: _merge_indexes(change, exports, catalog.online_user_databases(exports, exclude)),
-        lambda: _record_captures(change, exports, "index", exclude),
-    )
+    """The fleet's index load as part of a larger change. It also keeps the change log, if the store has one.
+
+    Offered all captures, it reads only the days of pending ones, and there only the databases that are pending.
+    """
+    offered = exports.for_load(INDEX_SOURCES)
+
+    def load() -> None:
+        pending = _only_pending(change, offered, "index", exclude)
+        databases, is_first = catalog.online_user_databases(pending, exclude), not change.before.has(INDEX_VISITS)
+        guarded(
+            pending,
+            INDEX_SOURCES,
+            lambda: _merge_indexes(change, pending, databases, may_be_few=not is_first),
+            lambda: _record_captures(change, pending, "index", exclude),
+        )
+
+    change.create(INDEX_HISTORY)
+    keep_log = [partial(change_log.stage_changes, change, offered)] if change_log.is_kept(change.after) else []
+    run_together(exports.spark, load, *keep_log)
 
 
 def stage_all_files(change: Change, exports: Exports) -> None:
     """The fleet's file load as part of a larger change. Offered all captures, it reads only the days of new ones."""
-    exports = _with_pending_files(change, exports.check(*FILE_SOURCES))
+    exports = _only_pending(change, exports.for_load(FILE_SOURCES), "file")
     change.create(FILE_HISTORY)
-    if exports.has_captures():
-        run_together(
-            exports.spark,
-            lambda: _append_files(change, exports, _unvisited(change, exports, catalog.online_databases)),
-            lambda: _record_captures(change, exports, "file"),
-        )
+    guarded(
+        exports,
+        FILE_SOURCES,
+        lambda: _append_files(change, exports, _unvisited(change, exports, catalog.online_databases)),
+        lambda: _record_captures(change, exports, "file"),
+    )
 
 
 def stage_fleet(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
-    """Both of the fleet's loads as part of a larger change. ``exclude`` leaves out only indexes."""
-    exports = exports.check(*CAPTURED_TABLES)
+    """Both of the fleet's loads as part of a larger change. ``exclude`` leaves out only rows of the index history."""
+    exports = exports.for_load(CAPTURED_TABLES)
     run_together(
         exports.spark, lambda: stage_all_indexes(change, exports, exclude), lambda: stage_all_files(change, exports)
     )
 
 
-def _merge_indexes(change: Change, exports: Exports, databases: DataFrame) -> None:
+def _merge_indexes(change: Change, exports: Exports, databases: DataFrame, may_be_few: bool) -> None:
     change.create(INDEX_HISTORY)
     visits = claim_visits(change, exports, databases)
-    if change.changed_cells(INDEX_VISITS):
-        focused = exports.focus(visits.select(CAPTURED_DATABASE))
-        run_together(
-            exports.spark,
-            lambda: change.upsert(INDEX_HISTORY, records.index_history(focused, visits), records.merge_history),
-            lambda: change.append(QUARANTINE, records.rejected_indexes(focused, visits)),
-        )
+    if not change.changed_cells(INDEX_VISITS):
+        return
+    focused = _focused(exports, visits, may_be_few)
+
+    def upsert() -> None:
+        # A capture outranks a server's own check of the same moment.
+        rows = records.index_history(focused.by_bucket(), visits).withColumn("precedence", F.lit(1))
+        change.upsert(INDEX_HISTORY, rows, records.merge_history, outline=exports.with_uptime(visits))
+
+    run_together(exports.spark, upsert, lambda: change.append(QUARANTINE, records.rejected_indexes(focused, visits)))
 
 
 def _append_files(change: Change, exports: Exports, databases: DataFrame) -> None:
-    accepted = records.file_history(exports, databases).withColumn("load_run", F.lit(change.after.version))
-    run_together(
-        exports.spark,
-        lambda: change.append(FILE_HISTORY, accepted),
-        lambda: change.append(QUARANTINE, records.rejected_files(exports, databases)),
-    )
+    judged = records.judged_files(exports, databases).withColumn("load_run", F.lit(change.after.version))
+    keep_latest_files(change, change.route(judged, FILE_HISTORY, QUARANTINE, F.col("null_columns").isNotNull()))
+
+
+def _focused(exports: Exports, visits: DataFrame, may_be_few: bool) -> Exports:
+    """Exports whose scans skip what some visits do not need. Looking for few ids takes a job, so it can be spared."""
+    return (exports.pin(visits.select(DATABASE)) if may_be_few else exports).focus(visits.select(CAPTURED_DATABASE))
 
 
-def _with_pending_files(change: Change, exports: Exports) -> Exports:
-    """Only the captures that no fleet load has taken into the file history."""
-    if not change.before.cells(LOADED_CAPTURES, exports.since, exports.until):
+def _only_pending(change: Change, exports: Exports, history_name: str, exclude: Collection[str] = ()) -> Exports:
+    """Only the captures that no fleet load has taken whole into a history."""
+    if not change.before.cells_on(LOADED_CAPTURES, exports.days):
         return exports.refreshed()
-    return exports.of_captures(pending_captures(change.before, exports, "file"))
+    return exports.of_captures(pending_captures(change.before, exports, history_name, exclude))
 
 
 def _unvisited(change: Change, exports: Exports, select: Selection) -> DataFrame:
     """The selected databases whose files no named load or import has brought."""
-    return join_large(select(exports), _in_span(change.before, FILE_VISITS, exports), CAPTURED_DATABASE, "anti")
+    return join_large(select(exports), _on_days(change.before, FILE_VISITS, exports), CAPTURED_DATABASE, "anti")
 
 
-def _in_span(snapshot: Snapshot, table: StoredTable, exports: Exports) -> DataFrame:
-    return snapshot.read(table, snapshot.cells(table, exports.since, exports.until))
+def _on_days(snapshot: Snapshot, table: StoredTable, exports: Exports) -> DataFrame:
+    return snapshot.read(table, snapshot.cells_on(table, exports.days))
 
 
 def _folded(names: Collection[str]) -> Column:

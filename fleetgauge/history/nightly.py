@@ -2,11 +2,13 @@
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import moment
+from fleetgauge.history import change_log
 from fleetgauge.history.loads import pending_captures, stage_fleet
 from fleetgauge.history.publishing import loading
 from fleetgauge.history.records import with_merge_action
@@ -20,17 +22,27 @@ from fleetgauge.sources.store import Change, Store
 def run_collection(
     spark: SparkSession, export_folder: str, store_folder: str, run_time: datetime | str, exclude: Collection[str] = ()
 ) -> DataFrame:
+    """Run ``collect`` on the exports and the store in two folders."""
+    return collect(Store(spark, store_folder), Exports(spark, export_folder), run_time, exclude)
+
+
+def collect(store: Store, exports: Exports, run_time: datetime | str, exclude: Collection[str] = ()) -> DataFrame:
     """Load every capture exported by ``run_time`` that is not loaded yet into both histories, in one change.
 
     Returns what the run did for each server, which is also kept in the store's ``collection_runs``. A run that
     finds nothing new changes nothing. ``exclude`` names databases whose indexes are left out; the first run
-    without one of them fills in its history.
+    without one of them fills in its history. A store that has a change log gets that brought up to date too. If the
+    pending captures are damaged on any day, the run fails with an ``ExportError`` and they all stay pending.
     """
-    exports = Exports(spark, export_folder).check(*CAPTURED_TABLES)
-    with loading(Store(spark, store_folder)) as change:
+    exports = exports.for_load(CAPTURED_TABLES)
+    with loading(store) as change:
         change.create(INDEX_HISTORY, FILE_HISTORY, COLLECTION_RUNS)
-        for_indexes, for_files = (pending_captures(change.before, exports, name, exclude) for name in ("index", "file"))
-        arrived = exports.of_captures(for_indexes.union(for_files).where(F.col("exported_at") <= moment(run_time)))
+        pending = [pending_captures(change.before, exports, name, exclude) for name in ("index", "file")]
+        if change_log.is_kept(change.before):
+            pending.append(change_log.unlogged_captures(change.before, exports))
+        # A capture that has lost its export time must not wait for ever, but reach the check for damage.
+        is_due = F.coalesce(F.col("exported_at") <= moment(run_time), F.lit(True))
+        arrived = exports.of_captures(reduce(DataFrame.union, pending).where(is_due))
         if not arrived.has_captures():
             return change.before.read(COLLECTION_RUNS).limit(0)
         stage_fleet(change, arrived, exclude)

@@ -1,32 +1,31 @@
 """Publishing the standing reports under stable SQL names, for readers without access to raw exports.
 
 Reports are published once. Every load then goes through ``loading``, which brings them up to date after its commit.
-A report's view names the files of one version of the store, so it shows the old or the new history and never a mix.
+A report's view names the files of one version, so it shows the old or the new history and never a mix. Temporary views
+compute their report when it is read. Lasting ones read ``editions``, of which a load rewrites only its own buckets.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from hashlib import sha1
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.history import reports
-from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LOADED_CAPTURES, set_up
-from fleetgauge.session import run_together
+from fleetgauge.history import editions, reports
+from fleetgauge.history.latest import latest_files, start_latest_files
+from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LOADED_CAPTURES
 from fleetgauge.sources.filesystem import Folder
-from fleetgauge.sources.store import Change, Snapshot, Store
+from fleetgauge.sources.store import Change, Snapshot, Store, StoredTable, StoreError
 
-# The SQL name of each report, with its function and the stored tables that this takes.
+# The SQL name of each report, with its function and the stored tables or views of the store that this takes.
 REPORTS = {
     "index_usage_with_totals": (reports.usage_with_totals, INDEX_HISTORY),
     "active_index_metrics": (reports.active_metrics, INDEX_HISTORY, LOADED_CAPTURES),
     "active_index_details": (reports.active_details, INDEX_HISTORY, LOADED_CAPTURES),
     "rarely_used_indexes": (reports.rarely_used, INDEX_HISTORY, LOADED_CAPTURES),
     "index_scripts": (reports.scripts, INDEX_HISTORY, LOADED_CAPTURES),
-    "current_file_sizes": (reports.file_sizes, FILE_HISTORY),
+    "current_file_sizes": (reports.file_sizes, latest_files),
 }
 
 # The session setting that names the store which the session's temporary views show.
@@ -36,10 +35,22 @@ _SESSION_STORE = "spark.fleetgauge.publishedStore"
 _PUBLICATIONS = "_publications"
 
 
+def read_source(snapshot: Snapshot, source: StoredTable | Callable[[Snapshot], DataFrame]) -> DataFrame:
+    """A stored table, or a view of the store."""
+    return snapshot.read(source) if isinstance(source, StoredTable) else source(snapshot)
+
+
 def standing_report(snapshot: Snapshot, name: str) -> DataFrame:
     """One of the reports over one version of a store."""
-    report, *tables = REPORTS[name]
-    return report(*map(snapshot.read, tables))
+    report, *sources = REPORTS[name]
+    return report(*(read_source(snapshot, source) for source in sources))
+
+
+def set_up(store: Store) -> None:
+    """Create the tables behind the reports if they are absent. Running this again keeps all data."""
+    with store.change() as change:
+        change.create(INDEX_HISTORY, FILE_HISTORY)
+        start_latest_files(change)
 
 
 def publish_in_session(store: Store) -> list[str]:
@@ -58,15 +69,23 @@ def publish_in_catalog(store: Store, database: str, report_folder: str) -> list[
 
     Readers then need rights on that folder only. The store remembers this, so the views follow the loads of any job.
     """
+    root = Folder(store.spark, store.path)
+    if Folder(store.spark, report_folder).uri == root.uri:
+        raise StoreError(f"the reports need a folder of their own, not {store.path}")
     set_up(store)
     _show_in_catalog(store.snapshot(), database, report_folder)
-    root = Folder(store.spark, store.path)
     if _publications(root).get(database) != report_folder:
         number = len(root.children(_PUBLICATIONS))
         root.write_text(f"{_PUBLICATIONS}/{number:04d}.json", json.dumps({database: report_folder}))
     return [f"{database}.{name}" for name in REPORTS]
 
 
+def unused_editions(store: Store, keep_versions: int = 7) -> list[str]:
+    """The folders of a store's published reports that none of their newest editions shows."""
+    report_folders = sorted(set(_publications(Folder(store.spark, store.path)).values()))
+    return [unused for folder in report_folders for unused in Store(store.spark, folder).unused_folders(keep_versions)]
+
+
 @contextmanager
 def loading(store: Store) -> Iterator[Change]:
     """A change of the histories that shows in the published reports once it is committed.
@@ -93,19 +112,15 @@ def _show_in_session(snapshot: Snapshot) -> None:
 
 
 def _show_in_catalog(snapshot: Snapshot, database: str, report_folder: str) -> None:
-    """Write the reports whose tables have changed, and then switch their views. A view's comment says what it shows."""
-    spark, outdated = snapshot.spark, {}
+    """Refresh the editions, and then switch the views that differ. A view's comment is a digest of its query."""
+    spark = snapshot.spark
+    shown = editions.refresh(Store(spark, report_folder), snapshot)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, (_, *tables) in REPORTS.items():
-        sources = [snapshot.path, report_folder, *(sorted(snapshot.folders(table)) for table in tables)]
-        view, edition = f"{_quoted(database)}.{name}", f"edition {sha1(json.dumps(sources).encode()).hexdigest()}"
+    for name in REPORTS:
+        view, query = f"{_quoted(database)}.{name}", editions.report_sql(shown, name)
+        edition = f"edition {sha1(query.encode()).hexdigest()}"
         if not (spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == edition):
-            outdated[name] = f"CREATE OR REPLACE VIEW {view} COMMENT '{edition}'"
-    folder = f"{report_folder}/{snapshot.version:08d}-{uuid4().hex[:12]}"
-    writes = [partial(standing_report(snapshot, name).write.parquet, f"{folder}/{name}") for name in outdated]
-    run_together(spark, *writes)
-    for name, create_view in outdated.items():
-        spark.sql(f"{create_view} AS SELECT * FROM parquet.{_quoted(f'{folder}/{name}')}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{edition}' AS {query}")
 
 
 def _quoted(identifier: str) -> str:

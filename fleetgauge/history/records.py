@@ -23,6 +23,7 @@ from fleetgauge.catalog.observations import (
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, QUARANTINE
 from fleetgauge.keys import CAPTURED_DATABASE, CAPTURED_FILE, CAPTURED_INDEX, CAPTURED_TABLE, DATABASE, INDEX_NAME
 from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.ranking import first_per
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import materialize
 
@@ -40,16 +41,20 @@ _FILE_RULES = ["file_name", "file_location"]
 def merge_history(rows: DataFrame) -> DataFrame:
     """Reduce index history rows to one per identity and uptime, whatever their order.
 
-    Counters run on within an uptime, so the last check overwrites them, even with a null or a lower value.
+    Counters run on within an uptime, so the last check overwrites them, even with a null or a lower value. Of checks
+    at the same moment, that with the greatest ``precedence`` counts, if the rows have such a column; null is 0.
     Checks add up, so no capture may be in two of the rows.
     """
-    return _fold(rows, _FROM_LAST_CHECK).selectExpr(*INDEX_HISTORY.schema.columns)
+    order = "struct(date_last_checked, zeroifnull(precedence))" if "precedence" in rows.columns else "date_last_checked"
+    return _fold(rows, _FROM_LAST_CHECK, order=order).selectExpr(*INDEX_HISTORY.schema.columns)
 
 
-def _fold(rows: DataFrame, overwritten: Sequence[str], *partitioning: str) -> DataFrame:
+def _fold(
+    rows: DataFrame, overwritten: Sequence[str], *partitioning: str, order: str = "date_last_checked"
+) -> DataFrame:
     folded = rows.groupBy(*partitioning, *HISTORY_KEY).agg(
         F.expr(f"min_by(struct({', '.join(_FROM_FIRST_CHECK)}), date_initially_checked) AS first"),
-        F.expr(f"max_by(struct({', '.join(overwritten)}), date_last_checked) AS last"),
+        F.expr(f"max_by(struct({', '.join(overwritten)}), {order}) AS last"),
         F.expr("int(sum(index_metrics_checks)) AS index_metrics_checks"),
         F.expr("min(date_initially_checked) AS date_initially_checked"),
         F.expr("max(date_last_checked) AS date_last_checked"),
@@ -81,6 +86,12 @@ def _checks(versions: DataFrame, exports: Exports) -> DataFrame:
     )
 
 
+def first_checks(exports: Exports) -> DataFrame:
+    """What each row of the fleet's ``index_history`` is described by, with the ``last_restored`` behind its hash."""
+    versions = exports.timeline.dated(identify(exports, fleet_visits(exports)), by_uptime=True)
+    return first_per(versions, HISTORY_KEY, "first_seen").select(*HISTORY_KEY, *_FROM_FIRST_CHECK, "last_restored")
+
+
 def unmeasured_index_history(exports: Exports, visits: DataFrame | None = None) -> DataFrame:
     """The ``index_history`` without sizes and usage, in whose place ``reading`` points to each row's last check."""
     versions = identify(exports, fleet_visits(exports) if visits is None else visits)
@@ -114,6 +125,19 @@ def file_history(exports: Exports, databases: DataFrame | None = None) -> DataFr
     return measured(files.dropna(subset=_FILE_RULES)).select(FILE_METRICS)
 
 
+def judged_files(exports: Exports, databases: DataFrame) -> DataFrame:
+    """The ``file_history`` and the ``rejected_files`` together, in one scan. Only the latter have ``null_columns``."""
+    reasons = F.nullif(null_columns(_FILE_RULES), F.lit(""))
+    return measured(located_files(exports, databases)).withColumns(
+        {
+            "null_columns": reasons,
+            "history_name": F.when(reasons.isNotNull(), "file"),
+            "captured_at": F.when(reasons.isNotNull(), F.col("capture_date")),
+            **dict.fromkeys(["object_id", "index_id"], F.lit(None)),
+        }
+    )
+
+
 def null_columns(required: Sequence[str]) -> Column:
     """The required columns that are null in a row, separated by commas; empty if the row is fine."""
     return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in required))

@@ -19,6 +19,9 @@ from fleetgauge.operators.ranking import first_per
 from fleetgauge.sources.exports import newest_captures
 from fleetgauge.sources.schemas import USER_COUNTERS, USER_TIMES
 
+# An index that no capture has seen for this many days has probably been dropped, and gets no script.
+FRESH_DAYS = 5
+
 _NAMES = ["database_name", *INDEX_NAME]
 _CHECKED = ["date_initially_checked", "date_last_checked"]
 _AUDIT = ["index_metrics_checks", *_CHECKED, "server_start_time"]
@@ -68,15 +71,20 @@ def rarely_used(history: DataFrame, captures: DataFrame, share: Decimal = RARE_R
 
 
 def scripts(
-    history: DataFrame, captures: DataFrame, as_of: datetime | str | None = None, fresh_days: float = 5
+    history: DataFrame, captures: DataFrame, as_of: datetime | str | None = None, fresh_days: float = FRESH_DAYS
 ) -> DataFrame:
     """The newest statements of each active index seen within ``fresh_days`` of ``as_of``, or of the last capture."""
     now = moment(as_of) if as_of else captures.agg(F.max("captured_at")).scalar()
-    is_fresh = F.col("date_last_checked") > now - days(fresh_days)
-    scripted = history.where(is_enabled() & is_fresh & F.col("create_statement").isNotNull())
+    fresh = history.where(F.col("date_last_checked") > now - days(fresh_days))
+    return dated_scripts(fresh, captures).drop("date_last_checked")
+
+
+def dated_scripts(history: DataFrame, captures: DataFrame) -> DataFrame:
+    """The newest statements of each active index, however old, with their ``date_last_checked``."""
+    scripted = history.where(is_enabled() & F.col("create_statement").isNotNull())
     named_index = ["server_id", *_NAMES, "index_type"]
     newest = first_per(in_current_uptime(scripted, captures), named_index, F.desc("date_last_checked"), "index_hash")
-    return newest.select(*named_index, "create_statement", "drop_statement")
+    return newest.select(*named_index, "create_statement", "drop_statement", "date_last_checked")
 
 
 def file_sizes(file_history: DataFrame) -> DataFrame:

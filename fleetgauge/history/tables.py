@@ -1,9 +1,11 @@
 """The tables of a history store."""
 
+from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple, Self
 
 from fleetgauge.catalog.observations import FLAGS
-from fleetgauge.keys import FILE
+from fleetgauge.keys import FILE, INDEX, INDEX_NAME
 from fleetgauge.session import run_together
 from fleetgauge.sources.schemas import (
     EXPORT_SCHEMAS,
@@ -17,7 +19,8 @@ from fleetgauge.sources.schemas import (
 from fleetgauge.sources.store import Store, StoredTable
 
 # One row per index identity and uptime. A row that captures keep confirming moves on to the newest week and one
-# that they no longer see stays behind, so a nightly upsert leaves the bulk of the history alone.
+# that they no longer see stays behind, so a nightly upsert leaves the bulk of the history alone. No row was checked
+# before its server started, so weeks before that are not even opened.
 INDEX_HISTORY = StoredTable(
     "index_history",
     TableSchema(
@@ -33,6 +36,7 @@ INDEX_HISTORY = StoredTable(
     ),
     "date_last_checked",
     by_server=True,
+    not_before="server_start_time",
 )
 
 # One row per file and capture, never changed. ``load_run`` is the version of the store that added it.
@@ -49,6 +53,10 @@ FILE_HISTORY = StoredTable(
     "capture_date",
 )
 
+# The newest history row of each file, kept by the same commits, so that current sizes cost the same however long the
+# history is.
+LATEST_FILES = StoredTable("latest_files", TableSchema(FILE_HISTORY.schema.definition, FILE), by_server=True)
+
 # The captures that each history holds: for all of their databases but the ``excluded`` names (``is_whole``), or only
 # for named ones.
 LOADED_CAPTURES = StoredTable(
@@ -113,15 +121,42 @@ COLLECTION_RUNS = StoredTable(
     "run_time",
 )
 
+# The captures that the change log holds.
+LOGGED_CAPTURES = StoredTable(
+    "logged_captures",
+    TableSchema("server_id bigint, captured_at timestamp_ntz, server_start_time timestamp_ntz"),
+    "captured_at",
+    by_server=True,
+)
 
-def set_up(store: Store) -> None:
-    """Create both histories if they are absent. Running this again keeps all data."""
-    with store.change() as change:
-        change.create(INDEX_HISTORY, FILE_HISTORY)
+
+class ChangeLog(NamedTuple):
+    """The append-only ``entries`` of one kind of change, and the ``heads``: each index's newest entry, for loads."""
+
+    entries: StoredTable
+    heads: StoredTable
+
+    @classmethod
+    def of(cls, name: str, state: Mapping[str, str]) -> Self:
+        """The tables for a state with these fields and types."""
+        kind = f"struct<{','.join(f'{field}:{data_type}' for field, data_type in state.items())}>"
+        head = f"{each(INDEX, 'bigint')}, captured_at timestamp_ntz, after {kind}"
+        entry = TableSchema(f"{head}, previous_capture timestamp_ntz, before {kind}")
+        return cls(
+            StoredTable(f"{name}_log", entry, "captured_at", by_server=True),
+            StoredTable(f"{name}_heads", TableSchema(head, INDEX), by_server=True),
+        )
+
+
+# Counters change nightly and definitions seldom, so they are logged apart and no statement is stored for a counter.
+DEFINITION = [*INDEX_NAME, "create_statement"]
+DEFINITION_LOG = ChangeLog.of("definition", dict.fromkeys(DEFINITION, "string"))
+COUNTER_LOG = ChangeLog.of("counter", dict.fromkeys(USER_COUNTERS, "bigint"))
 
 
 def compact(store: Store) -> None:
     """Merge the small files that frequent loads leave behind. No row changes, and tidy weeks are not rewritten."""
     growing = [INDEX_HISTORY, FILE_HISTORY, LOADED_CAPTURES, INDEX_VISITS, FILE_VISITS, QUARANTINE, COLLECTION_RUNS]
+    growing += [LOGGED_CAPTURES, DEFINITION_LOG.entries, COUNTER_LOG.entries]
     with store.change() as change:
         run_together(store.spark, *(partial(change.compact, table) for table in growing))

@@ -1,7 +1,7 @@
 """Taking over the history tables that servers have kept on their own.
 
 Such tables have the histories' columns under other names. File rows can be stored as they are. Index rows come with
-digests that mean nothing here, so they are given the identity that a load would have given them: then new captures
+digests that mean nothing here, so they take the identity of the captured index that they describe: then new captures
 continue them and totals reach back.
 """
 
@@ -10,14 +10,11 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.catalog.databases import with_last_restore
-from fleetgauge.catalog.definitions import scripted_indexes
-from fleetgauge.functions.indexes import index_hash
-from fleetgauge.functions.statements import drop_statement
-from fleetgauge.functions.times import to_microsecond_text
+from fleetgauge.catalog.observations import STATEMENTS
+from fleetgauge.history.latest import keep_latest_files
 from fleetgauge.history.loads import INDEX_SOURCES
 from fleetgauge.history.publishing import loading
-from fleetgauge.history.records import FILE_METRICS, merge_history, null_columns
+from fleetgauge.history.records import FILE_METRICS, HISTORY_KEY, first_checks, merge_history, null_columns
 from fleetgauge.history.tables import (
     FILE_HISTORY,
     FILE_VISITS,
@@ -27,7 +24,7 @@ from fleetgauge.history.tables import (
     REJECTED_IMPORTS,
 )
 from fleetgauge.keys import DATABASE, INDEX_NAME
-from fleetgauge.operators.joins import join_crowded, join_large, not_among
+from fleetgauge.operators.joins import join_large, not_among
 from fleetgauge.operators.ranking import first_per, without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import ExportError, Exports
@@ -50,10 +47,15 @@ EXPORTED_DIGEST = "legacy_hash"
 ROW_NUMBER_NAMES = ["ID", "row_id"]
 
 # How a server's own statements write these characters of column names.
-XML_ESCAPES = {"&lt;": "<", "&gt;": ">", "&#x0D;": "", "&amp;": "&"}
+XML_ESCAPES = {"&lt;": "<", "&gt;": ">", "&#x0D;": ""}
 
-_NAMED_DATABASE = [*DATABASE, "database_name"]
-_NAMED_INDEX = [*DATABASE, *INDEX_NAME, "index_id"]
+# A CREATE statement in four parts: up to its table, its first column list, any list of included columns, and the rest.
+_NAME = r"\[(?:[^\]]++|\]\])*+\]"
+_COLUMN = rf"{_NAME}(?: ASC| DESC)?"
+_LIST = rf"\(((?:{_COLUMN}(?:, )?)++)\)"
+_STATEMENT_PARTS = rf"(?s)\A(.*? INDEX {_NAME} ON {_NAME}\.{_NAME}) {_LIST} (?:INCLUDE {_LIST})?(.*)"
+
+_DESCRIPTION = [*DATABASE, "database_name", *INDEX_NAME, "index_id", "index_type", "partition_number"]
 
 
 def take_over_indexes(store: Store, exports: Exports, server_tables: DataFrame) -> None:
@@ -86,10 +88,12 @@ def take_over_files(store: Store, server_tables: DataFrame) -> None:
         whole = checked.where("null_columns = ''")
         stored = change.before.read(FILE_HISTORY, change.before.cells_of(FILE_HISTORY, whole))
         new = join_large(without_copies(whole, schema.key), stored, schema.key, "anti")
-        visits = change.append(FILE_HISTORY, new).selectExpr(*DATABASE, "capture_date AS captured_at").distinct()
+        appended = change.append(FILE_HISTORY, new)
+        visits = appended.selectExpr(*DATABASE, "capture_date AS captured_at").distinct()
         run_together(
             store.spark,
             lambda: change.append(FILE_VISITS, visits),
+            lambda: keep_latest_files(change, appended),
             lambda: _reject(change, REJECTED_FILE_IMPORTS, checked, FILE_METRICS),
         )
 
@@ -106,13 +110,24 @@ def conform(server_tables: DataFrame, schema: TableSchema, *more: Column) -> Dat
 
 
 def rekey(rows: DataFrame, exports: Exports) -> DataFrame:
-    """Give conformed rows their ``index_hash``, which several of them may turn out to share.
+    """Give conformed rows, each with its ``own_row`` and ``own_number``, an ``index_hash``, which several may share.
 
-    Rows from before a restore that predates all captures keep the server's digest as their generation.
+    A row with a digest takes the hash and the statements of a captured index with the same ids, names, type, partition
+    and wording whose database was not restored after the row's last check; of several, the last restored. Any other
+    row stands alone, under its server's id and its own digest or number.
     """
-    respelled = _with_captured_spelling(_with_last_restore(rows, exports), rows, exports)
-    generation = F.coalesce(to_microsecond_text(F.col("last_restored")), "index_hash")
-    return respelled.withColumns({"index_hash": index_hash(generation), "drop_statement": drop_statement()})
+    described = F.struct(*_DESCRIPTION, _wording(F.col("create_statement")).alias("wording")).alias("described")
+    identity = F.struct("last_restored", "index_hash", *STATEMENTS).alias("identity")
+    captured = first_checks(exports).groupBy(described).agg(F.collect_set(identity).alias("identities"))
+    by_then = F.expr("array_max(filter(identities, identity -> identity.last_restored <= date_last_checked))")
+    match, own = F.col("match"), F.coalesce(F.lower("index_hash"), F.col("own_number").cast("string"), "own_row")
+    return (
+        join_large(rows.select("*", described), captured, ["described"], "left")
+        .withColumn("match", F.when(F.col("index_hash").isNotNull(), by_then))
+        .withColumns({name: F.when(match.isNull(), F.col(name)).otherwise(match[name]) for name in STATEMENTS})
+        .withColumn("index_hash", F.coalesce(match["index_hash"], F.concat_ws(":", "server_id", own)))
+        .select(rows.columns)
+    )
 
 
 def _merge_own_rows(change: Change, exports: Exports, rows: DataFrame) -> None:
@@ -127,7 +142,7 @@ def _merge_own_rows(change: Change, exports: Exports, rows: DataFrame) -> None:
     rekeyed = rekey(fresh, exports.refreshed().focus(fresh.select("server_id").distinct()))
     rekeyed = materialize(rekeyed.withColumn("index_hash", F.coalesce("given", "index_hash")))
     checks = F.col("index_metrics_checks")
-    added = merge_history(rekeyed.withColumn("index_metrics_checks", checks - F.zeroifnull("checks_imported")))
+    added = _combined(rekeyed.withColumn("index_metrics_checks", checks - F.zeroifnull("checks_imported")))
     entries = rekeyed.withColumn("checks_imported", checks).select(IMPORTED_ROWS.schema.columns)
     run_together(
         exports.spark,
@@ -136,18 +151,32 @@ def _merge_own_rows(change: Change, exports: Exports, rows: DataFrame) -> None:
     )
 
 
+def _combined(rows: DataFrame) -> DataFrame:
+    """One row per identity and uptime: the last checked or else the last added, with the checks of them all.
+
+    It yields to a capture of the same moment.
+    """
+    together = Window.partitionBy(*HISTORY_KEY)
+    totals = {
+        "index_metrics_checks": F.sum("index_metrics_checks").over(together).cast("int"),
+        "date_initially_checked": F.min("date_initially_checked").over(together),
+    }
+    last = first_per(rows.withColumns(totals), HISTORY_KEY, F.desc("date_last_checked"), F.desc("own_number"))
+    return last.select(*INDEX_HISTORY.schema.columns, F.lit(-1).alias("precedence"))
+
+
 def _latest_import(entries: DataFrame) -> DataFrame:
     return first_per(entries, ["own_row"], F.desc("checks_imported"))
 
 
 def _own_row() -> Column:
-    """What tells a server's row from its others in all states of its table.
+    """What tells a server's row from its others in all states of its table: its number, if that was exported.
 
     The server merges on its digest and its start time. Without a digest, it adds a new row at every check.
     """
-    unmerged = F.struct("own_number", *_NAMED_INDEX, "partition_number", "date_initially_checked")
-    key = ["server_id", "index_hash", "server_start_time", "create_statement"]
-    return F.sha1(F.to_json(F.struct(*key, F.when(F.col("index_hash").isNull(), unmerged))))
+    unmerged = F.when(F.col("index_hash").isNull(), F.struct(*_DESCRIPTION, "date_initially_checked"))
+    content = F.struct("index_hash", "server_start_time", "create_statement", unmerged)
+    return F.sha1(F.to_json(F.struct("server_id", "own_number", F.when(F.col("own_number").isNull(), content))))
 
 
 def _reject(change: Change, table: StoredTable, checked: DataFrame, content: list[str]) -> None:
@@ -171,48 +200,16 @@ def _folded(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _with_last_restore(rows: DataFrame, exports: Exports) -> DataFrame:
-    """Add the database's ``last_restored`` as of each row's last check, from the captures around that check."""
-    check = [*_NAMED_DATABASE, "date_last_checked"]
-    captured = with_last_restore(exports.complete("server_databases"), exports)
-    timeline = (
-        captured.withColumnRenamed("captured_at", "date_last_checked")
-        .select(*check, "last_restored")
-        .unionByName(rows.select(check), allowMissingColumns=True)
-        .groupBy(check)
-        .agg(F.max("last_restored").alias("last_restored"))
-    )
-    database, known = Window.partitionBy(_NAMED_DATABASE), F.last("last_restored", ignorenulls=True)
-    earlier = known.over(database.orderBy("date_last_checked"))
-    later = known.over(database.orderBy(F.desc("date_last_checked")))
-    as_of = F.when(later <= F.col("date_last_checked"), later).otherwise(earlier).alias("last_restored")
-    return join_crowded(rows, timeline.select(*check, as_of), check, "left")
-
-
 def _wording(statement: Column) -> Column:
     """What is left of a CREATE statement without the ways in which a server's own spelling differs.
 
-    Servers escape column names for XML, lose characters outside ASCII, leave apostrophes single and list columns
-    in catalog order.
+    Servers escape column names for XML, turn characters outside ASCII into question marks, leave apostrophes single
+    and list columns in catalog order.
     """
-    for escaped, plain in XML_ESCAPES.items():
-        statement = F.replace(statement, F.lit(escaped), F.lit(plain))
-    return F.sort_array(F.split(F.regexp_replace(statement, r"[^ -~]|[?']", ""), r", |[()]"))
-
-
-def _with_captured_spelling(rows: DataFrame, source: DataFrame, exports: Exports) -> DataFrame:
-    """Replace statements by the captured ones of the same wording, pairing them one to one, equal text first."""
-    wording = _wording(F.col("create_statement"))
-    own = source.groupBy(*_NAMED_INDEX, "create_statement").agg(F.max("date_last_checked").alias("last_checked"))
-    captured = (
-        exports.timeline.dated(scripted_indexes(exports))
-        .groupBy(*_NAMED_INDEX, "create_statement")
-        .agg(F.min("first_seen").alias("first_captured"))
-        .select(*_NAMED_INDEX, wording.alias("wording"), F.col("create_statement").alias("spelling"), "first_captured")
-    )
-    pairs = join_large(own.withColumn("wording", wording), materialize(captured), [*_NAMED_INDEX, "wording"])
-    differs = F.col("create_statement") != F.col("spelling")
-    pairs = first_per(pairs, [*_NAMED_INDEX, "spelling"], differs, F.desc("last_checked"), "create_statement")
-    pairs = first_per(pairs, [*_NAMED_INDEX, "create_statement"], differs, "first_captured", "spelling")
-    matched = join_large(rows, pairs, [*_NAMED_INDEX, "create_statement"], "left")
-    return matched.withColumn("create_statement", F.coalesce("spelling", "create_statement"))
+    plain = F.regexp_replace(F.translate(statement, "'\r\n", ""), "&(?:amp;)++", "&")
+    for escaped, character in XML_ESCAPES.items():
+        plain = F.replace(plain, F.lit(escaped), F.lit(character))
+    plain = F.regexp_replace(plain, r"[^\x00-\x7F]", "?")
+    head, *lists, tail = (F.regexp_extract(plain, _STATEMENT_PARTS, part) for part in (1, 2, 3, 4))
+    in_order = [F.array_join(F.sort_array(F.regexp_extract_all(columns, F.lit(_COLUMN), 0)), ", ") for columns in lists]
+    return F.when(head != "", F.concat_ws("\n", head, *in_order, tail)).otherwise(plain)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,17 @@ from pyspark.sql import functions as F
 from fleetgauge.catalog.databases import online_databases, online_user_databases
 from fleetgauge.functions.times import days, moment
 from fleetgauge.history import loads, records
+from fleetgauge.history.change_log import log_changes
 from fleetgauge.history.nightly import run_collection
 from fleetgauge.history.tables import COLLECTION_RUNS, FILE_HISTORY, INDEX_HISTORY, QUARANTINE, compact
 from fleetgauge.history.takeover import take_over_indexes
-from fleetgauge.keys import DATABASE
+from fleetgauge.keys import CAPTURE, DATABASE
 from fleetgauge.operators.joins import join_large
+from fleetgauge.plans.changes import ROLLBACK_POINT
+from fleetgauge.plans.stored import query_store
+from fleetgauge.session import run_together
 from fleetgauge.sources.exports import Exports
+from fleetgauge.sources.ingest import ingest_parquet, land_in_buckets
 from fleetgauge.sources.scratch import scratch_folder
 from fleetgauge.sources.store import Store, scratch_store
 from fleetgauge.streaming.feeds import catch_up, read_feed
@@ -22,6 +28,7 @@ from fleetgauge.streaming.histories import index_history_writer
 
 # Example values for the trial runs, which suit the sample fleets.
 SECOND_RUN_FROM = "2024-03-04 00:00:00"
+SECOND_LOG_FROM = "2024-02-19 00:00:00"
 RUN_TIMES = ("2024-03-09 06:00:00", "2024-03-10 06:00:00", "2024-03-11 06:00:00")
 EXCLUDED_AT_FIRST = ("quorvekworks", "ULMDEXOSKMARKET")
 
@@ -78,6 +85,57 @@ def compact_file_history(
     return store.read(FILE_HISTORY)
 
 
+def stored_file_sizes(
+    spark: SparkSession, folder: str, cutoff: datetime | str = SECOND_RUN_FROM, overlap_days: float = 3
+) -> DataFrame:
+    """The current file sizes after two overlapping loads, from the table of newest rows that the loads keep."""
+    store = _load_in_two_runs(loads.load_all_files, Exports(spark, folder), cutoff, overlap_days)
+    return query_store(store.snapshot(), "current_file_sizes")
+
+
+def file_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each capture's files one pass of the file load sent to the history, and how many to quarantine."""
+    store = scratch_store(spark)
+    loads.load_all_files(store, Exports(spark, folder))
+    accepted = store.read(FILE_HISTORY).selectExpr("server_id", "capture_date AS captured_at", "true AS is_accepted")
+    outcomes = accepted.union(store.read(QUARANTINE).selectExpr(*CAPTURE, "false")).groupBy(CAPTURE)
+    return outcomes.agg(
+        F.count_if("is_accepted").alias("rows_appended"), F.count_if(~F.col("is_accepted")).alias("rows_quarantined")
+    )
+
+
+def load_bucketed_exports(
+    spark: SparkSession, folder: str, cutoff: datetime | str = RUN_TIMES[0], buckets: int | None = None
+) -> DataFrame:
+    """The index history from exports landed by day and bucket: a backfill, then the last nights' deliveries."""
+    source, landed = Exports(spark, folder), Exports(spark, scratch_folder(spark, "landing"))
+    land_in_buckets(landed, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    run_together(spark, *(partial(ingest_parquet, landed, table, source.path(table)) for table in loads.INDEX_SOURCES))
+    return _load_in_two_runs(loads.load_all_indexes, landed, cutoff, overlap_days=0).read(INDEX_HISTORY)
+
+
+def index_change_log(spark: SparkSession, folder: str, cutoff: datetime | str = SECOND_LOG_FROM) -> DataFrame:
+    """The stretches in which each index kept its name, statement and counters, from a log that two runs filled."""
+    return _from_log(spark, folder, cutoff, "index_change_log")
+
+
+def logged_usage_trend(spark: SparkSession, folder: str, cutoff: datetime | str = SECOND_LOG_FROM) -> DataFrame:
+    """Each index's reads and writes from capture to capture, from the change log alone."""
+    return _from_log(spark, folder, cutoff, "index_usage_trend")
+
+
+def logged_definition_history(spark: SparkSession, folder: str, cutoff: datetime | str = SECOND_LOG_FROM) -> DataFrame:
+    """Every version of each named index's definition, from the change log alone."""
+    return _from_log(spark, folder, cutoff, "index_definition_history")
+
+
+def indexes_as_of(spark: SparkSession, folder: str, point_in_time: datetime | str = ROLLBACK_POINT) -> DataFrame:
+    """All indexes with their statements and counters as they were at a point in time, from the change log alone."""
+    store = scratch_store(spark)
+    log_changes(store, Exports(spark, folder))
+    return query_store(store.snapshot(), "indexes_as_of", point_in_time=point_in_time)
+
+
 def nightly_collection_run(
     spark: SparkSession, folder: str, run_times: Sequence[datetime | str] = RUN_TIMES
 ) -> DataFrame:
@@ -124,6 +182,10 @@ def quarantine_history_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(QUARANTINE)
 
 
+def _from_log(spark: SparkSession, folder: str, cutoff: datetime | str, query: str) -> DataFrame:
+    return query_store(_load_in_two_runs(log_changes, Exports(spark, folder), cutoff, overlap_days=3).snapshot(), query)
+
+
 def _load_in_two_runs(
     load: Callable[[Store, Exports], None], exports: Exports, cutoff: datetime | str, overlap_days: float
 ) -> Store:

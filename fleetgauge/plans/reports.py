@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.history import loads, reports
 from fleetgauge.history.nightly import run_collection
-from fleetgauge.history.publishing import loading, publish_in_session
+from fleetgauge.history.publishing import loading, publish_in_catalog, publish_in_session
 from fleetgauge.history.records import file_history, index_history, unmeasured_index_history, unsized_index_history
 from fleetgauge.history.script_export import export_scripts
 from fleetgauge.plans.loads import RUN_TIMES
@@ -85,13 +86,29 @@ def reports_follow_loads(
     return reduce(DataFrame.union, readings + [_reading(spark, name, len(run_times) + 1) for name in names])
 
 
-def _reading(spark: SparkSession, report: str, load_number: int) -> DataFrame:
+def refresh_published_reports(spark: SparkSession, folder: str, buckets: int = 4) -> DataFrame:
+    """What reports in the catalog show after a backfill, and after the last delivery has refreshed its own buckets."""
+    store, exports, editions = scratch_store(spark, buckets), Exports(spark, folder), scratch_folder(spark, "reports")
+    database = f"trial_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_folder(spark, 'database')}'")
+    views, readings = publish_in_catalog(store, database, editions), []
+    announced = exports.raw("server_info")
+    earlier = announced.where(F.col("exported_at") < announced.agg(F.max("exported_at")).scalar())
+    for load_number, offered in enumerate([exports.of_captures(earlier), exports], start=1):
+        with loading(store) as change:
+            loads.stage_fleet(change, offered)
+        readings += [_reading(spark, view, load_number) for view in views]
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return reduce(DataFrame.union, readings)
+
+
+def _reading(spark: SparkSession, view: str, load_number: int) -> DataFrame:
     """A report's rows per server as its view shows them now. Stored files never change, so this can be read later."""
-    times = {"date_last_checked", "capture_date"}.intersection(spark.table(report).columns)
-    newest = f"max({times.pop()})" if times else "NULL"
+    times = {"date_last_checked", "capture_date"}.intersection(spark.table(view).columns)
+    report, newest = view.rpartition(".")[2], f"max({times.pop()})" if times else "NULL"
     return spark.sql(
         f"""SELECT {load_number} AS load_number, '{report}' AS report_name, server_id, count(*) AS report_rows,
-        CAST({newest} AS timestamp_ntz) AS newest_capture FROM {report} GROUP BY server_id"""
+        CAST({newest} AS timestamp_ntz) AS newest_capture FROM {view} GROUP BY server_id"""
     )
 
 

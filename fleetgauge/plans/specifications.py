@@ -24,12 +24,15 @@ def specification(name: str, **stand_ins: str) -> str:
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
 
 
-def _report_reach(load_number: int, exported_by: str) -> str:
-    loaded = f"SELECT DISTINCT * FROM server_info WHERE exported_at <= TIMESTAMP '{exported_by}'"
-    return f"SELECT {load_number} AS load_number, * FROM ({specification('report_reach', complete_captures=loaded)})"
+def _report_readings(*loaded_by_then: str) -> str:
+    """What the reports show after each load, given for each a condition on the ``exported_at`` of what is loaded."""
+    loaded = [f"SELECT DISTINCT * FROM server_info WHERE exported_at {condition}" for condition in loaded_by_then]
+    reach = [specification("report_reach", complete_captures=captures) for captures in loaded]
+    return "\nUNION ALL\n".join(f"SELECT {n} AS load_number, * FROM ({sql})" for n, sql in enumerate(reach, start=1))
 
 
 # What the reports show once the captures that were exported by two mornings, and then all, are loaded.
-REPORT_READINGS_SQL = "\nUNION ALL\n".join(
-    [_report_reach(1, "2024-03-09 06:00:00"), _report_reach(2, "2024-03-10 06:00:00"), _report_reach(3, "infinity")]
-)
+REPORT_READINGS_SQL = _report_readings("<= '2024-03-09 06:00:00'", "<= '2024-03-10 06:00:00'", "IS NOT NULL")
+
+# The same before and after the last delivery.
+LAST_DELIVERY_READINGS_SQL = _report_readings("< (SELECT max(exported_at) FROM server_info)", "IS NOT NULL")

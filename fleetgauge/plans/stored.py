@@ -1,16 +1,20 @@
 """The queries that need only a store, and so still answer after the raw exports have been cleared away."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.analyses import capacity, lifetimes, storage
+from fleetgauge.analyses import capacity, changes, lifetimes, storage, usage
 from fleetgauge.functions.selectors import DEFAULT_TYPES
-from fleetgauge.history.publishing import REPORTS
+from fleetgauge.history import change_log
+from fleetgauge.history.latest import latest_files
+from fleetgauge.history.publishing import REPORTS, read_source
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, INDEX_VISITS, LOADED_CAPTURES
 from fleetgauge.keys import DATABASE
 from fleetgauge.operators.joins import join_crowded
 from fleetgauge.sources.exports import in_newest_capture
-from fleetgauge.sources.store import Snapshot, StoredTable
+from fleetgauge.sources.store import Snapshot, StoreError
 
 
 def _current_rollup(files: DataFrame, captures: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def _fleet_loads(snapshot: Snapshot, history_name: str) -> DataFrame:
 
 def _file_looks(snapshot: Snapshot) -> DataFrame:
     """The captures in which loads last looked for each database's files, whether or not they found any."""
-    found = snapshot.read(FILE_HISTORY).groupBy(DATABASE).agg(F.max("capture_date").alias("captured_at"))
+    found = latest_files(snapshot).groupBy(DATABASE).agg(F.max("capture_date").alias("captured_at"))
     looks = join_crowded(found, _fleet_loads(snapshot, "file"), ["server_id"], "left")
     return looks.select(*DATABASE, F.greatest("captured_at", "fleet_capture").alias("captured_at"))
 
@@ -44,12 +48,34 @@ def _index_looks(snapshot: Snapshot) -> DataFrame:
     return looks.select(*DATABASE, "index_type", newest)
 
 
+def _with_log(snapshot: Snapshot) -> Snapshot:
+    if not change_log.is_kept(snapshot):
+        raise StoreError(f"{snapshot.path} has no change log; start one with log-changes")
+    return snapshot
+
+
+def _logged_trend(snapshot: Snapshot) -> DataFrame:
+    return usage.trend(usage.intervals(change_log.counter_readings(snapshot)))
+
+
+def _logged_definitions(snapshot: Snapshot) -> DataFrame:
+    return changes.statement_versions(*change_log.statements(snapshot))
+
+
+def _logged_indexes(snapshot: Snapshot, point_in_time: datetime | str = datetime.max) -> DataFrame:
+    return change_log.indexes_as_of(snapshot, point_in_time)
+
+
 # Each query's function, and the stored tables or views of the store that this takes.
 STORE_QUERIES = {
     **REPORTS,
     "index_usage_by_uptime": (lifetimes.usage_by_uptime, INDEX_HISTORY),
     "lifetime_rarely_used_indexes": (lifetimes.rarely_used, INDEX_HISTORY, _index_looks),
     "stored_index_definitions": (lifetimes.definitions, INDEX_HISTORY, _index_looks),
+    "index_change_log": (change_log.stretches, _with_log),
+    "index_usage_trend": (_logged_trend, _with_log),
+    "index_definition_history": (_logged_definitions, _with_log),
+    "indexes_as_of": (_logged_indexes, _with_log),
     "file_growth_history": (storage.growth_history, FILE_HISTORY),
     "file_growth_by_month": (storage.growth_by_month, FILE_HISTORY),
     "file_setting_history": (storage.setting_history, FILE_HISTORY),
@@ -57,7 +83,7 @@ STORE_QUERIES = {
     "low_space_episodes": (storage.low_space_episodes, FILE_HISTORY),
     "daily_storage_series": (storage.daily_series, FILE_HISTORY),
     "volume_growth": (storage.volume_growth, FILE_HISTORY),
-    "storage_rollup": (_current_rollup, FILE_HISTORY, _file_looks),
+    "storage_rollup": (_current_rollup, latest_files, _file_looks),
     "file_capacity_forecast": (capacity.forecast, FILE_HISTORY),
     "file_pregrow_plan": (capacity.pregrow_plan, FILE_HISTORY, _file_looks),
     "oversized_files": (capacity.oversized_files, FILE_HISTORY, _file_looks),
@@ -69,5 +95,4 @@ def query_store(snapshot: Snapshot, name: str, **parameters: object) -> DataFram
     if name not in STORE_QUERIES:
         return snapshot.read(snapshot.table(name))
     query, *sources = STORE_QUERIES[name]
-    inputs = (snapshot.read(source) if isinstance(source, StoredTable) else source(snapshot) for source in sources)
-    return query(*inputs, **parameters)
+    return query(*(read_source(snapshot, source) for source in sources), **parameters)

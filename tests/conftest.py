@@ -1,13 +1,14 @@
 """Fixtures that all tests share."""
 
 import os
+from collections.abc import Collection
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetgauge.session import build_session
-from fleetgauge.sources.store import Store
+from fleetgauge.sources.store import Snapshot, Store, StoredTable
 from tests.comparison import plan_of
 from tests.fleets import Fleet
 from tests.unruly_fleet import unruly_fleet
@@ -85,3 +86,16 @@ def written_plans(monkeypatch, configure) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
+
+
+@pytest.fixture
+def opened_folders(monkeypatch) -> set[str]:
+    """The folders of stored tables that the test has made a reader for, such as ``seen/00000001-ab12/cell=…_0``."""
+    opened, read_folders = set(), Snapshot.read_folders
+
+    def recording(snapshot: Snapshot, table: StoredTable, folders: Collection[str]) -> DataFrame:
+        opened.update(folders)
+        return read_folders(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "read_folders", recording)
+    return opened

@@ -93,13 +93,20 @@ class Fleet:
         ids = {"request_id": -len(self.rows["load_requests"]), "server_id": server}
         self.add("load_requests", ids, {"database_name": database_name, "index_types": index_types})
 
-    def export(self) -> Exports:
-        """Write the rows added since the last call, as one more file of each table."""
+    def export(self, by_day: bool = False) -> Exports:
+        """Write the rows added since the last call, as one more file of each table or of each of its days."""
         for table, rows in self.rows.items():
             schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in EXPORT_SCHEMAS[table].types.items()})
-            folder = Path(self.exports.path(table))
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid4().hex}.parquet")
+            parts = {"": rows}
+            if by_day and "captured_at" in schema.names:
+                parts = {}
+                for row in rows:
+                    parts.setdefault(f"capture_day={row['captured_at'].date()}", []).append(row)
+            Path(self.exports.path(table)).mkdir(parents=True, exist_ok=True)
+            for name, part in parts.items():
+                folder = Path(self.exports.path(table), name)
+                folder.mkdir(exist_ok=True)
+                pq.write_table(pa.Table.from_pylist(part, schema), folder / f"{uuid4().hex}.parquet")
             rows.clear()
         return Exports(self.exports.spark, self.exports.folder)
 

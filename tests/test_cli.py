@@ -41,7 +41,17 @@ def test_published_reports_follow_nightly_streamed_and_named_loads(spark, fleet,
     assert shown() == [("Crm", 1), ("Shop", 2)]
     main(["load-indexes", export(3), store.path, "--database", "crm"])
     assert shown() == [("Crm", 3), ("Shop", 2)]
-    assert len(list(tmp_path.glob("reports/*/current_file_sizes"))) == 1
+    assert len(list(tmp_path.glob("reports/active_index_metrics/*"))) == 3
+    assert not list(tmp_path.glob("reports/current_file_sizes/*"))
+
+
+def test_logged_changes_are_reported_from_the_store(spark, fleet, store, tmp_path):
+    for at in (1, 2):
+        fleet.capture(at).database().table().index(user_seeks=5 * at)
+    main(["log-changes", fleet.export().folder, store.path])
+    then = ["--parameters", '{"point_in_time": "2024-02-01"}']
+    main(["report", "indexes_as_of", store.path, *then, "--output", str(tmp_path / "then")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "then")), "index_name", "user_seeks") == [("IX_A", 5)]
 
 
 def test_a_rollback_needs_its_date(tmp_path):

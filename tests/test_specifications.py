@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from fleetgauge.history.change_log import start_log
 from fleetgauge.history.loads import stage_fleet
 from fleetgauge.plans import named_queries
-from fleetgauge.plans.specifications import REPORT_READINGS_SQL, specification
+from fleetgauge.plans.changes import ROLLBACK_POINT
+from fleetgauge.plans.specifications import LAST_DELIVERY_READINGS_SQL, REPORT_READINGS_SQL, specification
 from fleetgauge.plans.stored import STORE_QUERIES, query_store
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.store import Snapshot, Store
@@ -26,7 +28,12 @@ STORED_RESULTS = {
     "export_index_scripts": "numbered_statements",
     "publish_reports": "report_sizes",
     "catch_up_excluded_databases": "history_with_exclusions",
+    "stored_file_sizes": "current_file_sizes",
+    "load_bucketed_exports": "index_history",
+    "logged_usage_trend": "index_usage_trend",
+    "logged_definition_history": "index_definition_history",
 }
+READINGS = {"reports_follow_loads": REPORT_READINGS_SQL, "refresh_published_reports": LAST_DELIVERY_READINGS_SQL}
 TESTED_BY_THEIR_LAWS = {
     "approx_file_fullness_quantiles",
     "approx_weekly_indexes_read",
@@ -42,7 +49,7 @@ UNSCALABLE_OPERATORS = ["CartesianProduct", "NestedLoopJoin", "EvalPython"]
 @pytest.mark.parametrize("name", [name for name in named_queries() if name not in TESTED_BY_THEIR_LAWS])
 def test_query_matches_its_sql(spark, mixed_folder, written_plans, name):
     result = named_queries()[name](spark, mixed_folder)
-    sql = REPORT_READINGS_SQL if name == "reports_follow_loads" else specification(STORED_RESULTS.get(name, name))
+    sql = READINGS.get(name) or specification(STORED_RESULTS.get(name, name))
     assert assert_matches_sql(result, sql, mixed_folder) > 0
     plans = "".join([*written_plans, plan_of(result)])
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
@@ -50,15 +57,18 @@ def test_query_matches_its_sql(spark, mixed_folder, written_plans, name):
 
 @pytest.fixture(scope="module")
 def loaded(spark, mixed_folder, tmp_path_factory) -> Snapshot:
-    """A store that holds both histories of all captures."""
-    with Store(spark, str(tmp_path_factory.mktemp("loaded"))).change() as change:
+    """A store that holds both histories and the change log of all captures."""
+    store = Store(spark, str(tmp_path_factory.mktemp("loaded")))
+    start_log(store)
+    with store.change() as change:
         stage_fleet(change, Exports(spark, mixed_folder))
     return change.after
 
 
 @pytest.mark.parametrize("name", STORE_QUERIES)
 def test_a_store_gives_the_same_answer_as_the_exports(loaded, mixed_folder, name):
-    assert assert_matches_sql(query_store(loaded, name), specification(name), mixed_folder) > 0
+    parameters = {"point_in_time": ROLLBACK_POINT} if name == "indexes_as_of" else {}
+    assert assert_matches_sql(query_store(loaded, name, **parameters), specification(name), mixed_folder) > 0
 
 
 def test_every_query_is_documented():

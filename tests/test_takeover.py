@@ -9,7 +9,7 @@ from fleetgauge.plans.loads import import_existing_history
 from fleetgauge.plans.specifications import specification
 from fleetgauge.sources.exports import ExportError
 from fleetgauge.sources.store import Store
-from tests.comparison import duckdb_over, rows_of
+from tests.comparison import assert_same_rows, duckdb_over, rows_of
 from tests.fleets import Fleet, day
 
 # How a server spells the captured index: a single apostrophe, an XML escape and the keys in catalog order.
@@ -28,7 +28,7 @@ def own_row(started: float, last_checked: float, seeks: int, **values) -> dict:
         **{"index_name": "IX_A", "index_id": 2, "partition_number": 1, "fill_factor": 0, "is_disabled": 0},
         **{"server_start_time": day(started), "date_initially_checked": day(started), "index_metrics_checks": 3},
         **{"date_last_checked": day(last_checked), "user_seeks": seeks, "create_statement": OWN_STATEMENT},
-        **{"index_hash": b"\x01", **values},
+        **{"index_type": "NONCLUSTERED", "index_hash": b"\x01", **values},
     }
 
 
@@ -99,6 +99,8 @@ def test_the_sample_fleets_own_checks_and_its_captures_each_count_once(spark, sa
     history = import_existing_history(spark, folder).collect()
     with duckdb_over(folder) as connection:
         connection.read_parquet(f"{folder}/legacy_index_history.parquet").create_view("own")
+        connection.sql("FROM own").create_view("legacy_index_history")
+        assert_same_rows(history, connection.sql(specification("continued_index_history")).fetchall())
         own = connection.sql("SELECT max(index_metrics_checks) FROM own GROUP BY server_id, row_id").fetchall()
         loaded = connection.sql(
             f"SELECT index_hash, server_start_time, index_metrics_checks FROM ({specification('index_history')})"
@@ -111,6 +113,23 @@ def test_the_sample_fleets_own_checks_and_its_captures_each_count_once(spark, sa
     assert sum(row.merge_action == "updated" for row in imported) > 0.8 * len(imported)
 
 
+def test_only_the_same_description_matches_and_a_capture_wins_a_tie(spark, fleet, store):
+    table = fleet.capture(5).database().table("it's", columns=["R&D", "b", "😀é"])
+    table.index(keys=["R&D", "b"], includes=["😀é"], user_seeks=50)
+    statement = OWN_STATEMENT.replace(") WITH", ") INCLUDE ([??])\r\nWITH")
+    swapped = statement.replace("[b] ASC", "[??] ASC").replace("([??])", "([b])")
+    own = own_table(
+        spark,
+        own_row(0, 5, seeks=40, create_statement=statement),
+        own_row(-9, -8, seeks=1, create_statement=swapped, index_hash=b"\xab"),
+        own_row(-9, -8, seeks=2, create_statement=statement, index_type="XML", index_hash=b"\xcd"),
+    )
+    take_over_indexes(store, fleet.export(), own)
+    loads.load_all_indexes(store, fleet.exports)
+    first, second, continued = rows_of(store.read(INDEX_HISTORY), "user_seeks", "index_metrics_checks", "index_hash")
+    assert (first, second, continued[:2]) == ((1, 3, "1:ab"), (2, 3, "1:cd"), (50, 4))
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ExportError, match="row_count, user_seeks"):
         conform(own_table(spark).drop("Rows", "UserSeeks"), INDEX_HISTORY.schema)
