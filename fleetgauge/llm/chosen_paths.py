@@ -7,7 +7,7 @@ brute force. Crowded ones split again, unless their sets are so alike that split
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count, pairwise
@@ -32,6 +32,8 @@ EXPECTED_DEPTH = 12
 # A crowded bucket is dense if this many random members all come within this share of the threshold of its pivot.
 DENSITY_PROBES = 3
 DENSE_SHARE = 0.9
+# A set with no more candidates than this in a bucket is cheaper to compare with each of them than as part of a group.
+FEW_PARTNERS = 64
 
 
 def signatures(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -42,6 +44,48 @@ def signatures(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return binary_column((minima >> 1).astype(np.uint16))
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """Where the paths ended: in small buckets (``leaves``), or in the reach of a dense bucket's pivot.
+
+    Two sets are candidates if they share a leaf and ``least_shared`` tokens, or the reach of a pivot.
+    """
+
+    leaves: DataFrame
+    pivot_links: DataFrame
+    sets: DataFrame
+    least_shared: int
+
+    def links(self) -> DataFrame:
+        """Few links (``node``, ``root``) that connect every two candidates, if need be through others."""
+        return self._brute_force(self.leaves, _stars).drop("is_pair").union(self.pivot_links)
+
+    def finer_links(self, nodes: Counted) -> DataFrame:
+        """Links for some whole connected groups, each marked by whether it ``is_pair``.
+
+        Every two candidates are either such a pair or connected by the other links, which join only sets with many
+        candidates. A long chain of revisions thus falls apart into its pairs, while a crowd stays one group.
+        """
+        leaves, pivot_links = (nodes.joined_to(rows, "node", "semi") for rows in (self.leaves, self.pivot_links))
+        return self._brute_force(leaves, _pairs_and_stars).union(pivot_links.withColumn("is_pair", F.lit(False)))
+
+    def _brute_force(self, leaves: DataFrame, link: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+        """Compare the sets of each small bucket. Buckets with the same members are compared once."""
+        members = leaves.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        different = members.groupBy("nodes").agg(F.min("bucket").alias("bucket"))
+        signed = join_large(different.select("bucket", F.explode("nodes").alias("node")), self.sets, ["node"])
+        least_shared = self.least_shared
+
+        def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            nodes, tokens = table["node"].to_numpy(), binary_matrix(table["signature"], np.uint16)
+            buckets = pairwise(group_offsets(table, ["bucket"]))
+            found = [link(tokens[start:end], least_shared) + (start, start, 0) for start, end in buckets]
+            later, earlier, is_pair = np.concatenate(found).T
+            yield pa.record_batch({"node": nodes[later], "root": nodes[earlier], "is_pair": is_pair > 0})
+
+        return map_groups(signed, ["bucket"], ["node"], compare, "node long, root long, is_pair boolean")
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """A search that finds a pair of Jaccard similarity ``threshold`` with probability ``recall`` or more.
@@ -57,14 +101,15 @@ class ChosenPaths:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_sets > 1):
             raise ValueError(f"need 0 < threshold <= 1, 0 < recall < 1 and buckets of two sets or more, not {self}")
 
-    def candidates(self, sets: Counted) -> DataFrame:
-        """Links (``node``, ``root``) that connect the similar ones among sets with a ``node`` and a ``signature``."""
+    def candidates(self, sets: Counted) -> Candidates:
+        """Search among sets with a ``node`` and a ``signature``."""
         leaves, links, runs, depth = [], [], 0, EXPECTED_DEPTH
         while (needed := self.runs_for(depth)) > runs:
             new_leaves, new_links = self._descend(sets, range(runs, needed))
             leaves, links = leaves + new_leaves, links + new_links
             runs, depth = needed, max(depth, SPLITS_PER_PASS * len(new_leaves))
-        return reduce(DataFrame.union, links, self._brute_force(reduce(DataFrame.union, leaves), sets.rows))
+        pivot_links = reduce(DataFrame.union, links, sets.rows.selectExpr("node", "node AS root").limit(0))
+        return Candidates(reduce(DataFrame.union, leaves), pivot_links, sets.rows, self._least_shared())
 
     def runs_for(self, depth: int) -> int:
         """How many runs reach the recall for a pair at the threshold that must stay together to this depth."""
@@ -131,21 +176,6 @@ class ChosenPaths:
             }
         )
 
-    def _brute_force(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the sets of each small bucket. Buckets with the same members are compared once."""
-        members = leaves.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        different = members.groupBy("nodes").agg(F.min("bucket").alias("bucket"))
-        signed = join_large(different.select("bucket", F.explode("nodes").alias("node")), sets, ["node"])
-        least_shared = self._least_shared()
-
-        def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            nodes, tokens = table["node"].to_numpy(), binary_matrix(table["signature"], np.uint16)
-            buckets = pairwise(group_offsets(table, ["bucket"]))
-            roots = nodes[np.concatenate([start + _roots(tokens[start:end], least_shared) for start, end in buckets])]
-            yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
-
-        return map_groups(signed, ["bucket"], ["node"], compare, "node long, root long")
-
 
 def _token(signature: Column, place: Column) -> Column:
     return F.substring(signature, (place * 2 + 1).cast("int"), 2)
@@ -156,6 +186,25 @@ def _shared_tokens(first: Column, second: Column) -> Column:
     return F.size(F.filter(places, lambda place: _token(first, place) == _token(second, place)))
 
 
+def _stars(tokens: np.ndarray, least_shared: int) -> np.ndarray:
+    """A row (set, its root, 0) for each set of a bucket that is connected with an earlier one."""
+    roots = _roots(tokens, least_shared)
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return np.column_stack([linked, roots[linked], np.zeros_like(linked)])
+
+
+def _pairs_and_stars(tokens: np.ndarray, least_shared: int) -> np.ndarray:
+    """A row (later set, earlier set, 1) for the candidate pairs of sets with few, and the stars of the other sets."""
+    near = np.zeros((len(tokens), len(tokens)), bool)
+    for later in range(1, len(tokens)):
+        near[later, :later] = (tokens[:later] == tokens[later]).sum(axis=1, dtype=np.uint8) >= least_shared
+    crowd = np.flatnonzero(near.sum(axis=0) + near.sum(axis=1) > FEW_PARTNERS)
+    near[np.ix_(crowd, crowd)] = False
+    stars = _stars(tokens[crowd], least_shared)
+    stars[:, :2] = crowd[stars[:, :2]]
+    return np.concatenate([np.pad(np.argwhere(near), ((0, 0), (0, 1)), constant_values=1), stars])
+
+
 def _roots(tokens: np.ndarray, least_shared: int) -> np.ndarray:
     """The first set that candidate pairs connect each set with. Sets already connected are not compared again."""
     roots, waiting = np.arange(len(tokens)), np.arange(len(tokens))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import binary_column, distinct, list_column, offsets_of, scramble
-from fleetgauge.llm.chosen_paths import ChosenPaths, signatures
-from fleetgauge.llm.frames import Counted, in_small_batches, one_per_id, with_text_results
+from fleetgauge.llm.chosen_paths import Candidates, ChosenPaths, signatures
+from fleetgauge.llm.frames import Counted, evaluated_once, in_small_batches, one_per_id, with_text_results
 from fleetgauge.llm.linking import block_among, compare_in_tiles, smallest_reachable, with_classes
 from fleetgauge.llm.words import Words, chunks, gram_hashes
+from fleetgauge.operators.joins import join_crowded
 from fleetgauge.operators.ranking import top_per
 from fleetgauge.sources.scratch import materialize
 
@@ -23,6 +24,8 @@ BLOCK_SHINGLES = 400_000
 STRIP_SHINGLES = 2048
 # The centre of a large group has the shingles that most of this many members have.
 CENTRE_VOTERS = 9
+# A group sprawls if the sets away from its centre fill more blocks than this.
+SPRAWLING_BLOCKS = 4
 
 
 def jaccard_join(
@@ -37,7 +40,8 @@ def jaccard_join(
 
     Words are lower-cased and end at ASCII white space. A text of fewer than ``width`` words is one shingle. Null and
     wordless texts link with nothing, and long ones count in full. Rows with a null id are left out, rows that share
-    an id count once, with their greatest text, and other columns are ignored. No rows give no rows.
+    an id count once, with their greatest text, and other columns are ignored. No rows give no rows. A task needs
+    about twenty times its longest text in memory.
     """
     search = ChosenPaths(threshold, recall, bucket_sets)
     texts = in_small_batches(documents).selectExpr("bigint(doc_id) AS id", "string(text) AS text")
@@ -47,11 +51,12 @@ def jaccard_join(
     sets = Counted.of(equal.agg(F.min("id").alias("node"), F.count("*").alias("copies")), sketches.count)
     copied = Counted.of(sets.rows.where("copies > 1").drop("signature"))
 
-    groups = smallest_reachable(search.candidates(sets.select("node", "signature")), sets.count)
-    fetched = groups.joined_to(texts.withColumnRenamed("id", "node"), "node")
+    met = search.candidates(sets.select("node", "signature"))
+    groups = smallest_reachable(met.links(), sets.count)
+    counted = copied.select("node", "copies").joined_to(groups.rows, "node", "left").fillna(1, ["copies"])
+    fetched = Counted(counted, groups.count).joined_to(texts.withColumnRenamed("id", "node"), "node")
     shingled = with_text_results(fetched, partial(_shingle_lists, width=width), item="array<long>", size="long")
-    candidates = Counted(materialize(shingled.drop("text")), groups.count)
-    found = _exact_links(candidates, copied.select("node", "copies"), threshold, bucket_sets)
+    found = _exact_links(Counted(materialize(shingled.drop("text")), groups.count), met, threshold, bucket_sets)
 
     members = copied.joined_to(sketches.rows, "digest", "left").selectExpr(
         "id", "coalesce(node, id) AS node", "coalesce(copies, 1) AS copies"
@@ -101,14 +106,43 @@ def _sketch(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
             yield pa.record_batch(columns, ["id", "digest", "signature"])
 
 
-def _exact_links(candidates: Counted, copied: Counted, threshold: float, block_sets: int) -> DataFrame:
-    """All links within each ``component`` of candidates, in the form that ``compare_in_tiles`` gives them.
+def _exact_links(candidates: Counted, met: Candidates, threshold: float, block_sets: int) -> DataFrame:
+    """The links among the candidates of each ``component``, in the form that ``compare_in_tiles`` gives them.
 
-    Jaccard distance is a metric, so sets within half the allowed distance of a centre all link with each other.
-    These inner sets are counted instead of compared, which keeps a flood of close copies linear.
+    Comparing a sprawling component as a whole would cost the square of its size, though most of its sets never met.
+    So it is taken apart into its crowds and the pairs that remain.
     """
-    marked = copied.joined_to(_with_inner(candidates, threshold, block_sets), "node", "left").fillna(1, ["copies"])
-    marked, inner = materialize(marked), F.col("inner")
+    marked, groups = _grouped(candidates, threshold, block_sets)
+    sprawling = groups.rows.where(F.col("outer_blocks") > SPRAWLING_BLOCKS).select("component")
+    if sprawling.isEmpty():
+        return _links_in_tiles(candidates, marked, groups, threshold)
+
+    sprawling = Counted(sprawling, groups.count)
+    loose, compact = (sprawling.joined_to(candidates.rows, "component", how) for how in ("semi", "anti"))
+    finer = materialize(met.finer_links(Counted(loose.select("node"), candidates.count)).distinct())
+    crowds = smallest_reachable(finer.where("NOT is_pair"), candidates.count)
+    loose = crowds.joined_to(loose.drop("component"), "node", "left")
+    regrouped = Counted(compact.unionByName(loose.where("component IS NOT NULL")), candidates.count)
+    tiled = _links_in_tiles(regrouped, *_grouped(regrouped, threshold, block_sets), threshold)
+    return tiled.union(_links_of_pairs(finer.where("is_pair"), crowds, loose, threshold))
+
+
+def _links_of_pairs(pairs: DataFrame, crowds: Counted, sets: DataFrame, threshold: float) -> DataFrame:
+    """Verify the pairs (``node``, ``root``) that do not lie within one crowd, and count each link at both ends."""
+    for end in ("node", "root"):
+        pairs = crowds.select(f"node AS {end}", f"component AS {end}_crowd").joined_to(pairs, end, "left")
+    pairs = pairs.where("(node_crowd = root_crowd) IS NOT TRUE")
+    for end, side in [("node", "a"), ("root", "b")]:
+        pairs = join_crowded(pairs, sets.selectExpr(f"node AS {end}", f"struct(item, size, copies) AS {side}"), [end])
+    similar = pairs.withColumn("shared", evaluated_once(F.size(F.array_intersect("a.item", "b.item"))))
+    similar = similar.where(F.expr("shared / (a.size + b.size - shared)") >= threshold)
+    ends = "array(struct(node, b.copies AS links, root), struct(root AS node, a.copies AS links, root))"
+    return similar.selectExpr(f"inline({ends})")
+
+
+def _grouped(candidates: Counted, threshold: float, block_sets: int) -> tuple[DataFrame, Counted]:
+    """The sets ``_with_inner``, and for each component the blocks that its inner and its outer sets fill."""
+    marked, inner = materialize(_with_inner(candidates, threshold, block_sets)), F.col("inner")
     share = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_sets), F.col("size") / BLOCK_SHINGLES))
     groups = marked.groupBy("component").agg(
         F.ceil(F.sum(F.when(inner, 0.0).otherwise(share))).alias("outer_blocks"),
@@ -116,15 +150,24 @@ def _exact_links(candidates: Counted, copied: Counted, threshold: float, block_s
         F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"),
         F.min(F.when(inner, F.col("node"))).alias("root"),
     )
-    outer_blocks = F.col("outer_blocks")
-    placed = Counted.of(groups, candidates.count).joined_to(marked, "component").withColumns(
+    return marked, Counted.of(groups, candidates.count)
+
+
+def _links_in_tiles(candidates: Counted, marked: DataFrame, groups: Counted, threshold: float) -> DataFrame:
+    """All links within each component.
+
+    Jaccard distance is a metric, so sets within half the allowed distance of a centre all link with each other.
+    These inner sets are counted instead of compared, which keeps a flood of close copies linear.
+    """
+    inner, outer_blocks = F.col("inner"), F.col("outer_blocks")
+    placed = groups.joined_to(marked, "component").withColumns(
         {
             "block": F.when(inner, outer_blocks + block_among("inner_blocks")).otherwise(block_among(outer_blocks)),
             "partners": F.when(inner, outer_blocks).otherwise(outer_blocks + F.col("inner_blocks")),
         }
     )
     counted = placed.where(inner).selectExpr("node", "inner_copies - copies AS links", "root")
-    dealt = Counted(placed, candidates.count).select("node", "copies", "block", "partners")
+    dealt = Counted(placed, candidates.count).select("node", "block", "partners")
     similar = partial(_similar, threshold=threshold)
     return compare_in_tiles(dealt.joined_to(candidates.rows, "node"), ["component"], similar).union(counted)
 

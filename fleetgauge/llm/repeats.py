@@ -34,6 +34,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, bucket_suffixes: i
     from 0, end excluded) in place of any columns of those names. Seeds with more than ``bucket_suffixes`` suffixes are
     sorted in parts of that size and then reconciled, which gives the same result.
 
+    A repeat that overlaps its own first occurrence cuts into it: a short line written many times in a row is left once.
     Texts without repeats, null and empty ones too, stay exactly as they are, and long ones count in full. Rows with a
     null id are left out, and rows that share an id count once, with their greatest text. No rows give no rows.
     """

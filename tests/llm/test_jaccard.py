@@ -48,6 +48,21 @@ def test_a_flood_of_close_copies_is_counted_without_being_compared(spark, monkey
     assert tiled == [0]
 
 
+def test_a_long_chain_of_revisions_is_verified_pair_by_pair(spark, monkeypatch):
+    compared, in_tiles, in_pairs = {}, jaccard.compare_in_tiles, jaccard._links_of_pairs
+
+    def counting(name, compare):
+        return lambda rows, *arguments: compared.update({name: rows.count()}) or compare(rows, *arguments)
+
+    monkeypatch.setattr(jaccard, "compare_in_tiles", counting("tiled sets", in_tiles))
+    monkeypatch.setattr(jaccard, "_links_of_pairs", counting("pairs", in_pairs))
+    words = prose(Random(4), 2400 + 104)
+    documents = {n: " ".join(words[6 * (n % 400) :][:104]) for n in range(410)}
+    found = jaccard.jaccard_join(table(spark, documents.items()), bucket_sets=24)
+    assert rows_of(found, "doc_id", "class_id", "n_links") == shingle_classes(documents)
+    assert compared["tiled sets"] == 0 and compared["pairs"] < 5 * 400
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     random = Random(3)
     words, huge = prose(random, 54), prose(random, 150_000)
