@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from io import BytesIO
 from itertools import islice
 from typing import Self
@@ -36,7 +36,7 @@ class Forest:
     def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_rows: int, seed: int) -> Self:
         """Split at the median along the line through two random members, level by level, until leaves are small."""
         random = np.random.default_rng(seed)
-        points = _on_sphere(vectors)
+        points = _on_sphere(vectors, longest_of(vectors))
         depth = max(math.ceil(math.log2(len(ids) / leaf_rows)), 0)
         # A few vectors are entered twice, so that all leaves are equally large.
         slots = math.ceil(len(ids) / 2**depth) << depth
@@ -92,17 +92,30 @@ class Forest:
         """For each query, the ids and exact scores of its best candidates, except the one with the query's own id."""
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             part = slice(first, first + QUERIES_AT_ONCE)
-            for own_id, query, seen in zip(ids[part], queries[part], self._candidates(queries[part], neighbours + 1)):
+            for own_id, query, seen in zip(ids[part], queries[part], self.candidates(queries[part], neighbours + 1)):
                 places, scores = self._rerank(query, np.flatnonzero(seen & (self.ids != own_id)), neighbours)
                 yield self.ids[places], scores
 
-    def _candidates(self, queries: np.ndarray, at_least: int) -> np.ndarray:
+    def candidates(self, queries: np.ndarray, at_least: int) -> np.ndarray:
+        """Which members each query meets in the calibrated steps, or in more if it would not meet enough."""
         seen, walk = np.zeros((len(queries), len(self.ids)), bool), self.walk(queries)
         while seen.sum(axis=1).min() < min(at_least, len(self.ids)):
             for reached, members in islice(walk, max(int(self.steps), 1)):
                 seen[reached[:, None], members] = True
         return seen
 
+    def as_router(self) -> Self:
+        """The same trees and steps without any vectors, and with each leaf's own number as its only member."""
+        numbers = np.arange(len(self.leaves), dtype=np.int32)
+        return replace(self, ids=numbers, vectors=self.vectors[:0], leaves=numbers[:, None])
+
+    def leaves_of(self, vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree to which each of some further vectors belongs, given the ``longest`` member."""
+        points, node = _on_sphere(vectors, longest), np.full(len(vectors), self.roots[0])
+        while node[0] < len(self.cuts):
+            node = 2 * node + (np.einsum("ij,ij->i", points, self.normals[node]) > self.cuts[node])
+        return node - len(self.cuts)
+
     def _rerank(self, query: np.ndarray, places: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, einsum sums every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self.vectors.take(places, axis=0), query)
@@ -124,11 +137,20 @@ class Forest:
         return cls(**np.load(BytesIO(archive)))
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Add a dimension that makes all vectors equally long, so that the largest inner product is the nearest point."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+def longest_of(vectors: np.ndarray) -> np.ndarray:
+    """The longest of some vectors."""
+    return vectors[np.linalg.norm(vectors / np.abs(vectors).max(), axis=1).argmax()]
+
+
+def _on_sphere(vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """Add a dimension that makes all vectors equally long, so that the largest inner product is the nearest point.
+
+    Any vector that is longer than ``longest`` counts as that long.
+    """
+    scale = np.abs(longest).max()
+    with np.errstate(over="ignore"):
+        shares = np.minimum(np.linalg.norm(vectors / scale, axis=1) / np.linalg.norm(longest / scale), 1)
+    return np.column_stack([unit_rows(vectors) * shares[:, None], np.sqrt(1 - shares**2)]).astype(np.float32)
 
 
 def _halve(points: np.ndarray, members: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:

@@ -1,24 +1,36 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-The index is a table with one forest per shard. Rows are dealt to shards by a hash of their id, so no cluster or
-flood of equal vectors can crowd one. Blocks of queries meet each shard, and the shards' best rows are merged.
+The top levels of the trees are shared: a *router* that cuts the space into regions. Each region's rows are dealt by a
+hash of their id to one or more shards, so no flood of equal vectors can crowd one, and each shard has its own forest.
+A query walks the router best first, as it walks a forest, and meets only the shards of the regions that it reaches. How
+far it walks is measured, so clustered vectors need few regions, and vectors without any structure nearly all.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import list_column
-from fleetgauge.llm.forest import Forest
-from fleetgauge.llm.frames import one_per_id, shuffle_partitions
+from fleetgauge.llm.forest import QUERIES_AT_ONCE, Forest, longest_of
+from fleetgauge.llm.frames import Counted, one_per_id, shuffle_partitions, uniform
 from fleetgauge.llm.vectors import has_direction, vector_matrix
+from fleetgauge.operators.joins import join_counted
 from fleetgauge.operators.ranking import top_per
 from fleetgauge.sources.scratch import materialize
 
+# The router is the index's row of this region. It is fitted on between so few and so many rows for each region.
+ROUTER = -1
+FEWEST_PER_REGION, MOST_PER_REGION = 32, 256
+
 _HITS = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+_INDEX = "length int, region int, shard int, rows long, forest binary"
+_REGION = ["length", "region"]
+_SHARD = [*_REGION, "shard"]
 
 
 def build_index(
@@ -28,27 +40,32 @@ def build_index(
     trees: int = 32,
     leaf_rows: int = 32,
     shard_rows: int = 16_384,
+    sample_rows: int = 65_536,
 ) -> DataFrame:
-    """Index every row (``vec_id``, ``embedding``). Returns ``shard``, ``length`` and ``forest``, fit to be stored.
+    """Index every row (``vec_id``, ``embedding``). Returns a ``forest`` per ``length``, ``region`` and ``shard``.
 
     Each forest measures its recall for this many neighbours against brute force, on a bounded sample of its own
-    vectors, and searches as long as it takes to reach ``recall``. A task holds one shard of about ``shard_rows`` rows.
+    vectors, and searches as long as it takes to reach ``recall``. The router does so too, with a third of the misses,
+    on about ``sample_rows`` vectors at most. It serves the most common length; any other is a single region. A task
+    holds one shard of about ``shard_rows`` rows at most, and the result is fit to be stored.
 
     Vectors that are null, empty or zero or have a null or non-finite component are left out, as are rows with a null
     id. Rows that share an id count once, with their greatest vector. Other columns are ignored.
     """
     vectors = _vectors(embeddings)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    region, router_row = _fit_router(vectors, neighbours, 1 - (1 - recall) / 3, shard_rows, sample_rows)
+    placed = Counted.of(vectors.withColumn("region", region))
+    sharded = _in_parts(placed.rows, _parts(placed.rows, shard_rows), "shard")
 
     def grow(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        forest = Forest.grow(table["id"].to_numpy(), vector_matrix(table["vector"]), trees, leaf_rows, key[0].as_py())
+        forest = Forest.grow(table["id"].to_numpy(), vector_matrix(table["vector"]), trees, leaf_rows, key[2].as_py())
         forest.calibrate(neighbours, recall)
-        return pa.table({"shard": [key[0]], "length": [key[1]], "forest": [forest.to_bytes()]})
+        return pa.table([*([part] for part in key), [len(table)], [forest.to_bytes()]], [*_SHARD, "rows", "forest"])
 
-    key = ["shard", "length"]
-    sharded = vectors.withColumn("shard", _dealt(shards)).repartition(max(shards, shuffle_partitions(vectors)), *key)
-    return materialize(sharded.groupBy(key).applyInArrow(grow, "shard int, length int, forest binary"))
+    tasks = max(math.ceil(placed.count / shard_rows), shuffle_partitions(vectors))
+    forests = sharded.repartition(tasks, *_SHARD).groupBy(_SHARD).applyInArrow(grow, _INDEX)
+    return materialize(forests.union(router_row))
 
 
 def search(index: DataFrame, queries: DataFrame, neighbours: int = 20, block_rows: int = 8192) -> DataFrame:
@@ -58,9 +75,12 @@ def search(index: DataFrame, queries: DataFrame, neighbours: int = 20, block_row
     the given vectors in doubles. A query gets fewer than ``neighbours`` rows only if the index has no more of its
     length. Odd query rows are treated as in ``build_index``; without queries or indexed rows there are no rows.
     """
-    queries = _vectors(queries)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    forests = index.where(F.col("region") != ROUTER)
+    routed = materialize(_vectors(queries).withColumn("region", F.explode(_regions_to_visit(index, neighbours))))
+    blocks = _parts(routed, block_rows)
+    shards = Counted.of(forests.groupBy(_REGION).agg(F.collect_list("shard").alias("shards")))
+    asked = join_counted(_in_parts(routed, blocks, "block"), shards.rows, shards.count, _REGION)
+    copies = join_counted(forests, blocks.rows, blocks.count, _REGION)
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
         if not (len(asked) and len(shard)):
@@ -70,12 +90,12 @@ def search(index: DataFrame, queries: DataFrame, neighbours: int = 20, block_row
         lists = [list_column(np.concatenate(values), [len(found) for found in ids]) for values in (ids, scores)]
         return pa.table([asked["id"], *lists], schema=_HITS)
 
-    key = ["shard", "block", "length"]
+    key = [*_SHARD, "block"]
     asked, forests = (
         side.repartition(shuffle_partitions(queries), *key).groupBy(key)
         for side in (
-            queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each_below(shards)),
-            index.withColumn("block", _each_below(blocks)),
+            asked.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard"),
+            copies.selectExpr("*", "explode(sequence(0, parts - 1)) AS block"),
         )
     )
     hits = asked.cogroup(forests).applyInArrow(probe, "query_id long, ids array<long>, scores array<double>")
@@ -89,9 +109,57 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(has_direction("vector")).withColumn("length", F.size("vector"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-
-
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _parts(rows: DataFrame, part_rows: int) -> Counted:
+    """Into how many ``parts`` each region's rows must be dealt."""
+    return Counted.of(rows.groupBy(_REGION).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts")), 0)
+
+
+def _in_parts(rows: DataFrame, parts: Counted, name: str) -> DataFrame:
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int").alias(name)
+    return join_counted(rows, parts.rows, parts.count, _REGION).select(*rows.columns, part)
+
+
+def _fit_router(
+    vectors: DataFrame, neighbours: int, recall: float, shard_rows: int, sample_rows: int
+) -> tuple[Column, DataFrame]:
+    """The region of a ``vector``, and the index's row for the router. Rows that fit one shard need no router."""
+    spark = vectors.sparkSession
+    length, rows = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first() or (0, 0)
+    if rows <= max(shard_rows, 2 * FEWEST_PER_REGION):
+        return F.lit(0), spark.createDataFrame([], _INDEX).limit(0)
+    regions = math.ceil(rows / shard_rows)
+    share = min(regions * MOST_PER_REGION, sample_rows) / rows
+    sample = vectors.where((F.col("length") == length) & (uniform("id", "length") < share)).toArrow().sort_by("id")
+    matrix, leaf_rows = vector_matrix(sample["vector"]), max(math.ceil(len(sample) / regions), 2 * FEWEST_PER_REGION)
+    tree = Forest.grow(sample["id"].to_numpy(), matrix, 1, leaf_rows, seed=0)
+    tree.calibrate(neighbours, recall)
+    router, longest = tree.as_router(), longest_of(matrix)
+    row = pa.table({"length": [length], "region": [ROUTER], "shard": [0], "rows": [0], "forest": [router.to_bytes()]})
+    regions = _for_length(length, lambda matrix: router.leaves_of(matrix, longest)[:, None] == router.ids)
+    return regions[0], spark.createDataFrame(row, _INDEX)
+
+
+def _regions_to_visit(index: DataFrame, neighbours: int) -> Column:
+    """The regions that a query's ``vector`` reaches. Together they hold more rows than it wants."""
+    if not (row := index.where(F.col("region") == ROUTER).first()):
+        return F.array(F.lit(0))
+    router = Forest.from_bytes(row.forest)
+    # Equal vectors all take one side of a cut, which can leave the regions on the other side short or empty.
+    regions = index.where(F.col("length") == row.length).groupBy("region").agg(F.sum("rows").alias("rows"))
+    at_least = len(router.ids) - regions.where(F.col("rows") > neighbours).count() + 1
+    return _for_length(row.length, lambda matrix: router.candidates(matrix, at_least))
+
+
+def _for_length(length: int, choose: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The regions of a ``vector``: those marked for it by ``choose`` if it has the router's length, or else only 0."""
+
+    @F.arrow_udf("array<int>")
+    def regions(vectors: pa.Array) -> pa.Array:
+        fits = pc.list_value_length(vectors).to_numpy() == length
+        routed, found = vectors.filter(fits), [list_column(np.zeros(1, np.int32), [1])]
+        for first in range(0, len(routed), QUERIES_AT_ONCE):
+            marked = choose(vector_matrix(routed[first : first + QUERIES_AT_ONCE]))
+            found.append(list_column(np.nonzero(marked)[1].astype(np.int32), marked.sum(axis=1)))
+        return pa.concat_arrays(found).take(np.cumsum(fits) * fits)
+
+    return regions("vector")
