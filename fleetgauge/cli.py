@@ -178,7 +178,7 @@ def _print_script(job: Job) -> None:
 
 def _compact(job: Job) -> None:
     """Merge the small files that frequent loads leave in a store."""
-    compact(job.store)
+    compact(job.store, job.buckets)
 
 
 def _unused_folders(job: Job) -> None:
@@ -249,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export_scripts, "store_folder", "script_folder")
     kinds = {"choices": script_export.SCRIPT_KINDS}
     command(_print_script, "script_folder", "server", "database", "kind", server={"type": int}, kind=kinds)
-    command(_compact, "store_folder")
+    command(_compact, "store_folder").add_argument("--buckets", type=int, help="deal the servers to this many buckets")
     command(_unused_folders, "store_folder").add_argument("--keep-versions", type=int, default=7)
 
     command(_queries)

@@ -92,11 +92,14 @@ def loading(store: Store) -> Iterator[Change]:
 
     If a job dies in between, the next load makes up for it, even one that finds nothing new.
     """
+    publications = _publications(Folder(store.spark, store.path))
     with store.change() as change:
         yield change
+        if publications:
+            start_latest_files(change)
     if store.spark.conf.get(_SESSION_STORE, None) == store.path:
         _show_in_session(change.after)
-    for database, report_folder in _publications(Folder(store.spark, store.path)).items():
+    for database, report_folder in publications.items():
         _show_in_catalog(change.after, database, report_folder)
 
 

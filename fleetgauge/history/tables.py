@@ -153,10 +153,18 @@ DEFINITION = [*INDEX_NAME, "create_statement"]
 DEFINITION_LOG = ChangeLog.of("definition", dict.fromkeys(DEFINITION, "string"))
 COUNTER_LOG = ChangeLog.of("counter", dict.fromkeys(USER_COUNTERS, "bigint"))
 
+_GROWING = [INDEX_HISTORY, FILE_HISTORY, LOADED_CAPTURES, INDEX_VISITS, FILE_VISITS, QUARANTINE, COLLECTION_RUNS]
+_GROWING += [LOGGED_CAPTURES, DEFINITION_LOG.entries, COUNTER_LOG.entries]
+_OTHERS = [LATEST_FILES, IMPORTED_ROWS, REJECTED_IMPORTS, REJECTED_FILE_IMPORTS, UNMATCHED_REQUESTS]
+_OTHERS += [DEFINITION_LOG.heads, COUNTER_LOG.heads]
 
-def compact(store: Store) -> None:
-    """Merge the small files that frequent loads leave behind. No row changes, and tidy weeks are not rewritten."""
-    growing = [INDEX_HISTORY, FILE_HISTORY, LOADED_CAPTURES, INDEX_VISITS, FILE_VISITS, QUARANTINE, COLLECTION_RUNS]
-    growing += [LOGGED_CAPTURES, DEFINITION_LOG.entries, COUNTER_LOG.entries]
+
+def compact(store: Store, buckets: int | None = None) -> None:
+    """Merge the small files that frequent loads leave behind. No row changes, and tidy weeks are not rewritten.
+
+    A store that its fleet has outgrown can get more ``buckets`` on the way, which rewrites the tables that have any.
+    """
     with store.change() as change:
-        run_together(store.spark, *(partial(change.compact, table) for table in growing))
+        if buckets is not None:
+            change.rebucket(buckets, _GROWING + _OTHERS)
+        run_together(store.spark, *(partial(change.compact, table) for table in _GROWING))

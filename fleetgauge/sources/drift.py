@@ -59,6 +59,14 @@ def value_faults(exports: Exports, tables: Sequence[str]) -> list[Fault]:
     ]
 
 
+def failing_on_damage(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a scan, which fails at the first required value that is null. Streams are checked so."""
+    columns = EXPORT_SCHEMAS[table].required
+    lost = F.coalesce(*(F.when(F.isnull(name), f"{table}.{name}") for name in columns))
+    message = F.concat(lost, F.lit(" is null or missing in "), F.col("_metadata.file_path"))
+    return rows.where(F.assert_true(lost.isNull(), message).isNull())
+
+
 def _column_faults(exports: Exports, table: str) -> list[Fault]:
     """The first day's fault of each column. A day whose rows all belong to other captures does no harm."""
     found: dict[str, Fault] = {}

@@ -127,7 +127,7 @@ class Snapshot:
 
     @property
     def buckets(self) -> int:
-        """The number of server buckets, which the store's first change settles."""
+        """The number of server buckets, which the store's first change settles until one calls ``rebucket``."""
         if self.tables:
             return max(entry.get("buckets", 1) for entry in list(self.tables.values()))
         by_session = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET
@@ -203,7 +203,7 @@ class Change:
     def create(self, *tables: StoredTable) -> None:
         """Create tables that are absent. Existing ones keep their rows, and may differ only by lacking last columns."""
         for table in tables:
-            new = TableEntry(schema=table.schema.ddl, buckets=self.before.buckets, folders={})
+            new = TableEntry(schema=table.schema.ddl, buckets=self.after.buckets, folders={})
             entry = self.after.tables.setdefault(table.name, new)
             if not f"{table.schema.ddl},".startswith(f"{entry['schema']},"):
                 raise StoreError(f"{table.name} in {self._root.path} has another schema: {entry['schema']}")
@@ -220,10 +220,10 @@ class Change:
         Rows are first gathered by cell if there are several buckets. ``unchanged`` rows come straight from the table,
         so they are written along without any shuffle.
         """
-        cell, target = self.before.cell(table), self._new_write(table)
+        cell, target = self.after.cell(table), self._new_write(table)
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.schema.types.items()))
         filed = typed.select("*", cell)
-        if table.by_server and self.before.buckets > 1:
+        if table.by_server and self.after.buckets > 1:
             filed = filed.hint("rebalance", "cell")
         if unchanged is not None:
             filed = filed.unionByName(unchanged.select("*", cell))
@@ -238,8 +238,8 @@ class Change:
         """
         target, side_target = self._new_write(table), self._new_write(side_table)
         types = {**table.schema.types, **side_table.schema.types}
-        side_cell = F.concat(F.lit(_ASIDE), self.before.cell(side_table))
-        filed = rows.withColumn("cell", F.when(to_side, side_cell).otherwise(self.before.cell(table)))
+        side_cell = F.concat(F.lit(_ASIDE), self.after.cell(side_table))
+        filed = rows.withColumn("cell", F.when(to_side, side_cell).otherwise(self.after.cell(table)))
         typed = filed.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()), "cell")
         typed.write.partitionBy("cell").parquet(f"{self._root.path}/{target}")
         for name in self._root.children(target):
@@ -294,9 +294,23 @@ class Change:
         """Rewrite the cells that several writes have added to, sorted by key so that readers can skip files."""
         writes = Counter(map(_cell_of, self.after.folders(table)))
         if cells := {cell for cell, count in writes.items() if count > 1}:
-            tidy = self.after.read(table, cells).sort(self.before.cell(table), *table.schema.key)
+            tidy = self.after.read(table, cells).sort(self.after.cell(table), *table.schema.key)
             self.replace(table, tidy.limit(0), cells, unchanged=tidy)
 
+    def rebucket(self, buckets: int, tables: Collection[StoredTable]) -> None:
+        """Deal the servers to another number of buckets. All of the store's tables must be given."""
+        if buckets < 1:
+            raise StoreError(f"a store needs at least one bucket, not {buckets}")
+        if unknown := ", ".join(sorted(self.after.tables.keys() - {table.name for table in tables})):
+            raise StoreError(f"{self._root.path} cannot get other buckets, because it holds {unknown}")
+        if buckets == self.after.buckets:
+            return
+        for entry in self.after.tables.values():
+            entry["buckets"] = buckets
+        for table in tables:
+            if table.by_server and self.after.folders(table):
+                self.replace(table, self.after.read(table))
+
     def changed_cells(self, table: StoredTable) -> set[Cell]:
         """The cells of a table that this change has added to or rewritten."""
         return set(map(_cell_of, self.before.folders(table).keys() ^ self.after.folders(table).keys()))

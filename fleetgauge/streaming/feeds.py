@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.history.publishing import loading
+from fleetgauge.sources.drift import failing_on_damage
 from fleetgauge.sources.exports import check_table
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 from fleetgauge.sources.store import Change, Store
@@ -14,11 +15,13 @@ from fleetgauge.sources.store import Change, Store
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of an export table as they appear in a folder or in its partitions.
 
-    Files that are there already must fit the table's schema.
+    Files that are there already must fit the table's schema. A later one that has lost a required column or value
+    stops the job before its batch is stored; repair the file in place and start the job again.
     """
     check_table(spark, table, folder)
     reader = spark.readStream.schema(EXPORT_SCHEMAS[table].ddl).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return failing_on_damage(rows, table)
 
 
 def into_store(stream: DataFrame, store: Store, stage: Callable[[Change, DataFrame], None]) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetgauge.cli import main
 from fleetgauge.history import loads
@@ -18,6 +19,8 @@ from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY
 from fleetgauge.sources import drift
 from fleetgauge.sources.exports import ExportError, Exports
 from fleetgauge.sources.schemas import CAPTURED_TABLES, EXPORT_SCHEMAS
+from fleetgauge.streaming.feeds import catch_up, read_feed
+from fleetgauge.streaming.usage import LIFETIME_USAGE, lifetime_usage_writer
 from tests.comparison import rows_of
 from tests.fleets import day
 
@@ -122,6 +125,20 @@ def test_a_capture_without_an_export_time_does_not_wait_unnoticed(exports, store
         collect(store, exports, day(0))
 
 
+def test_a_stream_stops_at_a_damaged_file_and_goes_on_after_its_repair(spark, exports, store, tmp_path):
+    def run() -> None:
+        counters = read_feed(spark, "index_usage", exports.path("index_usage"))
+        catch_up(lifetime_usage_writer(counters, store, exports), str(tmp_path / "checkpoint"))
+
+    repair = damage(exports, "index_usage", 2, lambda rows: rows.drop_columns("user_seeks"))
+    with pytest.raises(StreamingQueryException, match="index_usage.user_seeks is null or missing in .*2024-02-02"):
+        run()
+    assert store.versions() == []
+    repair()
+    run()
+    assert rows_of(store.read(LIFETIME_USAGE), "total_user_seeks") == [(3,)]
+
+
 def test_sound_files_are_skipped_by_their_null_counts(exports):
     search = drift._damaged_rows(exports, "index_usage").groupBy("column").count()
     assert search.collect() == []

@@ -108,13 +108,14 @@ def test_a_refresh_that_dies_shows_nothing_and_is_made_up_for_even_after_a_compa
     assert published.load() == {} and published.editions.versions() == versions
 
 
-def test_a_report_folder_can_pass_to_a_store_with_other_buckets(spark, published, tmp_path):
-    fleet, published.store = Fleet(spark, tmp_path / "more"), Store(spark, str(tmp_path / "other"), buckets=2)
-    fleet.capture(3, server=40).database().file()
-    loads.load_all_files(published.store, fleet.export())
-    publish_in_catalog(published.store, published.database, published.editions.path)
-    assert published.shown("current_file_sizes", "server_id") == [(40,)]
-    assert published.shown("index_usage_with_totals") == []
+def test_reports_follow_a_store_to_other_buckets(published):
+    compact(published.store, buckets=3)
+    published.capture(2, server=7)
+    assert published.load().keys() == REPORTS.keys()
+    assert published.store.snapshot().buckets == published.editions.snapshot().buckets == 3
+    checks = published.shown("active_index_metrics", "server_id", "index_metrics_checks")
+    assert checks == [(server, 2 if server == 7 else 1) for server in SERVERS]
+    published.assert_equals_a_full_rebuild()
 
 
 def test_reports_cannot_share_the_stores_folder(store):

@@ -112,6 +112,16 @@ def test_an_upsert_merges_only_its_own_keys_in_the_buckets_that_the_store_was_ma
     assert (len(change.before.cells(VISITED)), len(change.changed_cells(VISITED))) == (4, 2)
 
 
+def test_a_store_gets_other_buckets_only_with_all_its_tables(store):
+    with store.change() as change:
+        change.create(SEEN, VISITED)
+    with pytest.raises(StoreError, match="because it holds visited"), store.change() as change:
+        change.rebucket(5, [SEEN])
+    with store.change() as change:
+        change.rebucket(5, [SEEN, VISITED])
+    assert store.snapshot().buckets == 5
+
+
 def test_a_table_can_gain_last_columns(spark, store, seen):
     wider = StoredTable(SEEN.name, TableSchema(f"{SEEN.schema.ddl}, note string"), "last_day")
     for table, rows in [(SEEN, seen(a=JANUARY)), (wider, seen(b=MARCH).withColumn("note", F.lit("new")))]:
