@@ -58,6 +58,27 @@ def test_texts_without_letters_have_no_language(spark, languages):
     assert found.count() == len(ODD_ROWS)
 
 
+def test_language_scores_are_those_of_plain_loops_and_ties_go_to_the_first(languages):
+    def evidence(window: bytes) -> np.ndarray:
+        window, pooled = window.ljust(64, b"\xff"), []
+        for kernel in languages.kernels:
+            places = range(65 - len(kernel))
+            responses = [sum(layer[window[at + shift]] for shift, layer in enumerate(kernel)) for at in places]
+            pooled += [max(0, *unit) for unit in zip(*responses)]
+        powers = np.exp(np.array(pooled, float) @ weak.weights + weak.biases)
+        return np.log(powers / powers.sum() + 1e-4)
+
+    weak, random = replace(languages, weights=languages.weights / 100), Random(7)
+    texts = ["t", *(f"{spoken(random, 'xc', length)} {spoken(random, 'xb', 20)}" for length in (1, 9, 30))]
+    for text, found, score in zip(texts, *weak.predict(pa.array(texts))):
+        data = f"{text}\n".encode()
+        beliefs = np.exp(weak.log_priors + sum(evidence(data[at : at + 64]) for at in range(0, len(data), 60)))
+        assert found.as_py() == weak.languages[beliefs.argmax()]
+        assert score.as_py() == pytest.approx(beliefs.max() / beliefs.sum(), rel=1e-4)
+    undecided = replace(languages, weights=0 * languages.weights, biases=np.zeros(3), log_priors=np.zeros(3))
+    assert undecided.predict(pa.array(["да"]))[0].to_pylist() == ["xa"]
+
+
 def test_the_networks_gradients_are_those_of_its_loss(languages):
     random = np.random.default_rng(1)
     kernels = [random.normal(size=kernel.shape) for kernel in languages.kernels]
@@ -157,6 +178,21 @@ def test_five_grades_are_learned_with_ordered_thresholds(spark):
     assert len(graded) == 207 and all(0 <= row.tail_probability <= 1 for row in graded)
 
 
+def test_grades_are_those_of_a_plain_loop_and_an_even_chance_is_selected(spark):
+    random = Random(8)
+    weights = np.random.default_rng(8).normal(size=1 << quality.HASH_BITS) / 4
+    model = quality.QualityModel(np.array([1.0, 2.0, 5.0]), np.array([0.0, 1.0]), weights)
+    texts = ["", *(rated(random, grade) for grade in range(1, 6))]
+    graded = quality.grade_quality(table(spark, enumerate(texts)), model, min_grade=2).collect()
+    for row in graded:
+        _, slots, values = quality._features(pa.array([row.text]))
+        merit = sum(weights[slot] * value for slot, value in zip(slots, values))
+        second, third = (1 / (1 + math.exp(threshold - merit)) for threshold in (0, 1))
+        expected = (1 - second) + 2 * (second - third) + 5 * third
+        assert (row.expected_grade, row.tail_probability) == pytest.approx((expected, second))
+    assert (graded[0].tail_probability, graded[0].selected) == (0.5, True)
+
+
 def test_the_ordinal_gradient_is_that_of_its_loss():
     random = np.random.default_rng(2)
     matrix = random.integers(30, size=90), random.integers(6, size=90), random.normal(size=90)
