@@ -27,8 +27,9 @@ from fleetgauge.sources.scratch import materialize
 
 # Sources are named in a mapping of weights and their quotas go to every task, so their number is checked.
 MAX_SOURCES = 100_000
-# A hypergeometric draw takes no more blocks than this, so a larger mix has to ask for larger ones.
+# A hypergeometric draw takes no more blocks than this, so a larger mix needs larger blocks than the usual ones.
 MAX_BLOCKS = 500_000_000
+USUAL_BLOCK_SIZE = 4096
 
 Source = str | None
 
@@ -62,7 +63,7 @@ def plan_mix(
     documents: DataFrame,
     targets: Mapping[Source, float],
     shard_size: int = 1_000_000,
-    block_size: int = 4096,
+    block_size: int | None = None,
     seed: int = 0,
     exact: bool = False,
 ) -> DataFrame:
@@ -72,8 +73,8 @@ def plan_mix(
     document's first draw), ``shard`` and ``position`` (in the shard, from 0). With whole documents a source misses its
     target by up to half its largest one, which is much for a small source. An ``exact`` mix meets the rounded target,
     by taking only part of the source's last draw. Within a source, the numbers of draws of two documents differ by at
-    most one. The result depends on the seed but not on partitioning, since ties go by id. A mix of more than
-    ``MAX_BLOCKS`` blocks is refused.
+    most one. The result depends on the seed but not on partitioning, since ties go by id. A ``block_size`` that gives
+    more than ``MAX_BLOCKS`` blocks is refused. Without one, blocks have the usual size or the least that suffices.
 
     Null is a source like any other. Sources without a target or without any size give nothing, and a null or negative
     size is 0. Rows with a null id are left out, rows that share an id count once, with their greatest size, and other
@@ -86,7 +87,8 @@ def plan_mix(
     sized = one_per_id(materialize(sized), "doc_id", "size")
     sizes = {source: size for source, size in source_sizes(sized).items() if size and targets.get(source, 0) > 0}
     total = sum(targets[source] for source in sizes)
-    if (needed := math.ceil(max(total, sum(sizes.values())) / MAX_BLOCKS)) > block_size:
+    needed = math.ceil(max(total, sum(sizes.values())) / MAX_BLOCKS)
+    if (block_size := block_size or max(USUAL_BLOCK_SIZE, needed)) < needed:
         raise ValueError(f"this mix needs a block_size of at least {needed}, not {block_size}")
     pools = Pools.of(list(sizes.values()), [targets[source] for source in sizes], block_size, seed)
     pooled = materialize(_in_blocks(sized, list(sizes), pools, block_size))

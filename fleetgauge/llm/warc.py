@@ -36,6 +36,7 @@ MANIFEST = "manifest"
 # Shards are cut at sampled keys, about this many for each. The cuts go to every task, which bounds the shards.
 KEYS_PER_SHARD = 16
 MAX_SHARDS = 80_000
+USUAL_SHARD_BYTES = 32 << 20
 
 _FILES = pa.schema(
     {
@@ -66,16 +67,17 @@ def write_archive(
     folder: str,
     date: str = "1970-01-01T00:00:00Z",
     min_revisit_bytes: int = 0,
-    shard_bytes: int = 32 << 20,
+    shard_bytes: int | None = None,
     file_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Write one record per page (``page_id``, ``url``, ``html``), in order of URL and id, and return the manifest.
 
     ``folder`` must be reachable by Spark and by pyarrow on the executors, and must not hold an archive yet. A shard
-    has about ``shard_bytes`` of pages; a value that would give more than ``MAX_SHARDS`` is refused. Each record is a
-    gzip member, and a file takes members while it stays within ``file_bytes``; a larger record gets a file of its own.
-    Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest id is the response, and the
-    others revisit it. All records bear ``date``.
+    has about ``shard_bytes`` of pages, and a value that gives more than ``MAX_SHARDS`` is refused. Without one, shards
+    have the usual size or the least that suffices. Each record is a gzip member, and a file takes members while it
+    stays within ``file_bytes``; a larger record gets a file of its own. Of pages with equal payloads of
+    ``min_revisit_bytes`` or more, the one with the largest id is the response, and the others revisit it. All records
+    bear ``date``.
 
     Null html is an empty payload. A null or empty URL becomes ``urn:page:<id>``, and spaces and control characters in
     URLs are percent-encoded. Rows with a null id are left out, rows that share an id count once, with their greatest
@@ -176,12 +178,13 @@ def _revisits(keys: DataFrame) -> DataFrame:
     return copies.select("page_id", "url", "original")
 
 
-def _range_shards(keys: DataFrame, shard_bytes: int) -> tuple[Column, int]:
+def _range_shards(keys: DataFrame, shard_bytes: int | None) -> tuple[Column, int]:
     """The shard of a page, and the number of shards. Spark's own range partitioning would differ from run to run."""
     # Headers take about this much, also for an empty page.
     size = F.col("bytes") + 512
     total = keys.agg(F.sum(size)).first()[0] or 1
-    if (needed := math.ceil(total / MAX_SHARDS)) > shard_bytes:
+    needed = math.ceil(total / MAX_SHARDS)
+    if (shard_bytes := shard_bytes or max(USUAL_SHARD_BYTES, needed)) < needed:
         raise ValueError(f"these pages need shard_bytes of at least {needed}, not {shard_bytes}")
     rate = KEYS_PER_SHARD / shard_bytes
     sampled = keys.where(uniform("page_id") < size * rate).select("url", "page_id", F.greatest(size * rate, F.lit(1.0)))

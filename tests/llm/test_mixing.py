@@ -118,4 +118,4 @@ def test_too_many_sources_are_refused(spark, monkeypatch):
 
 def test_a_block_size_that_gives_too_many_blocks_is_refused(spark):
     with pytest.raises(ValueError, match="block_size of at least 20000"):
-        mixing.plan_mix(table(spark, [(1, "a", 10**13)], SCHEMA), {"a": 5})
+        mixing.plan_mix(table(spark, [(1, "a", 10**13)], SCHEMA), {"a": 5}, block_size=4096)
