@@ -54,8 +54,8 @@ def _with_log(snapshot: Snapshot) -> Snapshot:
     return snapshot
 
 
-def _logged_trend(snapshot: Snapshot) -> DataFrame:
-    return usage.trend(usage.intervals(change_log.counter_readings(snapshot)))
+def _logged_intervals(snapshot: Snapshot) -> DataFrame:
+    return usage.intervals(change_log.counter_readings(_with_log(snapshot)))
 
 
 def _logged_definitions(snapshot: Snapshot) -> DataFrame:
@@ -73,7 +73,10 @@ STORE_QUERIES = {
     "lifetime_rarely_used_indexes": (lifetimes.rarely_used, INDEX_HISTORY, _index_looks),
     "stored_index_definitions": (lifetimes.definitions, INDEX_HISTORY, _index_looks),
     "index_change_log": (change_log.stretches, _with_log),
-    "index_usage_trend": (_logged_trend, _with_log),
+    "index_usage_trend": (usage.trend, _logged_intervals),
+    "weekly_index_usage": (usage.weekly, _logged_intervals),
+    "index_idle_streaks": (usage.idle_streaks, _logged_intervals),
+    "index_usage_spikes": (usage.spikes, _logged_intervals),
     "index_definition_history": (_logged_definitions, _with_log),
     "indexes_as_of": (_logged_indexes, _with_log),
     "file_growth_history": (storage.growth_history, FILE_HISTORY),

@@ -131,7 +131,7 @@ def test_a_backfill_that_dies_between_its_writes_is_finished_by_the_next(fleet,
     backfill = loads.backfill_indexes(store, exports, steps=2)
     next(backfill)
 
-    def die(*_):
+    def die(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
