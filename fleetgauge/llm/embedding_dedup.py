@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.frames import Counted, one_per_id
 from fleetgauge.llm.linking import block_among, compare_in_tiles, with_classes
 from fleetgauge.llm.vectors import has_direction, rescaled, unit_rows, vector_matrix
-from fleetgauge.operators.joins import join_crowded, join_large
+from fleetgauge.operators.joins import join_counted
 
 # The dimensions are summed in this many steps, with a test of the bound after each.
 STEPS = 4
@@ -24,13 +24,16 @@ STEPS = 4
 ROUNDING = 1e-9
 
 
-def link_embeddings(embeddings: DataFrame, threshold: float = 0.93, block_rows: int = 1024) -> DataFrame:
+def link_embeddings(
+    embeddings: DataFrame, threshold: float = 0.93, block_rows: int = 8192, tile_rows: int = 512
+) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine, in doubles, is >= threshold.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that links
     reach) and ``kept`` (the vector is the first of its component). No link is missed. Equal vectors are compared once,
-    and a label of any size is spread over tiles of about ``block_rows`` vectors a side. The work still grows with the
-    square of a label's different vectors, so labels should be clusters whose number grows with the corpus.
+    and a label of any size is cut into blocks of about ``block_rows`` vectors. A task gets two blocks and compares them
+    in tiles of ``tile_rows`` a side. The work still grows with the square of a label's different vectors, so labels
+    should be clusters whose number grows with the corpus.
 
     A vector links with nothing if its label is null or if it is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths never link. Rows with a null id are left out, rows that share an id count
@@ -43,11 +46,16 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.93, block_rows:
     nodes = Counted.of(different.withColumn("length", F.size("item")))
 
     group, axes = ["label", "length"], principal_axes(nodes.rows)
-    blocks = nodes.rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("partners"))
-    placed = join_crowded(nodes.rows, blocks, group).withColumn("block", block_among("partners"))
-    found = compare_in_tiles(placed, group, partial(close_pairs, axes=axes, threshold=threshold))
-
-    members = join_large(vectors, nodes.rows, ["label", "item"]).select("id", "node", "copies")
+    blocks = Counted.of(nodes.rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("partners")), nodes.count)
+    placed = join_counted(nodes.rows, blocks.rows, blocks.count, group).withColumn("block", block_among("partners"))
+    found = compare_in_tiles(placed, group, partial(close_pairs, axes=axes, threshold=threshold), tile_rows)
+
+    # Copies find their node by a 128-bit digest, so that no vector is shuffled for it.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "item") for seed in range(2))).alias("digest")
+    copied = Counted.of(nodes.rows.where("copies > 1").select(digest, "node", "copies"), nodes.count)
+    members = copied.joined_to(vectors.select("id", digest), "digest", "left").selectExpr(
+        "id", "coalesce(node, id) AS node", "coalesce(copies, 1) AS copies"
+    )
     alone = rows.where(~comparable).selectExpr("id", "id AS node", "1 AS copies")
     return with_classes(members.union(alone), found, nodes.count).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"

@@ -6,7 +6,7 @@ and one node of its class. Those rows add up to exact link counts and connect ex
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,13 @@ def block_among(blocks: Column | str) -> Column:
 
 
 def compare_in_tiles(
-    nodes: DataFrame, group: Sequence[str], linked: Callable[[pa.Array, pa.Array], np.ndarray]
+    nodes: DataFrame, group: Sequence[str], linked: Callable[[pa.Array, pa.Array], np.ndarray], step_rows: int = 2048
 ) -> DataFrame:
     """Compare the ``item`` of each ``node`` with those in the first ``partners`` blocks of its group.
 
-    Nodes also have ``copies`` and a ``block``. ``linked`` gives a boolean matrix for two arrays of items. The result
-    has a row per tile and linked ``node``, with its ``links`` there and the ``root`` of its class there.
+    Nodes also have ``copies`` and a ``block``. ``linked`` gives a boolean matrix for two arrays of at most
+    ``step_rows`` items, so blocks can be large and nodes need few copies. The result has a row per tile and linked
+    ``node``, with its ``links`` there and the ``root`` of its class there.
     """
     keys = [*group, "low", "high"]
 
@@ -36,14 +37,18 @@ def compare_in_tiles(
         items = table["item"].combine_chunks()
         links, roots = np.zeros(len(table), np.int64), np.arange(len(table))
         for start, end in pairwise(group_offsets(table, keys)):
-            left, right = (start + np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
-            if len(left) and len(right):
+            sides = (start + np.flatnonzero(block[start:end] == side[start]) for side in (low, high))
+            steps = [[side[first : first + step_rows] for first in range(0, len(side), step_rows)] for side in sides]
+            for left, right in product(*steps):
+                if low[start] == high[start] and left[0] > right[0]:
+                    continue
                 hits = linked(items.take(left), items.take(right))
-                rows, columns = np.nonzero(np.triu(hits, 1) if low[start] == high[start] else hits)
+                rows, columns = np.nonzero(np.triu(hits, 1) if left[0] == right[0] else hits)
                 first, second = left[rows], right[columns]
                 np.add.at(links, first, copies[second])
                 np.add.at(links, second, copies[first])
-                roots[start:end] = start + _smallest_linked(end - start, first - start, second - start)
+                joined = _smallest_linked(end - start, roots[first] - start, roots[second] - start)
+                roots[start:end] = start + joined[roots[start:end] - start]
         yield pa.record_batch({"node": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1)).alias("partner")
