@@ -122,13 +122,10 @@ def fit_toxicity(
     if not toxic:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     features, values, texts = _scaled_features(sample, toxic, harmless)
-    coded = with_text_results(sample, partial(_coordinates, features=features), active="array<int>")
-    table = coded.drop("text").toArrow().sort_by("place")
-    with_intercept = (np.append(active, len(features)) for active in table["active"].to_numpy())
-    examples = list(zip(with_intercept, table["label"].to_pylist(), table["weight"].to_pylist()))
-    *weights, intercept = learner.fit(examples, np.append(values, 1), np.append(texts, 0))
-    weights = values * weights
-    return ToxicityModel(features[weights != 0], weights[weights != 0], float(intercept))
+    fitted = learner.fit(_examples(sample, features), np.append(values, 1), np.append(texts, 0))
+    pa.default_memory_pool().release_unused()
+    weights = values * fitted[:-1]
+    return ToxicityModel(features[weights != 0], weights[weights != 0], float(fitted[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -178,6 +175,15 @@ def _coordinates(texts: pa.Array, features: np.ndarray) -> list[pa.Array]:
     return [list_column(places.astype(np.int32), np.bincount(owners, minlength=len(texts)))]
 
 
+def _examples(sample: DataFrame, features: np.ndarray) -> list[tuple[np.ndarray, float, float]]:
+    """The sample in its random order, as the learner takes it. The coordinates are views of a few shared arrays."""
+    coded = with_text_results(sample, partial(_coordinates, features=features), active="array<int>")
+    table = coded.select(F.array_append("active", len(features)).alias("active"), "label", "weight", "place").toArrow()
+    coordinates = (active.values.to_numpy() for active in table["active"])
+    examples = list(zip(coordinates, table["label"].to_pylist(), table["weight"].to_pylist()))
+    return [examples[place] for place in np.argsort(table["place"].to_numpy())]
+
+
 def _scaled_features(sample: DataFrame, toxic: int, harmless: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the sample's features, their values, and how many texts have each.
 
