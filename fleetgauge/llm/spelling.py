@@ -27,8 +27,9 @@ def word_occurrences(documents: DataFrame, min_length: int = 1, letter: str = LA
 
 def vocabulary(occurrences: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
     """Each ``word`` of at least ``min_length`` code points, if its count ``n`` is at least ``min_count``."""
-    counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
-    return counted.where(F.col("n") >= min_count)
+    # As a filter, the test of the length would be moved before the steps that make a word, and repeat them.
+    counted = occurrences.groupBy("word").agg(F.count_if(F.length("word") >= min_length).alias("n"))
+    return counted.where(F.col("n") >= max(min_count, 1))
 
 
 def group_variants(words: DataFrame, min_ratio: float = 5) -> DataFrame:

@@ -54,38 +54,42 @@ def _unspelled(spelling: str) -> Column:
 
 
 def _edges(frontier: DataFrame, states: int) -> Counted:
-    """One level of the edge table: ``node``, ``label``, and whether the edge ends a word (``is_leaf``).
+    """One level of the edge table: ``node``, ``label``, its ``first_letter``, and whether it ``is_leaf``.
 
     The unedited states are the words on their own paths. The words that leave a node by one letter share whatever the
     least and the greatest of them share. A word that ends at the node has a leaf with an empty label.
     """
     rests = frontier.where("edits = 0").selectExpr("node", "substr(word, position + 1) AS rest")
-    by_letter = rests.groupBy("node", F.substring("rest", 1, 1))
+    by_letter = rests.groupBy("node", F.substring("rest", 1, 1).alias("first_letter"))
     extremes = by_letter.agg(F.min("rest").alias("least"), F.max("rest").alias("greatest"))
     shared = "array_position(zip_with(split(least, ''), split(greatest, ''), (a, b) -> a <=> b), false) - 1"
     label = f"if(least = greatest, least, left(least, int({shared}))) AS label"
-    edges = Counted.of(extremes.selectExpr("node", label, "least = greatest AS is_leaf"), made_from=states)
-    return edges.weighed("octet_length(node) + octet_length(label)")
+    edges = extremes.selectExpr("node", "first_letter", label, "least = greatest AS is_leaf")
+    return Counted.of(edges, made_from=states).weighed("octet_length(node) + octet_length(label)")
 
 
 def _advance(frontier: DataFrame, edges: Counted) -> DataFrame:
     """Take every state along each edge of its node that it fits with at most one edit in all."""
-    rest, label = F.expr("substr(word, position + 1)"), F.col("label")
-    letter, edge_letter = F.substring(rest, 1, 1), F.substring(label, 1, 1)
-    may_edit = F.expr("edits = 0 AND position > (length(word) - 1) div 2") & (letter != "")
-
-    def move(is_allowed: Column, skipped_in_word: int, skipped_in_label: int) -> Column:
-        letters, wanted = F.substr(rest, F.lit(1 + skipped_in_word)), F.substr(label, F.lit(1 + skipped_in_label))
-        fits = F.when(F.col("is_leaf"), letters == wanted).otherwise(letters.startswith(wanted))
-        position = (F.col("position") + skipped_in_word + F.length(wanted)).alias("position")
-        return F.when(is_allowed & fits, F.struct(position, (F.col("edits") + skipped_in_word).alias("edits")))
-
-    match = move(letter == edge_letter, 0, 0)
-    deletion = move(may_edit & (letter != edge_letter), 1, 0)
-    replacement = move(may_edit & (letter < edge_letter), 1, 1)
+    ready = frontier.selectExpr(
+        "*",
+        "substr(word, position + 1, 1) AS letter",
+        "substr(word, position + 2) AS rest",
+        "edits = 0 AND position BETWEEN (length(word) + 1) div 2 AND length(word) - 1 AS may_edit",
+    )
+
+    def move(is_allowed: str, wanted: str, cost: int) -> Column:
+        """Use up the state's next letter, and then the ``wanted`` part of the label, with which its rest must go on."""
+        fits = f"if(is_leaf, rest = {wanted}, startswith(rest, {wanted}))"
+        moved = f"struct(position + 1 + length({wanted}) AS position, edits + {cost} AS edits)"
+        return F.expr(f"if({is_allowed} AND {fits}, {moved}, NULL)")
+
+    match = move("letter = first_letter", "substr(label, 2)", cost=0)
+    replacement = move("may_edit AND letter < first_letter", "substr(label, 2)", cost=1)
+    deletion = move("may_edit AND letter != first_letter", "label", cost=1)
     return (
-        edges.joined_to(frontier, "node")
-        .withColumn("move", F.explode(F.array(match, deletion, replacement)))
+        edges.joined_to(ready, "node")
+        .where("may_edit OR letter = first_letter")
+        .withColumn("move", F.explode(F.array(F.coalesce(match, replacement), deletion)))
         .where("move.edits = 1 OR (move.edits = 0 AND NOT is_leaf)")
         .selectExpr("word", "move.position", "concat(node, label) AS node", "move.edits", "is_leaf")
     )
