@@ -19,10 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import Counted
+from fleetgauge.operators.joins import join_crowded
 
 # The first character of a spelling in the trie says in which direction the word's letters follow.
 FORWARDS, BACKWARDS = ">", "<"
 
+# Ordinary words are told apart within these levels. Runs of one letter in every length branch without end, and would
+# take a job for each letter, so all deeper levels are joined together.
+SINGLE_LEVELS = 20
+
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """Each ``word`` with every ``neighbour`` that differs by one inserted, deleted or replaced code point.
@@ -31,11 +36,14 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     """
     count, shortest = words.selectExpr("count(*)", "zeroifnull(min(length(word)))").first()
     frontier, states, found = _first_states(words, depth=1 + shortest // 2), 2 * count, []
-    while states or not found:
+    for _ in range(SINGLE_LEVELS):
         moved = Counted.of(_advance(frontier, _edges(frontier, states)), made_from=states).rows
-        found.append(moved.where("is_leaf"))
+        found.append(moved.where("is_leaf").select("word", "node"))
         frontier = moved.where("NOT is_leaf").drop("is_leaf")
-        states = frontier.count()
+        if not (states := frontier.count()):
+            break
+    else:
+        found.append(_through_all_levels(frontier))
     ends = reduce(DataFrame.union, found).select(_unspelled("word").alias("a"), _unspelled("node").alias("b"))
     both_ways = "array(struct(a AS word, b AS neighbour), struct(b AS word, a AS neighbour))"
     return ends.selectExpr(f"inline({both_ways})").distinct()
@@ -93,3 +101,20 @@ def _advance(frontier: DataFrame, edges: Counted) -> DataFrame:
         .where("move.edits = 1 OR (move.edits = 0 AND NOT is_leaf)")
         .selectExpr("word", "move.position", "concat(node, label) AS node", "move.edits", "is_leaf")
     )
+
+
+def _through_all_levels(frontier: DataFrame) -> DataFrame:
+    """The leaves (``node``) that each ``word`` of a frontier reaches with one edit, however deep they lie.
+
+    An unedited state meets the edges of every node on its path at once. After its edit a state can only follow the rest
+    of its word, which names the leaf. Nodes meet by their hashes, but leaves are compared in full.
+    """
+    unedited = frontier.where("edits = 0")
+    on_paths = unedited.selectExpr("word", "explode(sequence(position, length(word))) AS position").selectExpr(
+        "*", "xxhash64(left(word, position)) AS at", "substr(word, position + 1, 1) AS letter"
+    )
+    edges = on_paths.selectExpr("at", "letter AS first_letter").distinct()
+    edits = "explode(transform(array('', first_letter), put -> overlay(word, put, position + 1, 1))) AS node"
+    edited = join_crowded(on_paths, edges, ["at"]).where("letter NOT IN ('', first_letter)").selectExpr("word", edits)
+    spent = frontier.where("edits = 1").selectExpr("word", "concat(node, substr(word, position + 1)) AS node")
+    return join_crowded(edited.union(spent), unedited.selectExpr("word AS node"), ["node"]).select("word", "node")

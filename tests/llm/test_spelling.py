@@ -54,6 +54,15 @@ def test_very_long_words_add_no_levels(spark, written_plans):
     assert len(written_plans) <= 12
 
 
+def test_runs_of_a_letter_in_every_length_take_a_bounded_number_of_jobs(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(trie, "SINGLE_LEVELS", 3)
+    random = Random(3)
+    words = {"".join(random.choices("aé😀", k=random.randint(2, 7))) for _ in range(400)}
+    words |= {"a" * length + end for length in range(6, 150) for end in ("", "h", "ha")}
+    assert pairs_of(spark, words) == sorted(pair for pair in permutations(words, 2) if is_near(*pair))
+    assert len(written_plans) == 2 * 3
+
+
 def test_a_prefix_that_all_words_share_does_not_pair_them_up(spark, monkeypatch):
     sizes, edges = [], trie._edges
     monkeypatch.setattr(trie, "_edges", lambda frontier, states: sizes.append(states) or edges(frontier, states))
