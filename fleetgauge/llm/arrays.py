@@ -38,6 +38,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[starts_run(values)]
 
 
+def united(sets: list[np.ndarray]) -> np.ndarray:
+    """The union of one or more results of ``distinct``. The list is emptied, so that no value is held three times."""
+    if len(sets) == 1:
+        return sets.pop()
+    values = np.concatenate(sets)
+    sets.clear()
+    values.sort()
+    return values[starts_run(values)]
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))

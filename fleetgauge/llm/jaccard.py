@@ -10,11 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import binary_column, distinct, list_column, offsets_of, scramble
+from fleetgauge.llm.arrays import binary_column, distinct, list_column, offsets_of, scramble, starts_run, united
 from fleetgauge.llm.chosen_paths import Candidates, ChosenPaths, signatures
 from fleetgauge.llm.frames import Counted, evaluated_once, in_small_batches, one_per_id, with_text_results
 from fleetgauge.llm.linking import block_among, compare_in_tiles, smallest_reachable, with_classes
-from fleetgauge.llm.words import Words, chunks, gram_hashes
+from fleetgauge.llm.words import Words, chunks, gram_hashes, stretches
 from fleetgauge.operators.joins import join_crowded
 from fleetgauge.operators.ranking import top_per
 from fleetgauge.sources.scratch import materialize
@@ -40,8 +40,8 @@ def jaccard_join(
 
     Words are lower-cased and end at ASCII white space. A text of fewer than ``width`` words is one shingle. Null and
     wordless texts link with nothing, and long ones count in full. Rows with a null id are left out, rows that share
-    an id count once, with their greatest text, and other columns are ignored. No rows give no rows. A task needs
-    about twenty times its longest text in memory.
+    an id count once, with their greatest text, and other columns are ignored. No rows give no rows. A long text is
+    read in sections, and only its shingle set is held whole, at eight bytes a shingle.
     """
     search = ChosenPaths(threshold, recall, bucket_sets)
     texts = in_small_batches(documents).selectExpr("bigint(doc_id) AS id", "string(text) AS text")
@@ -75,16 +75,15 @@ def drop_near_copies(documents: DataFrame, **parameters) -> DataFrame:
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted shingle hashes of each text, end to end, and how many each text has."""
-    words = Words.of(pc.utf8_lower(texts))
-    hashes = words.hashes()
-    grams = gram_hashes(hashes, width)
-
-    def shingles(first: int, end: int) -> np.ndarray:
-        if end - first < width:
-            return gram_hashes(hashes[first:end], max(end - first, 1))
-        return distinct(grams[first : end - width + 1])
-
-    sets = [shingles(first, end) for first, end in pairwise(words.offsets.tolist())]
+    parts, all_words = [[] for _ in range(len(texts))], [np.empty(0, np.uint64)] * len(texts)
+    for stretch in stretches(texts, width - 1, lambda section: Words.of(pc.utf8_lower(section))):
+        grams, firsts = gram_hashes(stretch.hashes, width), np.flatnonzero(starts_run(stretch.owners)).tolist()
+        for text, (first, end) in zip(stretch.owners[firsts].tolist(), pairwise([*firsts, len(stretch.owners)])):
+            if end - first < width:
+                all_words[text] = stretch.hashes[first:end]
+            else:
+                parts[text].append(distinct(grams[first : end - width + 1]))
+    sets = [united(part) if part else gram_hashes(words, max(len(words), 1)) for part, words in zip(parts, all_words)]
     return np.concatenate(sets), np.array([len(items) for items in sets])
 
 

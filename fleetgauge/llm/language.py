@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetgauge.llm.arrays import offsets_of, ragged, softmax
+from fleetgauge.llm.arrays import offsets_of, softmax
 from fleetgauge.llm.frames import with_text_results
 from fleetgauge.llm.training import labelled_sample
 from fleetgauge.llm.words import text_bytes
@@ -19,6 +19,8 @@ from fleetgauge.llm.words import text_bytes
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 WINDOWS_AT_ONCE = 64
+# No more windows than this are cut from the texts at a time, however long these are.
+WINDOWS_HELD = 4096
 # Windows are filled up with a byte that UTF-8 never uses.
 PADDING = 0xFF
 LEARNING_RATE = 0.02
@@ -64,21 +66,28 @@ class LanguageModel:
                 np.add.at(gradient[shift], (windows[peaks + shift, window], unit), error)
         return [*gradients, pooled.T @ errors, errors.sum(axis=0)]
 
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text and language, the sum of the log probabilities of all the text's windows."""
+        data, offsets = text_bytes(texts)
+        # Windows overlap so that every filter sees every place.
+        stride = WINDOW_BYTES - max(map(len, self.kernels)) + 1
+        firsts, totals = offsets_of(-(-np.diff(offsets) // stride)), np.zeros((len(self.languages), len(texts)))
+        for start in range(0, firsts[-1], WINDOWS_HELD):
+            numbers = np.arange(start, min(start + WINDOWS_HELD, firsts[-1]))
+            owners = np.searchsorted(firsts, numbers, "right") - 1
+            windows = _windows(data, offsets[owners] + (numbers - firsts[owners]) * stride, offsets[owners + 1])
+            batches = np.array_split(windows, -(-len(owners) // WINDOWS_AT_ONCE), axis=1)
+            chances = np.vstack([self.forward(self.responses(part.astype(np.intp, order="C")))[1] for part in batches])
+            # The floor keeps one foreign window from outvoting many others.
+            for total, logs in zip(totals, np.log(chances.T.astype(np.float64, order="C") + 1e-4)):
+                np.add.at(total, owners, logs)
+        return totals.T
+
     def predict(self, texts: pa.Array) -> list[pa.Array]:
         """The likeliest language of each whole text, and its probability."""
         if not self.languages:
             return [pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))]
-        data, offsets = text_bytes(texts)
-        # Windows overlap so that every filter sees every place.
-        stride = WINDOW_BYTES - max(map(len, self.kernels)) + 1
-        counts = -(-np.diff(offsets) // stride)
-        owner, number = ragged(counts)
-        windows = _windows(data, offsets[owner] + number * stride, offsets[owner + 1])
-        batches = np.array_split(windows, -(-len(owner) // WINDOWS_AT_ONCE), axis=1)
-        chances = np.vstack([self.forward(self.responses(batch.astype(np.intp, order="C")))[1] for batch in batches])
-        # The floor keeps one foreign window from outvoting many others.
-        evidence = np.log(chances.astype(np.float64) + 1e-4)
-        beliefs = softmax(np.add.reduceat(evidence, offsets_of(counts)[:-1]) + self.log_priors)
+        beliefs = softmax(self.evidence(texts) + self.log_priors)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         best = pa.array(self.languages).take(beliefs.argmax(axis=1))
         return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, beliefs.max(axis=1), 0.0)]
@@ -135,7 +144,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` for each whole ``text``, in place of columns of those names.
 
     A text that is null or has no letter gets ``und`` and 0. Ties go to the first language in sort order. Every row is
-    scored, repeated or not, other columns pass through, and no rows give no rows.
+    scored, repeated or not, other columns pass through, and no rows give no rows. A long text counts in full, and costs
+    one more copy of itself.
     """
     return with_text_results(documents, model.predict, lang_pred="string", score="double")
 

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import GOLDEN, distinct, list_column, ragged, scramble, sigmoid
+from fleetgauge.llm.arrays import GOLDEN, distinct, list_column, ragged, scramble, sigmoid, united
 from fleetgauge.llm.frames import broadcast_model, with_text_results
 from fleetgauge.llm.training import labelled_sample
-from fleetgauge.llm.words import Words
+from fleetgauge.llm.words import Words, stretches
 
 HASH_BITS = 18
 # Length and repetition are measured in levels. Each level up to a text's own is a feature of this value.
@@ -83,9 +83,10 @@ def fit_quality(
 def grade_quality(documents: DataFrame, model: QualityModel, min_grade: float, min_chance: float = 0.5) -> DataFrame:
     """Add ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and ``selected`` for each ``text``.
 
-    A text is selected if its tail probability is at least ``min_chance``. Long texts count in full, and a null text is
-    graded as an empty one, which has the merit 0. Every row is graded, repeated or not, other columns pass through
-    unless they have one of the new names, and no rows give no rows.
+    A text is selected if its tail probability is at least ``min_chance``. Long texts count in full: they are read in
+    sections, and only their different word pairs are held. A null text is graded as an empty one, which has the merit
+    0. Every row is graded, repeated or not, other columns pass through unless they have one of the new names, and no
+    rows give no rows.
     """
     shared = broadcast_model(documents, model)
     types = {"expected_grade": "double", "tail_probability": "double"}
@@ -140,26 +141,41 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as texts, slots and values: words, word shapes, and levels of length and of repetition."""
-    words = Words.of(texts)
-    owners, hashes, counts = words.owners(), words.hashes(), np.maximum(words.counts, 1)
-    # A shape is a word's first and last two characters and the one after it.
-    places = (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1, words.ends)
-    shapes = scramble(sum(_SHAPES[words.data[at]] << 8 * byte for byte, at in enumerate(places)))
-    parts = []
-    for tokens in (hashes, shapes):
-        cells, times = np.unique(owners << HASH_BITS | _slots(tokens), return_counts=True)
+    counts, tallies, pairs = np.zeros(len(texts), np.int64), [None, None], []
+    for stretch in stretches(texts, overlap=1):
+        owners, hashes, own = stretch.owners, stretch.hashes, slice(stretch.carried, None)
+        counts += np.bincount(owners[own], minlength=len(texts))
+        for kind, tokens in enumerate([hashes[own], _shapes(stretch.words)]):
+            tallies[kind] = _tallied(owners[own] << HASH_BITS | _slots(tokens), tallies[kind])
+        paired = owners[1:] << 32 | (hashes[:-1] * GOLDEN + hashes[1:] >> 32).view(np.int64)
+        pairs.append(distinct(paired[owners[1:] == owners[:-1]]))
+
+    counts, parts = np.maximum(counts, 1), []
+    for cells, times in tallies:
         rows, slots = cells >> HASH_BITS, cells & (1 << HASH_BITS) - 1
         parts.append((rows, slots, np.sqrt(times / counts[rows])))
-
-    together = owners[1:] == owners[:-1]
-    pairs = (owners[1:] << 32 | (hashes[:-1] * GOLDEN + hashes[1:] >> 32).view(np.int64))[together]
-    repetition = (counts - 1 - np.bincount(distinct(pairs) >> 32, minlength=len(texts))) / counts
+    repetition = (counts - 1 - np.bincount(united(pairs) >> 32, minlength=len(texts))) / counts
     for kind, levels in enumerate([2 * np.log2(counts), REPETITION_LEVELS * repetition], start=1):
         rows, level = ragged(levels.astype(int))
         parts.append((rows, _slots(scramble(level.view(np.uint64) + (kind << 32))), np.full(len(rows), LEVEL_VALUE)))
     return tuple(map(np.concatenate, zip(*parts)))
 
 
+def _shapes(words: Words) -> np.ndarray:
+    """A hash of each word's shape, which is made of its first and last two characters and the one after it."""
+    places = (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1, words.ends)
+    return scramble(sum(_SHAPES[words.data[at]] << 8 * byte for byte, at in enumerate(places)))
+
+
+def _tallied(cells: np.ndarray, earlier: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+    """The different cells and how often each occurs, together with those of an earlier tally."""
+    cells, times = np.unique(cells, return_counts=True)
+    if earlier is None:
+        return cells, times
+    cells, places = np.unique(np.concatenate([earlier[0], cells]), return_inverse=True)
+    return cells, np.bincount(places, np.concatenate([earlier[1], times]))
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - HASH_BITS).view(np.int64)
 

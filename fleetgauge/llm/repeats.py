@@ -8,6 +8,7 @@ to the right, the same in the mirrored order extends it to the left, and a windo
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import GOLDEN, binary_column, binary_matrix, list_column, scramble, starts_run
 from fleetgauge.llm.frames import evaluated_once, group_offsets, in_small_batches, map_groups, one_per_id, unpack
-from fleetgauge.llm.words import Words, chunks, gram_hashes
+from fleetgauge.llm.words import Stretch, chunks, gram_hashes, stretches, text_bytes, word_bounds
 from fleetgauge.operators.joins import join_crowded, join_large
 from fleetgauge.sources.scratch import materialize
 
@@ -35,8 +36,9 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, bucket_suffixes: i
     sorted in parts of that size and then reconciled, which gives the same result.
 
     A repeat that overlaps its own first occurrence cuts into it: a short line written many times in a row is left once.
-    Texts without repeats, null and empty ones too, stay exactly as they are, and long ones count in full. Rows with a
-    null id are left out, and rows that share an id count once, with their greatest text. No rows give no rows.
+    Texts without repeats, null and empty ones too, stay exactly as they are. Long ones count in full: they are read in
+    sections, and cutting one costs four copies of it. Rows with a null id are left out, and rows that share an id count
+    once, with their greatest text. No rows give no rows.
     """
     if min_words < 2:
         raise ValueError(f"a passage needs at least two words, not {min_words}")
@@ -77,6 +79,20 @@ def _reconcile(spans: DataFrame) -> DataFrame:
     return spans.withColumn("place", F.row_number().over(same_window)).where(sure | (F.col("place") > 1))
 
 
+class _Seeds(NamedTuple):
+    """For each seed: its text, its number there, its hash, its first word, and where its first and last window start.
+
+    Words are named by their places in a stretch. A seed whose windows lie in two stretches comes once for each.
+    """
+
+    owners: np.ndarray
+    numbers: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    first_windows: np.ndarray
+    last_windows: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Suffixes:
     """What tasks do with the suffixes for windows of ``width`` words."""
@@ -88,55 +104,60 @@ class _Suffixes:
         """The words of a window that lie outside its seed."""
         return self.width // 2
 
-    def select(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each seed: its text, its hash, its first word, and the first and last word that start a window of it."""
-        grams, owners = gram_hashes(hashes, self.width - self.reach), words.owners()
-        # The low half of a key is the seed's place, so a minimum tells where it lies and ties go to the left.
-        keys, covered = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64), 1
-        while covered <= self.reach:
-            step = min(covered, self.reach + 1 - covered)
-            keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        windows = np.flatnonzero(owners[: len(keys)] == owners[self.width - 1 :])
-        places = keys[windows].astype(np.uint32).astype(np.int64)
-        is_first = starts_run(places)
-        starts = places[is_first]
-        return owners[starts], grams[starts].view(np.int64), starts, windows[is_first], windows[np.roll(is_first, -1)]
+    def select(self, texts: pa.Array) -> Iterator[tuple[Stretch, _Seeds]]:
+        """The stretches of a chunk of texts, each with its seeds."""
+        numbered = np.zeros(len(texts), np.int64)
+        for stretch in stretches(texts, self.width - 1):
+            grams, owners = gram_hashes(stretch.hashes, self.width - self.reach), stretch.owners
+            # The low half of a key is the seed's place, so a minimum tells where it lies and ties go to the left.
+            keys, covered = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64), 1
+            while covered <= self.reach:
+                step = min(covered, self.reach + 1 - covered)
+                keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+            windows = np.flatnonzero(owners[: len(keys)] == owners[self.width - 1 :])
+            places = keys[windows].astype(np.uint32).astype(np.int64)
+            is_first = starts_run(places)
+            starts, firsts, lasts = places[is_first], windows[is_first], windows[np.roll(is_first, -1)]
+            owners = owners[starts]
+            numbers = numbered[owners] + np.arange(len(owners)) - np.searchsorted(owners, owners)
+            numbered += np.bincount(owners, minlength=len(texts))
+            yield stretch, _Seeds(owners, numbers.astype(np.int32), grams[starts].view(np.int64), starts, firsts, lasts)
 
     def seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The seeds of each text, numbered within it."""
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                words = Words.of(batch["text"][chunk])
-                owners, seeds, *_ = self.select(words, words.hashes())
-                numbers = (np.arange(len(owners)) - np.searchsorted(owners, owners)).astype(np.int32)
-                yield pa.record_batch({"doc_id": batch["doc_id"][chunk].take(owners), "number": numbers, "seed": seeds})
+        for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
+            for _, seeds in self.select(chunk["text"]):
+                ids = chunk["doc_id"].take(seeds.owners)
+                yield pa.record_batch({"doc_id": ids, "number": seeds.numbers, "seed": seeds.hashes})
 
     def contexts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chosen seeds with the words before them, nearest first, and after them. Zeros follow their windows."""
         steps = np.arange(self.reach)
-        for batch in batches:
-            texts = batch["row"].field("text")
-            for chunk in chunks(texts):
-                words, chosen = Words.of(texts[chunk]), batch["chosen"][chunk]
-                hashes = words.hashes()
-                owners, *selected = self.select(words, hashes)
-                rows = chosen.value_parent_indices().to_numpy()
-                picked = np.searchsorted(owners, rows) + chosen.flatten().field("number").to_numpy()
-                seeds, starts, first_windows, last_windows = (column[picked] for column in selected)
+        for chunk in (batch[part] for batch in batches for part in chunks(batch["row"].field("text"))):
+            chosen = chunk["chosen"].flatten()
+            wanted = chunk["chosen"].value_parent_indices().to_numpy() << 32 | chosen.field("number").to_numpy()
+            order = np.argsort(wanted)
+            wanted, parts = wanted[order], chosen.field("part").take(order)
+            for stretch, seeds in self.select(chunk["row"].field("text")):
+                offered = seeds.owners << 32 | seeds.numbers
+                count = np.searchsorted(wanted, offered.max(initial=-1), "right")
+                picked = np.searchsorted(offered, wanted[:count])
+                owners, _, hashes, starts, first_windows, last_windows = (column[picked] for column in seeds)
                 # Row i holds the words that end just before word i.
-                runs = sliding_window_view(np.pad(hashes.astype(np.uint32) | 1, self.reach), self.reach)
+                runs = sliding_window_view(np.pad(stretch.hashes.astype(np.uint32) | 1, self.reach), self.reach)
                 before = runs[starts, ::-1] * (steps < (starts - first_windows)[:, None])
                 after = runs[starts + self.width] * (steps < (last_windows + self.reach - starts)[:, None])
                 yield pa.record_batch(
                     {
-                        "seed": seeds,
-                        "part": chosen.flatten().field("part"),
-                        "doc_id": batch["doc_id"][chunk].take(rows),
-                        "position": (starts - words.offsets[rows]).astype(np.int32),
+                        "seed": hashes,
+                        "part": parts[:count],
+                        "doc_id": chunk["doc_id"].take(owners),
+                        "position": stretch.positions(starts).astype(np.int32),
                         "before": binary_column(before),
                         "after": binary_column(after),
                     }
                 )
+                wanted, parts = wanted[count:], parts[count:]
 
     def matches(self, table: pa.Table) -> Iterator[pa.RecordBatch]:
         """From buckets of sorted suffixes: the span around each seed that repeats an earlier one of its bucket.
@@ -202,33 +223,31 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _cut_chunk(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Merge each text's spans and cut them out with the white space after them, or at a text's end before them."""
-    words = Words.of(texts)
-    owners = spans.value_parent_indices().to_numpy()
-    # One idle number between texts keeps their spans from merging.
-    bases = words.offsets[:-1] + np.arange(len(texts))
-    starts, ends = (bases[owners] + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    # A text's row in the high half of its words' numbers keeps the spans of different texts from merging.
+    bases = spans.value_parent_indices().to_numpy() << 32
+    starts, ends = (bases + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
     order = np.argsort(starts)
-    owners, starts, ends = owners[order], starts[order], np.maximum.accumulate(ends[order])
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
     opens = starts > np.append(-1, ends)[:-1]
-    owners = owners[opens]
-    starts, ends = starts[opens] - bases[owners], ends[np.roll(opens, -1)] - bases[owners]
-
-    kept, lengths = np.ones(len(words.data), bool), np.diff(words.text_offsets) - 1
-    kept[words.text_offsets[1:] - 1] = False
-    for owner, start, end in zip(owners, starts + words.offsets[owners], ends + words.offsets[owners]):
-        if end < words.offsets[owner + 1]:
-            first, stop = words.starts[start], words.starts[end]
-        elif start > words.offsets[owner]:
-            first, stop = words.ends[start - 1], words.ends[end - 1]
-        else:
-            first, stop = words.text_offsets[owner], words.text_offsets[owner + 1] - 1
+    (owners, starts), ends = np.divmod(starts[opens], 1 << 32), ends[np.roll(opens, -1)] % (1 << 32)
+
+    edge_words = np.concatenate([starts - 1, starts, ends - 1, ends])
+    bounds = word_bounds(texts, np.tile(owners, 4), edge_words).reshape(2, 4, len(owners))
+    (_, first_starts, _, next_starts), (previous_ends, _, last_ends, _) = bounds
+    data, offsets = text_bytes(texts)
+    kept, lengths = np.ones(len(data), bool), np.diff(offsets) - 1
+    has_neighbour = [next_starts >= 0, previous_ends >= 0]
+    firsts = offsets[owners] + np.select(has_neighbour, [first_starts, previous_ends], 0)
+    stops = offsets[owners] + np.select(has_neighbour, [next_starts, last_ends], lengths[owners])
+    kept[offsets[1:] - 1] = False
+    for owner, first, stop in zip(owners, firsts, stops):
         kept[first:stop] = False
         lengths[owner] -= stop - first
     counts = np.bincount(owners, minlength=len(texts))
     changed = pa.array(np.arange(len(texts)), mask=counts == 0)
     merged = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
     columns = [
-        binary_column(words.data[kept], lengths).view(pa.string()).take(changed),
+        binary_column(data[kept], lengths).view(pa.string()).take(changed),
         np.bincount(owners, ends - starts, len(texts)).astype(np.int64),
         list_column(merged, counts),
     ]

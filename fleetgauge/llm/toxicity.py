@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import GOLDEN, distinct, list_column, scramble, sigmoid
 from fleetgauge.llm.frames import broadcast_model, with_text_results
 from fleetgauge.llm.training import labelled_sample
-from fleetgauge.llm.words import Words
+from fleetgauge.llm.words import Words, stretches
 from fleetgauge.sources.scratch import materialize
 
 # Words are runs of letters, marks and digits.
@@ -132,21 +132,25 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from 0.5 on) for each whole ``text``, in place of columns of those names.
 
     Null and empty texts get the score of the intercept. Every row is scored, repeated or not, other columns pass
-    through, and no rows give no rows. A task needs about twenty times its longest text in memory.
+    through, and no rows give no rows. A long text is read in sections, and costs one more copy of itself.
     """
     shared = broadcast_model(documents, model)
     return with_text_results(documents, lambda texts: shared().predict(texts), score="double", predicted="int")
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words and for each kind of pair: the text and the hash of every occurrence."""
-    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
-    owners, hashes = words.owners(), words.hashes()
-    yield owners, hashes
-    for distance in PAIR_DISTANCES:
-        together = owners[:-distance] == owners[distance:]
-        pairs = scramble(hashes[:-distance] * GOLDEN + hashes[distance:] + distance)
-        yield owners[distance:][together], pairs[together]
+    """For words and for each kind of pair: the text and the hash of every occurrence, some of them twice."""
+    for stretch in stretches(texts, max(PAIR_DISTANCES), _words):
+        owners, hashes = stretch.owners, stretch.hashes
+        yield owners, hashes
+        for distance in PAIR_DISTANCES:
+            together = owners[:-distance] == owners[distance:]
+            pairs = scramble(hashes[:-distance] * GOLDEN + hashes[distance:] + distance)
+            yield owners[distance:][together], pairs[together]
 
 
 def _feature_sets(texts: pa.Array) -> list[pa.Array]:
@@ -166,7 +170,7 @@ def _known_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray,
     for owners, hashes in _features(texts):
         likely = np.flatnonzero(possible[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
         places = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
-        pairs.append((owners[likely] << 32 | places)[features[places] == hashes[likely]])
+        pairs.append(distinct((owners[likely] << 32 | places)[features[places] == hashes[likely]]))
     return np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
 
 

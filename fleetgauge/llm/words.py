@@ -1,6 +1,7 @@
 """Finding and hashing the words of a batch of texts, straight on its UTF-8 bytes."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -14,6 +15,7 @@ from fleetgauge.llm.arrays import GOLDEN, offsets_of, ragged, scramble, starts_r
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_END_PATTERN = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+_SPACE = re.compile(b"[%b]" % WHITE_SPACE)
 
 # Texts are worked on in chunks of about this many bytes, which bounds a task's memory and suits the processor's cache.
 CHUNK_BYTES = 1 << 19
@@ -26,6 +28,25 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def sections(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """A chunk's runs of whole texts and, each on its own, the sections of its long texts, with their first text's row.
+
+    A section ends after the first white space beyond ``CHUNK_BYTES``. So no word is cut, and a text is cut at the same
+    places whatever batch it comes in.
+    """
+    first = 0
+    for long in np.flatnonzero(pc.binary_length(texts).fill_null(0).to_numpy() > CHUNK_BYTES).tolist():
+        if first < long:
+            yield first, texts[first:long]
+        data, start, first = texts[long].as_buffer(), 0, long + 1
+        while start < len(data):
+            end = space.end() if (space := _SPACE.search(data, start + CHUNK_BYTES)) else len(data)
+            yield long, pa.array([data[start:end].to_pybytes()], pa.string())
+            start = end
+    if first < len(texts):
+        yield first, texts[first:]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by a line break, and the offsets of the texts. Null counts as empty."""
     nothing, line_break = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
@@ -82,3 +103,48 @@ class Words:
         salts = (64 * lane.view(np.uint64) + surplus_bits + 1) * GOLDEN
         totals = np.cumsum(scramble((values << surplus_bits) + salts))
         return np.diff(totals[np.cumsum(lanes) - 1], prepend=np.uint64(0))
+
+
+@dataclass(frozen=True)
+class Stretch:
+    """The hashed words of a section, after some that are ``carried`` over from the section before it.
+
+    ``owners`` names each word's text by its row in the chunk. That text has ``skipped`` words before the stretch.
+    """
+
+    words: Words
+    owners: np.ndarray
+    hashes: np.ndarray
+    carried: int
+    skipped: int
+
+    def positions(self, places: np.ndarray) -> np.ndarray:
+        """The numbers that the words at some places of the stretch have within their texts."""
+        return self.skipped + places - np.searchsorted(self.owners, self.owners[places])
+
+
+def stretches(texts: pa.Array, overlap: int, split: Callable[[pa.Array], Words] = Words.of) -> Iterator[Stretch]:
+    """A chunk's words, section by section. Every run of ``overlap + 1`` words of a text lies in exactly one stretch."""
+    owners, hashes, seen = np.empty(0, np.int64), np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+    for first, section in sections(texts):
+        words, carried = split(section), min(overlap, int(seen[first]))
+        owners = np.concatenate([owners[len(owners) - carried :], first + words.owners()])
+        hashes = np.concatenate([hashes[len(hashes) - carried :], words.hashes()])
+        yield Stretch(words, owners, hashes, carried, int(seen[first]) - carried)
+        seen[first : first + len(section)] += words.counts
+
+
+def word_bounds(texts: pa.Array, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The bytes of their texts at which some words start, and those at which they end. A word that is absent has -1."""
+    bounds = np.full((2, len(owners)), -1)
+    words_before, bytes_before = np.zeros((2, len(texts)), np.int64)
+    for first, section in sections(texts):
+        words, rows = Words.of(section), slice(first, first + len(section))
+        number = positions - words_before[owners]
+        words_before[rows] += words.counts
+        here = np.flatnonzero((number >= 0) & (positions < words_before[owners]))
+        text = owners[here] - first
+        word, shift = words.offsets[text] + number[here], bytes_before[owners[here]] - words.text_offsets[text]
+        bounds[:, here] = words.starts[word] + shift, words.ends[word] + shift
+        bytes_before[rows] += np.diff(words.text_offsets) - 1
+    return bounds
