@@ -44,7 +44,7 @@ STREAM_JOBS = {
     "file-space": lambda job: files.current_space_writer(job.feed("database_files"), job.store),
     "file-growth": lambda job: files.growth_events_writer(job.feed("database_files"), job.store),
     "low-space": lambda job: files.low_space_alerts_writer(
-        job.feed("database_files"), job.feed("master_files"), job.store
+        job.feed("database_files"), job.feed("master_files"), job.store, exports=job.exports
     ),
     "restarts": lambda job: servers.restart_events_writer(job.feed("server_info"), job.store),
     "collection-health": lambda job: servers.collection_health_writer(job.feed("server_info"), job.store),

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.functions.space import free_pages
 from fleetgauge.keys import CAPTURED_FILE, FILE
-from fleetgauge.operators.joins import not_among, set_aside
+from fleetgauge.operators.joins import join_large, not_among, set_aside
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.operators.series import as_series, over_time
+from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import TableSchema, each
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.store import Change, Store, StoredTable
@@ -138,10 +139,8 @@ def _alerts(pairs: DataFrame) -> DataFrame:
     return first_per(low, [*FILE, "alert_day"], "captured_at").withColumnRenamed("captured_at", "first_low_at")
 
 
-def low_space_alerts_writer(
-    files: DataFrame, paths: DataFrame, store: Store, min_percent_free: float = 10
-) -> DataStreamWriter:
-    """Keep one alert per file and day with too little free space, raised once both its sizes and its path are in."""
+def _halves(files: DataFrame, paths: DataFrame, min_percent_free: float) -> DataFrame:
+    """The rows of both tables as rows of ``FILE_PAIRS``."""
     is_low = (F.col("size_pages") > 0) & (free_pages() * 100 < F.col("size_pages") * min_percent_free)
     sizes = files.select(
         *CAPTURED_FILE,
@@ -150,9 +149,47 @@ def low_space_alerts_writer(
         (~is_low.eqNullSafe(True)).alias("has_room"),
     )
     locations = paths.selectExpr(*CAPTURED_FILE, "true AS has_path", "physical_name AS file_location")
+    return sizes.unionByName(locations, allowMissingColumns=True)
+
+
+def _clear_settled(change: Change, held: DataFrame, exports: Exports, min_percent_free: float) -> None:
+    """Of some held rows, clear the halves whose pair the exports hold whole and with room. Only their days are read."""
+    waiting = held.where("size_pages IS NULL").select(CAPTURED_FILE)
+    if waiting.isEmpty():
+        return
+    landed = exports.focus(waiting)
+    halves = _halves(landed.raw("database_files"), landed.raw("master_files"), min_percent_free)
+    pairs = halves.groupBy(CAPTURED_FILE).agg(*(F.max(name).alias(name) for name in ("has_path", "has_room")))
+    settled = materialize(join_large(pairs.where("has_path AND has_room"), waiting, CAPTURED_FILE, "semi"))
+    if not settled.isEmpty():
+        change.upsert(FILE_PAIRS, settled, _pair_up, outline=settled)
+
+
+def _sweep_weekly(change: Change, exports: Exports, min_percent_free: float) -> None:
+    """When the pairs reach a new week, clear settled halves from the folders that were written since the last time."""
+    swept = change.before.note(FILE_PAIRS)
+    week = max((cell.week for cell in change.after.cells(FILE_PAIRS)), default="")
+    if week > swept.get("week", ""):
+        # The first batch of a store can repeat nothing.
+        if change.before.has(FILE_PAIRS):
+            unswept = change.after.folders(FILE_PAIRS).keys() - swept.get("folders", ())
+            _clear_settled(change, change.after.read_folders(FILE_PAIRS, unswept), exports, min_percent_free)
+        change.note(FILE_PAIRS, week=week, folders=sorted(change.after.folders(FILE_PAIRS)))
+
+
+def low_space_alerts_writer(
+    files: DataFrame, paths: DataFrame, store: Store, min_percent_free: float = 10, exports: Exports | None = None
+) -> DataStreamWriter:
+    """Keep one alert per file and day with too little free space, raised once both its sizes and its path are in.
+
+    A pair with room is forgotten, so a half of it that is sent again finds no partner. Given the ``exports`` that feed
+    the streams, such halves are cleared once a week. A half whose partner has not landed waits however long it takes.
+    """
 
     def stage(change: Change, batch: DataFrame) -> None:
         change.upsert(FILE_PAIRS, _pair_up(batch), _pair_up)
         change.derive(LOW_SPACE_ALERTS, FILE_PAIRS, _alerts, batch.select(FILE))
+        if exports:
+            _sweep_weekly(change, exports, min_percent_free)
 
-    return into_store(sizes.unionByName(locations, allowMissingColumns=True), store, stage)
+    return into_store(_halves(files, paths, min_percent_free), store, stage)

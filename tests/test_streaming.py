@@ -132,6 +132,26 @@ def test_an_alert_waits_for_both_halves_and_moves_to_the_days_first_low(fleet, s
     assert store.read(files.FILE_PAIRS).where("has_room").isEmpty()
 
 
+def test_resent_halves_are_cleared_in_a_new_week_while_early_ones_wait(fleet, store, run):
+    def held() -> list[tuple]:
+        run(files.low_space_alerts_writer, "database_files", "master_files", exports=fleet.exports)
+        return rows_of(store.read(files.FILE_PAIRS), "captured_at")
+
+    for at, used_pages in [(1, 100), (2, 100), (3, 999)]:
+        fleet.capture(at).database().file(1000, used_pages, path="data")
+    resent_path, resent_sizes = fleet.rows["master_files"][0], fleet.rows["database_files"][1]
+    late_sizes = fleet.rows["database_files"].pop()
+    assert held() == [(day(3),)]
+    fleet.rows["master_files"].append(resent_path)
+    fleet.rows["database_files"].append(resent_sizes)
+    assert held() == [(day(1),), (day(2),), (day(3),)]
+    fleet.capture(20).database().file(1000, 950, path="data")
+    assert held() == [(day(3),), (day(20),)]
+    fleet.rows["database_files"].append(late_sizes)
+    held()
+    assert rows_of(store.read(files.LOW_SPACE_ALERTS), "first_low_at", "free_pages") == [(day(3), 1), (day(20), 50)]
+
+
 def test_a_late_capture_reveals_a_restart_in_between(fleet, store, run):
     fleet.capture(1, started=0)
     fleet.capture(9, started=7)
