@@ -1,6 +1,7 @@
 """The standing reports. Those on the current uptime read only the captures since each server's last restart."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from uuid import uuid4
@@ -16,7 +17,7 @@ from fleetgauge.history.script_export import export_scripts
 from fleetgauge.plans.loads import RUN_TIMES
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.scratch import scratch_folder
-from fleetgauge.sources.store import scratch_store
+from fleetgauge.sources.store import Store, scratch_store
 from fleetgauge.streaming.feeds import catch_up, read_feed
 from fleetgauge.streaming.histories import both_histories_writer
 
@@ -75,33 +76,42 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 def reports_follow_loads(
     spark: SparkSession, folder: str, run_times: Sequence[datetime | str] = RUN_TIMES[:2]
 ) -> DataFrame:
-    """What reports that were published once show after each of some scheduled runs, and after a stream of the rest."""
-    store, exports = scratch_store(spark), Exports(spark, folder)
-    names, readings = publish_in_session(store), []
-    for load_number, run_time in enumerate(run_times, start=1):
-        run_collection(spark, folder, store.path, run_time)
-        readings += [_reading(spark, name, load_number) for name in names]
-    announcements = read_feed(spark, "server_info", exports.path("server_info"))
-    catch_up(both_histories_writer(announcements, store, exports), scratch_folder(spark, "checkpoint"))
-    return reduce(DataFrame.union, readings + [_reading(spark, name, len(run_times) + 1) for name in names])
+    """What reports published once in the catalog show after each of some scheduled runs and a stream of the rest."""
+    store, exports, readings = scratch_store(spark), Exports(spark, folder), []
+    with _published_on_trial(store) as views:
+        for load_number, run_time in enumerate(run_times, start=1):
+            run_collection(spark, folder, store.path, run_time)
+            readings += [_reading(spark, view, load_number) for view in views]
+        announcements = read_feed(spark, "server_info", exports.path("server_info"))
+        catch_up(both_histories_writer(announcements, store, exports), scratch_folder(spark, "checkpoint"))
+        readings += [_reading(spark, view, len(run_times) + 1) for view in views]
+    return reduce(DataFrame.union, readings)
 
 
 def refresh_published_reports(spark: SparkSession, folder: str, buckets: int = 4) -> DataFrame:
     """What reports in the catalog show after a backfill, and after the last delivery has refreshed its own buckets."""
-    store, exports, editions = scratch_store(spark, buckets), Exports(spark, folder), scratch_folder(spark, "reports")
-    database = f"trial_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_folder(spark, 'database')}'")
-    views, readings = publish_in_catalog(store, database, editions), []
+    store, exports, readings = scratch_store(spark, buckets), Exports(spark, folder), []
     announced = exports.raw("server_info")
     earlier = announced.where(F.col("exported_at") < announced.agg(F.max("exported_at")).scalar())
-    for load_number, offered in enumerate([exports.of_captures(earlier), exports], start=1):
-        with loading(store) as change:
-            loads.stage_fleet(change, offered)
-        readings += [_reading(spark, view, load_number) for view in views]
-    spark.sql(f"DROP DATABASE {database} CASCADE")
+    with _published_on_trial(store) as views:
+        for load_number, offered in enumerate([exports.of_captures(earlier), exports], start=1):
+            with loading(store) as change:
+                loads.stage_fleet(change, offered)
+            readings += [_reading(spark, view, load_number) for view in views]
     return reduce(DataFrame.union, readings)
 
 
+@contextmanager
+def _published_on_trial(store: Store) -> Iterator[list[str]]:
+    """The views of a store's reports in a new catalog database, which is dropped when the block ends."""
+    spark, database = store.spark, f"trial_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_folder(spark, 'database')}'")
+    try:
+        yield publish_in_catalog(store, database, scratch_folder(spark, "reports"))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def _reading(spark: SparkSession, view: str, load_number: int) -> DataFrame:
     """A report's rows per server as its view shows them now. Stored files never change, so this can be read later."""
     times = {"date_last_checked", "capture_date"}.intersection(spark.table(view).columns)
