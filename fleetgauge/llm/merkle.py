@@ -12,6 +12,7 @@ All digests are SHA-256 in lower-case hexadecimal, and a node's digest is that o
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ from fleetgauge.sources.scratch import materialize
 _LABEL = ["stage", "tree", "place"]
 _TOP_TREE = -1
 
+_DIGEST_LENGTH = 64
+
 
 def row_digest(*fields: Column | str) -> Column:
     """The digest of some values as text. Each is ``-`` if null, or else its UTF-8 length, a colon and itself."""
@@ -66,20 +69,46 @@ def proof_digest(proof: Column | str = "proof") -> Column:
 def audit(leaves: DataFrame, manifest: DataFrame, key: Sequence[str], trusted_root: str) -> DataFrame:
     """Compare a dataset's present digests (``leaf``) with a stored manifest, of which only the root need be trusted.
 
-    Gives each key a ``status``: ``intact``, ``changed``, ``missing`` from the dataset, ``unlisted`` in the manifest, or
-    ``forged`` if the manifest's own entry does not lead to the root. Keys must identify rows; null matches nothing.
-    Proofs are checked where they are read, so only keys and digests are shuffled.
+    Gives each key one ``status``: ``forged`` if an entry of the manifest does not lead to the root, ``missing`` if the
+    dataset lacks a listed row, ``unlisted`` if it has one more, ``changed`` if both hold, and otherwise ``intact``.
+    Copies are counted, null is a key like any other, and no rows give no rows. A row that was dropped or copied along
+    with its entry shows only in ``is_complete``.
+
+    Proofs are checked where they are read, so only keys and digests are shuffled, and no task gets a whole key's rows.
     """
-    is_proven = folded_root("leaf").eqNullSafe(trusted_root).alias("is_proven")
-    listed = manifest.select(*key, F.col("leaf").alias("listed_leaf"), is_proven)
+    keyed = [F.struct(*key).alias("key"), "leaf"]
+    present = leaves.select(*keyed, F.lit(1).alias("surplus"), F.lit(True).alias("is_proven"))
+    listed = manifest.select(*keyed, F.lit(-1).alias("surplus"), _leads_to(trusted_root).alias("is_proven"))
+    is_proven = F.bool_and("is_proven")
+    digests = present.unionByName(listed).groupBy("key", "leaf")
+    digests = digests.agg(F.sum("surplus").alias("surplus"), is_proven.alias("is_proven"))
+    has_more, has_fewer = F.max("surplus") > 0, F.min("surplus") < 0
     status = (
-        F.when(F.col("is_proven").isNull(), "unlisted")
-        .when(~F.col("is_proven"), "forged")
-        .when(F.col("leaf").isNull(), "missing")
-        .when(F.col("leaf") != F.col("listed_leaf"), "changed")
+        F.when(~is_proven, "forged")
+        .when(has_more & has_fewer, "changed")
+        .when(has_more, "unlisted")
+        .when(has_fewer, "missing")
         .otherwise("intact")
     )
-    return join_large(leaves.select(*key, "leaf"), listed, key, "full").select(*key, status.alias("status"))
+    return digests.groupBy("key").agg(status.alias("status")).select("key.*", "status")
+
+
+def is_complete(manifest: DataFrame, trusted_root: str) -> bool:
+    """Whether the entries of a manifest that lead to a root list each leaf under it exactly once. No entries do not.
+
+    A proof shows its leaf's way down the tree and how many children each node on it has. Let the root have a weight of
+    one, and every node share its own evenly among its children: then the leaves' weights add up to one only if none
+    is left out. One count is collected for each different weight. These are products of numbers up to the fan-out,
+    so a trillion leaves under nodes of eight have some ten thousands at most.
+    """
+    before, after = (f"length(step.{side}) div {_DIGEST_LENGTH}" for side in ("before", "after"))
+    ways = manifest.where(_leads_to(trusted_root)).selectExpr(
+        f"array_join(transform(proof, step -> string({before})), '.') AS way",
+        f"aggregate(proof, 1L, (shares, step) -> shares * ({before} + 1 + {after})) AS shares",
+    )
+    counts = ways.groupBy("shares").agg(F.count("*"), F.count_distinct("way")).collect()
+    weight = sum(Fraction(entries, shares) for shares, entries, _ in counts)
+    return weight == 1 and all(entries == different for _, entries, different in counts)
 
 
 class MessageQueue:
@@ -136,6 +165,10 @@ def _hash(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _leads_to(root: str) -> Column:
+    return folded_root("leaf").eqNullSafe(root)
+
+
 def _placed_leaves(leaves: DataFrame, group: str, order: str, fan_out: int) -> tuple[DataFrame, _Shape]:
     """The nodes of stage 0, each with its ``row`` and with the ``width`` of its level in its tree."""
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("name")

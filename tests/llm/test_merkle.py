@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.merkle import MessageQueue, audit, build_manifest, folded_root, proof_digest, row_digest
+from fleetgauge.llm.merkle import (
+    MessageQueue,
+    audit,
+    build_manifest,
+    folded_root,
+    is_complete,
+    proof_digest,
+    row_digest,
+)
 from fleetgauge.operators import joins
 from fleetgauge.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of
@@ -77,6 +85,35 @@ def test_an_audit_tells_what_happened_to_each_row(spark):
     assert rows_of(statuses) == list(enumerate(["intact", "intact", "changed", "missing", "forged", "unlisted"], 1))
 
 
+def test_an_audit_counts_copies_and_matches_null_keys(spark):
+    original = [(None, "en", "no id"), (1, "en", "once"), *[(2, "en", "thrice")] * 3, *[(3, None, None)] * 40]
+    manifest = materialize(build_manifest(leaves_of(table(spark, original, SCHEMA)), "lang", "doc_id"))
+    # Made-up damage: row 1 is copied, and row 2 loses one of its copies.
+    later = with_clashing_columns(leaves_of(table(spark, [*original[:2], original[1], *original[3:]], SCHEMA)))
+    root = manifest.first().root
+    statuses = audit(later, manifest, ["doc_id"], root)
+    assert rows_of(statuses) == [(None, "intact"), (1, "unlisted"), (2, "missing"), (3, "intact")]
+    assert audit(later.limit(0), manifest.limit(0), ["doc_id"], root).collect() == []
+
+
+@pytest.mark.parametrize("sizes", [{"en": 1}, {None: 1, "de": 4, "en": 11, "fr": 3}], ids=["lone leaf", "uneven trees"])
+def test_entries_that_are_dropped_or_copied_make_a_manifest_incomplete(spark, sizes):
+    languages = [lang for lang, size in sizes.items() for _ in range(size)]
+    leaves = leaves_of(table(spark, [(place // 2, lang, "twice") for place, lang in enumerate(languages)], SCHEMA))
+    manifest = build_manifest(leaves, "lang", "doc_id", fan_out=3)
+    entries = manifest.orderBy("doc_id").collect()
+
+    def accepts(listed: list, root: str = entries[0].root) -> bool:
+        return is_complete(spark.createDataFrame(listed, manifest.schema), root)
+
+    assert accepts(entries)
+    assert not accepts(entries, root=sha256_of("another dataset"))
+    assert not accepts(entries[1:]) and not accepts(entries[:-1])
+    assert not accepts([entry for entry in entries if entry.lang != "en"])
+    assert not accepts([*entries, entries[-1]])
+    assert not accepts([*entries[:-2], entries[-1], entries[-1]])
+
+
 @pytest.mark.parametrize(("reverse", "stages"), [(False, [1, 2, 3]), (True, [3, 2, 1])])
 def test_the_queue_serves_stages_in_order_with_what_is_posted_meanwhile(spark, reverse, stages):
     queue, served = MessageQueue(reverse), []
