@@ -164,6 +164,11 @@ def _publish(job: Job) -> None:
     print(*publishing.publish_in_catalog(job.store, job.catalog_database, job.report_folder), sep="\n")
 
 
+def _unpublish(job: Job) -> None:
+    """Drop the published views from a catalog database, so that loads no longer refresh them."""
+    publishing.unpublish(job.store, job.catalog_database)
+
+
 def _export_scripts(job: Job) -> None:
     """Write every database's create and drop script to a new folder."""
     script_export.export_scripts(publishing.standing_report(job.store.snapshot(), "index_scripts"), job.script_folder)
@@ -246,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command(_report, "name", "store_folder", name={"help": f"a table, or one of {', '.join(STORE_QUERIES)}"})
     report.add_argument("--version", type=int, help="read the store as it was at this version")
     command(_publish, "store_folder", "catalog_database", "report_folder")
+    command(_unpublish, "store_folder", "catalog_database")
     command(_export_scripts, "store_folder", "script_folder")
     kinds = {"choices": script_export.SCRIPT_KINDS}
     command(_print_script, "script_folder", "server", "database", "kind", server={"type": int}, kind=kinds)

@@ -5,6 +5,9 @@ editions are a store of their own, with the buckets of the history's. Each repor
 that every bucket was built from, and a refresh rebuilds the buckets whose digest differs. Since the notes are committed
 with the rows, a refresh that dies or is skipped is made up for by the next.
 
+A night of the whole fleet makes every bucket stale, so no report may need all weeks of one. Those on current uptimes
+read the weeks since these began, and lifetime totals are carried forward by the folders that changed.
+
 Two things reach beyond the source table. A restart ends the current uptime without changing a history row, so the
 editions follow each server's uptime too. And scripts expire by the newest capture of the whole fleet, so they are
 stored whatever their age and filtered by whoever reads them.
@@ -15,10 +18,11 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import sha1
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.history import reports
+from fleetgauge.history import reports, totals
 from fleetgauge.history.tables import INDEX_HISTORY, LATEST_FILES, LOADED_CAPTURES
 from fleetgauge.keys import UPTIME
 from fleetgauge.session import run_together
@@ -40,17 +44,23 @@ CURRENT_UPTIMES = StoredTable(
 class KeptReport:
     """How a report's rows are built from a source table, and from the current uptimes if it is ``of_uptime``.
 
-    ``expires_by`` names a stored column that readers do not see, and that must be fresh for a row to show.
+    ``expires_by`` names a stored column that readers do not see, and that must be fresh for a row to show. Nor do
+    they see the ``bookkeeping``, with which ``carry_forward`` turns stored rows, and the rows that were since taken out
+    of the source and put in, into what ``build`` would give.
     """
 
     build: Callable[..., DataFrame]
     source: StoredTable = INDEX_HISTORY
     of_uptime: bool = False
     expires_by: str | None = None
+    carry_forward: Callable[[DataFrame, DataFrame, DataFrame], DataFrame] | None = None
+    bookkeeping: Collection[str] = ()
 
 
 KEPT_REPORTS = {
-    "index_usage_with_totals": KeptReport(reports.usage_with_totals),
+    "index_usage_with_totals": KeptReport(
+        totals.running_totals, carry_forward=totals.carry_forward, bookkeeping=totals.BOOKKEEPING
+    ),
     "active_index_metrics": KeptReport(reports.active_metrics, of_uptime=True),
     "active_index_details": KeptReport(reports.active_details, of_uptime=True),
     "rarely_used_indexes": KeptReport(reports.rarely_used, of_uptime=True),
@@ -77,7 +87,8 @@ def refresh(editions: Store, source: Snapshot) -> Snapshot:
 def report_sql(editions: Snapshot, name: str) -> str:
     """A query for a report that names the folders of one version of the editions, and so never shows a mix."""
     table, expires_by = editions.table(name), KEPT_REPORTS[name].expires_by
-    types = {column: kind for column, kind in table.schema.types.items() if column != expires_by}
+    hidden = {expires_by, *KEPT_REPORTS[name].bookkeeping}
+    types = {column: kind for column, kind in table.schema.types.items() if column not in hidden}
     if not (folders := sorted(editions.folders(table))):
         return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in types.items())} WHERE false"
     files = f"{Folder(editions.spark, editions.path).uri}/{{{','.join(folders)}}}".replace("`", "``")
@@ -129,12 +140,57 @@ def _rebuild(change: Change, source: Snapshot, name: str, restarted: Collection[
 
     columns = ", ".join(f"{column} {kind}" for column, kind in rows_in(()).dtypes)
     table = StoredTable(name, TableSchema(columns), by_server=True)
-    built_from = change.before.note(table).get("built_from", {})
-    digests = {
-        str(bucket): sha1(json.dumps(folders).encode()).hexdigest()
+    note, digests = change.before.note(table), _digests(source, report, table)
+    stale = {int(bucket) for bucket, _ in digests.items() ^ note.get("built_from", {}).items()}
+    if stale := stale.union(restarted if report.of_uptime else ()):
+        summed = _folders_summed(source, report, table, note, stale) if report.carry_forward else {}
+        rows = rows_in(stale - summed.keys())
+        if summed:
+            stored = change.before.read(table, change.before.cells_in(table, summed))
+            rows = rows.unionByName(report.carry_forward(stored, *_changes_since(source, report.source, summed)))
+        change.replace(table, rows, change.before.cells_in(table, stale))
+        note = {"built_from": digests, "source_version": source.version}
+    change.note(table, **note)
+
+
+def _digests(source: Snapshot, report: KeptReport, table: StoredTable) -> dict[str, str]:
+    """For each bucket, a digest of the source's folders and of the columns that are made from them."""
+    return {
+        str(bucket): sha1(json.dumps([table.schema.ddl, folders]).encode()).hexdigest()
         for bucket, folders in source.folders_by_bucket(report.source).items()
     }
-    stale = {int(bucket) for bucket, _ in digests.items() ^ built_from.items()}
-    if stale := stale.union(restarted if report.of_uptime else ()):
-        change.replace(table, rows_in(stale), change.before.cells_in(table, stale))
-    change.note(table, built_from=digests)
+
+
+def _folders_summed(
+    source: Snapshot, report: KeptReport, table: StoredTable, note: dict[str, Any], stale: Collection[int]
+) -> dict[int, list[str]]:
+    """The source folders behind each stale bucket that can be carried forward.
+
+    The others are built anew: those of another store or a later version, those of which every folder was rewritten,
+    and those whose replaced folders have since been removed, wholly or in part.
+    """
+    store, root = Store(source.spark, source.path), Folder(source.spark, source.path)
+    if (version := note.get("source_version")) not in store.versions() or version > source.version:
+        return {}
+    earlier = store.snapshot(version)
+    digests = _digests(earlier, report, table)
+    sizes, kept = earlier.folders(report.source), source.folders(report.source)
+
+    def is_whole(folder: str) -> bool:
+        return folder in kept or (root.exists(folder) and root.size(folder) == sizes[folder])
+
+    return {
+        bucket: folders
+        for bucket, folders in earlier.folders_by_bucket(report.source).items()
+        if bucket in stale
+        and digests[str(bucket)] == note["built_from"].get(str(bucket))
+        and not kept.keys().isdisjoint(folders)
+        and all(map(is_whole, folders))
+    }
+
+
+def _changes_since(source: Snapshot, table: StoredTable, earlier: dict[int, list[str]]) -> tuple[DataFrame, DataFrame]:
+    """The rows that were taken out of some buckets since these had their ``earlier`` folders, and those put in."""
+    present = source.folders_by_bucket(table)
+    old, new = ({folder for bucket in earlier for folder in held[bucket]} for held in (earlier, present))
+    return source.read_folders(table, old - new), source.read_folders(table, new - old)

@@ -6,11 +6,12 @@ compute their report when it is read. Lasting ones read ``editions``, of which a
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from hashlib import sha1
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.history import editions, reports
 from fleetgauge.history.latest import latest_files, start_latest_files
@@ -31,7 +32,7 @@ REPORTS = {
 # The session setting that names the store which the session's temporary views show.
 _SESSION_STORE = "spark.fleetgauge.publishedStore"
 
-# The folder of a store with one small file for each catalog database that shows it.
+# The folder of a store with one small file for each time that a catalog database began or ceased to show it.
 _PUBLICATIONS = "_publications"
 
 
@@ -75,15 +76,37 @@ def publish_in_catalog(store: Store, database: str, report_folder: str) -> list[
     set_up(store)
     _show_in_catalog(store.snapshot(), database, report_folder)
     if _publications(root).get(database) != report_folder:
-        number = len(root.children(_PUBLICATIONS))
-        root.write_text(f"{_PUBLICATIONS}/{number:04d}.json", json.dumps({database: report_folder}))
+        _record_publication(root, database, report_folder)
     return [f"{database}.{name}" for name in REPORTS]
 
 
+def unpublish(store: Store, database: str) -> None:
+    """Drop the reports' views from a catalog database, and stop the loads from refreshing them.
+
+    The report folder stays, so publishing there again has only the loads in between to catch up on.
+    """
+    root = Folder(store.spark, store.path)
+    if database not in _publications(root):
+        raise StoreError(f"{store.path} is not published in {database}")
+    for view in _existing_views(store.spark, database):
+        store.spark.sql(f"DROP VIEW {view}")
+    _record_publication(root, database, None)
+
+
 def unused_editions(store: Store, keep_versions: int = 7) -> list[str]:
-    """The folders of a store's published reports that none of their newest editions shows."""
-    report_folders = sorted(set(_publications(Folder(store.spark, store.path)).values()))
-    return [unused for folder in report_folders for unused in Store(store.spark, folder).unused_folders(keep_versions)]
+    """The folders of a store's published reports that neither their newest editions nor their views show.
+
+    A view lags behind the editions for as long as jobs die, or cannot reach the catalog, before they switch it.
+    """
+    spark, publications = store.spark, _publications(Folder(store.spark, store.path))
+    views = [view for database in publications for view in _existing_views(spark, database)]
+    shown = {name for view in views for name in re.split("[{,}]", spark.sql(f"SHOW CREATE TABLE {view}").first()[0])}
+    return [
+        unused
+        for stored in (Store(spark, folder) for folder in sorted(set(publications.values())))
+        for unused in stored.unused_folders(keep_versions)
+        if unused.removeprefix(f"{stored.path}/") not in shown
+    ]
 
 
 @contextmanager
@@ -104,9 +127,19 @@ def loading(store: Store) -> Iterator[Change]:
 
 
 def _publications(root: Folder) -> dict[str, str]:
-    """The newest report folder of each catalog database."""
+    """The newest report folder of each catalog database that still shows the store."""
     entries = (json.loads(root.read_text(f"{_PUBLICATIONS}/{name}")) for name in root.children(_PUBLICATIONS))
-    return {database: report_folder for entry in entries for database, report_folder in entry.items()}
+    newest = {database: report_folder for entry in entries for database, report_folder in entry.items()}
+    return {database: report_folder for database, report_folder in newest.items() if report_folder}
+
+
+def _record_publication(root: Folder, database: str, report_folder: str | None) -> None:
+    number = len(root.children(_PUBLICATIONS))
+    root.write_text(f"{_PUBLICATIONS}/{number:04d}.json", json.dumps({database: report_folder}))
+
+
+def _existing_views(spark: SparkSession, database: str) -> list[str]:
+    return list(filter(spark.catalog.tableExists, (f"{_quoted(database)}.{name}" for name in REPORTS)))
 
 
 def _show_in_session(snapshot: Snapshot) -> None:

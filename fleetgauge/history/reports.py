@@ -26,6 +26,13 @@ _NAMES = ["database_name", *INDEX_NAME]
 _CHECKED = ["date_initially_checked", "date_last_checked"]
 _AUDIT = ["index_metrics_checks", *_CHECKED, "server_start_time"]
 
+# The report of lifetime usage: what it sums over all uptimes, what it shows of the latest one, and all its columns.
+TOTALLED = [*USER_COUNTERS, "index_metrics_checks"]
+_LEADING = ["server_id", *_NAMES, "index_type", *SIZE, *TOTALLED, "server_start_time"]
+_TRAILING = ["is_disabled", "is_hypothetical", *STATEMENTS]
+LATEST_USE = [*_LEADING, *_TRAILING]
+USAGE_WITH_TOTALS = [*_LEADING, *(f"total_{name}" for name in TOTALLED), *_CHECKED, *_TRAILING]
+
 
 def in_current_uptime(history: DataFrame, captures: DataFrame) -> DataFrame:
     """The rows of the uptime in which each server was last captured. An older uptime never stands in."""
@@ -34,17 +41,13 @@ def in_current_uptime(history: DataFrame, captures: DataFrame) -> DataFrame:
 
 def usage_with_totals(history: DataFrame) -> DataFrame:
     """Each identity's latest uptime beside its totals over all uptimes. Dropped and disabled indexes stay."""
-    summed = [*USER_COUNTERS, "index_metrics_checks"]
-    leading = ["server_id", *_NAMES, "index_type", *SIZE, *summed, "server_start_time"]
-    trailing = ["is_disabled", "is_hypothetical", *STATEMENTS]
     identities = history.groupBy("index_hash").agg(
-        F.max_by(F.struct(*leading, *trailing), "server_start_time").alias("latest"),
-        *(F.sum(name).alias(f"total_{name}") for name in summed),
+        F.max_by(F.struct(*LATEST_USE), "server_start_time").alias("latest"),
+        *(F.sum(name).alias(f"total_{name}") for name in TOTALLED),
         F.min("date_initially_checked").alias("date_initially_checked"),
         F.max("date_last_checked").alias("date_last_checked"),
     )
-    totals = [f"total_{name}" for name in summed]
-    return identities.select("*", "latest.*").select(*leading, *totals, *_CHECKED, *trailing)
+    return identities.select("*", "latest.*").select(USAGE_WITH_TOTALS)
 
 
 def active_metrics(history: DataFrame, captures: DataFrame) -> DataFrame:

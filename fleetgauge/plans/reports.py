@@ -101,6 +101,19 @@ def refresh_published_reports(spark: SparkSession, folder: str, buckets: int = 4
     return reduce(DataFrame.union, readings)
 
 
+def published_usage_totals(
+    spark: SparkSession, folder: str, run_times: Sequence[datetime | str] = RUN_TIMES[:1]
+) -> DataFrame:
+    """The published lifetime usage of every index, carried forward through some scheduled runs and a last load."""
+    store = scratch_store(spark)
+    with _published_on_trial(store) as views:
+        for run_time in run_times:
+            run_collection(spark, folder, store.path, run_time)
+        with loading(store) as change:
+            loads.stage_fleet(change, Exports(spark, folder))
+        return spark.table(next(view for view in views if view.endswith(".index_usage_with_totals")))
+
+
 @contextmanager
 def _published_on_trial(store: Store) -> Iterator[list[str]]:
     """The views of a store's reports in a new catalog database, which is dropped when the block ends."""

@@ -5,7 +5,14 @@ from pathlib import Path
 import pytest
 
 from fleetgauge.history import editions, loads
-from fleetgauge.history.publishing import REPORTS, loading, publish_in_catalog, standing_report, unused_editions
+from fleetgauge.history.publishing import (
+    REPORTS,
+    loading,
+    publish_in_catalog,
+    standing_report,
+    unpublish,
+    unused_editions,
+)
 from fleetgauge.history.tables import compact
 from fleetgauge.sources.store import Snapshot, Store, StoreError
 from tests.comparison import rows_of
@@ -118,6 +125,33 @@ def test_reports_follow_a_store_to_other_buckets(published):
     published.assert_equals_a_full_rebuild()
 
 
+def test_folders_that_a_lagging_view_shows_are_not_listed_as_unused(published, monkeypatch):
+    def die_before_the_switch(*_):
+        raise InterruptedError
+
+    published.capture(2, server=7)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(editions, "report_sql", die_before_the_switch)
+        published.load()
+    superseded = published.editions.unused_folders(keep_versions=1)
+    assert {Path(folder).parts[-3] for folder in superseded} == {*REPORTS, "current_uptimes"}
+    (unseen,) = unused_editions(published.store, keep_versions=1)
+    assert Path(unseen).parts[-3] == "current_uptimes"
+    published.load()
+    assert unused_editions(published.store, keep_versions=1) == superseded
+
+
+def test_unpublished_reports_are_left_alone_and_catch_up_when_published_again(spark, published):
+    unpublish(published.store, published.database)
+    published.capture(2, server=7)
+    assert published.load() == {}
+    assert not any(spark.catalog.tableExists(f"{published.database}.{name}") for name in REPORTS)
+    with pytest.raises(StoreError, match="not published"):
+        unpublish(published.store, published.database)
+    publish_in_catalog(published.store, published.database, published.editions.path)
+    published.assert_equals_a_full_rebuild()
+
+
 def test_reports_cannot_share_the_stores_folder(store):
     with pytest.raises(StoreError, match="folder of their own"):
         publish_in_catalog(store, "nowhere", f"{store.path}/")

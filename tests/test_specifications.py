@@ -27,6 +27,7 @@ STORED_RESULTS = {
     "quarantine_history_rows": "quarantined_rows",
     "export_index_scripts": "numbered_statements",
     "publish_reports": "report_sizes",
+    "published_usage_totals": "index_usage_with_totals",
     "catch_up_excluded_databases": "history_with_exclusions",
     "stored_file_sizes": "current_file_sizes",
     "load_bucketed_exports": "index_history",
