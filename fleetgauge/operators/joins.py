@@ -57,16 +57,3 @@ def join_counted(
     if fits_broadcast(lookup_count):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_crowded(rows, lookup, on, how)
-
-
-def set_aside(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows without a shuffle into those whose key a batch may have and those whose key it surely has not.
-
-    If the batch has too many keys to broadcast, its servers decide, and if even these are too many, nothing does.
-    Keys may not be null.
-    """
-    for on in (key, ["server_id"]) if "server_id" in batch.columns else (key,):
-        keys = batch.select(*on).distinct()
-        if fits_broadcast(keys.count()):
-            return tuple(rows.join(F.broadcast(keys), list(on), how).select(rows.columns) for how in ("semi", "anti"))
-    return rows, rows.limit(0)

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import week_of
-from fleetgauge.operators.joins import set_aside
+from fleetgauge.operators.joins import join_large
+from fleetgauge.operators.membership import batch_filter, split
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import TableSchema
 from fleetgauge.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -284,9 +285,10 @@ class Change:
         stored, unchanged = self.after.read(table, cells), None
         if not self._is_small(table, cells):
             rows = rows if is_stored else materialize(rows)
-            likely, _ = set_aside(stored, rows, key)
-            cells = self.after.cells_of(table, likely.join(rows, key, "semi"))
-            stored, unchanged = set_aside(self.after.read(table, cells), rows, key)
+            keys = batch_filter(rows, key)
+            likely, _ = split(stored, keys)
+            cells = self.after.cells_of(table, join_large(likely, rows, key, "semi"))
+            stored, unchanged = split(self.after.read(table, cells), keys)
         merged = merge(rows.unionByName(stored, allowMissingColumns=True)) if cells else rows
         self.replace(table, merged, cells, unchanged)
 
@@ -334,8 +336,9 @@ class Change:
         cells = self.changed_cells(source)
         rows, unchanged = self.after.read(source, cells), None
         if concerned is not None and not self._is_small(source):
-            rows, _ = set_aside(rows, concerned, concerned.columns)
-            _, unchanged = set_aside(self.after.read(table, cells), concerned, concerned.columns)
+            keys = batch_filter(concerned, concerned.columns)
+            rows, _ = split(rows, keys)
+            _, unchanged = split(self.after.read(table, cells), keys)
         self.replace(table, build(rows), cells, unchanged)
 
     def commit(self) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.functions.space import free_pages
 from fleetgauge.keys import CAPTURED_FILE, FILE
-from fleetgauge.operators.joins import join_large, not_among, set_aside
+from fleetgauge.operators.joins import join_large, not_among
+from fleetgauge.operators.membership import set_aside
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.operators.series import as_series, over_time
 from fleetgauge.sources.exports import Exports

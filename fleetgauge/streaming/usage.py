@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.keys import CAPTURE, INDEX
-from fleetgauge.operators.joins import set_aside
+from fleetgauge.operators.membership import set_aside
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import Exports
