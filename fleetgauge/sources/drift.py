@@ -45,10 +45,12 @@ def value_faults(exports: Exports, tables: Sequence[str]) -> list[Fault]:
     """The required columns that are null in a row of the exports' captures, or missing from any one of their files.
 
     Rows of other captures, broken or not yet wanted ones, do no harm. A row that has lost the name of its capture
-    could be anyone's, and so counts.
+    could be anyone's, and so counts. The captures are broadcast only if there is damage to match them with.
     """
     damaged = reduce(DataFrame.union, (_damaged_rows(exports, table) for table in tables))
     per_capture = damaged.groupBy("table", "column", *CAPTURE).count()
+    if per_capture.isEmpty():
+        return []
     concerned = exports.with_uptime(per_capture, "left").where(
         "server_start_time IS NOT NULL OR server_id IS NULL OR captured_at IS NULL OR table = 'server_info'"
     )

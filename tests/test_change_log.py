@@ -13,6 +13,7 @@ from fleetgauge.plans.specifications import specification
 from fleetgauge.plans.stored import query_store
 from fleetgauge.sources import store as store_module
 from fleetgauge.sources import timeline
+from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.store import Store, StoreError
 from tests.comparison import assert_matches_sql, rows_of
 from tests.fleets import Fleet, day
@@ -111,3 +112,12 @@ def test_nightly_runs_keep_a_log_once_it_is_started_and_fill_in_the_past(fleet,
     assert stretches(store) == [(day(1), day(2), 2, "IX_A")]
     assert rows_of(store.read(LOGGED_CAPTURES), "captured_at") == [(day(1),), (day(2),)]
     assert store.versions() == [1, 2, 3]
+
+
+def test_the_check_of_sound_captures_does_not_broadcast_them(fleet, store, monkeypatch):
+    fleet.capture(1).database().table().index(user_seeks=3)
+    joined, with_uptime = [], Exports.with_uptime
+    monkeypatch.setattr(Exports, "with_uptime", lambda *given: joined.append(given) or with_uptime(*given))
+    change_log.log_changes(store, fleet.export())
+    assert not joined
+    assert rows_of(store.read(COUNTER_LOG.entries).select("after.user_seeks")) == [(3,)]
