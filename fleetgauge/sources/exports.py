@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import fits_broadcast, join_counted
+from fleetgauge.operators.membership import ExactKeys, KeyFilter, key_filter
 from fleetgauge.operators.ranking import first_per, has_flood, without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources import layout
@@ -130,7 +131,7 @@ class Exports:
     spark: SparkSession
     folder: str
     chosen: CountedRows | None = None
-    key_filters: tuple[CountedRows, ...] = ()
+    key_filters: tuple[KeyFilter, ...] = ()
     conditions: tuple[tuple[str, str], ...] = ()
     sieve: Sieve | None = None
     since: datetime | None = None
@@ -199,8 +200,8 @@ class Exports:
         if self.sieve and "captured_at" in schema.columns:
             rows = self.sieve.apply(rows)
         for keys in reversed(self.key_filters):
-            if set(keys.rows.columns) <= set(schema.columns):
-                return join_counted(rows, keys.rows, keys.counts.rows, keys.rows.columns, "semi")
+            if set(keys.columns) <= set(schema.columns):
+                return keys.among(rows)
         return rows
 
     def catalog(self, table: str) -> DataFrame:
@@ -268,8 +269,9 @@ class Exports:
         """The same exports, in which only these ``server_info`` rows announce complete captures."""
         chosen = materialize(captures.distinct())
         counts = Counts.of(chosen)
-        sieve = None if fits_broadcast(counts.rows) else Sieve.of(chosen, counts)
-        return replace(self._narrowed(chosen.select(CAPTURE), counts), chosen=CountedRows(chosen, counts), sieve=sieve)
+        keys = ExactKeys(chosen.select(CAPTURE), counts.rows) if fits_broadcast(counts.rows) else None
+        sieve = None if keys else Sieve.of(chosen, counts)
+        return replace(self._narrowed(keys, counts), chosen=CountedRows(chosen, counts), sieve=sieve)
 
     def newest(self) -> Self:
         """Only each server's newest capture."""
@@ -303,14 +305,16 @@ class Exports:
     def focus(self, keys: DataFrame) -> Self:
         """Let scans skip rows that match none of the keys. This saves work; callers must not rely on it to filter.
 
-        The keys' days are pushed into the scans. If a count shows the keys to be few, they are also broadcast
-        to drop other rows before any shuffle. Otherwise the caller's own joins drop them.
+        The keys' days are pushed into the scans, and a ``key_filter`` drops nearly all other rows before any shuffle.
+        The caller's own joins drop the rest, or all of them if the keys are too many for a filter.
         """
-        return self._narrowed(keys, Counts.of(keys))
+        counts = Counts.of(keys)
+        return self._narrowed(key_filter(keys, counts.rows), counts)
 
     def restrict(self, keys: DataFrame) -> Self:
-        """Like ``focus``, but many keys apply too, by a shuffle. That pays if the next step shuffles by these keys."""
-        return self._narrowed(keys, Counts.of(keys), must_filter=True)
+        """Like ``focus``, but too many keys apply by a shuffle. That pays if the next step shuffles by these keys."""
+        counts = Counts.of(keys)
+        return self._narrowed(key_filter(keys, counts.rows) or ExactKeys(keys, counts.rows), counts)
 
     @cached_property
     def _floods(self) -> dict[str, bool]:
@@ -327,8 +331,8 @@ class Exports:
     def _join_captures(self, rows: DataFrame, captures: DataFrame, how: str = "inner") -> DataFrame:
         return join_counted(rows, captures, self._counts.rows, CAPTURE, how)
 
-    def _narrowed(self, keys: DataFrame, counts: Counts, must_filter: bool = False) -> Self:
-        added = (CountedRows(keys, counts),) if must_filter or fits_broadcast(counts.rows) else ()
+    def _narrowed(self, keys: KeyFilter | None, counts: Counts) -> Self:
+        added = (keys,) if keys else ()
         times = {name: getattr(counts, name) or getattr(self, name) for name in ("since", "until", "days")}
         return replace(self, key_filters=self.key_filters + added, **times)
 

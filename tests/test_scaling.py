@@ -221,3 +221,13 @@ def test_the_plan_for_a_single_night_shuffles_no_statement_and_can_be_compiled(
 def test_no_captures_give_no_rows(spark, mixed_folder):
     exports = Exports(spark, mixed_folder)
     assert exports.of_captures(exports.captures().limit(0)).clean("db_indexes").isEmpty()
+
+
+@pytest.mark.parametrize("narrow", [Exports.focus, Exports.restrict])
+def test_many_wanted_keys_are_neither_broadcast_nor_shuffled(giant, narrow):
+    wanted = giant.raw("db_objects").where("object_id < 30000").select("server_id", "captured_at", "object_id")
+    indexes = narrow(giant, wanted).raw("db_indexes")
+    assert indexes.where("object_id < 30000").count() == 30_000
+    assert indexes.count() < 33_000
+    assert "db_objects" not in str(indexes.inputFiles())
+    assert "Exchange hashpartitioning" not in plan_of(indexes)
