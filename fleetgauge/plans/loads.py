@@ -20,7 +20,7 @@ from fleetgauge.plans.changes import ROLLBACK_POINT
 from fleetgauge.plans.stored import query_store
 from fleetgauge.session import run_together
 from fleetgauge.sources.exports import Exports
-from fleetgauge.sources.ingest import ingest_parquet, land_in_buckets
+from fleetgauge.sources.ingest import buckets_for, ingest_parquet, land_in_buckets
 from fleetgauge.sources.scratch import scratch_folder
 from fleetgauge.sources.store import Store, scratch_store
 from fleetgauge.streaming.feeds import catch_up, read_feed
@@ -109,7 +109,7 @@ def load_bucketed_exports(
 ) -> DataFrame:
     """The index history from exports landed by day and bucket: a backfill, then the last nights' deliveries."""
     source, landed = Exports(spark, folder), Exports(spark, scratch_folder(spark, "landing"))
-    land_in_buckets(landed, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    land_in_buckets(landed, buckets or buckets_for(source))
     run_together(spark, *(partial(ingest_parquet, landed, table, source.path(table)) for table in loads.INDEX_SOURCES))
     return _load_in_two_runs(loads.load_all_indexes, landed, cutoff, overlap_days=0).read(INDEX_HISTORY)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import CAPTURE
 from fleetgauge.operators.joins import not_among
-from fleetgauge.operators.ranking import without_copies
+from fleetgauge.operators.ranking import has_flood, without_copies
 from fleetgauge.session import run_together
 from fleetgauge.sources import layout
 from fleetgauge.sources.exports import ExportError, Exports, refuse, schema_faults
@@ -34,6 +34,9 @@ CSV_DIALECT = {
 
 UNREADABLE_LINES = "unreadable_lines"
 
+# The Parquet bytes of all catalogs together that one bucket, and so one task, should get.
+BUCKET_BYTES = 64 * 1024 * 1024
+
 
 def _has_required(table: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in EXPORT_SCHEMAS[table].required))
@@ -107,6 +110,17 @@ def ingest_parquet(landing: Exports, table: str, path: str) -> DataFrame:
     return landing.raw(table)
 
 
+def buckets_for(source: Exports) -> int:
+    """The buckets that suit some exports' catalogs: enough for their size and for the cores, within the partitions.
+
+    Every bucket costs a file per catalog and day, however few rows it gets.
+    """
+    spark, folder = source.spark, Folder(source.spark, source.folder)
+    size = sum(folder.size(f"{table}.parquet") for table in BUCKETED_TABLES if source.has(table))
+    needed = max(-(-size // BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def land_in_buckets(landing: Exports, buckets: int) -> None:
     """Settle, before its first catalog lands, that a folder keeps its catalogs in so many buckets."""
     folder = Folder(landing.spark, landing.folder)
@@ -123,11 +137,13 @@ def land(landing: Exports, table: str, rows: DataFrame) -> None:
     A table that was begun without partitions stays so, since Spark cannot read a mix of both layouts.
     """
     key, stored, is_captured = EXPORT_SCHEMAS[table].key, landing.stored_types(table), table in CAPTURED_TABLES
-    new = without_copies(rows, key)
+    buckets = layout.buckets_of(Folder(landing.spark, landing.folder)) if table in BUCKETED_TABLES else None
+    # Copies meet in their bucket anyway, so only a flood of them is worth a shuffle of its own.
+    new = rows if buckets and not has_flood(rows, key) else without_copies(rows, key)
     if stored:
         overlap = landing.focus(rows.select(CAPTURE).distinct()) if is_captured else landing
         new = not_among(new, overlap.raw(table), key)
-    if table in BUCKETED_TABLES and (buckets := layout.buckets_of(Folder(landing.spark, landing.folder))):
+    if buckets:
         layout.append_to_buckets(new, table, landing.path(table), buckets)
         return
     by_day = [CAPTURE_DAY] if is_captured and (CAPTURE_DAY in stored or not stored) else []

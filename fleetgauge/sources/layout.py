@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import TABLE
+from fleetgauge.operators.ranking import without_copies
 from fleetgauge.sources.filesystem import Folder
 from fleetgauge.sources.schemas import EXPORT_SCHEMAS
 
@@ -63,10 +64,14 @@ def read_days(
 
 
 def append_to_buckets(rows: DataFrame, table: str, path: str, buckets: int) -> None:
-    """Add rows to a bucketed table, as one sorted file for each day and bucket."""
+    """Add rows to a bucketed table, each key once, as one sorted file for each day and bucket.
+
+    The rows are shuffled once: copies share a bucket, and dropping them leaves the order that the files need.
+    """
     schema, spark = EXPORT_SCHEMAS[table], rows.sparkSession
     dated = rows.select(*schema.columns, F.to_date("captured_at").alias(CAPTURE_DAY))
-    dated.repartition(buckets, *TABLE).write.insertInto(_declared(spark, table, Folder(spark, path), buckets, days=[]))
+    once = without_copies(dated.repartition(buckets, *TABLE), [CAPTURE_DAY, *schema.key])
+    once.write.insertInto(_declared(spark, table, Folder(spark, path), buckets, days=[]))
 
 
 def bucket_session(spark: SparkSession) -> SparkSession:

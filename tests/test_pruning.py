@@ -4,12 +4,14 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetgauge.history import loads, records, reports
 from fleetgauge.history.publishing import standing_report
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, LATEST_FILES, QUARANTINE
 from fleetgauge.plans.specifications import specification
 from fleetgauge.session import run_together
+from fleetgauge.sources import ingest
 from fleetgauge.sources import store as store_module
 from fleetgauge.sources.exports import ExportError, Exports
 from fleetgauge.sources.ingest import ingest_parquet, land_in_buckets
@@ -177,3 +179,29 @@ def test_a_night_from_bucketed_exports_shuffles_no_catalog(spark, fleet, tmp_pat
         land_in_buckets(landed, 4)
     with pytest.raises(ExportError, match="have no buckets"):
         land_in_buckets(source, 4)
+
+
+def test_landing_in_buckets_drops_copies_with_a_single_shuffle(spark, fleet, tmp_path, monkeypatch):
+    fleet.capture(1).database().table().index().index("PK", 1)
+    rows, landed = fleet.export().raw("db_indexes"), Exports(spark, str(tmp_path / "landed"))
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def recording(writer: DataFrameWriter, name: str) -> None:
+        plans.append(plan_of(writer._df))
+        insert(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    land_in_buckets(landed, 3)
+    for _ in range(2):
+        ingest.land(landed, "db_indexes", rows.union(rows))
+    assert plans[0].count("Exchange") == 1
+    assert rows_of(landed.raw("db_indexes")) == rows_of(rows)
+
+
+def test_buckets_follow_the_size_of_the_catalogs(spark, fleet, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    fleet.capture(1).database().table().index()
+    source = fleet.export()
+    assert ingest.buckets_for(source) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ingest, "BUCKET_BYTES", 1)
+    assert ingest.buckets_for(source) == 1000
