@@ -22,7 +22,7 @@ from fleetgauge.operators.presence import first_present
 from fleetgauge.operators.ranking import first_per
 from fleetgauge.operators.series import over_time, runs
 from fleetgauge.sources.counts import Counts
-from fleetgauge.sources.drift import guarded
+from fleetgauge.sources.drift import Write, cleared, run_cleared
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.layout import BUCKETED_TABLES
 from fleetgauge.sources.schemas import USER_COUNTERS
@@ -58,15 +58,20 @@ def unlogged_captures(snapshot: Snapshot, exports: Exports) -> DataFrame:
 
 def stage_changes(change: Change, exports: Exports) -> None:
     """The same as part of a larger change. Only the new captures are read; the log itself knows their neighbours."""
+    run_cleared(exports.spark, partial(log_writes, change, exports))
+
+
+def log_writes(change: Change, exports: Exports) -> list[Write]:
+    """Check the captures that the log does not hold, and return the writes that add them."""
     before, exports = change.before, exports.for_load(LOG_SOURCES)
     change.create(LOGGED_CAPTURES, *DEFINITION_LOG, *COUNTER_LOG)
     new = exports.of_captures(unlogged_captures(before, exports))
     if not new.has_captures():
-        return
+        return []
     held = before.read(LOGGED_CAPTURES, before.cells_of_servers(LOGGED_CAPTURES, new.captures()))
     held = join_counted(held, new.captures().select("server_id").distinct(), new.timeline.count, ["server_id"], "semi")
     around = materialize(transitions.neighbourhoods(new.captures(), held))
-    guarded(
+    return cleared(
         new,
         LOG_SOURCES,
         partial(_append_entries, change, DEFINITION_LOG, _definitions, new, around),

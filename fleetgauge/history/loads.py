@@ -31,7 +31,7 @@ from fleetgauge.keys import CAPTURE, CAPTURED_DATABASE, DATABASE
 from fleetgauge.operators.joins import broadcasts_for, join_large
 from fleetgauge.session import run_together
 from fleetgauge.sources.counts import Counts
-from fleetgauge.sources.drift import guarded
+from fleetgauge.sources.drift import Write, cleared, guarded, run_cleared
 from fleetgauge.sources.exports import Exports
 from fleetgauge.sources.schemas import CAPTURED_TABLES
 from fleetgauge.sources.store import Change, Snapshot, Store, StoredTable
@@ -178,40 +178,48 @@ def stage_all_indexes(change: Change, exports: Exports, exclude: Collection[str]
 
     Offered all captures, it reads only the days of pending ones, and there only the databases that are pending.
     """
-    offered = exports.for_load(INDEX_SOURCES)
-
-    def load() -> None:
-        pending = _only_pending(change, offered, "index", exclude)
-        databases, is_first = catalog.online_user_databases(pending, exclude), not change.before.has(INDEX_VISITS)
-        guarded(
-            pending,
-            INDEX_SOURCES,
-            lambda: _merge_indexes(change, pending, databases, may_be_few=not is_first),
-            lambda: _record_captures(change, pending, "index", exclude),
-        )
-
-    change.create(INDEX_HISTORY)
-    keep_log = [partial(change_log.stage_changes, change, offered)] if change_log.is_kept(change.after) else []
-    run_together(exports.spark, load, *keep_log)
+    run_cleared(exports.spark, *_index_loads(change, exports.for_load(INDEX_SOURCES), exclude))
 
 
 def stage_all_files(change: Change, exports: Exports) -> None:
     """The fleet's file load as part of a larger change. Offered all captures, it reads only the days of new ones."""
-    exports = _only_pending(change, exports.for_load(FILE_SOURCES), "file")
-    change.create(FILE_HISTORY)
-    guarded(
-        exports,
-        FILE_SOURCES,
-        lambda: _append_files(change, exports, _unvisited(change, exports, catalog.online_databases)),
-        lambda: _record_captures(change, exports, "file"),
-    )
+    run_cleared(exports.spark, partial(_file_writes, change, exports.for_load(FILE_SOURCES)))
 
 
 def stage_fleet(change: Change, exports: Exports, exclude: Collection[str] = ()) -> None:
-    """Both of the fleet's loads as part of a larger change. ``exclude`` leaves out only rows of the index history."""
+    """Both of the fleet's loads as part of a larger change. ``exclude`` leaves out only rows of the index history.
+
+    Damage to the sources of either stops both before they write.
+    """
     exports = exports.for_load(CAPTURED_TABLES)
-    run_together(
-        exports.spark, lambda: stage_all_indexes(change, exports, exclude), lambda: stage_all_files(change, exports)
+    run_cleared(exports.spark, *_index_loads(change, exports, exclude), partial(_file_writes, change, exports))
+
+
+def _index_loads(change: Change, offered: Exports, exclude: Collection[str]) -> list[Callable[[], list[Write]]]:
+    change.create(INDEX_HISTORY)
+    keep_log = [partial(change_log.log_writes, change, offered)] if change_log.is_kept(change.after) else []
+    return [partial(_index_writes, change, offered, exclude), *keep_log]
+
+
+def _index_writes(change: Change, offered: Exports, exclude: Collection[str]) -> list[Write]:
+    pending = _only_pending(change, offered, "index", exclude)
+    databases, is_first = catalog.online_user_databases(pending, exclude), not change.before.has(INDEX_VISITS)
+    return cleared(
+        pending,
+        INDEX_SOURCES,
+        lambda: _merge_indexes(change, pending, databases, may_be_few=not is_first),
+        lambda: _record_captures(change, pending, "index", exclude),
+    )
+
+
+def _file_writes(change: Change, offered: Exports) -> list[Write]:
+    pending = _only_pending(change, offered, "file")
+    change.create(FILE_HISTORY)
+    return cleared(
+        pending,
+        FILE_SOURCES,
+        lambda: _append_files(change, pending, _unvisited(change, pending, catalog.online_databases)),
+        lambda: _record_captures(change, pending, "file"),
     )
 
 

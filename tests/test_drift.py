@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.cli import main
 from fleetgauge.history import loads
-from fleetgauge.history.change_log import log_changes
+from fleetgauge.history.change_log import log_changes, start_log
 from fleetgauge.history.nightly import collect
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY
 from fleetgauge.sources import drift
@@ -146,3 +146,18 @@ def test_sound_files_are_skipped_by_their_null_counts(exports):
     pushed = [leaves.apply(number).metadata().apply("PushedFilters") for number in range(leaves.size())]
     (counters,) = (filters for filters in pushed if "IsNull(user_seeks)" in filters)
     assert "captured_at" not in counters
+
+
+@pytest.mark.parametrize(("table", "column"), [("index_usage", "user_seeks"), ("database_files", "size_pages")])
+def test_a_rejected_run_writes_to_neither_history_nor_the_log(fleet, store, tmp_path, table, column):
+    fleet.capture(1).database().file().table().index(user_seeks=1)
+    exports = fleet.export(by_day=True)
+
+    def emptied(rows: pa.Table) -> pa.Table:
+        return rows.drop_columns(column).append_column(column, pa.nulls(len(rows), rows[column].type))
+
+    damage(exports, table, 1, emptied)
+    start_log(store)
+    with pytest.raises(ExportError, match=f"{table}.{column}"):
+        collect(store, exports, day(3))
+    assert [folder.name for folder in (tmp_path / "store").iterdir()] == ["_versions"]
