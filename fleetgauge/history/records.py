@@ -46,15 +46,18 @@ def merge_history(rows: DataFrame) -> DataFrame:
     Checks add up, so no capture may be in two of the rows.
     """
     order = "struct(date_last_checked, zeroifnull(precedence))" if "precedence" in rows.columns else "date_last_checked"
-    return _fold(rows, _FROM_LAST_CHECK, order=order).selectExpr(*INDEX_HISTORY.schema.columns)
+    # A key has few rows, so merging some ahead of the shuffle would only sort all of them twice.
+    return _fold(rows.repartition(*HISTORY_KEY), _FROM_LAST_CHECK, order=order).selectExpr(*INDEX_HISTORY.schema.columns)
 
 
 def _fold(
     rows: DataFrame, overwritten: Sequence[str], *partitioning: str, order: str = "date_last_checked"
 ) -> DataFrame:
-    folded = rows.groupBy(*partitioning, *HISTORY_KEY).agg(
-        F.expr(f"min_by(struct({', '.join(_FROM_FIRST_CHECK)}), date_initially_checked) AS first"),
-        F.expr(f"max_by(struct({', '.join(overwritten)}), {order}) AS last"),
+    """Structs are packed ahead of the aggregate, which then copies them as bytes rather than field by field."""
+    packed = rows.withColumns({"first": F.struct(*_FROM_FIRST_CHECK), "last": F.struct(*overwritten)})
+    folded = packed.groupBy(*partitioning, *HISTORY_KEY).agg(
+        F.expr("min_by(first, date_initially_checked) AS first"),
+        F.expr(f"max_by(last, {order}) AS last"),
         F.expr("int(sum(index_metrics_checks)) AS index_metrics_checks"),
         F.expr("min(date_initially_checked) AS date_initially_checked"),
         F.expr("max(date_last_checked) AS date_last_checked"),

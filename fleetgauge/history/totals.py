@@ -30,10 +30,14 @@ def carry_forward(totals: DataFrame, taken_out: DataFrame, put_in: DataFrame) ->
 
 
 def _as_totals(history: DataFrame, sign: int) -> DataFrame:
-    """What each history row adds to its identity's totals, or takes from them."""
+    """What each history row adds to its identity's totals, or takes from them.
+
+    A row that is taken out never shows as the latest, so its names and statements are not even read.
+    """
+    shown = LATEST_USE if sign > 0 else ["server_start_time"]
     return history.select(
         "index_hash",
-        *LATEST_USE,
+        *(name if name in shown else F.lit(None).alias(name) for name in LATEST_USE),
         *((F.col(name).cast("long") * sign).alias(f"total_{name}") for name in TOTALLED),
         *((F.isnotnull(name).cast("long") * sign).alias(f"{name}_addends") for name in TOTALLED),
         "date_initially_checked",
@@ -43,9 +47,13 @@ def _as_totals(history: DataFrame, sign: int) -> DataFrame:
 
 
 def _summed(parts: DataFrame) -> DataFrame:
-    """One row per identity. Sums are decimal, since a counter may be in them twice before it is taken out."""
-    identities = parts.groupBy("index_hash").agg(
-        F.max_by(F.struct(*LATEST_USE), F.struct("server_start_time", "sign")).alias("latest"),
+    """One row per identity. Sums are decimal, since a counter may be in them twice before it is taken out.
+
+    An identity's few parts lie in different files, so they are shuffled first and sorted only once.
+    """
+    packed = parts.withColumn("latest", F.struct(*LATEST_USE)).repartition("index_hash")
+    identities = packed.groupBy("index_hash").agg(
+        F.max_by("latest", F.struct("server_start_time", "sign")).alias("latest"),
         *(F.sum(F.col(f"total_{name}").cast("decimal(19,0)")).alias(f"sum_{name}") for name in TOTALLED),
         *(F.sum(f"{name}_addends").alias(f"{name}_addends") for name in TOTALLED),
         F.min("date_initially_checked").alias("date_initially_checked"),

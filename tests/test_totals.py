@@ -9,8 +9,9 @@ import pytest
 from fleetgauge.history import editions, reports
 from fleetgauge.history.records import merge_history
 from fleetgauge.history.tables import INDEX_HISTORY, compact
+from fleetgauge.history.totals import carry_forward, running_totals
 from fleetgauge.sources.store import Snapshot, Store
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.fleets import day
 
 REPORT = "index_usage_with_totals"
@@ -131,3 +132,30 @@ def test_editions_without_bookkeeping_get_it_in_every_bucket(spark, tmp_path, to
         totals.load(*(check(server, 26, at, at) for server in servers))
         totals.refresh()
     assert totals.checked("total_user_seeks") == [(59,)] * 4
+
+
+@pytest.fixture
+def two_versions(spark, tmp_path) -> list:
+    """Two checks of one index in one uptime, each in a file of its own."""
+    for name, at in [("earlier", 1), ("later", 2)]:
+        spark.createDataFrame([check(1, 0, at, at)], INDEX_HISTORY.schema.ddl).write.parquet(str(tmp_path / name))
+    return [spark.read.parquet(str(tmp_path / name)) for name in ("earlier", "later")]
+
+
+@pytest.mark.parametrize("reduce_rows", [merge_history, running_totals])
+def test_history_rows_are_sorted_once(two_versions, reduce_rows):
+    earlier, later = two_versions
+    reduced = reduce_rows(earlier.union(later))
+    assert plan_of(reduced).count("Sort [") == 1
+    assert rows_of(reduced, "date_initially_checked", "date_last_checked") == [(day(1), day(2))]
+
+
+def test_the_statements_of_replaced_rows_are_not_read(two_versions, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    earlier, later = two_versions
+    merged = merge_history(earlier.union(later)).localCheckpoint()
+    carried = carry_forward(running_totals(earlier).localCheckpoint(), earlier, merged)
+    (scan,) = [line for line in plan_of(carried).splitlines() if "FileScan" in line and "/earlier" in line]
+    _, columns = scan.split("ReadSchema:")
+    assert "user_seeks" in columns and "statement" not in columns
+    assert rows_of(carried) == rows_of(running_totals(merged))
