@@ -57,6 +57,9 @@ _STATEMENT_PARTS = rf"(?s)\A(.*? INDEX {_NAME} ON {_NAME}\.{_NAME}) {_LIST} (?:I
 
 _DESCRIPTION = [*DATABASE, "database_name", *INDEX_NAME, "index_id", "index_type", "partition_number"]
 
+# The description decides a match. Its hash comes first so that sorts can compare numbers instead of texts.
+_MATCH_KEY = ["described_hash", "described"]
+
 
 def take_over_indexes(store: Store, exports: Exports, server_tables: DataFrame) -> None:
     """Merge servers' own history rows, each with a ``server_id`` added, into the index history.
@@ -116,13 +119,12 @@ def rekey(rows: DataFrame, exports: Exports) -> DataFrame:
     and wording whose database was not restored after the row's last check; of several, the last restored. Any other
     row stands alone, under its server's id and its own digest or number.
     """
-    described = F.struct(*_DESCRIPTION, _wording(F.col("create_statement")).alias("wording")).alias("described")
     identity = F.struct("last_restored", "index_hash", *STATEMENTS).alias("identity")
-    captured = first_checks(exports).groupBy(described).agg(F.collect_set(identity).alias("identities"))
+    captured = _described(first_checks(exports)).groupBy(_MATCH_KEY).agg(F.collect_set(identity).alias("identities"))
     by_then = F.expr("array_max(filter(identities, identity -> identity.last_restored <= date_last_checked))")
     match, own = F.col("match"), F.coalesce(F.lower("index_hash"), F.col("own_number").cast("string"), "own_row")
     return (
-        join_large(rows.select("*", described), captured, ["described"], "left")
+        join_large(_described(rows), captured, _MATCH_KEY, "left")
         .withColumn("match", F.when(F.col("index_hash").isNotNull(), by_then))
         .withColumns({name: F.when(match.isNull(), F.col(name)).otherwise(match[name]) for name in STATEMENTS})
         .withColumn("index_hash", F.coalesce(match["index_hash"], F.concat_ws(":", "server_id", own)))
@@ -156,12 +158,13 @@ def _combined(rows: DataFrame) -> DataFrame:
 
     It yields to a capture of the same moment.
     """
-    together = Window.partitionBy(*HISTORY_KEY)
+    last_first = Window.partitionBy(*HISTORY_KEY).orderBy(F.desc("date_last_checked"), F.desc("own_number"))
+    together = last_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {
         "index_metrics_checks": F.sum("index_metrics_checks").over(together).cast("int"),
         "date_initially_checked": F.min("date_initially_checked").over(together),
     }
-    last = first_per(rows.withColumns(totals), HISTORY_KEY, F.desc("date_last_checked"), F.desc("own_number"))
+    last = rows.withColumns({**totals, "place": F.row_number().over(last_first)}).where("place = 1")
     return last.select(*INDEX_HISTORY.schema.columns, F.lit(-1).alias("precedence"))
 
 
@@ -200,16 +203,25 @@ def _folded(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _wording(statement: Column) -> Column:
-    """What is left of a CREATE statement without the ways in which a server's own spelling differs.
+def _described(indexes: DataFrame) -> DataFrame:
+    """Add the ``_MATCH_KEY``. Servers list columns in catalog order, so the lists in its statement are sorted."""
+    head, *lists, tail = (F.get("parts", part) for part in range(4))
+    in_order = [F.array_join(F.sort_array(F.regexp_extract_all(columns, F.lit(_COLUMN), 0)), ", ") for columns in lists]
+    wording = F.when(tail.isNotNull(), F.concat_ws("\n", head, *in_order, tail)).otherwise(head)
+    return (
+        indexes.withColumn("parts", _plain_parts(F.col("create_statement")))
+        .withColumn("described", F.struct(*_DESCRIPTION, wording.alias("wording")))
+        .withColumn("described_hash", F.xxhash64("described"))
+    )
 
-    Servers escape column names for XML, turn characters outside ASCII into question marks, leave apostrophes single
-    and list columns in catalog order.
+
+def _plain_parts(statement: Column) -> Column:
+    """The ``_STATEMENT_PARTS``, or else the whole text, without the ways in which a server's own spelling differs.
+
+    Servers escape column names for XML, turn characters outside ASCII into question marks and leave apostrophes single.
     """
-    plain = F.regexp_replace(F.translate(statement, "'\r\n", ""), "&(?:amp;)++", "&")
+    plain = F.regexp_replace(F.regexp_replace(statement, r"['\r\n]", ""), "&(?:amp;)++", "&")
     for escaped, character in XML_ESCAPES.items():
         plain = F.replace(plain, F.lit(escaped), F.lit(character))
     plain = F.regexp_replace(plain, r"[^\x00-\x7F]", "?")
-    head, *lists, tail = (F.regexp_extract(plain, _STATEMENT_PARTS, part) for part in (1, 2, 3, 4))
-    in_order = [F.array_join(F.sort_array(F.regexp_extract_all(columns, F.lit(_COLUMN), 0)), ", ") for columns in lists]
-    return F.when(head != "", F.concat_ws("\n", head, *in_order, tail)).otherwise(plain)
+    return F.split(F.regexp_replace(plain, _STATEMENT_PARTS, "$1\n$2\n$3\n$4"), "\n")

@@ -4,12 +4,12 @@ import pytest
 
 from fleetgauge.history import loads, reports
 from fleetgauge.history.tables import FILE_HISTORY, INDEX_HISTORY, REJECTED_FILE_IMPORTS, REJECTED_IMPORTS
-from fleetgauge.history.takeover import SERVER_COLUMN_NAMES, conform, take_over_files, take_over_indexes
+from fleetgauge.history.takeover import SERVER_COLUMN_NAMES, conform, rekey, take_over_files, take_over_indexes
 from fleetgauge.plans.loads import import_existing_history
 from fleetgauge.plans.specifications import specification
 from fleetgauge.sources.exports import ExportError
 from fleetgauge.sources.store import Store
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
+from tests.comparison import assert_same_rows, duckdb_over, plan_of, rows_of
 from tests.fleets import Fleet, day
 
 # How a server spells the captured index: a single apostrophe, an XML escape and the keys in catalog order.
@@ -147,3 +147,12 @@ def test_file_rows_join_the_loaded_ones_once(spark, fleet, store):
     assert rows_of(store.read(FILE_HISTORY), "capture_date", "file_name") == [(day(-9), "own"), (day(1), "data")]
     assert rows_of(store.read(REJECTED_FILE_IMPORTS), "capture_date", "null_columns") == [(day(-8), "file_name")]
     assert store.versions() == [1, 2]
+
+
+def test_each_side_of_the_match_takes_its_statements_apart_once(spark, fleet):
+    fleet.capture(5).database().table("it's", columns=["R&D", "b"]).index(keys=["R&D", "b"])
+    own = conform(own_table(spark, own_row(0, 4, seeks=40)), INDEX_HISTORY.schema)
+    rekeyed = rekey(own.selectExpr("*", "'first' AS own_row", "1L AS own_number"), fleet.export())
+    assert plan_of(rekeyed, "formatted").count("(?:INCLUDE ") == 2
+    ((statement,),) = rows_of(rekeyed, "create_statement")
+    assert "([R&D] ASC, [b] ASC)" in statement
